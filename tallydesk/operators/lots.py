@@ -53,15 +53,12 @@ def as_buys(pieces: DataFrame) -> DataFrame:
     return buys.agg(F.sum("units").alias("units"), F.lit(True).alias("is_buy")).to(MOVEMENTS)
 
 
-def _place(taxable: DataFrame, **facts: Running) -> tuple[OrderedRows, DataFrame]:
-    """Put each trade on its position's axis, from ``axis_start`` to ``axis_end``.
-
-    A buy also gets ``open_units``, the part that no sale will ever reach.
-    """
-    bought, sold = F.expr("IF(is_buy, units, 0)"), F.expr("IF(is_buy, 0, units)")
+def _with_running_totals(taxable: DataFrame, **facts: Running) -> OrderedRows:
+    """Each trade with what its position has bought, sold and dropped, so far and in the end."""
+    bought, sold = F.expr("IF(is_buy, units, NULL)"), F.expr("IF(is_buy, NULL, units)")
     # The quantity dropped so far is the most by which sales have ever been ahead of buys.
     shortfall = F.expr("sold - bought")
-    ordered = (
+    return (
         OrderedRows.of(taxable, POSITION, ["event_time", "event_id"])
         .with_running(bought=running_sum(bought), sold=running_sum(sold))
         .with_running(
@@ -71,16 +68,22 @@ def _place(taxable: DataFrame, **facts: Running) -> tuple[OrderedRows, DataFrame
             **facts,
         )
     )
-    start = F.expr("IF(is_buy, bought, sold - greatest(dropped, 0)) - units").cast(UNITS)
-    consumed = F.expr("all_sold - greatest(all_dropped, 0)").cast(UNITS)
-    unsold = F.least("units", F.greatest(F.col("bought") - consumed, F.lit(0)))
-    placed = ordered.rows.withColumn("axis_start", start).withColumns(
+
+
+def _place(totals: DataFrame) -> DataFrame:
+    """Put each trade on its position's axis, from ``axis_start`` to ``axis_end``.
+
+    A buy also gets ``open_units``, the part that no sale will ever reach.
+    """
+    start = F.expr("IF(is_buy, bought, sold - greatest(dropped, 0)) - units")
+    consumed = "(all_sold - greatest(all_dropped, 0))"
+    unsold = F.expr(f"IF(is_buy AND bought > {consumed}, least(units, bought - {consumed}), NULL)")
+    return totals.withColumn("axis_start", start.cast(UNITS)).withColumns(
         {
             "axis_end": F.expr("least(axis_start + units, bought)").cast(UNITS),
-            "open_units": F.when(F.col("is_buy"), unsold).cast(UNITS),
+            "open_units": unsold.cast(UNITS),
         }
     )
-    return ordered, placed
 
 
 def _sweep(taxable: DataFrame, *keep: str, **sale_facts: Running) -> DataFrame:
@@ -89,14 +92,19 @@ def _sweep(taxable: DataFrame, *keep: str, **sale_facts: Running) -> DataFrame:
     Every overlap begins where one of its two trades begins, so each is seen exactly once. Where
     both begin together, the first row still sees a trade that has just ended and overlaps by zero.
     """
-    ordered, placed = _place(taxable, **sale_facts)
     trade = ["axis_end", "event_id", "event_time", "price_usd"]
-    spans = placed.where("axis_end > axis_start").select(
-        *POSITION, "is_buy", "axis_start", *trade, *keep, *sale_facts
-    )
-    swept = ordered.reordered(spans, ["axis_start", "is_buy"]).with_running(
-        buy=running_max(F.when(F.col("is_buy"), F.struct(*trade))),
-        sale=running_max(F.when(~F.col("is_buy"), F.struct(*trade, *sale_facts))),
+
+    def spans(totals: DataFrame) -> DataFrame:
+        moving = _place(totals).where("axis_end > axis_start")
+        return moving.select(*POSITION, "is_buy", "axis_start", *trade, *keep, *sale_facts)
+
+    swept = (
+        _with_running_totals(taxable, **sale_facts)
+        .reordered(spans, ["axis_start", "is_buy"])
+        .with_running(
+            buy=running_max(F.when(F.col("is_buy"), F.struct(*trade))),
+            sale=running_max(F.when(~F.col("is_buy"), F.struct(*trade, *sale_facts))),
+        )
     )
     both = "buy IS NOT NULL AND sale IS NOT NULL"
     overlap = F.expr(f"IF({both}, least(buy.axis_end, sale.axis_end) - axis_start, 0)")
@@ -164,7 +172,7 @@ def lot_ledger(taxable: DataFrame) -> DataFrame:
 
 def open_lots(taxable: DataFrame) -> DataFrame:
     """The buys that are still held, wholly or in part, with their remaining cost."""
-    _, placed = _place(taxable)
+    placed = _place(_with_running_totals(taxable).rows)
     return placed.where("open_units > 0").selectExpr(
         "event_id AS buy_event_id",
         *POSITION,
@@ -178,7 +186,7 @@ def open_lots(taxable: DataFrame) -> DataFrame:
 
 def oversold_sales(taxable: DataFrame) -> DataFrame:
     """The sales that exceeded the holdings, and the proceeds that no lot accounts for."""
-    _, placed = _place(taxable)
+    placed = _place(_with_running_totals(taxable).rows)
     sales = placed.withColumn("matched", F.expr("axis_end - axis_start"))
     return sales.where("NOT is_buy AND matched < units").selectExpr(
         "event_id AS sell_event_id",

@@ -9,6 +9,7 @@ The number of slices follows the size of the cluster and not that of the data. T
 sample, the cut points and the slice totals, which is why the last two may be broadcast.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from enum import Enum, auto
@@ -22,16 +23,15 @@ from pyspark.sql.types import DecimalType, StructField
 from tallydesk.operators.rows import stack, with_bucket
 from tallydesk.sources.scratch import materialize
 
-# A key with fewer rows than this setting is never cut, since a task handles it in no time.
-MIN_SLICE_ROWS_SETTING = "spark.tallydesk.minSliceRows"
-_DEFAULT_MIN_SLICE_ROWS = 50_000
+# A key with fewer rows than this setting is never cut: cutting would cost more than it saves.
+HOT_KEY_ROWS_SETTING = "spark.tallydesk.minHotKeyRows"
+_DEFAULT_HOT_KEY_ROWS = 50_000
 
+_MIN_TASKS, _MAX_TASKS = 8, 8_192
 _SLICES_PER_TASK = 4
-_MAX_SLICES = 32_768
 _SAMPLES_PER_SLICE = 32
 
 _SLICE = "_slice"
-_IS_CUT = "_is_cut"
 
 
 class Span(Enum):
@@ -56,7 +56,7 @@ class Span(Enum):
 class Running:
     """An aggregate over a span of rows, together with the way to merge its partial results."""
 
-    value: Column | str
+    value: Column
     span: Span
     aggregate: Callable[[str], Column]
     merge: Callable[[Column, Column], Column]
@@ -71,33 +71,40 @@ def _narrowed(result: Column, column: StructField) -> Column:
     return result.cast(column.dataType) if isinstance(column.dataType, DecimalType) else result
 
 
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value
+
+
 def _add(own: Column, other: Column) -> Column:
     return F.coalesce(own, F.lit(0)) + F.coalesce(other, F.lit(0))
 
 
 def running_sum(value: Column | str, span: Span = Span.THROUGH) -> Running:
     """The sum of ``value`` over the span; zero if the span is empty. A decimal keeps its type."""
-    return Running(value, span, F.sum, _add)
+    return Running(_column(value), span, F.sum, _add)
 
 
 def running_min(value: Column | str, span: Span = Span.THROUGH) -> Running:
     """The least non-null ``value`` in the span."""
-    return Running(value, span, F.min, F.least)
+    return Running(_column(value), span, F.min, F.least)
 
 
 def running_max(value: Column | str, span: Span = Span.THROUGH) -> Running:
     """The greatest non-null ``value`` in the span."""
-    return Running(value, span, F.max, F.greatest)
+    return Running(_column(value), span, F.max, F.greatest)
 
 
 @dataclass(frozen=True)
 class OrderedRows:
-    """Rows that are grouped by ``keys`` and sorted by ``order``, ready for running aggregates."""
+    """Rows that are grouped by ``keys`` and sorted by ``order``, ready for running aggregates.
+
+    No key is in more than one of the ``parts``. The hot keys are in a part of their own, which has
+    a slice column, so that only they pay for the extra work.
+    """
 
-    _rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    is_sliced: bool
+    parts: Sequence[DataFrame]
 
     @classmethod
     def of(
@@ -115,55 +122,64 @@ class OrderedRows:
         """
         cuts, most_cuts = _cut_points(rows if sample_from is None else sample_from, keys, order)
         if cuts is None:
-            return cls(rows, keys, order, is_sliced=False)
+            return cls(keys, order, [rows])
         if keys:
-            cuts = F.broadcast(cuts)
-            rows = rows.join(cuts, F.struct(*keys) == cuts["_key"], "left").drop("_key")
+            cuts, same_key = F.broadcast(cuts), F.struct(*keys) == F.col("_key")
+            ordinary, hot = [rows.join(cuts, same_key, "left_anti")], rows.join(cuts, same_key)
         else:
-            rows = rows.withColumn("_cuts", cuts.scalar())
-        rows = with_bucket(rows, _SLICE, F.struct(*order), "_cuts", most_cuts)
-        rows = rows.withColumn(_IS_CUT, F.col("_cuts").isNotNull() if keys else F.lit(True))
-        return cls(rows.drop("_cuts"), keys, order, is_sliced=True)
+            ordinary, hot = [], rows.withColumn("_cuts", cuts.scalar())
+        sliced = with_bucket(hot, _SLICE, F.struct(*order), "_cuts", most_cuts)
+        return cls(keys, order, [*ordinary, sliced.drop("_key", "_cuts")])
 
     @property
     def rows(self) -> DataFrame:
-        """The rows, with every running column added so far."""
-        return self._rows.drop(_SLICE, _IS_CUT)
+        """All rows, with every running column added so far."""
+        return stack(*(part.drop(_SLICE) for part in self.parts))
 
-    def reordered(self, rows: DataFrame, order: Sequence[str]) -> Self:
-        """Put rows derived from these, at most as many per key, into another order.
+    def reordered(self, derive: Callable[[DataFrame], DataFrame], order: Sequence[str]) -> Self:
+        """Project or filter the rows with ``derive`` and put the result into another order.
 
-        Without a hot key they are still partitioned by key, and Spark only has to sort again.
+        The ordinary keys are still partitioned as needed, so Spark only sorts them again.
         """
-        if self.is_sliced:
-            return self.of(materialize(rows), self.keys, order)
-        return replace(self, _rows=rows, order=order)
+        parts = []
+        for part in self.parts:
+            derived = derive(part.drop(_SLICE))
+            if _SLICE in part.columns:
+                parts += self.of(materialize(derived), self.keys, order).parts
+            else:
+                parts.append(derived)
+        return replace(self, order=order, parts=parts)
 
     def with_running(self, **columns: Running) -> Self:
         """Add one running aggregate for each keyword."""
-        values = self._rows.withColumns(
-            {n: F.col(c.value) if isinstance(c.value, str) else c.value for n, c in columns.items()}
-        )
-        group = [*self.keys, _SLICE] if self.is_sliced else self.keys
-        windows = {run.span: run.span.window(group, self.order) for run in columns.values()}
+        inputs = {name: run.value for name, run in columns.items()}
+        parts = [self._aggregate(part.withColumns(inputs), columns) for part in self.parts]
+        return replace(self, parts=parts)
+
+    def _aggregate(self, values: DataFrame, columns: dict[str, Running]) -> DataFrame:
+        """Replace each of ``columns`` in one part by its running aggregate."""
+        is_sliced = _SLICE in values.columns
+        group = [*self.keys, _SLICE] if is_sliced else self.keys
+        spans = {run.span for run in columns.values()}
+        windows = {span: span.window(group, self.order) for span in spans}
         rows = values.withColumns(
             {name: run.over(windows[run.span], values.schema[name]) for name, run in columns.items()}
         )
-        if self.is_sliced:
+        if is_sliced:
             others = F.broadcast(self._other_slices(values, columns))
             rows = rows.join(others, F.struct(*group) == F.col("_key"), "left")
-
         merged = {}
         for name, run in columns.items():
-            other = F.col("_others")[name] if self.is_sliced else F.lit(None)
+            other = F.col(f"_others.{name}") if is_sliced else F.lit(None)
             merged[name] = _narrowed(run.merge(F.col(name), other), values.schema[name])
-        return replace(self, _rows=rows.withColumns(merged).drop("_key", "_others"))
+        return rows.withColumns(merged).drop("_key", "_others")
 
     def _other_slices(self, values: DataFrame, columns: dict[str, Running]) -> DataFrame:
-        """For each slice of a cut key, the aggregates over the other slices in their spans."""
+        """For each slice, the aggregates over the other slices of its key that lie in their spans."""
         group = [*self.keys, _SLICE]
-        totals = values.where(_IS_CUT).groupBy(*group)
-        totals = totals.agg(*(run.aggregate(name).alias(name) for name, run in columns.items()))
+        totals = values.groupBy(*group).agg(
+            *(run.aggregate(name).alias(name) for name, run in columns.items())
+        )
         earlier, later = (span.window(self.keys, [_SLICE]) for span in (Span.BEFORE, Span.AFTER))
         others = []
         for name, run in columns.items():
@@ -174,14 +190,12 @@ class OrderedRows:
         return totals.select(F.struct(*group).alias("_key"), F.struct(*others).alias("_others"))
 
 
-def _slice_rows(spark: SparkSession, total_rows: int, has_keys: bool) -> float:
-    """The number of rows to aim for in a slice."""
+def _rows_per_task(spark: SparkSession, total_rows: int, has_keys: bool) -> float:
+    """The number of rows beyond which a key is hot. A global order is cut however short it is."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(partitions, spark.sparkContext.defaultParallelism)
-    fair_share = total_rows / min(tasks * _SLICES_PER_TASK, _MAX_SLICES)
-    if not has_keys:
-        return max(fair_share, 1)
-    return max(fair_share, int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS))))
+    tasks = min(max(partitions, spark.sparkContext.defaultParallelism, _MIN_TASKS), _MAX_TASKS)
+    floor = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS))) if has_keys else 1
+    return max(total_rows / tasks, floor)
 
 
 def _cut_points(
@@ -193,16 +207,18 @@ def _cut_points(
     failure puts every row in the same slice.
     """
     total_rows = rows.count()
-    slice_rows = _slice_rows(rows.sparkSession, total_rows, bool(keys))
-    if total_rows <= slice_rows:
+    task_rows = _rows_per_task(rows.sparkSession, total_rows, bool(keys))
+    if total_rows <= task_rows:
         return None, 0
-    stride = min(_SAMPLES_PER_SLICE, int(slice_rows))
-    sample = rows.select(*keys, *order).sample(fraction=stride / slice_rows, seed=0)
+    fraction = min(_SLICES_PER_TASK * _SAMPLES_PER_SLICE / task_rows, 1.0)
+    stride = math.ceil(fraction * task_rows / _SLICES_PER_TASK)
     group = [F.struct(*keys).alias("_key")] if keys else []
     cuts = (
-        sample.groupBy(*group)
+        rows.select(*keys, *order)
+        .sample(fraction=fraction, seed=0)
+        .groupBy(*group)
         .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
-        .where(f"size(_cuts) > {stride}")
+        .where(F.size("_cuts") > fraction * task_rows)
         .withColumn("_cuts", F.expr(f"filter(_cuts, (point, i) -> i > 0 AND i % {stride} = 0)"))
     )
     fetched = cuts.toArrow()

@@ -2,12 +2,14 @@
 
 Spark's ``percentile`` gathers every distinct value in one task. Here a sketch brackets each wanted
 rank, a histogram that is fine only inside the brackets is counted exactly, and the search repeats
-inside the one cell that holds the rank. Each repetition narrows the field a millionfold or so.
+inside the cells that hold the ranks. Each repetition narrows the field a thousandfold or more.
 """
 
 import math
 from collections.abc import Sequence
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -33,16 +35,17 @@ def exact_quantiles(
     """The linearly interpolated quantiles of ``column``, ignoring null and NaN; None if empty."""
     values = rows.select(F.col(column).alias("value")).where(is_number(F.col("value")))
     cells = _histogram(values, fractions)
-    count = sum(cell.rows for cell in cells)
+    if not cells:
+        return [None] * len(fractions)
+    last = sum(cell.rows for cell in cells) - 1
+    positions = [fraction * last for fraction in fractions]
+    ranks = {nearest(position) for position in positions for nearest in (math.floor, math.ceil)}
+    at = _values_at(values, cells, ranks)
+    return [_interpolate(at[math.floor(p)], at[math.ceil(p)], float(p % 1)) for p in positions]
 
-    def interpolated(position: Fraction) -> float:
-        lower = _value_at(values, cells, math.floor(position))
-        if position.denominator == 1:
-            return lower
-        upper = _value_at(values, cells, math.ceil(position))
-        return lower if lower in (upper, -math.inf) else lower + float(position % 1) * (upper - lower)
 
-    return [interpolated(fraction * (count - 1)) if count else None for fraction in fractions]
+def _interpolate(lower: float, upper: float, part: float) -> float:
+    return lower if lower in (upper, -math.inf) else lower + part * (upper - lower)
 
 
 def _histogram(values: DataFrame, fractions: Sequence[Fraction]) -> list[_Cell]:
@@ -68,15 +71,26 @@ def _histogram(values: DataFrame, fractions: Sequence[Fraction]) -> list[_Cell]:
     return sorted(_Cell(*row) for row in counted.select(*_Cell._fields).collect())
 
 
-def _value_at(values: DataFrame, cells: Sequence[_Cell], rank: int) -> float:
-    """The value at a zero-based position of the ascending order."""
+def _values_at(values: DataFrame, cells: Sequence[_Cell], ranks: set[int]) -> dict[int, float]:
+    """The values at zero-based positions of the ascending order."""
+    found, unresolved_cells, rank_among_unresolved = {}, [], {}
+    first = 0
     for cell in cells:
-        if rank < cell.rows:
-            break
-        rank -= cell.rows
-    if rank == 0 or cell.low == cell.high:
-        return cell.low
-    if rank == cell.rows - 1:
-        return cell.high
-    inside = values.where(F.col("value").between(cell.low, cell.high))
-    return _value_at(inside, _histogram(inside, [Fraction(rank, cell.rows - 1)]), rank)
+        last = first + cell.rows - 1
+        inside = [rank for rank in ranks if first <= rank <= last]
+        if cell.low == cell.high or all(rank in (first, last) for rank in inside):
+            found |= {rank: cell.low if rank == first else cell.high for rank in inside}
+        else:
+            skipped = first - sum(kept.rows for kept in unresolved_cells)
+            rank_among_unresolved |= {rank: rank - skipped for rank in inside}
+            unresolved_cells.append(cell)
+        first = last + 1
+    if not unresolved_cells:
+        return found
+
+    ranges = (F.col("value").between(cell.low, cell.high) for cell in unresolved_cells)
+    remaining, count = values.where(reduce(or_, ranges)), sum(c.rows for c in unresolved_cells)
+    wanted = set(rank_among_unresolved.values())
+    finer = _histogram(remaining, [Fraction(rank, count - 1) for rank in wanted])
+    at = _values_at(remaining, finer, wanted)
+    return found | {rank: at[moved] for rank, moved in rank_among_unresolved.items()}

@@ -1,10 +1,26 @@
 """DuckDB SQL for the results of the queries that span the whole desk."""
 
 from tallydesk.queries.cases_sql import CASE_STEPS, WORKFLOW_SUMMARY
-from tallydesk.queries.finance_sql import BOOKED_VARIANCE_STEPS, FINANCE_SUMMARY
-from tallydesk.queries.loading_sql import FEED_TRADE_STEPS, QUALITY_REPORT
+from tallydesk.queries.finance_sql import (
+    BOOKED_VARIANCE_STEPS,
+    FINANCE_SUMMARY,
+    VARIANCE_FIGURES,
+    VARIANCE_STEPS,
+)
+from tallydesk.queries.loading_sql import FEED_TRADE_STEPS, QUALITY_REPORT, load_figures
 from tallydesk.queries.models_sql import ALERT_METRICS, ROC_AUC
-from tallydesk.queries.tax_sql import LOT_STEPS, STAGING_COLUMNS, TAX_SUMMARY
+from tallydesk.queries.tax_sql import LOT_STEPS, STAGING_COLUMNS, TAX_FIGURES, TAX_SUMMARY
+
+FIGURES_WITHOUT_THE_MODEL = f"""
+WITH {FEED_TRADE_STEPS}, {VARIANCE_STEPS}, {LOT_STEPS}
+SELECT *, (
+    SELECT count(*) FROM trades
+    WHERE source_feed = 'blockchain_ledger'
+      AND event_id IN (SELECT event_id FROM ledger_events WHERE known_anomaly = 1)
+) AS n_known_anomalies
+FROM ({load_figures("delivered")})
+POSITIONAL JOIN ({VARIANCE_FIGURES})
+POSITIONAL JOIN ({TAX_FIGURES})"""
 
 STAGING_FROM_FEEDS = f"""
 WITH {FEED_TRADE_STEPS}, {LOT_STEPS} SELECT {STAGING_COLUMNS} FROM taxed GROUP BY ALL"""

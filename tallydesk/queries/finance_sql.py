@@ -53,14 +53,15 @@ SELECT *, sum(gross_volume_usd) OVER so_far AS mtd_gross_usd,
 FROM (SELECT trade_date, asset_class, {FLOW_COLUMNS} FROM classified GROUP BY ALL)
 WINDOW so_far AS (PARTITION BY asset_class, last_day(trade_date) ORDER BY trade_date)"""
 
-FINANCE_SUMMARY = f"""
-WITH {BOOKED_VARIANCE_STEPS}
+VARIANCE_FIGURES = """
 SELECT count(DISTINCT trade_month) AS months_covered, count(DISTINCT asset_class) AS classes_covered,
        coalesce(sum(gross_volume_usd), 0) AS total_gross_volume_usd,
        count(*) FILTER (variance_flag) AS rows_flagged,
        round_even(10000 * rows_flagged / nullif(count(*), 0), 0) / 10000 AS share_flagged
 FROM variance"""
 
+FINANCE_SUMMARY = f"WITH {BOOKED_VARIANCE_STEPS} {VARIANCE_FIGURES}"
+
 PLAN_VARIANCE = f"""
 WITH {BOOKED_VARIANCE_STEPS},
 in_force AS (

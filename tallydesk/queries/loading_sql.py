@@ -37,9 +37,23 @@ def _loaded(deliveries: str) -> str:
     FROM ({_kept(deliveries)}) WHERE is_valid"""
 
 
+def load_figures(deliveries: str) -> str:
+    """The quality report on a relation."""
+    return f"""
+    SELECT rows_ingested, rows_ingested - events AS duplicate_rows_dropped,
+           events - rows_loaded AS rows_rejected, rows_loaded,
+           round_even(10000 * rows_loaded / nullif(rows_ingested, 0), 0) / 10000 AS pass_rate
+    FROM (
+        SELECT (SELECT count(*) FROM {deliveries}) AS rows_ingested, count(*) AS events,
+               count(*) FILTER (is_valid) AS rows_loaded
+        FROM ({_kept(deliveries)})
+    )"""
+
+
 # Both define ``trades``: as loaded from the raw feeds, and as booked.
 FEED_TRADE_STEPS = f"""{NORMALIZATION_STEPS},
-trades AS ({_loaded("(SELECT *, NULL::TIMESTAMP AS received_at FROM normalized)")})"""
+delivered AS (SELECT *, NULL::TIMESTAMP AS received_at FROM normalized),
+trades AS ({_loaded("delivered")})"""
 BOOKED_TRADE_STEPS = "trades AS (FROM booked_trades)"
 
 TRANSACTIONS = _loaded("staged_trades")
@@ -60,15 +74,7 @@ REJECTS = f"""
 SELECT source_feed, event_id, event_time, received_at, bad_quantity, bad_price, bad_time
 FROM ({_kept("staged_trades")}) WHERE NOT is_valid"""
 
-QUALITY_REPORT = f"""
-SELECT rows_ingested, rows_ingested - events AS duplicate_rows_dropped,
-       events - rows_loaded AS rows_rejected, rows_loaded,
-       round_even(10000 * rows_loaded / nullif(rows_ingested, 0), 0) / 10000 AS pass_rate
-FROM (
-    SELECT (SELECT count(*) FROM staged_trades) AS rows_ingested, count(*) AS events,
-           count(*) FILTER (is_valid) AS rows_loaded
-    FROM ({_kept("staged_trades")})
-)"""
+QUALITY_REPORT = load_figures("staged_trades")
 
 FEED_HEALTH = f"""
 SELECT source_feed, received_at::DATE AS received_date, count(*) AS rows_received,

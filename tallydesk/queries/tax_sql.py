@@ -94,8 +94,7 @@ SELECT sell_event_id, buy_event_id, client_id, symbol, holding_period, gain_loss
        disallowed_loss_usd, adjusted_gain_usd, est_tax_liability_usd
 FROM taxed"""
 
-TAX_SUMMARY = f"""
-WITH {BOOKED_LOT_STEPS}
+TAX_FIGURES = """
 SELECT count(DISTINCT client_id) AS clients_processed, count(*) AS realized_lots,
        count(*) FILTER (wash_sale_flag) AS wash_sale_flagged_lots,
        coalesce(sum(adjusted_gain_usd), 0) AS total_net_gain_loss_usd,
@@ -103,6 +102,8 @@ SELECT count(DISTINCT client_id) AS clients_processed, count(*) AS realized_lots
        coalesce(sum(disallowed_loss_usd), 0) AS total_disallowed_loss_usd
 FROM taxed"""
 
+TAX_SUMMARY = f"WITH {BOOKED_LOT_STEPS} {TAX_FIGURES}"
+
 YEARLY_STAGING_TOTALS = f"""
 WITH {BOOKED_LOT_STEPS}
 SELECT year(sell_date)::INT AS tax_year, {STAGING_COLUMNS} FROM taxed GROUP BY ALL"""

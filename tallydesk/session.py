@@ -17,6 +17,9 @@ def session_builder(app_name: str = "tallydesk") -> SparkSession.Builder:
         .config("spark.sql.adaptive.enabled", "true")
         # Split a skewed join even where that costs another shuffle: hot keys are the norm here.
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+        # One job needs more generated classes than the default cache holds, and a stream would
+        # compile them again for every batch.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         # Recording a call site for every column expression makes plans slow to build.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )

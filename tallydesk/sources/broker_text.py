@@ -50,7 +50,7 @@ def number_lines(scanned: DataFrame, session: SparkSession | None = None) -> Dat
     )
     return (
         lines.where(~is_blank("line_text"))
-        .join(offsets, ["path", "split_start"])
+        .join(materialize(offsets), ["path", "split_start"])
         .selectExpr("file_id", "counter + offset AS line_no", "line_text")
     )
 
