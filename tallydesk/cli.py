@@ -37,6 +37,7 @@ BATCH_JOBS = {
     "raise-alerts": surveillance.raise_alerts,
     "fit-forest": surveillance.fit_forest,
     "score": surveillance.score_with_forest,
+    "explain-alerts": surveillance.explain_alerts,
     "train-detector": surveillance.train_detector,
     "backtest": surveillance.backtest_detector,
     "train-challenger": surveillance.train_challenger,
@@ -73,7 +74,8 @@ def names(text: str) -> list[str]:
 # Every parameter that a job or one of its settings objects has: how to read it, and what it is.
 OPTIONS: dict[str, tuple[Callable[[str], Any], str]] = {
     "ledger": (str, "the ledger's CSV file, or a folder of them"),
-    "ledger_header": (names, "what the ledger's files call their nine columns"),
+    "header": (names, "what the ledger's files call their nine columns"),
+    "single_line": (bool, "no ledger cell holds a line break, so large files can be split"),
     "broker": (str, "a broker's text file, or a folder of them"),
     "exceptions": (str, "an exception queue"),
     "layouts": (str, "the table of added confirmation layouts"),

@@ -1 +1,5 @@
-"""DataFrame transformations. They know nothing of where a job reads or writes."""
+"""DataFrame transformations. They know nothing of where a job reads or writes.
+
+Most are lazy. Those that look for hot keys, find a quantile or iterate run Spark jobs when they
+are called, and keep their intermediate results in the shared scratch space.
+"""

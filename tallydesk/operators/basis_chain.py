@@ -41,8 +41,10 @@ def wash_sale_basis_chain(taxable: DataFrame, rules: TaxRules = STANDARD_RULES)
     )
     carried = F.expr("IF(is_first, nvl(received, 0), 0)")
     deferred = F.expr("IF(target IS NULL, 0, greatest(loss + carried, 0))").cast(MONEY)
+    received = _received(stack(direct, chained))
+    receiving = lots.where("is_first").join(received, "buy_event_id", "left")
     return (
-        lots.join(_received(stack(direct, chained)), "buy_event_id", "left")
+        stack(receiving, lots.where("NOT is_first"))
         .withColumn("carried", carried)
         .withColumn("deferred", deferred)
         .selectExpr(

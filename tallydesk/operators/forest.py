@@ -79,10 +79,11 @@ class IsolationForest:
         path_lengths[leaves["tree_id"], bottom] = leaves["depth"] + unsplit
         return self.nodes.sparkSession.sparkContext.broadcast((features, thresholds, path_lengths))
 
-    def raw_score(self) -> Column:
+    def raw_score(self, **instead: Column) -> Column:
         """A row's score between 0 and 1; the sooner the trees isolate it, the higher.
 
-        A forest that has seen at most one row knows nothing and gives the neutral 0.5.
+        Features named in ``instead`` take the given values in place of the row's own. A forest
+        that has seen at most one row knows nothing and gives the neutral 0.5.
         """
         if self.sample_size <= 1:
             return F.lit(0.5)
@@ -93,7 +94,8 @@ class IsolationForest:
             rows = np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns])
             return pa.array(np.exp2(-mean_leaf_value(rows, *tables.value) / typical))
 
-        return isolation_score(*(F.col(name).cast("double") for name in self.features))
+        inputs = (instead.get(name, F.col(name)) for name in self.features)
+        return isolation_score(*(value.cast("double") for value in inputs))
 
 
 def fit_nodes(

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from tallydesk.operators.rows import figures
 
-# The inputs of the supervised alert model. Anomalies lie far out on either side, so it is given
-# the distances from the usual, with their long tails compressed.
+# The inputs of the supervised alert model, with their long tails compressed. A size is suspicious
+# only if it is too large, a price if it is off in either direction.
 CHALLENGER_INPUTS = {
-    "size_score": "signum(z_qty) * log1p(abs(z_qty))",
-    "size_distance": "log1p(abs(z_qty))",
+    "oversize": "log1p(greatest(z_qty, 0))",
     "price_distance": "log1p(abs(z_price))",
+    "log_quantity": "log1p(abs(quantity))",
     "log_notional": "log1p(abs(notional_usd))",
     "log_activity": "ln(trade_count_7d)",
 }

@@ -1,4 +1,4 @@
-"""Rule-based evidence for investigators: bursts of activity and off-market prices."""
+"""Rule-based evidence for investigators: bursts, structuring and off-market prices."""
 
 from datetime import timedelta
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydesk.functions.trades import from_broker, from_ledger
+from tallydesk.operators.features import with_trailing_sums
 from tallydesk.operators.ordered import OrderedRows, Span, as_of_join, running_max
 
 # Keeps a deviation of exactly the limit from being reported through a rounding error.
@@ -40,6 +41,21 @@ def activity_bursts(
     )
 
 
+def structured_trades(ledger: DataFrame, threshold_usd: float = 10_000) -> DataFrame:
+    """The trades that lift a counterparty's small trades of one week to the reporting threshold.
+
+    Splitting an amount into parts that each stay below it is the classic way to avoid a report,
+    and no single part looks unusual to the forest. Amounts are added as whole cents.
+    """
+    small = ledger.where(F.isnotnull("counterparty") & (F.col("notional_usd") < threshold_usd))
+    trade = ["event_id", "counterparty", "event_time", "notional_usd"]
+    cents = F.floor(F.col("notional_usd") * 100 + 0.5)
+    summed = with_trailing_sums(small.select(*trade), small_trades_7d=F.lit(1), cents_7d=cents)
+    week, limit = F.col("cents_7d"), threshold_usd * 100
+    crossing = summed.where((week >= limit) & (week - cents < limit))
+    return crossing.select(*trade, "small_trades_7d", (week / 100).alias("small_volume_7d_usd"))
+
+
 def off_market_trades(trades: DataFrame, max_deviation: float = 0.1) -> DataFrame:
     """Broker trades priced more than ``max_deviation`` from the symbol's last on-chain price."""
     named = trades.where("symbol IS NOT NULL")

@@ -8,7 +8,7 @@ and no loss offsets a gain. ``basis_chain`` shows where deferred losses would go
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallydesk.functions.numbers import total
@@ -81,6 +81,34 @@ def yearly_staging_totals(lots: DataFrame) -> DataFrame:
     return staging_totals(lots, F.year("sell_date").alias("tax_year"))
 
 
+def netted_tax_years(lots: DataFrame, rules: TaxRules = STANDARD_RULES) -> DataFrame:
+    """Each client's yearly tax if losses did offset gains, beside the staged estimate.
+
+    Losses offset gains across symbols, short-term gains first, and what is left carries forward.
+    The loss carried out of a year is how far the client's running result lies below its peak.
+    """
+    is_long = F.col("holding_period") == "long_term"
+    gain = F.col("adjusted_gain_usd")
+    years = lots.groupBy(F.year("sell_date").alias("tax_year"), "client_id").agg(
+        total(F.when(~is_long, gain)).alias("short_term_gain_usd"),
+        total(F.when(is_long, gain)).alias("long_term_gain_usd"),
+        F.sum("est_tax_liability_usd").alias("staged_tax_usd"),
+    )
+    by_year = Window.partitionBy("client_id").orderBy("tax_year")
+    result = F.sum(F.expr("short_term_gain_usd + long_term_gain_usd")).over(by_year)
+    earlier_peak = F.max("result").over(by_year.rowsBetween(Window.unboundedPreceding, -1))
+    taxed = F.expr("greatest(above_peak, 0)")
+    taxed_long = F.least(taxed, F.expr("greatest(long_term_gain_usd, 0)"))
+    netted = taxed_long * rules.long_term_rate + (taxed - taxed_long) * rules.short_term_rate
+    return (
+        years.withColumn("result", result)
+        .withColumn("above_peak", F.col("result") - F.greatest(earlier_peak, F.lit(0)))
+        .withColumn("netted_tax_usd", netted)
+        .withColumn("loss_carried_forward_usd", F.expr("greatest(0 - above_peak, 0)"))
+        .drop("result", "above_peak")
+    )
+
+
 def tax_summary(lots: DataFrame) -> DataFrame:
     """The taxed lots in one row."""
     return lots.agg(

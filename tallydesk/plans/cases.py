@@ -1,7 +1,6 @@
 """Case jobs: opening cases from alerts, logging their outcomes, and learning from them."""
 
 from datetime import date, datetime
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,12 +14,13 @@ from tallydesk.operators.cases import ESCALATED, STANDARD_SERVICE_LEVELS, Servic
 from tallydesk.operators.logistic import fit_maximum_likelihood
 from tallydesk.operators.ordered import with_rank
 from tallydesk.operators.rows import figures
+from tallydesk.plans.job import Figures, batch_job
 from tallydesk.schemas import CASE_EVENTS, DOUBLE, INT, REVIEWERS, SCREENED_EVENTS, TEXT, record
 from tallydesk.session import in_parallel
 from tallydesk.sources import models, reports
-from tallydesk.sources.batch_tables import AppendTable, empty_table
-from tallydesk.sources.scratch import frees_scratch, materialize
-from tallydesk.sources.tables import read_dataset, write_dataset
+from tallydesk.sources.batch_tables import AppendTable
+from tallydesk.sources.scratch import materialize
+from tallydesk.sources.tables import empty_table, read_input, write_dataset
 
 ESCALATION_MODEL = "escalation_model"
 ESCALATION_SCORES = "escalation_scores"
@@ -42,7 +42,7 @@ def caseload(held: DataFrame) -> dict[str, int]:
     return dict(sorted(loads, key=lambda load: (-load.case_count, load.reviewer)))
 
 
-def workflow_figures(log: DataFrame) -> dict[str, Any]:
+def workflow_figures(log: DataFrame) -> Figures:
     """The workflow section of the metrics document."""
     summary, loads = in_parallel(
         log.sparkSession, lambda: figures(case_reports.workflow_summary(log)), lambda: caseload(log)
@@ -50,19 +50,20 @@ def workflow_figures(log: DataFrame) -> dict[str, Any]:
     return {**summary, "reviewer_caseload": loads}
 
 
+@batch_job
 def open_cases(
     spark: SparkSession,
     alerts_folder: str,
     output: str,
     roster: str | None = None,
     levels: ServiceLevels = STANDARD_SERVICE_LEVELS,
-) -> dict[str, Any]:
+) -> Figures:
     """Open and route one case for each row of the alert report in ``alerts_folder``.
 
     Writes the ``opened_cases``. Without a roster they stay unassigned.
     """
     alerts = reports.ALERTS.read(spark, alerts_folder)
-    staff = read_dataset(spark, roster, REVIEWERS) if roster else empty_table(spark, REVIEWERS)
+    staff = read_input(spark, roster, REVIEWERS) if roster else empty_table(spark, REVIEWERS)
     reports.OPENED_CASES.write(cases.open_cases(alerts, staff, levels), output)
     opened = reports.OPENED_CASES.read(spark, output)
     count, loads = in_parallel(spark, opened.count, lambda: caseload(opened))
@@ -74,7 +75,7 @@ def case_register(spark: SparkSession, output: str) -> AppendTable:
     return AppendTable(spark, f"{output}/case_register", REGISTERED_CASES, unit="run")
 
 
-@frees_scratch
+@batch_job
 def open_new_cases(
     spark: SparkSession,
     scores: str,
@@ -82,7 +83,7 @@ def open_new_cases(
     run: int,
     events_before: date | datetime | None = None,
     contamination: float = CONTAMINATION,
-) -> dict[str, Any]:
+) -> Figures:
     """Add a case for each of a numbered run's alerts that has none yet, numbering on from the last.
 
     Adds to the ``case_register``. Existing cases never change, and a recorded run is skipped.
@@ -90,7 +91,7 @@ def open_new_cases(
     register = case_register(spark, output)
     if run in register.batches():
         return {"cases_added": 0}
-    scored = read_dataset(spark, scores, SCREENED_EVENTS)
+    scored = read_input(spark, scores, SCREENED_EVENTS)
     if events_before is not None:
         scored = scored.where(F.col("event_time") < instant(events_before))
     existing = register.read()
@@ -102,16 +103,16 @@ def open_new_cases(
     return {"cases_added": register.write(numbered, run).count()}
 
 
-@frees_scratch
+@batch_job
 def log_cases(
     spark: SparkSession, events: str, output: str, levels: ServiceLevels = STANDARD_SERVICE_LEVELS
-) -> dict[str, Any]:
+) -> Figures:
     """Roll the case system's history up into an audit log.
 
     Writes the ``case_log`` and the ``case_funnel``. The log alone could not give the funnel,
     because it does not show how far a reopened case had come.
     """
-    rolled_up = materialize(cases.roll_up(read_dataset(spark, events, CASE_EVENTS)))
+    rolled_up = materialize(cases.roll_up(read_input(spark, events, CASE_EVENTS)))
     log = cases.case_log(rolled_up, levels)
     summary, *_ = in_parallel(
         spark,
@@ -122,15 +123,15 @@ def log_cases(
     return summary
 
 
-@frees_scratch
-def model_escalation(spark: SparkSession, events: str, output: str) -> dict[str, Any]:
+@batch_job
+def model_escalation(spark: SparkSession, events: str, output: str) -> Figures:
     """Learn from closed cases how the chance of escalation depends on the alert's score.
 
     Writes the ``escalation_model`` and the ``escalation_scores``, which set the fitted chance of
     every case beside the rule of thumb. The fitted chance is null if the outcomes allow no fit.
     """
     score = F.col("anomaly_score")
-    rolled_up = cases.roll_up(read_dataset(spark, events, CASE_EVENTS))
+    rolled_up = cases.roll_up(read_input(spark, events, CASE_EVENTS))
     scored = materialize(rolled_up.where(is_finite(score)).select("case_id", "final_state", score))
     decided = case_reports.decided_cases(scored)
     fitted = fit_maximum_likelihood(decided, "anomaly_score", case_reports.ended_in(ESCALATED))

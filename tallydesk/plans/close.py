@@ -1,6 +1,6 @@
 """The desk close: from the two raw feeds to every report and the metrics document."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection
 from typing import Any
 from uuid import uuid4
 
@@ -8,10 +8,11 @@ from pyspark.sql import SparkSession
 
 from tallydesk.operators.alerts import CONTAMINATION
 from tallydesk.plans import cases, extract, finance, load, surveillance, tax
+from tallydesk.plans.job import Figures, batch_job
 from tallydesk.session import in_parallel
 from tallydesk.sources import storage
-from tallydesk.sources.ledger_csv import LEDGER_HEADER
-from tallydesk.sources.metrics import METRICS, write_metrics
+from tallydesk.sources.ledger_csv import STANDARD_FORMAT, LedgerFormat
+from tallydesk.sources.metrics import METRICS, withdraw_metrics, write_metrics
 from tallydesk.sources.tables import CATALOG_PREFIX
 
 # Each stage and the stage whose output it reads. All but the first name a section of the metrics.
@@ -43,12 +44,12 @@ class Progress:
             raise ValueError(f"The close in {output} was started with {run['inputs']}.")
         self._run_id = run["id"]
 
-    def figures(self, stage: str) -> dict[str, Any] | None:
+    def figures(self, stage: str) -> Figures | None:
         """The figures of a stage that this run has completed, else None."""
         saved = storage.read_json(self._spark, f"{self._folder}/{stage}.json")
         return saved["figures"] if saved and saved["run"] == self._run_id else None
 
-    def complete(self, stage: str, job: Callable[[], dict[str, Any]]) -> None:
+    def complete(self, stage: str, job: Callable[[], Figures]) -> None:
         """Run a stage's job and record it, unless this run has already done so."""
         if self.figures(stage) is not None:
             return
@@ -58,6 +59,7 @@ class Progress:
         storage.write_json(self._spark, f"{self._folder}/{stage}.json", saved)
 
 
+@batch_job
 def close_desk(
     spark: SparkSession,
     ledger: str,
@@ -66,11 +68,11 @@ def close_desk(
     asset_classes: str | None = None,
     roster: str | None = None,
     table_name: str = load.TRANSACTIONS_TABLE,
-    ledger_header: Sequence[str] = LEDGER_HEADER,
+    ledger_format: LedgerFormat = STANDARD_FORMAT,
     contamination: float = CONTAMINATION,
     stages: Collection[str] = tuple(STAGES),
     resume: bool = False,
-) -> dict[str, Any]:
+) -> Figures:
     """Run the close from the raw feeds to the finance, tax, alert and case reports.
 
     Writes the output of every job it runs and, once all stages are complete, ``metrics.json``.
@@ -90,7 +92,7 @@ def close_desk(
     trades = f"{CATALOG_PREFIX}{table_name}"
     labels = f"{output}/{extract.LABELS}"
     jobs = {
-        "extract": lambda: extract.extract_feeds(spark, ledger, broker, output, ledger_header),
+        "extract": lambda: extract.extract_feeds(spark, ledger, broker, output, ledger_format),
         "etl": lambda: load.clean_and_load(spark, f"{output}/{extract.NORMALIZED}", output, table_name),
         "fpna": lambda: finance.report_flash(spark, trades, output, asset_classes),
         "tax": lambda: tax.stage_tax(spark, trades, output),
@@ -103,6 +105,7 @@ def close_desk(
             if stage in stages:
                 progress.complete(stage, jobs[stage])
 
+    withdraw_metrics(spark, output)
     if progress.figures("etl") is not None:
         # The catalog of the session that loaded the table may have ended with it.
         load.transactions(spark, output, table_name).publish()

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallydesk.operators.dashboard import chart_series
+from tallydesk.plans.job import Figures, batch_job
 from tallydesk.schemas import CHART_SERIES
 from tallydesk.sources import reports
 
@@ -11,7 +12,8 @@ SERIES = "chart_series"
 _INPUTS = (reports.VARIANCE, reports.TAX_STAGING, reports.CASE_LOG, reports.CASE_FUNNEL)
 
 
-def build_chart_series(spark: SparkSession, folder: str) -> None:
+@batch_job
+def build_chart_series(spark: SparkSession, folder: str) -> Figures:
     """Reduce the finance, tax and case reports saved in ``folder`` to the dashboard's series.
 
     Writes ``chart_series`` beside them, as JSON with one point per line. A report that is missing,
@@ -19,6 +21,7 @@ def build_chart_series(spark: SparkSession, folder: str) -> None:
     """
     series = chart_series(*(report.read(spark, folder) for report in _INPUTS))
     series.write.mode("overwrite").json(f"{folder}/{SERIES}", ignoreNullFields=False)
+    return {"points": read_chart_series(spark, folder).count()}
 
 
 def read_chart_series(spark: SparkSession, folder: str) -> DataFrame:

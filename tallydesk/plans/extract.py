@@ -1,8 +1,6 @@
 """Extraction: from the raw feed files to normalized trades and an exception queue."""
 
 import logging
-from collections.abc import Sequence
-from typing import Any
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -12,13 +10,14 @@ from tallydesk.functions.trades import from_broker, from_ledger
 from tallydesk.operators import extraction
 from tallydesk.operators.layouts import extract_confirmations, load_layouts
 from tallydesk.operators.rows import figures
+from tallydesk.plans.job import Figures, batch_job
 from tallydesk.schemas import ANOMALY_LABELS, BROKER_LAYOUTS, CONFIRMATIONS, EXCEPTIONS
 from tallydesk.session import in_parallel
 from tallydesk.sources import storage
 from tallydesk.sources.broker_text import read_broker_text
-from tallydesk.sources.ledger_csv import LEDGER_HEADER, read_ledger_csv
-from tallydesk.sources.scratch import frees_scratch, materialize
-from tallydesk.sources.tables import read_dataset, write_dataset
+from tallydesk.sources.ledger_csv import STANDARD_FORMAT, LedgerFormat, read_ledger_csv
+from tallydesk.sources.scratch import materialize
+from tallydesk.sources.tables import read_input, write_dataset
 
 NORMALIZED = "normalized"
 EXCEPTION_QUEUE = "exceptions"
@@ -28,20 +27,20 @@ RECOVERED = "recovered_confirmations"
 _log = logging.getLogger(__name__)
 
 
-@frees_scratch
+@batch_job
 def extract_feeds(
     spark: SparkSession,
     ledger: str,
     broker: str,
     output: str,
-    ledger_header: Sequence[str] = LEDGER_HEADER,
-) -> dict[str, Any]:
+    ledger_format: LedgerFormat = STANDARD_FORMAT,
+) -> Figures:
     """Normalize the ledger's CSV export and the brokers' text files.
 
     Writes the ``normalized`` trades, the ``exceptions`` and the ledger's ``labels``, which are
     kept apart so that a label survives even if its row does not.
     """
-    events = read_ledger_csv(spark, ledger, ledger_header)
+    events = read_ledger_csv(spark, ledger, ledger_format)
     triaged = materialize(extraction.triage_feeds(events, read_broker_text(spark, broker)))
     usable = F.col("reason").isNull()
     counts = triaged.agg(
@@ -61,10 +60,10 @@ def extract_feeds(
     return summary
 
 
-@frees_scratch
+@batch_job
 def replay_exceptions(
     spark: SparkSession, exceptions: str, layouts: str, output: str
-) -> dict[str, Any]:
+) -> Figures:
     """Try the layouts of a table on the broker lines in an exception queue.
 
     Writes the ``recovered_confirmations``, the same as ``normalized`` trades under the ids that
@@ -73,11 +72,11 @@ def replay_exceptions(
     remaining_queue = f"{output}/{EXCEPTION_QUEUE}"
     if storage.qualified(spark, exceptions) == storage.qualified(spark, remaining_queue):
         raise ValueError("Replay into a new folder: a rerun in place would lose recovered trades.")
-    usable, unusable = load_layouts(read_dataset(spark, layouts, BROKER_LAYOUTS))
+    usable, unusable = load_layouts(read_input(spark, layouts, BROKER_LAYOUTS))
     for layout in unusable:
         _log.warning("Layout %d is skipped: it lacks or repeats a placeholder.", layout.number)
 
-    queue = read_dataset(spark, exceptions, EXCEPTIONS)
+    queue = read_input(spark, exceptions, EXCEPTIONS)
     file_id, line_no = broker_position("event_id")
     lines = queue.where(from_broker()).select(
         file_id.alias("file_id"), line_no.alias("line_no"), F.col("raw_text").alias("line_text")

@@ -1,23 +1,23 @@
 """The monthly flash report."""
 
-from typing import Any
-
 from pyspark.sql import SparkSession
 
 from tallydesk.operators import finance
 from tallydesk.operators.finance import STANDARD_BUDGET, BudgetPolicy
 from tallydesk.operators.rows import figures
+from tallydesk.plans.job import Figures, batch_job
 from tallydesk.sources import reports
 from tallydesk.sources.tables import read_asset_classes, read_trades
 
 
+@batch_job
 def report_flash(
     spark: SparkSession,
     trades: str,
     output: str,
     asset_classes: str | None = None,
     policy: BudgetPolicy = STANDARD_BUDGET,
-) -> dict[str, Any]:
+) -> Figures:
     """Report each asset class's monthly results against a trailing budget.
 
     Writes ``flash_variance``, ordered by class and month.

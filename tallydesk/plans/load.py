@@ -1,7 +1,6 @@
 """Loading the transactions table: in full, batch by batch, or one late day at a time."""
 
 from datetime import date, datetime, timedelta
-from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +9,13 @@ from pyspark.sql import functions as F
 from tallydesk.functions.times import instant
 from tallydesk.operators import quality
 from tallydesk.operators.rows import figures
+from tallydesk.plans.job import Figures, batch_job
 from tallydesk.schemas import REJECTS, STAGED_TRADES, TRANSACTIONS
 from tallydesk.session import in_parallel
 from tallydesk.sources.batch_tables import AppendTable
 from tallydesk.sources.monthly_table import MonthlyTable
-from tallydesk.sources.scratch import frees_scratch, materialize
-from tallydesk.sources.tables import read_dataset, read_trades, write_dataset
+from tallydesk.sources.scratch import materialize
+from tallydesk.sources.tables import read_dataset, read_input, read_trades, write_dataset
 
 TRANSACTIONS_TABLE = "transactions"
 QUARANTINE = "rejects"
@@ -35,7 +35,7 @@ def read_deliveries(
     before: date | datetime | None = None,
 ) -> DataFrame:
     """The normalized trades at ``staged``, or only those received in a half-open period."""
-    deliveries = read_dataset(spark, staged, STAGED_TRADES)
+    deliveries = read_input(spark, staged, STAGED_TRADES, optional=["known_anomaly", "received_at"])
     if since is not None:
         deliveries = deliveries.where(F.col("received_at") >= instant(since))
     if before is not None:
@@ -49,14 +49,14 @@ def quarantine(events: DataFrame, output: str) -> DataFrame:
     return read_dataset(events.sparkSession, f"{output}/{QUARANTINE}", REJECTS)
 
 
-@frees_scratch
+@batch_job
 def clean_and_load(
     spark: SparkSession,
     staged: str,
     output: str,
     table_name: str | None = TRANSACTIONS_TABLE,
     received_before: date | datetime | None = None,
-) -> dict[str, Any]:
+) -> Figures:
     """Deduplicate, validate and enrich normalized trades, and publish them by month.
 
     Writes ``transactions``, which the catalog then knows as ``table_name``, and the ``rejects``.
@@ -72,14 +72,17 @@ def clean_and_load(
     return report
 
 
+@batch_job
 def adopt_history(
     spark: SparkSession, trades: str, output: str, table_name: str | None = None
-) -> None:
+) -> Figures:
     """Start the transactions table from trades that were booked elsewhere."""
-    transactions(spark, output, table_name).replace(quality.enrich(read_trades(spark, trades)))
+    history = read_trades(spark, trades)
+    transactions(spark, output, table_name).replace(quality.enrich(history))
+    return {"rows_loaded": history.count()}
 
 
-@frees_scratch
+@batch_job
 def merge_deliveries(
     spark: SparkSession,
     staged: str,
@@ -88,7 +91,7 @@ def merge_deliveries(
     received_since: date | datetime | None = None,
     received_before: date | datetime | None = None,
     table_name: str | None = None,
-) -> dict[str, Any]:
+) -> Figures:
     """Upsert one numbered batch of deliveries into the transactions table.
 
     A valid delivery replaces a booked row only if it was received strictly later. Invalid ones go
@@ -96,24 +99,23 @@ def merge_deliveries(
     """
     table, merge_id = transactions(spark, output, table_name), f"batch-{batch}"
     if table.has_merged(merge_id):
-        return {"skipped": True, "months_rewritten": []}
+        return {"skipped": True, "months_changed": []}
     deliveries = read_deliveries(spark, staged, received_since, received_before)
     rejects = AppendTable(spark, f"{output}/{MERGE_QUARANTINE}", REJECTS)
     rejects.write(quality.rejected(deliveries), batch)
     months = table.merge(merge_id, quality.clean(deliveries), quality.latest_first())
-    return {"skipped": False, "months_rewritten": months}
+    return {"skipped": False, "months_changed": months}
 
 
-@frees_scratch
+@batch_job
 def backfill_day(
     spark: SparkSession, staged: str, output: str, day: date, table_name: str | None = None
-) -> dict[str, Any]:
+) -> Figures:
     """Load the deliveries of one day by replacing only the months that they change.
 
     It may be run as often as more of the day's deliveries arrive; without any it changes nothing.
     """
     deliveries = read_deliveries(spark, staged, day, day + timedelta(days=1))
-    months = transactions(spark, output, table_name).merge(
-        f"backfill-{day}-{uuid4().hex}", quality.clean(deliveries), quality.latest_first()
-    )
+    table, merge_id = transactions(spark, output, table_name), f"backfill-{day}-{uuid4().hex}"
+    months = table.merge(merge_id, quality.clean(deliveries), quality.latest_first(), compact=True)
     return {"months_rewritten": months}

@@ -1,27 +1,27 @@
 """Anti-money-laundering jobs: fitting models, scoring ledger trades and raising alerts."""
 
 from datetime import date, datetime
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydesk.functions.times import instant
-from tallydesk.operators import alerts, evaluation, features, logistic
+from tallydesk.operators import alerts, evaluation, features, logistic, model_review
 from tallydesk.operators.alerts import CONTAMINATION
 from tallydesk.operators.features import FEATURES, ledger_trades
 from tallydesk.operators.forest import STANDARD_FOREST, ForestSettings, IsolationForest, fit_nodes
 from tallydesk.operators.rows import figures
+from tallydesk.plans.job import Figures, batch_job
 from tallydesk.schemas import ANOMALY_LABELS, DOUBLE, FLAG, INT, SCREENED_EVENTS, TEXT, TIME, record
 from tallydesk.session import in_parallel
 from tallydesk.sources import models, reports
-from tallydesk.sources.models import Detector
-from tallydesk.sources.scratch import frees_scratch, materialize
-from tallydesk.sources.tables import read_dataset, read_trades, write_dataset
+from tallydesk.sources.scratch import materialize
+from tallydesk.sources.tables import read_dataset, read_input, read_trades, write_dataset
 
 FOREST = "forest"
 SCORES = "scores"
 CHALLENGER_SCORES = "challenger_scores"
+REASONS = "alert_reasons"
 
 SCORED_EVENTS = record(
     event_id=TEXT,
@@ -32,10 +32,21 @@ SCORED_EVENTS = record(
     known_anomaly=INT,
 )
 
-PROBABILITIES = record(event_id=TEXT, event_time=TIME, anomaly_probability=DOUBLE, known_anomaly=INT)
+PROBABILITIES = record(
+    event_id=TEXT, event_time=TIME, anomaly_probability=DOUBLE, known_anomaly=INT
+)
+
+EXPLAINED_ALERTS = record(
+    event_id=TEXT,
+    raw_score=DOUBLE,
+    size_effect=DOUBLE,
+    price_effect=DOUBLE,
+    activity_effect=DOUBLE,
+    main_reason=TEXT,
+)
 
 
-def evaluate(flagged: DataFrame) -> dict[str, Any]:
+def evaluate(flagged: DataFrame) -> Figures:
     """Precision, recall, F1 and ROC-AUC of labelled events that are scored and flagged."""
     metrics, curve = in_parallel(
         flagged.sparkSession,
@@ -56,10 +67,10 @@ def _fit(rows: DataFrame, settings: ForestSettings, folder: str) -> IsolationFor
 def _labelled(events: DataFrame, labels: str | None) -> DataFrame:
     if labels is None:
         return events.withColumn("known_anomaly", F.lit(None).cast(INT))
-    return features.with_labels(events, read_dataset(events.sparkSession, labels, ANOMALY_LABELS))
+    return features.with_labels(events, read_input(events.sparkSession, labels, ANOMALY_LABELS))
 
 
-@frees_scratch
+@batch_job
 def detect_anomalies(
     spark: SparkSession,
     trades: str,
@@ -67,7 +78,7 @@ def detect_anomalies(
     labels: str | None = None,
     contamination: float = CONTAMINATION,
     settings: ForestSettings = STANDARD_FOREST,
-) -> dict[str, Any]:
+) -> Figures:
     """Fit an isolation forest on the ledger trades and report the most anomalous of them.
 
     Writes the ``forest`` and the ``alerts``, highest score first. Labels serve only to evaluate.
@@ -81,34 +92,34 @@ def detect_anomalies(
     return metrics
 
 
-@frees_scratch
+@batch_job
 def raise_alerts(
     spark: SparkSession, scores: str, output: str, contamination: float = CONTAMINATION
-) -> dict[str, Any]:
+) -> Figures:
     """Turn the scores of any model into a ranked alert file.
 
     Writes the ``alerts``, highest score first.
     """
-    scored = alerts.rated(read_dataset(spark, scores, SCREENED_EVENTS))
+    scored = alerts.rated(read_input(spark, scores, SCREENED_EVENTS))
     cut = alerts.score_cut(scored, contamination)
     _write_alerts(alerts.with_flag(scored, cut), output)
     return {"score_cut": cut}
 
 
-@frees_scratch
+@batch_job
 def fit_forest(
     spark: SparkSession, trades: str, model: str, settings: ForestSettings = STANDARD_FOREST
-) -> dict[str, Any]:
+) -> Figures:
     """Fit an isolation forest on all ledger trades and save it in the folder ``model``."""
     rows = features.with_features(ledger_trades(read_trades(spark, trades)))
     forest = _fit(materialize(rows.select("event_id", *FEATURES)), settings, model)
     return {"trees": settings.trees, "sample_size": forest.sample_size}
 
 
-@frees_scratch
+@batch_job
 def score_with_forest(
     spark: SparkSession, trades: str, model: str, output: str, contamination: float = CONTAMINATION
-) -> dict[str, Any]:
+) -> Figures:
     """Score every ledger trade with a saved forest and flag the top share.
 
     Writes the ``scores``.
@@ -121,6 +132,23 @@ def score_with_forest(
     return {"score_cut": cut}
 
 
+@batch_job
+def explain_alerts(
+    spark: SparkSession, trades: str, model: str, output: str, contamination: float = CONTAMINATION
+) -> Figures:
+    """Tell for each alert of a saved forest whether size, price or activity caused it.
+
+    Writes the ``alert_reasons``.
+    """
+    forest = models.load_forest(spark, model)
+    rows = features.with_features(ledger_trades(read_trades(spark, trades)))
+    scored = materialize(rows.select("event_id", *FEATURES, forest.raw_score().alias("raw_score")))
+    flagged = alerts.flag_top_share(scored, contamination).where("flagged")
+    path = f"{output}/{REASONS}"
+    write_dataset(model_review.with_reasons(flagged, scored, forest).to(EXPLAINED_ALERTS), path)
+    return dict(read_dataset(spark, path, EXPLAINED_ALERTS).groupBy("main_reason").count().collect())
+
+
 def _training_features(ledger: DataFrame, before: date | datetime, model: str) -> DataFrame:
     """The features of the trades before a date, against statistics that are saved with the model."""
     history = ledger.where(F.col("event_time") < instant(before))
@@ -135,7 +163,7 @@ def _with_activity_since(ledger: DataFrame, since: date | datetime) -> DataFrame
     return features.with_activity(recent).where(happened >= start)
 
 
-@frees_scratch
+@batch_job
 def train_detector(
     spark: SparkSession,
     trades: str,
@@ -143,17 +171,17 @@ def train_detector(
     before: date | datetime,
     contamination: float = CONTAMINATION,
     settings: ForestSettings = STANDARD_FOREST,
-) -> dict[str, Any]:
+) -> Figures:
     """Save a forest, symbol statistics and a cut that rest only on the trades before a date."""
     rows = materialize(_training_features(ledger_trades(read_trades(spark, trades)), before, model))
-    forest = _fit(rows, settings, Detector.forest_folder(model))
+    forest = _fit(rows, settings, models.detector_forest(model))
     scores = materialize(rows.select(forest.raw_score().alias("raw_score")))
     cut = alerts.score_cut(scores, contamination)
-    Detector.save_cut(spark, cut, model)
+    models.save_detector_cut(spark, cut, model)
     return {"sample_size": forest.sample_size, "score_cut": cut}
 
 
-@frees_scratch
+@batch_job
 def backtest_detector(
     spark: SparkSession,
     trades: str,
@@ -161,21 +189,21 @@ def backtest_detector(
     output: str,
     since: date | datetime,
     labels: str | None = None,
-) -> dict[str, Any]:
+) -> Figures:
     """Apply a saved detector, unchanged, to the ledger trades from a date on and evaluate it.
 
     Writes the ``scores``.
     """
     later = _with_activity_since(ledger_trades(read_trades(spark, trades)), since)
-    scored = _labelled(Detector.load(spark, model).score(later), labels)
+    scored = _labelled(models.load_detector(spark, model).score(later), labels)
     write_dataset(scored.to(SCORED_EVENTS), f"{output}/{SCORES}")
     return evaluate(read_dataset(spark, f"{output}/{SCORES}", SCORED_EVENTS))
 
 
-@frees_scratch
+@batch_job
 def train_challenger(
     spark: SparkSession, trades: str, labels: str, model: str, before: date | datetime
-) -> dict[str, Any]:
+) -> Figures:
     """Save a classifier trained on the confirmed anomalies among the trades before a date."""
     rows = _training_features(ledger_trades(read_trades(spark, trades)), before, model)
     inputs = list(logistic.CHALLENGER_INPUTS)
@@ -185,7 +213,7 @@ def train_challenger(
     return {"intercept": fitted.intercept, **fitted.slopes}
 
 
-@frees_scratch
+@batch_job
 def score_with_challenger(
     spark: SparkSession,
     trades: str,
@@ -193,7 +221,7 @@ def score_with_challenger(
     output: str,
     since: date | datetime,
     labels: str | None = None,
-) -> dict[str, Any]:
+) -> Figures:
     """Give the ledger trades from a date on a saved classifier's probability, and evaluate it.
 
     Writes the ``challenger_scores``.

@@ -1,6 +1,6 @@
 """Tax jobs: staging the whole history, closing year by year, and correcting for late trades."""
 
-from typing import Any
+from datetime import MAXYEAR
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +10,12 @@ from tallydesk.operators import positions, tax
 from tallydesk.operators.lots import MOVEMENTS, POSITION, as_buys, lot_ledger, taxable_trades
 from tallydesk.operators.rows import figures
 from tallydesk.operators.tax import STANDARD_RULES, TaxRules
+from tallydesk.plans.job import Figures, batch_job
 from tallydesk.schemas import DOUBLE, INT, LONG, LOT_LEDGER, TAX_STAGING, TEXT, record
 from tallydesk.session import in_parallel
 from tallydesk.sources import reports
 from tallydesk.sources.batch_tables import AppendTable, UpsertTable
-from tallydesk.sources.scratch import frees_scratch, materialize
+from tallydesk.sources.scratch import materialize, scratch_scope
 from tallydesk.sources.tables import read_trades, write_dataset
 
 CORRECTIONS = "tax_corrections"
@@ -46,10 +47,10 @@ CORRECTION = record(
 _AS_FIRST_STAGED, _CORRECTED = 0, 1
 
 
-@frees_scratch
+@batch_job
 def stage_tax(
     spark: SparkSession, trades: str, output: str, rules: TaxRules = STANDARD_RULES
-) -> dict[str, Any]:
+) -> Figures:
     """Match lots, flag wash sales and stage the totals for Form 1099-DA.
 
     Writes ``realized_lots``, with unadjusted gains, and ``tax_staging``.
@@ -64,16 +65,17 @@ def stage_tax(
     return summary
 
 
-@frees_scratch
+@batch_job
 def stage_tax_years(
     spark: SparkSession, trades: str, output: str, rules: TaxRules = STANDARD_RULES
-) -> None:
+) -> Figures:
     """Stage the tax totals per calendar year of sale, matching over the whole history.
 
     Writes ``tax_staging_by_year``, with one folder for each year.
     """
     lots = tax.taxed_lots(taxable_trades(read_trades(spark, trades)), rules)
     reports.YEARLY_TAX_STAGING.write(tax.yearly_staging_totals(lots), output)
+    return {"years": sorted(map(int, reports.YEARLY_TAX_STAGING.splits(spark, output)))}
 
 
 class TaxBooks:
@@ -85,26 +87,28 @@ class TaxBooks:
         self.summaries = AppendTable(spark, f"{output}/year_summaries", YEAR_SUMMARY, unit="year")
 
 
+@batch_job
 def close_tax_years(
-    spark: SparkSession, trades: str, output: str, through_year: int | None = None
-) -> dict[str, Any]:
+    spark: SparkSession, trades: str, output: str, through_year: int = MAXYEAR
+) -> Figures:
     """Close every tax year after the last closed one, each from the open lots of the year before.
 
     Writes ``year_end_lots``, ``lots_sold`` and ``year_summaries``, with one folder for each year.
     A closed year is never touched again, so a stopped run can simply be started anew.
     """
     books = TaxBooks(spark, output)
-    taxable = taxable_trades(read_trades(spark, trades)).withColumn("year", F.year("event_time"))
-    due = taxable.where(F.col("year") > max(books.summaries.batches(), default=-1))
-    if through_year is not None:
-        due = due.where(F.col("year") <= through_year)
-    years = sorted(year for (year,) in due.select("year").distinct().collect())
+    taxable = taxable_trades(read_trades(spark, trades)).to(MOVEMENTS)
+    is_due = F.col("year").between(max(books.summaries.batches(), default=0) + 1, through_year)
+    due = taxable.withColumn("year", F.year("event_time")).where(is_due)
+    # The history is read once. Sorted like this, each year reads only its own row groups.
+    due = materialize(due.sortWithinPartitions("year"))
+    years = sorted(due.agg(F.collect_set("year")).first()[0])
     for year in years:
-        _close_year(spark, books, taxable.where(F.col("year") == year).to(MOVEMENTS), year)
+        with scratch_scope(spark):
+            _close_year(spark, books, due.where(F.col("year") == year).drop("year"), year)
     return {"years_closed": years}
 
 
-@frees_scratch
 def _close_year(spark: SparkSession, books: TaxBooks, traded: DataFrame, year: int) -> None:
     opening = books.open_lots.read_latest(before=year)
     ledger = materialize(lot_ledger(materialize(as_buys(opening)).unionByName(traded)))
@@ -122,23 +126,24 @@ def correctable_staging(spark: SparkSession, output: str) -> UpsertTable:
     return UpsertTable(spark, f"{output}/staged_totals", TAX_STAGING, tax.STAGING_KEY)
 
 
-@frees_scratch
+@batch_job
 def stage_on_time_trades(
     spark: SparkSession, trades: str, output: str, rules: TaxRules = STANDARD_RULES
-) -> None:
+) -> Figures:
     """Stage the tax totals without the trades that were received after their month had ended.
 
     Writes the first version of ``staged_totals``.
     """
     on_time = taxable_trades(read_trades(spark, trades)).where(~missed_its_month())
     totals = tax.staging_totals(tax.taxed_lots(on_time, rules))
-    correctable_staging(spark, output).upsert(totals, _AS_FIRST_STAGED)
+    staged = correctable_staging(spark, output).upsert(totals, _AS_FIRST_STAGED)
+    return {"rows_staged": staged.count()}
 
 
-@frees_scratch
+@batch_job
 def correct_late_trades(
     spark: SparkSession, trades: str, output: str, rules: TaxRules = STANDARD_RULES
-) -> dict[str, Any]:
+) -> Figures:
     """Match the positions with late trades again and replace only their staged totals.
 
     Updates ``staged_totals`` and writes ``tax_corrections``, the figures before and after.

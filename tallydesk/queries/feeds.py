@@ -10,7 +10,7 @@ from tallydesk.session import in_parallel
 from tallydesk.sources.broker_text import read_broker_text, write_broker_text
 from tallydesk.sources.ledger_csv import read_ledger_csv, write_ledger_csv
 from tallydesk.sources.scratch import new_folder
-from tallydesk.sources.tables import read_dataset, read_table, table_path, write_dataset
+from tallydesk.sources.tables import read_dataset, read_table, spread, table_path, write_dataset
 
 
 def export_feeds(spark: SparkSession, data_dir: str) -> tuple[str, str]:
@@ -25,14 +25,19 @@ def export_feeds(spark: SparkSession, data_dir: str) -> tuple[str, str]:
     return ledger, broker
 
 
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A raw table, spread over all cores even if it is a single small file."""
+    return spread(read_table(spark, data_dir, name))
+
+
 def triaged_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of both raw tables, normalized or with the reason why it cannot be."""
-    events = read_table(spark, data_dir, "ledger_events")
-    return extraction.triage_feeds(events, read_table(spark, data_dir, "broker_lines"))
+    events = read_for_parsing(spark, data_dir, "ledger_events")
+    return extraction.triage_feeds(events, read_for_parsing(spark, data_dir, "broker_lines"))
 
 
 def _confirmations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return extract_confirmations(read_table(spark, data_dir, "broker_lines"))
+    return extract_confirmations(read_for_parsing(spark, data_dir, "broker_lines"))
 
 
 def _saved_queue(triaged: DataFrame) -> str:
@@ -64,7 +69,7 @@ def broker_text_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger events with a usable memo, as normalized trades."""
-    events = read_table(spark, data_dir, "ledger_events")
+    events = read_for_parsing(spark, data_dir, "ledger_events")
     return extraction.normalized(extraction.triage_ledger(events))
 
 
@@ -80,8 +85,8 @@ def extraction_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extraction_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each feed that extraction handles by itself."""
-    events = read_table(spark, data_dir, "ledger_events")
-    return extraction.coverage(events, read_table(spark, data_dir, "broker_lines"))
+    events = read_for_parsing(spark, data_dir, "ledger_events")
+    return extraction.coverage(events, read_for_parsing(spark, data_dir, "broker_lines"))
 
 
 def exception_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,8 +96,8 @@ def exception_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exception_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The confirmations that the added layouts recover from the exception queue."""
-    queue = _saved_queue(extraction.triage_broker(read_table(spark, data_dir, "broker_lines")))
-    output = new_folder(spark, "replay")
+    lines = read_for_parsing(spark, data_dir, "broker_lines")
+    queue, output = _saved_queue(extraction.triage_broker(lines)), new_folder(spark, "replay")
     extract.replay_exceptions(spark, queue, table_path(data_dir, "broker_layouts"), output)
     return read_dataset(spark, f"{output}/{extract.RECOVERED}", CONFIRMATIONS)
 

@@ -3,43 +3,58 @@
 Constants that end in ``_STEPS`` are lists of common table expressions, shared between statements.
 """
 
+from tallydesk.operators.layouts import STANDARD_LAYOUTS
+
 _SPACE = r"\t\n\x0b\x0c\r\x{85}\p{Z}"
-_NAME = rf"([\p{{L}}\p{{N}}_{_SPACE}]+)"
-_CODE = r"([\p{L}\p{N}_-]+)"
+_NAME = rf"([\pL\pN_{_SPACE}]+)"
+_CODE = r"([\pL\pN_-]+)"
+_GROUPS = {
+    "broker": _NAME,
+    "client": "(CL-[0-9]+)",
+    "side": "(BUY|SELL)",
+    "qty": "([0-9.]+)",
+    "symbol": _CODE,
+    "price": "([0-9.]+)",
+    "date": "([0-9-]+)",
+    "ref": _CODE,
+}
 
 
 def _strip(text: str) -> str:
     return f"regexp_replace({text}, '^[{_SPACE}]+|[{_SPACE}]+$', '', 'g')"
 
 
-def _matches(lines: str, layouts: str) -> str:
-    """The lines of one relation that a layout of another matches, with the first one's fields."""
+def _hits(lines: str, number: str, text: str, confidence: str) -> str:
+    """The rows of a relation whose ``line`` a layout matches, with a map of their fields."""
+    pattern = f"regexp_escape({text})"
+    for name, group in _GROUPS.items():
+        pattern = rf"replace({pattern}, '\{{{name}\}}', '{group}')"
     return rf"""
+    SELECT file_id, line_no, {number}::BIGINT AS layout_no, {confidence}::DOUBLE AS confidence,
+           regexp_extract_all({text}, '\{{({"|".join(_GROUPS)})\}}', 1) AS names,
+           map(names, string_split(
+               regexp_replace(line, '(?s)^' || {pattern} || '.*', '\1,\2,\3,\4,\5,\6,\7,\8'), ','
+           )) AS field
+    FROM {lines}
+    WHERE len(names) = 8 AND list_unique(names) = 8 AND regexp_matches(line, '^' || {pattern})"""
+
+
+def _first_hits(hits: str) -> str:
+    return f"""
     SELECT file_id, line_no, layout_no, confidence AS extraction_confidence,
            {_strip("field['broker']")} AS broker, field['client'] AS client_id,
            field['side'] AS side, TRY_CAST(field['qty'] AS DOUBLE) AS quantity,
            field['symbol'] AS symbol, TRY_CAST(field['price'] AS DOUBLE) AS price_usd,
            field['date'] AS settle_date, field['ref'] AS settlement_ref
-    FROM (
-        SELECT *, map(names, [{", ".join(f"regexp_extract(line, pattern, {n})" for n in range(1, 9))}])
-                  AS field
-        FROM {lines} JOIN (
-            SELECT layout_no, confidence,
-                   regexp_extract_all(
-                       layout_text, '\{{(broker|client|side|qty|symbol|price|date|ref)\}}', 1
-                   ) AS names,
-                   '^' || regexp_escape(layout_text)
-                       .replace('\{{broker\}}', '{_NAME}').replace('\{{client\}}', '(CL-[0-9]+)')
-                       .replace('\{{side\}}', '(BUY|SELL)').replace('\{{qty\}}', '([0-9.]+)')
-                       .replace('\{{symbol\}}', '{_CODE}').replace('\{{price\}}', '([0-9.]+)')
-                       .replace('\{{date\}}', '([0-9-]+)').replace('\{{ref\}}', '{_CODE}') AS pattern
-            FROM {layouts}
-            WHERE len(names) = 8 AND list_unique(names) = 8
-        ) ON regexp_matches(line, pattern)
-        QUALIFY row_number() OVER (PARTITION BY file_id, line_no ORDER BY layout_no) = 1
-    )"""
+    FROM ({hits})
+    QUALIFY row_number() OVER (PARTITION BY file_id, line_no ORDER BY layout_no) = 1"""
 
 
+_STANDARD_HITS = " UNION ALL ".join(
+    _hits("lines", str(layout.number), f"'{layout.text}'", "0.97") for layout in STANDARD_LAYOUTS
+)
+_ADDED_HITS = _hits("unmatched, broker_layouts", "layout_no", "layout_text", "confidence")
+
 MEMO_STEPS = """
 memos AS (
     SELECT *,
@@ -65,19 +80,11 @@ ledger_rows AS (
 )"""
 
 CONFIRMATION_STEPS = f"""
-standard_layouts(layout_no, confidence, layout_text) AS (VALUES
-    (1::BIGINT, 0.97::DOUBLE, 'CONFIRM {{broker}}: client {{client}} {{side}} {{qty}} units '
-        || '{{symbol}} @ {{price}} USD settle {{date}} ref#{{ref}}'),
-    (2, 0.97, '{{broker}} TRADE CONF - {{symbol}} {{side}} qty={{qty}} px={{price}} '
-        || 'settlement_date={{date}} client_id={{client}} ref={{ref}}'),
-    (3, 0.97, 'Trade advice: {{side}} order for {{client}}, {{symbol}}, quantity {{qty}}, '
-        || 'price {{price}}, broker {{broker}}, ref {{ref}}, settles {{date}}')
-),
 lines AS (
     SELECT *, printf('BRK%08d-%08d', file_id, line_no) AS event_id, {_strip("line_text")} AS line
     FROM broker_lines WHERE line != ''
 ),
-matched AS ({_matches("lines", "standard_layouts")}),
+matched AS ({_first_hits(_STANDARD_HITS)}),
 unmatched AS (FROM lines ANTI JOIN matched USING (file_id, line_no)),
 broker_rows AS (
     SELECT printf('BRK%08d-%08d', file_id, line_no) AS event_id, 'broker_statement' AS source_feed,
@@ -140,7 +147,7 @@ SELECT regexp_replace(line, '[\p{{L}}\p{{N}}_.{_SPACE}-]+', 'x', 'g') AS shape,
        first(line_text ORDER BY file_id, line_no) AS example_text
 FROM unmatched GROUP BY shape"""
 
-RECOVERED_CONFIRMATIONS = f"WITH {CONFIRMATION_STEPS} {_matches('unmatched', 'broker_layouts')}"
+RECOVERED_CONFIRMATIONS = f"WITH {CONFIRMATION_STEPS} {_first_hits(_ADDED_HITS)}"
 
 REPEATED_CONFIRMATIONS = f"""
 WITH {CONFIRMATION_STEPS}

@@ -103,7 +103,7 @@ def month_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     (last_day,) = load.read_deliveries(spark, staged).agg(F.to_date(F.max("received_at"))).first()
-    last_day = last_day or date.today()
+    last_day = last_day or date.min
     load.clean_and_load(spark, staged, output, table_name=None, received_before=last_day)
     before = materialize(stored_months("before"))
     rewritten = load.backfill_day(spark, staged, output, last_day)["months_rewritten"]

@@ -3,12 +3,14 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallydesk.operators import alerts, evaluation
+from tallydesk.functions.times import instant
+from tallydesk.operators import alerts, evaluation, features, model_review
 from tallydesk.plans import surveillance as jobs
 from tallydesk.sources import reports
 from tallydesk.sources.models import load_forest
-from tallydesk.sources.scratch import new_folder
+from tallydesk.sources.scratch import materialize, new_folder
 from tallydesk.sources.tables import read_dataset, read_table, table_path
 
 # Models that are tested on later trades learn only from the trades before this date.
@@ -48,6 +50,24 @@ def forest_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.drop("event_time", "known_anomaly")
 
 
+def alert_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each of the forest's alerts, with how much its size, price and activity add to the score."""
+    trades = table_path(data_dir, "booked_trades")
+    model, output = new_folder(spark, "model"), new_folder(spark, "scores")
+    jobs.fit_forest(spark, trades, model)
+    jobs.explain_alerts(spark, trades, model, output)
+    return read_dataset(spark, f"{output}/{jobs.REASONS}", jobs.EXPLAINED_ALERTS)
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature has moved, month by month, from what a frozen detector was trained on."""
+    ledger = features.ledger_trades(read_table(spark, data_dir, "booked_trades"))
+    in_training = F.col("event_time") < instant(HOLDOUT_START)
+    statistics = materialize(features.symbol_statistics(ledger.where(in_training)))
+    rows = features.with_features(ledger, statistics).select("event_time", *features.FEATURES)
+    return model_review.feature_drift(materialize(rows), in_training)
+
+
 def forest_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The later ledger trades, scored by a detector that was frozen before them."""
     trades, labels = _trades_and_labels(data_dir)

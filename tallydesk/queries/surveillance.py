@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallydesk.operators import features, sketches, surveillance, wallets
+from tallydesk.queries.feeds import read_for_parsing
 from tallydesk.sources.tables import read_table
 
 
@@ -11,7 +12,7 @@ def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _transfers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return wallets.transfers(read_table(spark, data_dir, "ledger_events"))
+    return wallets.transfers(read_for_parsing(spark, data_dir, "ledger_events"))
 
 
 def labelled_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +48,11 @@ def activity_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     return surveillance.activity_bursts(_ledger(spark, data_dir))
 
 
+def structured_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trades at which a counterparty's small trades of a week reach the reporting threshold."""
+    return surveillance.structured_trades(_ledger(spark, data_dir))
+
+
 def off_market_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """The broker trades priced far from the last on-chain price."""
     return surveillance.off_market_trades(read_table(spark, data_dir, "booked_trades"))

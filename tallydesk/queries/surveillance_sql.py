@@ -82,6 +82,17 @@ SELECT counterparty, min(event_time) AS burst_start, max(event_time) AS burst_en
        count(DISTINCT symbol) AS symbol_count
 FROM runs GROUP BY counterparty, run HAVING trade_count >= 5"""
 
+STRUCTURED_TRADES = f"""
+WITH {_LEDGER_STEPS},
+small AS (SELECT *, floor(notional_usd * 100 + 0.5) AS cents FROM ledger WHERE notional_usd < 10000)
+SELECT t.event_id, counterparty, t.event_time, t.notional_usd, count(*) AS small_trades_7d,
+       sum(e.cents) / 100 AS small_volume_7d_usd
+FROM small t JOIN small e USING (counterparty)
+WHERE e.event_time > t.event_time - INTERVAL 168 HOUR
+  AND (e.event_time, e.event_id) <= (t.event_time, t.event_id)
+GROUP BY 1, 2, 3, 4, t.cents
+HAVING sum(e.cents) >= 1000000 AND sum(e.cents) - t.cents < 1000000"""
+
 OFF_MARKET_TRADES = f"""
 WITH {_LEDGER_STEPS},
 marks AS (

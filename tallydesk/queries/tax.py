@@ -53,6 +53,11 @@ def tax_year_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.YEARLY_TAX_STAGING.read(spark, output)
 
 
+def netted_tax_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each client's yearly tax with losses offset and carried forward, beside the staged figure."""
+    return tax.netted_tax_years(tax.taxed_lots(_taxable(spark, data_dir)))
+
+
 def open_lots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buys that are still held."""
     return lots.open_lots(_taxable(spark, data_dir))
@@ -77,7 +82,8 @@ def lot_carry_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summaries of all tax years, closed by one run for the first and another for the rest."""
     output, trades = new_folder(spark, "tax"), table_path(data_dir, "booked_trades")
     (first_year,) = _taxable(spark, data_dir).agg(F.year(F.min("event_time"))).first()
-    jobs.close_tax_years(spark, trades, output, through_year=first_year)
+    if first_year is not None:
+        jobs.close_tax_years(spark, trades, output, through_year=first_year)
     jobs.close_tax_years(spark, trades, output)
     return jobs.TaxBooks(spark, output).summaries.read()
 

@@ -108,6 +108,31 @@ YEARLY_STAGING_TOTALS = f"""
 WITH {BOOKED_LOT_STEPS}
 SELECT year(sell_date)::INT AS tax_year, {STAGING_COLUMNS} FROM taxed GROUP BY ALL"""
 
+NETTED_TAX_YEARS = f"""
+WITH RECURSIVE {BOOKED_LOT_STEPS},
+years AS (
+    SELECT year(sell_date)::INT AS tax_year, client_id,
+           sum(IF(holding_days <= 365, adjusted_gain_usd, 0)) AS short_term_gain_usd,
+           sum(IF(holding_days > 365, adjusted_gain_usd, 0)) AS long_term_gain_usd,
+           sum(est_tax_liability_usd) AS staged_tax_usd, sum(adjusted_gain_usd) AS gain,
+           row_number() OVER (PARTITION BY client_id ORDER BY tax_year) AS n
+    FROM taxed GROUP BY 1, 2
+),
+carried(client_id, n, brought) AS (
+    SELECT client_id, n, 0::DOUBLE FROM years WHERE n = 1
+    UNION ALL
+    SELECT client_id, n + 1, greatest(brought - gain, 0)
+    FROM carried JOIN years USING (client_id, n)
+)
+SELECT * EXCLUDE (gain, n, brought, taxable_gain),
+       0.32 * taxable_gain - 0.14 * least(taxable_gain, greatest(long_term_gain_usd, 0))
+           AS netted_tax_usd,
+       greatest(brought - gain, 0) AS loss_carried_forward_usd
+FROM (
+    SELECT *, greatest(gain - brought, 0) AS taxable_gain
+    FROM years JOIN carried USING (client_id, n)
+)"""
+
 OPEN_LOTS = f"""
 WITH {BOOKED_LOT_STEPS}
 SELECT event_id AS buy_event_id, client_id, symbol, event_time AS buy_date, price_usd,

@@ -12,12 +12,7 @@ from pyspark.sql.types import StructType
 
 from tallydesk.schemas import FLAG, LONG, record
 from tallydesk.sources import storage
-from tallydesk.sources.tables import write_dataset
-
-
-def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
-    """A table without rows that the optimizer knows to be empty."""
-    return spark.range(0).drop("id").to(schema).limit(0)
+from tallydesk.sources.tables import empty_table, write_dataset
 
 
 class AppendTable:

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tallydesk.functions.text import is_blank
 from tallydesk.sources.scratch import materialize
 
-_BYTE_ORDER_MARK = "\ufeff"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+_LINES_PER_BLOCK = 1_000
 
 
 def _file_id(path: Column) -> Column:
@@ -68,14 +69,28 @@ def stream_broker_text(spark: SparkSession, inbox: str) -> DataFrame:
 def write_broker_text(lines: DataFrame, path: str) -> None:
     """Rebuild the brokers' files from numbered lines, one per ``file_id``, in a new folder.
 
-    Unused positions become empty lines. One plain file can have only one writer, so each file
-    streams through one task, whose sort spills to disk as needed.
+    Unused positions become empty lines. One plain file can have only one writer, so the lines are
+    first sorted and joined in bounded blocks all over the cluster. A file's task then only strings
+    its finished blocks together.
     """
-    previous = F.lag("line_no", default=-1).over(Window.partitionBy("file_id").orderBy("line_no"))
-    padding = F.repeat(F.lit("\n"), (F.col("line_no") - previous - 1).cast("int"))
+    text = F.col("line_text")
     # Readers drop one byte order mark from the start of a file, so protect one that is content.
-    starts_with_mark = (F.col("line_no") == 0) & F.col("line_text").startswith(_BYTE_ORDER_MARK)
-    lead_in = F.when(starts_with_mark, _BYTE_ORDER_MARK).otherwise(padding)
-    text = lines.select("file_id", F.concat(lead_in, "line_text").alias("value"), "line_no")
-    in_order = text.sortWithinPartitions("file_id", "line_no").drop("line_no")
+    starts_with_mark = (F.col("line_no") == 0) & text.startswith(_BYTE_ORDER_MARK)
+    protected = F.when(starts_with_mark, F.concat(F.lit(_BYTE_ORDER_MARK), text)).otherwise(text)
+    breaks_before = "INT(line.line_no - lines[greatest(i - 1, 0)].line_no)"
+    blocks = (
+        lines.groupBy("file_id", F.expr(f"line_no DIV {_LINES_PER_BLOCK} AS block"))
+        .agg(F.sort_array(F.collect_list(F.struct("line_no", protected.alias("text")))).alias("lines"))
+        .selectExpr(
+            "file_id",
+            "block",
+            "lines[0].line_no AS first",
+            "element_at(lines, -1).line_no AS last",
+            f"transform(lines, (line, i) -> repeat(chr(10), {breaks_before}) || line.text) AS texts",
+        )
+    )
+    previous = F.lag("last", default=-1).over(Window.partitionBy("file_id").orderBy("block"))
+    gap = F.repeat(F.lit("\n"), (F.col("first") - previous - 1).cast("int"))
+    content = blocks.withColumn("value", F.concat_ws("", gap, "texts"))
+    in_order = content.sortWithinPartitions("file_id", "block").select("file_id", "value")
     in_order.write.partitionBy("file_id").text(path)

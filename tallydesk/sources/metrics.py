@@ -68,6 +68,12 @@ def write_metrics(spark: SparkSession, sections: Mapping[str, Any], folder: str)
     storage.write_json(spark, f"{folder}/{METRICS_FILE}", sections)
 
 
+def withdraw_metrics(spark: SparkSession, folder: str) -> None:
+    """Mark an existing document as unfinished, before the reports it sums up are replaced."""
+    if storage.exists(spark, f"{folder}/{METRICS_FILE}"):
+        storage.write_json(spark, f"{folder}/{METRICS_FILE}", None)
+
+
 def read_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """The metrics document in ``folder`` as one row with a struct per section."""
     path = f"{folder}/{METRICS_FILE}"

@@ -1,13 +1,13 @@
 """Saved models. Each is a folder whose ``model.json`` is written last and marks it as whole."""
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
-from typing import Any, Self
+from dataclasses import asdict
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallydesk.operators.alerts import with_flag
-from tallydesk.operators.features import SYMBOL_STATISTICS, complete_features
+from tallydesk.operators.detector import Detector
+from tallydesk.operators.features import SYMBOL_STATISTICS
 from tallydesk.operators.forest import IsolationForest
 from tallydesk.operators.logistic import LogisticModel
 from tallydesk.schemas import FOREST_NODES
@@ -65,31 +65,18 @@ def load_logistic(spark: SparkSession, folder: str) -> LogisticModel | None:
     return fit and LogisticModel(**fit)
 
 
-@dataclass(frozen=True)
-class Detector:
-    """All that it takes to judge new trades like the training ones: statistics, forest and cut."""
+def detector_forest(folder: str) -> str:
+    """Where the detector in ``folder`` keeps its forest."""
+    return f"{folder}/forest"
 
-    statistics: DataFrame
-    forest: IsolationForest
-    cut: float | None
 
-    @staticmethod
-    def forest_folder(folder: str) -> str:
-        """Where the detector in ``folder`` keeps its forest."""
-        return f"{folder}/forest"
+def save_detector_cut(spark: SparkSession, cut: float | None, folder: str) -> None:
+    """Complete the detector whose statistics and forest are stored in ``folder``."""
+    _describe(spark, folder, {"cut": cut})
 
-    @staticmethod
-    def save_cut(spark: SparkSession, cut: float | None, folder: str) -> None:
-        """Complete the detector whose statistics and forest are stored in ``folder``."""
-        _describe(spark, folder, {"cut": cut})
 
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> Self:
-        """The detector stored in ``folder``."""
-        cut = _description(spark, folder)["cut"]
-        return cls(load_statistics(spark, folder), load_forest(spark, cls.forest_folder(folder)), cut)
-
-    def score(self, active: DataFrame) -> DataFrame:
-        """Score and flag ledger trades that have their ``trade_count_7d``."""
-        features = complete_features(active, self.statistics)
-        return with_flag(features.withColumn("raw_score", self.forest.raw_score()), self.cut)
+def load_detector(spark: SparkSession, folder: str) -> Detector:
+    """The detector stored in ``folder``."""
+    cut = _description(spark, folder)["cut"]
+    forest = load_forest(spark, detector_forest(folder))
+    return Detector(load_statistics(spark, folder), forest, cut)

@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Sequence
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -9,19 +10,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallydesk.sources import storage
-from tallydesk.sources.batch_tables import empty_table
 from tallydesk.sources.scratch import materialize
-from tallydesk.sources.tables import read_dataset, write_dataset
+from tallydesk.sources.tables import empty_table, read_dataset, write_dataset
 
 MONTH = "trade_month"
 
 
+class _Plan(NamedTuple):
+    """A merge that is ready to apply: the folder of its rows, and what they do to each month."""
+
+    rows: str
+    replaced: list[str]
+    extended: list[str]
+
+
 class MonthlyTable:
     """A table in the usual ``trade_month=...`` layout, with one writer at a time.
 
-    Spark does not overwrite several partitions atomically. A merge therefore first saves the new
-    content of its months, then notes that under ``_merges``, and only then overwrites them. A
-    merge that was cut off is finished by the next one. Readers ignore that folder.
+    Spark does not change several partitions atomically. A merge therefore first saves the rows it
+    will write, then notes that under ``_merges``, and only then touches the months. A merge that
+    was cut off is finished by the next one. Readers ignore that folder.
     """
 
     def __init__(
@@ -41,8 +49,7 @@ class MonthlyTable:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing gives a small month one file and spreads a large month over many tasks.
-        by_month = rows.to(self.schema).hint("rebalance", MONTH)
-        return by_month.write.format("parquet").mode("overwrite").partitionBy(MONTH)
+        return rows.to(self.schema).hint("rebalance", MONTH).write.partitionBy(MONTH)
 
     def read(self) -> DataFrame:
         """The table's current rows; none if it was never written."""
@@ -52,7 +59,8 @@ class MonthlyTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self._writer(rows).option("partitionOverwriteMode", "static").save(self.path)
+        writer = self._writer(rows).option("partitionOverwriteMode", "static")
+        writer.parquet(self.path, mode="overwrite")
         self.publish()
 
     def publish(self) -> None:
@@ -60,11 +68,11 @@ class MonthlyTable:
 
         The entry is an external table. A name that already stands for other files is refused.
         """
-        name, catalog = self.catalog_name, self.spark.catalog
+        name = self.catalog_name
         if name is None:
             return
         location = storage.qualified(self.spark, self.path)
-        if not catalog.tableExists(name):
+        if not self.spark.catalog.tableExists(name):
             self.spark.sql(
                 f"CREATE TABLE IDENTIFIER(:name) ({self.schema.toDDL()}) USING parquet "
                 f"PARTITIONED BY ({MONTH}) LOCATION :location",
@@ -84,62 +92,72 @@ class MonthlyTable:
         """Whether the merge of that name is complete."""
         return storage.exists(self.spark, f"{self._log}/{merge_id}.done")
 
-    def merge(self, merge_id: str, candidates: DataFrame, precedence: Column) -> list[str]:
-        """Upsert ``candidates``, one per key, and return the months that this rewrote.
+    def merge(
+        self, merge_id: str, candidates: DataFrame, precedence: Column, compact: bool = False
+    ) -> list[str]:
+        """Upsert ``candidates``, one per key, and return the months that this changed.
 
-        A candidate replaces a stored row only if its ``precedence`` is strictly smaller. The
-        files of other months stay as they are. A ``merge_id`` that was applied before is skipped.
+        A candidate replaces a stored row only if its ``precedence`` is strictly smaller. A month
+        that loses a row is rewritten. One that only gains rows gets further files, unless
+        ``compact`` asks to rewrite it too. A ``merge_id`` that was applied before is skipped.
         """
         finished_now = self._finish_interrupted()
         if self.has_merged(merge_id):
             return finished_now.get(merge_id, [])
-        changes = materialize(self._changes(candidates, precedence))
-        touched = changes.select(F.explode(F.array(MONTH, "_old_month"))).dropna().distinct()
-        months = sorted(month for (month,) in touched.collect())
-        if not months:
-            storage.write_json(self.spark, f"{self._log}/{merge_id}.done", months)
-            return months
-
-        stored = self.read().where(F.col(MONTH).isin(months)).withColumn("_key", self._key())
-        kept = stored.join(changes, "_key", "left_anti")
-        plan = {"months": months, "rows": f"rows-{uuid4().hex}"}
-        staging = f"{self._log}/{plan['rows']}"
+        changes = materialize(self._changes(materialize(self._keyed(candidates)), precedence))
+        months = changes.agg(F.collect_set(MONTH), F.collect_set("_old_month"))
+        gaining, losing = map(set, months.first())
+        replaced = losing | gaining if compact else losing
+        plan = _Plan(f"rows-{uuid4().hex}", sorted(replaced), sorted(gaining - replaced))
+
+        staging = f"{self._log}/{plan.rows}"
+        kept = self._stored_in(plan.replaced).join(changes, "_key", "left_anti")
         kept.to(self.schema).unionByName(changes.to(self.schema)).write.parquet(staging)
-        storage.write_json(self.spark, f"{self._log}/{merge_id}.plan", plan)
-        self._apply(merge_id, plan)
+        storage.write_json(self.spark, f"{self._log}/{merge_id}.plan", plan._asdict())
+        changed = self._apply(merge_id, plan, is_retry=False)
         file_system, own_staging = storage.locate(self.spark, staging)
         file_system.delete(own_staging, True)
-        return months
+        return changed
+
+    def _keyed(self, rows: DataFrame) -> DataFrame:
+        """Add the key as one value, under which a null part equals itself."""
+        return rows.to(self.schema).withColumn("_key", F.struct(*self.keys))
 
-    def _key(self) -> Column:
-        """The key as one value, under which a null part equals itself."""
-        return F.struct(*self.keys)
+    def _stored_in(self, months: list[str]) -> DataFrame:
+        return self._keyed(self.read().where(F.col(MONTH).isin(months)))
 
     def _changes(self, candidates: DataFrame, precedence: Column) -> DataFrame:
-        """The candidates that enter the table, each with the month of the row it displaces."""
-        stored = self.read().select(
-            self._key().alias("_key"),
-            precedence.alias("_old_precedence"),
-            F.col(MONTH).alias("_old_month"),
-        )
-        return (
-            candidates.to(self.schema)
-            .withColumn("_key", self._key())
-            .join(stored, "_key", "left")
-            .where(F.col("_old_month").isNull() | (precedence < F.col("_old_precedence")))
-            .drop("_old_precedence")
-        )
+        """The candidates that enter the table, each with the month of the row it displaces.
 
-    def _apply(self, merge_id: str, plan: dict) -> None:
-        """Overwrite the planned months with their saved content. This can safely be repeated."""
-        rows = read_dataset(self.spark, f"{self._log}/{plan['rows']}", self.schema)
-        self._writer(rows).option("partitionOverwriteMode", "dynamic").save(self.path)
-        # A dynamic overwrite passes over a month that has lost its last row.
-        filled = {month for (month,) in rows.select(MONTH).distinct().collect()}
-        for month in set(plan["months"]) - filled:
-            write_dataset(rows.drop(MONTH).limit(0), f"{self.path}/{MONTH}={month}")
+        The semi-join comes first so that a small batch is broadcast and the table is not shuffled.
+        """
+        rivals = (
+            self._keyed(self.read())
+            .join(candidates, "_key", "left_semi")
+            .select("_key", precedence.alias("_old_precedence"), F.col(MONTH).alias("_old_month"))
+        )
+        wins = F.col("_old_month").isNull() | (precedence < F.col("_old_precedence"))
+        return candidates.join(rivals, "_key", "left").where(wins).drop("_old_precedence")
+
+    def _apply(self, merge_id: str, plan: _Plan, is_retry: bool) -> list[str]:
+        """Write a plan's rows to their months, record the merge as done and return the months."""
+        rows = read_dataset(self.spark, f"{self._log}/{plan.rows}", self.schema)
+        if plan.extended:
+            added = self._keyed(rows.where(F.col(MONTH).isin(plan.extended)))
+            if is_retry:
+                added = added.join(self._stored_in(plan.extended), "_key", "left_anti")
+            self._writer(added).parquet(self.path, mode="append")
+        if plan.replaced:
+            writer = self._writer(rows.where(F.col(MONTH).isin(plan.replaced)))
+            writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
+            # A dynamic overwrite passes over a month that has lost its last row.
+            (filled,) = rows.agg(F.collect_set(MONTH)).first()
+            for month in set(plan.replaced) - set(filled):
+                write_dataset(rows.drop(MONTH).limit(0), f"{self.path}/{MONTH}={month}")
         self.publish()
-        storage.write_json(self.spark, f"{self._log}/{merge_id}.done", plan["months"])
+        changed = sorted(plan.replaced + plan.extended)
+        storage.write_json(self.spark, f"{self._log}/{merge_id}.done", changed)
+        return changed
 
     def _finish_interrupted(self) -> dict[str, list[str]]:
         """Apply the merges that were planned but not completed; return the months of each."""
@@ -148,8 +166,6 @@ class MonthlyTable:
         for entry in entries:
             merge_id, _, kind = entry.rpartition(".")
             if kind == "plan" and f"{merge_id}.done" not in entries:
-                plan = storage.read_json(self.spark, f"{self._log}/{entry}")
-                if plan is not None:
-                    self._apply(merge_id, plan)
-                    finished[merge_id] = plan["months"]
+                if saved := storage.read_json(self.spark, f"{self._log}/{entry}"):
+                    finished[merge_id] = self._apply(merge_id, _Plan(**saved), is_retry=True)
         return finished

@@ -49,6 +49,11 @@ class Report:
         reader = spark.read.schema(self.schema).options(**READ_OPTIONS)
         return reader.csv(path, nullValue=_UNUSED_NULL_MARKER).select(*self.schema.names)
 
+    def splits(self, spark: SparkSession, folder: str) -> list[str]:
+        """The values of ``split_by`` for which the saved report has a sub-folder."""
+        names = storage.children(spark, self.path(folder))
+        return [name.partition("=")[2] for name in names if name.startswith(f"{self.split_by}=")]
+
     def _check_header(self, spark: SparkSession, path: str) -> None:
         """Check the first file now, for a clear message. The scan checks all the others."""
         files = [name for name in storage.children(spark, path) if name.startswith("part-")]

@@ -1,12 +1,18 @@
 """Typed access to Parquet datasets and catalog tables."""
 
+from collections.abc import Collection
+from urllib.parse import unquote
+
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallydesk import schemas
+from tallydesk.sources import storage
 
 CATALOG_PREFIX = "table:"
+_ROW_GROUP_BYTES = 128 * 2**20
 
 TABLE_SCHEMAS = {
     "ledger_events": schemas.LEDGER_EVENTS,
@@ -33,11 +39,49 @@ STANDARD_ASSET_CLASSES = {
 }
 
 
-def read_dataset(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
-    """The columns of ``schema`` from a Parquet path or, given ``table:NAME``, a catalog table."""
-    if location.startswith(CATALOG_PREFIX):
-        return spark.table(location.removeprefix(CATALOG_PREFIX)).to(schema)
-    return spark.read.schema(schema).parquet(location).to(schema)
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table without rows that the optimizer knows to be empty."""
+    return spark.range(0).drop("id").to(schema).limit(0)
+
+
+def read_dataset(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The columns of ``schema`` from a Parquet dataset that is known to have them."""
+    return spark.read.schema(schema).parquet(path).to(schema)
+
+
+def read_input(
+    spark: SparkSession, location: str, schema: StructType, optional: Collection[str] = ()
+) -> DataFrame:
+    """A job's input, from a Parquet path or, given ``table:NAME``, from the catalog.
+
+    Under a declared schema a missing column would silently read as null, and a mistaken path give
+    an empty report. So all but the ``optional`` columns have to be there.
+    """
+    in_catalog = location.startswith(CATALOG_PREFIX)
+    name = location.removeprefix(CATALOG_PREFIX)
+    try:
+        found = spark.table(name) if in_catalog else spark.read.parquet(location)
+    except AnalysisException as error:
+        # A partitioned dataset without rows has no file to show its columns.
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA" and storage.is_committed(spark, name):
+            return empty_table(spark, schema)
+        raise
+    if missing := [column for column in schema.names if column not in (*found.columns, *optional)]:
+        raise ValueError(f"{location} lacks the columns {', '.join(missing)}.")
+    return found.to(schema) if in_catalog else read_dataset(spark, location, schema)
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal the rows of a few small files out to all cores, ahead of costly work on each row.
+
+    Spark reads no less than a row group per task. A table of any real size is left as it is.
+    """
+    spark, files = scan.sparkSession, scan.inputFiles()
+    cores = max(spark.sparkContext.defaultParallelism, 2)
+    if len(files) >= cores:
+        return scan
+    size = sum(storage.file_size(spark, unquote(file)) for file in files)
+    return scan.repartition(cores) if size < cores * _ROW_GROUP_BYTES else scan
 
 
 def write_dataset(rows: DataFrame, path: str) -> None:
@@ -47,13 +91,13 @@ def write_dataset(rows: DataFrame, path: str) -> None:
 
 def read_trades(spark: SparkSession, location: str) -> DataFrame:
     """Clean trades, from the published transactions table or any other booked history."""
-    return read_dataset(spark, location, schemas.BOOKED_TRADES)
+    return read_input(spark, location, schemas.BOOKED_TRADES)
 
 
 def read_asset_classes(spark: SparkSession, location: str | None) -> DataFrame:
     """The security master at ``location``, or the standard instruments if there is none."""
     if location is not None:
-        return read_dataset(spark, location, schemas.ASSET_CLASSES)
+        return read_input(spark, location, schemas.ASSET_CLASSES)
     symbols, classes = zip(*STANDARD_ASSET_CLASSES.items(), strict=True)
     return spark.createDataFrame(pa.table({"symbol": symbols, "asset_class": classes}))
 

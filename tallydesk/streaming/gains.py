@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallydesk.functions.times import instant
 from tallydesk.operators.lots import MOVEMENTS, POSITION, as_buys, lot_ledger, taxable_trades
 from tallydesk.operators.positions import POSITION_TOTALS, lot_entries, position_totals
 from tallydesk.schemas import BOOKED_TRADES, DATE, DOUBLE, LOT_LEDGER, record
@@ -49,8 +50,8 @@ class ClientGains(StreamJob):
             return
 
         def affected(rows: DataFrame, day: str) -> DataFrame:
-            recent = rows.where(F.col(day) >= earliest).join(touched, list(POSITION))
-            return recent.where(F.col(day) >= F.col("since")).drop("trade_count")
+            recent = rows.where(F.col(day) >= instant(earliest).cast(DATE))
+            return recent.join(touched, list(POSITION)).where(F.col(day) >= F.col("since"))
 
         undone = self.lots.read(batch_id, narrow=lambda lots: affected(lots, "held_until"))
         undone = materialize(undone)

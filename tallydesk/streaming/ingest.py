@@ -11,7 +11,7 @@ from tallydesk.schemas import EXCEPTIONS, REJECTS, TEXT, TRANSACTIONS, record
 from tallydesk.session import in_parallel
 from tallydesk.sources.batch_tables import AppendTable
 from tallydesk.sources.broker_text import number_lines, stream_broker_text
-from tallydesk.sources.ledger_csv import stream_ledger_csv
+from tallydesk.sources.ledger_csv import STANDARD_FORMAT, LedgerFormat, stream_ledger_csv
 from tallydesk.sources.monthly_table import MonthlyTable
 from tallydesk.sources.scratch import materialize
 from tallydesk.streaming.job import StreamJob
@@ -67,13 +67,14 @@ class LedgerIngest(_Ingest):
     better version replaces a stored one however late it comes, even from another month.
     """
 
-    def __init__(self, spark: SparkSession, output: str):
+    def __init__(self, spark: SparkSession, output: str, form: LedgerFormat = STANDARD_FORMAT):
         super().__init__(spark, output, "ledger")
+        self._form = form
         path = f"{output}/ledger_transactions"
         self.transactions = MonthlyTable(spark, path, _LEDGER_TRANSACTIONS, ["event_id"])
 
     def stream(self, inbox: str) -> DataFrame:
-        return stream_ledger_csv(self.spark, inbox)
+        return stream_ledger_csv(self.spark, inbox, self._form)
 
     def _triage(self, batch: DataFrame) -> DataFrame:
         return extraction.triage_ledger(batch)

@@ -7,8 +7,9 @@ from tallydesk.functions.times import epoch_micros
 from tallydesk.operators.features import ACTIVITY_WINDOW, ledger_trades, with_trailing_sums
 from tallydesk.operators.rows import stack
 from tallydesk.schemas import BOOKED_TRADES, DOUBLE, FLAG, INT, LONG, TEXT, TIME, record
+from tallydesk.session import in_parallel
 from tallydesk.sources.batch_tables import AppendTable, UpsertTable
-from tallydesk.sources.models import Detector
+from tallydesk.sources.models import load_detector
 from tallydesk.sources.scratch import materialize
 from tallydesk.sources.tables import stream_dataset
 from tallydesk.streaming.job import StreamJob
@@ -53,22 +54,29 @@ class ActivityHistory:
         week = F.floor(F.unix_date(F.to_date("event_time")) / ACTIVITY_WINDOW.days)
         by_week = ledger.withColumn("week", week).sortWithinPartitions("week")
         arrived = self._trades.write(by_week, batch_id)
-        nearby = arrived.selectExpr("counterparty", "explode(sequence(week - 1, week + 1)) AS week")
-        weeks = [number for (number,) in nearby.select("week").distinct().collect()]
-        context = (
-            self._trades.read(before=batch_id)
-            .where(F.col("week").isin(weeks))
-            .join(nearby.distinct(), ["counterparty", "week"], "left_semi")
-        )
         trades = stack(
             arrived.withColumn("is_new", F.lit(True)),
-            materialize(context).withColumn("is_new", F.lit(False)),
+            self._around(arrived, batch_id).withColumn("is_new", F.lit(False)),
         )
         counted = with_trailing_sums(
             trades, trade_count_7d=F.lit(1), new_in_window=F.col("is_new").cast(INT)
         )
         return counted.where("new_in_window > 0").drop("new_in_window", "week")
 
+    def _around(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+        """The earlier trades of the same counterparties in the same and the adjoining weeks."""
+        earlier = self._trades.read(before=batch_id)
+        if not earlier.inputFiles():
+            return earlier
+        nearby = arrived.selectExpr("counterparty", "explode(sequence(week - 1, week + 1)) AS week")
+        cells, (weeks,) = in_parallel(
+            arrived.sparkSession,
+            lambda: materialize(nearby.distinct()),
+            nearby.agg(F.collect_set("week")).first,
+        )
+        in_those_weeks = earlier.where(F.col("week").isin(weeks))
+        return materialize(in_those_weeks.join(cells, ["counterparty", "week"], "left_semi"))
+
 
 class RollingActivity(StreamJob):
     """Keeps each counterparty's latest seven-day trade count and its peak.
@@ -125,7 +133,7 @@ class AlertScoring(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str, model: str):
         super().__init__(spark, output)
-        self._detector = Detector.load(spark, model)
+        self._detector = load_detector(spark, model)
         self._history = ActivityHistory(spark, f"{output}/scoring_history")
         self.scores = UpsertTable(spark, f"{output}/live_scores", LIVE_SCORES, ["event_id"])
         self.alerts = UpsertTable(spark, f"{output}/live_alerts", LIVE_SCORES, ["event_id"])

@@ -60,7 +60,7 @@ def chain_trades(rng: random.Random, count: int) -> list[dict]:
             counterparty=rng.choice(["VAULT"] * 6 + ["0xa", "0xb", "0xA", None]),
             symbol=rng.choice(_SYMBOLS),
             side=rng.choice(["BUY", "SELL"]),
-            quantity=rng.choice([0.1, 1.0, 3.0, 50.0]),
+            quantity=rng.choice([0.1, 1.0, 3.0, 50.0, 50.0, 400.0, 1000.0]),
             price_usd=rng.choice([10.0, 10.0, 12.0]),
             received_at=moment + timedelta(days=rng.choice([0] * 5 + [3, 20, 300])),
         )

@@ -90,7 +90,9 @@ def corrections(spark, tmp_path) -> str:
             delivery("stays", "2025-01-10"),
             delivery("moves", "2025-02-10"),
             delivery("neighbour", "2025-03-10"),
+            delivery("repriced", "2025-03-10"),
             delivery("moves", "2025-03-11", received=100),
+            delivery("repriced", "2025-03-10", received=100, price_usd=4.0),
             delivery("stays", "2025-01-10", received=100, quantity=None),
         ],
     )
@@ -98,7 +100,12 @@ def corrections(spark, tmp_path) -> str:
     return staged
 
 
-CORRECTED = [("moves", "2025-03"), ("neighbour", "2025-03"), ("stays", "2025-01")]
+CORRECTED = [
+    ("moves", "2025-03"),
+    ("neighbour", "2025-03"),
+    ("repriced", "2025-03"),
+    ("stays", "2025-01"),
+]
 
 
 def test_backfill_rewrites_only_the_months_that_change(spark, tmp_path, corrections):
@@ -119,12 +126,12 @@ def test_a_merged_batch_is_skipped_and_its_invalid_rows_are_kept(spark, tmp_path
     assert not load.merge_deliveries(spark, batch=1, **merge)["skipped"]
     assert load.merge_deliveries(spark, batch=1, **merge)["skipped"]
     assert values(spark.read.parquet(f"{tmp_path}/rejected_deliveries"), "event_id") == ["stays"]
-    assert load.merge_deliveries(spark, batch=2, **merge)["months_rewritten"] == []
+    assert load.merge_deliveries(spark, batch=2, **merge)["months_changed"] == []
     assert stored(spark, tmp_path) == CORRECTED
 
 
 def test_a_merge_that_dies_while_overwriting_loses_nothing(spark, tmp_path, corrections, monkeypatch):
-    def die_halfway(*_):
+    def die_halfway(*_, **__):
         for file in files_of(tmp_path, "2025-03"):
             file.unlink()
         raise ConnectionError
@@ -137,6 +144,30 @@ def test_a_merge_that_dies_while_overwriting_loses_nothing(spark, tmp_path, corr
     assert stored(spark, tmp_path) == CORRECTED
 
 
+def test_new_rows_are_appended_once_even_if_the_merge_is_retried(spark, tmp_path, monkeypatch):
+    staged = stage(spark, tmp_path, [delivery("old"), delivery("new", received=5)])
+    load.clean_and_load(spark, staged, str(tmp_path), None, received_before=day(5))
+    untouched = files_of(tmp_path)
+
+    def die_after_appending(_):
+        raise ConnectionError
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(MonthlyTable, "publish", die_after_appending)
+        load.merge_deliveries(spark, staged, str(tmp_path), batch=1)
+    summary = load.merge_deliveries(spark, staged, str(tmp_path), batch=1)
+    assert summary["months_changed"] == ["2025-01"] and untouched < files_of(tmp_path)
+    assert stored(spark, tmp_path) == [("new", "2025-01"), ("old", "2025-01")]
+
+
+def test_an_input_of_another_layout_is_refused_and_an_empty_one_is_not(spark, tmp_path):
+    spark.range(1).write.parquet(f"{tmp_path}/other")
+    with pytest.raises(ValueError, match="lacks the columns event_id, source_feed"):
+        load.clean_and_load(spark, f"{tmp_path}/other", str(tmp_path), None)
+    load.clean_and_load(spark, stage(spark, tmp_path, []), str(tmp_path), None)
+    assert read_trades(spark, f"{tmp_path}/transactions").isEmpty()
+
+
 def test_upsert_table_follows_a_dict_through_replays_removals_and_snapshots(spark, tmp_path):
     schema = record(key=TEXT, value=LONG)
     table = UpsertTable(spark, str(tmp_path), schema, ["key"], fold_every=2)

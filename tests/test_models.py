@@ -9,17 +9,18 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallydesk.operators import alerts, evaluation
-from tallydesk.operators.features import FEATURES
+from tallydesk.operators.features import FEATURES, Z_SCORES
 from tallydesk.operators.forest import ForestSettings, IsolationForest, fit_nodes
+from tallydesk.operators.model_review import REASONS
 from tallydesk.operators.rows import figures
 from tallydesk.plans import surveillance as jobs
 from tallydesk.queries import models, surveillance_sql
 from tallydesk.queries.models import HOLDOUT_START
 from tallydesk.schemas import DOUBLE, FLAG, FOREST_NODES, INT, TEXT, record
-from tallydesk.sources.models import Detector
+from tallydesk.sources.models import load_detector
 from tallydesk.sources.tables import table_path
 from tests.awkward import awkward_tables
-from tests.support import assert_same_table, frame, run_sql, values, write_tables
+from tests.support import assert_same_table, day, frame, ledger_trade, run_sql, values, write_tables
 
 POINTS = record(event_id=TEXT, x=DOUBLE, y=DOUBLE)
 SCORES = record(raw_score=DOUBLE, known_anomaly=INT, flagged=FLAG)
@@ -117,6 +118,55 @@ def test_alerts_are_the_top_scores_and_mostly_true(spark, data_dir, scores):
     assert sum(alert.known_anomaly == 1 for alert in found) >= 0.5 * len(found)
 
 
+def test_alerts_are_explained_by_what_was_planted_in_them(spark, tmp_path):
+    rng = np.random.default_rng(0)
+    trades = [
+        ledger_trade(
+            f"usual {n}",
+            day(n / 10),
+            counterparty=f"0x{rng.integers(60)}",
+            quantity=rng.uniform(1, 2),
+            price_usd=rng.uniform(99, 101),
+            symbol=rng.choice(["AAA"] * 50 + [None]),
+        )
+        for n in range(1_000)
+    ]
+    usual = {"quantity": 1.5, "price_usd": 100.0, "counterparty": None}
+    trades.append(ledger_trade("size", day(5), **usual | {"quantity": 40.0}))
+    trades.append(ledger_trade("price", day(5), **usual | {"price_usd": 120.0}))
+    burst = usual | {"counterparty": "0xbusy"}
+    trades += [ledger_trade(f"activity {n}", day(5, minutes=n), **burst) for n in range(25)]
+    found = models.alert_reasons(spark, write_tables(tmp_path, booked_trades=trades))
+    reasons = dict(values(found, "event_id", "main_reason"))
+    assert len(reasons) == 13
+    assert [reasons[name] for name in ("size", "price", "activity 24")] == list(REASONS)
+
+
+@pytest.mark.parametrize("tables", ["data_dir", "awkward_dir"])
+def test_feature_drift_equals_binning_by_hand(spark, request, tables):
+    tables = request.getfixturevalue(tables)
+    rows = run_sql(f"WITH {surveillance_sql.FEATURE_STEPS} FROM features", tables).to_pandas()
+    is_training = rows["event_time"] < HOLDOUT
+    for score, column in Z_SCORES.items():
+        known = rows[is_training].groupby("symbol")[column]
+        mean, deviation = (rows["symbol"].map(moment) for moment in (known.mean(), known.std()))
+        rows[score] = ((rows[column] - mean) / (deviation + 1e-9)).fillna(0)
+
+    def shares(part, name):
+        deciles = np.quantile(rows[is_training][name], np.arange(1, 10) / 10, method="inverted_cdf")
+        edges = np.unique(deciles)
+        counts = np.bincount(np.searchsorted(edges, part[name]), minlength=len(edges) + 1) + 0.5
+        return counts / counts.sum()
+
+    expected = []
+    for month, part in rows[~is_training].groupby(rows["event_time"].dt.strftime("%Y-%m")):
+        for name in sorted(FEATURES):
+            now, then = shares(part, name), shares(rows[is_training], name)
+            index = ((now - then) * np.log(now / then)).sum()
+            expected.append((month, name, len(part), pytest.approx(index)))
+    assert values(models.feature_drift(spark, tables)) == expected
+
+
 def test_a_hand_made_tree(spark):
     nodes = [
         (0, 0, 0, "y", 5.0, 1, 2, 4),
@@ -169,7 +219,7 @@ def test_later_trades_do_not_change_the_detector(spark, data_dir, tmp_path):
     for n, tables in enumerate([data_dir, earlier]):
         booked, model = table_path(tables, "booked_trades"), f"{tmp_path}/model{n}"
         jobs.train_detector(spark, booked, model, HOLDOUT, settings=ForestSettings(trees=20))
-        detectors.append(Detector.load(spark, model))
+        detectors.append(load_detector(spark, model))
     assert detectors[0].cut == pytest.approx(detectors[1].cut)
     assert_same_table(detectors[0].forest.nodes, detectors[1].forest.nodes)
     assert_same_table(detectors[0].statistics, detectors[1].statistics)

@@ -58,6 +58,7 @@ STATED_IN_SQL = {
     tax.wash_sale_lots: tax_sql.TAXED_LOTS,
     tax.tax_summary: tax_sql.TAX_SUMMARY,
     tax.tax_year_staging: tax_sql.YEARLY_STAGING_TOTALS,
+    tax.netted_tax_years: tax_sql.NETTED_TAX_YEARS,
     tax.open_lots: tax_sql.OPEN_LOTS,
     tax.oversold_sales: tax_sql.OVERSOLD_SALES,
     tax.wash_sale_replacements: tax_sql.REPLACEMENT_BUYS,
@@ -71,6 +72,7 @@ STATED_IN_SQL = {
     surveillance.anomaly_features: surveillance_sql.FEATURES,
     surveillance.point_in_time_zscores: surveillance_sql.POINT_IN_TIME_Z_SCORES,
     surveillance.activity_bursts: surveillance_sql.ACTIVITY_BURSTS,
+    surveillance.structured_trades: surveillance_sql.STRUCTURED_TRADES,
     surveillance.off_market_trades: surveillance_sql.OFF_MARKET_TRADES,
     surveillance.wallet_clusters: surveillance_sql.WALLET_CLUSTERS,
     surveillance.wallet_exposure_hops: surveillance_sql.WALLET_EXPOSURE,
@@ -108,6 +110,8 @@ ROWS_FROM_NOTHING = {
     models.aml_detection_job: 0,
     models.forest_fit: 0,
     models.forest_score: 0,
+    models.alert_reasons: 0,
+    models.feature_drift: 0,
     models.forest_backtest: 0,
     models.supervised_alert_model: 0,
     models.contamination_cut_approx: 1,

@@ -11,7 +11,7 @@ from tallydesk.schemas import BROKER_LINES, CASE_LOG, LEDGER_EVENTS, OPENED_CASE
 from tallydesk.session import in_parallel
 from tallydesk.sources import reports, scratch, storage
 from tallydesk.sources.broker_text import read_broker_text, write_broker_text
-from tallydesk.sources.ledger_csv import LEDGER_HEADER, read_ledger_csv, write_ledger_csv
+from tallydesk.sources.ledger_csv import LedgerFormat, read_ledger_csv, write_ledger_csv
 from tallydesk.sources.metrics import METRICS, read_metrics, write_metrics
 from tallydesk.sources.reports import ReportError
 from tests.support import assert_same_table, day, frame, values
@@ -24,7 +24,7 @@ def test_ledger_csv_keeps_every_value(spark, tmp_path):
         (text, text, text, text, text, 0.1 + 0.2, 1e-300, text * 3_000, n)
         for n, text in enumerate(TRICKY_TEXTS)
     ]
-    events += [("nulls", *[None] * 8)] * 2 + [(*LEDGER_HEADER[:5], float("inf"), -0.5, "x", None)]
+    events += [("nulls", *[None] * 8)] * 2 + [(*LEDGER_EVENTS.names[:5], float("inf"), -0.5, "x", None)]
     write_ledger_csv(frame(spark, events, LEDGER_EVENTS), str(tmp_path / "csv"))
     assert len(list((tmp_path / "csv").glob("part-*"))) > 1
     found = values(read_ledger_csv(spark, str(tmp_path / "csv")))
@@ -32,12 +32,13 @@ def test_ledger_csv_keeps_every_value(spark, tmp_path):
 
 
 def test_ledger_csv_is_refused_unless_its_header_is_the_expected_one(spark, tmp_path):
-    header = ["event_id", "timestamp", *LEDGER_HEADER[2:-1], "label"]
+    header = ["event_id", "timestamp", *LEDGER_EVENTS.names[2:-1], "label"]
     event = ("E1", "2025-01-01", "AAA", "share", "BUY", 1.0, None, '{"a": "b, c"}', 1)
     with open(tmp_path / "ledger.csv", "w", newline="") as file:
         csv.writer(file).writerows([header, event])
-    for multi_line in (True, False):
-        assert values(read_ledger_csv(spark, str(tmp_path), header, multi_line)) == [event]
+    for single_line in (True, False):
+        form = LedgerFormat(header, single_line)
+        assert values(read_ledger_csv(spark, str(tmp_path), form)) == [event]
     with pytest.raises(Exception, match="CSV header does not conform"):
         read_ledger_csv(spark, str(tmp_path)).collect()
 
@@ -57,6 +58,7 @@ def test_line_numbers_do_not_depend_on_how_a_file_is_split(spark, tmp_path):
 
 def test_broker_files_hold_only_the_lines_at_their_positions(spark, tmp_path):
     lines = [(1, 2, "third"), (1, 5, " sixth "), (2, 0, "\N{BYTE ORDER MARK}first")]
+    lines += [(2, number, f"at {number}") for number in (999, 1_000, 1_002, 7_500)]
     write_broker_text(frame(spark, reversed(lines), BROKER_LINES), str(tmp_path / "text"))
     (file,) = (tmp_path / "text" / "file_id=1").glob("part-*")
     assert file.read_text() == "\n\nthird\n\n\n sixth \n"

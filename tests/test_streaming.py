@@ -16,7 +16,7 @@ from tallydesk.queries.streams import stream_alert_scoring
 from tallydesk.schemas import BOOKED_TRADES, CASE_EVENTS
 from tallydesk.sources.broker_text import write_broker_text
 from tallydesk.sources.ledger_csv import write_ledger_csv
-from tallydesk.sources.models import Detector
+from tallydesk.sources.models import load_detector
 from tallydesk.sources.tables import read_table, table_path, write_dataset
 from tallydesk.streaming.cases import CaseSla
 from tallydesk.streaming.flash import DailyClose, FlashVariance
@@ -171,7 +171,7 @@ def test_live_scores_and_alerts_equal_batch_scoring(spark, tables, tmp_path):
     booked = table_path(tables, "booked_trades")
     train_detector(spark, booked, model, HOLDOUT_START, 0.3, ForestSettings(trees=20))
     active = features.with_activity(features.ledger_trades(trades))
-    expected = Detector.load(spark, model).score(active).to(LIVE_SCORES)
+    expected = load_detector(spark, model).score(active).to(LIVE_SCORES)
 
     job = AlertScoring(spark, str(tmp_path), model)
     assert_same_table(replay_with_a_failure(job, trades), expected)
