@@ -66,7 +66,8 @@ def reviewer_caseload(log: DataFrame, roster: DataFrame) -> DataFrame:
     )
     staff = roster.select("reviewer", F.lit(True).alias("on_roster"))
     rank = F.row_number().over(Window.orderBy(F.desc("case_count"), "reviewer"))
-    return staff.join(loads, "reviewer", "full").fillna(0).fillna(False).withColumn("load_rank", rank)
+    everyone = staff.join(loads, "reviewer", "full").fillna(0).fillna(False)
+    return everyone.withColumn("load_rank", rank)
 
 
 def case_funnel(cases: DataFrame) -> DataFrame:

@@ -58,7 +58,9 @@ def contamination_sweep(
         threshold = F.lit(cut).cast("double")
         counts = _alert_counts(F.col("raw_score") > threshold)
         settings.append(
-            F.struct(F.lit(setting).alias("contamination_bp"), threshold.alias("score_cut"), *counts)
+            F.struct(
+                F.lit(setting).alias("contamination_bp"), threshold.alias("score_cut"), *counts
+            )
         )
     counted = rated(scored).agg(F.array(*settings).alias("settings")).select(F.inline("settings"))
     return _with_alert_rates(counted).drop("n_known_anomalies")
@@ -66,7 +68,9 @@ def contamination_sweep(
 
 def _area_under_curve() -> list[Column]:
     """The Mann-Whitney statistic over groups of tied scores that know the negatives ``below``."""
-    wins = F.sum(F.expr("CAST(positives AS DECIMAL(18)) * CAST(2 * below + negatives AS DECIMAL(19))"))
+    # The number of pairs outgrows a long, so the doubled wins are counted as decimals.
+    beaten = F.expr("2 * below + negatives").cast("decimal(19)")
+    wins = F.sum(F.col("positives").cast("decimal(18)") * beaten)
     pairs = F.expr("2D * sum(positives) * sum(negatives)")
     return [
         total("positives").alias("positives"),

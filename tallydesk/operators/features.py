@@ -99,11 +99,12 @@ def with_trailing_sums(ledger: DataFrame, **weights: Column) -> DataFrame:
         ["event_time", "_is_trade", "event_id"],
     )
     summed = timeline.with_running(**{name: running_sum(name) for name in weights}).rows
-    return stack(summed.where("_is_trade").drop("_is_trade"), weighted.where("counterparty IS NULL"))
+    alone = weighted.where("counterparty IS NULL")
+    return stack(summed.where("_is_trade").drop("_is_trade"), alone)
 
 
 def with_activity(ledger: DataFrame) -> DataFrame:
-    """Add ``trade_count_7d``: the counterparty's trades in the last seven days, this one included."""
+    """Add ``trade_count_7d``: the counterparty's trades of the last seven days, up to this one."""
     return with_trailing_sums(ledger, trade_count_7d=F.lit(1))
 
 
@@ -129,9 +130,13 @@ def point_in_time_z_scores(ledger: DataFrame) -> DataFrame:
     """
     dated = ledger.withColumn("day", F.to_date("event_time"))
     moments = [
-        F.expr(f"struct(avg({c}) AS mean, var_pop({c}) AS spread, min({c}) AS low, max({c}) AS high)")
-        .alias(c)
-        for c in Z_SCORES.values()
+        F.struct(
+            F.avg(column).alias("mean"),
+            F.var_pop(column).alias("spread"),
+            F.min(column).alias("low"),
+            F.max(column).alias("high"),
+        ).alias(column)
+        for column in Z_SCORES.values()
     ]
     days = dated.where("symbol IS NOT NULL").groupBy("symbol", "day")
     days = days.agg(F.count("*").alias("n"), *moments)

@@ -216,7 +216,8 @@ def volume_forecast(flash: DataFrame, horizon: int = 3) -> DataFrame:
     ahead = F.explode(F.sequence(F.lit(0), F.lit(horizon - 1)))
     return trends.withColumn("ahead", ahead).selectExpr(
         "asset_class",
-        "printf('%04d-%02d', (current + ahead) DIV 12, (current + ahead) % 12 + 1) AS forecast_month",
+        "printf('%04d-%02d', (current + ahead) DIV 12, (current + ahead) % 12 + 1)"
+        " AS forecast_month",
         "greatest(level + slope_usd * ahead, 0) AS forecast_gross_usd",
         "slope_usd",
         "months_fitted",

@@ -124,7 +124,9 @@ def fit_nodes(
         F.xxhash64(F.lit(seed), "tree_id", "event_id").alias("_draw"),
         *(F.col(name).cast("double").alias(name) for name in features),
     )
-    return candidates.repartition(tasks, "tree_id").groupBy("tree_id").applyInArrow(grow, FOREST_NODES)
+    # Growing is costly for its few bytes, so the task count is fixed against adaptive coalescing.
+    per_tree = candidates.repartition(tasks, "tree_id").groupBy("tree_id")
+    return per_tree.applyInArrow(grow, FOREST_NODES)
 
 
 def _candidates(rows: DataFrame, settings: ForestSettings) -> DataFrame:

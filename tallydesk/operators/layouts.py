@@ -51,7 +51,7 @@ class Layout:
         return sorted(_PLACEHOLDER.findall(self.text)) == sorted(FIELD_PATTERNS)
 
     def match(self, line: Column) -> Column:
-        """The layout's number, confidence and field values if ``line`` starts with it, else null."""
+        """The layout's number, confidence and fields if ``line`` starts with it, else null."""
         pieces = _PLACEHOLDER.split(self.text)
         placeholders = pieces[1::2]
         pieces[::2] = map(re.escape, pieces[::2])

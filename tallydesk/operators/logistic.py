@@ -58,7 +58,8 @@ def fit_penalized(
         return LogisticModel(math.log((positives + 0.5) / (count - positives + 0.5)), {})
     estimator = LogisticRegression(family="binomial", regParam=penalty, tol=1e-8)
     fitted = estimator.fit(_assembled(training, inputs))
-    return LogisticModel(fitted.intercept, dict(zip(inputs, fitted.coefficients.toArray().tolist())))
+    slopes = fitted.coefficients.toArray().tolist()
+    return LogisticModel(fitted.intercept, dict(zip(inputs, slopes, strict=True)))
 
 
 def fit_maximum_likelihood(rows: DataFrame, column: str, outcome: Column) -> LogisticModel | None:
@@ -70,7 +71,9 @@ def fit_maximum_likelihood(rows: DataFrame, column: str, outcome: Column) -> Log
     hits, misses = F.when(outcome, value), F.when(~outcome, value)
     overlap = (F.min(hits) < F.max(misses)) & (F.min(misses) < F.max(hits))
     shape = figures(
-        rows.agg(overlap.alias("overlap"), F.avg(value).alias("mean"), F.stddev(value).alias("scale"))
+        rows.agg(
+            overlap.alias("overlap"), F.avg(value).alias("mean"), F.stddev(value).alias("scale")
+        )
     )
     if not shape["overlap"]:
         return None

@@ -36,7 +36,7 @@ def with_reasons(alerts: DataFrame, population: DataFrame, forest: IsolationFore
         - forest.raw_score(**{name: F.lit(typical[name]) for name in names})
         for reason, names in REASONS.items()
     }
-    ranked = (F.expr(f"struct({reason}_effect AS effect, '{reason}' AS name)") for reason in REASONS)
+    ranked = (F.expr(f"struct({name}_effect AS effect, '{name}' AS name)") for name in REASONS)
     return alerts.withColumns(effects).withColumn("main_reason", F.greatest(*ranked)["name"])
 
 

@@ -163,7 +163,10 @@ class OrderedRows:
         spans = {run.span for run in columns.values()}
         windows = {span: span.window(group, self.order) for span in spans}
         rows = values.withColumns(
-            {name: run.over(windows[run.span], values.schema[name]) for name, run in columns.items()}
+            {
+                name: run.over(windows[run.span], values.schema[name])
+                for name, run in columns.items()
+            }
         )
         if is_sliced:
             others = F.broadcast(self._other_slices(values, columns))
@@ -175,7 +178,7 @@ class OrderedRows:
         return rows.withColumns(merged).drop("_key", "_others")
 
     def _other_slices(self, values: DataFrame, columns: dict[str, Running]) -> DataFrame:
-        """For each slice, the aggregates over the other slices of its key that lie in their spans."""
+        """For each slice, each aggregate over the key's other slices that lie in its span."""
         group = [*self.keys, _SLICE]
         totals = values.groupBy(*group).agg(
             *(run.aggregate(name).alias(name) for name, run in columns.items())
@@ -260,4 +263,5 @@ def as_of_join(
     probes = left.withColumns({"_at": at, "_side": F.lit(0), "_spread": F.xxhash64(*left.columns)})
     nearest = running_max(name) if direction == "backward" else running_min(name, Span.AFTER)
     merged = OrderedRows.of(stack(probes, candidates), keys, ["_at", "_side", "_spread"])
-    return merged.with_running(**{name: nearest}).rows.where("_side = 0").select(*left.columns, name)
+    matched = merged.with_running(**{name: nearest}).rows
+    return matched.where("_side = 0").select(*left.columns, name)

@@ -118,14 +118,14 @@ def clean(deliveries: DataFrame) -> DataFrame:
 
 
 def event_outcomes(deliveries: DataFrame) -> DataFrame:
-    """Only ``is_valid`` and ``delivery_count`` of :func:`deduplicate`, at a fraction of its cost."""
+    """Only ``is_valid`` and ``delivery_count`` of :func:`deduplicate`, which is much cheaper."""
     return deliveries.groupBy(*EVENT_KEY).agg(
         F.bool_or(is_valid()).alias("is_valid"), F.count("*").alias("delivery_count")
     )
 
 
 def quality_report(events: DataFrame) -> DataFrame:
-    """Account for every delivery behind deduplicated ``events`` as duplicate, rejected or loaded."""
+    """Account for every delivery of deduplicated ``events`` as duplicate, rejected or loaded."""
     ingested, loaded = total("delivery_count"), F.count_if("is_valid")
     return events.agg(
         ingested.alias("rows_ingested"),

@@ -51,7 +51,7 @@ def _interpolate(lower: float, upper: float, part: float) -> float:
 def _histogram(values: DataFrame, fractions: Sequence[Fraction]) -> list[_Cell]:
     """All values as ascending cells, a bounded number of them, finest around ``fractions``."""
     margin = 2 / SKETCH_ACCURACY
-    probes = [min(max(fraction + side, 0.0), 1.0) for fraction in fractions for side in (-margin, margin)]
+    probes = [end for q in fractions for end in (max(q - margin, 0.0), min(q + margin, 1.0))]
     ((edges,),) = values.agg(F.percentile_approx("value", probes, SKETCH_ACCURACY)).collect()
     if edges is None:
         return []

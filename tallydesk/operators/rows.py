@@ -40,7 +40,9 @@ def missing_last(rows: DataFrame, names: Sequence[str]) -> list[Column]:
     return fields
 
 
-def with_bucket(rows: DataFrame, name: str, value: Column, edges: str, most_edges: int) -> DataFrame:
+def with_bucket(
+    rows: DataFrame, name: str, value: Column, edges: str, most_edges: int
+) -> DataFrame:
     """Add ``name``: how many entries of the sorted array column ``edges`` are at most ``value``.
 
     The binary search is unrolled into plain projections. Unlike a higher-order function these stay

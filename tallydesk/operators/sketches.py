@@ -35,7 +35,8 @@ def active_parties(classified: DataFrame, precision: int = 14) -> DataFrame:
         F.hll_sketch_agg(F.when(F.isnotnull(party), F.xxhash64(party)), precision).alias(name)
         for name, party in parties.items()
     ]
-    cells = materialize(per_month(classified, ["asset_class"], F.count("*").alias("trades"), *sketches))
+    trades = F.count("*").alias("trades")
+    cells = materialize(per_month(classified, ["asset_class"], trades, *sketches))
     merged = [
         total("trades").alias("trade_count"),
         *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in parties),

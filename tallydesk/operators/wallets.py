@@ -73,7 +73,8 @@ def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
     """For each wallet, the lowest-hashed wallet that any one chunk of the links connects it to."""
-    hashed = links.withColumns({f"{end}_hash": F.xxhash64(F.lit(seed), end) for end in links.columns})
+    hashes = {f"{end}_hash": F.xxhash64(F.lit(seed), end) for end in links.columns}
+    hashed = links.withColumns(hashes)
     proposals = hashed.mapInPandas(_chunk_contraction(), "wallet string, leader string, hash long")
     best = F.min(F.struct("hash", "leader"))["leader"]
     return proposals.groupBy("wallet").agg(best.alias("leader"))
@@ -91,7 +92,8 @@ def _chunk_contraction() -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataF
         wallet_hashes = np.empty(len(wallets), dtype=np.int64)
         wallet_hashes[ends] = hashes
         root = component_roots(*np.split(ends, 2), len(wallets))
-        return pd.DataFrame({"wallet": wallets, "leader": wallets[root], "hash": wallet_hashes[root]})
+        leaders = {"leader": wallets[root], "hash": wallet_hashes[root]}
+        return pd.DataFrame({"wallet": wallets, **leaders})
 
     def contract_in_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         chunk = []

@@ -140,4 +140,6 @@ def model_escalation(spark: SparkSession, events: str, output: str) -> Figures:
     if fitted is not None:
         chances = chances.withColumn("escalation_probability", fitted.probability())
     write_dataset(chances.to(ESCALATION_CHANCES), f"{output}/{ESCALATION_SCORES}")
-    return {"intercept": fitted and fitted.intercept, "slope": fitted and fitted.slopes["anomaly_score"]}
+    if fitted is None:
+        return {"intercept": None, "slope": None}
+    return {"intercept": fitted.intercept, "slope": fitted.slopes["anomaly_score"]}

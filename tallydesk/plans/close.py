@@ -90,10 +90,10 @@ def close_desk(
     }
     progress = Progress(spark, output, inputs, resume)
     trades = f"{CATALOG_PREFIX}{table_name}"
-    labels = f"{output}/{extract.LABELS}"
+    normalized, labels = f"{output}/{extract.NORMALIZED}", f"{output}/{extract.LABELS}"
     jobs = {
         "extract": lambda: extract.extract_feeds(spark, ledger, broker, output, ledger_format),
-        "etl": lambda: load.clean_and_load(spark, f"{output}/{extract.NORMALIZED}", output, table_name),
+        "etl": lambda: load.clean_and_load(spark, normalized, output, table_name),
         "fpna": lambda: finance.report_flash(spark, trades, output, asset_classes),
         "tax": lambda: tax.stage_tax(spark, trades, output),
         "aml": lambda: surveillance.detect_anomalies(spark, trades, output, labels, contamination),

@@ -22,7 +22,8 @@ def report_flash(
 
     Writes ``flash_variance``, ordered by class and month.
     """
-    classified = finance.classify(read_trades(spark, trades), read_asset_classes(spark, asset_classes))
+    master = read_asset_classes(spark, asset_classes)
+    classified = finance.classify(read_trades(spark, trades), master)
     report = finance.variance_report(classified, policy)
     reports.VARIANCE.write(report.orderBy("asset_class", "trade_month"), output)
     return figures(finance.finance_summary(reports.VARIANCE.read(spark, output)))

@@ -88,7 +88,9 @@ def detect_anomalies(
     forest = _fit(rows, settings, f"{output}/{FOREST}")
     scored = _labelled(rows.withColumn("raw_score", forest.raw_score()), labels)
     flagged = alerts.flag_top_share(materialize(scored.to(SCREENED_EVENTS)), contamination)
-    metrics, _ = in_parallel(spark, lambda: evaluate(flagged), lambda: _write_alerts(flagged, output))
+    metrics, _ = in_parallel(
+        spark, lambda: evaluate(flagged), lambda: _write_alerts(flagged, output)
+    )
     return metrics
 
 
@@ -146,11 +148,12 @@ def explain_alerts(
     flagged = alerts.flag_top_share(scored, contamination).where("flagged")
     path = f"{output}/{REASONS}"
     write_dataset(model_review.with_reasons(flagged, scored, forest).to(EXPLAINED_ALERTS), path)
-    return dict(read_dataset(spark, path, EXPLAINED_ALERTS).groupBy("main_reason").count().collect())
+    explained = read_dataset(spark, path, EXPLAINED_ALERTS)
+    return dict(explained.groupBy("main_reason").count().collect())
 
 
 def _training_features(ledger: DataFrame, before: date | datetime, model: str) -> DataFrame:
-    """The features of the trades before a date, against statistics that are saved with the model."""
+    """The features of the trades before a date, against statistics saved with the model."""
     history = ledger.where(F.col("event_time") < instant(before))
     statistics = models.save_statistics(features.symbol_statistics(history), model)
     return features.with_features(history, statistics).select("event_id", *FEATURES)

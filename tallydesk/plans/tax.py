@@ -155,9 +155,6 @@ def correct_late_trades(
     late = taxable.where(missed_its_month()).groupBy(*POSITION)
     affected = materialize(late.agg(F.count("*").alias("late_trades")))
 
-    def of_affected(rows: DataFrame) -> DataFrame:
-        return rows.join(affected, list(POSITION), "left_semi")
-
     def figures_of(totals: DataFrame, when: str) -> DataFrame:
         return totals.selectExpr(
             *POSITION,
@@ -166,8 +163,8 @@ def correct_late_trades(
             f"est_tax_liability_usd AS tax_{when}_usd",
         )
 
-    before = staging.read(before=_CORRECTED, narrow=of_affected)
-    history = materialize(of_affected(taxable).to(MOVEMENTS))
+    before = staging.read_matching(affected, before=_CORRECTED)
+    history = materialize(taxable.join(affected, list(POSITION), "left_semi").to(MOVEMENTS))
     after = materialize(tax.staging_totals(tax.taxed_lots(history, rules)))
     changes = positions.position_totals(
         affected, figures_of(before, "before"), figures_of(after, "after")

@@ -21,14 +21,16 @@ cases AS (
 ),
 funnel AS (
     SELECT *, (
-        SELECT count(*) FROM cases WHERE IF(stage_no <= 3, furthest >= stage_no, final_state = stage)
+        SELECT count(*) FROM cases
+        WHERE IF(stage_no <= 3, furthest >= stage_no, final_state = stage)
     ) AS case_count
     FROM stages
 )"""
 
 CASE_LOG = f"""
 WITH {CASE_STEPS}
-SELECT case_id, event_id, reviewer, final_state, anomaly_score, hundredths / 100 AS cycle_time_hours,
+SELECT case_id, event_id, reviewer, final_state, anomaly_score,
+       hundredths / 100 AS cycle_time_hours,
        sla_breached
 FROM cases"""
 
@@ -42,14 +44,16 @@ FROM (SELECT *, 1 AS opened_in_run FROM first_run UNION ALL SELECT *, 2 FROM sec
 WORKFLOW_SUMMARY = f"""
 WITH {CASE_STEPS}
 SELECT count(*) AS total_cases_opened, count(*) FILTER (final_state = 'ESCALATED') AS escalated,
-       count(*) FILTER (final_state = 'CLEARED') AS cleared, count(*) FILTER (NOT closed) AS still_open,
+       count(*) FILTER (final_state = 'CLEARED') AS cleared,
+       count(*) FILTER (NOT closed) AS still_open,
        count(*) FILTER (sla_breached) AS sla_breaches,
        round_even(sum(hundredths) / count(*), 0) / 100 AS avg_cycle_time_hours
 FROM cases"""
 
 CASELOAD = f"""
 WITH {CASE_STEPS}
-SELECT reviewer, reviewer IN (SELECT reviewer FROM reviewers) AS on_roster, count(case_id) AS case_count,
+SELECT reviewer, reviewer IN (SELECT reviewer FROM reviewers) AS on_roster,
+       count(case_id) AS case_count,
        count(*) FILTER (NOT closed) AS open_cases,
        count(*) FILTER (final_state = 'ESCALATED') AS escalated,
        count(*) FILTER (sla_breached) AS sla_breaches,
@@ -63,7 +67,8 @@ STAYS_BY_STAGE = f"""
 WITH {CASE_STEPS},
 entries AS (
     FROM steps
-    QUALIFY stage IS DISTINCT FROM lag(stage) OVER (PARTITION BY case_id ORDER BY state_time, stage_no)
+    QUALIFY lag(stage) OVER (PARTITION BY case_id ORDER BY state_time, stage_no)
+            IS DISTINCT FROM stage
 ),
 stays AS (
     SELECT *, date_diff(
@@ -85,7 +90,8 @@ distinct_steps AS (
 ),
 known AS (
     SELECT case_id, case_state, state_time,
-           lag(case_state) OVER (PARTITION BY case_id ORDER BY state_time, stage_no) AS previous_state
+           lag(case_state) OVER (PARTITION BY case_id ORDER BY state_time, stage_no)
+               AS previous_state
     FROM distinct_steps WHERE stage_no IS NOT NULL
 )
 SELECT *, CASE WHEN previous_state IS NULL THEN 'bad_start'
@@ -104,7 +110,7 @@ FROM distinct_steps WHERE stage_no IS NULL"""
 DAILY_BACKLOG = f"""
 WITH {CASE_STEPS},
 days AS (
-    SELECT unnest(generate_series(min(state_time)::DATE, max(state_time)::DATE, INTERVAL 1 DAY))::DATE
+    SELECT unnest(range(min(state_time)::DATE, max(state_time)::DATE + 1, INTERVAL 1 DAY))::DATE
            AS report_date
     FROM steps
 )
@@ -120,11 +126,13 @@ FROM (
 FEEDBACK_BY_DECILE = f"""
 WITH {CASE_STEPS},
 deciles AS (
-    SELECT score_decile, count(*) AS case_count, count(*) FILTER (final_state = 'ESCALATED') AS escalated,
+    SELECT score_decile, count(*) AS case_count,
+           count(*) FILTER (final_state = 'ESCALATED') AS escalated,
            min(anomaly_score) AS min_score, max(anomaly_score) AS max_score
     FROM (
         SELECT *, (
-            1 + 10 * (row_number() OVER (ORDER BY anomaly_score DESC, case_id) - 1) // count(*) OVER ()
+            1 + 10 * (row_number() OVER (ORDER BY anomaly_score DESC, case_id) - 1)
+                // count(*) OVER ()
         )::INT AS score_decile
         FROM cases WHERE closed AND isfinite(anomaly_score)
     ) GROUP BY ALL

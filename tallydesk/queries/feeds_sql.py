@@ -72,7 +72,8 @@ memos AS (
 ledger_rows AS (
     SELECT nullif(event_id, '') AS event_id, 'blockchain_ledger' AS source_feed,
            nullif(event_time, '') AS event_time, nullif(symbol, '') AS symbol, side,
-           IF(isnan(quantity), NULL, quantity) AS quantity, IF(isnan(price_usd), NULL, price_usd) AS price_usd,
+           IF(isnan(quantity), NULL, quantity) AS quantity,
+           IF(isnan(price_usd), NULL, price_usd) AS price_usd,
            NULL::VARCHAR AS client_id, memo ->> wallet_key AS counterparty,
            memo ->> 'chain' AS chain_or_broker, memo ->> 'settlement_ref' AS settlement_ref,
            1::DOUBLE AS extraction_confidence, known_anomaly
@@ -103,7 +104,8 @@ SELECT * REPLACE (
     nullif(event_id, '') AS event_id, nullif(event_time, '') AS event_time,
     nullif(symbol, '') AS symbol, nullif(asset_class, '') AS asset_class,
     nullif(direction, '') AS direction, nullif(memo_json, '') AS memo_json,
-    IF(isnan(quantity), NULL, quantity) AS quantity, IF(isnan(price_usd), NULL, price_usd) AS price_usd
+    IF(isnan(quantity), NULL, quantity) AS quantity,
+    IF(isnan(price_usd), NULL, price_usd) AS price_usd
 ) FROM ledger_events"""
 
 NON_BLANK_LINES = f"SELECT * FROM broker_lines WHERE {_strip('line_text')} != ''"
@@ -137,7 +139,9 @@ feeds AS (
 SELECT source_feed, records::BIGINT AS records, (records - exceptions)::BIGINT AS normalized,
        exceptions::BIGINT AS exceptions, blank_lines::BIGINT AS blank_lines,
        (records - exceptions) / nullif(records, 0) AS coverage
-FROM (FROM feeds UNION ALL SELECT 'all', sum(records), sum(exceptions), sum(blank_lines) FROM feeds)"""
+FROM (
+    FROM feeds UNION ALL SELECT 'all', sum(records), sum(exceptions), sum(blank_lines) FROM feeds
+)"""
 
 EXCEPTION_SHAPES = rf"""
 WITH {CONFIRMATION_STEPS}

@@ -42,7 +42,8 @@ VARIANCE_REPORT = f"WITH {BOOKED_VARIANCE_STEPS} SELECT * FROM variance"
 
 MISSED_PLAN = f"""
 WITH {FEED_TRADE_STEPS}, {VARIANCE_STEPS}
-SELECT trade_month, asset_class, gross_volume_usd, budget_gross_volume_usd, variance_usd, variance_pct,
+SELECT trade_month, asset_class, gross_volume_usd, budget_gross_volume_usd,
+       variance_usd, variance_pct,
        CASE WHEN variance_usd > 0 THEN 'over' ELSE 'under' END AS missed
 FROM variance WHERE variance_flag"""
 
@@ -54,7 +55,8 @@ FROM (SELECT trade_date, asset_class, {FLOW_COLUMNS} FROM classified GROUP BY AL
 WINDOW so_far AS (PARTITION BY asset_class, last_day(trade_date) ORDER BY trade_date)"""
 
 VARIANCE_FIGURES = """
-SELECT count(DISTINCT trade_month) AS months_covered, count(DISTINCT asset_class) AS classes_covered,
+SELECT count(DISTINCT trade_month) AS months_covered,
+       count(DISTINCT asset_class) AS classes_covered,
        coalesce(sum(gross_volume_usd), 0) AS total_gross_volume_usd,
        count(*) FILTER (variance_flag) AS rows_flagged,
        round_even(10000 * rows_flagged / nullif(count(*), 0), 0) / 10000 AS share_flagged
@@ -91,7 +93,8 @@ numbered AS (
 )
 SELECT r.trade_month, r.asset_class, coalesce(symbol, '(none)') AS symbol,
        sum(IF(m.n = r.n, notional, 0)) AS gross_volume_usd,
-       1.02 * sum(IF(m.n < r.n, notional, 0)) / least(any_value(r.n) - 1, 3) AS budget_gross_volume_usd,
+       1.02 * sum(IF(m.n < r.n, notional, 0)) / least(any_value(r.n) - 1, 3)
+           AS budget_gross_volume_usd,
        gross_volume_usd - budget_gross_volume_usd AS variance_usd
 FROM numbered r
 JOIN numbered m ON m.asset_class = r.asset_class AND m.n BETWEEN r.n - 3 AND r.n

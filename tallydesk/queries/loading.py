@@ -20,7 +20,8 @@ def unused_table_name() -> str:
 def clean_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions table that the load job publishes."""
     name = unused_table_name()
-    load.clean_and_load(spark, table_path(data_dir, "staged_trades"), new_folder(spark, "load"), name)
+    staged, output = table_path(data_dir, "staged_trades"), new_folder(spark, "load")
+    load.clean_and_load(spark, staged, output, name)
     return spark.table(name)
 
 
@@ -65,7 +66,8 @@ def incremental_merge_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     output, staged = new_folder(spark, "merge"), table_path(data_dir, "staged_trades")
     load.adopt_history(spark, table_path(data_dir, "booked_trades"), output)
-    (median,) = load.read_deliveries(spark, staged).agg(F.percentile_approx("received_at", 0.5)).first()
+    deliveries = read_table(spark, data_dir, "staged_trades")
+    (median,) = deliveries.agg(F.percentile_approx("received_at", 0.5)).first()
     load.merge_deliveries(spark, staged, output, batch=1, received_before=median)
     load.merge_deliveries(spark, staged, output, batch=2, received_since=median)
     load.merge_deliveries(spark, staged, output, batch=2, received_since=median)

@@ -22,8 +22,9 @@ def _kept(deliveries: str) -> str:
     SELECT * FROM ({checked(deliveries)})
     QUALIFY row_number() OVER (
         PARTITION BY source_feed, event_id
-        ORDER BY is_valid DESC, received_at DESC, event_time, symbol, side, IF(isnan(quantity), NULL, quantity),
-                 IF(isnan(price_usd), NULL, price_usd), client_id, counterparty, chain_or_broker, settlement_ref,
+        ORDER BY is_valid DESC, received_at DESC, event_time, symbol, side,
+                 IF(isnan(quantity), NULL, quantity), IF(isnan(price_usd), NULL, price_usd),
+                 client_id, counterparty, chain_or_broker, settlement_ref,
                  IF(isnan(extraction_confidence), NULL, extraction_confidence), known_anomaly
     ) = 1"""
 
@@ -59,12 +60,15 @@ BOOKED_TRADE_STEPS = "trades AS (FROM booked_trades)"
 TRANSACTIONS = _loaded("staged_trades")
 
 DELIVERY_HISTORY = f"""
-SELECT source_feed, event_id, event_time, symbol, side, IF(isnan(quantity), NULL, quantity) AS quantity,
-       IF(isnan(price_usd), NULL, price_usd) AS price_usd, received_at, is_valid, delivery_count, version_count
+SELECT source_feed, event_id, event_time, symbol, side,
+       IF(isnan(quantity), NULL, quantity) AS quantity,
+       IF(isnan(price_usd), NULL, price_usd) AS price_usd,
+       received_at, is_valid, delivery_count, version_count
 FROM ({_kept("staged_trades")}) JOIN (
     SELECT source_feed, event_id, count(*) AS delivery_count,
            count(DISTINCT (
-               event_time, symbol, side, IF(isnan(quantity), NULL, quantity), IF(isnan(price_usd), NULL, price_usd), client_id,
+               event_time, symbol, side, client_id,
+               IF(isnan(quantity), NULL, quantity), IF(isnan(price_usd), NULL, price_usd),
                counterparty, chain_or_broker, settlement_ref, extraction_confidence, known_anomaly
            )) AS version_count
     FROM staged_trades GROUP BY ALL
@@ -90,7 +94,8 @@ FROM (
 
 MERGED_TRANSACTIONS = f"""
 SELECT source_feed, event_id, event_time, symbol, side, quantity, price_usd,
-       quantity * price_usd AS notional_usd, strftime(event_time, '%Y-%m') AS trade_month, received_at,
+       quantity * price_usd AS notional_usd, strftime(event_time, '%Y-%m') AS trade_month,
+       received_at,
        CASE WHEN booked THEN 'kept'
             WHEN bool_or(booked) OVER (PARTITION BY source_feed, event_id) THEN 'updated'
             ELSE 'inserted'
@@ -111,7 +116,8 @@ WITH early AS (
 old AS ({_loaded("early")}),
 new AS ({TRANSACTIONS}),
 changed AS ((FROM old EXCEPT FROM new) UNION ALL (FROM new EXCEPT FROM old))
-SELECT trade_month, count(*) FILTER (NOT is_new) AS rows_before, count(*) FILTER (is_new) AS rows_after,
+SELECT trade_month,
+       count(*) FILTER (NOT is_new) AS rows_before, count(*) FILTER (is_new) AS rows_after,
        coalesce(sum(notional_usd) FILTER (NOT is_new), 0) AS gross_before_usd,
        coalesce(sum(notional_usd) FILTER (is_new), 0) AS gross_after_usd,
        trade_month IN (SELECT trade_month FROM changed) AS rewritten

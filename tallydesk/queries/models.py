@@ -60,7 +60,7 @@ def alert_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each feature has moved, month by month, from what a frozen detector was trained on."""
+    """How far each feature has moved, month by month, from a frozen detector's training rows."""
     ledger = features.ledger_trades(read_table(spark, data_dir, "booked_trades"))
     in_training = F.col("event_time") < instant(HOLDOUT_START)
     statistics = materialize(features.symbol_statistics(ledger.where(in_training)))

@@ -36,10 +36,12 @@ def _metrics(basis_points: int) -> str:
            coalesce(round_even(10000 * true_positives / nullif(n_known_anomalies, 0), 0) / 10000, 0)
                AS alert_recall,
            coalesce(
-               round_even(20000 * true_positives / nullif(n_flagged + n_known_anomalies, 0), 0) / 10000, 0
+               round_even(20000 * true_positives / nullif(n_flagged + n_known_anomalies, 0), 0)
+               / 10000, 0
            ) AS alert_f1
     FROM (
-        SELECT count(*) FILTER (flagged) AS n_flagged, count(*) FILTER (positive) AS n_known_anomalies,
+        SELECT count(*) FILTER (flagged) AS n_flagged,
+               count(*) FILTER (positive) AS n_known_anomalies,
                count(*) FILTER (flagged AND positive) AS true_positives
         FROM (SELECT *, raw_score > (FROM cut) AS flagged FROM rated)
     )"""

@@ -28,7 +28,8 @@ def stream_ledger_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions that continuous ingestion keeps from the ledger's CSV exports."""
     job = LedgerIngest(spark, new_folder(spark, "stream"))
     arrival = epoch_micros(parse_event_time(F.col("event_time")))
-    return replay(job, read_table(spark, data_dir, "ledger_events"), arrival, write_ledger_csv).select(
+    events = read_table(spark, data_dir, "ledger_events")
+    return replay(job, events, arrival, write_ledger_csv).select(
         "event_id",
         "event_time",
         "symbol",
@@ -96,4 +97,5 @@ def stream_case_sla(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each case's state and SLA status as kept current while its steps arrive."""
     cores = spark.sparkContext.defaultParallelism
     job = CaseSla(spark, new_folder(spark, "stream"), state_partitions=cores)
-    return replay(job, read_table(spark, data_dir, "case_events"), epoch_micros(F.col("state_time")))
+    events = read_table(spark, data_dir, "case_events")
+    return replay(job, events, arrival=epoch_micros(F.col("state_time")))

@@ -21,7 +21,8 @@ QUALIFY row_number() OVER (
 
 BROKER_TRADES = f"""
 WITH {CONFIRMATION_STEPS}
-SELECT event_id, parsed_time::DATE AS trade_date, chain_or_broker AS broker, client_id, symbol, side,
+SELECT event_id, parsed_time::DATE AS trade_date, chain_or_broker AS broker,
+       client_id, symbol, side,
        quantity, price_usd, quantity * price_usd AS notional_usd, settlement_ref
 FROM ({checked("broker_rows")}) WHERE is_valid"""
 

@@ -22,7 +22,8 @@ FEATURE_STEPS = f"""{_LEDGER_STEPS},
 features AS (
     SELECT *,
            CASE WHEN count(symbol) OVER w > 1 THEN coalesce({_z_score("quantity")}, 0) END AS z_qty,
-           CASE WHEN count(symbol) OVER w > 1 THEN coalesce({_z_score("price_usd")}, 0) END AS z_price,
+           CASE WHEN count(symbol) OVER w > 1 THEN coalesce({_z_score("price_usd")}, 0) END
+               AS z_price,
            CASE WHEN counterparty IS NULL THEN 1 ELSE
                row_number() OVER (PARTITION BY counterparty ORDER BY event_time, event_id)
                - count(*) OVER (
@@ -35,13 +36,15 @@ features AS (
 
 _TRANSFER_STEPS = f"""{MEMO_STEPS},
 transfers AS (
-    SELECT DISTINCT memo ->> 'wallet_from' AS sender, memo ->> 'wallet_to' AS receiver, known_anomaly
+    SELECT memo ->> 'wallet_from' AS sender, memo ->> 'wallet_to' AS receiver, known_anomaly
     FROM memos WHERE sender LIKE '0x%' AND receiver LIKE '0x%'
 )"""
 
 LABELLED_LEDGER = f"""
 WITH {_LEDGER_STEPS}
-SELECT *, (SELECT max(known_anomaly) FROM anomaly_labels a WHERE a.event_id = l.event_id) AS known_anomaly
+SELECT *, (
+    SELECT max(known_anomaly) FROM anomaly_labels a WHERE a.event_id = l.event_id
+) AS known_anomaly
 FROM ledger l"""
 
 SYMBOL_Z_SCORES = f"WITH {FEATURE_STEPS} SELECT event_id, symbol, z_qty, z_price FROM features"
@@ -74,7 +77,8 @@ gaps AS (
     FROM ledger WHERE counterparty IS NOT NULL
 ),
 runs AS (
-    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY counterparty ORDER BY event_time) AS run
+    SELECT *,
+           count(*) FILTER (after_pause) OVER (PARTITION BY counterparty ORDER BY event_time) AS run
     FROM gaps
 )
 SELECT counterparty, min(event_time) AS burst_start, max(event_time) AS burst_end,
@@ -96,7 +100,8 @@ HAVING sum(e.cents) >= 1000000 AND sum(e.cents) - t.cents < 1000000"""
 OFF_MARKET_TRADES = f"""
 WITH {_LEDGER_STEPS},
 marks AS (
-    FROM ledger QUALIFY row_number() OVER (PARTITION BY symbol, event_time ORDER BY event_id DESC) = 1
+    FROM ledger
+    QUALIFY row_number() OVER (PARTITION BY symbol, event_time ORDER BY event_id DESC) = 1
 )
 SELECT t.event_id, t.client_id, t.symbol, t.event_time, t.price_usd, m.event_id AS mark_event_id,
        m.price_usd AS mark_price_usd, t.price_usd / m.price_usd - 1 AS deviation

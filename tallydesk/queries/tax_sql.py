@@ -30,7 +30,8 @@ lots AS (
     SELECT s.event_id AS sell_event_id, b.event_id AS buy_event_id, client_id, symbol,
            s.event_time AS sell_date, b.event_time AS buy_date,
            least(s.high, b.high) - greatest(s.low, b.low) AS matched, matched::DOUBLE AS quantity,
-           matched::DOUBLE * s.price_usd AS proceeds_usd, matched::DOUBLE * b.price_usd AS cost_basis_usd,
+           matched::DOUBLE * s.price_usd AS proceeds_usd,
+           matched::DOUBLE * b.price_usd AS cost_basis_usd,
            proceeds_usd - cost_basis_usd AS gain_loss_usd,
            date_diff('microsecond', buy_date, sell_date) // 86400000000 AS holding_days,
            IF(holding_days > 365, 'long_term', 'short_term') AS holding_period
@@ -90,7 +91,8 @@ REALIZED_LOTS = f"WITH {BOOKED_LOT_STEPS} SELECT * EXCLUDE (matched) FROM lots"
 
 TAXED_LOTS = f"""
 WITH {BOOKED_LOT_STEPS}
-SELECT sell_event_id, buy_event_id, client_id, symbol, holding_period, gain_loss_usd, wash_sale_flag,
+SELECT sell_event_id, buy_event_id, client_id, symbol, holding_period,
+       gain_loss_usd, wash_sale_flag,
        disallowed_loss_usd, adjusted_gain_usd, est_tax_liability_usd
 FROM taxed"""
 
@@ -142,7 +144,8 @@ FROM held"""
 
 OVERSOLD_SALES = f"""
 WITH {BOOKED_LOT_STEPS}
-SELECT event_id AS sell_event_id, client_id, symbol, event_time AS sell_date, quantity AS sold_quantity,
+SELECT event_id AS sell_event_id, client_id, symbol, event_time AS sell_date,
+       quantity AS sold_quantity,
        coalesce(used, 0)::DOUBLE AS matched_quantity,
        (units - coalesce(used, 0))::DOUBLE AS uncovered_quantity,
        uncovered_quantity * price_usd AS uncovered_proceeds_usd
@@ -220,7 +223,8 @@ FROM positions LEFT JOIN marks USING (symbol) LEFT JOIN unrealized USING (client
 MONTH_END_POSITIONS = f"""
 WITH {POSITION_STEPS},
 months AS (
-    SELECT unnest(generate_series(date_trunc('month', min(event_time)), max(event_time), INTERVAL 1 MONTH))
+    SELECT generate_series(date_trunc('month', min(event_time)), max(event_time), INTERVAL 1 MONTH)
+           .unnest()
            AS start
     FROM taxable
 )

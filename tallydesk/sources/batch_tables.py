@@ -81,7 +81,8 @@ class UpsertTable:
         self._snapshots = AppendTable(spark, path, stored, unit="snapshot")
 
     def _versioned(self, rows: DataFrame, batch: int, removed: bool = False) -> DataFrame:
-        return rows.to(self.schema).withColumns({"_batch": F.lit(batch), "_removed": F.lit(removed)})
+        version = {"_batch": F.lit(batch), "_removed": F.lit(removed)}
+        return rows.to(self.schema).withColumns(version)
 
     def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
         """The latest snapshot, if any, and the batches of changes that follow it."""
@@ -126,3 +127,8 @@ class UpsertTable:
             age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_batch")))
             versions = versions.withColumn("_age", age).where("_age = 1")
         return versions.where("NOT _removed").to(self.schema)
+
+    def read_matching(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows that agree with a row of ``wanted`` in the key columns that it has."""
+        shared = [key for key in self.keys if key in wanted.columns]
+        return self.read(before, lambda versions: versions.join(wanted, shared, "left_semi"))

@@ -77,16 +77,17 @@ def write_broker_text(lines: DataFrame, path: str) -> None:
     # Readers drop one byte order mark from the start of a file, so protect one that is content.
     starts_with_mark = (F.col("line_no") == 0) & text.startswith(_BYTE_ORDER_MARK)
     protected = F.when(starts_with_mark, F.concat(F.lit(_BYTE_ORDER_MARK), text)).otherwise(text)
-    breaks_before = "INT(line.line_no - lines[greatest(i - 1, 0)].line_no)"
+    line = F.struct("line_no", protected.alias("text"))
+    breaks = "INT(line.line_no - lines[greatest(i - 1, 0)].line_no)"
     blocks = (
         lines.groupBy("file_id", F.expr(f"line_no DIV {_LINES_PER_BLOCK} AS block"))
-        .agg(F.sort_array(F.collect_list(F.struct("line_no", protected.alias("text")))).alias("lines"))
+        .agg(F.sort_array(F.collect_list(line)).alias("lines"))
         .selectExpr(
             "file_id",
             "block",
             "lines[0].line_no AS first",
             "element_at(lines, -1).line_no AS last",
-            f"transform(lines, (line, i) -> repeat(chr(10), {breaks_before}) || line.text) AS texts",
+            f"transform(lines, (line, i) -> repeat(chr(10), {breaks}) || line.text) AS texts",
         )
     )
     previous = F.lag("last", default=-1).over(Window.partitionBy("file_id").orderBy("block"))

@@ -10,5 +10,5 @@ _COMMON_OPTIONS = {
 
 WRITE_OPTIONS = _COMMON_OPTIONS
 
-# Without ``enforceSchema`` Spark compares each file's header with the schema instead of skipping it.
+# With ``enforceSchema`` off, Spark checks each file's header against the schema.
 READ_OPTIONS = {**_COMMON_OPTIONS, "multiLine": True, "enforceSchema": False}

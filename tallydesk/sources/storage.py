@@ -50,7 +50,8 @@ def read_first_line(spark: SparkSession, path: str) -> str:
     """The first line of a UTF-8 text file."""
     file_system, hadoop_path = locate(spark, path)
     java_io = spark._jvm.java.io
-    reader = java_io.BufferedReader(java_io.InputStreamReader(file_system.open(hadoop_path), "UTF-8"))
+    characters = java_io.InputStreamReader(file_system.open(hadoop_path), "UTF-8")
+    reader = java_io.BufferedReader(characters)
     try:
         return reader.readLine() or ""
     finally:

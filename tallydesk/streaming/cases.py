@@ -12,7 +12,12 @@ from tallydesk.sources.tables import stream_dataset
 from tallydesk.streaming.job import StreamJob
 
 CASE_STATUS = record(
-    case_id=TEXT, current_state=TEXT, reviewer=TEXT, opened_at=TIME, updated_at=TIME, sla_status=TEXT
+    case_id=TEXT,
+    current_state=TEXT,
+    reviewer=TEXT,
+    opened_at=TIME,
+    updated_at=TIME,
+    sla_status=TEXT,
 )
 
 

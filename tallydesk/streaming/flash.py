@@ -15,9 +15,14 @@ from tallydesk.sources.tables import read_asset_classes, stream_dataset
 from tallydesk.streaming.job import StreamJob
 
 DAILY_FLASH = record(
-    trade_date=DATE, asset_class=TEXT, gross_volume_usd=DOUBLE, net_flow_usd=DOUBLE, trade_count=LONG
+    trade_date=DATE,
+    asset_class=TEXT,
+    gross_volume_usd=DOUBLE,
+    net_flow_usd=DOUBLE,
+    trade_count=LONG,
 )
 
+_OPEN_DAYS = record(DAILY_FLASH, clock=TIME)
 _DAY_AND_CLASS = ("trade_date", "asset_class")
 
 
@@ -40,7 +45,8 @@ class FlashVariance(StreamJob):
         super().__init__(spark, output, state_partitions=2)
         self._asset_classes = asset_classes
         self._policy = policy
-        self.report = UpsertTable(spark, f"{output}/live_variance", VARIANCE_REPORT, MONTH_AND_CLASS)
+        path = f"{output}/live_variance"
+        self.report = UpsertTable(spark, path, VARIANCE_REPORT, MONTH_AND_CLASS)
 
     def stream(self, inbox: str) -> DataFrame:
         trades = stream_dataset(self.spark, inbox, BOOKED_TRADES)
@@ -77,7 +83,7 @@ class DailyClose(StreamJob):
         self._grace = grace
         # Stream batches take the even steps, which leaves a step after each for closing by hand.
         self.report = AppendTable(spark, f"{output}/daily_flash", DAILY_FLASH, unit="step")
-        self._days = AppendTable(spark, f"{output}/open_days", record(DAILY_FLASH, clock=TIME), "step")
+        self._days = AppendTable(spark, f"{output}/open_days", _OPEN_DAYS, unit="step")
         self.late_trades = AppendTable(spark, f"{output}/late_trades", BOOKED_TRADES)
 
     def _deadline(self) -> Column:

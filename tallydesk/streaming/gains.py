@@ -70,7 +70,7 @@ class ClientGains(StreamJob):
         self, touched: DataFrame, undone: DataFrame, redone: DataFrame, batch_id: int
     ) -> DataFrame:
         """The new totals of the touched positions. All their open lots are among ``redone``."""
-        known = self.totals.read(batch_id, lambda rows: rows.join(touched, list(POSITION), "semi"))
+        known = self.totals.read_matching(touched, before=batch_id)
         realized = ("lot_count", "realized_gain_usd")
         return position_totals(
             known.select(*POSITION, "trade_count", *realized),

@@ -53,7 +53,7 @@ class StreamJob(ABC):
         )
         if self._state_partitions is None:
             return writer.start()
-        # A query copies the session's settings when it starts, and takes its state layout from them.
+        # A query copies the session's settings when it starts, and lays its state out by them.
         usual = self.spark.conf.get(_SHUFFLE_PARTITIONS)
         self.spark.conf.set(_SHUFFLE_PARTITIONS, self._state_partitions)
         try:

@@ -14,12 +14,14 @@ from tallydesk.streaming.job import StreamJob
 
 
 def cut_into_deliveries(rows: DataFrame, arrival: Column, deliveries: int) -> list[DataFrame]:
-    """Cut all rows into consecutive ranges of the number ``arrival``, of about equal size.
+    """Cut all rows into consecutive ranges of the number ``arrival``.
 
-    Rows with the same value stay together, and those without one come first.
+    Rows with the same value stay together, and those without one come first. The ranges hold
+    about equally many different values, so one very common value cannot leave a range empty.
     """
     fractions = [n / deliveries for n in range(1, deliveries)]
-    bounds = rows.select(arrival.alias("arrival")).approxQuantile("arrival", fractions, 0.001)
+    moments = rows.select(arrival.alias("arrival")).distinct()
+    bounds = moments.approxQuantile("arrival", fractions, relativeError=0.001)
     passed = (F.when(arrival > bound, 1).otherwise(0) for bound in bounds)
     number = sum(passed, F.lit(0))
     return [rows.where(number == n) for n in range(deliveries)]

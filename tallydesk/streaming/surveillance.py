@@ -93,7 +93,8 @@ class RollingActivity(StreamJob):
 
     def stream(self, inbox: str) -> DataFrame:
         ledger = ledger_trades(stream_dataset(self.spark, inbox, BOOKED_TRADES))
-        return ledger.where("counterparty IS NOT NULL").select("event_id", "event_time", "counterparty")
+        known = ledger.where("counterparty IS NOT NULL")
+        return known.select("event_id", "event_time", "counterparty")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         recounted = self._history.add(batch, batch_id).selectExpr(
@@ -105,7 +106,7 @@ class RollingActivity(StreamJob):
             "trade_count_7d AS last_count_7d",
         )
         touched = materialize(self._merged(recounted))
-        known = self.activity.read(batch_id, lambda rows: rows.join(touched, "counterparty", "semi"))
+        known = self.activity.read_matching(touched, before=batch_id)
         self.activity.upsert(self._merged(stack(known, touched)), batch_id)
 
     @staticmethod
@@ -142,8 +143,9 @@ class AlertScoring(StreamJob):
         return ledger_trades(stream_dataset(self.spark, inbox, BOOKED_TRADES))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        scored = self.scores.upsert(self._detector.score(self._history.add(batch, batch_id)), batch_id)
-        rescored = self.alerts.read(batch_id, lambda rows: rows.join(scored, "event_id", "semi"))
+        recounted = self._history.add(batch, batch_id)
+        scored = self.scores.upsert(self._detector.score(recounted), batch_id)
+        rescored = self.alerts.read_matching(scored, before=batch_id)
         self.alerts.upsert(scored.where("flagged"), batch_id, replacing=rescored)
 
     def table(self) -> DataFrame:

@@ -106,7 +106,8 @@ def _broker_line(rng: random.Random) -> str:
             f"settlement_date={date} client_id={client} ref=R",
             f"Trade advice: {side} order for {client}, {symbol}, quantity {qty}, price {price}, "
             f"broker {broker} , ref R, settles {date}",
-            f"[{broker}|{client}|{side}|{symbol}|{qty}|${price}|{date}|R].{rng.choice(['', 'END'])}",
+            f"[{broker}|{client}|{side}|{symbol}|{qty}|${price}|{date}|R]."
+            + rng.choice(["", "END"]),
             rng.choice(["", " \t", "\xa0", "\x0c", "### lost ###"]),
         ]
     )

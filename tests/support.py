@@ -51,7 +51,9 @@ def values(rows: DataFrame, *columns: str) -> list:
     return [value for (value,) in found] if len(columns) == 1 else found
 
 
-def broker_trade(event_id: str, side: str, quantity: float, price: float, days: float, **more) -> dict:
+def broker_trade(
+    event_id: str, side: str, quantity: float, price: float, days: float, **more
+) -> dict:
     """A booked trade of one client in one symbol, received when it happened."""
     return {
         "event_id": event_id,
@@ -99,7 +101,8 @@ def _sort_key(row: tuple) -> tuple:
 
 def _rows_in_order(table: pa.Table) -> list[tuple]:
     """The rows, sorted by their exact columns first so that rounding cannot change the order."""
-    exact_first = sorted(range(table.num_columns), key=lambda i: table.field(i).type == pa.float64())
+    types = table.schema.types
+    exact_first = sorted(range(len(types)), key=lambda i: types[i] == pa.float64())
     rows = zip(*(column.to_pylist() for column in table.columns))
     return sorted(rows, key=lambda row: _sort_key(tuple(row[i] for i in exact_first)))
 

@@ -45,7 +45,8 @@ def test_routing_is_even_and_repeatable(spark):
         return dict(values(cases.open_cases(*tables), "event_id", "reviewer"))
 
     assert routes(list) == routes(reversed)
-    assert Counter(routes(list).values()) == pytest.approx(dict(ann=2000, bo=2000, cy=2000), rel=0.08)
+    even_shares = dict.fromkeys(["ann", "bo", "cy"], 2_000)
+    assert Counter(routes(list).values()) == pytest.approx(even_shares, rel=0.08)
 
 
 def test_the_opening_job_opens_one_case_per_alert(spark, data_dir):
@@ -61,7 +62,8 @@ def test_the_opening_job_opens_one_case_per_alert(spark, data_dir):
 
 def test_another_run_on_the_same_scores_adds_no_case(spark, data_dir, tmp_path):
     scores = table_path(data_dir, "screened_events")
-    added = [jobs.open_new_cases(spark, scores, str(tmp_path), run)["cases_added"] for run in (1, 1, 2)]
+    runs = [jobs.open_new_cases(spark, scores, str(tmp_path), run) for run in (1, 1, 2)]
+    added = [run["cases_added"] for run in runs]
     assert added[0] > 0 and added[1:] == [0, 0]
     assert jobs.case_register(spark, str(tmp_path)).read().count() == added[0]
 

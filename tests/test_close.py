@@ -80,7 +80,8 @@ def test_commands_hand_their_reports_to_the_dashboard(spark, tables, tmp_path, c
     assert cli.main(["log-cases", "--events", table_path(tables, "case_events"), *output]) == 0
     assert cli.main(["dashboard", "--folder", str(tmp_path)]) == 0
     files = (tmp_path / "chart_series").glob("part-*")
-    series = {json.loads(line)["series"] for file in files for line in file.read_text().splitlines()}
+    lines = [line for file in files for line in file.read_text().splitlines()]
+    series = {json.loads(line)["series"] for line in lines}
     assert series == {"gross", "budget", "variance", "tax", "funnel", "reviewers"}
 
 

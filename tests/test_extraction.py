@@ -13,7 +13,9 @@ from tallydesk.schemas import BROKER_LINES, LEDGER_EVENTS
 from tallydesk.sources.tables import table_path
 from tests.support import frame, values, write_tables
 
-CONFIRM = "CONFIRM North Desk: client CL-7 BUY 3.5 units AAA-1 @ 20.25 USD settle 2025-04-02 ref#R-1"
+CONFIRM = (
+    "CONFIRM North Desk: client CL-7 BUY 3.5 units AAA-1 @ 20.25 USD settle 2025-04-02 ref#R-1"
+)
 TRADE_CONF = (
     "South Desk TRADE CONF - BBB-2 SELL qty=8 px=11 settlement_date=2025-04-03 "
     "client_id=CL-8 ref=R-2"
@@ -35,11 +37,13 @@ def triage_memos(spark, memos, direction="BUY"):
         {"event_id": f"{n:05d}", "direction": direction, "memo_json": memo}
         for n, memo in enumerate(memos)
     ]
-    return extraction.triage_ledger(frame(spark, events, LEDGER_EVENTS)).orderBy("event_id").collect()
+    triaged = extraction.triage_ledger(frame(spark, events, LEDGER_EVENTS))
+    return triaged.orderBy("event_id").collect()
 
 
 def test_the_three_layouts_give_trades_and_noise_gives_an_exception(spark):
-    triaged = extraction.triage_broker(lines_of(spark, CONFIRM, TRADE_CONF, ADVICE, "", "## lost ##"))
+    lines = lines_of(spark, CONFIRM, TRADE_CONF, ADVICE, "", "## lost ##")
+    triaged = extraction.triage_broker(lines)
     trades = extraction.normalized(triaged)
     assert values(trades, "event_id", "chain_or_broker", "client_id", "side", "symbol") == [
         ("BRK00000003-00000000", "North Desk", "CL-7", "BUY", "AAA-1"),

@@ -33,7 +33,8 @@ from tests.support import broker_trade, frame, run_sql, write_tables
 def test_trailing_budget_and_flags(spark, volumes, budgets, flagged):
     schema = record(trade_month=TEXT, asset_class=TEXT, gross_volume_usd=DOUBLE)
     flash = frame(spark, [(f"2025-0{month}", "bond", v) for month, v in volumes.items()], schema)
-    report = finance.with_variance(finance.with_trailing_budget(flash)).orderBy("trade_month").collect()
+    budgeted = finance.with_trailing_budget(flash)
+    report = finance.with_variance(budgeted).orderBy("trade_month").collect()
     assert [row.budget_gross_volume_usd for row in report] == pytest.approx(budgets, abs=0.01)
     assert [row.variance_flag for row in report] == [month in flagged for month in volumes]
 
@@ -85,7 +86,8 @@ def tables(request, spark, data_dir, tmp_path_factory):
 @pytest.fixture(scope="module")
 def trades(tables):
     sql = """
-        SELECT strftime(event_time, '%Y-%m') AS month, coalesce(asset_class, 'unclassified') AS class,
+        SELECT strftime(event_time, '%Y-%m') AS month,
+               coalesce(asset_class, 'unclassified') AS class,
                quantity * price_usd AS value, client_id, counterparty, source_feed
         FROM booked_trades LEFT JOIN asset_classes USING (symbol)"""
     return run_sql(sql, tables).to_pylist()

@@ -63,7 +63,8 @@ def test_load_accounts_for_every_row_and_a_rerun_replaces_the_table(spark, tmp_p
         "rows_loaded": 2,
         "pass_rate": 0.2222,
     }
-    assert values(spark.table("loaded_trades"), "notional_usd", "trade_month") == [(6.0, "2025-01")] * 2
+    published = values(spark.table("loaded_trades"), "notional_usd", "trade_month")
+    assert published == [(6.0, "2025-01")] * 2
     reasons = dict(values(spark.read.parquet(f"{tmp_path}/rejects"), "event_id", "reason"))
     assert (reasons["nan"], reasons["undated"]) == ("bad_quantity", "bad_price,bad_time")
 
@@ -130,7 +131,9 @@ def test_a_merged_batch_is_skipped_and_its_invalid_rows_are_kept(spark, tmp_path
     assert stored(spark, tmp_path) == CORRECTED
 
 
-def test_a_merge_that_dies_while_overwriting_loses_nothing(spark, tmp_path, corrections, monkeypatch):
+def test_a_merge_that_dies_while_overwriting_loses_nothing(
+    spark, tmp_path, corrections, monkeypatch
+):
     def die_halfway(*_, **__):
         for file in files_of(tmp_path, "2025-03"):
             file.unlink()

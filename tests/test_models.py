@@ -28,7 +28,7 @@ HOLDOUT = datetime.combine(HOLDOUT_START, datetime.min.time())
 
 
 def pairwise_auc(scored) -> float | None:
-    """The share of all pairs of an anomaly and a normal event that ``(score, label)`` rank right."""
+    """The share of pairs of an anomaly and a normal event that ``(score, label)`` rank right."""
     anomalies = np.array([score for score, label in scored if label == 1])
     normal = np.array([score for score, label in scored if label != 1])
     if not (len(anomalies) and len(normal)):
@@ -37,12 +37,15 @@ def pairwise_auc(scored) -> float | None:
 
 
 def unsplit_depth(size: int) -> float:
-    return size - 1 if size <= 2 else 2 * (math.log(size - 1) + 0.5772156649) - 2 * (size - 1) / size
+    if size <= 2:
+        return size - 1
+    return 2 * (math.log(size - 1) + 0.5772156649) - 2 * (size - 1) / size
 
 
 @pytest.fixture(scope="module")
 def nodes(spark, data_dir):
-    return {(node.tree_id, node.node_id): node for node in models.forest_fit(spark, data_dir).collect()}
+    forest = models.forest_fit(spark, data_dir).collect()
+    return {(node.tree_id, node.node_id): node for node in forest}
 
 
 @pytest.fixture(scope="module")
@@ -56,7 +59,8 @@ def scores(spark, data_dir):
 
 
 def test_every_tree_is_well_formed(nodes):
-    assert [(nodes[tree, 0].depth, nodes[tree, 0].sample_size) for tree in range(300)] == [(0, 256)] * 300
+    roots = [nodes[tree, 0] for tree in range(300)]
+    assert {(root.depth, root.sample_size) for root in roots} == {(0, 256)}
     splits = [node for node in nodes.values() if node.feature]
     assert len(nodes) == 300 + 2 * len(splits)
     assert {node.feature for node in splits} == set(FEATURES)
@@ -77,7 +81,8 @@ def test_scores_equal_a_walk_down_the_saved_trees(nodes, feature_rows, scores):
         for tree in range(300):
             node = nodes[tree, 0]
             while node.feature:
-                node = nodes[tree, node.left_id if row[node.feature] <= node.threshold else node.right_id]
+                goes_left = row[node.feature] <= node.threshold
+                node = nodes[tree, node.left_id if goes_left else node.right_id]
             total += node.depth + unsplit_depth(node.sample_size)
         expected = 2 ** (-total / 300 / unsplit_depth(256))
         assert scores[row["event_id"]].raw_score == pytest.approx(expected)
@@ -109,7 +114,8 @@ def test_scores_are_close_to_those_of_an_independently_drawn_forest(feature_rows
 def test_alerts_are_the_top_scores_and_mostly_true(spark, data_dir, scores):
     cut = np.quantile([row.raw_score for row in scores.values()], 0.988)
     assert all(row.anomaly_score == pytest.approx(row.raw_score - cut) for row in scores.values())
-    flagged = sorted((row for row in scores.values() if row.flagged), key=lambda row: -row.raw_score)
+    flagged = [row for row in scores.values() if row.flagged]
+    flagged.sort(key=lambda row: -row.raw_score)
     assert abs(len(flagged) - 0.012 * len(scores)) <= 1
 
     found = models.aml_detection_job(spark, data_dir).orderBy("alert_rank").collect()
@@ -205,7 +211,8 @@ def test_rows_that_are_all_alike_score_neutral_and_raise_no_alert(spark, count):
 )
 def test_held_out_accuracy(spark, data_dir, query, score):
     labelled = run_sql(surveillance_sql.LABELLED_LEDGER, data_dir).to_pylist()
-    later = {row["event_id"]: row["known_anomaly"] == 1 for row in labelled if row["event_time"] >= HOLDOUT}
+    held_out = [row for row in labelled if row["event_time"] >= HOLDOUT]
+    later = {row["event_id"]: row["known_anomaly"] == 1 for row in held_out}
     found = query(spark, data_dir).collect()
     assert sorted((row.event_id, row.known_anomaly == 1) for row in found) == sorted(later.items())
     assert all(0 <= row[score] <= 1 for row in found)
@@ -306,4 +313,5 @@ def test_the_approximate_cut_is_close_in_rank(spark, screened):
     scores = np.array([score for _, score, _ in events])
     ((count, cut, flagged),) = models.contamination_cut_approx(spark, tables).collect()
     assert (count, flagged) == (len(scores), (scores > cut).sum())
-    assert (scores < cut).sum() <= 0.9885 * count + 1 and (scores <= cut).sum() >= 0.9875 * count - 1
+    assert (scores < cut).sum() <= 0.9885 * count + 1
+    assert (scores <= cut).sum() >= 0.9875 * count - 1

@@ -60,7 +60,8 @@ def test_sliced_aggregates_equal_those_over_the_whole_key(spark, hot_keys, keys,
 
 
 def test_a_key_with_a_third_of_the_rows_at_one_instant_is_spread_evenly(spark):
-    rows = spark.range(600_000).selectExpr("IF(id % 3 = 0, -1, id DIV 30) AS key", "0 AS time", "id")
+    key = "IF(id % 3 = 0, -1, id DIV 30) AS key"
+    rows = spark.range(600_000).selectExpr(key, "0 AS time", "id")
     ordinary, hot = OrderedRows.of(rows, ["key"], ["time", "id"]).parts
     sizes = values(hot.groupBy("_slice").count(), "count")
     assert sum(sizes) == 200_000 and ordinary.count() == 400_000

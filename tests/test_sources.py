@@ -24,7 +24,8 @@ def test_ledger_csv_keeps_every_value(spark, tmp_path):
         (text, text, text, text, text, 0.1 + 0.2, 1e-300, text * 3_000, n)
         for n, text in enumerate(TRICKY_TEXTS)
     ]
-    events += [("nulls", *[None] * 8)] * 2 + [(*LEDGER_EVENTS.names[:5], float("inf"), -0.5, "x", None)]
+    events += [("nulls", *[None] * 8)] * 2
+    events.append((*LEDGER_EVENTS.names[:5], float("inf"), -0.5, "x", None))
     write_ledger_csv(frame(spark, events, LEDGER_EVENTS), str(tmp_path / "csv"))
     assert len(list((tmp_path / "csv").glob("part-*"))) > 1
     found = values(read_ledger_csv(spark, str(tmp_path / "csv")))
@@ -80,7 +81,8 @@ def test_reports_keep_empty_text_nulls_and_microseconds(spark, tmp_path):
         for text in [*TRICKY_TEXTS, "", None]
     ]
     reports.OPENED_CASES.write(frame(spark, cases, OPENED_CASES), str(tmp_path))
-    assert_same_table(reports.OPENED_CASES.read(spark, str(tmp_path)), frame(spark, cases, OPENED_CASES))
+    saved = reports.OPENED_CASES.read(spark, str(tmp_path))
+    assert_same_table(saved, frame(spark, cases, OPENED_CASES))
 
 
 def test_unfit_reports_are_refused_with_a_clear_message(spark, tmp_path):

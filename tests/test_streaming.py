@@ -117,15 +117,18 @@ def test_daily_close_accounts_for_every_trade_once(spark, tables, tmp_path):
     for _ in range(2):
         job.close_open_days()
     assert_same_table(job.table(), run_sql(streams_sql.CLOSED_DAYS, tables))
-    assert sum(values(job.table(), "trade_count")) + job.late_trades.read().count() == trades.count()
+    reported = sum(values(job.table(), "trade_count"))
+    assert reported + job.late_trades.read().count() == trades.count()
 
 
 def test_a_day_is_reported_when_its_grace_ends_and_never_again(spark, tmp_path):
     job = DailyClose(spark, str(tmp_path))
 
     def arrive(event_id, happened, received):
-        deliver(job, tmp_path, [ledger_trade(event_id, happened, received_at=received)], BOOKED_TRADES)
-        return [(date.day, count) for date, count in values(job.table(), "trade_date", "trade_count")]
+        trade = ledger_trade(event_id, happened, received_at=received)
+        deliver(job, tmp_path, [trade], BOOKED_TRADES)
+        reported = values(job.table(), "trade_date", "trade_count")
+        return [(date.day, count) for date, count in reported]
 
     assert arrive("just in time", day(0), day(3) - timedelta(microseconds=1)) == []
     assert arrive("too late", day(0), day(3)) == [(1, 1)]
@@ -147,9 +150,13 @@ def test_a_batch_writes_only_the_positions_and_lots_it_reaches(spark, tmp_path):
     ]
     deliver(job, tmp_path, history, BOOKED_TRADES)
     deliver(job, tmp_path, [broker_trade("late buy", "BUY", 1, 5, 5)], BOOKED_TRADES)
-    assert values(job.table()) == [("CL-1", "AAA", 5, 2, 26, 1, 20), ("CL-2", "AAA", 1, 0, 0, 1, 10)]
+    assert values(job.table()) == [
+        ("CL-1", "AAA", 5, 2, 26, 1, 20),
+        ("CL-2", "AAA", 1, 0, 0, 1, 10),
+    ]
     assert values(spark.read.parquet(f"{tmp_path}/client_gains/batch=1"), "client_id") == ["CL-1"]
-    assert "old buy" not in values(spark.read.parquet(f"{tmp_path}/client_lots/batch=1"), "buy_event_id")
+    rewritten = spark.read.parquet(f"{tmp_path}/client_lots/batch=1")
+    assert "old buy" not in values(rewritten, "buy_event_id")
 
 
 def test_a_silent_case_falls_overdue_as_other_cases_move_the_clock(spark, tmp_path):

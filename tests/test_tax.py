@@ -104,7 +104,8 @@ EXAMPLES = {
 def test_worked_examples(spark, name):
     trades, expected, disallowed, liability = EXAMPLES[name]
     found = tax.taxed_lots(taxable(spark, story(trades))).orderBy("sell_date", "buy_date").collect()
-    assert [(x.quantity, x.gain_loss_usd, x.holding_days, x.wash_sale_flag) for x in found] == expected
+    facts = [(x.quantity, x.gain_loss_usd, x.holding_days, x.wash_sale_flag) for x in found]
+    assert facts == expected
     assert sum(lot.disallowed_loss_usd for lot in found) == pytest.approx(disallowed)
     assert sum(lot.est_tax_liability_usd for lot in found) == pytest.approx(liability)
 
@@ -152,8 +153,8 @@ def chain_one_sale_at_a_time(trades) -> dict[tuple, tuple]:
 def test_a_carried_loss_turns_a_gain_into_a_loss_that_is_deferred_again(spark):
     trades = story("B 1@100 d0; S 1@70 d40; B 1@70 d50; S 1@80 d100; B 1@80 d110; S 1@130 d200")
     chain = wash_sale_basis_chain(taxable(spark, trades))
-    columns = "adjusted_basis_usd", "deferred_loss_usd", "recognized_gain_usd", "replacement_event_id"
-    assert values(chain, "buy_event_id", *columns) == [
+    amounts = "adjusted_basis_usd", "deferred_loss_usd", "recognized_gain_usd"
+    assert values(chain, "buy_event_id", *amounts, "replacement_event_id") == [
         ("T0000", 100, 30, 0, "T0002"),
         ("T0002", 100, 20, 0, "T0004"),
         ("T0004", 100, 0, 30, None),
@@ -189,10 +190,11 @@ def test_staging_job_saves_unadjusted_lots_and_balanced_totals(spark, tmp_path,
     assert_same_table(detail.drop("wash_sale_flag"), run_sql(tax_sql.REALIZED_LOTS, tables))
     for row in reports.TAX_STAGING.read(spark, str(tmp_path)).collect():
         plain_gain = row.total_proceeds_usd - row.total_cost_basis_usd
-        assert row.net_gain_loss_usd == pytest.approx(plain_gain + row.disallowed_wash_sale_loss_usd)
+        added_back = row.disallowed_wash_sale_loss_usd
+        assert row.net_gain_loss_usd == pytest.approx(plain_gain + added_back)
 
 
-def test_closing_years_resumes_after_a_failure_without_doubling(spark, tmp_path, tables, monkeypatch):
+def test_closing_years_resumes_without_doubling_a_lot(spark, tmp_path, tables, monkeypatch):
     trades, output = table_path(tables, "booked_trades"), str(tmp_path)
     assert jobs.close_tax_years(spark, trades, output, 2024) == {"years_closed": [2023, 2024]}
 
@@ -218,10 +220,12 @@ def test_corrections_replace_only_the_affected_rows_and_drop_vanished_ones(spark
     ]
     tables = write_tables(tmp_path / "tables", booked_trades=affected + untouched)
     for _ in range(2):
-        summary = jobs.correct_late_trades(spark, table_path(tables, "booked_trades"), str(tmp_path))
+        booked = table_path(tables, "booked_trades")
+        summary = jobs.correct_late_trades(spark, booked, str(tmp_path))
         assert summary == {"positions_corrected": 1}
 
     staging = jobs.correctable_staging(spark, str(tmp_path))
     assert ("CL-1", "long_term") in values(staging.read(before=1), "client_id", "holding_period")
     assert_same_table(staging.read(), run_sql(tax_sql.STAGING_TOTALS, tables))
-    assert set(values(spark.read.parquet(f"{tmp_path}/staged_totals/batch=1"), "client_id")) == {"CL-1"}
+    rewritten = spark.read.parquet(f"{tmp_path}/staged_totals/batch=1")
+    assert set(values(rewritten, "client_id")) == {"CL-1"}
