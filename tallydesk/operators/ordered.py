@@ -28,8 +28,8 @@ HOT_KEY_ROWS_SETTING = "spark.tallydesk.minHotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 50_000
 
 _MIN_TASKS, _MAX_TASKS = 8, 8_192
-_SLICES_PER_TASK = 4
-_SAMPLES_PER_SLICE = 32
+_SLICES_PER_TASK = 8
+_SAMPLES_PER_SLICE = 16
 
 _SLICE = "_slice"
 

@@ -1,6 +1,6 @@
 """Holdings and results per client and symbol, from the lot ledger."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydesk.functions.numbers import total
@@ -9,6 +9,7 @@ from tallydesk.functions.trades import from_ledger
 from tallydesk.operators.lots import POSITION, lot_ledger, taxable_trades, valuation
 from tallydesk.operators.rows import stack
 from tallydesk.schemas import DOUBLE, LONG, MONEY, TEXT, UNITS, record
+from tallydesk.sources.scratch import materialize
 
 POSITION_TOTALS = record(
     client_id=TEXT,
@@ -45,11 +46,6 @@ def position_totals(*entries: DataFrame) -> DataFrame:
     return rows.groupBy(*POSITION).agg(*(total(name).alias(name) for name in amounts))
 
 
-def as_double(name: str) -> Column:
-    """An exactly summed total in the type that reports use."""
-    return F.col(name).cast("double").alias(name)
-
-
 def latest_marks(trades: DataFrame) -> DataFrame:
     """The last on-chain price of each symbol."""
     last_price = F.max_by("price_usd", F.struct("event_time", "event_id"))
@@ -61,13 +57,13 @@ def client_profitability(trades: DataFrame) -> DataFrame:
     taxable = taxable_trades(trades)
     totals = position_totals(trade_entries(taxable), lot_entries(lot_ledger(taxable)))
     unrealized = "IF(open_quantity = 0, 0, open_quantity * mark_price_usd - open_cost_basis_usd)"
-    return totals.join(latest_marks(trades), "symbol", "left").select(
+    return totals.join(materialize(latest_marks(trades)), "symbol", "left").selectExpr(
         *POSITION,
-        as_double("realized_gain_usd"),
-        as_double("open_quantity"),
+        "DOUBLE(realized_gain_usd) AS realized_gain_usd",
+        "DOUBLE(open_quantity) AS open_quantity",
         "open_cost_basis_usd",
         "mark_price_usd",
-        F.expr(unrealized).alias("unrealized_gain_usd"),
+        f"{unrealized} AS unrealized_gain_usd",
     )
 
 

@@ -20,6 +20,7 @@ ADDRESS_PREFIX = "0x"
 _LINKS_PER_CHUNK = 500_000
 # Most trails end within this many hops. Shortcuts pay off only for those that go on.
 _PLAIN_HOPS = 8
+_MAX_DOUBLINGS = 4
 _MAX_HOPS = 2**31 - 1
 
 
@@ -128,7 +129,7 @@ def exposure_hops(transfers: DataFrame) -> DataFrame:
             break
         if step % _PLAIN_HOPS == 0:
             reached = materialize(_best_trails(reached))
-            edges = _with_shortcuts(edges, reached, doublings=step // _PLAIN_HOPS)
+            edges = _with_shortcuts(edges, reached, min(step // _PLAIN_HOPS, _MAX_DOUBLINGS))
         frontier = materialize(_extend(frontier, edges, reached))
         reached = stack(reached, frontier)
     return _best_trails(reached).selectExpr(
@@ -151,24 +152,43 @@ def _extend(frontier: DataFrame, edges: DataFrame, reached: DataFrame) -> DataFr
 
 
 def _with_shortcuts(edges: DataFrame, reached: DataFrame, doublings: int) -> DataFrame:
-    """Let edges skip over unreached wallets that have a single payer, halving chains each time.
+    """Halve the chains ahead of the search up to ``doublings`` times, keeping all distances.
 
-    Every trail through such a wallet comes from that payer, so distances stay as they are and no
-    edge is added. A long peeling chain then takes few passes instead of one for each hop.
+    A shortest trail never turns back. So if an unreached wallet has only one payer besides the
+    wallet it pays, that edge may as well start at this payer. No edge is ever added, and a long
+    peeling chain takes a few passes instead of one for each hop.
     """
+    inbound = F.struct("sender", "length")
+    only_way_in = F.expr(
+        """
+        CASE WHEN payers = 1 OR other.sender = receiver THEN one
+             WHEN one.sender = receiver THEN other
+        END
+        """
+    )
     for _ in range(doublings):
         relays = (
             edges.where("sender != receiver")
             .groupBy(F.col("receiver").alias("wallet"))
-            .agg(F.count("*").alias("payers"), F.min(F.struct("sender", "length")).alias("inbound"))
-            .where("payers = 1")
+            .agg(
+                F.count("*").alias("payers"),
+                F.min(inbound).alias("one"),
+                F.max(inbound).alias("other"),
+            )
+            .where("payers <= 2")
             .join(reached, "wallet", "left_anti")
         )
-        skipped = edges.join(relays, F.expr("sender = wallet"), "left").selectExpr(
-            "nvl(inbound.sender, sender) AS sender",
-            "receiver",
-            "length + nvl(inbound.length, 0) AS length",
+        skipping = edges.join(materialize(relays), F.expr("sender = wallet"), "left")
+        edges = materialize(
+            skipping.withColumn("via", only_way_in)
+            .groupBy(F.expr("nvl(via.sender, sender) AS sender"), "receiver")
+            .agg(
+                F.expr("min(length + nvl(via.length, 0)) AS length"),
+                F.expr("count(via) > 0 AS is_new"),
+            )
+            # Only a closed ring of relays, which nothing can reach, doubles without end.
+            .where(f"sender != receiver AND length <= {_MAX_HOPS}")
         )
-        # Only a closed ring of relays, which nothing can reach, doubles its lengths without end.
-        edges = materialize(skipped.where(f"sender != receiver AND length <= {_MAX_HOPS}"))
+        if edges.where("is_new").isEmpty():
+            break
     return edges

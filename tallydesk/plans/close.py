@@ -7,6 +7,10 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 from tallydesk.operators.alerts import CONTAMINATION
+from tallydesk.operators.cases import STANDARD_SERVICE_LEVELS, ServiceLevels
+from tallydesk.operators.finance import STANDARD_BUDGET, BudgetPolicy
+from tallydesk.operators.forest import STANDARD_FOREST, ForestSettings
+from tallydesk.operators.tax import STANDARD_RULES, TaxRules
 from tallydesk.plans import cases, extract, finance, load, surveillance, tax
 from tallydesk.plans.job import Figures, batch_job
 from tallydesk.session import in_parallel
@@ -69,7 +73,11 @@ def close_desk(
     roster: str | None = None,
     table_name: str = load.TRANSACTIONS_TABLE,
     ledger_format: LedgerFormat = STANDARD_FORMAT,
+    policy: BudgetPolicy = STANDARD_BUDGET,
+    rules: TaxRules = STANDARD_RULES,
     contamination: float = CONTAMINATION,
+    settings: ForestSettings = STANDARD_FOREST,
+    levels: ServiceLevels = STANDARD_SERVICE_LEVELS,
     stages: Collection[str] = tuple(STAGES),
     resume: bool = False,
 ) -> Figures:
@@ -86,7 +94,7 @@ def close_desk(
         "broker": broker,
         "asset_classes": asset_classes,
         "roster": roster,
-        "contamination": contamination,
+        "parameters": repr((policy, rules, contamination, settings, levels)),
     }
     progress = Progress(spark, output, inputs, resume)
     trades = f"{CATALOG_PREFIX}{table_name}"
@@ -94,10 +102,12 @@ def close_desk(
     jobs = {
         "extract": lambda: extract.extract_feeds(spark, ledger, broker, output, ledger_format),
         "etl": lambda: load.clean_and_load(spark, normalized, output, table_name),
-        "fpna": lambda: finance.report_flash(spark, trades, output, asset_classes),
-        "tax": lambda: tax.stage_tax(spark, trades, output),
-        "aml": lambda: surveillance.detect_anomalies(spark, trades, output, labels, contamination),
-        "workflow": lambda: cases.open_cases(spark, output, output, roster),
+        "fpna": lambda: finance.report_flash(spark, trades, output, asset_classes, policy),
+        "tax": lambda: tax.stage_tax(spark, trades, output, rules),
+        "aml": lambda: surveillance.detect_anomalies(
+            spark, trades, output, labels, contamination, settings
+        ),
+        "workflow": lambda: cases.open_cases(spark, output, output, roster, levels),
     }
 
     def run(*chain: str) -> None:

@@ -146,7 +146,8 @@ def correct_late_trades(
 ) -> Figures:
     """Match the positions with late trades again and replace only their staged totals.
 
-    Updates ``staged_totals`` and writes ``tax_corrections``, the figures before and after.
+    Updates ``staged_totals``, which is first staged from the other trades if it is not there yet,
+    and writes ``tax_corrections``, the figures before and after.
     """
     staging = correctable_staging(spark, output)
     if _AS_FIRST_STAGED not in staging.batches():

@@ -4,7 +4,8 @@ A batch counts once Spark has committed its folder. Writing it again replaces th
 job that reads only the batches ``before`` its own gets the same input on every attempt.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,16 +33,20 @@ class AppendTable:
         write_dataset(rows.to(self.schema), self._folder(batch))
         return self.read_batches([batch])
 
+    def _newest_first(self, before: int | None, after: int | None = None) -> Iterator[int]:
+        names = [n for n in storage.children(self.spark, self.path) if n.startswith(self._prefix)]
+        for batch in sorted((int(name.removeprefix(self._prefix)) for name in names), reverse=True):
+            in_range = (before is None or batch < before) and (after is None or batch > after)
+            if in_range and storage.is_committed(self.spark, self._folder(batch)):
+                yield batch
+
     def batches(self, before: int | None = None, after: int | None = None) -> list[int]:
         """The numbers of the committed batches strictly between the bounds, ascending."""
-        names = [n for n in storage.children(self.spark, self.path) if n.startswith(self._prefix)]
-        return [
-            batch
-            for batch in sorted(int(name.removeprefix(self._prefix)) for name in names)
-            if (before is None or batch < before)
-            and (after is None or batch > after)
-            and storage.is_committed(self.spark, self._folder(batch))
-        ]
+        return sorted(self._newest_first(before, after))
+
+    def latest(self, before: int | None = None) -> list[int]:
+        """The number of the last committed batch, as a list that is empty if there is none."""
+        return list(islice(self._newest_first(before), 1))
 
     def read_batches(self, batches: Sequence[int]) -> DataFrame:
         """The rows of the given batches."""
@@ -55,7 +60,7 @@ class AppendTable:
 
     def read_latest(self, before: int | None = None) -> DataFrame:
         """The rows of the last committed batch alone, for state that each batch saves whole."""
-        return self.read_batches(self.batches(before)[-1:])
+        return self.read_batches(self.latest(before))
 
 
 class UpsertTable:
@@ -86,7 +91,7 @@ class UpsertTable:
 
     def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
         """The latest snapshot, if any, and the batches of changes that follow it."""
-        snapshot = self._snapshots.batches(before)[-1:]
+        snapshot = self._snapshots.latest(before)
         return snapshot, self._changes.batches(before, after=max(snapshot, default=None))
 
     def batches(self) -> list[int]:

@@ -59,34 +59,36 @@ class MonthlyTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table."""
+        self._register()
         writer = self._writer(rows).option("partitionOverwriteMode", "static")
         writer.parquet(self.path, mode="overwrite")
         self.publish()
 
     def publish(self) -> None:
-        """Make the catalog show the current files under the table's name, if it has one.
+        """Make the catalog show the current files under the table's name, if it has one."""
+        if self.catalog_name is not None:
+            self._register()
+            self._catalog_sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS")
 
-        The entry is an external table. A name that already stands for other files is refused.
-        """
-        name = self.catalog_name
-        if name is None:
+    def _catalog_sql(self, statement: str, **arguments: str) -> DataFrame:
+        return self.spark.sql(statement, {"name": self.catalog_name, **arguments})
+
+    def _register(self) -> None:
+        """Enter the table in the catalog as an external one, unless its name means other files."""
+        if self.catalog_name is None:
             return
         location = storage.qualified(self.spark, self.path)
-        if not self.spark.catalog.tableExists(name):
-            self.spark.sql(
+        if not self.spark.catalog.tableExists(self.catalog_name):
+            self._catalog_sql(
                 f"CREATE TABLE IDENTIFIER(:name) ({self.schema.toDDL()}) USING parquet "
                 f"PARTITIONED BY ({MONTH}) LOCATION :location",
-                {"name": name, "location": location},
+                location=location,
             )
-        elif (taken := self._catalog_location()) != location:
-            raise ValueError(f"The table {name} already exists at {taken}, not at {location}.")
-        self.spark.sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", {"name": name})
-
-    def _catalog_location(self) -> str | None:
-        description = "DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON"
-        ((details,),) = self.spark.sql(description, {"name": self.catalog_name}).collect()
-        location = json.loads(details).get("location")
-        return location and storage.qualified(self.spark, location)
+            return
+        (details,) = self._catalog_sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON").first()
+        taken = json.loads(details).get("location")
+        if taken is None or storage.qualified(self.spark, taken) != location:
+            raise ValueError(f"The table {self.catalog_name} already exists outside {location}.")
 
     def has_merged(self, merge_id: str) -> bool:
         """Whether the merge of that name is complete."""

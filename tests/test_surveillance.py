@@ -45,13 +45,18 @@ def test_point_in_time_scores_stay_accurate_on_large_close_values(spark):
 
 @pytest.fixture(scope="module")
 def graph():
-    """A long chain with a bypass, a hub, a ring, a random mesh and a wallet that pays itself."""
+    """Long chains of three kinds, a hub, a ring, a random mesh and a wallet that pays itself."""
     rng = random.Random(0)
-    names = [f"0x{number}" for number in rng.sample(range(10**6), 1_500)]
-    chain, spokes, ring, mesh = names[:600], names[600:900], names[900:907], names[907:]
+    names = [f"0x{number}" for number in rng.sample(range(10**6), 2_400)]
+    chain, spokes, ring, mesh = names[:600], names[600:900], names[900:907], names[907:1_500]
+    two_way, joints, left, right = names[1_500:1_800], *(names[1_800 + n :: 3] for n in range(3))
     links = [
         *zip(chain, chain[1:]),
         (chain[20], chain[250]),
+        *zip([chain[1], *two_way], two_way),
+        *zip(two_way[1:], two_way),
+        (chain[1], joints[0]),
+        *(link for side in (left, right) for link in (*zip(joints, side), *zip(side, joints[1:]))),
         *((spoke, spokes[0]) for spoke in spokes),
         *zip(ring, ring[1:] + ring[:1]),
         *((rng.choice(mesh), rng.choice(mesh)) for _ in range(650)),
