@@ -47,10 +47,12 @@ def with_bucket(
 
     The binary search is unrolled into plain projections. Unlike a higher-order function these stay
     in generated code, where an array that comes from a broadcast join is not copied for each row.
+    The result is fenced off, because the optimizer would otherwise substitute each step into the
+    next when it traces a join key, and that grows exponentially.
     """
-    rows = rows.withColumn(name, F.lit(0))
+    position = F.col("_position")
+    rows = rows.withColumn("_position", F.lit(0))
     for power in reversed(range(most_edges.bit_length())):
-        further = F.col(name) + 2**power
-        passed = F.try_element_at(edges, further) <= value
-        rows = rows.withColumn(name, F.when(passed, further).otherwise(F.col(name)))
-    return rows
+        passed = F.try_element_at(edges, position + 2**power) <= value
+        rows = rows.withColumn("_position", position + F.when(passed, 2**power).otherwise(0))
+    return with_costly_column(rows, name, position).drop("_position")

@@ -68,6 +68,17 @@ def test_a_key_with_a_third_of_the_rows_at_one_instant_is_spread_evenly(spark):
     assert max(sizes) < 600_000 / 16
 
 
+def test_the_slices_of_a_large_cluster_can_be_planned(spark, hot_keys):
+    spark.conf.set("spark.sql.shuffle.partitions", "8000")
+    try:
+        rows = spark.range(100_000, numPartitions=2).selectExpr("id % 2 AS key", "id")
+        counted = OrderedRows.of(rows, ["key"], ["id"]).with_running(n=running_sum(F.lit(1)))
+        assert counted.parts[-1].select("_slice").distinct().count() > 2**14
+        assert counted.rows.where("n = id DIV 2 + 1").count() == 100_000
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
 def test_without_a_hot_key_there_is_only_the_plain_window(spark):
     rows = spark.range(200_000).selectExpr("id % 1000 AS key", "id")
     assert OrderedRows.of(rows, ["key"], ["id"]).parts == [rows]
