@@ -17,7 +17,7 @@ from tallydesk.sources import storage
 from tallydesk.sources.broker_text import read_broker_text
 from tallydesk.sources.ledger_csv import STANDARD_FORMAT, LedgerFormat, read_ledger_csv
 from tallydesk.sources.scratch import materialize
-from tallydesk.sources.tables import read_input, write_dataset
+from tallydesk.sources.tables import read_input, spread, write_dataset
 
 NORMALIZED = "normalized"
 EXCEPTION_QUEUE = "exceptions"
@@ -40,7 +40,7 @@ def extract_feeds(
     Writes the ``normalized`` trades, the ``exceptions`` and the ledger's ``labels``, which are
     kept apart so that a label survives even if its row does not.
     """
-    events = read_ledger_csv(spark, ledger, ledger_format)
+    events = spread(read_ledger_csv(spark, ledger, ledger_format))
     triaged = materialize(extraction.triage_feeds(events, read_broker_text(spark, broker)))
     usable = F.col("reason").isNull()
     counts = triaged.agg(

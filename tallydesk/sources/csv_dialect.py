@@ -1,14 +1,13 @@
 """The CSV dialect of all feeds and reports: a header, doubled quotes, no trimming (RFC 4180)."""
 
-_COMMON_OPTIONS = {
-    "header": True,
+CELL_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
 }
 
-WRITE_OPTIONS = _COMMON_OPTIONS
+WRITE_OPTIONS = {**CELL_OPTIONS, "header": True}
 
 # With ``enforceSchema`` off, Spark checks each file's header against the schema.
-READ_OPTIONS = {**_COMMON_OPTIONS, "multiLine": True, "enforceSchema": False}
+READ_OPTIONS = {**WRITE_OPTIONS, "multiLine": True, "enforceSchema": False}

@@ -1,0 +1,57 @@
+"""Parallel reading of CSV files that are large and have line breaks inside their cells.
+
+Spark gives such a file to a single task, because a split cannot tell whether it starts inside
+quotes. But quotes come in pairs, so a line starts a record exactly if an even number of them
+precedes it. That is a running sum over the file's lines.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tallydesk.operators.ordered import OrderedRows, Span, running_sum
+from tallydesk.operators.rows import stack, with_costly_column
+from tallydesk.sources.csv_dialect import CELL_OPTIONS
+from tallydesk.sources.scratch import materialize
+
+# A record of more lines than this can only come from a stray quote, and would swallow the file.
+MAX_RECORD_LINES = 100_000
+
+
+def parse_in_parallel(text: DataFrame, schema: StructType) -> DataFrame:
+    """The rows of CSV files with headers, from a text scan that splits them at line feeds."""
+    records = _records(text)
+    is_header = F.col("record_no") == 1
+    conforms = F.lower(F.translate("text", '"', "")) == ",".join(schema.names).lower()
+    refusal = F.format_string("CSV header does not conform to the schema in %s.", "path")
+    checked = F.when(~is_header, F.col("text") != "").when(~conforms, F.raise_error(refusal))
+    options = {name: str(value) for name, value in CELL_OPTIONS.items()}
+    cells = F.from_csv("text", schema.toDDL(), options)
+    return with_costly_column(records.where(checked), "cells", cells).select("cells.*")
+
+
+def _records(text: DataFrame) -> DataFrame:
+    """The ``text`` of each record, with its ``path`` and its ``record_no`` in that file."""
+    lines = text.selectExpr(
+        "_metadata.file_path AS path",
+        "_metadata.file_block_start AS split_start",
+        "monotonically_increasing_id() AS counter",
+        "value AS text",
+        "octet_length(value) - octet_length(replace(value, '\"')) AS quotes",
+    )
+    position = ["split_start", "counter"]
+    numbered = (
+        OrderedRows.of(materialize(lines), ["path"], position)
+        .with_running(quotes_before=running_sum("quotes", Span.BEFORE))
+        .with_running(record_no=running_sum(F.expr("1 - quotes_before % 2")))
+    )
+    is_whole = F.expr("quotes_before % 2 = 0 AND quotes % 2 = 0")
+    lines = materialize(numbered.rows.withColumn("is_whole", is_whole))
+
+    fragments = lines.where("NOT is_whole").groupBy("path", "record_no")
+    if runaway := fragments.count().where(F.col("count") > MAX_RECORD_LINES).first():
+        raise ValueError(f"Record {runaway.record_no} of {runaway.path} has an unclosed quote.")
+    in_order = F.sort_array(F.collect_list(F.struct(*position, "text")))
+    joined = fragments.agg(F.array_join(in_order["text"], "\n").alias("text"))
+    records = stack(joined, lines.where("is_whole").select(*joined.columns))
+    return records.withColumn("text", F.rtrim("text", F.lit("\r")))

@@ -3,15 +3,21 @@
 import csv
 import gzip
 import os
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
 
 from tallydesk.schemas import BROKER_LINES, CASE_LOG, LEDGER_EVENTS, OPENED_CASES
 from tallydesk.session import in_parallel
-from tallydesk.sources import reports, scratch, storage
+from tallydesk.sources import large_csv, reports, scratch, storage
 from tallydesk.sources.broker_text import read_broker_text, write_broker_text
-from tallydesk.sources.ledger_csv import LedgerFormat, read_ledger_csv, write_ledger_csv
+from tallydesk.sources.ledger_csv import (
+    LARGE_FILE_BYTES,
+    LedgerFormat,
+    read_ledger_csv,
+    write_ledger_csv,
+)
 from tallydesk.sources.metrics import METRICS, read_metrics, write_metrics
 from tallydesk.sources.reports import ReportError
 from tests.support import assert_same_table, day, frame, values
@@ -19,7 +25,19 @@ from tests.support import assert_same_table, day, frame, values
 TRICKY_TEXTS = [" a ", "a\rb", "a\r\nb", "\n", "\\", '\\"', '""', "null", "#x", "a,b", "岚", "\t"]
 
 
-def test_ledger_csv_keeps_every_value(spark, tmp_path):
+@pytest.fixture
+def small_splits(spark):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+@pytest.fixture(params=[LARGE_FILE_BYTES, 0], ids=["one task per file", "split files"])
+def read_ledger(spark, request):
+    return partial(read_ledger_csv, spark, large_file_bytes=request.param)
+
+
+def test_ledger_csv_keeps_every_value(spark, tmp_path, read_ledger):
     events = [
         (text, text, text, text, text, 0.1 + 0.2, 1e-300, text * 3_000, n)
         for n, text in enumerate(TRICKY_TEXTS)
@@ -28,32 +46,48 @@ def test_ledger_csv_keeps_every_value(spark, tmp_path):
     events.append((*LEDGER_EVENTS.names[:5], float("inf"), -0.5, "x", None))
     write_ledger_csv(frame(spark, events, LEDGER_EVENTS), str(tmp_path / "csv"))
     assert len(list((tmp_path / "csv").glob("part-*"))) > 1
-    found = values(read_ledger_csv(spark, str(tmp_path / "csv")))
+    found = values(read_ledger(str(tmp_path / "csv")))
     assert found == values(frame(spark, events, LEDGER_EVENTS))
 
 
-def test_ledger_csv_is_refused_unless_its_header_is_the_expected_one(spark, tmp_path):
+def test_ledger_csv_is_refused_unless_its_header_is_the_expected_one(tmp_path, read_ledger):
     header = ["event_id", "timestamp", *LEDGER_EVENTS.names[2:-1], "label"]
     event = ("E1", "2025-01-01", "AAA", "share", "BUY", 1.0, None, '{"a": "b, c"}', 1)
     with open(tmp_path / "ledger.csv", "w", newline="") as file:
         csv.writer(file).writerows([header, event])
     for single_line in (True, False):
         form = LedgerFormat(header, single_line)
-        assert values(read_ledger_csv(spark, str(tmp_path), form)) == [event]
+        assert values(read_ledger(str(tmp_path), form)) == [event]
     with pytest.raises(Exception, match="CSV header does not conform"):
-        read_ledger_csv(spark, str(tmp_path)).collect()
+        read_ledger(str(tmp_path)).collect()
 
 
-def test_line_numbers_do_not_depend_on_how_a_file_is_split(spark, tmp_path):
+def test_a_large_ledger_file_is_read_in_splits_that_start_inside_cells(
+    spark, tmp_path, small_splits, hot_keys
+):
+    memos = ['{\n "a": "b,\\"",\n\n "c": 1\n}', '{"a": 1}', "\n" * 300, None]
+    events = [(f"E{n}", "t", "s", "c", "d", 1.0, 2.0, memos[n % 4], 0) for n in range(2_000)]
+    for name, rows in {"large.csv": events[5:], "small.csv": events[:5]}.items():
+        with open(tmp_path / name, "w", newline="") as file:
+            csv.writer(file).writerows([LEDGER_EVENTS.names, *rows, [], ["E", *"tscd", "one"]])
+    whole = values(read_ledger_csv(spark, str(tmp_path)))
+    assert set(events) < set(whole)
+    assert values(read_ledger_csv(spark, str(tmp_path), large_file_bytes=10_000)) == whole
+
+
+def test_a_stray_quote_in_a_large_file_is_reported(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(large_csv, "MAX_RECORD_LINES", 10)
+    (tmp_path / "ledger.csv").write_text(",".join(LEDGER_EVENTS.names) + '\nE1,"cut' + "\nE2" * 20)
+    with pytest.raises(ValueError, match="Record 2 of .* has an unclosed quote"):
+        read_ledger_csv(spark, str(tmp_path), large_file_bytes=0)
+
+
+def test_line_numbers_do_not_depend_on_how_a_file_is_split(spark, tmp_path, small_splits):
     texts = ["" if n % 7 == 0 else "same" + "é" * (n % 13) for n in range(5_000)]
     (tmp_path / "confirmations 12.txt").write_text("\r\n".join(texts), newline="")
     (tmp_path / "13.txt.gz").write_bytes(gzip.compress(b"\npacked\n"))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
-    try:
-        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 10
-        lines = values(read_broker_text(spark, str(tmp_path)))
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 10
+    lines = values(read_broker_text(spark, str(tmp_path)))
     assert lines == [(12, n, text) for n, text in enumerate(texts) if text] + [(13, 1, "packed")]
 
 

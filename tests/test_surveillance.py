@@ -79,7 +79,7 @@ def spread_from(origins, neighbours) -> dict[str, tuple[int, str]]:
     return reached
 
 
-def test_clusters_equal_a_search_when_no_task_sees_the_whole_graph(spark, graph):
+def test_clusters_equal_a_search_when_no_task_sees_the_whole_graph(spark, graph, monkeypatch):
     neighbours = defaultdict(set)
     for sender, receiver, _ in graph:
         neighbours[sender].add(receiver)
@@ -90,11 +90,12 @@ def test_clusters_equal_a_search_when_no_task_sees_the_whole_graph(spark, graph)
             members = spread_from([wallet], neighbours)
             expected |= {member: (member, wallet, len(members)) for member in members}
 
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    monkeypatch.setattr(wallets, "_LINKS_PER_CHUNK", 100)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "40")
     try:
         found = values(wallets.wallet_clusters(frame(spark, graph, TRANSFERS)))
     finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert found == sorted(expected.values())
 
 
