@@ -1,16 +1,19 @@
-"""Logistic models, fitted with MLlib and applied as plain column expressions."""
+"""Logistic models, fitted on the cluster and applied as plain column expressions."""
 
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallydesk.operators.rows import figures
+_MAX_PASSES = 200
+# Newton's method stops when its next step promises to lower the mean loss by less than this.
+_CONVERGED = 1e-22
+_LOSS_NOISE = 1e-12
 
 # The inputs of the supervised alert model, with their long tails compressed. A size is suspicious
 # only if it is too large, a price if it is off in either direction.
@@ -36,10 +39,6 @@ class LogisticModel:
         return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
 
 
-def _assembled(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
-    return VectorAssembler(inputCols=list(inputs), outputCol="features").transform(rows)
-
-
 def with_challenger_inputs(features: DataFrame) -> DataFrame:
     """Add ``CHALLENGER_INPUTS`` to trades that have the anomaly features."""
     return features.withColumns({name: F.expr(sql) for name, sql in CHALLENGER_INPUTS.items()})
@@ -57,7 +56,8 @@ def fit_penalized(
     if positives in (0, count):
         return LogisticModel(math.log((positives + 0.5) / (count - positives + 0.5)), {})
     estimator = LogisticRegression(family="binomial", regParam=penalty, tol=1e-8)
-    fitted = estimator.fit(_assembled(training, inputs))
+    assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
+    fitted = estimator.fit(assembler.transform(training))
     slopes = fitted.coefficients.toArray().tolist()
     return LogisticModel(fitted.intercept, dict(zip(inputs, slopes, strict=True)))
 
@@ -65,21 +65,48 @@ def fit_penalized(
 def fit_maximum_likelihood(rows: DataFrame, column: str, outcome: Column) -> LogisticModel | None:
     """Fit on one input without a penalty; None if the likelihood has no unique finite maximum.
 
-    It has one exactly if the values of the two outcomes overlap (Silvapulle, 1981).
+    It has one exactly if the values of the two outcomes overlap (Silvapulle, 1981). Newton's method
+    finds it with one aggregation per pass, and halves a step that overshoots. MLlib's exact solver
+    lacks that safeguard, and one far-out value can make it diverge.
     """
     value = F.col(column)
     hits, misses = F.when(outcome, value), F.when(~outcome, value)
     overlap = (F.min(hits) < F.max(misses)) & (F.min(misses) < F.max(hits))
-    shape = figures(
-        rows.agg(
-            overlap.alias("overlap"), F.avg(value).alias("mean"), F.stddev(value).alias("scale")
+    has_maximum, centre = rows.agg(overlap, F.percentile_approx(value, 0.5)).first()
+    if not has_maximum:
+        return None
+
+    training = rows.select((value - centre).alias("x"), F.when(outcome, 1).otherwise(-1).alias("y"))
+    weights, step, least_loss = np.zeros(2), np.zeros(2), math.inf
+    for _ in range(_MAX_PASSES):
+        loss, descent, curvature = _loss_and_derivatives(training, *(weights + step).tolist())
+        if loss > least_loss + _LOSS_NOISE:
+            step /= 2
+            continue
+        weights, least_loss = weights + step, loss
+        step = np.linalg.solve(curvature, descent)
+        if step @ descent < _CONVERGED:
+            intercept, slope = (weights + step).tolist()
+            return LogisticModel(intercept - slope * centre, {column: slope})
+    raise ArithmeticError(f"The fit on {column} did not converge in {_MAX_PASSES} passes.")
+
+
+def _loss_and_derivatives(
+    training: DataFrame, intercept: float, slope: float
+) -> tuple[float, np.ndarray, np.ndarray]:
+    """The mean log loss of a line, its negative gradient and its Hessian; ``y`` is 1 or -1."""
+    margin = F.col("y") * (intercept + slope * F.col("x"))
+    miss, spread = "(1 / (1 + exp(margin)))", "(1 / (2 + 2 * cosh(margin)))"
+    loss, *descent, flat, mixed, steep = (
+        training.withColumn("margin", margin)
+        .selectExpr(
+            "avg(greatest(-margin, 0) + log1p(exp(-abs(margin))))",
+            f"avg({miss} * y)",
+            f"avg({miss} * y * x)",
+            f"avg({spread})",
+            f"avg({spread} * x)",
+            f"avg({spread} * x * x)",
         )
+        .first()
     )
-    if not shape["overlap"]:
-        return None
-    standardized = (value - shape["mean"]) / shape["scale"]
-    training = rows.select(standardized.alias(column), outcome.cast("double").alias("label"))
-    estimator = GeneralizedLinearRegression(family="binomial", maxIter=100, tol=1e-10)
-    fitted = estimator.fit(_assembled(training, [column]))
-    slope = float(fitted.coefficients[0]) / shape["scale"]
-    return LogisticModel(fitted.intercept - slope * shape["mean"], {column: slope})
+    return loss, np.array(descent), np.array([[flat, mixed], [mixed, steep]])

@@ -17,20 +17,34 @@ from tallydesk.sources.tables import empty_table, write_dataset
 
 
 class AppendTable:
-    """A table to which each batch adds rows."""
+    """A table to which each batch adds rows.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, unit: str = "batch"):
+    Its files are sorted by ``sorted_by``, so that a filter on that column skips row groups.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        unit: str = "batch",
+        sorted_by: str | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self._prefix = f"{unit}="
+        self._sorted_by = sorted_by
 
     def _folder(self, batch: int) -> str:
         return f"{self.path}/{self._prefix}{batch}"
 
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store the rows of one batch and return a scan of them."""
-        write_dataset(rows.to(self.schema), self._folder(batch))
+        rows = rows.to(self.schema)
+        if self._sorted_by:
+            rows = rows.sortWithinPartitions(self._sorted_by)
+        write_dataset(rows, self._folder(batch))
         return self.read_batches([batch])
 
     def _newest_first(self, before: int | None, after: int | None = None) -> Iterator[int]:
@@ -77,13 +91,14 @@ class UpsertTable:
         schema: StructType,
         keys: Sequence[str],
         fold_every: int = 50,
+        sorted_by: str | None = None,
     ):
         self.schema = schema
         self.keys = list(keys)
         self._fold_every = fold_every
         stored = record(schema, _batch=LONG, _removed=FLAG)
-        self._changes = AppendTable(spark, path, stored)
-        self._snapshots = AppendTable(spark, path, stored, unit="snapshot")
+        self._changes = AppendTable(spark, path, stored, "batch", sorted_by)
+        self._snapshots = AppendTable(spark, path, stored, "snapshot", sorted_by)
 
     def _versioned(self, rows: DataFrame, batch: int, removed: bool = False) -> DataFrame:
         version = {"_batch": F.lit(batch), "_removed": F.lit(removed)}

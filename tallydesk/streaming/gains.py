@@ -30,8 +30,10 @@ class ClientGains(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.trades = AppendTable(spark, f"{output}/client_trades", _TRADES)
-        self.lots = UpsertTable(spark, f"{output}/client_lots", _LOTS, _LOT_KEY)
+        self.trades = AppendTable(spark, f"{output}/client_trades", _TRADES, sorted_by="trade_date")
+        self.lots = UpsertTable(
+            spark, f"{output}/client_lots", _LOTS, _LOT_KEY, sorted_by="held_until"
+        )
         self.totals = UpsertTable(spark, f"{output}/client_gains", POSITION_TOTALS, POSITION)
 
     def stream(self, inbox: str) -> DataFrame:
@@ -39,7 +41,7 @@ class ClientGains(StreamJob):
         return taxable.withColumn("trade_date", F.to_date("event_time")).select(*_TRADES.names)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self.trades.write(batch.sortWithinPartitions("trade_date"), batch_id)
+        arrived = self.trades.write(batch, batch_id)
         per_position = arrived.groupBy(*POSITION).agg(
             F.min("trade_date").alias("since"), F.count("*").alias("trade_count")
         )

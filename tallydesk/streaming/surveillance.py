@@ -43,7 +43,7 @@ class ActivityHistory:
     """The ledger trades seen so far, from which a trade of any age can be counted in."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._trades = AppendTable(spark, path, _HISTORY)
+        self._trades = AppendTable(spark, path, _HISTORY, sorted_by="week")
 
     def add(self, ledger: DataFrame, batch_id: int) -> DataFrame:
         """Record a batch; return the trades whose ``trade_count_7d`` it sets, with ``is_new``.
@@ -52,8 +52,7 @@ class ActivityHistory:
         more. Only these weeks of its counterparty are counted again.
         """
         week = F.floor(F.unix_date(F.to_date("event_time")) / ACTIVITY_WINDOW.days)
-        by_week = ledger.withColumn("week", week).sortWithinPartitions("week")
-        arrived = self._trades.write(by_week, batch_id)
+        arrived = self._trades.write(ledger.withColumn("week", week), batch_id)
         trades = stack(
             arrived.withColumn("is_new", F.lit(True)),
             self._around(arrived, batch_id).withColumn("is_new", F.lit(False)),

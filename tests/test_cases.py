@@ -4,12 +4,14 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallydesk.operators import cases
+from tallydesk.operators.logistic import fit_maximum_likelihood
 from tallydesk.plans import cases as jobs
 from tallydesk.queries import cases as queries
 from tallydesk.queries import models_sql
-from tallydesk.schemas import ALERTS, REVIEWERS
+from tallydesk.schemas import ALERTS, DOUBLE, FLAG, REVIEWERS, record
 from tallydesk.sources import reports
 from tallydesk.sources.models import load_logistic
 from tallydesk.sources.tables import table_path
@@ -113,6 +115,23 @@ def test_escalation_chances_equal_newtons_method(spark, data_dir):
     assert found["rule_probability"].to_numpy() == pytest.approx(rule)
 
 
+@pytest.mark.parametrize(
+    ("misses", "hits"),
+    [
+        ([0.0] * 50 + [0.001, 100.0, -1.0], [0.0, -1.0]),
+        ([0.01, 0.02, 0.03, 0.05], [0.02, 0.06, 1e12]),
+        ([n / 100 for n in range(50)] + [0.505], [n / 100 for n in range(50, 100)]),
+    ],
+    ids=["a full step overshoots", "one far-out score", "almost separated"],
+)
+def test_hard_fits_reach_the_maximum_of_the_likelihood(spark, misses, hits):
+    points = [(x, False) for x in misses] + [(x, True) for x in hits]
+    rows = frame(spark, points, record(x=DOUBLE, hit=FLAG))
+    error = F.col("hit").cast("int") - fit_maximum_likelihood(rows, "x", F.col("hit")).probability()
+    gradient = rows.agg(F.sum(error), F.sum(error * F.col("x"))).first()
+    assert tuple(gradient) == pytest.approx((0, 0), abs=1e-9)
+
+
 @pytest.mark.parametrize(
     ("cleared", "escalated", "fits"),
     [

@@ -12,9 +12,10 @@ from tallydesk.queries.feeds import export_feeds
 from tallydesk.sources import reports
 from tallydesk.sources.metrics import METRICS
 from tallydesk.sources.reports import Report, ReportError
-from tallydesk.sources.tables import table_path
+from tallydesk.sources.tables import read_table, table_path
+from tallydesk.streaming.flash import FlashVariance
 from tests.awkward import awkward_tables
-from tests.support import assert_same_table, run_sql, write_tables
+from tests.support import assert_same_table, run_sql, values, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -85,6 +86,16 @@ def test_commands_hand_their_reports_to_the_dashboard(spark, tables, tmp_path, c
     assert series == {"gross", "budget", "variance", "tax", "funnel", "reviewers"}
 
 
+def test_a_stream_command_takes_only_the_files_that_are_new(spark, tables, tmp_path):
+    inbox, output = f"{tmp_path}/inbox", f"{tmp_path}/output"
+    trades = read_table(spark, tables, "booked_trades")
+    for delivery in (1, 2):
+        trades.write.parquet(f"{inbox}/{delivery}")
+        assert cli.main(["stream-flash", "--inbox", inbox, "--output", output]) == 0
+        counted = sum(values(FlashVariance(spark, output).table(), "trade_count"))
+        assert counted == delivery * trades.count()
+
+
 @pytest.mark.parametrize("command", [*cli.BATCH_JOBS, *cli.STREAM_JOBS])
 def test_every_command_explains_itself(command, capsys):
     with pytest.raises(SystemExit, match="0"):
