@@ -47,6 +47,7 @@ BATCH_JOBS = {
     "log-cases": cases.log_cases,
     "model-escalation": cases.model_escalation,
     "dashboard": dashboard.build_chart_series,
+    "kpis": dashboard.report_kpis,
 }
 
 STREAM_JOBS = {

@@ -22,6 +22,7 @@ from tallydesk.sources.batch_tables import AppendTable
 from tallydesk.sources.scratch import materialize
 from tallydesk.sources.tables import empty_table, read_input, write_dataset
 
+FIRST_STEPS = "first_steps"
 ESCALATION_MODEL = "escalation_model"
 ESCALATION_SCORES = "escalation_scores"
 
@@ -60,13 +61,20 @@ def open_cases(
 ) -> Figures:
     """Open and route one case for each row of the alert report in ``alerts_folder``.
 
-    Writes the ``opened_cases``. Without a roster they stay unassigned.
+    Writes the ``opened_cases``, and their ``first_steps`` in the layout of the case history.
+    Without a roster they stay unassigned.
     """
     alerts = reports.ALERTS.read(spark, alerts_folder)
     staff = read_input(spark, roster, REVIEWERS) if roster else empty_table(spark, REVIEWERS)
     reports.OPENED_CASES.write(cases.open_cases(alerts, staff, levels), output)
     opened = reports.OPENED_CASES.read(spark, output)
-    count, loads = in_parallel(spark, opened.count, lambda: caseload(opened))
+    steps = opened.withColumnRenamed("detected_at", "state_time").to(CASE_EVENTS)
+    count, loads, _ = in_parallel(
+        spark,
+        opened.count,
+        lambda: caseload(opened),
+        lambda: write_dataset(steps, f"{output}/{FIRST_STEPS}"),
+    )
     return {"total_cases_opened": count, "reviewer_caseload": loads}
 
 

@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallydesk.operators.dashboard import chart_series
+from tallydesk.operators.dashboard import chart_series, kpis
+from tallydesk.operators.rows import figures
 from tallydesk.plans.job import Figures, batch_job
 from tallydesk.schemas import CHART_SERIES
 from tallydesk.sources import reports
+from tallydesk.sources.metrics import read_metrics
 
 SERIES = "chart_series"
 
@@ -24,6 +26,12 @@ def build_chart_series(spark: SparkSession, folder: str) -> Figures:
     return {"points": read_chart_series(spark, folder).count()}
 
 
+@batch_job
+def report_kpis(spark: SparkSession, folder: str) -> Figures:
+    """Report the executive figures of the metrics document saved in ``folder``."""
+    return figures(kpis(read_metrics(spark, folder)))
+
+
 def read_chart_series(spark: SparkSession, folder: str) -> DataFrame:
     """The series that :func:`build_chart_series` saved in ``folder``."""
     return spark.read.schema(CHART_SERIES).json(f"{folder}/{SERIES}", mode="FAILFAST")

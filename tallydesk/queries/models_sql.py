@@ -8,11 +8,12 @@ _RATED = """
 def _cut(events: str, basis_points: int) -> str:
     """The interpolated score cut, with the position worked out in whole numbers."""
     return f"""
-    SELECT scores[whole + 1] + part / 10000 * coalesce(scores[whole + 2] - scores[whole + 1], 0)
+    SELECT IF(part = 0 OR low = high, low, low + part / 10000 * (high - low))
     FROM (
         SELECT list(raw_score ORDER BY raw_score) AS scores,
                (10000 - {basis_points}) * (count(*) - 1) // 10000 AS whole,
-               (10000 - {basis_points}) * (count(*) - 1) % 10000 AS part
+               (10000 - {basis_points}) * (count(*) - 1) % 10000 AS part,
+               scores[whole + 1] AS low, scores[whole + 2] AS high
         FROM {events}
     )"""
 

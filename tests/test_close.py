@@ -86,6 +86,20 @@ def test_commands_hand_their_reports_to_the_dashboard(spark, tables, tmp_path, c
     assert series == {"gross", "budget", "variance", "tax", "funnel", "reviewers"}
 
 
+def test_a_close_on_the_command_line_leads_to_a_dashboard(spark, tables, tmp_path, capsys):
+    def run(*arguments):
+        assert cli.main(arguments) == 0
+        return json.loads(capsys.readouterr().out)
+
+    (ledger, broker), folder = export_feeds(spark, tables), str(tmp_path)
+    options = ["--table-name", "closed", "--trees", "10", "--contamination", "0.2"]
+    closed = run("close", "--ledger", ledger, "--broker", broker, "--output", folder, *options)
+    logged = run("log-cases", "--events", f"{folder}/first_steps", "--output", folder)
+    assert logged["still_open"] == closed["aml"]["n_flagged"] > 10
+    assert run("dashboard", "--folder", folder)["points"] > 5
+    assert run("kpis", "--folder", folder)["pass_rate"] == closed["etl"]["pass_rate"]
+
+
 def test_a_stream_command_takes_only_the_files_that_are_new(spark, tables, tmp_path):
     inbox, output = f"{tmp_path}/inbox", f"{tmp_path}/output"
     trades = read_table(spark, tables, "booked_trades")
