@@ -39,13 +39,12 @@ def wash_sale_basis_chain(taxable: DataFrame, rules: TaxRules = STANDARD_RULES)
     chained = _settle(
         first_lots.selectExpr("buy_event_id AS buy", "target", "loss + nvl(received, 0) AS shift")
     )
-    carried = F.expr("IF(is_first, nvl(received, 0), 0)")
     deferred = F.expr("IF(target IS NULL, 0, greatest(loss + carried, 0))").cast(MONEY)
     received = _received(stack(direct, chained))
     receiving = lots.where("is_first").join(received, "buy_event_id", "left")
     return (
         stack(receiving, lots.where("NOT is_first"))
-        .withColumn("carried", carried)
+        .withColumn("carried", F.expr("nvl(received, 0)"))
         .withColumn("deferred", deferred)
         .selectExpr(
             *POSITION,

@@ -30,7 +30,8 @@ def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
     All of them run to their end before the first failure, if any, is raised.
     """
-    inherit = inheritable_thread_target(spark)
+    # Each wrapper holds one copy of the local properties, which threads must not share.
+    wrapped = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        futures = [pool.submit(copy_context().run, inherit(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, action) for action in wrapped]
     return [future.result() for future in futures]

@@ -4,6 +4,7 @@ import csv
 import gzip
 import os
 from functools import partial
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
@@ -156,6 +157,20 @@ def test_a_scope_frees_its_own_scratch_folders_only(spark):
     assert storage.exists(spark, outside) and not storage.exists(spark, inside)
 
 
+def test_parallel_actions_inherit_properties_without_sharing_them(spark):
+    context, both_have_written = spark.sparkContext, Barrier(2, timeout=30)
+
+    def write_then_read(name):
+        inherited = context.getLocalProperty("owner")
+        context.setLocalProperty("owner", name)
+        both_have_written.wait()
+        return inherited, context.getLocalProperty("owner")
+
+    context.setLocalProperty("owner", "parent")
+    seen = in_parallel(spark, partial(write_then_read, "a"), partial(write_then_read, "b"))
+    assert seen == [("parent", "a"), ("parent", "b")]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:/shared"}, sparkContext=context)
