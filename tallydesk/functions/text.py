@@ -24,8 +24,8 @@ def stripped(text: Column | str) -> Column:
 
 
 def is_blank(text: Column | str) -> Column:
-    """Whether ``text`` is empty or all white space."""
-    return stripped(text) == ""
+    """Whether ``text`` is empty or all white space. The first other character settles it."""
+    return ~F.rlike(text, F.lit(f"[^{SPACE_CLASS}]"))
 
 
 def or_none_label(text: Column | str) -> Column:

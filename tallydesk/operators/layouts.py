@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallydesk.functions.text import SPACE_CLASS, WORD_CLASS, stripped
+from tallydesk.functions.text import SPACE_CLASS, WORD_CLASS, is_blank, stripped
 from tallydesk.operators.rows import with_costly_column
 
 # What each placeholder of a layout may hold.
@@ -103,7 +103,7 @@ def extract_confirmations(
     An unmatched line has a null ``layout_no``, null fields and confidence 0. A malformed number
     becomes null and a date stays text; judging them is the quality gate's business.
     """
-    filled = lines.withColumn("_line", stripped("line_text")).where("_line != ''")
+    filled = lines.where(~is_blank("line_text")).withColumn("_line", stripped("line_text"))
     matches = [layout.match(F.col("_line")) for layout in layouts]
     matched = with_costly_column(filled, "_match", F.coalesce(*matches, F.expr(_NO_MATCH)))
     fields = {name: F.expr(f"_match.fields[{i}]") for i, name in enumerate(CONFIRMATION_FIELDS)}

@@ -13,6 +13,8 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from enum import Enum, auto
+from functools import partial, reduce
+from operator import add
 from typing import Literal, Self
 
 import pyarrow.compute as pc
@@ -59,7 +61,7 @@ class Running:
     value: Column
     span: Span
     aggregate: Callable[[str], Column]
-    merge: Callable[[Column, Column], Column]
+    merge: Callable[[Sequence[Column]], Column]
 
     def over(self, window: WindowSpec, column: StructField) -> Column:
         """The aggregate of ``column`` over a window."""
@@ -75,23 +77,23 @@ def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def _add(own: Column, other: Column) -> Column:
-    return F.coalesce(own, F.lit(0)) + F.coalesce(other, F.lit(0))
+def _add_up(partial_sums: Sequence[Column]) -> Column:
+    return reduce(add, (F.coalesce(partial_sum, F.lit(0)) for partial_sum in partial_sums))
 
 
 def running_sum(value: Column | str, span: Span = Span.THROUGH) -> Running:
     """The sum of ``value`` over the span; zero if the span is empty. A decimal keeps its type."""
-    return Running(_column(value), span, F.sum, _add)
+    return Running(_column(value), span, F.sum, _add_up)
 
 
 def running_min(value: Column | str, span: Span = Span.THROUGH) -> Running:
     """The least non-null ``value`` in the span."""
-    return Running(_column(value), span, F.min, F.least)
+    return Running(_column(value), span, F.min, partial(reduce, F.least))
 
 
 def running_max(value: Column | str, span: Span = Span.THROUGH) -> Running:
     """The greatest non-null ``value`` in the span."""
-    return Running(_column(value), span, F.max, F.greatest)
+    return Running(_column(value), span, F.max, partial(reduce, F.greatest))
 
 
 @dataclass(frozen=True)
@@ -120,16 +122,11 @@ class OrderedRows:
         aggregate, give its input as ``sample_from``. Rows that tie in ``order`` share a slice, so
         the order should end in something close to unique.
         """
-        cuts, most_cuts = _cut_points(rows if sample_from is None else sample_from, keys, order)
+        cuts = _find_cuts(rows if sample_from is None else sample_from, keys, order)
         if cuts is None:
             return cls(keys, order, [rows])
-        if keys:
-            cuts, same_key = F.broadcast(cuts), F.struct(*keys) == F.col("_key")
-            ordinary, hot = [rows.join(cuts, same_key, "left_anti")], rows.join(cuts, same_key)
-        else:
-            ordinary, hot = [], rows.withColumn("_cuts", cuts.scalar())
-        sliced = with_bucket(hot, _SLICE, F.struct(*order), "_cuts", most_cuts)
-        return cls(keys, order, [*ordinary, sliced.drop("_key", "_cuts")])
+        ordinary = [cuts.joined_to(rows, "left_anti")] if keys else []
+        return cls(keys, order, [*ordinary, cuts.slice(rows, "inner")])
 
     @property
     def rows(self) -> DataFrame:
@@ -145,9 +142,10 @@ class OrderedRows:
         for part in self.parts:
             derived = derive(part.drop(_SLICE))
             if _SLICE in part.columns:
-                parts += self.of(materialize(derived), self.keys, order).parts
-            else:
-                parts.append(derived)
+                stored = materialize(derived)
+                cuts = _find_cuts(stored, self.keys, order)
+                derived = stored if cuts is None else cuts.slice(stored, "left")
+            parts.append(derived)
         return replace(self, order=order, parts=parts)
 
     def with_running(self, **columns: Running) -> Self:
@@ -173,8 +171,8 @@ class OrderedRows:
             rows = rows.join(others, F.struct(*group) == F.col("_key"), "left")
         merged = {}
         for name, run in columns.items():
-            other = F.col(f"_others.{name}") if is_sliced else F.lit(None)
-            merged[name] = _narrowed(run.merge(F.col(name), other), values.schema[name])
+            partials = [F.col(name), F.col(f"_others.{name}")] if is_sliced else [F.col(name)]
+            merged[name] = _narrowed(run.merge(partials), values.schema[name])
         return rows.withColumns(merged).drop("_key", "_others")
 
     def _other_slices(self, values: DataFrame, columns: dict[str, Running]) -> DataFrame:
@@ -184,15 +182,41 @@ class OrderedRows:
             *(run.aggregate(name).alias(name) for name, run in columns.items())
         )
         earlier, later = (span.window(self.keys, [_SLICE]) for span in (Span.BEFORE, Span.AFTER))
-        others = []
-        for name, run in columns.items():
-            column, nothing = values.schema[name], F.lit(None)
-            before = nothing if run.span is Span.AFTER else run.over(earlier, column)
-            after = run.over(later, column) if run.span in (Span.AFTER, Span.ALL) else nothing
-            others.append(run.merge(before, after).alias(name))
+        reach = {
+            Span.THROUGH: [earlier],
+            Span.BEFORE: [earlier],
+            Span.AFTER: [later],
+            Span.ALL: [earlier, later],
+        }
+        others = [
+            run.merge([run.over(side, values.schema[name]) for side in reach[run.span]]).alias(name)
+            for name, run in columns.items()
+        ]
         return totals.select(F.struct(*group).alias("_key"), F.struct(*others).alias("_others"))
 
 
+@dataclass(frozen=True)
+class _Cuts:
+    """Where the hot keys are cut: ``points`` has the sorted array ``_cuts`` for each ``_key``."""
+
+    keys: Sequence[str]
+    order: Sequence[str]
+    points: DataFrame
+    most_per_key: int
+
+    def joined_to(self, rows: DataFrame, how: str) -> DataFrame:
+        """Join the points of each row's key. A null in a key equals itself, as in a window."""
+        if not self.keys:
+            return rows.withColumn("_cuts", self.points.scalar())
+        return rows.join(F.broadcast(self.points), F.struct(*self.keys) == F.col("_key"), how)
+
+    def slice(self, rows: DataFrame, how: str) -> DataFrame:
+        """The rows that such a join keeps, each with the number of its slice."""
+        joined, position = self.joined_to(rows, how), F.struct(*self.order)
+        sliced = with_bucket(joined, _SLICE, position, "_cuts", self.most_per_key)
+        return sliced.drop("_key", "_cuts")
+
+
 def _rows_per_task(spark: SparkSession, total_rows: int, has_keys: bool) -> float:
     """The number of rows beyond which a key is hot. A global order is cut however short it is."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -201,10 +225,8 @@ def _rows_per_task(spark: SparkSession, total_rows: int, has_keys: bool) -> floa
     return max(total_rows / tasks, floor)
 
 
-def _cut_points(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str]
-) -> tuple[DataFrame | None, int]:
-    """The sorted ``_cuts`` of every hot key, and the greatest number of them; None without any.
+def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts | None:
+    """Sample the rows for the hot keys and their cut points; None if no key is hot.
 
     The points are fetched and handed back as constants, so that a task that is run again after a
     failure puts every row in the same slice.
@@ -212,7 +234,7 @@ def _cut_points(
     total_rows = rows.count()
     task_rows = _rows_per_task(rows.sparkSession, total_rows, bool(keys))
     if total_rows <= task_rows:
-        return None, 0
+        return None
     fraction = min(_SLICES_PER_TASK * _SAMPLES_PER_SLICE / task_rows, 1.0)
     stride = math.ceil(fraction * task_rows / _SLICES_PER_TASK)
     group = [F.struct(*keys).alias("_key")] if keys else []
@@ -226,9 +248,9 @@ def _cut_points(
     )
     fetched = cuts.toArrow()
     if fetched.num_rows == 0:
-        return None, 0
-    most_cuts = pc.max(pc.list_value_length(fetched["_cuts"])).as_py()
-    return rows.sparkSession.createDataFrame(fetched, cuts.schema), most_cuts
+        return None
+    points = rows.sparkSession.createDataFrame(fetched, cuts.schema)
+    return _Cuts(keys, order, points, pc.max(pc.list_value_length(fetched["_cuts"])).as_py())
 
 
 def with_rank(rows: DataFrame, name: str, score: str, tie_break: str) -> DataFrame:

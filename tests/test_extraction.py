@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from tallydesk.functions.text import WHITE_SPACE, is_blank
 from tallydesk.operators import extraction
 from tallydesk.operators.layouts import Layout, extract_confirmations
 from tallydesk.plans import extract
@@ -80,6 +81,12 @@ def test_what_a_layout_tolerates(spark):
     assert extracted[3].quantity is None
 
 
+def test_stripping_and_matching_agree_on_what_white_space_is(spark):
+    characters = lines_of(spark, *map(chr, range(0x3100)))
+    blank = values(characters.where(is_blank("line_text")), "line_text")
+    assert blank == sorted(WHITE_SPACE)
+
+
 def test_a_layout_needs_each_placeholder_once():
     assert Layout(4, FILL_LAYOUT + "{other}").is_usable
     assert not Layout(4, FILL_LAYOUT + "{ref}").is_usable
