@@ -19,10 +19,16 @@ MONTH = "trade_month"
 class _Plan(NamedTuple):
     """A merge that is ready to apply: the folder of its rows, and what they do to each month."""
 
+    merge_id: str
     rows: str
     replaced: list[str]
     extended: list[str]
 
+    @property
+    def months(self) -> list[str]:
+        """All months that the merge changes."""
+        return sorted(self.replaced + self.extended)
+
 
 class MonthlyTable:
     """A table in the usual ``trade_month=...`` layout, with one writer at a time.
@@ -103,23 +109,23 @@ class MonthlyTable:
         that loses a row is rewritten. One that only gains rows gets further files, unless
         ``compact`` asks to rewrite it too. A ``merge_id`` that was applied before is skipped.
         """
-        finished_now = self._finish_interrupted()
+        finished = self._finish_interrupted()
         if self.has_merged(merge_id):
-            return finished_now.get(merge_id, [])
+            return finished.months if finished and finished.merge_id == merge_id else []
         changes = materialize(self._changes(materialize(self._keyed(candidates)), precedence))
         months = changes.agg(F.collect_set(MONTH), F.collect_set("_old_month"))
         gaining, losing = map(set, months.first())
         replaced = losing | gaining if compact else losing
-        plan = _Plan(f"rows-{uuid4().hex}", sorted(replaced), sorted(gaining - replaced))
+        plan = _Plan(merge_id, f"rows-{uuid4().hex}", sorted(replaced), sorted(gaining - replaced))
 
         staging = f"{self._log}/{plan.rows}"
         kept = self._stored_in(plan.replaced).join(changes, "_key", "left_anti")
         kept.to(self.schema).unionByName(changes.to(self.schema)).write.parquet(staging)
-        storage.write_json(self.spark, f"{self._log}/{merge_id}.plan", plan._asdict())
-        changed = self._apply(merge_id, plan, is_retry=False)
+        storage.write_json(self.spark, f"{self._log}/latest.plan", plan._asdict())
+        self._apply(plan, is_retry=False)
         file_system, own_staging = storage.locate(self.spark, staging)
         file_system.delete(own_staging, True)
-        return changed
+        return plan.months
 
     def _keyed(self, rows: DataFrame) -> DataFrame:
         """Add the key as one value, under which a null part equals itself."""
@@ -141,8 +147,8 @@ class MonthlyTable:
         wins = F.col("_old_month").isNull() | (precedence < F.col("_old_precedence"))
         return candidates.join(rivals, "_key", "left").where(wins).drop("_old_precedence")
 
-    def _apply(self, merge_id: str, plan: _Plan, is_retry: bool) -> list[str]:
-        """Write a plan's rows to their months, record the merge as done and return the months."""
+    def _apply(self, plan: _Plan, is_retry: bool) -> None:
+        """Write a plan's rows to their months and record the merge as done."""
         rows = read_dataset(self.spark, f"{self._log}/{plan.rows}", self.schema)
         if plan.extended:
             added = self._keyed(rows.where(F.col(MONTH).isin(plan.extended)))
@@ -157,17 +163,13 @@ class MonthlyTable:
             for month in set(plan.replaced) - set(filled):
                 write_dataset(rows.drop(MONTH).limit(0), f"{self.path}/{MONTH}={month}")
         self.publish()
-        changed = sorted(plan.replaced + plan.extended)
-        storage.write_json(self.spark, f"{self._log}/{merge_id}.done", changed)
-        return changed
-
-    def _finish_interrupted(self) -> dict[str, list[str]]:
-        """Apply the merges that were planned but not completed; return the months of each."""
-        entries = set(storage.children(self.spark, self._log))
-        finished = {}
-        for entry in entries:
-            merge_id, _, kind = entry.rpartition(".")
-            if kind == "plan" and f"{merge_id}.done" not in entries:
-                if saved := storage.read_json(self.spark, f"{self._log}/{entry}"):
-                    finished[merge_id] = self._apply(merge_id, _Plan(**saved), is_retry=True)
-        return finished
+        storage.write_json(self.spark, f"{self._log}/{plan.merge_id}.done", plan.months)
+
+    def _finish_interrupted(self) -> _Plan | None:
+        """Apply and return the last merge that was planned, if it was not completed."""
+        saved = storage.read_json(self.spark, f"{self._log}/latest.plan")
+        if saved is None or self.has_merged(saved["merge_id"]):
+            return None
+        plan = _Plan(**saved)
+        self._apply(plan, is_retry=True)
+        return plan

@@ -1,6 +1,7 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallydesk.sources.scratch import scratch_scope
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_STARTING = Lock()
 
 
 class StreamJob(ABC):
@@ -51,15 +53,14 @@ class StreamJob(ABC):
             .foreachBatch(process_and_tidy)
             .trigger(**(trigger or {"processingTime": "0 seconds"}))
         )
-        if self._state_partitions is None:
-            return writer.start()
         # A query copies the session's settings when it starts, and lays its state out by them.
-        usual = self.spark.conf.get(_SHUFFLE_PARTITIONS)
-        self.spark.conf.set(_SHUFFLE_PARTITIONS, self._state_partitions)
-        try:
-            return writer.start()
-        finally:
-            self.spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+        with _STARTING:
+            usual = self.spark.conf.get(_SHUFFLE_PARTITIONS)
+            self.spark.conf.set(_SHUFFLE_PARTITIONS, self._state_partitions or usual)
+            try:
+                return writer.start()
+            finally:
+                self.spark.conf.set(_SHUFFLE_PARTITIONS, usual)
 
     def catch_up(self, inbox: str) -> None:
         """Process everything that has landed so far, then stop."""

@@ -4,8 +4,8 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from tallydesk.operators.ordered import HOT_KEY_ROWS_SETTING
 from tallydesk.session import session_builder
+from tests.support import tiny_hot_keys
 
 
 @pytest.fixture(scope="session")
@@ -35,7 +35,5 @@ def data_dir() -> str:
 
 @pytest.fixture
 def hot_keys(spark: SparkSession) -> Iterator[None]:
-    """Treat even a tiny key as hot if it dominates its table, so that it is cut into slices."""
-    spark.conf.set(HOT_KEY_ROWS_SETTING, "2")
-    yield
-    spark.conf.unset(HOT_KEY_ROWS_SETTING)
+    with tiny_hot_keys(spark):
+        yield

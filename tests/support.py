@@ -1,7 +1,8 @@
 """Helpers that the tests share: building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 from typing import Any
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallydesk.operators.ordered import HOT_KEY_ROWS_SETTING
 from tallydesk.schemas import BROKER_FEED, LEDGER_FEED
 from tallydesk.sources.tables import TABLE_SCHEMAS, table_path
 
@@ -21,6 +23,16 @@ Record = Mapping[str, Any]
 START = datetime(2025, 1, 1)
 
 
+@contextmanager
+def tiny_hot_keys(spark: SparkSession) -> Iterator[None]:
+    """Treat even a tiny key as hot if it dominates its table, so that it is cut into slices."""
+    spark.conf.set(HOT_KEY_ROWS_SETTING, "2")
+    try:
+        yield
+    finally:
+        spark.conf.unset(HOT_KEY_ROWS_SETTING)
+
+
 def day(days: float = 0, **more: float) -> datetime:
     """A moment, counted from the start of 2025."""
     return START + timedelta(days=days, **more)

@@ -1,5 +1,8 @@
 """Every query against its DuckDB statement: on sample tables, on awkward ones and on none."""
 
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from tallydesk.queries import (
@@ -23,7 +26,7 @@ from tallydesk.queries import (
     tax_sql,
 )
 from tests.awkward import awkward_tables
-from tests.support import assert_same_table, run_sql, write_tables
+from tests.support import assert_same_table, run_sql, tiny_hot_keys, write_tables
 
 STATED_IN_SQL = {
     feeds.extract_feeds_job: feeds_sql.NORMALIZED_TRADES,
@@ -123,6 +126,19 @@ ROWS_FROM_NOTHING = {
 }
 
 
+def run_selected(request, spark, tables) -> dict[Callable, Future]:
+    """Run the queries of all selected tests that use the requesting fixture, several at a time.
+
+    On tables this small, one query leaves most cores idle.
+    """
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {
+            query: pool.submit(lambda run: run(spark, tables).toArrow(), query)
+            for query in (test.callspec.params["query"] for test in reversed(tests))
+        }
+
+
 @pytest.fixture(scope="module")
 def awkward_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
@@ -133,23 +149,39 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="module")
+def on_sample(request, spark, data_dir):
+    return run_selected(request, spark, data_dir)
+
+
+@pytest.fixture(scope="module")
+def on_awkward(request, spark, awkward_dir):
+    with tiny_hot_keys(spark):
+        return run_selected(request, spark, awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def on_empty(request, spark, empty_dir):
+    return run_selected(request, spark, empty_dir)
+
+
 @pytest.mark.parametrize("query", STATED_IN_SQL)
-def test_sample_tables(spark, data_dir, query):
-    assert_same_table(query(spark, data_dir), run_sql(STATED_IN_SQL[query], data_dir))
+def test_sample_tables(on_sample, data_dir, query):
+    assert_same_table(on_sample[query].result(), run_sql(STATED_IN_SQL[query], data_dir))
 
 
 @pytest.mark.parametrize("query", STATED_IN_SQL)
-def test_awkward_tables(spark, awkward_dir, hot_keys, query):
+def test_awkward_tables(on_awkward, awkward_dir, query):
     expected = run_sql(STATED_IN_SQL[query], awkward_dir)
     assert expected.num_rows > 0
-    assert_same_table(query(spark, awkward_dir), expected)
+    assert_same_table(on_awkward[query].result(), expected)
 
 
 @pytest.mark.parametrize("query", STATED_IN_SQL)
-def test_empty_tables(spark, empty_dir, query):
-    assert_same_table(query(spark, empty_dir), run_sql(STATED_IN_SQL[query], empty_dir))
+def test_empty_tables(on_empty, empty_dir, query):
+    assert_same_table(on_empty[query].result(), run_sql(STATED_IN_SQL[query], empty_dir))
 
 
 @pytest.mark.parametrize("query", ROWS_FROM_NOTHING)
-def test_empty_tables_without_sql(spark, empty_dir, query):
-    assert len(query(spark, empty_dir).collect()) == ROWS_FROM_NOTHING[query]
+def test_empty_tables_without_sql(on_empty, query):
+    assert on_empty[query].result().num_rows == ROWS_FROM_NOTHING[query]

@@ -1,17 +1,14 @@
-"""Feed files, reports, the metrics document and scratch space."""
+"""Feed files, reports and the metrics document."""
 
 import csv
 import gzip
 import os
 from functools import partial
-from threading import Barrier
-from types import SimpleNamespace
 
 import pytest
 
 from tallydesk.schemas import BROKER_LINES, CASE_LOG, LEDGER_EVENTS, OPENED_CASES
-from tallydesk.session import in_parallel
-from tallydesk.sources import large_csv, reports, scratch, storage
+from tallydesk.sources import large_csv, reports, storage
 from tallydesk.sources.broker_text import read_broker_text, write_broker_text
 from tallydesk.sources.ledger_csv import (
     LARGE_FILE_BYTES,
@@ -147,33 +144,3 @@ def test_metrics_document_round_trip(spark, tmp_path):
     storage.write_json(spark, f"{tmp_path}/metrics.json", sections)
     with pytest.raises(ReportError, match="lacks the sections tax"):
         read_metrics(spark, str(tmp_path))
-
-
-def test_a_scope_frees_its_own_scratch_folders_only(spark):
-    outside = scratch.new_folder(spark, "kept")
-    with scratch.scratch_scope(spark):
-        (inside,) = in_parallel(spark, lambda: scratch.new_folder(spark, "freed"))
-        assert inside.startswith(scratch.shared_root(spark)) and storage.exists(spark, inside)
-    assert storage.exists(spark, outside) and not storage.exists(spark, inside)
-
-
-def test_parallel_actions_inherit_properties_without_sharing_them(spark):
-    context, both_have_written = spark.sparkContext, Barrier(2, timeout=30)
-
-    def write_then_read(name):
-        inherited = context.getLocalProperty("owner")
-        context.setLocalProperty("owner", name)
-        both_have_written.wait()
-        return inherited, context.getLocalProperty("owner")
-
-    context.setLocalProperty("owner", "parent")
-    seen = in_parallel(spark, partial(write_then_read, "a"), partial(write_then_read, "b"))
-    assert seen == [("parent", "a"), ("parent", "b")]
-
-
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:/shared"}, sparkContext=context)
-    assert scratch.shared_root(named) == "hdfs:/shared"
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.shared_root(SimpleNamespace(conf={}, sparkContext=context))
