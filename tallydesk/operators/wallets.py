@@ -1,23 +1,18 @@
 """The graph of on-chain transfers: clusters of linked wallets, and exposure to anomalies."""
 
-from collections.abc import Callable, Iterator
 from itertools import count
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydesk.functions.memo import memo_value
+from tallydesk.operators.components import component_leaders
 from tallydesk.operators.extraction import with_memo
-from tallydesk.operators.kernels import component_roots
 from tallydesk.operators.rows import stack
 from tallydesk.sources.scratch import materialize
 
 ADDRESS_PREFIX = "0x"
 
-# How many links a task contracts in memory at a time.
-_LINKS_PER_CHUNK = 500_000
 # Most trails end within this many hops. Shortcuts pay off only for those that go on.
 _PLAIN_HOPS = 8
 _MAX_DOUBLINGS = 4
@@ -35,80 +30,14 @@ def transfers(events: DataFrame) -> DataFrame:
 
 
 def wallet_clusters(transfers: DataFrame) -> DataFrame:
-    """Each wallet with the smallest address and the size of its connected component.
-
-    Randomized contraction (Boegeholz, Brand and Todor, 2020): every wallet merges into the
-    lowest-hashed wallet it is seen connected to, and the smaller graph is contracted again under
-    a new hash. That takes a logarithmic number of passes even for long chains. Links are spread
-    by both of their ends, so a hub's links never meet in one task.
-    """
-    links = materialize(_undirected(transfers, "sender", "receiver"))
-    levels = []
-    for seed in count():
-        leaders = materialize(_leaders(links, seed))
-        levels.append(leaders)
-        merged = _follow(_follow(links, "low", leaders), "high", leaders).where("low != high")
-        links = materialize(_undirected(merged, "low", "high"))
-        if links.isEmpty():
-            break
-    members = levels.pop()
-    for level in reversed(levels):
-        members = materialize(_follow(level, "leader", members))
+    """Each wallet with the smallest address and the size of its connected component."""
+    members = component_leaders(transfers, "sender", "receiver").withColumnRenamed("node", "wallet")
     clusters = members.groupBy("leader").agg(
         F.min("wallet").alias("cluster_id"), F.count("*").alias("cluster_size")
     )
     return members.join(materialize(clusters), "leader").drop("leader")
 
 
-def _undirected(pairs: DataFrame, one: str, other: str) -> DataFrame:
-    ends = [F.least(one, other).alias("low"), F.greatest(one, other).alias("high")]
-    return pairs.select(*ends).distinct()
-
-
-def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    """Replace the wallets in ``column`` by their leaders, where they have one."""
-    lookup = leaders.selectExpr(f"wallet AS {column}", "leader AS _next")
-    followed = rows.join(lookup, column, "left").withColumn(column, F.coalesce("_next", column))
-    return followed.select(*rows.columns)
-
-
-def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    """For each wallet, the lowest-hashed wallet that any one chunk of the links connects it to."""
-    hashes = {f"{end}_hash": F.xxhash64(F.lit(seed), end) for end in links.columns}
-    hashed = links.withColumns(hashes)
-    proposals = hashed.mapInPandas(_chunk_contraction(), "wallet string, leader string, hash long")
-    best = F.min(F.struct("hash", "leader"))["leader"]
-    return proposals.groupBy("wallet").agg(best.alias("leader"))
-
-
-def _chunk_contraction() -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """The task function of :func:`_leaders`, as a closure so that it is shipped by value."""
-
-    def contract(links: pd.DataFrame) -> pd.DataFrame:
-        hashes = np.concatenate([links["low_hash"], links["high_hash"]])
-        by_hash = np.argsort(hashes)
-        numbers, wallets = pd.factorize(np.concatenate([links["low"], links["high"]])[by_hash])
-        ends = np.empty_like(numbers)
-        ends[by_hash] = numbers
-        wallet_hashes = np.empty(len(wallets), dtype=np.int64)
-        wallet_hashes[ends] = hashes
-        root = component_roots(*np.split(ends, 2), len(wallets))
-        leaders = {"leader": wallets[root], "hash": wallet_hashes[root]}
-        return pd.DataFrame({"wallet": wallets, **leaders})
-
-    def contract_in_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        chunk = []
-        for batch in batches:
-            chunk.append(batch)
-            if sum(map(len, chunk)) >= _LINKS_PER_CHUNK:
-                yield contract(pd.concat(chunk))
-                chunk = []
-        if chunk:
-            yield contract(pd.concat(chunk))
-
-    return contract_in_chunks
-
-
 def exposure_hops(transfers: DataFrame) -> DataFrame:
     """The wallets downstream of an anomalous transfer, with their distance and nearest origin.
 

@@ -57,7 +57,9 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             file_system.delete(hadoop_path, True)
 
 
-def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, session: SparkSession | None = None, compression: str | None = None
+) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return a scan of it, in ``session`` if given.
 
     This cuts the lineage, and it shows the planner the result's true size: Spark broadcasts it in
@@ -65,5 +67,5 @@ def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFra
     """
     spark = session or rows.sparkSession
     folder = new_folder(spark, "step")
-    rows.write.mode("append").parquet(folder)
+    rows.write.mode("append").parquet(folder, compression=compression)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -5,7 +5,7 @@ from collections import defaultdict
 
 import pytest
 
-from tallydesk.operators import features, wallets
+from tallydesk.operators import components, features, wallets
 from tallydesk.schemas import BOOKED_TRADES, INT, TEXT, record
 from tests.support import day, frame, ledger_trade, values
 
@@ -90,7 +90,7 @@ def test_clusters_equal_a_search_when_no_task_sees_the_whole_graph(spark, graph,
             members = spread_from([wallet], neighbours)
             expected |= {member: (member, wallet, len(members)) for member in members}
 
-    monkeypatch.setattr(wallets, "_LINKS_PER_CHUNK", 100)
+    monkeypatch.setattr(components, "_LINKS_PER_CHUNK", 100)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "40")
     try:
         found = values(wallets.wallet_clusters(frame(spark, graph, TRANSFERS)))
