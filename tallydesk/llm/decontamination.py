@@ -6,7 +6,7 @@ the few words around it along, and each hit is extended over them word by word.
 result exact without shuffling a single document.
 """
 
-from dataclasses import dataclass
+from collections.abc import Sequence
 from functools import reduce
 
 import numpy as np
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallydesk.llm.batches import broadcast, chunked_udf, struct_of
+from tallydesk.llm.bitmap import Bitmap
 from tallydesk.llm.documents import document_key, keyed
 from tallydesk.llm.ragged import run_offsets
 from tallydesk.llm.words import Words, sliding_argmin, word_rule
@@ -27,21 +28,6 @@ _WORDS = word_rule((byte for byte in range(128) if not chr(byte).isalnum()), low
 _MARK = "struct<window: long, hash: long, position: long, lead: long, context: binary>"
 _WINNOWED = f"struct<n_words: long, marks: array<{_MARK}>>"
 _FILTER_BITS_PER_MARK = 2**12
-_MAX_FILTER_BITS = 2**28
-
-
-@dataclass(frozen=True)
-class _Wanted:
-    """The benchmark's window lengths, and a bitmap of its fingerprints' last bits.
-
-    The bitmap has at most 32 MiB. For a larger benchmark it only lets more through to the join.
-    """
-
-    windows: list[int]
-    bitmap: np.ndarray
-
-    def may_hold(self, hashes: np.ndarray) -> np.ndarray:
-        return (self.bitmap[(hashes >> 6) % len(self.bitmap)] >> (hashes & 63) & 1).astype(bool)
 
 
 def find_contamination(
@@ -99,14 +85,15 @@ def _winnow_and_join(
         raise ValueError("A window needs at least one word.")
 
     def winnow_items(texts: pa.Array) -> pa.Array:
-        return _winnow(texts, window, None)
+        return _winnow(texts, range(1, window + 1))
 
     winnowed_item = chunked_udf(winnow_items, _WINNOWED)("text")
     items = materialize(benchmark.select("item_id", F.inline(winnowed_item["marks"])))
-    wanted = broadcast(docs.sparkSession, _wanted(items))
+    windows = items.agg(F.collect_set("window")).first()[0] or [window]
+    wanted = broadcast(docs.sparkSession, Bitmap.of(items, F.col("hash"), _FILTER_BITS_PER_MARK))
 
     def winnow_documents(texts: pa.Array) -> pa.Array:
-        return _winnow(texts, window, wanted.value)
+        return _winnow(texts, windows, wanted.value)
 
     found = chunked_udf(winnow_documents, _WINNOWED)("text").alias("found")
     winnowed = materialize(docs.select(document_key(), found).select("key", "found.*"))
@@ -139,24 +126,11 @@ def _agreement(steps: range) -> Column:
     return reduce(differ_at, range(len(steps)), F.when(F.lit(False), 0)).otherwise(len(steps))
 
 
-def _wanted(items: DataFrame) -> _Wanted:
-    marks = dict(items.groupBy("window").count().collect())
-    size = min(max(sum(marks.values()), 1) * _FILTER_BITS_PER_MARK, _MAX_FILTER_BITS) // 64
-    filled = (
-        items.groupBy(F.pmod(F.shiftright("hash", 6), size).alias("place"))
-        .agg(F.expr("bit_or(shiftleft(1L, INT(hash & 63))) AS bits"))
-        .toArrow()
-    )
-    bitmap = np.zeros(size, dtype=np.int64)
-    bitmap[filled["place"].to_numpy()] = filled["bits"].to_numpy()
-    return _Wanted(sorted(marks), bitmap)
-
-
-def _winnow(texts: pa.Array, longest: int, wanted: _Wanted | None) -> pa.StructArray:
-    """Fingerprint items, each at its own window length, or documents at all ``wanted`` ones."""
+def _winnow(texts: pa.Array, windows: Sequence[int], wanted: Bitmap | None = None) -> pa.Array:
+    """The ``wanted`` fingerprints of documents at all lengths of ``windows``, or else all
+    fingerprints of items, each at the longest length that it has room for."""
     words = Words.split(texts, _WORDS)
-    own_windows = np.clip(words.counts, 1, longest)
-    windows = np.unique(own_windows).tolist() if wanted is None else wanted.windows or [longest]
+    own_windows = np.minimum(words.counts, max(windows))
     owners, marks = [], []
     for window in windows:
         gram = window // 2 + 1

@@ -1,8 +1,9 @@
 """Toxicity from character n-grams scaled by naive Bayes log-count ratios (Wang and Manning, 2012).
 
-Spark counts, over all labelled texts, in how many toxic and how many clean ones each n-gram occurs.
-A logistic regression on the n-grams' presence, each scaled by its log-count ratio, is then fitted
-on a bounded sample. Scoring is one pass over the corpus, without a shuffle.
+An n-gram's count in a text is damped and set against the text's length (Rennie et al., 2003), since
+a long clean text holds almost anything once. Spark adds these counts up over all toxic and all clean
+labelled texts. A logistic regression on the counts, each scaled by its log-count ratio, is then
+fitted on a bounded sample. Scoring is one pass over the corpus, without a shuffle.
 """
 
 from collections.abc import Callable, Iterator
@@ -14,12 +15,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydesk.llm.batches import broadcast, byte_slices, chunked_udf
+from tallydesk.llm.bitmap import Bitmap
 from tallydesk.llm.documents import bounded_sample, valid_text
 from tallydesk.llm.ngrams import folded_characters, ngram_buckets
 from tallydesk.llm.ragged import Ragged, run_offsets
 from tallydesk.sources.scratch import materialize
 
 _CHUNK_BYTES = 2**18
+_BITS_PER_LABEL = 64
+# A count is taken per so many characters, as if every text were half that much longer.
+_UNIT_LENGTH = 1_000
+# Counts are whole multiples of this, so that their sums are exact in any order.
+_COUNT_STEP = 2.0**-8
+_SUMS = ("clean", "toxic", "squares")
 
 
 @dataclass(frozen=True)
@@ -34,14 +42,29 @@ class ToxicitySettings:
     max_rows: int = 20_000
     max_bytes: int = 16 * 2**20
     ngram_sizes: tuple[int, ...] = (4, 5, 6, 7)
-    hash_bits: int = 22
+    hash_bits: int = 21
     max_features: int = 50_000
     min_z_score: float = 5.0
-    smoothing: float = 1.0
-    penalty: float = 10.0
+    smoothing: float = 0.5
+    penalty: float = 0.5
     iterations: int = 60
 
 
+@dataclass(frozen=True)
+class _Counts:
+    """A sparse matrix with a row per text: the ``columns`` of each row, and their ``amounts``."""
+
+    columns: Ragged
+    amounts: np.ndarray
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        return replace(self.columns, values=self.amounts * weights.take(self.columns.values)).sums()
+
+    def column_sums(self, row_weights: np.ndarray, width: int) -> np.ndarray:
+        weighted = self.amounts * np.repeat(row_weights, self.columns.lengths)
+        return np.bincount(self.columns.values, weighted, width)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """A weight for each of the hash ``buckets`` in use, with its log-count ratio folded in."""
@@ -51,16 +74,17 @@ class ToxicityModel:
     weights: np.ndarray
     bias: float
 
-    def features(self, texts: pa.Array) -> Ragged:
-        """For each text, the places in ``buckets`` of the n-grams that it holds."""
+    def features(self, texts: pa.Array) -> _Counts:
+        """The counts of each text, with a column for each of ``buckets``."""
         is_used = np.zeros(2**self.settings.hash_bits + 1, dtype=bool)
         is_used[self.buckets] = True
-        present = _present_buckets(texts, self.settings, is_used)
-        return replace(present, values=np.searchsorted(self.buckets, present.values))
+        counts = _count_ngrams(texts, self.settings, is_used)
+        places = np.searchsorted(self.buckets, counts.columns.values)
+        return replace(counts, columns=replace(counts.columns, values=places))
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """The chance that each text is toxic."""
-        return _sigmoid(_weigh(self.features(texts), self.weights) + self.bias)
+        return _sigmoid(self.features(texts).times(self.weights) + self.bias)
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -70,7 +94,10 @@ def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id")
     verdicts = materialize(known.agg(F.max("toxic").alias("toxic")))
-    return docs.select("doc_id", "text").join(verdicts, "doc_id").drop("doc_id")
+    # Most documents have no label. A bitmap of the labelled ids keeps them out of the shuffle.
+    id_hash = F.xxhash64(F.col("doc_id").cast("long"))
+    likely = Bitmap.of(verdicts, id_hash, _BITS_PER_LABEL).test(docs.sparkSession, id_hash)
+    return docs.where(likely).select("doc_id", "text").join(verdicts, "doc_id").drop("doc_id")
 
 
 def fit_toxicity_model(
@@ -96,14 +123,14 @@ def fit_toxicity_model(
     features = [model.features(sample.texts[part]) for part in _slices(sample.texts)]
     # The sample holds about as many rows of either label. Weights restore their true shares.
     row_weights = (totals / totals.sum() * len(toxic) / np.bincount(toxic))[toxic]
-    ends = np.cumsum([len(part) for part in features])[:-1]
+    ends = np.cumsum([len(part.columns) for part in features])[:-1]
 
     def loss_and_slope(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights, bias = point[:-1], point[-1]
-        logits = np.concatenate([_weigh(part, weights * ratios) for part in features]) + bias
+        logits = np.concatenate([part.times(weights * ratios) for part in features]) + bias
         errors = (_sigmoid(logits) - toxic) * row_weights
         slope = sum(
-            np.bincount(part.values, np.repeat(own, part.lengths), len(weights))
+            part.column_sums(own, len(weights))
             for part, own in zip(features, np.split(errors, ends), strict=True)
         )
         loss = row_weights @ (np.logaddexp(0, logits) - toxic * logits)
@@ -138,22 +165,21 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
 
 
-def _weigh(features: Ragged, weights: np.ndarray) -> np.ndarray:
-    return replace(features, values=weights.take(features.values)).sums()
-
-
-def _present_buckets(
+def _count_ngrams(
     texts: pa.Array, settings: ToxicitySettings, is_used: np.ndarray | None = None
-) -> Ragged:
-    """The distinct buckets of each text's n-grams, or those of them that are in use."""
+) -> _Counts:
+    """The damped counts of each text's n-grams by bucket, or those of the buckets in use."""
     bits = settings.hash_bits
     characters = folded_characters(texts, str.isalnum)
     buckets = ngram_buckets(characters, settings.ngram_sizes, bits)
     wanted = buckets < 2**bits if is_used is None else is_used.take(buckets)
     firsts = np.arange(len(texts) + 1, dtype=np.min_scalar_type(len(texts) << bits)) << bits
-    pairs = np.sort((buckets | np.repeat(firsts[:-1], characters.lengths))[wanted])
-    pairs = pairs[run_offsets(pairs)[:-1]]
-    return Ragged((pairs & 2**bits - 1).astype(np.intp), np.searchsorted(pairs, firsts))
+    cells = np.sort((buckets | np.repeat(firsts[:-1], characters.lengths))[wanted])
+    runs = run_offsets(cells)
+    cells = cells[runs[:-1]]
+    columns = Ragged((cells & 2**bits - 1).astype(np.intp), np.searchsorted(cells, firsts))
+    scale = np.repeat(_UNIT_LENGTH / (characters.lengths + _UNIT_LENGTH / 2), columns.lengths)
+    return _Counts(columns, np.rint(np.log(1 + np.diff(runs) * scale) / _COUNT_STEP) * _COUNT_STEP)
 
 
 def _log_count_ratios(
@@ -161,23 +187,27 @@ def _log_count_ratios(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The buckets that tell the labels apart, ascending, and their log-count ratios."""
 
-    def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, 2**settings.hash_bits), dtype=np.int64)
+    def add_up_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        *by_label, squares = sums = np.zeros((3, 2**settings.hash_bits))
         for batch in batches:
-            for label, own in enumerate(counts):
+            for label, own in enumerate(by_label):
                 texts = batch["text"].filter(batch["toxic"].to_numpy() == label)
                 for part in _slices(texts):
-                    np.add.at(own, _present_buckets(texts[part], settings).values, 1)
-        met = np.flatnonzero(counts.any(axis=0))
-        yield pa.record_batch({"bucket": met, "clean": counts[0, met], "toxic": counts[1, met]})
+                    counts = _count_ngrams(texts[part], settings)
+                    np.add.at(own, counts.columns.values, counts.amounts)
+                    np.add.at(squares, counts.columns.values, counts.amounts**2)
+        met = np.flatnonzero(squares)
+        yield pa.record_batch([met, *sums[:, met]], names=["bucket", *_SUMS])
 
     toxic, clean, all_rows = F.col("toxic"), F.col("clean"), clean_rows + toxic_rows
-    share = (toxic + clean) / (all_rows + 1)
-    error = F.sqrt(share * (1 - share) * (1 / toxic_rows + 1 / clean_rows))
+    variance = F.col("squares") / all_rows - ((toxic + clean) / all_rows) ** 2
+    error = F.sqrt((variance + _COUNT_STEP**2 / all_rows) * (1 / toxic_rows + 1 / clean_rows))
+    # Every task ends with a row per bucket, so there are no more tasks than cores.
     strongest = (
-        rows.mapInArrow(count_texts, "bucket long, clean long, toxic long")
+        rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+        .mapInArrow(add_up_counts, "bucket long, clean double, toxic double, squares double")
         .groupBy("bucket")
-        .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+        .agg(*(F.sum(name).alias(name) for name in _SUMS))
         .withColumn("z", F.abs(toxic / toxic_rows - clean / clean_rows) / error)
         .where(F.col("z") >= settings.min_z_score)
         .orderBy(F.desc("z"), "bucket")
