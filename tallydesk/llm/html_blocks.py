@@ -29,6 +29,7 @@ _FURNITURE_NAMES = set(
 # A class such as "has-sidebar" or "tag-social" describes the content and does not name furniture.
 _DESCRIBING_NAME = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 
 
@@ -64,8 +65,9 @@ class _Element(NamedTuple):
 def read_blocks(html: str) -> tuple[list[Block], list[Box]]:
     """The blocks of a page in order, and its boxes. Broken markup is read as far as it goes."""
     reader = _Reader()
-    # The standard parser gives up on an unknown marked section, which browsers read as a comment.
-    reader.feed(html.replace("<![", "<! ["))
+    # The standard parser gives up on an unknown marked section, which browsers read as a comment,
+    # and on a character number of thousands of digits.
+    reader.feed(_LONG_NUMBER.sub(r"&#\1", html.replace("<![", "<! [")))
     reader.close()
     reader.close_through("")
     return reader.blocks, [*reader.boxes, Box(0, len(reader.blocks), PLAIN)]
