@@ -27,16 +27,15 @@ _BITS_PER_LABEL = 64
 _UNIT_LENGTH = 1_000
 # Counts are whole multiples of this, so that their sums are exact in any order.
 _COUNT_STEP = 2.0**-8
-_SUMS = ("clean", "toxic", "squares")
 
 
 @dataclass(frozen=True)
 class ToxicitySettings:
     """The regression is fitted on at most ``max_rows`` labelled texts of ``max_bytes`` in all.
 
-    An n-gram is used if its link to the label is at least ``min_z_score`` standard errors strong,
-    and among the ``max_features`` strongest. ``smoothing`` is added to every count, and
-    ``penalty`` is the weight of the regression's L2 term.
+    An n-gram is used if the G statistic of its link to the label (Dunning, 1993) is at least
+    ``min_evidence`` and among the ``max_features`` highest. ``smoothing`` is added to every count,
+    and ``penalty`` is the weight of the regression's L2 term.
     """
 
     max_rows: int = 20_000
@@ -44,9 +43,9 @@ class ToxicitySettings:
     ngram_sizes: tuple[int, ...] = (4, 5, 6, 7)
     hash_bits: int = 21
     max_features: int = 50_000
-    min_z_score: float = 5.0
+    min_evidence: float = 10.83
     smoothing: float = 0.5
-    penalty: float = 0.5
+    penalty: float = 1.0
     iterations: int = 60
 
 
@@ -188,29 +187,30 @@ def _log_count_ratios(
     """The buckets that tell the labels apart, ascending, and their log-count ratios."""
 
     def add_up_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        *by_label, squares = sums = np.zeros((3, 2**settings.hash_bits))
+        sums = np.zeros((2, 2**settings.hash_bits))
         for batch in batches:
-            for label, own in enumerate(by_label):
+            for label, own in enumerate(sums):
                 texts = batch["text"].filter(batch["toxic"].to_numpy() == label)
                 for part in _slices(texts):
                     counts = _count_ngrams(texts[part], settings)
                     np.add.at(own, counts.columns.values, counts.amounts)
-                    np.add.at(squares, counts.columns.values, counts.amounts**2)
-        met = np.flatnonzero(squares)
-        yield pa.record_batch([met, *sums[:, met]], names=["bucket", *_SUMS])
-
-    toxic, clean, all_rows = F.col("toxic"), F.col("clean"), clean_rows + toxic_rows
-    variance = F.col("squares") / all_rows - ((toxic + clean) / all_rows) ** 2
-    error = F.sqrt((variance + _COUNT_STEP**2 / all_rows) * (1 / toxic_rows + 1 / clean_rows))
+        met = np.flatnonzero(sums.any(axis=0))
+        yield pa.record_batch({"bucket": met, "clean": sums[0, met], "toxic": sums[1, met]})
+
+    all_rows = clean_rows + toxic_rows
+    mean = (F.col("clean") + F.col("toxic")) / all_rows
+    evidence = 2 * sum(
+        F.when(F.col(label) > 0, F.col(label) * F.log(F.col(label) / (own * mean))).otherwise(0)
+        for label, own in {"clean": clean_rows, "toxic": toxic_rows}.items()
+    )
     # Every task ends with a row per bucket, so there are no more tasks than cores.
     strongest = (
         rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
-        .mapInArrow(add_up_counts, "bucket long, clean double, toxic double, squares double")
+        .mapInArrow(add_up_counts, "bucket long, clean double, toxic double")
         .groupBy("bucket")
-        .agg(*(F.sum(name).alias(name) for name in _SUMS))
-        .withColumn("z", F.abs(toxic / toxic_rows - clean / clean_rows) / error)
-        .where(F.col("z") >= settings.min_z_score)
-        .orderBy(F.desc("z"), "bucket")
+        .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+        .where(evidence >= settings.min_evidence)
+        .orderBy(evidence.desc(), "bucket")
         .limit(settings.max_features)
         .toArrow()
         .sort_by("bucket")
