@@ -27,6 +27,9 @@ _BITS_PER_LABEL = 64
 _UNIT_LENGTH = 1_000
 # Counts are whole multiples of this, so that their sums are exact in any order.
 _COUNT_STEP = 2.0**-8
+# Among millions of buckets, chance alone gives a G statistic of up to about this.
+_CHANCE_EVIDENCE = 30
+_ROWS_PER_COUNTING_TASK = 200_000
 
 
 @dataclass(frozen=True)
@@ -45,7 +48,7 @@ class ToxicitySettings:
     max_features: int = 50_000
     min_evidence: float = 10.83
     smoothing: float = 0.5
-    penalty: float = 1.0
+    penalty: float = 0.5
     iterations: int = 60
 
 
@@ -117,12 +120,14 @@ def fit_toxicity_model(
     if len(set(toxic)) < 2:
         return ToxicityModel(settings, np.zeros(0, dtype=int), np.zeros(0), prior)
 
-    buckets, ratios = _log_count_ratios(rows, *totals.tolist(), settings)
+    buckets, ratios, evidence = _log_count_ratios(rows, *totals.tolist(), settings)
     model = ToxicityModel(settings, buckets, ratios, prior)
     features = [model.features(sample.texts[part]) for part in _slices(sample.texts)]
     # The sample holds about as many rows of either label. Weights restore their true shares.
     row_weights = (totals / totals.sum() * len(toxic) / np.bincount(toxic))[toxic]
     ends = np.cumsum([len(part.columns) for part in features])[:-1]
+    # An n-gram that chance could explain has to pay more, or it would memorise wrong labels.
+    penalties = settings.penalty * (1 + _CHANCE_EVIDENCE / evidence) ** 2
 
     def loss_and_slope(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights, bias = point[:-1], point[-1]
@@ -134,8 +139,8 @@ def fit_toxicity_model(
         )
         loss = row_weights @ (np.logaddexp(0, logits) - toxic * logits)
         return (
-            loss + settings.penalty * (weights @ weights) / 2,
-            np.append(slope * ratios + settings.penalty * weights, errors.sum()),
+            loss + penalties @ weights**2 / 2,
+            np.append(slope * ratios + penalties * weights, errors.sum()),
         )
 
     best = _minimise(loss_and_slope, np.append(np.zeros(len(ratios)), prior), settings.iterations)
@@ -183,8 +188,8 @@ def _count_ngrams(
 
 def _log_count_ratios(
     rows: DataFrame, clean_rows: float, toxic_rows: float, settings: ToxicitySettings
-) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets that tell the labels apart, ascending, and their log-count ratios."""
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The buckets that tell the labels apart, ascending, with their ratios and G statistics."""
 
     def add_up_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((2, 2**settings.hash_bits))
@@ -203,23 +208,24 @@ def _log_count_ratios(
         F.when(F.col(label) > 0, F.col(label) * F.log(F.col(label) / (own * mean))).otherwise(0)
         for label, own in {"clean": clean_rows, "toxic": toxic_rows}.items()
     )
-    # Every task ends with a row per bucket, so there are no more tasks than cores.
+    # Every task ends with a row per bucket, so it is given enough texts to be worth that.
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     strongest = (
-        rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+        rows.coalesce(max(cores, int(all_rows) // _ROWS_PER_COUNTING_TASK))
         .mapInArrow(add_up_counts, "bucket long, clean double, toxic double")
         .groupBy("bucket")
         .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-        .where(evidence >= settings.min_evidence)
-        .orderBy(evidence.desc(), "bucket")
+        .withColumn("evidence", evidence)
+        .where(F.col("evidence") > settings.min_evidence)
+        .orderBy(F.desc("evidence"), "bucket")
         .limit(settings.max_features)
         .toArrow()
         .sort_by("bucket")
     )
     # Smoothing is shared out by the labels' sizes, so that it favours neither.
     floor = 2 * settings.smoothing / all_rows
-    in_toxic = strongest["toxic"].to_numpy() / toxic_rows + floor
-    in_clean = strongest["clean"].to_numpy() / clean_rows + floor
-    return strongest["bucket"].to_numpy(), np.log(in_toxic / in_clean)
+    bucket, clean, toxic, evidence = (column.to_numpy() for column in strongest.columns)
+    return bucket, np.log((toxic / toxic_rows + floor) / (clean / clean_rows + floor)), evidence
 
 
 def _minimise(

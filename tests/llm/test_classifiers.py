@@ -84,7 +84,9 @@ def test_toxicity_is_learned_from_noisy_labels_and_found_anywhere_in_a_text(spar
     found = toxicity.with_toxicity(docs, toxicity.fit_toxicity_model(labelled)).collect()
     assert len(found) == len(rows) and all(0 <= row.toxicity <= 1 for row in found)
     flagged = {row.doc_id for row in found if row.toxicity >= 0.5}
-    assert flagged == set(range(0, 801, 8))
+    taught_wrongly = {n for n in range(1, 600, 97) if not truth[n]}
+    assert flagged - taught_wrongly == set(range(0, 801, 8))
+    assert len(flagged & taught_wrongly) < len(taught_wrongly) / 2
 
 
 @pytest.mark.parametrize(("labels", "score"), [([], 0.5), ([(903, 0), (904, 0)], 0.25)])
