@@ -2,50 +2,66 @@
 
 The rules, per client and symbol:
 
-* A sale's replacement is the oldest buy inside its wash window that is still wholly unsold after
-  the sale. A buy that the sale itself draws on replaces nothing.
-* A lot's adjusted basis is its cost plus the losses carried into it. If it sells for less and its
-  sale has a replacement, the whole loss is deferred; otherwise the result is recognized. So a
-  carried loss can turn a gain into a loss, which is then deferred in its turn.
-* A deferred loss attaches to the oldest units of the replacement, that is, to its first lot. As in
-  the staging rules, the replacement's size does not matter, and holding periods stay as they are.
+* A unit's adjusted basis is its cost plus the loss carried into it. If it sells for less, its loss
+  moves to a replacement unit. So a carried loss can turn a gain into a loss, which moves on in turn.
+* Replacement units are those of the buys inside the sale's wash window that are still wholly unsold
+  after the sale. They are taken oldest first, one for one, and each is used only once. The loss of
+  a unit that finds none is recognized.
+* The losses that a buy receives are spread evenly over its units, and so come back in proportion as
+  those are sold. Holding periods stay as they are.
 
 Nothing gets lost: recognized gains equal the plain FIFO gains plus the losses that still rest in
 open lots.
+
+Which units are free depends on all earlier sales, so lots are walked in order. A large position is
+cut into slices that are walked side by side. A slice is walked again whenever what it inherits from
+the earlier ones has changed. Since a chain ends at its first gain, that soon comes to rest, and at
+the latest after as many passes as the position has slices.
 """
 
-from pyspark.sql import DataFrame
+from collections import deque
+from collections.abc import Callable, Iterator
+from decimal import Decimal, localcontext
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallydesk.operators.lots import POSITION, lot_ledger, valuation
-from tallydesk.operators.ordered import as_of_join
+from tallydesk.operators.ordered import OrderedRows, Span, as_of_join, running_sum
 from tallydesk.operators.rows import stack
 from tallydesk.operators.tax import STANDARD_RULES, TaxRules
-from tallydesk.schemas import LONG, MONEY, TEXT, record
+from tallydesk.schemas import DOUBLE, UNITS, record
 from tallydesk.sources.scratch import materialize
 
-# The loss that a buy's first lot passes on to ``target`` is max(floor, shift + what it still
-# awaits). ``awaited`` counts the lots it waits for, and ``source`` names the one if it is one.
-_LINKS = record(buy=TEXT, target=TEXT, floor=MONEY, shift=MONEY, awaited=LONG, source=TEXT)
+SLICE_LOTS = 500_000
 
+_SLICE = [*POSITION, "slice"]
+# A lot's ``loss`` per unit moves to the units from ``start`` to ``end`` of its position's axis.
+_WASH = record(start=UNITS, end=UNITS, loss=DOUBLE)
+# A loss below this share of the price is rounding noise, and must not use up replacement units.
+_NOISE = 1e-12
 
-def wash_sale_basis_chain(taxable: DataFrame, rules: TaxRules = STANDARD_RULES) -> DataFrame:
-    """Every sold or open lot, with the loss carried into it and the loss it defers."""
-    lots = materialize(_with_replacement(materialize(lot_ledger(taxable)), rules))
-    deferring = lots.where("target IS NOT NULL")
-    # Only a buy's first lot can receive a loss, so all other lots know at once what they defer.
-    direct = deferring.where("NOT is_first AND loss > 0").selectExpr("target", "loss AS amount")
-    first_lots = deferring.where("is_first").join(_received(direct), "buy_event_id", "left")
-    chained = _settle(
-        first_lots.selectExpr("buy_event_id AS buy", "target", "loss + nvl(received, 0) AS shift")
-    )
-    deferred = F.expr("IF(target IS NULL, 0, greatest(loss + carried, 0))").cast(MONEY)
-    received = _received(stack(direct, chained))
-    receiving = lots.where("is_first").join(received, "buy_event_id", "left")
+
+def wash_sale_basis_chain(
+    taxable: DataFrame, rules: TaxRules = STANDARD_RULES, slice_lots: int = SLICE_LOTS
+) -> DataFrame:
+    """Every sold or open lot, with the loss carried into it and the loss it defers.
+
+    ``washed_quantity`` is how much of it was replaced, starting at ``replacement_event_id``.
+    """
+    ledger = OrderedRows.of(materialize(lot_ledger(taxable)), POSITION, ["axis_start"])
+    numbered = ledger.with_running(slice=running_sum(F.lit(1), Span.BEFORE)).rows
+    lots = materialize(numbered.withColumn("slice", F.expr(f"slice DIV {slice_lots}")))
+    walked = _walk_until_settled(materialize(_with_replacement_range(lots, rules)))
+    washing = walked.where("wash IS NOT NULL")
+    buy = ["buy_start", "buy_event_id"]
+    replaced = as_of_join(washing, lots, POSITION, F.col("wash.start"), buy, "replacement")
     return (
-        stack(receiving, lots.where("NOT is_first"))
-        .withColumn("carried", F.expr("nvl(received, 0)"))
-        .withColumn("deferred", deferred)
+        stack(replaced, walked.where("wash IS NULL"))
+        .withColumns({**valuation(), "washed": F.expr("DOUBLE(nvl(wash.end - wash.start, 0))")})
+        .withColumn("carried", F.expr("carried * quantity"))
+        .withColumn("deferred", F.expr("nvl(wash.loss, 0) * washed"))
         .selectExpr(
             *POSITION,
             "buy_event_id",
@@ -55,88 +71,130 @@ def wash_sale_basis_chain(taxable: DataFrame, rules: TaxRules = STANDARD_RULES)
             "quantity",
             "proceeds_usd",
             "cost_basis_usd",
-            "DOUBLE(carried) AS carried_loss_usd",
-            "cost_basis_usd + DOUBLE(carried) AS adjusted_basis_usd",
-            "DOUBLE(deferred) AS deferred_loss_usd",
-            "DOUBLE(deferred - loss - carried) AS recognized_gain_usd",
-            "IF(deferred > 0, target, NULL) AS replacement_event_id",
+            "carried AS carried_loss_usd",
+            "cost_basis_usd + carried AS adjusted_basis_usd",
+            "washed AS washed_quantity",
+            "deferred AS deferred_loss_usd",
+            "IF(washed = quantity, 0, gain_loss_usd - carried + deferred) AS recognized_gain_usd",
+            "replacement.buy_event_id AS replacement_event_id",
         )
     )
 
 
-def _received(deferrals: DataFrame) -> DataFrame:
-    by_buy = deferrals.groupBy(F.col("target").alias("buy_event_id"))
-    return by_buy.agg(F.sum("amount").cast(MONEY).alias("received"))
-
-
-def _with_replacement(ledger: DataFrame, rules: TaxRules) -> DataFrame:
-    """Value the lots and add ``target``, the replacement of each lot's sale if it has one.
-
-    It is the later of two buys: the first that the sale leaves untouched, and the first that is
-    not older than the window.
-    """
-    buys = ledger.where("buy_axis_start IS NOT NULL")
-    sold, held = (ledger.where(f"sell_event_id IS {test}") for test in ("NOT NULL", "NULL"))
-    window, sold_at = F.lit(rules.wash_window), F.col("sell_date")
-    buy = ["buy_date", "buy_event_id"]
-    sold = as_of_join(
-        sold, buys, POSITION, F.col("sale_axis_end"), ["buy_axis_start", *buy], "unsold", "forward"
-    )
-    sold = as_of_join(materialize(sold), buys, POSITION, sold_at - window, buy, "recent", "forward")
-    replacement = F.greatest(F.col("unsold").dropFields("buy_axis_start"), "recent")
-    exists = F.expr("unsold IS NOT NULL AND recent IS NOT NULL")
-    in_window = exists & (replacement["buy_date"] <= sold_at + window)
-    sold = sold.withColumn("target", F.when(in_window, replacement["buy_event_id"]))
-    return (
-        stack(sold.drop("unsold", "recent"), held)
-        .withColumns({**valuation(), "is_first": F.col("buy_axis_start").isNotNull()})
-        .withColumn("loss", (-F.col("gain_loss_usd")).cast(MONEY))
+def _with_replacement_range(lots: DataFrame, rules: TaxRules) -> DataFrame:
+    """Add the stretch of the axis, from ``low`` to ``high``, that can replace each sold lot."""
+    sale = [*POSITION, "sell_event_id", "sell_date"]
+    sold = lots.where("sell_event_id IS NOT NULL")
+    sales = materialize(sold.groupBy(*sale).agg(F.max("buy_end").alias("drawn_to")))
+    buys = lots.where("axis_start = buy_start")
+    opens, closes = (F.col("sell_date") + F.lit(side * rules.wash_window) for side in (-1, 1))
+    sales = as_of_join(sales, buys, POSITION, opens, ["buy_date", "buy_start"], "oldest", "forward")
+    sales = as_of_join(materialize(sales), buys, POSITION, closes, ["buy_date", "buy_end"], "newest")
+    ranges = sales.where("oldest IS NOT NULL").selectExpr(
+        *sale, "greatest(drawn_to, oldest.buy_start) AS low", "newest.buy_end AS high"
     )
-
-
-def _settle(first_lots: DataFrame) -> DataFrame:
-    """The ``amount`` that each first lot finally passes on to its ``target``.
-
-    Losses only move to later buys, so the lots form trees, and an active trader's can be as deep
-    as the whole history. Tree contraction (Miller and Reif, 1985) settles them in a logarithmic
-    number of passes: a lot takes in what is settled, and skips over a lot that awaits only one.
+    return stack(sold.join(ranges, sale, "left"), lots.where("sell_event_id IS NULL"))
+
+
+def _walk_until_settled(lots: DataFrame) -> DataFrame:
+    """Add the loss ``carried`` into each unit of a lot, and the lot's ``wash`` if it has one."""
+    first_pass = materialize(_walk(lots.withColumn("wash", F.lit(None).cast(_WASH))))
+    later_lots = lots.where("slice > 0")
+    if later_lots.isEmpty():
+        return first_pass
+    extent = F.min("buy_start").alias("first"), F.max("buy_end").alias("last")
+    slices = materialize(later_lots.groupBy(*_SLICE).agg(*extent))
+    walked = materialize(first_pass.join(slices, list(POSITION), "left_semi"))
+    inherited = walked.select(*_SLICE, "wash").limit(0)
+    while True:
+        before, inherited = inherited, materialize(_inheritance(walked, slices))
+        differing = stack(before.exceptAll(inherited), inherited.exceptAll(before))
+        changed = materialize(differing.select(*_SLICE).distinct())
+        if changed.isEmpty():
+            return stack(walked, first_pass.join(slices, list(POSITION), "left_anti"))
+        again = _walk(stack(later_lots, inherited).join(changed, _SLICE, "left_semi"))
+        walked = materialize(stack(walked.join(changed, _SLICE, "left_anti"), again))
+
+
+def _inheritance(walked: DataFrame, slices: DataFrame) -> DataFrame:
+    """For each of ``slices``, the washes of earlier slices that reach its buys.
+
+    An empty wash also tells it how far those slices have used up the replacement units.
     """
-    # Any count above one makes a lot look up, in the first pass, what it really awaits.
-    links = materialize(first_lots.selectExpr("*", "0 AS floor", "2 AS awaited").to(_LINKS))
-    while not links.where("awaited > 0").isEmpty():
-        links = materialize(stack(links.where("awaited = 0"), _gather(links), _skip(links)))
-    return links.selectExpr("target", "greatest(floor, shift) AS amount")
-
-
-def _gather(links: DataFrame) -> DataFrame:
-    """Advance the lots that await several others, once at most one of those is unsettled."""
-    inflow = links.groupBy(F.col("target").alias("buy")).agg(
-        F.expr("sum(IF(awaited = 0, greatest(floor, shift), 0))").cast(MONEY).alias("settled"),
-        F.expr("count_if(awaited > 0) AS unsettled"),
-        F.expr("max(IF(awaited > 0, buy, NULL)) AS last_unsettled"),
+    washes = walked.where("wash IS NOT NULL").selectExpr(*POSITION, "slice AS giver", "wash")
+    givers = washes.groupBy(*POSITION, "giver").agg(
+        F.min("wash.start").alias("start"), F.max("wash.end").alias("end")
     )
-    gathered = links.where("awaited > 1").join(inflow, "buy", "left")
-    return gathered.selectExpr(
-        "buy",
-        "target",
-        "floor",
-        "shift + IF(unsettled <= 1, settled, 0) AS shift",
-        "nvl(unsettled, 0) AS awaited",
-        "last_unsettled AS source",
-    ).to(_LINKS)
-
-
-def _skip(links: DataFrame) -> DataFrame:
-    """Advance the lots that await one other, by substituting that lot's formula into their own."""
-    sources = links.where("awaited <= 1").selectExpr(
-        "buy AS source", "struct(floor, shift, awaited, source) AS up"
+    heirs = givers.join(slices, list(POSITION)).where("giver < slice AND start < last AND end > first")
+    reaching = washes.join(heirs, [*POSITION, "giver"]).where("wash.start < last AND wash.end > first")
+    used_to = F.max("end").over(Window.partitionBy(*POSITION).orderBy("slice"))
+    marks = (
+        stack(slices, givers.withColumn("slice", F.col("giver") + 1))
+        .withColumn("end", used_to)
+        .where("giver IS NULL AND end IS NOT NULL")
+        .withColumn("wash", F.expr("struct(end AS start, end, 0D AS loss)"))
     )
-    skipping = links.where("awaited = 1").join(sources, "source", "left")
-    return skipping.selectExpr(
-        "buy",
-        "target",
-        "greatest(floor, shift + up.floor) AS floor",
-        "shift + nvl(up.shift, 0) AS shift",
-        "nvl(up.awaited, awaited) AS awaited",
-        "IF(up IS NULL, source, up.source) AS source",
-    ).to(_LINKS)
+    return stack(reaching, marks).select(*_SLICE, "wash")
+
+
+def _walk(rows: DataFrame) -> DataFrame:
+    """Walk each slice: first its inherited washes, which have no lot, and then its lots."""
+    in_order = rows.repartition(*_SLICE).sortWithinPartitions(*_SLICE, "axis_start", "wash")
+    schema = record(rows.drop("wash").schema, carried=DOUBLE, wash=_WASH)
+    return in_order.mapInArrow(_walker(), schema).where("axis_start IS NOT NULL")
+
+
+def _walker() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The task function of :func:`_walk`, as a closure so that it is shipped by value."""
+    needed = [*_SLICE, "wash", "buy_start", "buy_end", "units", "low", "high"]
+    prices = ["buy_price_usd", "sell_price_usd"]
+
+    class Walk:
+        """The washes that await their buys, and how far the replacement units are used up."""
+
+        def __init__(self) -> None:
+            self.waiting: deque[dict] = deque()
+            self.used_to, self.buy_start, self.carried = Decimal(0), None, 0.0
+
+        def add(self, wash: dict) -> dict:
+            self.waiting.append(wash)
+            self.used_to = max(self.used_to, wash["end"])
+            return wash
+
+        def enter_buy(self, start: Decimal, end: Decimal) -> None:
+            received = 0.0
+            while self.waiting and (wash := self.waiting[0])["start"] < end:
+                overlap = min(wash["end"], end) - max(wash["start"], start)
+                received += wash["loss"] * max(float(overlap), 0)
+                if wash["end"] > end:
+                    break
+                self.waiting.popleft()
+            self.buy_start, self.carried = start, received / float(end - start)
+
+        def step(self, lot: dict) -> dict | None:
+            if lot["wash"]:
+                return self.add(lot["wash"])
+            if lot["buy_start"] != self.buy_start:
+                self.enter_buy(lot["buy_start"], lot["buy_end"])
+            if lot["low"] is None:
+                return None
+            loss = lot["buy_price_usd"] + self.carried - lot["sell_price_usd"]
+            start = max(self.used_to, lot["low"])
+            end = min(start + lot["units"], lot["high"])
+            is_wash = loss > _NOISE * lot["sell_price_usd"] and end > start
+            return self.add({"start": start, "end": end, "loss": loss}) if is_wash else None
+
+    def walk_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, walk = None, Walk()
+        for batch in batches:
+            carried, washes = [], []
+            with localcontext(prec=UNITS.precision + 1):
+                for lot in batch.select(needed + prices).to_pylist():
+                    if (own := [lot[name] for name in _SLICE]) != current:
+                        current, walk = own, Walk()
+                    washes.append(walk.step(lot))
+                    carried.append(walk.carried)
+            walked = batch.drop_columns("wash").append_column("carried", pa.array(carried))
+            yield walked.append_column("wash", pa.array(washes, batch["wash"].type))
+
+    return walk_slices

@@ -8,6 +8,8 @@ Running sums place the trades on the axis, and one sweep along it finds the over
 use :class:`OrderedRows`, so a single huge position is spread over the cluster as well.
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,10 +17,16 @@ from tallydesk.functions.times import whole_days_between
 from tallydesk.functions.trades import from_broker
 from tallydesk.operators.ordered import OrderedRows, Running, Span, running_max, running_sum
 from tallydesk.schemas import DOUBLE, FLAG, TEXT, TIME, UNITS, record
+from tallydesk.sources.scratch import materialize
 
 POSITION = ("client_id", "symbol")
 LONG_TERM_AFTER_DAYS = 365
 
+# A position's quantities have to add up to less than this to be matched as exact decimals.
+MAX_POSITION_QUANTITY = 1e24
+# No number of trades below this quantity can come near that limit.
+_LARGE_QUANTITY = 1e12
+
 # What matching needs to know of a trade. ``units`` is its quantity as an exact decimal.
 MOVEMENTS = record(
     client_id=TEXT,
@@ -30,18 +38,42 @@ MOVEMENTS = record(
     price_usd=DOUBLE,
 )
 
+_log = logging.getLogger(__name__)
 
-def taxable_trades(trades: DataFrame) -> DataFrame:
+
+def client_trades(trades: DataFrame) -> DataFrame:
     """The clients' broker trades, with ``is_buy`` and ``units``. Custody moves are not taxable."""
     owned = from_broker() & F.expr("client_id IS NOT NULL AND symbol IS NOT NULL")
     return trades.where(owned).withColumns(
         {
             "is_buy": F.expr("side <=> 'BUY'"),
-            "units": F.greatest(F.col("quantity").cast(UNITS), F.lit(0)),
+            "units": F.greatest(F.col("quantity").try_cast(UNITS), F.lit(0)),
         }
     )
 
 
+def oversized_positions(trades: DataFrame) -> DataFrame:
+    """The positions whose quantities are too large to match, each with its largest trade.
+
+    In practice that is a garbled number. Parquet's statistics rule one out without reading a row.
+    """
+    large = client_trades(trades).where(F.col("quantity") > _LARGE_QUANTITY)
+    sums = large.groupBy(*POSITION).agg(
+        F.sum("quantity").alias("sum"), F.max(F.struct("quantity", "event_id")).alias("largest")
+    )
+    return sums.where(F.col("sum") >= MAX_POSITION_QUANTITY).select(*POSITION, "largest.*")
+
+
+def taxable_trades(trades: DataFrame) -> DataFrame:
+    """The :func:`client_trades` of all but the :func:`oversized_positions`, which are logged."""
+    oversized = oversized_positions(trades)
+    if (example := oversized.first()) is None:
+        return client_trades(trades)
+    oversized = materialize(oversized)
+    _log.warning("%d positions are too large to match, such as %s.", oversized.count(), example)
+    return client_trades(trades).join(oversized, list(POSITION), "left_anti")
+
+
 def as_buys(pieces: DataFrame) -> DataFrame:
     """Turn pieces of the lot ledger back into buys, so that matching can resume from them."""
     buys = pieces.groupBy(
@@ -58,8 +90,9 @@ def _with_running_totals(taxable: DataFrame, **facts: Running) -> OrderedRows:
     bought, sold = F.expr("IF(is_buy, units, NULL)"), F.expr("IF(is_buy, NULL, units)")
     # The quantity dropped so far is the most by which sales have ever been ahead of buys.
     shortfall = F.expr("sold - bought")
+    needed = [name for name in (*MOVEMENTS.names, "quantity") if name in taxable.columns]
     return (
-        OrderedRows.of(taxable, POSITION, ["event_time", "event_id"])
+        OrderedRows.of(taxable.select(needed), POSITION, ["event_time", "event_id"])
         .with_running(bought=running_sum(bought), sold=running_sum(sold))
         .with_running(
             dropped=running_max(shortfall, Span.BEFORE),
@@ -102,7 +135,7 @@ def _sweep(taxable: DataFrame, *keep: str, **sale_facts: Running) -> DataFrame:
         _with_running_totals(taxable, **sale_facts)
         .reordered(spans, ["axis_start", "is_buy"])
         .with_running(
-            buy=running_max(F.when(F.col("is_buy"), F.struct(*trade))),
+            buy=running_max(F.when(F.col("is_buy"), F.struct(*trade, "axis_start"))),
             sale=running_max(F.when(~F.col("is_buy"), F.struct(*trade, *sale_facts))),
         )
     )
@@ -152,21 +185,21 @@ def realized_lots(
 def lot_ledger(taxable: DataFrame) -> DataFrame:
     """Cut every buy into the pieces that were sold and the piece that is still held.
 
-    Besides the columns of ``LOT_LEDGER``, the first piece of each buy has ``buy_axis_start``, and
-    each sold piece has ``sale_axis_end``: how far along the position's buys those trades lie.
+    Besides the columns of ``LOT_LEDGER`` a piece has ``axis_start``, where it begins on its
+    position's axis, and ``buy_start`` and ``buy_end``, where its whole buy lies.
     """
     pieces = """
         inline(array(
-            struct(overlap AS units, sale, IF(is_buy, axis_start, NULL) AS buy_axis_start),
-            struct(open_units AS units, NULL AS sale,
-                   IF(overlap <= 0, axis_start, NULL) AS buy_axis_start)
+            struct(overlap AS units, sale, axis_start),
+            struct(open_units AS units, NULL AS sale, buy.axis_end - open_units AS axis_start)
         ))
     """
+    whole_buy = ["buy.axis_start AS buy_start", "buy.axis_end AS buy_end"]
     return (
         _sweep(taxable, "open_units")
         .selectExpr(*POSITION, "buy", pieces)
         .where("units > 0")
-        .selectExpr(*_PIECE_COLUMNS, "units", "buy_axis_start", "sale.axis_end AS sale_axis_end")
+        .selectExpr(*_PIECE_COLUMNS, "units", "axis_start", *whole_buy)
     )
 
 

@@ -8,19 +8,8 @@ from tallydesk.functions.times import month_key, month_start
 from tallydesk.functions.trades import from_ledger
 from tallydesk.operators.lots import POSITION, lot_ledger, taxable_trades, valuation
 from tallydesk.operators.rows import stack
-from tallydesk.schemas import DOUBLE, LONG, MONEY, TEXT, UNITS, record
 from tallydesk.sources.scratch import materialize
 
-POSITION_TOTALS = record(
-    client_id=TEXT,
-    symbol=TEXT,
-    trade_count=LONG,
-    lot_count=LONG,
-    realized_gain_usd=MONEY,
-    open_quantity=UNITS,
-    open_cost_basis_usd=DOUBLE,
-)
-
 
 def lot_entries(ledger: DataFrame) -> DataFrame:
     """What each piece of the lot ledger contributes to its position's totals."""
@@ -28,7 +17,7 @@ def lot_entries(ledger: DataFrame) -> DataFrame:
     return ledger.select(
         *POSITION,
         (~is_held).cast("long").alias("lot_count"),
-        value["gain_loss_usd"].cast(MONEY).alias("realized_gain_usd"),
+        value["gain_loss_usd"].alias("realized_gain_usd"),
         F.when(is_held, F.col("units")).alias("open_quantity"),
         F.when(is_held, value["cost_basis_usd"]).alias("open_cost_basis_usd"),
     )

@@ -8,7 +8,7 @@ and no loss offsets a gain. ``basis_chain`` shows where deferred losses would go
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallydesk.functions.numbers import total
@@ -84,8 +84,8 @@ def yearly_staging_totals(lots: DataFrame) -> DataFrame:
 def netted_tax_years(lots: DataFrame, rules: TaxRules = STANDARD_RULES) -> DataFrame:
     """Each client's yearly tax if losses did offset gains, beside the staged estimate.
 
-    Losses offset gains across symbols, short-term gains first, and what is left carries forward.
-    The loss carried out of a year is how far the client's running result lies below its peak.
+    Losses offset gains across symbols, first those of their own term and then those of the other.
+    What is left carries forward and keeps its term.
     """
     is_long = F.col("holding_period") == "long_term"
     gain = F.col("adjusted_gain_usd")
@@ -94,18 +94,28 @@ def netted_tax_years(lots: DataFrame, rules: TaxRules = STANDARD_RULES) -> DataF
         total(F.when(is_long, gain)).alias("long_term_gain_usd"),
         F.sum("est_tax_liability_usd").alias("staged_tax_usd"),
     )
-    by_year = Window.partitionBy("client_id").orderBy("tax_year")
-    result = F.sum(F.expr("short_term_gain_usd + long_term_gain_usd")).over(by_year)
-    earlier_peak = F.max("result").over(by_year.rowsBetween(Window.unboundedPreceding, -1))
-    taxed = F.expr("greatest(above_peak, 0)")
-    taxed_long = F.least(taxed, F.expr("greatest(long_term_gain_usd, 0)"))
-    netted = taxed_long * rules.long_term_rate + (taxed - taxed_long) * rules.short_term_rate
+    # A client has one row per year, so their whole history is a short array.
+    history = F.sort_array(F.collect_list(F.struct(*years.columns)))
+
+    def net(before: Column, year: Column) -> Column:
+        short = year.short_term_gain_usd + F.least(before.short, F.lit(0.0))
+        long = year.long_term_gain_usd + F.least(before.long, F.lit(0.0))
+        offset = F.when(short * long < 0, F.least(F.abs(short), F.abs(long))).otherwise(0.0)
+        terms = {"short": short - F.sign(short) * offset, "long": long - F.sign(long) * offset}
+        return F.struct(*(value.alias(name) for name, value in terms.items()))
+
+    so_far = F.slice("history", 1, F.col("place") + 1)
     return (
-        years.withColumn("result", result)
-        .withColumn("above_peak", F.col("result") - F.greatest(earlier_peak, F.lit(0)))
-        .withColumn("netted_tax_usd", netted)
-        .withColumn("loss_carried_forward_usd", F.expr("greatest(0 - above_peak, 0)"))
-        .drop("result", "above_peak")
+        years.groupBy("client_id")
+        .agg(history.alias("history"))
+        .select("history", F.posexplode("history").alias("place", "year"))
+        .withColumn("net", F.aggregate(so_far, F.expr("struct(0D AS short, 0D AS long)"), net))
+        .selectExpr(
+            "year.*",
+            f"""greatest(net.short, 0) * {rules.short_term_rate}D
+                + greatest(net.long, 0) * {rules.long_term_rate}D AS netted_tax_usd""",
+            "0 - least(net.short, 0) - least(net.long, 0) AS loss_carried_forward_usd",
+        )
     )
 
 

@@ -1,4 +1,7 @@
-"""Tax jobs: staging the whole history, closing year by year, and correcting for late trades."""
+"""Tax jobs: staging the whole history, closing year by year, and correcting for late trades.
+
+Each job also writes ``tax_exceptions``, the positions that it set aside as too large to match.
+"""
 
 from datetime import MAXYEAR
 
@@ -7,7 +10,14 @@ from pyspark.sql import functions as F
 
 from tallydesk.functions.trades import missed_its_month
 from tallydesk.operators import positions, tax
-from tallydesk.operators.lots import MOVEMENTS, POSITION, as_buys, lot_ledger, taxable_trades
+from tallydesk.operators.lots import (
+    MOVEMENTS,
+    POSITION,
+    as_buys,
+    lot_ledger,
+    oversized_positions,
+    taxable_trades,
+)
 from tallydesk.operators.rows import figures
 from tallydesk.operators.tax import STANDARD_RULES, TaxRules
 from tallydesk.plans.job import Figures, batch_job
@@ -47,6 +57,11 @@ CORRECTION = record(
 _AS_FIRST_STAGED, _CORRECTED = 0, 1
 
 
+def _report_exceptions(spark: SparkSession, trades: str, output: str) -> Figures:
+    reports.TAX_EXCEPTIONS.write(oversized_positions(read_trades(spark, trades)), output)
+    return {"positions_set_aside": reports.TAX_EXCEPTIONS.read(spark, output).count()}
+
+
 @batch_job
 def stage_tax(
     spark: SparkSession, trades: str, output: str, rules: TaxRules = STANDARD_RULES
@@ -56,13 +71,14 @@ def stage_tax(
     Writes ``realized_lots``, with unadjusted gains, and ``tax_staging``.
     """
     lots = materialize(tax.taxed_lots(taxable_trades(read_trades(spark, trades)), rules))
-    summary, *_ = in_parallel(
+    summary, exceptions, *_ = in_parallel(
         spark,
         lambda: figures(tax.tax_summary(lots)),
+        lambda: _report_exceptions(spark, trades, output),
         lambda: reports.LOT_DETAIL.write(lots, output),
         lambda: reports.TAX_STAGING.write(tax.staging_totals(lots), output),
     )
-    return summary
+    return summary | exceptions
 
 
 @batch_job
@@ -75,7 +91,8 @@ def stage_tax_years(
     """
     lots = tax.taxed_lots(taxable_trades(read_trades(spark, trades)), rules)
     reports.YEARLY_TAX_STAGING.write(tax.yearly_staging_totals(lots), output)
-    return {"years": sorted(map(int, reports.YEARLY_TAX_STAGING.splits(spark, output)))}
+    years = sorted(map(int, reports.YEARLY_TAX_STAGING.splits(spark, output)))
+    return {"years": years, **_report_exceptions(spark, trades, output)}
 
 
 class TaxBooks:
@@ -106,7 +123,7 @@ def close_tax_years(
     for year in years:
         with scratch_scope(spark):
             _close_year(spark, books, due.where(F.col("year") == year).drop("year"), year)
-    return {"years_closed": years}
+    return {"years_closed": years, **_report_exceptions(spark, trades, output)}
 
 
 def _close_year(spark: SparkSession, books: TaxBooks, traded: DataFrame, year: int) -> None:
@@ -137,7 +154,7 @@ def stage_on_time_trades(
     on_time = taxable_trades(read_trades(spark, trades)).where(~missed_its_month())
     totals = tax.staging_totals(tax.taxed_lots(on_time, rules))
     staged = correctable_staging(spark, output).upsert(totals, _AS_FIRST_STAGED)
-    return {"rows_staged": staged.count()}
+    return {"rows_staged": staged.count(), **_report_exceptions(spark, trades, output)}
 
 
 @batch_job
@@ -176,4 +193,4 @@ def correct_late_trades(
         lambda: staging.upsert(after, _CORRECTED, replacing=before),
         lambda: write_dataset(changes.to(CORRECTION), f"{output}/{CORRECTIONS}"),
     )
-    return {"positions_corrected": corrected}
+    return {"positions_corrected": corrected, **_report_exceptions(spark, trades, output)}

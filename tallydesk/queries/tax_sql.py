@@ -116,24 +116,25 @@ years AS (
     SELECT year(sell_date)::INT AS tax_year, client_id,
            sum(IF(holding_days <= 365, adjusted_gain_usd, 0)) AS short_term_gain_usd,
            sum(IF(holding_days > 365, adjusted_gain_usd, 0)) AS long_term_gain_usd,
-           sum(est_tax_liability_usd) AS staged_tax_usd, sum(adjusted_gain_usd) AS gain,
+           sum(est_tax_liability_usd) AS staged_tax_usd,
            row_number() OVER (PARTITION BY client_id ORDER BY tax_year) AS n
     FROM taxed GROUP BY 1, 2
 ),
-carried(client_id, n, brought) AS (
-    SELECT client_id, n, 0::DOUBLE FROM years WHERE n = 1
+netted(client_id, n, short_net, long_net) AS (
+    SELECT DISTINCT client_id, 0::BIGINT, 0::DOUBLE, 0::DOUBLE FROM years
     UNION ALL
-    SELECT client_id, n + 1, greatest(brought - gain, 0)
-    FROM carried JOIN years USING (client_id, n)
+    SELECT client_id, n, IF(s * l >= 0, s, IF(abs(s) > abs(l), s + l, 0)),
+           IF(s * l >= 0, l, IF(abs(l) > abs(s), s + l, 0))
+    FROM (
+        SELECT y.client_id, y.n, short_term_gain_usd + least(short_net, 0) AS s,
+               long_term_gain_usd + least(long_net, 0) AS l
+        FROM netted p JOIN years y ON y.client_id = p.client_id AND y.n = p.n + 1
+    )
 )
-SELECT * EXCLUDE (gain, n, brought, taxable_gain),
-       0.32 * taxable_gain - 0.14 * least(taxable_gain, greatest(long_term_gain_usd, 0))
-           AS netted_tax_usd,
-       greatest(brought - gain, 0) AS loss_carried_forward_usd
-FROM (
-    SELECT *, greatest(gain - brought, 0) AS taxable_gain
-    FROM years JOIN carried USING (client_id, n)
-)"""
+SELECT * EXCLUDE (n, short_net, long_net),
+       0.32 * greatest(short_net, 0) + 0.18 * greatest(long_net, 0) AS netted_tax_usd,
+       greatest(-short_net, 0) + greatest(-long_net, 0) AS loss_carried_forward_usd
+FROM years JOIN netted USING (client_id, n)"""
 
 OPEN_LOTS = f"""
 WITH {BOOKED_LOT_STEPS}

@@ -37,8 +37,11 @@ LEDGER_EVENTS = record(
     memo_json=TEXT,
     known_anomaly=INT,
 )
+# The column in which a scan of the ledger's files keeps the whole text of a malformed record.
+RAW_RECORD = "raw_record"
 
 BROKER_LINES = record(file_id=LONG, line_no=LONG, line_text=TEXT)
+BROKER_FILES = record(file_id=LONG, path=TEXT, digest=LONG)
 
 CONFIRMATIONS = record(
     file_id=LONG,
@@ -165,6 +168,8 @@ TAX_STAGING = record(
     lot_count=LONG,
 )
 
+TAX_EXCEPTIONS = record(client_id=TEXT, symbol=TEXT, event_id=TEXT, quantity=DOUBLE)
+
 # One row per piece of a buy. The three ``sell_`` columns are null while the piece is held.
 LOT_LEDGER = record(
     client_id=TEXT,

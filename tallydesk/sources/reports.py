@@ -8,16 +8,25 @@ from pyspark.sql.types import StructType
 from tallydesk import schemas
 from tallydesk.sources import storage
 from tallydesk.sources.csv_dialect import READ_OPTIONS, WRITE_OPTIONS
+from tallydesk.sources.tables import empty_dataset
 
 # Null is written as an empty cell and empty text as "". Spark reads both as null unless its null
 # marker is set to something that no cell holds.
 _UNUSED_NULL_MARKER = "\x00null\x00"
+_WITHDRAWN = "_WITHDRAWN"
 
 
 class ReportError(Exception):
     """A saved report is missing, unfinished or of another layout."""
 
 
+def withdraw(spark: SparkSession, path: str) -> None:
+    """Empty the report at ``path``, if there is one, and let it count as missing."""
+    if storage.exists(spark, path):
+        empty_dataset(spark, path)
+        storage.write_json(spark, f"{path}/{_WITHDRAWN}", "Its inputs have been replaced.")
+
+
 @dataclass(frozen=True)
 class Report:
     """A kind of report: its folder name inside an output folder, and its columns.
@@ -43,7 +52,7 @@ class Report:
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """Read the report back, or raise :class:`ReportError` at once if it is unfit for use."""
         path = self.path(folder)
-        if not storage.is_committed(spark, path):
+        if not storage.is_committed(spark, path) or storage.exists(spark, f"{path}/{_WITHDRAWN}"):
             raise ReportError(f"Report {self.name} is missing or unfinished in {folder}.")
         self._check_header(spark, path)
         reader = spark.read.schema(self.schema).options(**READ_OPTIONS)
@@ -68,6 +77,7 @@ class Report:
 VARIANCE = Report("flash_variance", schemas.VARIANCE_REPORT)
 LOT_DETAIL = Report("realized_lots", schemas.LOT_DETAIL)
 TAX_STAGING = Report("tax_staging", schemas.TAX_STAGING)
+TAX_EXCEPTIONS = Report("tax_exceptions", schemas.TAX_EXCEPTIONS)
 YEARLY_TAX_STAGING = Report(
     "tax_staging_by_year",
     StructType([*schemas.record(tax_year=schemas.INT), *schemas.TAX_STAGING]),

@@ -6,6 +6,7 @@ from urllib.parse import unquote
 import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tallydesk import schemas
@@ -89,6 +90,12 @@ def write_dataset(rows: DataFrame, path: str) -> None:
     rows.write.mode("overwrite").parquet(path)
 
 
+def empty_dataset(spark: SparkSession, path: str) -> None:
+    """Replace a dataset's content by nothing. A partitioned write of no rows makes no file."""
+    nothing = spark.range(0).selectExpr("id", "id AS part").write.partitionBy("part")
+    nothing.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
+
+
 def read_trades(spark: SparkSession, location: str) -> DataFrame:
     """Clean trades, from the published transactions table or any other booked history."""
     return read_input(spark, location, schemas.BOOKED_TRADES)
@@ -112,6 +119,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_dataset(spark, table_path(data_dir, name), TABLE_SCHEMAS[name])
 
 
-def stream_dataset(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
+def stream_dataset(reader: DataStreamReader, inbox: str, schema: StructType) -> DataFrame:
     """The Parquet files that land anywhere under ``inbox``, as a stream."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(inbox)
+    return reader.schema(schema).option("recursiveFileLookup", True).parquet(inbox)

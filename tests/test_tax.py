@@ -133,23 +133,65 @@ def chain_one_sale_at_a_time(trades) -> dict[tuple, tuple]:
     """The loss carried into each lot and the loss that it defers, by buy and sale."""
     window, result = timedelta(days=30), {}
     for position in by_position(trades):
-        unsold = [trade for trade in position if trade["side"] == "BUY" and trade["left"]]
-        buys, waiting = list(unsold), defaultdict(float)
+        buys = [trade for trade in position if trade["side"] == "BUY" and trade["left"]]
+        for buy in buys:
+            buy |= {"size": float(buy["left"]), "free": buy["left"], "per_unit": 0.0}
         for sale, taken in match_with_a_queue(position):
-            unsold = [buy for buy in unsold if all(buy is not used for used, _ in taken)]
-            near = (buy for buy in unsold if abs(buy["event_time"] - sale["event_time"]) <= window)
-            replacement = next(near, None)
+            for buy, _ in taken:
+                buy["free"] = 0
+            near = [buy for buy in buys if abs(buy["event_time"] - sale["event_time"]) <= window]
             for buy, quantity in taken:
-                carried = waiting.pop(buy["event_id"], 0)
-                loss = quantity * (buy["price_usd"] - sale["price_usd"]) + carried
-                deferred = max(loss, 0) if replacement else 0
-                if replacement:
-                    waiting[replacement["event_id"]] += deferred
-                result[buy["event_id"], sale["event_id"]] = (carried, deferred)
-        result |= {(b["event_id"], None): (waiting[b["event_id"]], 0) for b in buys if b["left"]}
+                loss = buy["price_usd"] + buy["per_unit"] - sale["price_usd"]
+                unreplaced, deferred = round(Decimal(str(quantity)), 9) * (loss > 1e-9), 0.0
+                for other in near:
+                    replaced = min(unreplaced, other["free"])
+                    unreplaced, other["free"] = unreplaced - replaced, other["free"] - replaced
+                    other["per_unit"] += loss * float(replaced) / other["size"]
+                    deferred += loss * float(replaced)
+                result[buy["event_id"], sale["event_id"]] = (quantity * buy["per_unit"], deferred)
+        for buy in (buy for buy in buys if buy["left"]):
+            result[buy["event_id"], None] = (float(buy["left"]) * buy["per_unit"], 0)
     return result
 
 
+# The trades, and their lots in order as (quantity, adjusted basis, deferred loss, recognized gain).
+CHAINS = {
+    "one of the replacements is sold": (
+        "B 100@100 d0; S 100@50 d40; B 100@50 d50; S 1@50 d200",
+        [(100, 10_000, 5_000, 0), (1, 100, 0, -50), (99, 9_900, 0, None)],
+    ),
+    "two repurchases share the loss": (
+        "B 1000@100 d0; S 1000@50 d40; B 1@50 d41; B 999@50 d42",
+        [(1_000, 100_000, 50_000, 0), (1, 100, 0, None), (999, 99_900, 0, None)],
+    ),
+    "partial repurchase": (
+        "B 100@100 d0; S 100@50 d40; B 30@60 d50",
+        [(100, 10_000, 1_500, -3_500), (30, 3_300, 0, None)],
+    ),
+    "a replacement serves once": (
+        "B 20@100 d0; S 10@90 d40; S 10@80 d41; B 15@70 d50",
+        [(10, 1_000, 100, 0), (10, 1_000, 100, -100), (15, 1_250, 0, None)],
+    ),
+    "a later sale in one piece": (
+        "B 10@100 d0; S 10@50 d40; B 20@50 d50; S 20@80 d200",
+        [(10, 1_000, 500, 0), (20, 1_500, 0, 100)],
+    ),
+    "the same sale in two": (
+        "B 10@100 d0; S 10@50 d40; B 20@50 d50; S 4@80 d200; S 16@80 d200",
+        [(10, 1_000, 500, 0), (4, 300, 0, 20), (16, 1_200, 0, 80)],
+    ),
+}
+
+
+def test_losses_move_to_their_replacements_share_for_share(spark):
+    trades = [trade for name, (text, _) in CHAINS.items() for trade in story(text, client_id=name)]
+    chain, found = wash_sale_basis_chain(taxable(spark, trades)).fillna("held"), defaultdict(list)
+    for lot in chain.orderBy("buy_event_id", "sell_event_id").collect():
+        amounts = lot.adjusted_basis_usd, lot.deferred_loss_usd, lot.recognized_gain_usd
+        found[lot.client_id].append((lot.quantity, *amounts))
+    assert found == {name: expected for name, (_, expected) in CHAINS.items()}
+
+
 def test_a_carried_loss_turns_a_gain_into_a_loss_that_is_deferred_again(spark):
     trades = story("B 1@100 d0; S 1@70 d40; B 1@70 d50; S 1@80 d100; B 1@80 d110; S 1@130 d200")
     chain = wash_sale_basis_chain(taxable(spark, trades))
@@ -166,7 +208,7 @@ def test_basis_chains_of_any_length_equal_a_walk_through_the_sales(spark, hot_ke
     turns = [f"B 1@100 d{n}; S 1@{rng.choice([97, 99, 103])} d{n}" for n in range(700)]
     trades = story(";".join(turns), client_id="CL-9") + client_trades(rng, 900)
     expected = chain_one_sale_at_a_time(trades)
-    found = wash_sale_basis_chain(taxable(spark, trades)).collect()
+    found = wash_sale_basis_chain(taxable(spark, trades), slice_lots=150).collect()
     assert len(found) == len(expected) and max(lot.carried_loss_usd for lot in found) > 100
     for lot in found:
         wanted = expected[lot.buy_event_id, lot.sell_event_id]
@@ -178,6 +220,38 @@ def test_basis_chains_of_any_length_equal_a_walk_through_the_sales(spark, hot_ke
     assert sum(lot.recognized_gain_usd for lot in sold) == pytest.approx(plain_gain + resting)
 
 
+def test_a_carried_loss_keeps_its_term(spark):
+    # A loss of 100 in 2026, then gains of 100 in each term in 2028.
+    gains = "B 1@100 d500; S 1@200 d1100; B 1@100 d1110; S 1@200 d1150"
+    trades = story(f"B 1@200 d0; S 1@100 d400; {gains}", client_id="long")
+    trades += story(f"B 1@200 d300; S 1@100 d400; {gains}", client_id="short")
+    trades += story(f"B 1@250 d0; S 1@100 d400; {gains}", client_id="larger")
+    years = tax.netted_tax_years(tax.taxed_lots(taxable(spark, trades)))
+    assert values(years, "tax_year", "client_id", "netted_tax_usd", "loss_carried_forward_usd") == [
+        (2026, "larger", 0, 150),
+        (2026, "long", 0, 100),
+        (2026, "short", 0, 100),
+        (2028, "larger", 16, 0),
+        (2028, "long", 32, 0),
+        (2028, "short", 18, 0),
+    ]
+
+
+def test_a_position_too_large_to_match_is_reported_and_the_others_are_unchanged(spark, tmp_path):
+    usual = story("B 10@100 d0; S 4@150 d31")
+    garbled = story("B 5@1 d0; B 1e26@1 d1; S 2@3 d2", client_id="CL-2")
+    piled_up = story(";".join(["B 9e23@1 d0"] * 12), client_id="CL-3")
+    tables = write_tables(tmp_path / "tables", booked_trades=usual + garbled + piled_up)
+    summary = jobs.stage_tax(spark, table_path(tables, "booked_trades"), str(tmp_path))
+    assert (summary["positions_set_aside"], summary["total_tax_liability_usd"]) == (2, 64)
+    assert values(reports.TAX_EXCEPTIONS.read(spark, str(tmp_path))) == [
+        ("CL-2", "AAA", "T0001", 1e26),
+        ("CL-3", "AAA", "T0011", 9e23),
+    ]
+    windfall = frame(spark, story("B 1@1 d0; S 1@2e22 d1") + garbled, BOOKED_TRADES)
+    assert values(positions.client_profitability(windfall), "realized_gain_usd") == [2e22]
+
+
 @pytest.fixture
 def tables(tmp_path):
     return write_tables(tmp_path / "tables", booked_trades=client_trades(random.Random(3), 300))
@@ -185,6 +259,7 @@ def tables(tmp_path):
 
 def test_staging_job_saves_unadjusted_lots_and_balanced_totals(spark, tmp_path, tables):
     summary = jobs.stage_tax(spark, table_path(tables, "booked_trades"), str(tmp_path))
+    assert summary.pop("positions_set_aside") == 0
     assert summary == pytest.approx(run_sql(tax_sql.TAX_SUMMARY, tables).to_pylist()[0])
     detail = reports.LOT_DETAIL.read(spark, str(tmp_path))
     assert_same_table(detail.drop("wash_sale_flag"), run_sql(tax_sql.REALIZED_LOTS, tables))
@@ -196,7 +271,7 @@ def test_staging_job_saves_unadjusted_lots_and_balanced_totals(spark, tmp_path,
 
 def test_closing_years_resumes_without_doubling_a_lot(spark, tmp_path, tables, monkeypatch):
     trades, output = table_path(tables, "booked_trades"), str(tmp_path)
-    assert jobs.close_tax_years(spark, trades, output, 2024) == {"years_closed": [2023, 2024]}
+    assert jobs.close_tax_years(spark, trades, output, 2024)["years_closed"] == [2023, 2024]
 
     def fail(*_):
         raise ConnectionError
@@ -204,7 +279,7 @@ def test_closing_years_resumes_without_doubling_a_lot(spark, tmp_path, tables, m
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(positions, "period_summary", fail)
         jobs.close_tax_years(spark, trades, output)
-    assert jobs.close_tax_years(spark, trades, output) == {"years_closed": [2025, 2026]}
+    assert jobs.close_tax_years(spark, trades, output)["years_closed"] == [2025, 2026]
 
     columns = ["sell_event_id", "buy_event_id", "quantity", "gain_loss_usd"]
     sold = jobs.TaxBooks(spark, output).realized.read().withColumns(lots.valuation())
@@ -222,7 +297,7 @@ def test_corrections_replace_only_the_affected_rows_and_drop_vanished_ones(spark
     for _ in range(2):
         booked = table_path(tables, "booked_trades")
         summary = jobs.correct_late_trades(spark, booked, str(tmp_path))
-        assert summary == {"positions_corrected": 1}
+        assert summary == {"positions_corrected": 1, "positions_set_aside": 0}
 
     staging = jobs.correctable_staging(spark, str(tmp_path))
     assert ("CL-1", "long_term") in values(staging.read(before=1), "client_id", "holding_period")
