@@ -14,7 +14,15 @@ from tallydesk.functions.numbers import nan_to_null
 from tallydesk.functions.text import broker_event_id, is_blank
 from tallydesk.operators.layouts import STANDARD_LAYOUTS, Layout, extract_confirmations
 from tallydesk.operators.rows import stack, with_costly_column
-from tallydesk.schemas import BROKER_FEED, EXCEPTIONS, LEDGER_FEED, NORMALIZED_TRADES, TEXT, record
+from tallydesk.schemas import (
+    BROKER_FEED,
+    EXCEPTIONS,
+    LEDGER_FEED,
+    NORMALIZED_TRADES,
+    RAW_RECORD,
+    TEXT,
+    record,
+)
 
 # The ledger directions under which the desk receives the asset.
 INBOUND_DIRECTIONS = ("BUY", "TRANSFER_IN")
@@ -40,6 +48,7 @@ def triage_ledger(events: DataFrame) -> DataFrame:
     reason = F.when(memo.isNull(), "bad_memo")
     for key in memo_keys.values():
         reason = reason.when(~F.array_contains(F.map_keys(memo), key), "missing_key")
+    original = F.coalesce(*(name for name in (RAW_RECORD, "memo_json") if name in events.columns))
     columns = {
         **{name: F.nullif(name, F.lit("")) for name in ("event_time", "symbol")},
         **{name: nan_to_null(name) for name in ("quantity", "price_usd")},
@@ -48,7 +57,7 @@ def triage_ledger(events: DataFrame) -> DataFrame:
         "source_feed": F.lit(LEDGER_FEED),
         "side": F.when(inbound, "BUY").otherwise("SELL"),
         "extraction_confidence": F.lit(1.0),
-        "raw_text": F.expr("IF(reason IS NULL, NULL, memo_json)"),
+        "raw_text": F.when(F.isnotnull("reason"), original),
     }
     return with_memo(events).withColumn("reason", reason).withColumns(columns).to(TRIAGED)
 

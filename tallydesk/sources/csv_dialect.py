@@ -1,13 +1,12 @@
 """The CSV dialect of all feeds and reports: a header, doubled quotes, no trimming (RFC 4180)."""
 
-CELL_OPTIONS = {
+WRITE_OPTIONS = {
+    "header": True,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
 }
 
-WRITE_OPTIONS = {**CELL_OPTIONS, "header": True}
-
 # With ``enforceSchema`` off, Spark checks each file's header against the schema.
 READ_OPTIONS = {**WRITE_OPTIONS, "multiLine": True, "enforceSchema": False}

@@ -3,17 +3,17 @@
 import csv
 import gzip
 import os
-from functools import partial
 
 import pytest
 
+from tallydesk.operators.extraction import triage_ledger
 from tallydesk.schemas import BROKER_LINES, CASE_LOG, LEDGER_EVENTS, OPENED_CASES
-from tallydesk.sources import large_csv, reports, storage
+from tallydesk.sources import reports, storage
 from tallydesk.sources.broker_text import read_broker_text, write_broker_text
 from tallydesk.sources.ledger_csv import (
-    LARGE_FILE_BYTES,
     LedgerFormat,
     read_ledger_csv,
+    scan_ledger_csv,
     write_ledger_csv,
 )
 from tallydesk.sources.metrics import METRICS, read_metrics, write_metrics
@@ -30,12 +30,7 @@ def small_splits(spark):
     spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
-@pytest.fixture(params=[LARGE_FILE_BYTES, 0], ids=["one task per file", "split files"])
-def read_ledger(spark, request):
-    return partial(read_ledger_csv, spark, large_file_bytes=request.param)
-
-
-def test_ledger_csv_keeps_every_value(spark, tmp_path, read_ledger):
+def test_ledger_csv_keeps_every_value(spark, tmp_path):
     events = [
         (text, text, text, text, text, 0.1 + 0.2, 1e-300, text * 3_000, n)
         for n, text in enumerate(TRICKY_TEXTS)
@@ -44,40 +39,54 @@ def test_ledger_csv_keeps_every_value(spark, tmp_path, read_ledger):
     events.append((*LEDGER_EVENTS.names[:5], float("inf"), -0.5, "x", None))
     write_ledger_csv(frame(spark, events, LEDGER_EVENTS), str(tmp_path / "csv"))
     assert len(list((tmp_path / "csv").glob("part-*"))) > 1
-    found = values(read_ledger(str(tmp_path / "csv")))
+    found = values(read_ledger_csv(spark, str(tmp_path / "csv")))
     assert found == values(frame(spark, events, LEDGER_EVENTS))
 
 
-def test_ledger_csv_is_refused_unless_its_header_is_the_expected_one(tmp_path, read_ledger):
+def test_ledger_csv_is_refused_unless_its_header_is_the_expected_one(spark, tmp_path):
     header = ["event_id", "timestamp", *LEDGER_EVENTS.names[2:-1], "label"]
     event = ("E1", "2025-01-01", "AAA", "share", "BUY", 1.0, None, '{"a": "b, c"}', 1)
     with open(tmp_path / "ledger.csv", "w", newline="") as file:
         csv.writer(file).writerows([header, event])
     for single_line in (True, False):
         form = LedgerFormat(header, single_line)
-        assert values(read_ledger(str(tmp_path), form)) == [event]
+        assert values(read_ledger_csv(spark, str(tmp_path), form)) == [event]
     with pytest.raises(Exception, match="CSV header does not conform"):
-        read_ledger(str(tmp_path)).collect()
+        read_ledger_csv(spark, str(tmp_path)).collect()
 
 
-def test_a_large_ledger_file_is_read_in_splits_that_start_inside_cells(
-    spark, tmp_path, small_splits, hot_keys
-):
+def test_cells_may_span_lines_in_a_file_that_is_larger_than_a_split(spark, tmp_path, small_splits):
     memos = ['{\n "a": "b,\\"",\n\n "c": 1\n}', '{"a": 1}', "\n" * 300, None]
     events = [(f"E{n}", "t", "s", "c", "d", 1.0, 2.0, memos[n % 4], 0) for n in range(2_000)]
-    for name, rows in {"large.csv": events[5:], "small.csv": events[:5]}.items():
-        with open(tmp_path / name, "w", newline="") as file:
-            csv.writer(file).writerows([LEDGER_EVENTS.names, *rows, [], ["E", *"tscd", "one"]])
-    whole = values(read_ledger_csv(spark, str(tmp_path)))
-    assert set(events) < set(whole)
-    assert values(read_ledger_csv(spark, str(tmp_path), large_file_bytes=10_000)) == whole
-
-
-def test_a_stray_quote_in_a_large_file_is_reported(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(large_csv, "MAX_RECORD_LINES", 10)
-    (tmp_path / "ledger.csv").write_text(",".join(LEDGER_EVENTS.names) + '\nE1,"cut' + "\nE2" * 20)
-    with pytest.raises(ValueError, match="Record 2 of .* has an unclosed quote"):
-        read_ledger_csv(spark, str(tmp_path), large_file_bytes=0)
+    with open(tmp_path / "large.csv", "w", newline="") as file:
+        csv.writer(file).writerows([LEDGER_EVENTS.names, *events, [], ["E", *"tscd", "one"]])
+    short = ("E", *"tscd", None, None, None, None)
+    assert values(read_ledger_csv(spark, str(tmp_path))) == [short, *sorted(events)]
+
+
+# Lines that are damaged on purpose: how, which of them, and the line end of their file.
+DAMAGES = {
+    "one stray quote": (lambda line: line.replace("AAA", 'AA"A'), [100], "\n"),
+    "two stray quotes": (lambda line: line.replace("AAA", 'AA"A'), [100, 900], "\n"),
+    "quote left open": (lambda line: line.replace("AAA", '"AAA'), [100], "\r\n"),
+    "cut off in its memo": (lambda line: line[: line.index("chain")], [100, 999], "\n"),
+    "carriage returns": (str, [], "\r"),
+}
+
+
+@pytest.mark.parametrize("name", DAMAGES)
+def test_every_record_of_a_damaged_file_is_a_trade_or_in_an_exception(spark, tmp_path, name):
+    damage, numbers, line_end = DAMAGES[name]
+    memo = '"{""wallet_from"": ""0xa"", ""chain"": ""c"", ""settlement_ref"": ""r""}"'
+    lines = [f"E{n},2025-01-01,AAA,share,BUY,1,2,{memo},0" for n in range(1_000)]
+    lines = [damage(line) if n in numbers else line for n, line in enumerate(lines)]
+    content = line_end.join([",".join(LEDGER_EVENTS.names), *lines, ""])
+    (tmp_path / "ledger.csv").write_text(content, newline="")
+    records = triage_ledger(scan_ledger_csv(spark.read, str(tmp_path))).collect()
+    trades = {record.event_id for record in records if not record.reason}
+    queued = [line for record in records if record.reason for line in record.raw_text.splitlines()]
+    assert queued == [line for n, line in enumerate(lines) if f"E{n}" not in trades]
+    assert len(queued) <= 2 * len(numbers)
 
 
 def test_line_numbers_do_not_depend_on_how_a_file_is_split(spark, tmp_path, small_splits):
