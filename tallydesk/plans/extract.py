@@ -1,11 +1,13 @@
 """Extraction: from the raw feed files to normalized trades and an exception queue."""
 
 import logging
+from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydesk.functions.text import broker_position
+from tallydesk.functions.times import instant
 from tallydesk.functions.trades import from_broker, from_ledger
 from tallydesk.operators import extraction
 from tallydesk.operators.layouts import extract_confirmations, load_layouts
@@ -14,8 +16,8 @@ from tallydesk.plans.job import Figures, batch_job
 from tallydesk.schemas import ANOMALY_LABELS, BROKER_LAYOUTS, CONFIRMATIONS, EXCEPTIONS
 from tallydesk.session import in_parallel
 from tallydesk.sources import storage
-from tallydesk.sources.broker_text import read_broker_text
-from tallydesk.sources.ledger_csv import STANDARD_FORMAT, LedgerFormat, read_ledger_csv
+from tallydesk.sources.broker_text import broker_files, number_lines, scan_broker_text
+from tallydesk.sources.ledger_csv import STANDARD_FORMAT, LedgerFormat, scan_ledger_csv
 from tallydesk.sources.scratch import materialize
 from tallydesk.sources.tables import read_input, spread, write_dataset
 
@@ -23,6 +25,8 @@ NORMALIZED = "normalized"
 EXCEPTION_QUEUE = "exceptions"
 LABELS = "labels"
 RECOVERED = "recovered_confirmations"
+# Where, inside a dataset of trades, the broker files behind them are listed.
+FILE_LIST = "_origin/broker_files"
 
 _log = logging.getLogger(__name__)
 
@@ -34,14 +38,17 @@ def extract_feeds(
     broker: str,
     output: str,
     ledger_format: LedgerFormat = STANDARD_FORMAT,
+    received_at: datetime | None = None,
 ) -> Figures:
     """Normalize the ledger's CSV export and the brokers' text files.
 
     Writes the ``normalized`` trades, the ``exceptions`` and the ledger's ``labels``, which are
-    kept apart so that a label survives even if its row does not.
+    kept apart so that a label survives even if its row does not. Trades that are to be merged into
+    an existing table need the time at which the feeds were ``received_at``.
     """
-    events = spread(read_ledger_csv(spark, ledger, ledger_format))
-    triaged = materialize(extraction.triage_feeds(events, read_broker_text(spark, broker)))
+    events = spread(scan_ledger_csv(spark.read, ledger, ledger_format))
+    lines = number_lines(scan_broker_text(spark.read, broker))
+    triaged = materialize(extraction.triage_feeds(events, lines))
     usable = F.col("reason").isNull()
     counts = triaged.agg(
         F.count_if(from_broker() & usable).alias("matched_lines"),
@@ -50,19 +57,33 @@ def extract_feeds(
         F.count_if(usable).alias("normalized_rows"),
     )
     labels = triaged.where("known_anomaly IS NOT NULL").to(ANOMALY_LABELS)
+
+    def write_trades() -> None:
+        write_dataset(_stamped(triaged, received_at), f"{output}/{NORMALIZED}")
+        write_dataset(broker_files(lines), f"{output}/{NORMALIZED}/{FILE_LIST}")
+
     summary, *_ = in_parallel(
         spark,
         lambda: figures(counts),
-        lambda: write_dataset(extraction.normalized(triaged), f"{output}/{NORMALIZED}"),
+        write_trades,
         lambda: write_dataset(extraction.exceptions(triaged), f"{output}/{EXCEPTION_QUEUE}"),
         lambda: write_dataset(labels, f"{output}/{LABELS}"),
     )
     return summary
 
 
+def _stamped(triaged: DataFrame, received_at: datetime | None) -> DataFrame:
+    trades = extraction.normalized(triaged)
+    return trades.withColumn("received_at", instant(received_at)) if received_at else trades
+
+
 @batch_job
 def replay_exceptions(
-    spark: SparkSession, exceptions: str, layouts: str, output: str
+    spark: SparkSession,
+    exceptions: str,
+    layouts: str,
+    output: str,
+    received_at: datetime | None = None,
 ) -> Figures:
     """Try the layouts of a table on the broker lines in an exception queue.
 
@@ -92,7 +113,7 @@ def replay_exceptions(
         spark,
         lambda: figures(counts),
         lambda: write_dataset(recovered, f"{output}/{RECOVERED}"),
-        lambda: write_dataset(extraction.normalized(triaged), f"{output}/{NORMALIZED}"),
+        lambda: write_dataset(_stamped(triaged, received_at), f"{output}/{NORMALIZED}"),
         lambda: write_dataset(remaining, remaining_queue),
     )
     return {**summary, "skipped_layouts": [layout.number for layout in unusable]}

@@ -9,23 +9,33 @@ from pyspark.sql import functions as F
 from tallydesk.functions.times import instant
 from tallydesk.operators import quality
 from tallydesk.operators.rows import figures
+from tallydesk.plans.extract import FILE_LIST
 from tallydesk.plans.job import Figures, batch_job
-from tallydesk.schemas import REJECTS, STAGED_TRADES, TRANSACTIONS
+from tallydesk.schemas import BROKER_FILES, REJECTS, STAGED_TRADES, TRANSACTIONS
 from tallydesk.session import in_parallel
+from tallydesk.sources import storage
 from tallydesk.sources.batch_tables import AppendTable
-from tallydesk.sources.monthly_table import MonthlyTable
+from tallydesk.sources.broker_text import refuse_taken_numbers
+from tallydesk.sources.monthly_table import Merge, MonthlyTable
 from tallydesk.sources.scratch import materialize
-from tallydesk.sources.tables import read_dataset, read_input, read_trades, write_dataset
+from tallydesk.sources.tables import (
+    CATALOG_PREFIX,
+    read_dataset,
+    read_input,
+    read_trades,
+    write_dataset,
+)
 
 TRANSACTIONS_TABLE = "transactions"
 QUARANTINE = "rejects"
 MERGE_QUARANTINE = "rejected_deliveries"
+BACKFILL_QUARANTINE = "rejected_backfills"
 
 
 def transactions(spark: SparkSession, output: str, table_name: str | None = None) -> MonthlyTable:
     """The transactions table in the output folder ``output``."""
     path = f"{output}/{TRANSACTIONS_TABLE}"
-    return MonthlyTable(spark, path, TRANSACTIONS, quality.EVENT_KEY, table_name)
+    return MonthlyTable(spark, path, TRANSACTIONS, ["event_id", "source_feed"], table_name)
 
 
 def read_deliveries(
@@ -43,6 +53,33 @@ def read_deliveries(
     return deliveries
 
 
+def _claim_file_numbers(staged: str, table: MonthlyTable) -> None:
+    """Enter the broker files behind ``staged`` in the table's own list of them.
+
+    Trade ids are made from file numbers, so another file under a known number is refused. The same
+    content under its old number is only a redelivery.
+    """
+    spark, arriving, register = table.spark, f"{staged}/{FILE_LIST}", f"{table.path}/{FILE_LIST}"
+    if staged.startswith(CATALOG_PREFIX) or not storage.is_committed(spark, arriving):
+        return
+    files = read_dataset(spark, arriving, BROKER_FILES)
+    if storage.is_committed(spark, register):
+        refuse_taken_numbers(files, read_dataset(spark, register, BROKER_FILES), allow_copies=True)
+    files.write.parquet(register, mode="append")
+
+
+def _admit(staged: str, table: MonthlyTable) -> None:
+    """Refuse deliveries that a merge would silently pass over or mistake for other trades."""
+    if not read_deliveries(table.spark, staged).where("received_at IS NULL").isEmpty():
+        raise ValueError(f"{staged} has trades without a delivery time; extract them with one.")
+    _claim_file_numbers(staged, table)
+
+
+def _outcomes(merge: Merge, rejected: int) -> Figures:
+    valid = {"inserted": merge.inserted, "updated": merge.updated, "ignored": merge.ignored}
+    return {**valid, "rejected": rejected}
+
+
 def quarantine(events: DataFrame, output: str) -> DataFrame:
     """Save the deduplicated events that fail the gate, and return a scan of them."""
     write_dataset(quality.rejected(events), f"{output}/{QUARANTINE}")
@@ -63,12 +100,14 @@ def clean_and_load(
     """
     deliveries = read_deliveries(spark, staged, before=received_before)
     events = materialize(quality.deduplicate(deliveries))
+    table = transactions(spark, output, table_name)
     report, *_ = in_parallel(
         spark,
         lambda: figures(quality.quality_report(events)),
-        lambda: transactions(spark, output, table_name).replace(quality.accepted(events)),
+        lambda: table.replace(quality.accepted(events)),
         lambda: quarantine(events, output),
     )
+    _claim_file_numbers(staged, table)
     return report
 
 
@@ -94,28 +133,34 @@ def merge_deliveries(
 ) -> Figures:
     """Upsert one numbered batch of deliveries into the transactions table.
 
-    A valid delivery replaces a booked row only if it was received strictly later. Invalid ones go
-    to ``rejected_deliveries``. The table records the batch, so a restart skips those it has.
+    A valid delivery replaces a booked row only if it was received strictly later, and is ignored
+    otherwise. Invalid ones go to ``rejected_deliveries``. The table records the batch, so a restart
+    skips those it has.
     """
     table, merge_id = transactions(spark, output, table_name), f"batch-{batch}"
-    if table.has_merged(merge_id):
+    if table.completed(merge_id):
         return {"skipped": True, "months_changed": []}
+    _admit(staged, table)
     deliveries = read_deliveries(spark, staged, received_since, received_before)
     rejects = AppendTable(spark, f"{output}/{MERGE_QUARANTINE}", REJECTS)
-    rejects.write(quality.rejected(deliveries), batch)
-    months = table.merge(merge_id, quality.clean(deliveries), quality.latest_first())
-    return {"skipped": False, "months_changed": months}
+    rejected = rejects.write(quality.rejected(deliveries), batch).count()
+    merge = table.merge(merge_id, quality.clean(deliveries), quality.latest_first())
+    return {"skipped": False, "months_changed": merge.months, **_outcomes(merge, rejected)}
 
 
 @batch_job
 def backfill_day(
     spark: SparkSession, staged: str, output: str, day: date, table_name: str | None = None
 ) -> Figures:
-    """Load the deliveries of one day by replacing only the months that they change.
+    """Load the deliveries of one day by changing only the months that they reach.
 
     It may be run as often as more of the day's deliveries arrive; without any it changes nothing.
+    Invalid deliveries go to ``rejected_backfills``, with a folder for each day.
     """
     deliveries = read_deliveries(spark, staged, day, day + timedelta(days=1))
     table, merge_id = transactions(spark, output, table_name), f"backfill-{day}-{uuid4().hex}"
-    months = table.merge(merge_id, quality.clean(deliveries), quality.latest_first(), compact=True)
-    return {"months_rewritten": months}
+    _admit(staged, table)
+    rejects = AppendTable(spark, f"{output}/{BACKFILL_QUARANTINE}", REJECTS, unit="day")
+    rejected = rejects.write(quality.rejected(deliveries), int(f"{day:%Y%m%d}")).count()
+    merge = table.merge(merge_id, quality.clean(deliveries), quality.latest_first())
+    return {"months_rewritten": merge.months, **_outcomes(merge, rejected)}

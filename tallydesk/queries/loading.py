@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallydesk.operators import quality
 from tallydesk.plans import load
+from tallydesk.schemas import TRANSACTIONS
 from tallydesk.sources.scratch import materialize, new_folder
 from tallydesk.sources.tables import read_table, table_path
 
@@ -22,7 +23,7 @@ def clean_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     name = unused_table_name()
     staged, output = table_path(data_dir, "staged_trades"), new_folder(spark, "load")
     load.clean_and_load(spark, staged, output, name)
-    return spark.table(name)
+    return spark.table(name).to(TRANSACTIONS)
 
 
 def dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,11 @@ job that reads only the batches ``before`` its own gets the same input on every
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 from itertools import islice
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,48 +17,54 @@ from tallydesk.schemas import FLAG, LONG, record
 from tallydesk.sources import storage
 from tallydesk.sources.tables import empty_table, write_dataset
 
+_MAX_LOOKUP_VALUES = 200
+# Up to this length, Parquet is asked for each value of a list, and beyond it only for their range.
+_VALUES_PER_LIST = 10
 
-class AppendTable:
-    """A table to which each batch adds rows.
 
-    Its files are sorted by ``sorted_by``, so that a filter on that column skips row groups.
+def among(column: str, wanted: DataFrame) -> Column:
+    """A filter that passes at least the values which ``column`` has in ``wanted``.
+
+    Unlike a join, it lets Parquet skip the pages of a sorted file. A few values are asked for one
+    by one, and of many only the smallest is used.
     """
+    smallest = wanted.select(column).distinct().orderBy(column).take(_MAX_LOOKUP_VALUES + 1)
+    values, value = [found for (found,) in smallest if found is not None], F.col(column)
+    if len(smallest) > _MAX_LOOKUP_VALUES:
+        tests = [value >= values[0]]
+    else:
+        starts = range(0, len(values), _VALUES_PER_LIST)
+        tests = [value.isin(values[start : start + _VALUES_PER_LIST]) for start in starts]
+    return reduce(or_, tests, value.isNull() if len(values) < len(smallest) else F.lit(False))
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        unit: str = "batch",
-        sorted_by: str | None = None,
-    ):
+
+class AppendTable:
+    """A table to which each batch adds rows."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, unit: str = "batch"):
         self.spark = spark
         self.path = path
         self.schema = schema
         self._prefix = f"{unit}="
-        self._sorted_by = sorted_by
 
     def _folder(self, batch: int) -> str:
         return f"{self.path}/{self._prefix}{batch}"
 
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store the rows of one batch and return a scan of them."""
-        rows = rows.to(self.schema)
-        if self._sorted_by:
-            rows = rows.sortWithinPartitions(self._sorted_by)
-        write_dataset(rows, self._folder(batch))
+        write_dataset(rows.to(self.schema), self._folder(batch))
         return self.read_batches([batch])
 
-    def _newest_first(self, before: int | None, after: int | None = None) -> Iterator[int]:
+    def _newest_first(self, before: int | None) -> Iterator[int]:
         names = [n for n in storage.children(self.spark, self.path) if n.startswith(self._prefix)]
         for batch in sorted((int(name.removeprefix(self._prefix)) for name in names), reverse=True):
-            in_range = (before is None or batch < before) and (after is None or batch > after)
+            in_range = before is None or batch < before
             if in_range and storage.is_committed(self.spark, self._folder(batch)):
                 yield batch
 
-    def batches(self, before: int | None = None, after: int | None = None) -> list[int]:
-        """The numbers of the committed batches strictly between the bounds, ascending."""
-        return sorted(self._newest_first(before, after))
+    def batches(self, before: int | None = None) -> list[int]:
+        """The numbers of all committed batches, or of those before a given one, ascending."""
+        return sorted(self._newest_first(before))
 
     def latest(self, before: int | None = None) -> list[int]:
         """The number of the last committed batch, as a list that is empty if there is none."""
@@ -77,11 +85,80 @@ class AppendTable:
         return self.read_batches(self.latest(before))
 
 
+class SortedLog:
+    """A table of consecutive batches that stays cheap to look into, however many there are.
+
+    Every ``fan_in`` batches are copied into one run, every ``fan_in`` runs into a longer one, and
+    so on, each time through ``condense``. The batches before any given one then lie in a
+    logarithmic number of folders, whose names follow from its number. All files are sorted by
+    ``sorted_by``, so that a filter on those columns skips most of their pages.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        sorted_by: Sequence[str],
+        fan_in: int = 8,
+        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
+        self.singles = AppendTable(spark, path, schema)
+        self._spark, self._path, self._schema = spark, path, schema
+        self._sorted_by, self._fan_in, self._condense = sorted_by, fan_in, condense
+
+    def _folder(self, first: int, size: int) -> str:
+        name = f"batch={first}" if size == 1 else f"run={first}-{first + size - 1}"
+        return f"{self._path}/{name}"
+
+    def _folders(self, first: int, size: int, before: int) -> Iterator[str]:
+        """The fewest committed folders that hold a run's batches, as far as they are ``before``."""
+        folder = self._folder(first, size)
+        if first + size <= before and storage.is_committed(self._spark, folder):
+            yield folder
+        elif size > 1:
+            yield from self._parts(first, size, before)
+
+    def _parts(self, first: int, size: int, before: int) -> Iterator[str]:
+        for start in range(first, min(first + size, before), size // self._fan_in):
+            yield from self._folders(start, size // self._fan_in, before)
+
+    def folders(self, before: int | None = None) -> list[str]:
+        """The folders that hold all committed batches, or those before a given one."""
+        if before is None:
+            before = max(self.singles.latest(), default=-1) + 1
+        size = 1
+        while size < before:
+            size *= self._fan_in
+        return list(self._folders(0, size, before))
+
+    def scan(self, folders: Sequence[str]) -> DataFrame:
+        """The rows in some of the table's folders."""
+        if not folders:
+            return empty_table(self._spark, self._schema)
+        return self._spark.read.schema(self._schema).parquet(*folders)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """All committed rows, or those of the batches before a given one."""
+        return self.scan(self.folders(before))
+
+    def write(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Store the rows of one batch, and the runs that it completes; return a scan of them."""
+        own, size = self._folder(batch, 1), self._fan_in
+        write_dataset(rows.to(self._schema).sortWithinPartitions(*self._sorted_by), own)
+        while (batch + 1) % size == 0:
+            first = batch + 1 - size
+            run = self._condense(self.scan(list(self._parts(first, size, batch + 1))))
+            write_dataset(run.orderBy(*self._sorted_by), self._folder(first, size))
+            size *= self._fan_in
+        return self.scan([own])
+
+
 class UpsertTable:
     """A keyed table to which each batch writes only the rows it changes.
 
-    Readers take the newest version of every key. After ``fold_every`` batches the changes are
-    folded into a snapshot, which bounds the versions of a key that a read has to look at.
+    The changes form a :class:`SortedLog`, by default in key order. Its runs, and its readers, take
+    the newest version of every key.
     """
 
     def __init__(
@@ -90,28 +167,26 @@ class UpsertTable:
         path: str,
         schema: StructType,
         keys: Sequence[str],
-        fold_every: int = 50,
-        sorted_by: str | None = None,
+        fan_in: int = 8,
+        sorted_by: Sequence[str] | None = None,
     ):
         self.schema = schema
         self.keys = list(keys)
-        self._fold_every = fold_every
+        self._sorted_by = sorted_by or keys
         stored = record(schema, _batch=LONG, _removed=FLAG)
-        self._changes = AppendTable(spark, path, stored, "batch", sorted_by)
-        self._snapshots = AppendTable(spark, path, stored, "snapshot", sorted_by)
+        self._changes = SortedLog(spark, path, stored, self._sorted_by, fan_in, self._newest)
 
     def _versioned(self, rows: DataFrame, batch: int, removed: bool = False) -> DataFrame:
         version = {"_batch": F.lit(batch), "_removed": F.lit(removed)}
         return rows.to(self.schema).withColumns(version)
 
-    def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
-        """The latest snapshot, if any, and the batches of changes that follow it."""
-        snapshot = self._snapshots.latest(before)
-        return snapshot, self._changes.batches(before, after=max(snapshot, default=None))
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_batch")))
+        return versions.withColumn("_age", age).where("_age = 1").drop("_age")
 
     def batches(self) -> list[int]:
         """The numbers of the committed batches, ascending."""
-        return self._changes.batches()
+        return self._changes.singles.batches()
 
     def upsert(self, rows: DataFrame, batch: int, replacing: DataFrame | None = None) -> DataFrame:
         """Insert or replace ``rows``, one per key, and return a scan of them.
@@ -122,10 +197,7 @@ class UpsertTable:
         if replacing is not None:
             gone = replacing.select(*self.keys).subtract(rows.select(*self.keys))
             changes = changes.unionByName(self._versioned(gone, batch, removed=True))
-        stored = self._changes.write(changes, batch)
-        if len(self._parts(before=batch + 1)[1]) >= self._fold_every:
-            self._snapshots.write(self._versioned(self.read(before=batch + 1), batch), batch)
-        return stored.where("NOT _removed").to(self.schema)
+        return self._changes.write(changes, batch).where("NOT _removed").to(self.schema)
 
     def read(
         self,
@@ -137,18 +209,23 @@ class UpsertTable:
         ``narrow`` filters the stored versions before they are shuffled. It must keep either all
         versions of a key or none, so it may look only at the key columns.
         """
-        snapshot, changes = self._parts(before)
-        versions = self._changes.read_batches(changes)
-        if snapshot:
-            versions = versions.unionByName(self._snapshots.read_batches(snapshot))
-        if narrow is not None:
+        folders = self._changes.folders(before)
+        versions = self._changes.scan(folders)
+        if folders and narrow is not None:
             versions = narrow(versions)
-        if len(snapshot) + len(changes) > 1:
-            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_batch")))
-            versions = versions.withColumn("_age", age).where("_age = 1")
+        if len(folders) > 1:
+            versions = self._newest(versions)
         return versions.where("NOT _removed").to(self.schema)
 
     def read_matching(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows that agree with a row of ``wanted`` in the key columns that it has."""
-        shared = [key for key in self.keys if key in wanted.columns]
-        return self.read(before, lambda versions: versions.join(wanted, shared, "left_semi"))
+        """The rows that agree with a stored row of ``wanted`` in the key columns that it has.
+
+        Those have to include the column by which the table is sorted first. Null agrees with null.
+        """
+        key = F.struct(*(name for name in self.keys if name in wanted.columns))
+
+        def matching(versions: DataFrame) -> DataFrame:
+            nearby = versions.where(among(self._sorted_by[0], wanted))
+            return nearby.join(wanted.select(key.alias("_key")), key == F.col("_key"), "left_semi")
+
+        return self.read(before, matching)

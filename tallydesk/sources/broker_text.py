@@ -1,13 +1,16 @@
 """The brokers' confirmation files: plain text whose line numbers become trade ids."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tallydesk.functions.text import is_blank
 from tallydesk.sources.scratch import materialize
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _LINES_PER_BLOCK = 1_000
+# Two files under one id would give equal trade ids, and the load would drop real trades.
+_NUMBER_TAKEN = "Broker file %s needs a number of its own in its name."
 
 
 def _file_id(path: Column) -> Column:
@@ -19,8 +22,9 @@ def _file_id(path: Column) -> Column:
     return F.concat(F.lit("0"), digits).try_cast("long")
 
 
-def _with_origin(text: DataFrame) -> DataFrame:
-    return text.selectExpr(
+def scan_broker_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """The files anywhere under ``path``, in batch or as a stream, for :func:`number_lines`."""
+    return reader.text(path, recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS path",
         "_metadata.file_block_start AS split_start",
         "value AS line_text",
@@ -28,7 +32,7 @@ def _with_origin(text: DataFrame) -> DataFrame:
 
 
 def number_lines(scanned: DataFrame, session: SparkSession | None = None) -> DataFrame:
-    """Give the non-blank lines of a text scan their ``file_id`` and zero-based ``line_no``.
+    """The non-blank lines of a scan with their ``path``, ``file_id`` and zero-based ``line_no``.
 
     Large files are read in parallel splits. Each task counts its own lines, and only one row per
     split is shuffled to learn how many lines precede it. The counters are stored before they are
@@ -42,9 +46,8 @@ def number_lines(scanned: DataFrame, session: SparkSession | None = None) -> Dat
     )
     same_id = Window.partitionBy("file_id")
     lines_before = F.sum("lines").over(same_id.orderBy("split_start")) - F.col("lines")
-    # Two files under one id would give equal trade ids, and the load would drop real trades.
     has_own_id = F.col("file_id").isNotNull() & (F.min("path").over(same_id) == F.col("path"))
-    refusal = F.format_string("Broker file %s needs a number of its own in its name.", "path")
+    refusal = F.format_string(_NUMBER_TAKEN, "path")
     offset = F.when(has_own_id, lines_before - F.col("first_counter"))
     offsets = splits.select(
         "path", "split_start", "file_id", offset.otherwise(F.raise_error(refusal)).alias("offset")
@@ -52,18 +55,28 @@ def number_lines(scanned: DataFrame, session: SparkSession | None = None) -> Dat
     return (
         lines.where(~is_blank("line_text"))
         .join(materialize(offsets), ["path", "split_start"])
-        .selectExpr("file_id", "counter + offset AS line_no", "line_text")
+        .selectExpr("path", "file_id", "counter + offset AS line_no", "line_text")
     )
 
 
 def read_broker_text(spark: SparkSession, path: str) -> DataFrame:
     """The numbered, non-blank lines of one confirmation file or of all files under a folder."""
-    return number_lines(_with_origin(spark.read.option("recursiveFileLookup", True).text(path)))
+    return number_lines(scan_broker_text(spark.read, path)).drop("path")
 
 
-def stream_broker_text(spark: SparkSession, inbox: str) -> DataFrame:
-    """The files that land under ``inbox``, as a stream whose batches suit :func:`number_lines`."""
-    return _with_origin(spark.readStream.option("recursiveFileLookup", True).text(inbox))
+def broker_files(lines: DataFrame) -> DataFrame:
+    """Each file of numbered lines, with a ``digest`` of its content."""
+    digest = F.bit_xor(F.xxhash64("line_no", "line_text"))
+    return lines.groupBy("file_id", "path").agg(digest.alias("digest"))
+
+
+def refuse_taken_numbers(arriving: DataFrame, taken: DataFrame, allow_copies: bool) -> None:
+    """Raise if one of the ``arriving`` files has the number of one that was ``taken`` in before."""
+    clash = F.col("new.file_id") == F.col("old.file_id")
+    if allow_copies:
+        clash &= F.col("new.digest") != F.col("old.digest")
+    if file := arriving.alias("new").join(taken.alias("old"), clash, "left_semi").first():
+        raise ValueError(_NUMBER_TAKEN % file.path)
 
 
 def write_broker_text(lines: DataFrame, path: str) -> None:

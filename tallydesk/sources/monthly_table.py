@@ -1,40 +1,57 @@
-"""A Parquet table partitioned by ``trade_month`` that can be upserted month by month."""
+"""A Parquet table partitioned by ``trade_month`` whose merges cost as much as their batch."""
 
 import json
 from collections.abc import Sequence
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallydesk.schemas import TEXT, record
 from tallydesk.sources import storage
+from tallydesk.sources.batch_tables import UpsertTable, among
 from tallydesk.sources.scratch import materialize
-from tallydesk.sources.tables import empty_table, read_dataset, write_dataset
+from tallydesk.sources.tables import empty_dataset, empty_table, read_dataset
 
-MONTH = "trade_month"
+MONTH, SEGMENT = "trade_month", "segment"
 
+# A segment has at most this many rows, and at most what one task writes.
+SEGMENT_ROWS_SETTING = "spark.tallydesk.segmentRows"
+_DEFAULT_SEGMENT_ROWS = 2**20
 
-class _Plan(NamedTuple):
-    """A merge that is ready to apply: the folder of its rows, and what they do to each month."""
+
+class Merge(NamedTuple):
+    """A merge that is ready to apply: the folder of its ``rows``, and what they do to the table.
+
+    ``written`` and ``emptied`` are segments, each as its month and its name.
+    """
 
     merge_id: str
+    number: int
     rows: str
-    replaced: list[str]
-    extended: list[str]
+    written: list[list[str]]
+    emptied: list[list[str]]
+    inserted: int
+    updated: int
+    ignored: int
 
     @property
     def months(self) -> list[str]:
         """All months that the merge changes."""
-        return sorted(self.replaced + self.extended)
+        return sorted({month for month, _ in self.written + self.emptied})
 
 
 class MonthlyTable:
-    """A table in the usual ``trade_month=...`` layout, with one writer at a time.
+    """A table in the layout ``trade_month=.../segment=...``, with one writer at a time.
+
+    A narrow index, sorted by the first of the ``keys``, tells in which segment each key lies. A
+    merge reads only the segments that hold its keys, rewrites only those that lose a row, and puts
+    its own rows into new ones.
 
     Spark does not change several partitions atomically. A merge therefore first saves the rows it
-    will write, then notes that under ``_merges``, and only then touches the months. A merge that
+    will write, then notes that under ``_merges``, and only then touches the segments. A merge that
     was cut off is finished by the next one. Readers ignore that folder.
     """
 
@@ -52,10 +69,30 @@ class MonthlyTable:
         self.keys = list(keys)
         self.catalog_name = catalog_name
         self._log = f"{path}/_merges"
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Rebalancing gives a small month one file and spreads a large month over many tasks.
-        return rows.to(self.schema).hint("rebalance", MONTH).write.partitionBy(MONTH)
+        self._stored = record(schema, **{SEGMENT: TEXT})
+        places = StructType([self._stored[name] for name in (*keys, MONTH, SEGMENT)])
+        self._index = UpsertTable(spark, f"{self._log}/index", places, keys)
+
+    def _in_segments(self, rows: DataFrame, merge_number: int) -> DataFrame:
+        """Deal rows into new segments: one for a small month, and many for a large one."""
+        size = int(self.spark.conf.get(SEGMENT_ROWS_SETTING, str(_DEFAULT_SEGMENT_ROWS)))
+        name = F.expr(f"concat('m{merge_number}_', monotonically_increasing_id() DIV {size})")
+        balanced = rows.to(self.schema).hint("rebalance", MONTH)
+        return balanced.sortWithinPartitions(MONTH, *self.keys).withColumn(SEGMENT, name)
+
+    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
+        writer = rows.write.partitionBy(MONTH, SEGMENT)
+        writer.option("partitionOverwriteMode", overwrite_mode).parquet(self.path, mode="overwrite")
+
+    def _folder(self, month: str, segment: str) -> str:
+        return f"{self.path}/{MONTH}={month}/{SEGMENT}={segment}"
+
+    def _read_segments(self, segments: Sequence[Sequence[str]]) -> DataFrame:
+        """The rows of some segments. No other folder is even listed."""
+        if not segments:
+            return empty_table(self.spark, self._stored)
+        reader = self.spark.read.schema(self._stored).option("basePath", self.path)
+        return reader.parquet(*(self._folder(*segment) for segment in segments))
 
     def read(self) -> DataFrame:
         """The table's current rows; none if it was never written."""
@@ -66,10 +103,13 @@ class MonthlyTable:
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table."""
         self._register()
-        writer = self._writer(rows).option("partitionOverwriteMode", "static")
-        writer.parquet(self.path, mode="overwrite")
+        self._write(self._in_segments(rows, 0), "static")
+        self._index_loaded_rows()
         self.publish()
 
+    def _index_loaded_rows(self) -> None:
+        self._index.upsert(read_dataset(self.spark, self.path, self._stored), 0)
+
     def publish(self) -> None:
         """Make the catalog show the current files under the table's name, if it has one."""
         if self.catalog_name is not None:
@@ -86,8 +126,8 @@ class MonthlyTable:
         location = storage.qualified(self.spark, self.path)
         if not self.spark.catalog.tableExists(self.catalog_name):
             self._catalog_sql(
-                f"CREATE TABLE IDENTIFIER(:name) ({self.schema.toDDL()}) USING parquet "
-                f"PARTITIONED BY ({MONTH}) LOCATION :location",
+                f"CREATE TABLE IDENTIFIER(:name) ({self._stored.toDDL()}) USING parquet "
+                f"PARTITIONED BY ({MONTH}, {SEGMENT}) LOCATION :location",
                 location=location,
             )
             return
@@ -96,80 +136,106 @@ class MonthlyTable:
         if taken is None or storage.qualified(self.spark, taken) != location:
             raise ValueError(f"The table {self.catalog_name} already exists outside {location}.")
 
-    def has_merged(self, merge_id: str) -> bool:
-        """Whether the merge of that name is complete."""
-        return storage.exists(self.spark, f"{self._log}/{merge_id}.done")
+    def completed(self, merge_id: str) -> Merge | None:
+        """The merge of that name, if it is complete."""
+        saved = storage.read_json(self.spark, f"{self._log}/{merge_id}.done")
+        return saved and Merge(**saved)
 
-    def merge(
-        self, merge_id: str, candidates: DataFrame, precedence: Column, compact: bool = False
-    ) -> list[str]:
-        """Upsert ``candidates``, one per key, and return the months that this changed.
+    def merge(self, merge_id: str, candidates: DataFrame, precedence: Column) -> Merge:
+        """Upsert ``candidates``, one per key, unless a merge of that name was applied before.
 
-        A candidate replaces a stored row only if its ``precedence`` is strictly smaller. A month
-        that loses a row is rewritten. One that only gains rows gets further files, unless
-        ``compact`` asks to rewrite it too. A ``merge_id`` that was applied before is skipped.
+        A candidate replaces a stored row only if its ``precedence`` is strictly smaller.
         """
-        finished = self._finish_interrupted()
-        if self.has_merged(merge_id):
-            return finished.months if finished and finished.merge_id == merge_id else []
-        changes = materialize(self._changes(materialize(self._keyed(candidates)), precedence))
-        months = changes.agg(F.collect_set(MONTH), F.collect_set("_old_month"))
-        gaining, losing = map(set, months.first())
-        replaced = losing | gaining if compact else losing
-        plan = _Plan(merge_id, f"rows-{uuid4().hex}", sorted(replaced), sorted(gaining - replaced))
-
-        staging = f"{self._log}/{plan.rows}"
-        kept = self._stored_in(plan.replaced).join(changes, "_key", "left_anti")
-        kept.to(self.schema).unionByName(changes.to(self.schema)).write.parquet(staging)
-        storage.write_json(self.spark, f"{self._log}/latest.plan", plan._asdict())
-        self._apply(plan, is_retry=False)
+        number = self._finish_interrupted() + 1
+        if done := self.completed(merge_id):
+            return done
+        candidates = materialize(candidates.to(self.schema))
+        judged = materialize(self._judged(candidates, precedence, number))
+        losing, *counts = judged.selectExpr(
+            "collect_set(IF(_wins, _rival_segment, NULL))",
+            "count_if(_rival_segment IS NULL)",
+            "count_if(_wins AND _rival_segment IS NOT NULL)",
+            "count_if(NOT _wins)",
+        ).first()
+        winners = judged.where("_wins")
+        kept = self._keyed(self._read_segments(losing)).join(winners, "_key", "left_anti")
+        name = f"rows-{uuid4().hex}"
+        staging = f"{self._log}/{name}"
+        kept.to(self._stored).unionByName(self._in_segments(winners, number)).write.parquet(staging)
+
+        staged = read_dataset(self.spark, staging, self._stored)
+        (written,) = staged.agg(F.collect_set(F.array(MONTH, SEGMENT))).first()
+        emptied = set(map(tuple, losing)) - set(map(tuple, written))
+        merge = Merge(merge_id, number, name, sorted(written), sorted(map(list, emptied)), *counts)
+        storage.write_json(self.spark, f"{self._log}/{number % 2}.plan", merge._asdict())
+        self._apply(merge)
         file_system, own_staging = storage.locate(self.spark, staging)
         file_system.delete(own_staging, True)
-        return plan.months
+        return merge
 
     def _keyed(self, rows: DataFrame) -> DataFrame:
         """Add the key as one value, under which a null part equals itself."""
-        return rows.to(self.schema).withColumn("_key", F.struct(*self.keys))
-
-    def _stored_in(self, months: list[str]) -> DataFrame:
-        return self._keyed(self.read().where(F.col(MONTH).isin(months)))
-
-    def _changes(self, candidates: DataFrame, precedence: Column) -> DataFrame:
-        """The candidates that enter the table, each with the month of the row it displaces.
-
-        The semi-join comes first so that a small batch is broadcast and the table is not shuffled.
-        """
+        return rows.withColumn("_key", F.struct(*self.keys))
+
+    def _judged(self, candidates: DataFrame, precedence: Column, number: int) -> DataFrame:
+        """The candidates, each with the segment of its stored rival and whether it ``_wins``."""
+        segment = F.array(MONTH, SEGMENT)
+        places = self._index.read_matching(candidates, before=number)
+        (segments,) = places.agg(F.collect_set(segment)).first()
+        nearby = self._read_segments(segments)
+        if segments:
+            nearby = nearby.where(among(self.keys[0], candidates))
+        candidates = self._keyed(candidates)
+        # The semi-join comes first so that a small batch is broadcast and no segment is shuffled.
         rivals = (
-            self._keyed(self.read())
+            self._keyed(nearby)
             .join(candidates, "_key", "left_semi")
-            .select("_key", precedence.alias("_old_precedence"), F.col(MONTH).alias("_old_month"))
+            .select("_key", precedence.alias("_rival"), segment.alias("_rival_segment"))
         )
-        wins = F.col("_old_month").isNull() | (precedence < F.col("_old_precedence"))
-        return candidates.join(rivals, "_key", "left").where(wins).drop("_old_precedence")
-
-    def _apply(self, plan: _Plan, is_retry: bool) -> None:
-        """Write a plan's rows to their months and record the merge as done."""
-        rows = read_dataset(self.spark, f"{self._log}/{plan.rows}", self.schema)
-        if plan.extended:
-            added = self._keyed(rows.where(F.col(MONTH).isin(plan.extended)))
-            if is_retry:
-                added = added.join(self._stored_in(plan.extended), "_key", "left_anti")
-            self._writer(added).parquet(self.path, mode="append")
-        if plan.replaced:
-            writer = self._writer(rows.where(F.col(MONTH).isin(plan.replaced)))
-            writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
-            # A dynamic overwrite passes over a month that has lost its last row.
-            (filled,) = rows.agg(F.collect_set(MONTH)).first()
-            for month in set(plan.replaced) - set(filled):
-                write_dataset(rows.drop(MONTH).limit(0), f"{self.path}/{MONTH}={month}")
-        self.publish()
-        storage.write_json(self.spark, f"{self._log}/{plan.merge_id}.done", plan.months)
-
-    def _finish_interrupted(self) -> _Plan | None:
-        """Apply and return the last merge that was planned, if it was not completed."""
-        saved = storage.read_json(self.spark, f"{self._log}/latest.plan")
-        if saved is None or self.has_merged(saved["merge_id"]):
-            return None
-        plan = _Plan(**saved)
-        self._apply(plan, is_retry=True)
-        return plan
+        wins = F.col("_rival_segment").isNull() | (precedence < F.col("_rival"))
+        return candidates.join(rivals, "_key", "left").withColumn("_wins", wins).drop("_rival")
+
+    def _apply(self, merge: Merge) -> None:
+        """Write a merge's rows to their segments and record it as done. This can be repeated."""
+        rows = read_dataset(self.spark, f"{self._log}/{merge.rows}", self._stored)
+        if merge.written:
+            self._write(rows, "dynamic")
+        for segment in merge.emptied:
+            empty_dataset(self.spark, self._folder(*segment))
+        shrunk = {f"{self.path}/{MONTH}={month}" for month, _ in merge.emptied}
+        vacant = [path for path in shrunk if read_dataset(self.spark, path, self.schema).isEmpty()]
+        # Without a segment's folder in it, a month is no partition of the table any more.
+        for path in vacant:
+            empty_dataset(self.spark, path)
+        self._index.upsert(rows.where(F.col(SEGMENT).startswith(f"m{merge.number}_")), merge.number)
+        self._announce(merge, lost_a_month=bool(vacant))
+        storage.write_json(self.spark, f"{self._log}/{merge.merge_id}.done", merge._asdict())
+
+    def _announce(self, merge: Merge, lost_a_month: bool) -> None:
+        """Tell the catalog of a merge's segments, if possible without listing all the others."""
+        if self.catalog_name is None:
+            return
+        if lost_a_month or not self.spark.catalog.tableExists(self.catalog_name):
+            self.publish()
+        elif merge.written:
+            self._register()
+            added = " ".join(
+                f"PARTITION ({MONTH} = '{month}', {SEGMENT} = '{segment}')"
+                for month, segment in merge.written
+            )
+            self._catalog_sql(f"ALTER TABLE IDENTIFIER(:name) ADD IF NOT EXISTS {added}")
+
+    def _finish_interrupted(self) -> int:
+        """Complete the last merge, or the load before the first, and return the merge's number.
+
+        Plans take turns in two files, so that one which is cut off leaves the one before it.
+        """
+        plans = (storage.read_json(self.spark, f"{self._log}/{turn}.plan") for turn in (0, 1))
+        last = max((Merge(**plan) for plan in plans if plan), key=lambda m: m.number, default=None)
+        if last is None:
+            if storage.is_committed(self.spark, self.path) and not self._index.batches():
+                self._index_loaded_rows()
+            return 0
+        if not self.completed(last.merge_id):
+            self._apply(last)
+        return last.number

@@ -1,14 +1,19 @@
 """The quality gate, and the tables that take merges and upserts."""
 
+import csv
+import json
 import math
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from tallydesk.plans import load
-from tallydesk.schemas import BROKER_FEED, LEDGER_FEED, LONG, STAGED_TRADES, TEXT, record
-from tallydesk.sources.batch_tables import UpsertTable
-from tallydesk.sources.monthly_table import MonthlyTable
+from tallydesk.operators.layouts import STANDARD_LAYOUTS
+from tallydesk.plans import extract, load
+from tallydesk.schemas import BROKER_FEED, LEDGER_EVENTS, LEDGER_FEED, LONG, STAGED_TRADES, TEXT, record
+from tallydesk.sources import storage
+from tallydesk.sources.batch_tables import SortedLog, UpsertTable, among
+from tallydesk.sources.monthly_table import SEGMENT_ROWS_SETTING, MonthlyTable
 from tallydesk.sources.tables import read_trades
 from tests.support import day, frame, values
 
@@ -33,7 +38,11 @@ def stage(spark, folder: Path, deliveries) -> str:
 
 
 def files_of(output: Path, month: str = "*") -> set[Path]:
-    return set(output.glob(f"transactions/trade_month={month}/part-*"))
+    return set(output.glob(f"transactions/trade_month={month}/*/part-*"))
+
+
+def event_ids(file: Path) -> list[str]:
+    return pq.ParquetFile(file).read()["event_id"].to_pylist()
 
 
 def stored(spark, output: Path):
@@ -112,14 +121,88 @@ CORRECTED = [
 def test_backfill_rewrites_only_the_months_that_change(spark, tmp_path, corrections):
     january = files_of(tmp_path, "2025-01")
     summary = load.backfill_day(spark, corrections, str(tmp_path), day(100).date(), "backfilled")
-    assert summary == {"months_rewritten": ["2025-02", "2025-03"]}
+    counts = {"inserted": 0, "updated": 2, "ignored": 0, "rejected": 1}
+    assert summary == {"months_rewritten": ["2025-02", "2025-03"], **counts}
     assert stored(spark, tmp_path) == CORRECTED
     assert values(spark.table("backfilled"), "event_id", "trade_month") == CORRECTED
     assert files_of(tmp_path, "2025-01") == january
 
     everything = files_of(tmp_path)
     summary = load.backfill_day(spark, corrections, str(tmp_path), day(100).date())
-    assert summary == {"months_rewritten": []} and files_of(tmp_path) == everything
+    assert summary == {"months_rewritten": [], **counts, "updated": 0, "ignored": 2}
+    assert files_of(tmp_path) == everything
+
+
+def test_an_emptied_month_leaves_the_catalog_and_stays_out(spark, tmp_path, corrections):
+    def months():
+        return {name.split("/")[0] for name in values(spark.sql("SHOW PARTITIONS shrunk"), "partition")}
+
+    table = load.transactions(spark, str(tmp_path), "shrunk")
+    table.publish()
+    assert "trade_month=2025-02" in months()
+    load.backfill_day(spark, corrections, str(tmp_path), day(100).date(), "shrunk")
+    table.publish()
+    assert months() == {"trade_month=2025-01", "trade_month=2025-03"}
+    staged = stage(spark, tmp_path, [delivery("back", "2025-02-01"), delivery("stays", received=9)])
+    load.merge_deliveries(spark, staged, str(tmp_path), batch=1, table_name="shrunk")
+    assert values(spark.table("shrunk"), "event_id", "trade_month") == [("back", "2025-02"), *CORRECTED]
+
+
+def test_one_correction_reads_and_rewrites_one_segment(spark, tmp_path):
+    history = [delivery(f"E{n:03}", f"2025-0{n % 3 + 1}-10") for n in range(120)]
+    spark.conf.set(SEGMENT_ROWS_SETTING, "10")
+    try:
+        load.clean_and_load(spark, stage(spark, tmp_path, history), str(tmp_path), None)
+    finally:
+        spark.conf.unset(SEGMENT_ROWS_SETTING)
+    others = {f: f.read_bytes() for f in files_of(tmp_path) if "E050" not in event_ids(f)}
+    assert len(others) == 11
+    # The other segments are made unreadable, so that a merge which looks into one fails.
+    for file in others:
+        file.write_bytes(b"not Parquet")
+    staged = stage(spark, tmp_path, [delivery("E050", "2025-03-10", received=1, price_usd=9.0)])
+    assert load.merge_deliveries(spark, staged, str(tmp_path), batch=1)["updated"] == 1
+    assert sorted(len(event_ids(file)) for file in files_of(tmp_path) - others.keys()) == [1, 9]
+    for file, content in others.items():
+        assert file.read_bytes() == b"not Parquet"
+        file.write_bytes(content)
+    assert values(load.transactions(spark, str(tmp_path)).read(), "price_usd") == [3] * 119 + [9]
+
+
+def extract_day(spark, folder: Path, prices: dict, broker_file: str, quantity: int, **options) -> str:
+    """Extract made-up feeds with a ledger event per price and one confirmation."""
+    folder.mkdir()
+    memo = json.dumps({"wallet_from": "0xa", "chain": "c", "settlement_ref": "r"})
+    events = [(n, "2025-01-05", "AAA", "", "BUY", 1, price, memo, 0) for n, price in prices.items()]
+    with open(folder / "ledger.csv", "w", newline="") as file:
+        csv.writer(file).writerows([LEDGER_EVENTS.names, *events])
+    fields = {"broker": "B", "client": "CL-1", "side": "BUY", "symbol": "AAA", "price": 5, "ref": "R"}
+    line = STANDARD_LAYOUTS[0].text.format(qty=quantity, date="2025-01-05", **fields)
+    (folder / broker_file).write_text(line)
+    feeds = f"{folder}/ledger.csv", f"{folder}/{broker_file}"
+    extract.extract_feeds(spark, *feeds, str(folder), **options)
+    return f"{folder}/{extract.NORMALIZED}"
+
+
+def test_daily_loading_from_raw_files_loses_nothing(spark, tmp_path):
+    output = str(tmp_path)
+    first = extract_day(spark, tmp_path / "1", {"A": 2, "B": 3}, "confirmations.txt", 10)
+    load.clean_and_load(spark, first, output, None)
+    with pytest.raises(ValueError, match="without a delivery time"):
+        load.merge_deliveries(spark, first, output, batch=1)
+    with pytest.raises(ValueError, match="without a delivery time"):
+        load.backfill_day(spark, first, output, day(5).date())
+    reused = extract_day(spark, tmp_path / "x", {}, "confirmations.txt", 20, received_at=day(5))
+    with pytest.raises(ValueError, match="x/confirmations.txt needs a number of its own"):
+        load.merge_deliveries(spark, reused, output, batch=1)
+
+    second = extract_day(spark, tmp_path / "2", {"A": 99, "C": 0}, "2.txt", 20, received_at=day(5))
+    merged = load.merge_deliveries(spark, second, output, batch=1)
+    again = load.backfill_day(spark, second, output, day(5).date())
+    outcomes = ("inserted", "updated", "ignored", "rejected")
+    assert [[run[name] for name in outcomes] for run in (merged, again)] == [[1, 1, 0, 1], [0, 0, 2, 1]]
+    booked = values(load.transactions(spark, output).read(), "quantity", "price_usd")
+    assert booked == [(1, 3), (1, 99), (10, 5), (20, 5)]
 
 
 def test_a_merged_batch_is_skipped_and_its_invalid_rows_are_kept(spark, tmp_path, corrections):
@@ -152,11 +235,11 @@ def test_new_rows_are_appended_once_even_if_the_merge_is_retried(spark, tmp_path
     load.clean_and_load(spark, staged, str(tmp_path), None, received_before=day(5))
     untouched = files_of(tmp_path)
 
-    def die_after_appending(_):
+    def die_after_appending(*_, **__):
         raise ConnectionError
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(MonthlyTable, "publish", die_after_appending)
+        patch.setattr(MonthlyTable, "_announce", die_after_appending)
         load.merge_deliveries(spark, staged, str(tmp_path), batch=1)
     summary = load.merge_deliveries(spark, staged, str(tmp_path), batch=1)
     assert summary["months_changed"] == ["2025-01"] and untouched < files_of(tmp_path)
@@ -171,9 +254,9 @@ def test_an_input_of_another_layout_is_refused_and_an_empty_one_is_not(spark, tm
     assert read_trades(spark, f"{tmp_path}/transactions").isEmpty()
 
 
-def test_upsert_table_follows_a_dict_through_replays_removals_and_snapshots(spark, tmp_path):
+def test_upsert_table_follows_a_dict_through_replays_removals_and_runs(spark, tmp_path):
     schema = record(key=TEXT, value=LONG)
-    table = UpsertTable(spark, str(tmp_path), schema, ["key"], fold_every=2)
+    table = UpsertTable(spark, str(tmp_path), schema, ["key"], fan_in=2)
     batches = [
         ({"a": 1, "b": 1, None: 1}, []),
         ({"a": 2}, ["a", "b"]),
@@ -189,4 +272,24 @@ def test_upsert_table_follows_a_dict_through_replays_removals_and_snapshots(spar
             table.upsert(frame(spark, rows.items(), schema), number, replacing)
         expected = {key: value for key, value in expected.items() if key not in replaced} | rows
         assert values(table.read()) == values(frame(spark, expected.items(), schema))
-    assert (tmp_path / "snapshot=3").is_dir()
+    assert (tmp_path / "run=0-3").is_dir()
+
+
+def test_a_lookup_costs_about_as_much_after_many_batches_as_after_few(spark, tmp_path, monkeypatch):
+    log, batch_rows = SortedLog(spark, str(tmp_path), record(id=LONG), ["id"], fan_in=4), 40_000
+    for batch in range(17):
+        log.write(spark.range(batch, 17 * batch_rows, 17, numPartitions=1), batch)
+
+    def cost(before):
+        asked, exists = [], storage.exists
+        with monkeypatch.context() as patch:
+            patch.setattr(storage, "exists", lambda *call: asked.append(call) or exists(*call))
+            patch.delattr(storage, "children")
+            found = log.read(before).where(among("id", spark.range(17, 18)))
+        assert found.collect() == [(17,)]
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return len(asked), scan.metrics().apply("numOutputRows").value()
+
+    few, many = cost(before=2), cost(before=17)
+    assert many[0] == few[0] == 2 and many[1] <= few[1] < 2 * batch_rows
+    assert log.read().count() == 17 * batch_rows
