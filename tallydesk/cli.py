@@ -98,13 +98,14 @@ OPTIONS: dict[str, tuple[Callable[[str], Any], str]] = {
     "run": (int, "the run's number"),
     "through_year": (int, "the last year to close"),
     "day": (date.fromisoformat, "the day of delivery"),
+    "received_at": (datetime.fromisoformat, "the delivery time to give the trades"),
     "received_since": (datetime.fromisoformat, "take only deliveries from this time on"),
     "received_before": (datetime.fromisoformat, "take only deliveries before this time"),
     "events_before": (datetime.fromisoformat, "take only events before this time"),
     "before": (datetime.fromisoformat, "learn from the trades before this time"),
     "since": (datetime.fromisoformat, "score the trades from this time on"),
     "contamination": (float, "the share of events to alert"),
-    "state_partitions": (int, "the number of state partitions, fixed at the first start"),
+    "max_batch_bytes": (int, "how many bytes of files a batch takes; the others wait"),
     "grace": (hours, "hours after a day's end until it is reported"),
     "trailing_months": (int, "how many earlier months form a budget"),
     "growth": (float, "the factor from their mean to the budget"),
@@ -151,6 +152,7 @@ def build_parser() -> argparse.ArgumentParser:
         if name in STREAM_JOBS:
             command.add_argument("--inbox", required=True, help="the folder in which files land")
             command.add_argument("--every", help='keep running, at an interval like "1 minute"')
+            _add_option(command, "max_batch_bytes", job.max_batch_bytes)
         for parameter in _parameters(job):
             if dataclasses.is_dataclass(parameter.default):
                 for field, default in vars(parameter.default).items():
@@ -177,6 +179,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> dict[str, Any] | N
         return job(spark, **_arguments(job, options))
     job = STREAM_JOBS[options.command]
     stream = job(spark, **_arguments(job, options))
+    stream.max_batch_bytes = options.max_batch_bytes
     if options.every:
         stream.start(options.inbox, processingTime=options.every).awaitTermination()
     else:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallydesk.functions.text import case_id
 from tallydesk.functions.times import hours_between, instant
-from tallydesk.schemas import CASE_LOG, OPENED_CASES
+from tallydesk.schemas import CASE_EVENTS, CASE_LOG, OPENED_CASES
 
 DETECTED = "DETECTED"
 ASSIGNED = "ASSIGNED"
@@ -98,8 +98,8 @@ def known_steps(events: DataFrame) -> DataFrame:
 def roll_up(events: DataFrame) -> DataFrame:
     """One row per case: its first and last step, its last reviewer and the furthest stage it saw.
 
-    It uses only minima and maxima, so it ignores copies and arrival order, reduces on the map
-    side, and works on a stream too.
+    It uses only minima and maxima, so it ignores copies and arrival order and reduces on the map
+    side. ``assignment`` is the step that named the last reviewer.
     """
     step = ["state_time", "stage_no"]
     assignment = F.when(F.isnotnull("reviewer"), F.struct(*step, "reviewer"))
@@ -108,6 +108,7 @@ def roll_up(events: DataFrame) -> DataFrame:
         .groupBy("case_id")
         .agg(
             F.max("event_id").alias("event_id"),
+            F.max(assignment).alias("assignment"),
             F.max(assignment)["reviewer"].alias("reviewer"),
             stage_name(F.max(F.struct(*step))["stage_no"]).alias("final_state"),
             F.max("anomaly_score").alias("anomaly_score"),
@@ -118,6 +119,22 @@ def roll_up(events: DataFrame) -> DataFrame:
     )
 
 
+def deciding_steps(cases: DataFrame) -> DataFrame:
+    """At most three steps of each rolled-up case that give its times, state and reviewer again."""
+
+    def step(moment: str, state: Column, reviewer: Column) -> Column:
+        fields = {"state_time": F.col(moment), "case_state": state, "reviewer": reviewer}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    assignment = F.col("assignment")
+    steps = F.array(
+        step("opened_at", F.lit(DETECTED), F.lit(None)),
+        step("assignment.state_time", stage_name(assignment.stage_no), assignment.reviewer),
+        step("updated_at", F.col("final_state"), F.lit(None)),
+    )
+    return cases.select("case_id", F.inline(steps)).to(CASE_EVENTS)
+
+
 def is_closed() -> Column:
     """Whether a rolled-up case has its outcome. One that was reopened has not."""
     return F.col("final_state").isin(*CLOSED_STATES)

@@ -2,9 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from tallydesk.operators.cases import CLOSED_STATES, STANDARD_SERVICE_LEVELS, ServiceLevels, roll_up
-from tallydesk.schemas import CASE_EVENTS, TEXT, TIME, record
+from tallydesk.operators.cases import (
+    CLOSED_STATES,
+    STANDARD_SERVICE_LEVELS,
+    ServiceLevels,
+    deciding_steps,
+    roll_up,
+)
+from tallydesk.operators.rows import stack
+from tallydesk.schemas import CASE_EVENTS, INT, TEXT, TIME, record
 from tallydesk.session import in_parallel
 from tallydesk.sources.batch_tables import AppendTable, UpsertTable
 from tallydesk.sources.scratch import materialize
@@ -20,38 +28,36 @@ CASE_STATUS = record(
     sla_status=TEXT,
 )
 
+_STORED = record(CASE_STATUS, assignment=record(state_time=TIME, stage_no=INT, reviewer=TEXT))
+
 
 class CaseSla(StreamJob):
     """Keeps every case's state, and whether it met, broke, is within or is past its SLA.
 
-    Spark holds each case's roll-up as aggregation state, without a watermark, so steps may come
-    in any order. "Now" is the latest step seen. A case can fall overdue without a step of its own,
-    so each batch also saves a short watch list: the cases that are still within their time.
+    A batch's steps are merged into the stored roll-ups of their cases. So steps may come in any
+    order, and nothing is held in memory. "Now" is the latest step seen. A case can fall overdue
+    without a step of its own, so each batch also saves a short watch list: the cases that are
+    still within their time.
     """
 
-    output_mode = "update"
-
     def __init__(
-        self,
-        spark: SparkSession,
-        output: str,
-        levels: ServiceLevels = STANDARD_SERVICE_LEVELS,
-        state_partitions: int | None = None,
+        self, spark: SparkSession, output: str, levels: ServiceLevels = STANDARD_SERVICE_LEVELS
     ):
-        super().__init__(spark, output, state_partitions)
+        super().__init__(spark, output)
         self._levels = levels
-        self.cases = UpsertTable(spark, f"{output}/case_status", CASE_STATUS, ["case_id"])
-        self._watched = AppendTable(spark, f"{output}/watched_cases", CASE_STATUS)
+        self.cases = UpsertTable(spark, f"{output}/case_status", _STORED, ["case_id"])
+        self._watched = AppendTable(spark, f"{output}/watched_cases", _STORED)
 
-    def stream(self, inbox: str) -> DataFrame:
-        rolled_up = roll_up(stream_dataset(self.spark, inbox, CASE_EVENTS))
-        return rolled_up.selectExpr(
-            "case_id", "final_state AS current_state", "reviewer", "opened_at", "updated_at"
-        )
+    def stream(self, reader: DataStreamReader, inbox: str) -> DataFrame:
+        return stream_dataset(reader, inbox, CASE_EVENTS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        changed = materialize(batch, self.spark).to(CASE_STATUS)
-        watched = self._watched.read_latest(before=batch_id)
+        arrived = materialize(roll_up(batch), self.spark)
+        known = self.cases.read_matching(arrived, before=batch_id)
+        both = stack(arrived, known.withColumnRenamed("current_state", "final_state"))
+        merged = roll_up(deciding_steps(both)).withColumnRenamed("final_state", "current_state")
+        changed = materialize(merged.to(_STORED))
+        watched = self._watched.read_batches([batch_id - 1] if batch_id else [])
         (latest,) = changed.unionByName(watched).agg(F.max("updated_at").cast(TEXT)).first()
         now = F.lit(latest).cast(TIME)
 
@@ -73,4 +79,4 @@ class CaseSla(StreamJob):
         )
 
     def table(self) -> DataFrame:
-        return self.cases.read()
+        return self.cases.read().to(CASE_STATUS)

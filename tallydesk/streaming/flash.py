@@ -4,6 +4,7 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tallydesk.operators import finance
 from tallydesk.operators.finance import MONTH_AND_CLASS, STANDARD_BUDGET, BudgetPolicy
@@ -48,8 +49,8 @@ class FlashVariance(StreamJob):
         path = f"{output}/live_variance"
         self.report = UpsertTable(spark, path, VARIANCE_REPORT, MONTH_AND_CLASS)
 
-    def stream(self, inbox: str) -> DataFrame:
-        trades = stream_dataset(self.spark, inbox, BOOKED_TRADES)
+    def stream(self, reader: DataStreamReader, inbox: str) -> DataFrame:
+        trades = stream_dataset(reader, inbox, BOOKED_TRADES)
         master = read_asset_classes(self.spark, self._asset_classes)
         return finance.monthly_flash(finance.classify(trades, master))
 
@@ -71,6 +72,9 @@ class DailyClose(StreamJob):
     is set aside too, for a report is never revised.
     """
 
+    # A backlog need not lie in delivery order, and cutting it could close a day too early.
+    max_batch_bytes = None
+
     def __init__(
         self,
         spark: SparkSession,
@@ -89,8 +93,8 @@ class DailyClose(StreamJob):
     def _deadline(self) -> Column:
         return F.col("trade_date").cast(TIME) + F.lit(timedelta(days=1) + self._grace)
 
-    def stream(self, inbox: str) -> DataFrame:
-        trades = stream_dataset(self.spark, inbox, BOOKED_TRADES)
+    def stream(self, reader: DataStreamReader, inbox: str) -> DataFrame:
+        trades = stream_dataset(reader, inbox, BOOKED_TRADES)
         return trades.withColumn("trade_date", F.to_date("event_time"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

@@ -2,85 +2,191 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+from tallydesk.functions.numbers import total
 from tallydesk.functions.times import instant
-from tallydesk.operators.lots import MOVEMENTS, POSITION, as_buys, lot_ledger, taxable_trades
-from tallydesk.operators.positions import POSITION_TOTALS, lot_entries, position_totals
-from tallydesk.schemas import BOOKED_TRADES, DATE, DOUBLE, LOT_LEDGER, record
+from tallydesk.operators.lots import (
+    MAX_POSITION_QUANTITY,
+    MOVEMENTS,
+    POSITION,
+    as_buys,
+    client_trades,
+    lot_ledger,
+)
+from tallydesk.operators.ordered import OrderedRows, Span, running_sum
+from tallydesk.operators.positions import lot_entries
+from tallydesk.operators.rows import stack
+from tallydesk.schemas import (
+    BOOKED_TRADES,
+    DATE,
+    DOUBLE,
+    LONG,
+    LOT_LEDGER,
+    MONEY,
+    TEXT,
+    TIME,
+    UNITS,
+    record,
+)
 from tallydesk.session import in_parallel
-from tallydesk.sources.batch_tables import AppendTable, UpsertTable
+from tallydesk.sources.batch_tables import SortedLog, UpsertTable, among
 from tallydesk.sources.scratch import materialize
-from tallydesk.sources.tables import stream_dataset
+from tallydesk.sources.tables import empty_table, stream_dataset
 from tallydesk.streaming.job import StreamJob
 
 # The two date columns let Parquet skip the history that a batch does not reach back to.
-_TRADES = record(MOVEMENTS, trade_date=DATE)
+_TRADES = record(MOVEMENTS, quantity=DOUBLE, trade_date=DATE)
 _LOTS = record(LOT_LEDGER, held_until=DATE)
-_LOT_KEY = (*POSITION, "buy_event_id", "sell_event_id", "held_until")
+_LOT_KEY = (*POSITION, "held_until", "buy_event_id", "sell_event_id")
+
+# Dollars are added and taken back many times, so they are kept as exact decimals. Amounts too
+# large for those are added up apart, as doubles.
+_DOLLARS = ("realized_gain_usd", "open_cost_basis_usd")
+_LARGEST_EXACT_USD = 1e15
+_SUMS = record(
+    trade_count=LONG,
+    traded_quantity=DOUBLE,
+    lot_count=LONG,
+    open_quantity=UNITS,
+    **dict.fromkeys(_DOLLARS, MONEY),
+    **{f"huge_{name}": DOUBLE for name in _DOLLARS},
+)
+_TOTALS = record(_SUMS, client_id=TEXT, symbol=TEXT, last=record(event_time=TIME, event_id=TEXT))
 
 
 class ClientGains(StreamJob):
     """Keeps the FIFO lots and the totals of every position current as trades arrive.
 
-    A late trade changes the matching from its own day on, but not before. So a touched position
-    is wound back to that day, by undoing the lots sold since, and only the rest is matched again.
+    Trades that follow all earlier ones of their position only add lots, and touch the open lots
+    that their sales reach. A late trade changes the matching from its own day on, so its position
+    is wound back to that day, by undoing the lots sold since, and the rest is matched again.
     """
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.trades = AppendTable(spark, f"{output}/client_trades", _TRADES, sorted_by="trade_date")
-        self.lots = UpsertTable(
-            spark, f"{output}/client_lots", _LOTS, _LOT_KEY, sorted_by="held_until"
-        )
-        self.totals = UpsertTable(spark, f"{output}/client_gains", POSITION_TOTALS, POSITION)
+        by_day = [*POSITION, "trade_date"]
+        self.trades = SortedLog(spark, f"{output}/client_trades", _TRADES, sorted_by=by_day)
+        self.lots = UpsertTable(spark, f"{output}/client_lots", _LOTS, _LOT_KEY)
+        self.totals = UpsertTable(spark, f"{output}/client_gains", _TOTALS, POSITION)
 
-    def stream(self, inbox: str) -> DataFrame:
-        taxable = taxable_trades(stream_dataset(self.spark, inbox, BOOKED_TRADES))
-        return taxable.withColumn("trade_date", F.to_date("event_time")).select(*_TRADES.names)
+    def stream(self, reader: DataStreamReader, inbox: str) -> DataFrame:
+        trades = client_trades(stream_dataset(reader, inbox, BOOKED_TRADES))
+        return trades.withColumn("trade_date", F.to_date("event_time")).select(*_TRADES.names)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self.trades.write(batch, batch_id)
-        per_position = arrived.groupBy(*POSITION).agg(
-            F.min("trade_date").alias("since"), F.count("*").alias("trade_count")
-        )
-        touched, (earliest,) = in_parallel(
-            self.spark, lambda: materialize(per_position), arrived.agg(F.min("trade_date")).first
-        )
-        if earliest is None:
-            return
+        touched = materialize(self._touched(arrived, batch_id))
+        matchable = touched.where("is_matchable")
+        late, selling = matchable.where("is_late"), matchable.where("draws_on_holdings")
+        earliest, sellers = matchable.selectExpr(
+            "min(IF(is_late, since, NULL))", "count_if(draws_on_holdings)"
+        ).first()
 
-        def affected(rows: DataFrame, day: str) -> DataFrame:
-            recent = rows.where(F.col(day) >= instant(earliest).cast(DATE))
-            return recent.join(touched, list(POSITION)).where(F.col(day) >= F.col("since"))
-
-        undone = self.lots.read(batch_id, narrow=lambda lots: affected(lots, "held_until"))
-        undone = materialize(undone)
-        held_then = undone.join(touched, list(POSITION)).where("DATE(buy_date) < since")
-        traded_since = affected(self.trades.read(before=batch_id + 1), "trade_date").to(MOVEMENTS)
-        redone = lot_ledger(materialize(as_buys(held_then).unionByName(traded_since)))
+        on_time = arrived.join(matchable.where("NOT is_late"), list(POSITION), "left_semi")
+        steps = [lambda: (empty_table(self.spark, _LOTS), on_time.to(MOVEMENTS))]
+        if sellers:
+            steps.append(lambda: self._drawn_on(selling, batch_id))
+        if earliest:
+            steps.append(lambda: self._wound_back(late, earliest, batch_id))
+        undone, to_match = (stack(*tables) for tables in zip(*in_parallel(self.spark, *steps)))
         held_until = F.coalesce(F.to_date("sell_date"), F.lit(date.max))
-        redone = materialize(redone.withColumn("held_until", held_until).to(_LOTS))
+        redone = lot_ledger(materialize(to_match)).withColumn("held_until", held_until)
+        redone = materialize(redone.to(_LOTS))
         in_parallel(
             self.spark,
             lambda: self.lots.upsert(redone, batch_id, replacing=undone),
-            lambda: self.totals.upsert(self._totals(touched, undone, redone, batch_id), batch_id),
+            lambda: self.totals.upsert(_new_totals(touched, undone, redone), batch_id),
         )
 
-    def _totals(
-        self, touched: DataFrame, undone: DataFrame, redone: DataFrame, batch_id: int
-    ) -> DataFrame:
-        """The new totals of the touched positions. All their open lots are among ``redone``."""
-        known = self.totals.read_matching(touched, before=batch_id)
-        realized = ("lot_count", "realized_gain_usd")
-        return position_totals(
-            known.select(*POSITION, "trade_count", *realized),
-            touched.drop("since"),
-            lot_entries(undone).selectExpr(*POSITION, *(f"-{name} AS {name}" for name in realized)),
-            lot_entries(redone),
+    def _touched(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+        """What the batch brings to each position, beside the totals that were ``known`` of it."""
+        trade = F.struct("event_time", "event_id")
+        brought = arrived.groupBy(*POSITION).agg(
+            F.count("*").alias("trade_count"),
+            total("quantity").alias("traded_quantity"),
+            F.try_sum(F.expr("IF(is_buy, 0, units)")).alias("sold"),
+            F.min("trade_date").alias("since"),
+            F.min(trade).alias("first"),
+            F.max(trade).alias("last"),
         )
+        known = self.totals.read_matching(arrived, before=batch_id)
+        is_late = F.expr("nvl(first <= known.last, false)")
+        quantity = F.expr("traded_quantity + nvl(known.traded_quantity, 0)")
+        flags = {
+            "is_late": is_late,
+            "draws_on_holdings": ~is_late & F.expr("sold > 0 AND known.open_quantity > 0"),
+            "is_matchable": quantity < MAX_POSITION_QUANTITY,
+        }
+        beside = known.select(*POSITION, F.struct("*").alias("known"))
+        return brought.join(beside, list(POSITION), "left").withColumns(flags)
+
+    def _drawn_on(self, selling: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """The oldest open lots, as far as the batch's sales reach, and the same as buys."""
+
+        def held(lots: DataFrame) -> DataFrame:
+            is_held = F.col("held_until") == F.lit(date.max)
+            nearby = lots.where(among("client_id", selling) & is_held)
+            return nearby.join(selling, list(POSITION), "left_semi")
+
+        holdings = materialize(self.lots.read(batch_id, narrow=held))
+        queues = OrderedRows.of(holdings, POSITION, ["buy_date", "buy_event_id"])
+        queued = queues.with_running(ahead=running_sum("units", Span.BEFORE)).rows
+        reached = queued.join(selling, list(POSITION)).where("ahead < sold")
+        undone = materialize(reached.to(_LOTS))
+        return undone, as_buys(undone)
+
+    def _wound_back(
+        self, late: DataFrame, earliest: date, batch_id: int
+    ) -> tuple[DataFrame, DataFrame]:
+        """The lots that late trades can change, and all trades to match in their place."""
+        of_clients = among("client_id", late)
+
+        def affected(rows: DataFrame, day: str) -> DataFrame:
+            recent = rows.where(of_clients & (F.col(day) >= instant(earliest).cast(DATE)))
+            return recent.join(late, list(POSITION)).where(F.col(day) >= F.col("since"))
+
+        undone = materialize(self.lots.read(batch_id, lambda lots: affected(lots, "held_until")))
+        held_then = undone.join(late, list(POSITION)).where("DATE(buy_date) < since")
+        traded_since = affected(self.trades.read(before=batch_id + 1), "trade_date")
+        return undone, as_buys(held_then).unionByName(traded_since.to(MOVEMENTS))
 
     def table(self) -> DataFrame:
-        exact = ("realized_gain_usd", "open_quantity")
-        return self.totals.read().withColumns({name: F.col(name).cast(DOUBLE) for name in exact})
+        dollars = {name: F.col(name).cast(DOUBLE) + F.col(f"huge_{name}") for name in _DOLLARS}
+        matched = self.totals.read().where(F.col("traded_quantity") < MAX_POSITION_QUANTITY)
+        return matched.withColumns(dollars).selectExpr(
+            *POSITION,
+            "trade_count",
+            "lot_count",
+            "realized_gain_usd",
+            "DOUBLE(open_quantity) AS open_quantity",
+            "open_cost_basis_usd",
+        )
+
+    def set_aside(self) -> DataFrame:
+        """The positions that :meth:`table` leaves out, because their quantities are too large."""
+        oversized = self.totals.read().where(F.col("traded_quantity") >= MAX_POSITION_QUANTITY)
+        return oversized.select(*POSITION, "trade_count", "traded_quantity")
+
+
+def _new_totals(touched: DataFrame, undone: DataFrame, redone: DataFrame) -> DataFrame:
+    entries = stack(
+        touched.where("known IS NOT NULL").select("known.*"),
+        touched.select(*POSITION, "trade_count", "traded_quantity", "last"),
+        _signed_entries(undone, is_taken_back=True),
+        _signed_entries(redone, is_taken_back=False),
+    )
+    sums = (total(name).alias(name) for name in _SUMS.names)
+    return entries.groupBy(*POSITION).agg(*sums, F.max("last").alias("last"))
+
+
+def _signed_entries(lots: DataFrame, is_taken_back: bool) -> DataFrame:
+    amounts: dict[str, Column] = {name: F.col(name) for name in ("lot_count", "open_quantity")}
+    for name in _DOLLARS:
+        fits = F.abs(name) < _LARGEST_EXACT_USD
+        amounts[name] = F.when(fits, F.col(name)).cast(MONEY)
+        amounts[f"huge_{name}"] = F.when(~fits, F.col(name))
+    signed = ((-value if is_taken_back else value).alias(name) for name, value in amounts.items())
+    return lot_entries(lots).select(*POSITION, *signed)

@@ -4,14 +4,20 @@ from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tallydesk.operators import extraction, quality
 from tallydesk.operators.rows import missing_last
-from tallydesk.schemas import EXCEPTIONS, REJECTS, TEXT, TRANSACTIONS, record
+from tallydesk.schemas import BROKER_FILES, EXCEPTIONS, REJECTS, TEXT, TRANSACTIONS, record
 from tallydesk.session import in_parallel
-from tallydesk.sources.batch_tables import AppendTable
-from tallydesk.sources.broker_text import number_lines, stream_broker_text
-from tallydesk.sources.ledger_csv import STANDARD_FORMAT, LedgerFormat, stream_ledger_csv
+from tallydesk.sources.batch_tables import AppendTable, SortedLog
+from tallydesk.sources.broker_text import (
+    broker_files,
+    number_lines,
+    refuse_taken_numbers,
+    scan_broker_text,
+)
+from tallydesk.sources.ledger_csv import STANDARD_FORMAT, LedgerFormat, scan_ledger_csv
 from tallydesk.sources.monthly_table import MonthlyTable
 from tallydesk.sources.scratch import materialize
 from tallydesk.streaming.job import StreamJob
@@ -41,7 +47,7 @@ class _Ingest(StreamJob):
         self.rejects = AppendTable(spark, f"{output}/{feed}_rejects", REJECTS)
 
     @abstractmethod
-    def _triage(self, batch: DataFrame) -> DataFrame:
+    def _triage(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The triaged records of a batch."""
 
     @abstractmethod
@@ -49,7 +55,7 @@ class _Ingest(StreamJob):
         """Store the valid trades of a batch."""
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        triaged = materialize(self._triage(batch), self.spark)
+        triaged = materialize(self._triage(batch, batch_id), self.spark)
         trades = extraction.normalized(triaged)
         valid = trades.where(quality.is_valid()).withColumn("event_time_text", F.col("event_time"))
         in_parallel(
@@ -73,10 +79,10 @@ class LedgerIngest(_Ingest):
         path = f"{output}/ledger_transactions"
         self.transactions = MonthlyTable(spark, path, _LEDGER_TRANSACTIONS, ["event_id"])
 
-    def stream(self, inbox: str) -> DataFrame:
-        return stream_ledger_csv(self.spark, inbox, self._form)
+    def stream(self, reader: DataStreamReader, inbox: str) -> DataFrame:
+        return scan_ledger_csv(reader, inbox, self._form)
 
-    def _triage(self, batch: DataFrame) -> DataFrame:
+    def _triage(self, batch: DataFrame, batch_id: int) -> DataFrame:
         return extraction.triage_ledger(batch)
 
     def _book(self, trades: DataFrame, batch_id: int) -> None:
@@ -91,19 +97,23 @@ class LedgerIngest(_Ingest):
 class BrokerIngest(_Ingest):
     """Appends the valid trades of each confirmation file as it lands.
 
-    A file must appear whole and under a number of its own. Its lines then have unique ids, so no
-    state is needed to keep each trade exactly once.
+    A file must appear whole and under a number of its own. Its lines then have unique ids. A file
+    that reuses a number stops the job before its batch books anything; rename it and start again.
     """
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output, "broker")
         self.trades = AppendTable(spark, f"{output}/broker_trades", TRANSACTIONS)
+        self._files = SortedLog(spark, f"{output}/broker_files", BROKER_FILES, ["file_id"])
 
-    def stream(self, inbox: str) -> DataFrame:
-        return stream_broker_text(self.spark, inbox)
+    def stream(self, reader: DataStreamReader, inbox: str) -> DataFrame:
+        return scan_broker_text(reader, inbox)
 
-    def _triage(self, batch: DataFrame) -> DataFrame:
-        return extraction.triage_broker(number_lines(batch, self.spark))
+    def _triage(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        lines = number_lines(batch, self.spark)
+        files = self._files.write(broker_files(lines), batch_id)
+        refuse_taken_numbers(files, self._files.read(before=batch_id), allow_copies=False)
+        return extraction.triage_broker(lines)
 
     def _book(self, trades: DataFrame, batch_id: int) -> None:
         self.trades.write(trades, batch_id)

@@ -5,7 +5,7 @@ from threading import Lock
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tallydesk.sources.scratch import scratch_scope
 
@@ -18,9 +18,13 @@ class StreamJob(ABC):
 
     After a failure Spark hands the last batch over again, under the same id. :meth:`process` must
     therefore read only what earlier batches wrote, and replace what its own batch wrote.
+
+    A batch takes the oldest files up to ``max_batch_bytes``, and at least one. The others wait for
+    the next batch.
     """
 
     output_mode = "append"
+    max_batch_bytes: int | None = 64 * 2**30
 
     def __init__(self, spark: SparkSession, output: str, state_partitions: int | None = None):
         self.spark = spark
@@ -28,7 +32,7 @@ class StreamJob(ABC):
         self._state_partitions = state_partitions
 
     @abstractmethod
-    def stream(self, inbox: str) -> DataFrame:
+    def stream(self, reader: DataStreamReader, inbox: str) -> DataFrame:
         """The streaming plan whose batches go to :meth:`process`."""
 
     @abstractmethod
@@ -46,8 +50,9 @@ class StreamJob(ABC):
             with scratch_scope(self.spark):
                 self.process(batch, batch_id)
 
+        limits = {"maxBytesPerTrigger": self.max_batch_bytes} if self.max_batch_bytes else {}
         writer = (
-            self.stream(inbox)
+            self.stream(self.spark.readStream.options(**limits), inbox)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.output}/_checkpoints/{type(self).__name__}")
             .foreachBatch(process_and_tidy)

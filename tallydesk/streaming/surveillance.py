@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tallydesk.functions.times import epoch_micros
 from tallydesk.operators.features import ACTIVITY_WINDOW, ledger_trades, with_trailing_sums
 from tallydesk.operators.rows import stack
 from tallydesk.schemas import BOOKED_TRADES, DOUBLE, FLAG, INT, LONG, TEXT, TIME, record
 from tallydesk.session import in_parallel
-from tallydesk.sources.batch_tables import AppendTable, UpsertTable
+from tallydesk.sources.batch_tables import SortedLog, UpsertTable, among
 from tallydesk.sources.models import load_detector
 from tallydesk.sources.scratch import materialize
 from tallydesk.sources.tables import stream_dataset
@@ -43,7 +44,7 @@ class ActivityHistory:
     """The ledger trades seen so far, from which a trade of any age can be counted in."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._trades = AppendTable(spark, path, _HISTORY, sorted_by="week")
+        self._trades = SortedLog(spark, path, _HISTORY, sorted_by=["week", "counterparty"])
 
     def add(self, ledger: DataFrame, batch_id: int) -> DataFrame:
         """Record a batch; return the trades whose ``trade_count_7d`` it sets, with ``is_new``.
@@ -65,16 +66,17 @@ class ActivityHistory:
     def _around(self, arrived: DataFrame, batch_id: int) -> DataFrame:
         """The earlier trades of the same counterparties in the same and the adjoining weeks."""
         earlier = self._trades.read(before=batch_id)
-        if not earlier.inputFiles():
+        if batch_id == 0:
             return earlier
         nearby = arrived.selectExpr("counterparty", "explode(sequence(week - 1, week + 1)) AS week")
-        cells, (weeks,) = in_parallel(
+        cells, in_weeks, of_parties = in_parallel(
             arrived.sparkSession,
             lambda: materialize(nearby.distinct()),
-            nearby.agg(F.collect_set("week")).first,
+            lambda: among("week", nearby),
+            lambda: among("counterparty", arrived),
         )
-        in_those_weeks = earlier.where(F.col("week").isin(weeks))
-        return materialize(in_those_weeks.join(cells, ["counterparty", "week"], "left_semi"))
+        candidates = earlier.where(in_weeks & of_parties)
+        return materialize(candidates.join(cells, ["counterparty", "week"], "left_semi"))
 
 
 class RollingActivity(StreamJob):
@@ -90,8 +92,8 @@ class RollingActivity(StreamJob):
         path = f"{output}/counterparty_activity"
         self.activity = UpsertTable(spark, path, COUNTERPARTY_ACTIVITY, ["counterparty"])
 
-    def stream(self, inbox: str) -> DataFrame:
-        ledger = ledger_trades(stream_dataset(self.spark, inbox, BOOKED_TRADES))
+    def stream(self, reader: DataStreamReader, inbox: str) -> DataFrame:
+        ledger = ledger_trades(stream_dataset(reader, inbox, BOOKED_TRADES))
         known = ledger.where("counterparty IS NOT NULL")
         return known.select("event_id", "event_time", "counterparty")
 
@@ -138,8 +140,8 @@ class AlertScoring(StreamJob):
         self.scores = UpsertTable(spark, f"{output}/live_scores", LIVE_SCORES, ["event_id"])
         self.alerts = UpsertTable(spark, f"{output}/live_alerts", LIVE_SCORES, ["event_id"])
 
-    def stream(self, inbox: str) -> DataFrame:
-        return ledger_trades(stream_dataset(self.spark, inbox, BOOKED_TRADES))
+    def stream(self, reader: DataStreamReader, inbox: str) -> DataFrame:
+        return ledger_trades(stream_dataset(reader, inbox, BOOKED_TRADES))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         recounted = self._history.add(batch, batch_id)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallydesk.functions.times import epoch_micros
 from tallydesk.operators import features
 from tallydesk.operators.forest import ForestSettings
+from tallydesk.operators.layouts import STANDARD_LAYOUTS
 from tallydesk.plans.surveillance import train_detector
 from tallydesk.queries import finance_sql, streams_sql, surveillance_sql
 from tallydesk.queries.models import HOLDOUT_START
@@ -159,8 +160,48 @@ def test_a_batch_writes_only_the_positions_and_lots_it_reaches(spark, tmp_path):
     assert "old buy" not in values(rewritten, "buy_event_id")
 
 
+def test_on_time_trades_write_only_their_own_lots_and_those_they_sell(spark, tmp_path):
+    job = ClientGains(spark, str(tmp_path))
+
+    def lots_written(batch, *trades):
+        deliver(job, tmp_path, trades, BOOKED_TRADES)
+        written = spark.read.parquet(f"{tmp_path}/client_lots/batch={batch}")
+        return values(written, "buy_event_id")
+
+    lots_written(0, *(broker_trade(f"B{n:03}", "BUY", 1, 10, 0) for n in range(200)))
+    assert lots_written(1, broker_trade("B200", "BUY", 1, 10, 0)) == ["B200"]
+    garbled = broker_trade("X", "BUY", 1e26, 1, 1, client_id="CL-2")
+    sold = lots_written(2, broker_trade("S", "SELL", 1.5, 12, 1), garbled)
+    assert set(sold) == {"B000", "B001"}
+    assert values(job.table()) == [("CL-1", "AAA", 202, 2, 3, 199.5, 1_995)]
+    assert values(job.set_aside()) == [("CL-2", "AAA", 1, 1e26)]
+
+
+def test_a_backlog_comes_in_bounded_batches_and_a_reused_file_number_is_refused(spark, tmp_path):
+    job, inbox = BrokerIngest(spark, str(tmp_path)), tmp_path / "inbox"
+    job.max_batch_bytes = 10
+    fields = {"broker": "B", "client": "CL-1", "side": "BUY", "symbol": "AAA", "price": 5, "ref": "R"}
+
+    def land(name, quantity):
+        inbox.mkdir(exist_ok=True)
+        line = STANDARD_LAYOUTS[0].text.format(qty=quantity, date="2025-01-05", **fields)
+        (inbox / name).write_text(line)
+
+    land("north_4.txt", 1)
+    land("north_5.txt", 2)
+    job.catch_up(str(inbox))
+    assert job.trades.batches() == [0, 1]
+    land("south_5.txt", 3)
+    with pytest.raises(StreamingQueryException, match="south_5.txt needs a number of its own"):
+        job.catch_up(str(inbox))
+    (inbox / "south_5.txt").rename(inbox / "south_6.txt")
+    job.catch_up(str(inbox))
+    expected = [(f"BRK0000000{n + 3}-00000000", n) for n in (1, 2, 3)]
+    assert values(job.table(), "event_id", "quantity") == expected
+
+
 def test_a_silent_case_falls_overdue_as_other_cases_move_the_clock(spark, tmp_path):
-    job = CaseSla(spark, str(tmp_path), state_partitions=2)
+    job = CaseSla(spark, str(tmp_path))
 
     def status_after(case, state, moment):
         deliver(job, tmp_path, [(case, "E", None, None, state, moment)], CASE_EVENTS)
