@@ -19,6 +19,7 @@ from tallydesk.schemas import CASE_EVENTS, DOUBLE, INT, REVIEWERS, SCREENED_EVEN
 from tallydesk.session import in_parallel
 from tallydesk.sources import models, reports
 from tallydesk.sources.batch_tables import AppendTable
+from tallydesk.sources.metrics import refresh_section
 from tallydesk.sources.scratch import materialize
 from tallydesk.sources.tables import empty_table, read_input, write_dataset
 
@@ -118,7 +119,8 @@ def log_cases(
     """Roll the case system's history up into an audit log.
 
     Writes the ``case_log`` and the ``case_funnel``. The log alone could not give the funnel,
-    because it does not show how far a reopened case had come.
+    because it does not show how far a reopened case had come. If a close has left its
+    ``metrics.json`` in the same folder, the outcomes become its workflow section.
     """
     rolled_up = materialize(cases.roll_up(read_input(spark, events, CASE_EVENTS)))
     log = cases.case_log(rolled_up, levels)
@@ -128,6 +130,7 @@ def log_cases(
         lambda: reports.CASE_LOG.write(log, output),
         lambda: reports.CASE_FUNNEL.write(case_reports.case_funnel(rolled_up), output),
     )
+    refresh_section(spark, "workflow", summary, output)
     return summary
 
 

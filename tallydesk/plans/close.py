@@ -11,12 +11,12 @@ from tallydesk.operators.cases import STANDARD_SERVICE_LEVELS, ServiceLevels
 from tallydesk.operators.finance import STANDARD_BUDGET, BudgetPolicy
 from tallydesk.operators.forest import STANDARD_FOREST, ForestSettings
 from tallydesk.operators.tax import STANDARD_RULES, TaxRules
-from tallydesk.plans import cases, extract, finance, load, surveillance, tax
+from tallydesk.plans import cases, dashboard, extract, finance, load, surveillance, tax
 from tallydesk.plans.job import Figures, batch_job
 from tallydesk.session import in_parallel
-from tallydesk.sources import storage
+from tallydesk.sources import reports, storage
 from tallydesk.sources.ledger_csv import STANDARD_FORMAT, LedgerFormat
-from tallydesk.sources.metrics import METRICS, withdraw_metrics, write_metrics
+from tallydesk.sources.metrics import METRICS, METRICS_FILE, withdraw_metrics, write_metrics
 from tallydesk.sources.tables import CATALOG_PREFIX
 
 # Each stage and the stage whose output it reads. All but the first name a section of the metrics.
@@ -71,6 +71,7 @@ def close_desk(
     output: str,
     asset_classes: str | None = None,
     roster: str | None = None,
+    events: str | None = None,
     table_name: str = load.TRANSACTIONS_TABLE,
     ledger_format: LedgerFormat = STANDARD_FORMAT,
     policy: BudgetPolicy = STANDARD_BUDGET,
@@ -84,6 +85,9 @@ def close_desk(
     """Run the close from the raw feeds to the finance, tax, alert and case reports.
 
     Writes the output of every job it runs and, once all stages are complete, ``metrics.json``.
+    The case log is made from ``events``, the case system's history. Without one it shows the cases
+    just opened, all still open.
+
     A plain rerun replaces everything. With ``resume`` it continues the folder's last run, however
     that stopped, and skips its complete stages. ``stages`` limits what is run now.
     """
@@ -94,11 +98,17 @@ def close_desk(
         "broker": broker,
         "asset_classes": asset_classes,
         "roster": roster,
+        "events": events,
         "parameters": repr((policy, rules, contamination, settings, levels)),
     }
     progress = Progress(spark, output, inputs, resume)
     trades = f"{CATALOG_PREFIX}{table_name}"
     normalized, labels = f"{output}/{extract.NORMALIZED}", f"{output}/{extract.LABELS}"
+
+    def open_and_log_cases() -> Figures:
+        cases.open_cases(spark, output, output, roster, levels)
+        return cases.log_cases(spark, events or f"{output}/{cases.FIRST_STEPS}", output, levels)
+
     jobs = {
         "extract": lambda: extract.extract_feeds(spark, ledger, broker, output, ledger_format),
         "etl": lambda: load.clean_and_load(spark, normalized, output, table_name),
@@ -107,7 +117,7 @@ def close_desk(
         "aml": lambda: surveillance.detect_anomalies(
             spark, trades, output, labels, contamination, settings
         ),
-        "workflow": lambda: cases.open_cases(spark, output, output, roster, levels),
+        "workflow": open_and_log_cases,
     }
 
     def run(*chain: str) -> None:
@@ -115,7 +125,12 @@ def close_desk(
             if stage in stages:
                 progress.complete(stage, jobs[stage])
 
-    withdraw_metrics(spark, output)
+    if any(progress.figures(stage) is None for stage in STAGES):
+        withdraw_metrics(spark, output)
+        reports.withdraw(spark, f"{output}/{dashboard.SERIES}")
+    if progress.figures("workflow") is None:
+        for report in (reports.CASE_LOG, reports.CASE_FUNNEL):
+            reports.withdraw(spark, report.path(output))
     if progress.figures("etl") is not None:
         # The catalog of the session that loaded the table may have ended with it.
         load.transactions(spark, output, table_name).publish()
@@ -123,6 +138,7 @@ def close_desk(
     in_parallel(spark, lambda: run("aml", "workflow"), lambda: run("tax"), lambda: run("fpna"))
 
     done = {stage: saved for stage in STAGES if (saved := progress.figures(stage)) is not None}
-    if len(done) == len(STAGES):
+    # Resuming a finished close must not undo the case outcomes that were logged since.
+    if len(done) == len(STAGES) and not storage.read_json(spark, f"{output}/{METRICS_FILE}"):
         write_metrics(spark, {section: done[section] for section in METRICS.names}, output)
     return done

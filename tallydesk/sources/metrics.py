@@ -68,6 +68,12 @@ def write_metrics(spark: SparkSession, sections: Mapping[str, Any], folder: str)
     storage.write_json(spark, f"{folder}/{METRICS_FILE}", sections)
 
 
+def refresh_section(spark: SparkSession, name: str, section: Mapping[str, Any], folder: str) -> None:
+    """Replace one section of the metrics document in ``folder``, if a finished one is there."""
+    if document := storage.read_json(spark, f"{folder}/{METRICS_FILE}"):
+        write_metrics(spark, {**document, name: section}, folder)
+
+
 def withdraw_metrics(spark: SparkSession, folder: str) -> None:
     """Mark an existing document as unfinished, before the reports it sums up are replaced."""
     if storage.exists(spark, f"{folder}/{METRICS_FILE}"):

@@ -93,11 +93,23 @@ def test_a_close_on_the_command_line_leads_to_a_dashboard(spark, tables, tmp_pat
 
     (ledger, broker), folder = export_feeds(spark, tables), str(tmp_path)
     options = ["--table-name", "closed", "--trees", "10", "--contamination", "0.2"]
-    closed = run("close", "--ledger", ledger, "--broker", broker, "--output", folder, *options)
-    logged = run("log-cases", "--events", f"{folder}/first_steps", "--output", folder)
-    assert logged["still_open"] == closed["aml"]["n_flagged"] > 10
+    closing = ["close", "--ledger", ledger, "--broker", broker, "--output", folder, *options]
+    closed = run(*closing)
+    assert closed["workflow"]["still_open"] == closed["aml"]["n_flagged"] > 10
+    assert run("dashboard", "--folder", folder)["points"] > 5
+    kpis = run("kpis", "--folder", folder)
+    assert (kpis["pass_rate"], kpis["escalated"]) == (closed["etl"]["pass_rate"], 0)
+
+    history = ["--events", table_path(tables, "case_events")]
+    logged = run("log-cases", *history, "--output", folder)
+    assert run(*closing, "--resume") == closed
+    assert run("kpis", "--folder", folder)["escalated"] == logged["escalated"] > 0
+
+    run(*closing, *history, "--stages", "extract")
+    assert cli.main(["dashboard", "--folder", folder]) == 1
+    assert not list((tmp_path / "chart_series").glob("part-*"))
+    assert run(*closing, *history, "--resume")["workflow"] == logged
     assert run("dashboard", "--folder", folder)["points"] > 5
-    assert run("kpis", "--folder", folder)["pass_rate"] == closed["etl"]["pass_rate"]
 
 
 def test_a_stream_command_takes_only_the_files_that_are_new(spark, tables, tmp_path):
