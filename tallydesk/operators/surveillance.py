@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydesk.functions.trades import from_broker, from_ledger
-from tallydesk.operators.features import with_trailing_sums
-from tallydesk.operators.ordered import OrderedRows, Span, as_of_join, running_max
+from tallydesk.operators.features import ACTIVITY_WINDOW, with_trailing_sums
+from tallydesk.operators.ordered import OrderedRows, Span, as_of_join, running_max, running_min
+from tallydesk.sources.scratch import materialize
 
 # Keeps a deviation of exactly the limit from being reported through a rounding error.
 _ROUNDING_ALLOWANCE = 1e-9
@@ -42,18 +43,39 @@ def activity_bursts(
 
 
 def structured_trades(ledger: DataFrame, threshold_usd: float = 10_000) -> DataFrame:
-    """The trades that lift a counterparty's small trades of one week to the reporting threshold.
+    """The episodes in which a counterparty's small trades keep adding up to the threshold.
 
     Splitting an amount into parts that each stay below it is the classic way to avoid a report,
-    and no single part looks unusual to the forest. Amounts are added as whole cents.
+    and no single part looks unusual to the forest. A week that ends in a small trade is suspect if
+    it holds at least two that reach the threshold together. Suspect weeks that share a trade are
+    one episode, which consists of all their small trades.
     """
     small = ledger.where(F.isnotnull("counterparty") & (F.col("notional_usd") < threshold_usd))
-    trade = ["event_id", "counterparty", "event_time", "notional_usd"]
-    cents = F.floor(F.col("notional_usd") * 100 + 0.5)
-    summed = with_trailing_sums(small.select(*trade), small_trades_7d=F.lit(1), cents_7d=cents)
-    week, limit = F.col("cents_7d"), threshold_usd * 100
-    crossing = summed.where((week >= limit) & (week - cents < limit))
-    return crossing.select(*trade, "small_trades_7d", (week / 100).alias("small_volume_7d_usd"))
+    weeks = with_trailing_sums(
+        small.select("counterparty", "event_time", "event_id", "notional_usd"),
+        trades=F.lit(1),
+        volume=F.col("notional_usd").cast("decimal(28, 6)"),
+    )
+    now, week = F.col("event_time"), F.lit(ACTIVITY_WINDOW)
+    is_suspect = (F.col("trades") >= 2) & (F.col("volume") >= threshold_usd)
+    goes_on = F.coalesce(F.col("next_suspect") - now < week, F.lit(False))
+    ending = F.when(is_suspect & ~goes_on, now)
+    marked = (
+        OrderedRows.of(materialize(weeks), ["counterparty"], ["event_time", "event_id"])
+        .with_running(next_suspect=running_min(F.when(is_suspect, now), Span.AFTER))
+        .with_running(next_ending=running_min(ending, Span.AFTER))
+    )
+    return (
+        marked.rows.where(is_suspect | goes_on)
+        .groupBy("counterparty", F.coalesce(ending, "next_ending").alias("episode"))
+        .agg(
+            F.min(now).alias("episode_start"),
+            F.max(now).alias("episode_end"),
+            F.count("*").alias("trade_count"),
+            F.sum("notional_usd").alias("volume_usd"),
+        )
+        .drop("episode")
+    )
 
 
 def off_market_trades(trades: DataFrame, max_deviation: float = 0.1) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallydesk.functions.memo import memo_value
@@ -16,6 +16,8 @@ ADDRESS_PREFIX = "0x"
 # Most trails end within this many hops. Shortcuts pay off only for those that go on.
 _PLAIN_HOPS = 8
 _MAX_DOUBLINGS = 4
+# Shortcuts never leave a wallet with more payers than this, which bounds the number of edges.
+_MAX_PAYERS = 16
 _MAX_HOPS = 2**31 - 1
 
 
@@ -53,15 +55,21 @@ def exposure_hops(transfers: DataFrame) -> DataFrame:
         "receiver AS wallet", "struct(0L AS hops, receiver AS origin) AS trail"
     )
     frontier = reached = materialize(origins.distinct())
+    settled = []
     for step in count(1):
         if frontier.isEmpty():
             break
         if step % _PLAIN_HOPS == 0:
-            reached = materialize(_best_trails(reached))
+            # Every trail still to be found is longer than the shortest on the frontier.
+            is_final = F.col("trail.hops") <= frontier.agg(F.min("trail.hops")).first()[0]
+            known = materialize(_best_trails(reached))
+            settled.append(known.where(is_final))
+            reached = known.where(~is_final)
+            edges = materialize(edges.join(settled[-1], F.expr("receiver = wallet"), "left_anti"))
             edges = _with_shortcuts(edges, reached, min(step // _PLAIN_HOPS, _MAX_DOUBLINGS))
         frontier = materialize(_extend(frontier, edges, reached))
         reached = stack(reached, frontier)
-    return _best_trails(reached).selectExpr(
+    return stack(*settled, _best_trails(reached)).selectExpr(
         "wallet", "INT(trail.hops) AS hops", "trail.origin AS origin_wallet"
     )
 
@@ -83,41 +91,29 @@ def _extend(frontier: DataFrame, edges: DataFrame, reached: DataFrame) -> DataFr
 def _with_shortcuts(edges: DataFrame, reached: DataFrame, doublings: int) -> DataFrame:
     """Halve the chains ahead of the search up to ``doublings`` times, keeping all distances.
 
-    A shortest trail never turns back. So if an unreached wallet has only one payer besides the
-    wallet it pays, that edge may as well start at this payer. No edge is ever added, and a long
-    peeling chain takes a few passes instead of one for each hop.
+    Every trail through an unreached wallet comes from one of its payers, so the edges out of it may
+    as well start at those. In a chain, however braided, a wallet's payers share theirs, and it ends
+    up with no more of them than before. A long chain so takes a few passes instead of one per hop.
+    Where a wallet would get too many payers, as in a dense mesh, its edges are left alone.
     """
-    inbound = F.struct("sender", "length")
-    only_way_in = F.expr(
-        """
-        CASE WHEN payers = 1 OR other.sender = receiver THEN one
-             WHEN one.sender = receiver THEN other
-        END
-        """
-    )
+    same_receiver = Window.partitionBy("receiver")
     for _ in range(doublings):
-        relays = (
-            edges.where("sender != receiver")
-            .groupBy(F.col("receiver").alias("wallet"))
-            .agg(
-                F.count("*").alias("payers"),
-                F.min(inbound).alias("one"),
-                F.max(inbound).alias("other"),
-            )
-            .where("payers <= 2")
-            .join(reached, "wallet", "left_anti")
-        )
-        skipping = edges.join(materialize(relays), F.expr("sender = wallet"), "left")
-        edges = materialize(
-            skipping.withColumn("via", only_way_in)
+        few_payers = edges.groupBy("receiver").count().where(F.col("count") <= _MAX_PAYERS)
+        relays = few_payers.join(reached, F.expr("receiver = wallet"), "left_anti")
+        ways_in = materialize(edges.join(materialize(relays), "receiver", "left_semi"))
+        before = ways_in.selectExpr("receiver AS sender", "struct(sender, length) AS via")
+        shortcuts = materialize(
+            ways_in.join(before, "sender", "left")
             .groupBy(F.expr("nvl(via.sender, sender) AS sender"), "receiver")
-            .agg(
-                F.expr("min(length + nvl(via.length, 0)) AS length"),
-                F.expr("count(via) > 0 AS is_new"),
-            )
+            .agg(F.expr("min(length + nvl(via.length, 0)) AS length"), F.expr("count(via) AS skips"))
             # Only a closed ring of relays, which nothing can reach, doubles without end.
             .where(f"sender != receiver AND length <= {_MAX_HOPS}")
+            .withColumn("payers", F.count("*").over(same_receiver))
+            .withColumn("skips", F.sum("skips").over(same_receiver))
+            .where(f"payers <= {_MAX_PAYERS} AND skips > 0")
+            .select("sender", "receiver", "length")
         )
-        if edges.where("is_new").isEmpty():
+        if shortcuts.isEmpty():
             break
+        edges = materialize(stack(edges.join(shortcuts, "receiver", "left_anti"), shortcuts))
     return edges

@@ -88,14 +88,26 @@ FROM runs GROUP BY counterparty, run HAVING trade_count >= 5"""
 
 STRUCTURED_TRADES = f"""
 WITH {_LEDGER_STEPS},
-small AS (SELECT *, floor(notional_usd * 100 + 0.5) AS cents FROM ledger WHERE notional_usd < 10000)
-SELECT t.event_id, counterparty, t.event_time, t.notional_usd, count(*) AS small_trades_7d,
-       sum(e.cents) / 100 AS small_volume_7d_usd
-FROM small t JOIN small e USING (counterparty)
-WHERE e.event_time > t.event_time - INTERVAL 168 HOUR
-  AND (e.event_time, e.event_id) <= (t.event_time, t.event_id)
-GROUP BY 1, 2, 3, 4, t.cents
-HAVING sum(e.cents) >= 1000000 AND sum(e.cents) - t.cents < 1000000"""
+small AS (FROM ledger WHERE notional_usd < 10000),
+weeks AS (
+    SELECT counterparty, t.event_time AS week_end, list(e.event_id) AS members
+    FROM small t JOIN small e USING (counterparty)
+    WHERE e.event_time > t.event_time - INTERVAL 168 HOUR
+      AND (e.event_time, e.event_id) <= (t.event_time, t.event_id)
+    GROUP BY counterparty, t.event_time, t.event_id
+    HAVING count(*) >= 2 AND sum(e.notional_usd::DECIMAL(28, 6)) >= 10000
+),
+episodes AS (
+    SELECT *, count_if(opens) OVER (PARTITION BY counterparty ORDER BY week_end) AS episode
+    FROM (
+        SELECT *, coalesce(week_end - INTERVAL 168 HOUR >= lag(week_end) OVER w, true) AS opens
+        FROM weeks WINDOW w AS (PARTITION BY counterparty ORDER BY week_end)
+    )
+)
+SELECT counterparty, min(event_time) AS episode_start, max(event_time) AS episode_end,
+       count(*) AS trade_count, sum(notional_usd) AS volume_usd
+FROM (SELECT DISTINCT episode, unnest(members) AS event_id FROM episodes) JOIN small USING (event_id)
+GROUP BY counterparty, episode"""
 
 OFF_MARKET_TRADES = f"""
 WITH {_LEDGER_STEPS},

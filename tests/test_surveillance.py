@@ -5,7 +5,7 @@ from collections import defaultdict
 
 import pytest
 
-from tallydesk.operators import components, features, wallets
+from tallydesk.operators import components, features, surveillance, wallets
 from tallydesk.schemas import BOOKED_TRADES, INT, TEXT, record
 from tests.support import day, frame, ledger_trade, values
 
@@ -43,9 +43,29 @@ def test_point_in_time_scores_stay_accurate_on_large_close_values(spark):
     assert [score for _, score in scores] == [None, None, pytest.approx(4.5**0.5), pytest.approx(2)]
 
 
+def test_structuring_is_reported_by_episode(spark):
+    amounts_by_day = {
+        "daily": dict.fromkeys(range(200), 9_000),
+        "lone": {0: 9_999.996},
+        "just short": {0: 4_999.996, 1: 4_999.996},
+        "a week apart": {0: 6_000, 7: 6_000},
+        "twice": {0: 10, 20: 5_000, 21: 50_000, 26: 5_000, 30: 10, 50: 4_000, 51: 3_000, 52: 3_500},
+    }
+    trades = [
+        ledger_trade(f"{name}{n}", day(n), counterparty=name, price_usd=amount)
+        for name, amounts in amounts_by_day.items()
+        for n, amount in amounts.items()
+    ]
+    assert values(surveillance.structured_trades(ledger(spark, trades))) == [
+        ("daily", day(0), day(199), 200, 1_800_000),
+        ("twice", day(20), day(26), 2, 10_000),
+        ("twice", day(50), day(52), 3, 10_500),
+    ]
+
+
 @pytest.fixture(scope="module")
 def graph():
-    """Long chains of three kinds, a hub, a ring, a random mesh and a wallet that pays itself."""
+    """Long chains of four kinds, a hub, a ring, a random mesh and a wallet that pays itself."""
     rng = random.Random(0)
     names = [f"0x{number}" for number in rng.sample(range(10**6), 2_400)]
     chain, spokes, ring, mesh = names[:600], names[600:900], names[900:907], names[907:1_500]
@@ -57,6 +77,8 @@ def graph():
         *zip(two_way[1:], two_way),
         (chain[1], joints[0]),
         *(link for side in (left, right) for link in (*zip(joints, side), *zip(side, joints[1:]))),
+        (chain[1], "0xa0"),
+        *((f"0x{a}{n}", f"0x{b}{n + 1}") for n in range(200) for a in "ab" for b in "ab"),
         *((spoke, spokes[0]) for spoke in spokes),
         *zip(ring, ring[1:] + ring[:1]),
         *((rng.choice(mesh), rng.choice(mesh)) for _ in range(650)),
