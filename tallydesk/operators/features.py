@@ -85,19 +85,17 @@ def with_trailing_sums(ledger: DataFrame, **weights: Column) -> DataFrame:
     without a counterparty stands alone.
     """
     weighted = ledger.withColumns(weights)
-    known = weighted.where("counterparty IS NOT NULL")
-    expiries = known.select(
-        "counterparty",
-        "event_id",
-        (F.col("event_time") + F.lit(ACTIVITY_WINDOW)).alias("event_time"),
-        F.lit(False).alias("_is_trade"),
-        *((-F.col(name)).alias(name) for name in weights),
-    )
-    timeline = OrderedRows.of(
-        stack(known.withColumn("_is_trade", F.lit(True)), expiries),
-        ["counterparty"],
-        ["event_time", "_is_trade", "event_id"],
+    is_trade, moment = F.col("_is_trade"), F.col("event_time")
+    entries = (
+        weighted.where("counterparty IS NOT NULL")
+        .withColumn("_is_trade", F.explode(F.lit([True, False])))
+        .withColumn("event_time", F.when(is_trade, moment).otherwise(moment + ACTIVITY_WINDOW))
+        .withColumns({n: F.when(is_trade, F.col(n)).otherwise(-F.col(n)) for n in weights})
     )
+    order = ["event_time", "_is_trade", "event_id"]
+    payload = set(ledger.columns) - {"counterparty", *order, *weights}
+    entries = entries.withColumns({name: F.when(is_trade, F.col(name)) for name in payload})
+    timeline = OrderedRows.of(entries, ["counterparty"], order)
     summed = timeline.with_running(**{name: running_sum(name) for name in weights}).rows
     alone = weighted.where("counterparty IS NULL")
     return stack(summed.where("_is_trade").drop("_is_trade"), alone)

@@ -126,7 +126,9 @@ class OrderedRows:
         if cuts is None:
             return cls(keys, order, [rows])
         ordinary = [cuts.joined_to(rows, "left_anti")] if keys else []
-        return cls(keys, order, [*ordinary, cuts.slice(rows, "inner")])
+        # Every running aggregate reads the sliced rows twice, so they are picked out only once.
+        sliced = materialize(cuts.slice(rows, "inner")) if keys else cuts.slice(rows, "inner")
+        return cls(keys, order, [*ordinary, sliced])
 
     @property
     def rows(self) -> DataFrame:

@@ -95,7 +95,6 @@ def stream_alert_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_case_sla(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each case's state and SLA status as kept current while its steps arrive."""
-    cores = spark.sparkContext.defaultParallelism
-    job = CaseSla(spark, new_folder(spark, "stream"), state_partitions=cores)
+    job = CaseSla(spark, new_folder(spark, "stream"))
     events = read_table(spark, data_dir, "case_events")
     return replay(job, events, arrival=epoch_micros(F.col("state_time")))

@@ -39,6 +39,28 @@ def test_number_of_shuffles_without_hot_keys(plan_of, query, shuffles):
     assert operators(plan_of(query)).count("Exchange") == shuffles
 
 
+@pytest.mark.parametrize(
+    ("query", "table_scans", "shuffles"),
+    [
+        (tax.fifo_lots, 1, 4),
+        (tax.open_lots, 1, 8),
+        (surveillance.anomaly_features, 2, 4),
+        (surveillance.activity_bursts, 1, 10),
+    ],
+)
+def test_hot_keys_cost_no_further_scan_of_the_table(
+    spark, plan_of, hot_keys, query, table_scans, shuffles
+):
+    # A key is hot if it exceeds a task's fair share, so the cluster has to look larger.
+    spark.conf.set("spark.sql.shuffle.partitions", "32")
+    try:
+        plan = plan_of(query)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert "_slice" in plan and operators(plan).count("Exchange") <= shuffles
+    assert len(re.findall("Location: .*booked_trades", plan)) == table_scans
+
+
 @pytest.mark.parametrize(
     "query",
     [
