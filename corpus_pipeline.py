@@ -33,10 +33,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A shortened document gets its new ``n_chars``. The others, null and empty ones too, stay as is.
     """
-    cut = substrings.cut_repeated_passages(spread(docs))
-    row = F.col("row").withField("text", F.col("text"))
+    cut, row = substrings.cut_repeated_passages(spread(docs)), F.col("row")
     if "n_chars" in docs.columns:
-        row = row.withField("n_chars", F.expr("IF(n_removed = 0, row.n_chars, char_length(text))"))
+        n_chars = F.expr("IF(n_removed = 0, row.n_chars, char_length(row.text))")
+        row = row.withField("n_chars", n_chars)
     kept = cut.where("n_removed = 0 OR n_removed < n_words")
     return kept.select(row.alias("row")).select("row.*")
 
