@@ -82,7 +82,7 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to repeated passages, and a checksum of the others."""
-    kept = F.coalesce("text", F.lit(""))
+    kept = F.coalesce("row.text", F.lit(""))
     kept_words = F.trim(F.regexp_replace(kept, r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
     return substrings.cut_repeated_passages(_documents(spark, data_dir)).select(
         "row.doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")

@@ -12,7 +12,6 @@ bucket that is still too large is counted in parts, whose distinct windows are d
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +24,7 @@ from xxhash import xxh3_64_intdigest
 
 from tallydesk.llm.batches import broadcast, byte_slices, chunked_udf, key_runs, struct_of
 from tallydesk.llm.documents import bounded_sample, document_key, keyed
-from tallydesk.llm.ragged import ranges, run_offsets
+from tallydesk.llm.ragged import offsets_of, run_offsets
 from tallydesk.llm.words import WHITE_SPACE, Words, sliding_argmin, word_rule
 from tallydesk.operators.rows import stack
 from tallydesk.sources.scratch import materialize
@@ -40,7 +39,9 @@ _CUT = "struct<text: binary, n_words: long, n_removed: long>"
 
 _SAMPLE_ROWS, _SAMPLE_BYTES = 4_000, 4 * 2**20
 _COMMON_FROM, _COMMON_SLOTS = 4, 2**20
-_DICTIONARY_BYTES, _DICTIONARY_PARCELS = 2**14, 2_000
+_DICTIONARY_BYTES, _DICTIONARY_PARCELS = 2**16, 4_000
+_PACKING_LEVEL, _TYPICAL_PARCEL_BYTES = 5, 400
+_BARE_FRAMES = zstandard.FORMAT_ZSTD1_MAGICLESS
 
 
 @dataclass(frozen=True)
@@ -65,27 +66,36 @@ def cut_repeated_passages(
     also start at any other place of any row, the same row included; windows are judged on the
     input. So a row that is given twice loses all of its windows, whether or not it has an id.
 
-    For each row of ``docs`` the result has that ``row`` as a struct, the remaining ``text``,
-    ``n_words`` and ``n_removed``. A word goes with the white space after it, and all else stays as
-    it was. A null text stays null, and a text shorter than a window is never touched.
+    For each row of ``docs`` the result has that ``row`` as a struct with the remaining ``text``,
+    and ``n_words`` and ``n_removed``. A word goes with the white space after it, and all else stays
+    as it was. A null text stays null, and a text shorter than a window is never touched.
     """
 
-    def cut_passages(texts: pa.Array, repeats: pa.Array) -> pa.Array:
-        kept = texts.to_pylist()
-        n_words = Words.split(texts, _WORDS).counts
+    def pack_texts(texts: pa.Array) -> pa.Array:
+        pack = zstandard.ZstdCompressor().compress
+        return pa.array([text and pack(text) for text in texts.to_numpy(False)], pa.binary())
+
+    def cut_passages(packed: pa.Array, repeats: pa.Array) -> pa.Array:
+        unpack = zstandard.ZstdDecompressor().decompress
+        kept = [text and unpack(text) for text in packed.to_numpy(False)]
+        n_words = Words.split(pa.array(kept, pa.binary()), _WORDS).counts
         n_removed = np.zeros_like(n_words)
-        for row, runs in compress(enumerate(repeats.to_pylist()), repeats.is_valid().to_pylist()):
-            kept[row], n_removed[row] = _cut(kept[row], runs, settings.window)
+        for row, runs in enumerate(repeats.to_pylist()):
+            if runs:
+                kept[row], n_removed[row] = _cut(kept[row], runs, settings.window)
         return struct_of(text=pa.array(kept, pa.binary()), n_words=n_words, n_removed=n_removed)
 
     runs = repeated_windows(docs, settings).groupBy("key")
     repeats = materialize(runs.agg(F.collect_set(F.array("first", "windows")).alias("repeats")))
-    cut = chunked_udf(cut_passages, _CUT)(F.col("row.text").cast("binary"), "repeats")
+    # Texts meet their repeats packed, at little over half the size that the shuffle's codec gives.
+    row, packed = F.col("row"), chunked_udf(pack_texts, "binary")(F.col("row.text").cast("binary"))
     return (
         keyed(docs)
+        .withColumn("row", row.withField("text", packed))
         .join(repeats, "key", "left")
-        .select("row", cut.alias("cut"))
-        .selectExpr("row", "STRING(cut.text) AS text", "cut.n_words", "cut.n_removed")
+        .select(row, chunked_udf(cut_passages, _CUT)("row.text", "repeats").alias("cut"))
+        .withColumn("row", row.withField("text", F.col("cut.text").cast("string")))
+        .select("row", "cut.n_words", "cut.n_removed")
     )
 
 
@@ -113,7 +123,7 @@ def repeated_windows(
     texts = docs.select(document_key(), "text").select("key.*", "text")
     parcels, settled = texts.mapInArrow(pack_parcels, _PARCELS), []
     # Rows that are already settled only pass through, so they are spread evenly.
-    route = F.expr("IF(packed IS NULL, xxhash64(doc_id, text_hash, first, bucket), bucket)")
+    route = F.expr("IF(packed IS NULL, xxhash64(doc_id, text_hash, first), bucket)")
     while not settled or not parcels.isEmpty():
         buckets = parcels.withColumn("bucket", route).repartition("bucket")
         counted = materialize(
@@ -155,7 +165,7 @@ class _Packer:
             place, again = first - words.offsets[owner], np.flatnonzero(copies[codes] > 1)
             packed = self._pack(coded.dictionary.to_numpy(False))
             yield _rows(bucket[sent], docs, owner[sent], place[sent], windows[sent], packed)
-            yield _rows(again, docs, owner[again], place[again], windows[again])
+            yield _settled(docs, owner[again], place[again], windows[again])
 
     def count(self, parcels: pa.Table, is_whole: bool) -> Iterator[pa.RecordBatch]:
         """Settle the repeated windows of some buckets, or of a part of one.
@@ -174,25 +184,31 @@ class _Packer:
         owner = words.text_of(starts)
         place = parcels["first"].to_numpy()[owner] + starts - words.offsets[owner]
         ranks = _dense_ranks(sliding_window_view(words.coded()[0], window)[starts])
-        repeated = np.flatnonzero(np.bincount(ranks)[ranks] > 1)
-        runs = run_offsets(repeated + owner[repeated] - np.arange(len(repeated)))
-        heads = repeated[runs[:-1]]
-        yield _rows(heads, parcels, owner[heads], place[heads], np.diff(runs))
+        single, again = np.ones_like(place), np.bincount(ranks)[ranks] > 1
+        yield _settled(parcels, owner[again], place[again], single[again])
         if not is_whole:
             sent = np.unique(ranks, return_index=True)[1]
             phrases = words.phrases(starts[sent], starts[sent] + window)
             bucket = np.fromiter(map(xxh3_64_intdigest, phrases), np.uint64).view(np.int64)
-            single = np.ones_like(sent)
-            yield _rows(bucket, parcels, owner[sent], place[sent], single, self._pack(phrases))
+            packed = self._pack(phrases)
+            yield _rows(bucket, parcels, owner[sent], place[sent], single[sent], packed)
 
     def _pack(self, phrases: list[bytes] | np.ndarray) -> pa.Array:
+        parameters = zstandard.ZstdCompressionParameters.from_level(
+            _PACKING_LEVEL,
+            source_size=_TYPICAL_PARCEL_BYTES,
+            dict_size=_DICTIONARY_BYTES,
+            format=_BARE_FRAMES,
+            write_dict_id=False,
+        )
         dictionary = zstandard.ZstdCompressionDict(self.dictionary)
-        dictionary.precompute_compress(level=1)
-        packer = zstandard.ZstdCompressor(1, dictionary, write_dict_id=False)
+        dictionary.precompute_compress(compression_params=parameters)
+        packer = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
         return pa.array(list(map(packer.compress, phrases)), pa.binary())
 
     def _unpack(self, packed: pa.Array) -> pa.Array:
-        opener = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(self.dictionary))
+        dictionary = zstandard.ZstdCompressionDict(self.dictionary)
+        opener = zstandard.ZstdDecompressor(dictionary, format=_BARE_FRAMES)
         return pa.array(list(map(opener.decompress, packed.to_numpy(False))), pa.large_binary())
 
 
@@ -206,7 +222,9 @@ def _fit_packer(docs: DataFrame, settings: SubstringSettings) -> _Packer:
     stride = len(first) // _DICTIONARY_PARCELS + 1
     examples = words.phrases(first[::stride], (first + windows + settings.window - 1)[::stride])
     try:
-        trained = zstandard.train_dictionary(_DICTIONARY_BYTES, examples, k=256, d=8, level=1)
+        trained = zstandard.train_dictionary(
+            _DICTIONARY_BYTES, examples, k=64, d=6, level=_PACKING_LEVEL
+        )
     except zstandard.ZstdError:
         # There is too little text to train on, and so too little for compression to matter.
         return _Packer(settings, common)
@@ -229,6 +247,16 @@ def _rows(
     )
 
 
+def _settled(
+    source: pa.RecordBatch, owner: np.ndarray, first: np.ndarray, windows: np.ndarray
+) -> pa.RecordBatch:
+    """Runs of windows that are known to repeat, with those that adjoin made one."""
+    before = offsets_of(windows)
+    runs = np.union1d(run_offsets(owner), run_offsets(first - before[:-1]))
+    heads = runs[:-1]
+    return _rows(np.zeros_like(heads), source, owner[heads], first[heads], np.diff(before[runs]))
+
+
 def _dense_ranks(windows: np.ndarray) -> np.ndarray:
     """Sort the rows of a matrix and number them so that equal rows, and only those, agree."""
     cells = [None, pa.py_buffer(np.ascontiguousarray(windows))]

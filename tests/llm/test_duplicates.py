@@ -121,17 +121,19 @@ def test_repeated_passages_equal_a_count_of_all_windows(spark, options):
         (n, text, len(split_words(text)), len(split_words(text)) - len(words), tuple(words))
         for (n, text), words in zip(rows, kept)
     )
-    found = cut_repeated_passages(table(spark, "documents", rows), options).collect()
+    docs = table(spark, "documents", rows).selectExpr("*", "text AS original")
+    found = cut_repeated_passages(docs, options).collect()
     assert expected == Counter(
-        (x.row.doc_id, x.row.text, x.n_words, x.n_removed, tuple(split_words(x.text))) for x in found
+        (row.doc_id, row.original, n_words, n_removed, tuple(split_words(row.text)))
+        for row, n_words, n_removed in found
     )
-    assert all(x.text == x.row.text for x in found if not x.n_removed)
+    assert all(row.text == row.original for row, _, n_removed in found if not n_removed)
 
 
 def test_cutting_keeps_the_layout_of_what_stays(spark):
     rows = [(1, " first\tline\nsame three words\nlast  line\n"), (2, "same three  words")]
     cut = cut_repeated_passages(table(spark, "documents", rows), SubstringSettings(3, 2))
-    assert bag(cut, "row.doc_id", "text") == Counter([(1, " first\tline\nlast  line\n"), (2, "")])
+    assert bag(cut, "row.text") == Counter([(" first\tline\nlast  line\n",), ("",)])
 
 
 def test_winnowing_finds_every_occurrence_of_every_window(spark):
