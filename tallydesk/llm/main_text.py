@@ -34,7 +34,10 @@ _HOST = r"^\s*(?:[A-Za-z][\w+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 _TOKENS = word_rule(b" ", lower_case=False)
 _MAX_SHARD_PAGES = 4_096
 _LEAST_PAGE_BYTES = 2_048
-_MIN_TEMPLATE_PAGES = 3
+# Fewer articles than this may all hold some stock phrase by chance.
+_MIN_TEMPLATE_PAGES = 10
+# Away from the main text, a shorter unique run is a date, a counter or a rotating advert.
+_MIN_STRAY_RUN_CHARS = 200
 
 
 @dataclass(frozen=True)
@@ -45,7 +48,7 @@ class ExtractionSettings:
 
     min_repeat: int = 6
     covered_share: float = 0.8
-    template_share: float = 0.8
+    template_share: float = 0.9
     shard_bytes: int = 2 * 2**20
 
 
@@ -161,11 +164,20 @@ def _kept_blocks(
     own_share = sizes[in_body & ~template].sum() / max(sizes[in_body].sum(), 1)
     if own_share > (0.5 if is_declared else 0):
         in_body &= ~template
-    return in_body if is_declared else (in_body | is_prose & ~repeated) & (~is_links | is_headline)
+    if is_declared:
+        return in_body
+    is_text = is_prose & (~is_links | is_headline)
+    unique = is_text & ~repeated
+    if unique.any() and body.stop - body.first == len(blocks):
+        # No element sets the text apart, so it reaches from the first unique block to the last.
+        in_body &= np.logical_or.accumulate(unique) & np.logical_or.accumulate(unique[::-1])[::-1]
+    runs = Ragged(sizes, run_offsets(unique * (1 + in_body)))
+    is_long = np.repeat(runs.sums() >= _MIN_STRAY_RUN_CHARS, runs.lengths)
+    return in_body & is_text | unique & (is_long | is_headline)
 
 
 def _declared_body(boxes: list[Box], sizes: np.ndarray, is_headline: np.ndarray) -> Box | None:
-    """The article or main element with the headline or a fair share of the text, if there is one."""
+    """The article or main element with the headline or a fair share of the text, if any."""
     size_before, headlines_before = offsets_of(sizes), offsets_of(is_headline)
     ranked = []
     for box in (box for box in boxes if box.kind):

@@ -30,9 +30,10 @@ def test_suffixes_are_sorted(tokens, depth):
 @given(st.lists(TOKENS, min_size=1, max_size=5), st.integers(1, 5))
 def test_support_counts_the_streams_that_share_a_substring(streams, length):
     grams = [[own[n : n + length] for n in range(len(own) - length + 1)] for own in streams]
+    supports = [[sum(gram in other for other in grams) for gram in own] for own in grams]
     expected = [
-        max([1, *(sum(gram in other for other in grams) for gram in own[max(n - length + 1, 0) : n + 1])])
-        for stream, own in zip(streams, grams)
+        max(own[max(n - length + 1, 0) : n + 1], default=1)
+        for stream, own in zip(streams, supports)
         for n in range(len(stream))
     ]
     tokens = np.array([token for stream in streams for token in stream], dtype=np.int32)
@@ -45,7 +46,7 @@ def test_support_counts_the_streams_that_share_a_substring(streams, length):
     [
         ("<p>a &amp; b&nbsp;&#x41;\n  c<b>d</b>e &lt;p&gt;", ["a & b A cde <p>"]),
         ('<title>t</title><script>s="</p>"</script><style>p{}</style><!-- c -->x', ["x"]),
-        ("<p><b>one<br><p>two</p>three<ul><li>four<li>five</ul>", "one two three four five".split()),
+        ("<p><b>a<br><p>b</p>c<ul><li>d<li>e</ul>", list("abcde")),
         ('<p>a<span hidden>b</span><i class="ad">c</i><button>d</button>e</p>', ["ae"]),
         ("a<div hidden>b</div>c</div></body>d<![odd]>e", ["a", "cde"]),
     ],
@@ -70,13 +71,15 @@ def extract(spark, pages, options=ExtractionSettings()):
 @pytest.mark.parametrize("shard_bytes", [2**21, 40_000], ids=["whole hosts", "split hosts"])
 def test_repetition_alone_removes_the_template_of_unmarked_pages(spark, shard_bytes):
     rng, pages, expected = random.Random(0), [], []
-    for host, count in {"small.example": 2, "large.example": 90}.items():
+    for host, count in {"small.example": 2, "flat.example": 6, "large.example": 90}.items():
         menu, legal, quote, *adverts = (prose(rng, 12) for _ in range(5))
         for n in range(count):
-            article = [prose(rng, 5), prose(rng, 40), *[quote] * (n % 9 == 4), "Yes.", prose(rng, 30)]
-            article = [part for part in article if part != "Yes." or n % 2]
+            middle = [quote] * (n % 9 == 4) + ["Yes."] * (n % 2)
+            article = [prose(rng, 5), prose(rng, 40), *middle, prose(rng, 30)]
             body = "".join(f"<p>{part}</p>" for part in article)
-            html = f"<div>{menu}</div><div>{adverts[n // 45]}</div><div>{body}</div><div>{legal}</div>"
+            html = "".join(f"<div>{part}</div>" for part in (menu, adverts[n // 45], body, legal))
+            if host == "flat.example":
+                html = html.replace(f"<div>{body}</div>", body)
             pages.append((f"https://user@{host.upper() if n % 2 else host}:80/{n}?a=b", html))
             expected.append(("\n".join(article), 3, 0))
     found = extract(spark, pages, ExtractionSettings(shard_bytes=shard_bytes))
@@ -92,14 +95,16 @@ def test_marked_pages_lose_comments_and_in_article_notices_but_not_shared_text(s
             f"<body class='has-sidebar'><header><h1>Site</h1></header><nav>{prose(rng, 4)}</nav>"
             f"<main><article><header><h1>{article[0]}</h1></header><p>{article[1]}</p>{inside}"
             f"<div id=readerComments><article>{prose(rng, 200)}</article></div></article>"
-            f"<p>{prose(rng, 6)}</p></main><aside>{prose(rng, 9)}</aside><form>{prose(rng, 3)}</form>"
+            f"<p>{prose(rng, 6)}</p></main><aside>{prose(rng, 9)}</aside><form>Search</form>"
         )
 
-    articles = [shared, shared, *([prose(rng, 4), prose(rng, 50)] for _ in range(4))]
+    articles = [shared, shared, *([prose(rng, 4), prose(rng, 50)] for _ in range(10))]
     pages = [("http://news.example/", page(article, f"<p>{notice}</p>")) for article in articles]
     pages += [("http://mirror.example/", page(shared)) for _ in range(5)]
     pages += [("http://lone.example/", f"<form>{page(shared)}</form>"), (None, page(shared))]
-    expected = ["\n".join(article) for article in articles + [shared] * 7]
+    quoting = [[prose(rng, 4), prose(rng, 50), notice] for _ in range(3)]
+    pages += [("http://few.example/", page(article, f"<p>{notice}</p>")) for article in quoting]
+    expected = ["\n".join(article) for article in articles + [shared] * 7 + quoting]
     assert [row.text for row in extract(spark, pages)] == expected
 
 
@@ -107,7 +112,8 @@ def test_odd_pages_each_get_their_row(spark):
     long = prose(random.Random(2), 60_000)
     rows = [(1, "http://a.example", None), (2, "http://a.example", ""), (None, None, None)]
     rows += [(3, "no url at all", "plain text")] * 2 + [(4, "", "<nav>only a menu</nav>")]
-    rows += [(5, "http://a.example", "<div>" * 5_000 + long), (6, "http://b.example", "&#" + "9" * 5_000)]
+    rows += [(5, "http://a.example", "<div>" * 5_000 + long)]
+    rows += [(6, "http://b.example", "&#" + "9" * 5_000)]
     texts = ["", "", "", "plain text", "plain text", "", long, "\N{REPLACEMENT CHARACTER}"]
     found = extract_main_text(table(spark, "pages", rows))
     assert bag(found, "page_id", "url", "text") == Counter((*r[:2], t) for r, t in zip(rows, texts))
