@@ -10,7 +10,9 @@ PLAIN, MAIN, ARTICLE = range(3)
 # Elements by what they mean for the text: without content, with content that is not shown as
 # prose, grouping blocks, starting a block, and holding the site's furniture.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = set("button canvas iframe noscript script select style svg template textarea title".split())
+_UNSEEN = set(
+    "button canvas iframe noscript script select style svg template textarea title".split()
+)
 _BOXES = set("article body center div main section td".split())
 _BREAKS = _BOXES | set(
     "address aside blockquote br caption dd details dialog dl dt fieldset figcaption figure footer "
@@ -117,7 +119,8 @@ class _Reader(HTMLParser):
 
     def _end_block(self, inside: _Element | None = None) -> None:
         if text := " ".join("".join(self._text).split()):
-            furniture, is_links = (inside or self._stack[-1]).furniture, 2 * self._linked > len(text)
+            furniture = (inside or self._stack[-1]).furniture
+            is_links = 2 * self._linked > len(text)
             tags, self._tags = " ".join(self._tags), []
             self.blocks.append(Block(tags, text, furniture, self._open["h1"] > 0, is_links))
         self._text, self._linked = [], 0

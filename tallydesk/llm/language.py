@@ -92,7 +92,7 @@ class LanguageModel:
     min_familiar_share: float = 0.0
 
     def evidence(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each text's raw logits, its number of subwords and the share of those that is familiar."""
+        """Each text's raw logits, its number of subwords and the familiar share of those."""
         subwords = _Subwords.of(texts, self.settings)
         counts = subwords.totals(np.arange(subwords.void + 1) != subwords.void)
         scale = 1 / np.maximum(counts, 1)

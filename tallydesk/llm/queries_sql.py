@@ -14,7 +14,8 @@ WITH texts AS (
 ), windows AS (
     SELECT doc_id, item_id, is_item, size, unnest(list_transform(
         range(1, len(words) - size + 2),
-        n -> {'place': n, 'phrase': array_to_string(words[n:n + size - 1], ' ')}), recursive := true)
+        lambda n: {'place': n, 'phrase': array_to_string(words[n:n + size - 1], ' ')}
+    ), recursive := true)
     FROM split JOIN sizes ON NOT is_item OR size = least(len(words), 10)
 ), hits AS (
     SELECT d.doc_id, i.item_id, unnest(range(d.place, d.place + d.size)) AS word
@@ -60,9 +61,9 @@ GROUP BY doc_id
 
 NEAREST_VECTORS = """
 WITH vectors AS (
-    SELECT vec_id, list_transform(embedding, x -> floor(1024 * x::DOUBLE)) AS vector
+    SELECT vec_id, list_transform(embedding, lambda x: floor(1024 * x::DOUBLE)) AS vector
     FROM embeddings
-    WHERE len(list_filter(embedding, x -> isfinite(x))) = len(embedding)
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
 ), scores AS (
     SELECT q.vec_id AS query_id, v.vec_id, list_dot_product(q.vector, v.vector)::BIGINT AS score
     FROM vectors q JOIN vectors v ON q.vec_id % 100 = 0 AND q.vec_id <> v.vec_id

@@ -57,7 +57,7 @@ def deleted(counts: DataFrame) -> DataFrame:
 
 
 def revised(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The change that replaces the counts ``before`` by ``after``, under the same keys or others."""
+    """The change that replaces the counts ``before`` by ``after``, under any keys."""
     return deleted(before).unionByName(inserted(after))
 
 

@@ -22,7 +22,7 @@ from tallydesk.sources.scratch import materialize
 # Below this squared length, every score and every bound on one fits into 64 bits.
 _MAX_SQUARED_LENGTH = 2.0**60
 # After which shares of its postings a query tries to prove that it may stop.
-_PROOF_POINTS = (0.3, 0.5, 0.65, 0.8, 1.0)
+_PROOF_POINTS = np.array([0.3, 0.5, 0.65, 0.8, 1.0])
 
 
 @dataclass(frozen=True)
@@ -42,7 +42,7 @@ class SearchSettings:
 
 
 def quantised(vector: Column | str, scale: int = 1_024) -> Column:
-    """``floor(scale * x)`` of each component; null for one that is null, not finite or too large."""
+    """``floor(scale * x)`` of each component; null if it is null, not finite or too large."""
 
     def component(x: Column) -> Column:
         scaled = x.cast("double") * scale
@@ -105,7 +105,8 @@ class ImpactIndex:
         lists = dimensions + vectors.shape[1] * (values < 0)
         segments = (lists + 1) * levels - 1 - (np.abs(values) - 1) // step
         sizes = np.bincount(segments, minlength=2 * vectors.shape[1] * levels)
-        self.postings = rows[np.argsort(segments.astype(np.min_scalar_type(len(sizes))), stable=True)]
+        narrow = segments.astype(np.min_scalar_type(len(sizes)))
+        self.postings = rows[np.argsort(narrow, stable=True)]
         self.sizes, self.starts = sizes.reshape(-1, levels), offsets_of(sizes)
 
     def possible_members(self, query: np.ndarray, k: int, enough: int) -> tuple[np.ndarray, int]:
@@ -123,7 +124,7 @@ class ImpactIndex:
         impacts = np.abs(gains)
         by_impact = np.argsort(-impacts, axis=None)
         reach = np.cumsum((self.sizes * (impacts > 0)).ravel()[by_impact])
-        floors = impacts.ravel()[by_impact[np.searchsorted(reach, reach[-1] * np.r_[_PROOF_POINTS])]]
+        floors = impacts.ravel()[by_impact[np.searchsorted(reach, reach[-1] * _PROOF_POINTS)]]
 
         accumulators = np.zeros(len(self.vectors), dtype=np.int64)
         is_read, cursors = np.zeros_like(impacts, dtype=bool), self.starts[:-1:levels]

@@ -1,9 +1,9 @@
 """Toxicity from character n-grams scaled by naive Bayes log-count ratios (Wang and Manning, 2012).
 
 An n-gram's count in a text is damped and set against the text's length (Rennie et al., 2003), since
-a long clean text holds almost anything once. Spark adds these counts up over all toxic and all clean
-labelled texts. A logistic regression on the counts, each scaled by its log-count ratio, is then
-fitted on a bounded sample. Scoring is one pass over the corpus, without a shuffle.
+a long clean text holds almost anything once. Spark adds these counts up over all toxic and all
+clean labelled texts. A logistic regression on the counts, each scaled by its log-count ratio, is
+then fitted on a bounded sample. Scoring is one pass over the corpus, without a shuffle.
 """
 
 from collections.abc import Callable, Iterator

@@ -132,6 +132,7 @@ def plain_kept_words(texts: Iterable[str | None], window: int) -> list[list[str]
     windows = [[tuple(w[n : n + window]) for n in range(len(w) - window + 1)] for w in split]
     counts, kept = Counter(phrase for own in windows for phrase in own), []
     for words, own in zip(split, windows):
-        gone = {n + step for n, phrase in enumerate(own) if counts[phrase] > 1 for step in range(window)}
+        starts = [n for n, phrase in enumerate(own) if counts[phrase] > 1]
+        gone = {start + step for start in starts for step in range(window)}
         kept.append([word for n, word in enumerate(words) if n not in gone])
     return kept

@@ -34,7 +34,8 @@ def test_words_are_those_of_a_regular_expression_and_hash_alike_only_if_equal(te
 @given(TEXTS)
 def test_ngrams_of_a_text_do_not_depend_on_its_neighbours(texts):
     def buckets(some):
-        return ngram_buckets(folded_characters(pa.array(some, pa.string()), str.isalpha), (1, 4), 20)
+        characters = folded_characters(pa.array(some, pa.string()), str.isalpha)
+        return ngram_buckets(characters, (1, 4), 20)
 
     assert np.array_equal(buckets(texts), np.hstack([buckets([text]) for text in texts]))
 

@@ -92,5 +92,6 @@ def test_toxicity_is_learned_from_noisy_labels_and_found_anywhere_in_a_text(spar
 @pytest.mark.parametrize(("labels", "score"), [([], 0.5), ([(903, 0), (904, 0)], 0.25)])
 def test_without_both_labels_every_text_gets_the_prior(spark, labels, score):
     docs = table(spark, "documents", ODD_DOCUMENTS)
-    fitted = toxicity.fit_toxicity_model(toxicity.labelled_texts(docs, table(spark, "labels", labels)))
+    labelled = toxicity.labelled_texts(docs, table(spark, "labels", labels))
+    fitted = toxicity.fit_toxicity_model(labelled)
     assert fitted.score(pa.array(["", "One", None])) == pytest.approx([score] * 3)

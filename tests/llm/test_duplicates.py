@@ -59,11 +59,11 @@ def test_fingerprints_within_the_radius_share_a_shard_at_any_scale(count):
         assert any(difference & mask == 0 for mask in masks)
 
 
-@pytest.mark.parametrize("max_broadcast_bytes", [0, 2**20], ids=["shuffled", "broadcast"])
-def test_links_connect_what_all_pairs_connect_when_shards_are_split(spark, max_broadcast_bytes):
+@pytest.mark.parametrize("limit", [0, 2**20], ids=["shuffled", "broadcast"])
+def test_links_connect_what_all_pairs_connect_when_shards_are_split(spark, limit):
     points = np.array(clustered_fingerprints(random.Random(1)), dtype=np.uint64)
     rows = frame(spark, [(value,) for value in points.view(np.int64)] * 2, record(fingerprint=LONG))
-    options = SimHashSettings(shard_size=8, max_tree_size=16, max_broadcast_bytes=max_broadcast_bytes)
+    options = SimHashSettings(shard_size=8, max_tree_size=16, max_broadcast_bytes=limit)
     links = np.array(simhash.fingerprint_links(rows, options).collect()).view(np.uint64)
     roots = points[component_roots(*np.searchsorted(points, links).T, len(points))]
     assert dict(zip(points.tolist(), roots.tolist())) == plain_groups(points.tolist())
@@ -82,7 +82,7 @@ def test_near_duplicate_groups_equal_brute_force(spark, near_copies):
     groups = plain_groups(value for _, value in rows)
 
     def smallest(value):
-        return min((n for n, v in rows if n is not None and groups[v] == groups[value]), default=None)
+        return min({n for n, v in rows if groups[v] == groups[value]} - {None}, default=None)
 
     found = simhash.near_duplicate_groups(table(spark, "documents", near_copies)).collect()
     assert Counter((n, value % 2**64, component) for n, value, component in found) == Counter(

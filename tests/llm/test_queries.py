@@ -60,7 +60,7 @@ def test_query_equals_its_sql(spark, data_dir, tmp_path, query, sql):
 
 def test_held_out_languages(spark, data_dir, documents):
     found = values(queries.document_languages(spark, data_dir), "doc_id", "held_out", "lang_pred")
-    assert [row[:2] for row in found] == [(d["doc_id"], fold(d["doc_id"], 4) == 2) for d in documents]
+    assert [row[1] for row in found] == [fold(doc["doc_id"], 4) == 2 for doc in documents]
     right = [lang == doc["lang"] for (_, held_out, lang), doc in zip(found, documents) if held_out]
     assert sum(right) > 0.98 * len(right)
 
@@ -126,7 +126,7 @@ def test_each_stage_of_the_pipeline_takes_out_its_own_cases_and_nothing_else(spa
     long, passage, item, start = (prose(rng, size, "abcdefgh") for size in (3_000, 60, 12, 200))
     texts = clean | {200: long, 201: f"{long} dab", 202: clean[3], 203: "404 ...", 204: None}
     texts |= {205: f"{start}\n{passage}", 206: passage, 207: f"{prose(rng, 50, 'abc')} {item}"}
-    rows = [(n, text, "bb" if n in clean and n % 2 == 0 else "aa", None, -1) for n, text in texts.items()]
+    rows = [(n, texts[n], "bb" if n in clean and n % 2 == 0 else "aa", None, -1) for n in texts]
     folder = write_corpus(tmp_path, documents=rows + rows[:2], benchmark=[(1, item)])
 
     docs, gone = table(spark, "documents", rows + rows[:2]), []

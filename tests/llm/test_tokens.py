@@ -121,7 +121,8 @@ def test_token_files_ignore_leftovers_and_refuse_damage_and_overwriting(spark, t
 def recount(rows, name) -> Counter:
     groups = defaultdict(list)
     for _, text, lang, source in rows:
-        groups[source, lang, name].append((1, len(plain_ids(name, text)), len((text or "").encode())))
+        n_bytes = len((text or "").encode())
+        groups[source, lang, name].append((1, len(plain_ids(name, text)), n_bytes))
     return Counter((*key, *map(sum, zip(*counts))) for key, counts in groups.items())
 
 

@@ -42,7 +42,8 @@ def test_search_equals_scoring_every_pair(spark, options):
     rng = random.Random(1)
     usable = [(n, [rng.randint(-8, 8) / 8 for _ in range(6)]) for n in range(-20, 200)]
     usable += [(n, usable[20][1]) for n in range(300, 360)] + [usable[20]] * 3
-    usable += [(0, [1.0] * 6), (400, [0.0] * 6), (410, []), (420, [-(2.0**-20), 3.0]), (421, [5.0] * 9)]
+    usable += [(0, [1.0] * 6), (400, [0.0] * 6), (410, [])]
+    usable += [(420, [-(2.0**-20), 3.0]), (421, [5.0] * 9)]
     unusable = [(500, None), (510, [1.0, None]), (520, [math.nan]), (530, [math.inf])]
     unusable += [(540, [1e30]), (550, [1e9]), (None, [1.0] * 6)]
 
@@ -53,5 +54,6 @@ def test_search_equals_scoring_every_pair(spark, options):
         for rank, (negated, n) in enumerate(sorted(scores)[: options.k], 1):
             expected[query_id, rank, n, -negated] += 1
 
-    rows = table(spark, "embeddings", usable + unusable).withColumn("vector", quantised("embedding"))
+    rows = table(spark, "embeddings", usable + unusable)
+    rows = rows.withColumn("vector", quantised("embedding"))
     assert bag(top_k(rows, rows.where("vec_id % 10 = 0"), options)) == expected
