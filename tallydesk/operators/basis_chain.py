@@ -3,7 +3,7 @@
 The rules, per client and symbol:
 
 * A unit's adjusted basis is its cost plus the loss carried into it. If it sells for less, its loss
-  moves to a replacement unit. So a carried loss can turn a gain into a loss, which moves on in turn.
+  moves to a replacement unit. So a carried loss can turn a gain into a loss, which moves on.
 * Replacement units are those of the buys inside the sale's wash window that are still wholly unsold
   after the sale. They are taken oldest first, one for one, and each is used only once. The loss of
   a unit that finds none is recognized.
@@ -88,8 +88,9 @@ def _with_replacement_range(lots: DataFrame, rules: TaxRules) -> DataFrame:
     sales = materialize(sold.groupBy(*sale).agg(F.max("buy_end").alias("drawn_to")))
     buys = lots.where("axis_start = buy_start")
     opens, closes = (F.col("sell_date") + F.lit(side * rules.wash_window) for side in (-1, 1))
-    sales = as_of_join(sales, buys, POSITION, opens, ["buy_date", "buy_start"], "oldest", "forward")
-    sales = as_of_join(materialize(sales), buys, POSITION, closes, ["buy_date", "buy_end"], "newest")
+    starts, ends = ["buy_date", "buy_start"], ["buy_date", "buy_end"]
+    sales = as_of_join(sales, buys, POSITION, opens, starts, "oldest", "forward")
+    sales = as_of_join(materialize(sales), buys, POSITION, closes, ends, "newest")
     ranges = sales.where("oldest IS NOT NULL").selectExpr(
         *sale, "greatest(drawn_to, oldest.buy_start) AS low", "newest.buy_end AS high"
     )
@@ -125,8 +126,10 @@ def _inheritance(walked: DataFrame, slices: DataFrame) -> DataFrame:
     givers = washes.groupBy(*POSITION, "giver").agg(
         F.min("wash.start").alias("start"), F.max("wash.end").alias("end")
     )
-    heirs = givers.join(slices, list(POSITION)).where("giver < slice AND start < last AND end > first")
-    reaching = washes.join(heirs, [*POSITION, "giver"]).where("wash.start < last AND wash.end > first")
+    in_reach = "giver < slice AND start < last AND end > first"
+    heirs = givers.join(slices, list(POSITION)).where(in_reach)
+    offered = washes.join(heirs, [*POSITION, "giver"])
+    reaching = offered.where("wash.start < last AND wash.end > first")
     used_to = F.max("end").over(Window.partitionBy(*POSITION).orderBy("slice"))
     marks = (
         stack(slices, givers.withColumn("slice", F.col("giver") + 1))

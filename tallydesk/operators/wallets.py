@@ -105,7 +105,7 @@ def _with_shortcuts(edges: DataFrame, reached: DataFrame, doublings: int) -> Dat
         shortcuts = materialize(
             ways_in.join(before, "sender", "left")
             .groupBy(F.expr("nvl(via.sender, sender) AS sender"), "receiver")
-            .agg(F.expr("min(length + nvl(via.length, 0)) AS length"), F.expr("count(via) AS skips"))
+            .agg(F.expr("min(length + nvl(via.length, 0)) AS length"), F.expr("count(via) skips"))
             # Only a closed ring of relays, which nothing can reach, doubles without end.
             .where(f"sender != receiver AND length <= {_MAX_HOPS}")
             .withColumn("payers", F.count("*").over(same_receiver))

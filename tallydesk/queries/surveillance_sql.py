@@ -106,7 +106,8 @@ episodes AS (
 )
 SELECT counterparty, min(event_time) AS episode_start, max(event_time) AS episode_end,
        count(*) AS trade_count, sum(notional_usd) AS volume_usd
-FROM (SELECT DISTINCT episode, unnest(members) AS event_id FROM episodes) JOIN small USING (event_id)
+FROM (SELECT DISTINCT episode, unnest(members) AS event_id FROM episodes)
+JOIN small USING (event_id)
 GROUP BY counterparty, episode"""
 
 OFF_MARKET_TRADES = f"""

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallydesk.operators.layouts import STANDARD_LAYOUTS
 from tallydesk.operators.ordered import HOT_KEY_ROWS_SETTING
 from tallydesk.schemas import BROKER_FEED, LEDGER_FEED
 from tallydesk.sources.tables import TABLE_SCHEMAS, table_path
@@ -99,6 +100,13 @@ def ledger_trade(event_id: str, moment: datetime, **more) -> dict:
     }
 
 
+def confirmation(quantity: int) -> str:
+    """A made-up broker's line about a buy at 5 dollars."""
+    parties = {"broker": "B", "client": "CL-1", "symbol": "AAA", "ref": "R"}
+    trade = {"side": "BUY", "qty": quantity, "price": 5, "date": "2025-01-05"}
+    return STANDARD_LAYOUTS[0].text.format(**parties, **trade)
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of DuckDB SQL over a folder of tables."""
     with duckdb.connect() as connection:

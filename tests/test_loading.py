@@ -8,14 +8,21 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tallydesk.operators.layouts import STANDARD_LAYOUTS
 from tallydesk.plans import extract, load
-from tallydesk.schemas import BROKER_FEED, LEDGER_EVENTS, LEDGER_FEED, LONG, STAGED_TRADES, TEXT, record
+from tallydesk.schemas import (
+    BROKER_FEED,
+    LEDGER_EVENTS,
+    LEDGER_FEED,
+    LONG,
+    STAGED_TRADES,
+    TEXT,
+    record,
+)
 from tallydesk.sources import storage
 from tallydesk.sources.batch_tables import SortedLog, UpsertTable, among
 from tallydesk.sources.monthly_table import SEGMENT_ROWS_SETTING, MonthlyTable
 from tallydesk.sources.tables import read_trades
-from tests.support import day, frame, values
+from tests.support import confirmation, day, frame, values
 
 
 def delivery(event_id, event_time="2025-01-10", received=0, **more):
@@ -135,7 +142,7 @@ def test_backfill_rewrites_only_the_months_that_change(spark, tmp_path, correcti
 
 def test_an_emptied_month_leaves_the_catalog_and_stays_out(spark, tmp_path, corrections):
     def months():
-        return {name.split("/")[0] for name in values(spark.sql("SHOW PARTITIONS shrunk"), "partition")}
+        return {name.split("/")[0] for (name,) in spark.sql("SHOW PARTITIONS shrunk").collect()}
 
     table = load.transactions(spark, str(tmp_path), "shrunk")
     table.publish()
@@ -145,7 +152,8 @@ def test_an_emptied_month_leaves_the_catalog_and_stays_out(spark, tmp_path, corr
     assert months() == {"trade_month=2025-01", "trade_month=2025-03"}
     staged = stage(spark, tmp_path, [delivery("back", "2025-02-01"), delivery("stays", received=9)])
     load.merge_deliveries(spark, staged, str(tmp_path), batch=1, table_name="shrunk")
-    assert values(spark.table("shrunk"), "event_id", "trade_month") == [("back", "2025-02"), *CORRECTED]
+    published = values(spark.table("shrunk"), "event_id", "trade_month")
+    assert published == [("back", "2025-02"), *CORRECTED]
 
 
 def test_one_correction_reads_and_rewrites_one_segment(spark, tmp_path):
@@ -169,17 +177,15 @@ def test_one_correction_reads_and_rewrites_one_segment(spark, tmp_path):
     assert values(load.transactions(spark, str(tmp_path)).read(), "price_usd") == [3] * 119 + [9]
 
 
-def extract_day(spark, folder: Path, prices: dict, broker_file: str, quantity: int, **options) -> str:
+def extract_day(spark, folder: Path, prices: dict, name: str, quantity: int, **options) -> str:
     """Extract made-up feeds with a ledger event per price and one confirmation."""
     folder.mkdir()
     memo = json.dumps({"wallet_from": "0xa", "chain": "c", "settlement_ref": "r"})
     events = [(n, "2025-01-05", "AAA", "", "BUY", 1, price, memo, 0) for n, price in prices.items()]
     with open(folder / "ledger.csv", "w", newline="") as file:
         csv.writer(file).writerows([LEDGER_EVENTS.names, *events])
-    fields = {"broker": "B", "client": "CL-1", "side": "BUY", "symbol": "AAA", "price": 5, "ref": "R"}
-    line = STANDARD_LAYOUTS[0].text.format(qty=quantity, date="2025-01-05", **fields)
-    (folder / broker_file).write_text(line)
-    feeds = f"{folder}/ledger.csv", f"{folder}/{broker_file}"
+    (folder / name).write_text(confirmation(quantity))
+    feeds = f"{folder}/ledger.csv", f"{folder}/{name}"
     extract.extract_feeds(spark, *feeds, str(folder), **options)
     return f"{folder}/{extract.NORMALIZED}"
 
@@ -200,7 +206,8 @@ def test_daily_loading_from_raw_files_loses_nothing(spark, tmp_path):
     merged = load.merge_deliveries(spark, second, output, batch=1)
     again = load.backfill_day(spark, second, output, day(5).date())
     outcomes = ("inserted", "updated", "ignored", "rejected")
-    assert [[run[name] for name in outcomes] for run in (merged, again)] == [[1, 1, 0, 1], [0, 0, 2, 1]]
+    assert [merged[name] for name in outcomes] == [1, 1, 0, 1]
+    assert [again[name] for name in outcomes] == [0, 0, 2, 1]
     booked = values(load.transactions(spark, output).read(), "quantity", "price_usd")
     assert booked == [(1, 3), (1, 99), (10, 5), (20, 5)]
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tallydesk.functions.times import epoch_micros
 from tallydesk.operators import features
 from tallydesk.operators.forest import ForestSettings
-from tallydesk.operators.layouts import STANDARD_LAYOUTS
 from tallydesk.plans.surveillance import train_detector
 from tallydesk.queries import finance_sql, streams_sql, surveillance_sql
 from tallydesk.queries.models import HOLDOUT_START
@@ -29,6 +28,7 @@ from tests.awkward import awkward_tables
 from tests.support import (
     assert_same_table,
     broker_trade,
+    confirmation,
     day,
     frame,
     ledger_trade,
@@ -180,18 +180,12 @@ def test_on_time_trades_write_only_their_own_lots_and_those_they_sell(spark, tmp
 def test_a_backlog_comes_in_bounded_batches_and_a_reused_file_number_is_refused(spark, tmp_path):
     job, inbox = BrokerIngest(spark, str(tmp_path)), tmp_path / "inbox"
     job.max_batch_bytes = 10
-    fields = {"broker": "B", "client": "CL-1", "side": "BUY", "symbol": "AAA", "price": 5, "ref": "R"}
-
-    def land(name, quantity):
-        inbox.mkdir(exist_ok=True)
-        line = STANDARD_LAYOUTS[0].text.format(qty=quantity, date="2025-01-05", **fields)
-        (inbox / name).write_text(line)
-
-    land("north_4.txt", 1)
-    land("north_5.txt", 2)
+    inbox.mkdir()
+    (inbox / "north_4.txt").write_text(confirmation(1))
+    (inbox / "north_5.txt").write_text(confirmation(2))
     job.catch_up(str(inbox))
     assert job.trades.batches() == [0, 1]
-    land("south_5.txt", 3)
+    (inbox / "south_5.txt").write_text(confirmation(3))
     with pytest.raises(StreamingQueryException, match="south_5.txt needs a number of its own"):
         job.catch_up(str(inbox))
     (inbox / "south_5.txt").rename(inbox / "south_6.txt")
