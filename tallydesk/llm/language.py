@@ -29,13 +29,15 @@ _LONGEST_TRAINING_PASSAGE = 32
 _CALIBRATION_PASSAGES = 2_000
 _LONGEST_CALIBRATION_PASSAGE = 256
 _ONE_IN_CALIBRATION = 5
+# The shares of mislabelled passages that calibration considers.
+_NOISE = np.geomspace(1e-4, 0.3, 12)
 
 
 @dataclass(frozen=True)
 class LanguageSettings:
     """The model is fitted on at most ``max_rows`` labelled texts of ``max_bytes`` in all.
 
-    ``precision`` is the share of accepted calibration passages that has to be right.
+    ``precision`` is the share of accepted passages, short and long, that is to be right.
     """
 
     max_rows: int = 8_000
@@ -213,7 +215,11 @@ def _descend(
 def _calibrated(
     model: LanguageModel, texts: pa.Array, classes: np.ndarray, random: np.random.Generator
 ) -> LanguageModel:
-    """Fit the temperature by likelihood, then the lowest score that keeps the wanted precision."""
+    """Fit the temperature by likelihood, then the lowest score that keeps the wanted precision.
+
+    Texts quote other languages, so some passages carry the wrong label however clear they are.
+    Their share is fitted too. Otherwise it would flatten all scores and get good texts rejected.
+    """
     words = Words.split(texts, _LETTER_RUNS)
     drawn, first, lengths = _draw_passages(
         words.offsets, _CALIBRATION_PASSAGES, _LONGEST_CALIBRATION_PASSAGE, random
@@ -226,20 +232,17 @@ def _calibrated(
         return _softmax(logits * (scaling[0] * counts ** scaling[1])[:, None])
 
     def likelihood(scaling: tuple[float, float]) -> float:
-        # The floor keeps a few mislabelled passages from flattening all scores.
-        return np.log(chances(scaling)[np.arange(len(truth)), truth] + 1e-3).sum()
+        right = chances(scaling)[np.arange(len(truth)), truth]
+        return max(np.log((1 - share) * right + share / logits.shape[1]).sum() for share in _NOISE)
 
     best = max(product(np.geomspace(1 / 16, 4, 25), np.linspace(0, 0.5, 6)), key=likelihood)
-    scores = chances(best).max(axis=1)
-    by_score = np.argsort(-scores, kind="stable")
-    right = np.cumsum((logits.argmax(axis=1) == truth)[by_score])
-    precise = np.flatnonzero(right >= model.settings.precision * np.arange(1, len(right) + 1))
-    # A calibrated score above the wanted precision is good enough, however noisy the labels are.
-    lowest = scores[by_score[precise[-1]]] if len(precise) else 1.0
+    scores = np.sort(chances(best).max(axis=1))[::-1]
+    expected_precision = np.cumsum(scores) / np.arange(1, len(scores) + 1)
+    too_low = scores[expected_precision < model.settings.precision]
     return replace(
         model,
         sharpness=float(best[0]),
         growth=float(best[1]),
-        min_score=float(np.clip(np.nextafter(lowest, 0), 0.5, model.settings.precision)),
+        min_score=float(too_low.max(initial=0.5)),
         min_familiar_share=float(np.quantile(familiar_share, 0.01)) / 2,
     )

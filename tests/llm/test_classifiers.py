@@ -41,6 +41,18 @@ def test_scores_are_calibrated_and_rejection_catches_the_errors(model):
     assert right[~rejected].mean() > 0.93 and right[rejected].mean() < 0.8
 
 
+def test_quotations_in_the_training_texts_do_not_get_good_texts_rejected(spark):
+    rng = random.Random(3)
+    rows = [
+        (n, f"{prose(rng, 50, letters)} {prose(rng, 25 * (n % 3 == 0), ALPHABETS['aa'])}", lang)
+        for lang, letters in ALPHABETS.items()
+        for n in range(150)
+    ]
+    noisy = language.fit_language_model(table(spark, "documents", rows))
+    right, _, rejected = predict(noisy, words=30, count=100)
+    assert right.all() and not rejected.any()
+
+
 def test_the_whole_text_counts_and_not_its_beginning(model):
     rng = random.Random(1)
     text = f"{prose(rng, 3_000, ALPHABETS['aa'])} {prose(rng, 30_000, ALPHABETS['cc'])}"
