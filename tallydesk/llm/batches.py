@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 CHUNK_BYTES = 2**20
 
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6 * 2**20
+
 
 @dataclass(frozen=True)
 class _WithCode:
@@ -30,6 +32,22 @@ def broadcast(spark: SparkSession, value: Any) -> Broadcast:
     return spark.sparkContext.broadcast(_WithCode(value))
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session send a few megabytes to Python at a time, unless it has its own limit.
+
+    Batches of texts are otherwise ten times that size, and several copies of each exist outside
+    the executor's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
+def _release_memory() -> None:
+    """Hand back what a long-lived worker's earlier batches and tasks have freed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices whose ``sizes`` add up to at most ``limit``, or that hold one item."""
     ends, start = np.cumsum(sizes, dtype=np.int64), 0
@@ -45,6 +63,15 @@ def byte_slices(cells: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     return bounded_slices(pc.binary_length(cells).fill_null(0).to_numpy(), limit)
 
 
+def chunks(
+    batches: Iterable[pa.RecordBatch], column: str, limit: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """A task's rows in portions with about ``limit`` bytes in ``column``."""
+    for batch in batches:
+        _release_memory()
+        yield from (batch[rows] for rows in byte_slices(batch[column], limit))
+
+
 def chunked_udf(
     compute: Callable[..., pa.Array], return_type: str, limit: int = CHUNK_BYTES
 ) -> Callable[..., Column]:
@@ -54,6 +81,7 @@ def chunked_udf(
     """
 
     def in_chunks(*columns: pa.Array) -> pa.Array:
+        _release_memory()
         slices = byte_slices(columns[0], limit)
         return pa.concat_arrays([compute(*(cells[rows] for cells in columns)) for rows in slices])
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallydesk.llm.batches import broadcast, byte_slices
+from tallydesk.llm.batches import broadcast, chunks
 from tallydesk.llm.documents import valid_text
 from tallydesk.llm.ragged import Ragged, offsets_of, ranges
 from tallydesk.llm.tokenizer import TEXT_CHUNK_BYTES, Encoder
@@ -80,22 +80,21 @@ def cut_into_pieces(
     shared, capacity = broadcast(docs.sparkSession, encoder), settings.capacity
 
     def cut_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in byte_slices(batch["text"], TEXT_CHUNK_BYTES):
-                ids = shared.value.encode(batch["text"][rows]).padded(1, end_id)
-                counts = -(-ids.lengths // capacity)
-                owner, piece = np.repeat(np.arange(len(ids)), counts), ranges(0, counts)
-                stop = ids.lengths[owner] - (counts[owner] - 1 - piece) * capacity
-                length = np.minimum(stop, capacity)
-                yield pa.record_batch(
-                    {
-                        "doc_id": batch["doc_id"][rows].take(owner),
-                        "piece": piece.astype(np.int32),
-                        "start": stop - length,
-                        "length": length,
-                        "ids": Ragged(ids.values, offsets_of(length)).to_binary().cast(pa.binary()),
-                    }
-                )
+        for chunk in chunks(batches, "text", TEXT_CHUNK_BYTES):
+            ids = shared.value.encode(chunk["text"]).padded(1, end_id)
+            counts = -(-ids.lengths // capacity)
+            owner, piece = np.repeat(np.arange(len(ids)), counts), ranges(0, counts)
+            stop = ids.lengths[owner] - (counts[owner] - 1 - piece) * capacity
+            length = np.minimum(stop, capacity)
+            yield pa.record_batch(
+                {
+                    "doc_id": chunk["doc_id"].take(owner),
+                    "piece": piece.astype(np.int32),
+                    "start": stop - length,
+                    "length": length,
+                    "ids": Ragged(ids.values, offsets_of(length)).to_binary().cast(pa.binary()),
+                }
+            )
 
     texts = docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
     return texts.mapInArrow(cut_documents, PIECES)

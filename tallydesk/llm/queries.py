@@ -18,6 +18,7 @@ from tallydesk.llm import (
     top_k,
     toxicity,
 )
+from tallydesk.llm.batches import prefer_small_batches
 from tallydesk.llm.tokenizer import Encoder, tokenizer_file
 from tallydesk.sources.scratch import new_folder
 from tallydesk.sources.tables import spread, table_path
@@ -26,7 +27,8 @@ BYTE_TOKENIZER, WORD_TOKENIZER = "byte_bpe_50k", "word_bpe_49k"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the corpus tables."""
+    """One of the corpus tables, in a session that is set up for long texts."""
+    prefer_small_batches(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tallydesk.llm import bk_tree
-from tallydesk.llm.batches import byte_slices, chunked_udf, key_runs
+from tallydesk.llm.batches import chunked_udf, chunks, key_runs
 from tallydesk.llm.documents import document_key, keyed
 from tallydesk.llm.ragged import Ragged, ranges, run_offsets
 from tallydesk.llm.words import WHITE_SPACE, Words, word_rule
@@ -128,9 +128,8 @@ def fingerprint_links(
     visits = _visits(trees, settings.radius).join(probes, "prober").join(nodes, "tree")
 
     def search_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in byte_slices(batch["probes"], 8 * settings.max_tree_size):
-                yield _spanning_links(batch[rows], settings.radius)
+        for chunk in chunks(batches, "probes", 8 * settings.max_tree_size):
+            yield _spanning_links(chunk, settings.radius)
 
     return visits.mapInArrow(search_trees, "one long, other long")
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tallydesk.llm.batches import broadcast, byte_slices, chunked_udf, key_runs, struct_of
+from tallydesk.llm.batches import broadcast, chunked_udf, chunks, key_runs, struct_of
 from tallydesk.llm.documents import bounded_sample, document_key, keyed
 from tallydesk.llm.ragged import offsets_of, run_offsets
 from tallydesk.llm.words import WHITE_SPACE, Words, sliding_argmin, word_rule
@@ -111,9 +111,8 @@ def repeated_windows(
     shared = broadcast(docs.sparkSession, _fit_packer(docs, settings))
 
     def pack_parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in byte_slices(batch["text"]):
-                yield from shared.value.parcels(batch[rows])
+        for chunk in chunks(batches, "text"):
+            yield from shared.value.parcels(chunk)
 
     def count_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, is_whole in key_runs(batches, "bucket", settings.max_parcels):

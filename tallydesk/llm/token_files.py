@@ -29,7 +29,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydesk.llm import stream_vbyte
-from tallydesk.llm.batches import bounded_slices, broadcast, byte_slices, chunked_udf, struct_of
+from tallydesk.llm.batches import (
+    bounded_slices,
+    broadcast,
+    byte_slices,
+    chunked_udf,
+    chunks,
+    struct_of,
+)
 from tallydesk.llm.documents import valid_text
 from tallydesk.llm.ragged import Ragged, offsets_of
 from tallydesk.llm.tokenizer import ID_TYPE, TEXT_CHUNK_BYTES, Encoder
@@ -177,10 +184,9 @@ def _frequencies(tokenized: DataFrame, id_type: str, id_count: int) -> np.ndarra
 
     def count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(id_count, dtype=np.int64)
-        for batch in batches:
-            for rows in byte_slices(batch["ids"]):
-                ids = Ragged.from_binary(batch["ids"][rows], id_type)
-                counts += np.bincount(ids.values, minlength=id_count)
+        for chunk in chunks(batches, "ids"):
+            ids = Ragged.from_binary(chunk["ids"], id_type)
+            counts += np.bincount(ids.values, minlength=id_count)
         yield pa.record_batch({"id": np.flatnonzero(counts), "n": counts[counts > 0]})
 
     per_task = tokenized.select("ids").mapInArrow(count_ids, "id long, n long")

@@ -10,7 +10,7 @@ import os
 import unicodedata
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import pairwise
+from itertools import islice, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -25,7 +25,7 @@ from tallydesk.llm.words import WHITE_SPACE
 ID_TYPE = "<u4"
 TEXT_CHUNK_BYTES = 2 * 2**20
 
-_MEMO_BYTES = 160 * 2**20
+_MEMO_BYTES = 80 * 2**20
 _MEMO_ENTRY_BYTES = 130
 _LIBRARY_CALL_BYTES = 2**12
 
@@ -97,6 +97,10 @@ def _cut_rule(definition: dict) -> _CutRule:
     return _CutRule(before.ravel(), after)
 
 
+def _weight(memo: dict[bytes, bytes]) -> int:
+    return sum(map(len, memo)) + sum(map(len, memo.values())) + _MEMO_ENTRY_BYTES * len(memo)
+
+
 class Encoder:
     """A tokenizer that can be broadcast, so that only the application has to see its file.
 
@@ -135,8 +139,10 @@ class Encoder:
         return Ragged(ids.values, ids.offsets[np.searchsorted(pieces.offsets, raw.offsets)])
 
     def _ids_of(self, pieces: list[bytes]) -> pa.Array:
-        if self._memo_bytes > _MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
+        while self._memo_bytes > _MEMO_BYTES:
+            # The pieces that were met first are mostly the frequent ones.
+            self._memo = dict(islice(self._memo.items(), len(self._memo) * 3 // 4))
+            self._memo_bytes = _weight(self._memo)
         found = list(map(self._memo.get, pieces))
         missing = [place for place, ids in enumerate(found) if ids is None]
         new = [pieces[place] for place in missing]
