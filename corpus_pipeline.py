@@ -8,24 +8,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydesk.llm import decontamination, language, simhash, substrings
+from tallydesk.llm.batches import prefer_small_batches
 from tallydesk.llm.queries import packed_pieces, read_corpus_table
 from tallydesk.sources.scratch import materialize
 from tallydesk.sources.tables import spread
 
 
+def _prepared(docs: DataFrame) -> DataFrame:
+    prefer_small_batches(docs.sparkSession)
+    return spread(docs)
+
+
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those that the model rejects.
 
     Texts that are null or have no letter go, and so does everything if no document is labelled.
     """
     model = language.fit_language_model(docs)
-    rows = spread(docs).select(F.struct("*").alias("row"), "text")
+    rows = _prepared(docs).select(F.struct("*").alias("row"), "text")
     return language.with_language(rows, model).where("NOT language.rejected").select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of copies and near copies."""
-    return simhash.drop_near_duplicates(spread(docs))
+    return simhash.drop_near_duplicates(_prepared(docs))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,7 +39,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A shortened document gets its new ``n_chars``. The others, null and empty ones too, stay as is.
     """
-    cut, row = substrings.cut_repeated_passages(spread(docs)), F.col("row")
+    cut, row = substrings.cut_repeated_passages(_prepared(docs)), F.col("row")
     if "n_chars" in docs.columns:
         n_chars = F.expr("IF(n_removed = 0, row.n_chars, char_length(row.text))")
         row = row.withField("n_chars", n_chars)
@@ -44,12 +50,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every document that holds a passage of the benchmark. Texts without words stay."""
     benchmark = read_corpus_table(spark, sf_dir, "benchmark")
-    return decontamination.drop_contaminated(spread(docs), benchmark)
+    return decontamination.drop_contaminated(_prepared(docs), benchmark)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents and place their pieces in sequences; one row per piece."""
-    return packed_pieces(spread(docs))
+    return packed_pieces(_prepared(docs))
 
 
 STAGES = [
