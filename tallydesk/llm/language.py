@@ -37,7 +37,7 @@ _NOISE = np.geomspace(1e-4, 0.3, 12)
 class LanguageSettings:
     """The model is fitted on at most ``max_rows`` labelled texts of ``max_bytes`` in all.
 
-    ``precision`` is the share of accepted passages, short and long, that is to be right.
+    ``precision`` is the share of the accepted short passages that is to be right.
     """
 
     max_rows: int = 8_000
@@ -236,7 +236,8 @@ def _calibrated(
         return max(np.log((1 - share) * right + share / logits.shape[1]).sum() for share in _NOISE)
 
     best = max(product(np.geomspace(1 / 16, 4, 25), np.linspace(0, 0.5, 6)), key=likelihood)
-    scores = np.sort(chances(best).max(axis=1))[::-1]
+    # Long passages are nearly always right, and would hide the errors among the short ones.
+    scores = np.sort(chances(best).max(axis=1)[lengths <= np.median(lengths)])[::-1]
     expected_precision = np.cumsum(scores) / np.arange(1, len(scores) + 1)
     too_low = scores[expected_precision < model.settings.precision]
     return replace(
