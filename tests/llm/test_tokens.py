@@ -14,7 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tallydesk.llm import packing, stream_vbyte
+from tallydesk.llm import packing, stream_vbyte, tokenizer
 from tallydesk.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from tallydesk.llm.ragged import Ragged, offsets_of
 from tallydesk.llm.token_files import read_shard, read_token_files, write_token_files
@@ -53,6 +53,14 @@ def test_every_cut_after_a_short_character_is_safe(name):
     assert rows_of(encoder(name).encode(pa.array(texts))) == [plain_ids(name, t) for t in texts]
 
 
+def test_a_full_memo_changes_no_ids(monkeypatch):
+    monkeypatch.setattr(tokenizer, "_MEMO_BYTES", 5_000)
+    rng, forgetful = random.Random(0), Encoder(tokenizer_file(BYTE_TOKENIZER))
+    for text in (prose(rng, 100, "ab") for _ in range(20)):
+        assert rows_of(forgetful.encode(pa.array([text]))) == [plain_ids(BYTE_TOKENIZER, text)]
+        assert len(forgetful._memo) < 140
+
+
 def test_a_tokenizer_of_an_unknown_kind_sees_whole_texts(tmp_path):
     definition = json.loads(Path(tokenizer_file(BYTE_TOKENIZER)).read_text())
     definition["pre_tokenizer"]["add_prefix_space"] = True
