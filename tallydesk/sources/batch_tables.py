@@ -89,9 +89,9 @@ class SortedLog:
     """A table of consecutive batches that stays cheap to look into, however many there are.
 
     Every ``fan_in`` batches are copied into one run, every ``fan_in`` runs into a longer one, and
-    so on, each time through ``condense``. The batches before any given one then lie in a
-    logarithmic number of folders, whose names follow from its number. All files are sorted by
-    ``sorted_by``, so that a filter on those columns skips most of their pages.
+    so on. The batches before any given one then lie in a logarithmic number of folders, whose
+    names follow from its number. All files are sorted by ``sorted_by``, so that a filter on those
+    columns skips most of their pages. ``condense`` gets a run's rows and its first batch's number.
     """
 
     def __init__(
@@ -101,7 +101,7 @@ class SortedLog:
         schema: StructType,
         sorted_by: Sequence[str],
         fan_in: int = 8,
-        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        condense: Callable[[DataFrame, int], DataFrame] = lambda rows, _: rows,
     ):
         self.singles = AppendTable(spark, path, schema)
         self._spark, self._path, self._schema = spark, path, schema
@@ -148,7 +148,7 @@ class SortedLog:
         write_dataset(rows.to(self._schema).sortWithinPartitions(*self._sorted_by), own)
         while (batch + 1) % size == 0:
             first = batch + 1 - size
-            run = self._condense(self.scan(list(self._parts(first, size, batch + 1))))
+            run = self._condense(self.scan(list(self._parts(first, size, batch + 1))), first)
             write_dataset(run.orderBy(*self._sorted_by), self._folder(first, size))
             size *= self._fan_in
         return self.scan([own])
@@ -174,7 +174,7 @@ class UpsertTable:
         self.keys = list(keys)
         self._sorted_by = sorted_by or keys
         stored = record(schema, _batch=LONG, _removed=FLAG)
-        self._changes = SortedLog(spark, path, stored, self._sorted_by, fan_in, self._newest)
+        self._changes = SortedLog(spark, path, stored, self._sorted_by, fan_in, self._condensed)
 
     def _versioned(self, rows: DataFrame, batch: int, removed: bool = False) -> DataFrame:
         version = {"_batch": F.lit(batch), "_removed": F.lit(removed)}
@@ -184,6 +184,11 @@ class UpsertTable:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_batch")))
         return versions.withColumn("_age", age).where("_age = 1").drop("_age")
 
+    def _condensed(self, versions: DataFrame, first_batch: int) -> DataFrame:
+        """A removal has to be remembered only while an earlier run may still hold its key."""
+        newest = self._newest(versions)
+        return newest if first_batch else newest.where("NOT _removed")
+
     def batches(self) -> list[int]:
         """The numbers of the committed batches, ascending."""
         return self._changes.singles.batches()
