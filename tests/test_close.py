@@ -47,7 +47,8 @@ def test_a_close_that_dies_in_the_tax_stage_resumes_there(spark, tables, tmp_pat
         reports.TAX_STAGING.read(spark, output)
 
     spark.sql("DROP TABLE resumed")
-    finished = {file for file in tmp_path.rglob("part-*") if file.parent.name != "realized_lots"}
+    half_done = (reports.LOT_DETAIL.name, reports.TAX_EXCEPTIONS.name)
+    finished = {file for file in tmp_path.rglob("part-*") if file.parent.name not in half_done}
     resumed = close.close_desk(spark, *feeds, output, table_name="resumed", resume=True)
     assert finished <= set(tmp_path.rglob("part-*"))
     expected = run_sql(close_sql.STAGING_FROM_FEEDS, tables)
