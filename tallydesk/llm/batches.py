@@ -1,5 +1,6 @@
 """Getting work to NumPy inside tasks: shared values, and Arrow batches of bounded size."""
 
+import gc
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
@@ -43,7 +44,9 @@ def prefer_small_batches(spark: SparkSession) -> None:
 
 
 def _release_memory() -> None:
-    """Hand back what a long-lived worker's earlier batches and tasks have freed."""
+    """Hand back what a long-lived worker's earlier batches and tasks have left behind."""
+    if pa.total_allocated_bytes() > _BATCH_BYTES:
+        gc.collect()
     pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()
 

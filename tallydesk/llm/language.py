@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallydesk.llm.batches import broadcast, byte_slices, chunked_udf, struct_of
 from tallydesk.llm.documents import bounded_sample, valid_text
 from tallydesk.llm.ngrams import folded_characters, ngram_buckets
-from tallydesk.llm.ragged import Ragged, offsets_of, ranges
+from tallydesk.llm.ragged import Ragged, ranges
 from tallydesk.llm.words import Words, word_rule
 
 UNDETERMINED = "und"

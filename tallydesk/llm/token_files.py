@@ -39,7 +39,7 @@ from tallydesk.llm.batches import (
 )
 from tallydesk.llm.documents import valid_text
 from tallydesk.llm.ragged import Ragged, offsets_of
-from tallydesk.llm.tokenizer import ID_TYPE, TEXT_CHUNK_BYTES, Encoder
+from tallydesk.llm.tokenizer import ID_TYPE, Encoder
 from tallydesk.operators.ordered import OrderedRows, Span, running_sum
 from tallydesk.sources import storage
 from tallydesk.sources.scratch import materialize
@@ -174,7 +174,7 @@ def _tokenize(docs: DataFrame, encoder: Encoder, end_id: int, id_type: str) -> D
         F.col("doc_id").cast("long"),
         F.xxhash64("text").alias("text_hash"),
         F.monotonically_increasing_id().alias("serial"),
-        chunked_udf(tokenize, "binary", TEXT_CHUNK_BYTES)(valid_text()).alias("ids"),
+        chunked_udf(tokenize, "binary")(valid_text()).alias("ids"),
     )
     return materialize(rows, compression="zstd")
 

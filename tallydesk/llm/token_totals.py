@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallydesk.llm.batches import broadcast, chunked_udf
 from tallydesk.llm.documents import valid_text
-from tallydesk.llm.tokenizer import TEXT_CHUNK_BYTES, Encoder
+from tallydesk.llm.tokenizer import Encoder
 from tallydesk.schemas import LONG, TEXT, record
 from tallydesk.sources import storage
 from tallydesk.sources.tables import empty_table, read_dataset
@@ -41,7 +41,7 @@ def count_tokens(docs: DataFrame, encoder: Encoder, version: str | None = None)
         "source",
         "lang",
         F.lit(version or encoder.name).alias("tokenizer"),
-        chunked_udf(token_count, "long", TEXT_CHUNK_BYTES)(valid_text()).alias("n_tokens"),
+        chunked_udf(token_count, "long")(valid_text()).alias("n_tokens"),
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
     )
 

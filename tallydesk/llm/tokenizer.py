@@ -10,23 +10,22 @@ import os
 import unicodedata
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import islice, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tallydesk.llm.batches import bounded_slices
+from tallydesk.llm.batches import byte_slices
 from tallydesk.llm.ragged import Ragged, offsets_of
 from tallydesk.llm.words import WHITE_SPACE
 
 # Token ids in a binary column are little-endian unsigned 32-bit integers.
 ID_TYPE = "<u4"
-TEXT_CHUNK_BYTES = 2 * 2**20
 
-_MEMO_BYTES = 80 * 2**20
-_MEMO_ENTRY_BYTES = 130
+_MEMO_BYTES = 16 * 2**20
 _LIBRARY_CALL_BYTES = 2**12
 
 # The two set-ups that are known to start a new token after a letter and before white space:
@@ -97,10 +96,6 @@ def _cut_rule(definition: dict) -> _CutRule:
     return _CutRule(before.ravel(), after)
 
 
-def _weight(memo: dict[bytes, bytes]) -> int:
-    return sum(map(len, memo)) + sum(map(len, memo.values())) + _MEMO_ENTRY_BYTES * len(memo)
-
-
 class Encoder:
     """A tokenizer that can be broadcast, so that only the application has to see its file.
 
@@ -112,8 +107,7 @@ class Encoder:
         self.name = Path(path).stem
         self._definition = Path(path).read_text(encoding="utf-8")
         self._rule = _cut_rule(json.loads(self._definition))
-        self._memo: dict[bytes, bytes] = {}
-        self._memo_bytes = 0
+        self._memo = pa.schema({"piece": pa.binary(), "ids": pa.binary()}).empty_table()
 
     @property
     def id_count(self) -> int:
@@ -134,30 +128,30 @@ class Encoder:
         raw = Ragged.from_binary(texts)
         pieces = self._rule.pieces(raw)
         coded = pieces.to_binary().dictionary_encode()
-        known = self._ids_of(coded.dictionary.to_numpy(False).tolist())
+        known = self._ids_of(coded.dictionary.cast(pa.binary()))
         ids = Ragged.from_binary(known.take(coded.indices), ID_TYPE)
         return Ragged(ids.values, ids.offsets[np.searchsorted(pieces.offsets, raw.offsets)])
 
-    def _ids_of(self, pieces: list[bytes]) -> pa.Array:
-        while self._memo_bytes > _MEMO_BYTES:
+    def _ids_of(self, pieces: pa.Array) -> pa.Array:
+        """The ids of distinct pieces, from the memo or else from the library."""
+        while self._memo.nbytes > _MEMO_BYTES:
             # The pieces that were met first are mostly the frequent ones.
-            self._memo = dict(islice(self._memo.items(), len(self._memo) * 3 // 4))
-            self._memo_bytes = _weight(self._memo)
-        found = list(map(self._memo.get, pieces))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        new = [pieces[place] for place in missing]
-        sizes = np.fromiter(map(len, new), np.int64)
-        for part in bounded_slices(sizes, _LIBRARY_CALL_BYTES):
-            for place, ids in zip(missing[part], self._encode_each(new[part]), strict=True):
-                found[place] = self._memo[pieces[place]] = ids
-                self._memo_bytes += len(ids)
-        self._memo_bytes += int(sizes.sum()) + _MEMO_ENTRY_BYTES * len(new)
-        return pa.array(found, pa.large_binary())
-
-    def _encode_each(self, pieces: list[bytes]) -> list[bytes]:
-        encoded = self._tokenizer.encode(
-            [piece.decode() for piece in pieces], is_pretokenized=True, add_special_tokens=False
-        )
+            self._memo = self._memo[: len(self._memo) * 3 // 4]
+        places = pc.index_in(self._memo["piece"], pieces)
+        known = places.drop_null().to_numpy()
+        known_ids = self._memo["ids"].filter(places.is_valid())
+        missing = np.delete(np.arange(len(pieces)), known)
+        new = pieces.take(missing)
+        parts = [self._encode_each(new[part]) for part in byte_slices(new, _LIBRARY_CALL_BYTES)]
+        new_ids = pa.chunked_array(parts, pa.binary()).combine_chunks()
+        if len(new):
+            self._memo = pa.concat_tables([self._memo, pa.table({"piece": new, "ids": new_ids})])
+        ids = pa.concat_arrays([*known_ids.chunks, new_ids])
+        return ids.take(np.argsort(np.append(known, missing))).cast(pa.large_binary())
+
+    def _encode_each(self, pieces: pa.Array) -> pa.Array:
+        words = pieces.cast(pa.string()).to_numpy(False).tolist()
+        encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         lengths = np.bincount(np.array(encoded.word_ids, dtype=np.int64), minlength=len(pieces))
         ids = Ragged(np.array(encoded.ids, dtype=ID_TYPE), offsets_of(lengths))
-        return ids.to_binary().to_numpy(False).tolist()
+        return ids.to_binary().cast(pa.binary())

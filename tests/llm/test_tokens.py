@@ -25,7 +25,7 @@ from tests.llm.support import ODD_DOCUMENTS, bag, id_bytes, plain_ids, prose, ta
 from tests.support import frame
 
 TRICKY_PARTS = [
-    *"aZ7 \n\t\r\x0b\x1c\x7f.'|<=éßİΣ×²岚\x85\xa0 　̸́;\U0001f600",
+    *"aZ7 \n\t\r\x0b\x1c\x7f.'|<=éßİΣ×²岚\x85\xa0\u2003\u3000\u0301\u0338\u037e\U0001f600",
     *("'s", "'ll", "'re", "the", "  ", "<|endoftext|>", "<|startoftext|>", "<|endoftext"),
 ]
 
@@ -58,7 +58,7 @@ def test_a_full_memo_changes_no_ids(monkeypatch):
     rng, forgetful = random.Random(0), Encoder(tokenizer_file(BYTE_TOKENIZER))
     for text in (prose(rng, 100, "ab") for _ in range(20)):
         assert rows_of(forgetful.encode(pa.array([text]))) == [plain_ids(BYTE_TOKENIZER, text)]
-        assert len(forgetful._memo) < 140
+        assert forgetful._memo.nbytes < 10_000
 
 
 def test_a_tokenizer_of_an_unknown_kind_sees_whole_texts(tmp_path):
