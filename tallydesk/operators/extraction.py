@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 from tallydesk.functions.memo import memo_object, memo_value, parse_memo
 from tallydesk.functions.numbers import nan_to_null
 from tallydesk.functions.text import broker_event_id, is_blank
-from tallydesk.operators.layouts import STANDARD_LAYOUTS, Layout, extract_confirmations
+from tallydesk.operators.layouts import (
+    STANDARD_LAYOUTS,
+    Layout,
+    extract_confirmations,
+    with_confirmation,
+)
 from tallydesk.operators.rows import stack, with_costly_column
 from tallydesk.schemas import (
     BROKER_FEED,
@@ -62,6 +67,12 @@ def triage_ledger(events: DataFrame) -> DataFrame:
     return with_memo(events).withColumn("reason", reason).withColumns(columns).to(TRIAGED)
 
 
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Replace each line's text by the fields of its confirmation, if it matches a layout."""
+    unmatched_text = F.expr("IF(layout_no IS NULL, line_text, NULL)")
+    return with_confirmation(lines).withColumn("line_text", unmatched_text)
+
+
 def confirmations_as_trades(confirmations: DataFrame) -> DataFrame:
     """Put extracted confirmations in the triaged layout. A trade is dated by its settlement."""
     unmatched = F.col("layout_no").isNull()

@@ -98,12 +98,17 @@ def load_layouts(table: DataFrame) -> tuple[list[Layout], list[Layout]]:
 def extract_confirmations(
     lines: DataFrame, layouts: Sequence[Layout] = STANDARD_LAYOUTS
 ) -> DataFrame:
-    """Add the fields of the first matching layout to every non-blank ``line_text``.
+    """The non-blank lines :func:`with_confirmation`."""
+    return with_confirmation(lines.where(~is_blank("line_text")), layouts)
+
+
+def with_confirmation(lines: DataFrame, layouts: Sequence[Layout] = STANDARD_LAYOUTS) -> DataFrame:
+    """Add the fields of the first layout that matches each ``line_text``.
 
     An unmatched line has a null ``layout_no``, null fields and confidence 0. A malformed number
     becomes null and a date stays text; judging them is the quality gate's business.
     """
-    filled = lines.where(~is_blank("line_text")).withColumn("_line", stripped("line_text"))
+    filled = lines.withColumn("_line", stripped("line_text"))
     matches = [layout.match(F.col("_line")) for layout in layouts]
     matched = with_costly_column(filled, "_match", F.coalesce(*matches, F.expr(_NO_MATCH)))
     fields = {name: F.expr(f"_match.fields[{i}]") for i, name in enumerate(CONFIRMATION_FIELDS)}

@@ -47,8 +47,12 @@ def extract_feeds(
     an existing table need the time at which the feeds were ``received_at``.
     """
     events = spread(scan_ledger_csv(spark.read, ledger, ledger_format))
-    lines = number_lines(scan_broker_text(spark.read, broker))
-    triaged = materialize(extraction.triage_feeds(events, lines))
+    ledger_records, lines = in_parallel(
+        spark,
+        lambda: materialize(extraction.triage_ledger(events)),
+        lambda: number_lines(scan_broker_text(spark.read, broker), parse=extraction.parse_lines),
+    )
+    triaged = ledger_records.unionByName(extraction.confirmations_as_trades(lines))
     usable = F.col("reason").isNull()
     counts = triaged.agg(
         F.count_if(from_broker() & usable).alias("matched_lines"),

@@ -1,10 +1,13 @@
 """The brokers' confirmation files: plain text whose line numbers become trade ids."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tallydesk.functions.text import is_blank
+from tallydesk.schemas import BROKER_LINES
 from tallydesk.sources.scratch import materialize
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -31,14 +34,21 @@ def scan_broker_text(reader: DataFrameReader | DataStreamReader, path: str) -> D
     )
 
 
-def number_lines(scanned: DataFrame, session: SparkSession | None = None) -> DataFrame:
+def number_lines(
+    scanned: DataFrame,
+    session: SparkSession | None = None,
+    parse: Callable[[DataFrame], DataFrame] = lambda lines: lines,
+) -> DataFrame:
     """The non-blank lines of a scan with their ``path``, ``file_id`` and zero-based ``line_no``.
 
     Large files are read in parallel splits. Each task counts its own lines, and only one row per
     split is shuffled to learn how many lines precede it. The counters are stored before they are
-    used, because Spark may cut the same files differently in another scan.
+    used, because Spark may cut the same files differently in another scan. ``parse`` can add
+    costly columns before that, to have them stored along; it has to keep every line.
     """
-    lines = materialize(scanned.withColumn("counter", F.monotonically_increasing_id()), session)
+    line_hash = F.when(~is_blank("line_text"), F.xxhash64("line_text"))
+    counted = scanned.withColumns({"counter": F.monotonically_increasing_id(), "hash": line_hash})
+    lines = materialize(parse(counted), session)
     splits = (
         lines.groupBy("path", "split_start")
         .agg(F.min("counter").alias("first_counter"), F.count("*").alias("lines"))
@@ -53,20 +63,20 @@ def number_lines(scanned: DataFrame, session: SparkSession | None = None) -> Dat
         "path", "split_start", "file_id", offset.otherwise(F.raise_error(refusal)).alias("offset")
     )
     return (
-        lines.where(~is_blank("line_text"))
+        lines.where("hash IS NOT NULL")
         .join(materialize(offsets), ["path", "split_start"])
-        .selectExpr("path", "file_id", "counter + offset AS line_no", "line_text")
+        .selectExpr("* EXCEPT (split_start, counter, offset)", "counter + offset AS line_no")
     )
 
 
 def read_broker_text(spark: SparkSession, path: str) -> DataFrame:
     """The numbered, non-blank lines of one confirmation file or of all files under a folder."""
-    return number_lines(scan_broker_text(spark.read, path)).drop("path")
+    return number_lines(scan_broker_text(spark.read, path)).select(*BROKER_LINES.names)
 
 
 def broker_files(lines: DataFrame) -> DataFrame:
     """Each file of numbered lines, with a ``digest`` of its content."""
-    digest = F.bit_xor(F.xxhash64("line_no", "line_text"))
+    digest = F.bit_xor(F.xxhash64("line_no", "hash"))
     return lines.groupBy("file_id", "path").agg(digest.alias("digest"))
 
 
