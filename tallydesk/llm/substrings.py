@@ -26,7 +26,7 @@ from tallydesk.llm.batches import broadcast, chunked_udf, chunks, key_runs, stru
 from tallydesk.llm.documents import bounded_sample, document_key, keyed
 from tallydesk.llm.ragged import offsets_of, run_offsets
 from tallydesk.llm.words import WHITE_SPACE, Words, sliding_argmin, word_rule
-from tallydesk.operators.rows import stack
+from tallydesk.operators.rows import stack, with_costly_column
 from tallydesk.sources.scratch import materialize
 
 _WORDS = word_rule(WHITE_SPACE, lower_case=False)
@@ -89,14 +89,13 @@ def cut_repeated_passages(
     repeats = materialize(runs.agg(F.collect_set(F.array("first", "windows")).alias("repeats")))
     # Texts meet their repeats packed, at little over half the size that the shuffle's codec gives.
     row, packed = F.col("row"), chunked_udf(pack_texts, "binary")(F.col("row.text").cast("binary"))
-    return (
-        keyed(docs)
-        .withColumn("row", row.withField("text", packed))
-        .join(repeats, "key", "left")
-        .select(row, chunked_udf(cut_passages, _CUT)("row.text", "repeats").alias("cut"))
-        .withColumn("row", row.withField("text", F.col("cut.text").cast("string")))
-        .select("row", "cut.n_words", "cut.n_removed")
-    )
+    # Each Python step in a task holds a worker. So the join is never a broadcast, which would put
+    # both steps into one task, and no filter on the result gets its own copy of the second.
+    met = keyed(docs).withColumn("row", row.withField("text", packed))
+    met = met.join(repeats.hint("merge"), "key", "left").select("row", "repeats")
+    cut = with_costly_column(met, "cut", chunked_udf(cut_passages, _CUT)("row.text", "repeats"))
+    remaining = row.withField("text", F.col("cut.text").cast("string"))
+    return cut.select(remaining.alias("row"), "cut.n_words", "cut.n_removed")
 
 
 def repeated_windows(
