@@ -27,3 +27,12 @@ def memo_value(memo: Column, key: Column | str) -> Column:
     """The value under ``key``. Of a repeated key the last counts; a map lookup takes the first."""
     from_end = F.array_position(F.reverse(F.map_keys(memo)), key).cast("int")
     return F.get(F.map_values(memo), F.size(memo) - from_end)
+
+
+def memo_number(memo: Column, text: Column | str, key: str) -> Column:
+    """The value under ``key`` if it is a JSON number, else null.
+
+    The entries of ``memo`` have lost their quotes, so its ``text`` is asked for the value's type.
+    """
+    typed = F.from_json(text, f"`{key}` variant", _STRICT_JSON)[key]
+    return F.when(F.schema_of_variant(typed) != "STRING", memo_value(memo, key).try_cast("double"))

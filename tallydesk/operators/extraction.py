@@ -6,7 +6,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallydesk.functions.memo import memo_object, memo_value, parse_memo
@@ -41,8 +41,11 @@ def with_memo(events: DataFrame) -> DataFrame:
     return parsed.withColumn("memo", memo_object(F.col("memo")))
 
 
-def triage_ledger(events: DataFrame) -> DataFrame:
-    """Flatten each ledger event's memo. The counterparty is the wallet on the far side."""
+def triage_ledger(events: DataFrame, **further: Column) -> DataFrame:
+    """Flatten each ledger event's memo. The counterparty is the wallet on the far side.
+
+    ``further`` columns are added to the result, and may use the parsed ``memo``.
+    """
     memo = F.col("memo")
     inbound = F.col("direction").isin(*INBOUND_DIRECTIONS)
     memo_keys = {
@@ -64,7 +67,8 @@ def triage_ledger(events: DataFrame) -> DataFrame:
         "extraction_confidence": F.lit(1.0),
         "raw_text": F.when(F.isnotnull("reason"), original),
     }
-    return with_memo(events).withColumn("reason", reason).withColumns(columns).to(TRIAGED)
+    flat = with_memo(events).withColumn("reason", reason).withColumns({**columns, **further})
+    return flat.to(record(TRIAGED, **{name: flat.schema[name].dataType for name in further}))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

@@ -15,6 +15,18 @@ from tallydesk.schemas import DOUBLE, NORMALIZED_TRADES, REJECTS, STAGED_TRADES,
 
 EVENT_KEY = ("source_feed", "event_id")
 
+# Raw ledger events have no delivery time. Of an event's valid versions, the one stands that is
+# smallest in the text of its time and then in these columns.
+LEDGER_VERSION_ORDER = (
+    "symbol",
+    "side",
+    "quantity",
+    "price_usd",
+    "counterparty",
+    "chain_or_broker",
+    "settlement_ref",
+)
+
 _CONTENT = [name for name in NORMALIZED_TRADES.names if name not in EVENT_KEY]
 _NUMBERS = [field.name for field in NORMALIZED_TRADES if field.dataType == DOUBLE]
 

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallydesk.operators import extraction, finance, quality, sketches
+from tallydesk.operators import extraction, fees, finance, quality, sketches
 from tallydesk.plans.finance import report_flash
-from tallydesk.queries.feeds import triaged_feeds
+from tallydesk.queries.feeds import read_for_parsing, triaged_feeds
 from tallydesk.sources import reports
 from tallydesk.sources.scratch import new_folder
 from tallydesk.sources.tables import read_table, table_path
@@ -68,3 +68,8 @@ def ticket_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def active_parties_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct clients and counterparties per month and asset class, with totals."""
     return sketches.active_parties(_classified(spark, data_dir))
+
+
+def network_fee_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The on-chain gas fees per month and chain, against the volume they moved."""
+    return fees.network_fees(read_for_parsing(spark, data_dir, "ledger_events"))

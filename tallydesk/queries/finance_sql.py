@@ -1,6 +1,7 @@
 """DuckDB SQL for the results of the finance queries."""
 
-from tallydesk.queries.loading_sql import BOOKED_TRADE_STEPS, FEED_TRADE_STEPS
+from tallydesk.queries.feeds_sql import MEMO_STEPS
+from tallydesk.queries.loading_sql import BOOKED_TRADE_STEPS, FEED_TRADE_STEPS, checked
 
 _VARIANCE_COLUMNS = """
     gross_volume_usd - budget_gross_volume_usd AS variance_usd,
@@ -126,3 +127,27 @@ trends AS (
 SELECT asset_class, strftime(latest + to_months(ahead::INT), '%Y-%m') AS forecast_month,
        greatest(level + slope_usd * ahead, 0) AS forecast_gross_usd, slope_usd, months_fitted
 FROM (SELECT *, unnest(range(3)) AS ahead FROM trends)"""
+
+NETWORK_FEES = f"""
+WITH {MEMO_STEPS},
+versions AS (
+    SELECT *,
+           CASE WHEN json_type(memo, 'gas_fee_usd') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                THEN TRY_CAST(memo ->> 'gas_fee_usd' AS DOUBLE)
+           END AS stated,
+           IF(isfinite(stated) AND stated >= 0, stated, NULL) AS fee
+    FROM ({checked("memos")}) WHERE reason IS NULL AND is_valid
+),
+kept AS (
+    FROM versions
+    QUALIFY row_number() OVER (
+        PARTITION BY event_id
+        ORDER BY event_time, nullif(symbol, ''), side, quantity, price_usd, memo ->> wallet_key,
+                 memo ->> 'chain', memo ->> 'settlement_ref', fee DESC
+    ) = 1
+)
+SELECT strftime(parsed_time, '%Y-%m') AS trade_month, coalesce(memo ->> 'chain', '(none)') AS chain,
+       count(*) AS event_count, sum(quantity * price_usd) AS gross_volume_usd,
+       count(*) - count(fee) AS events_without_fee, coalesce(sum(fee), 0) AS total_fee_usd,
+       sum(fee) / sum(quantity * price_usd) FILTER (fee IS NOT NULL) AS fee_share
+FROM kept GROUP BY ALL"""

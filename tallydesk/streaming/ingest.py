@@ -23,17 +23,7 @@ from tallydesk.sources.scratch import materialize
 from tallydesk.streaming.job import StreamJob
 
 # Of several valid versions of a ledger event, the smallest in these columns stands.
-_VERSION_ORDER = (
-    "event_time_text",
-    "symbol",
-    "side",
-    "quantity",
-    "price_usd",
-    "counterparty",
-    "chain_or_broker",
-    "settlement_ref",
-    "known_anomaly",
-)
+_VERSION_ORDER = ("event_time_text", *quality.LEDGER_VERSION_ORDER, "known_anomaly")
 
 _LEDGER_TRANSACTIONS = record(TRANSACTIONS, event_time_text=TEXT)
 
