@@ -232,3 +232,45 @@ CASE_LOG = record(
 CASE_FUNNEL = record(stage_no=INT, stage=TEXT, case_count=LONG)
 
 CHART_SERIES = record(series=TEXT, label=TEXT, amount=DOUBLE, sort_order=INT)
+
+REFERRALS = record(
+    case_id=TEXT,
+    event_id=TEXT,
+    reviewer=TEXT,
+    escalated_at=TIME,
+    event_time=TIME,
+    symbol=TEXT,
+    counterparty=TEXT,
+    notional_usd=DOUBLE,
+    evidence_trades=LONG,
+    evidence_gross_usd=DOUBLE,
+    linked_clients=LONG,
+    earlier_escalations=LONG,
+)
+
+MARKS = record(symbol=TEXT, trade_month=TEXT, mark_date=DATE, mark_price_usd=DOUBLE)
+
+CLIENT_STATEMENTS = record(
+    client_id=TEXT,
+    trade_month=TEXT,
+    opening_value_usd=DOUBLE,
+    bought_usd=DOUBLE,
+    sold_usd=DOUBLE,
+    closing_value_usd=DOUBLE,
+    realized_gain_usd=DOUBLE,
+    unrealized_gain_usd=DOUBLE,
+    profit_usd=DOUBLE,
+)
+
+LOAD_COUNTS = record(
+    records=LONG,
+    exceptions=LONG,
+    duplicates=LONG,
+    rejected=LONG,
+    inserted=LONG,
+    updated=LONG,
+    ignored=LONG,
+    table_rows=LONG,
+    table_gross_usd=DOUBLE,
+)
+LOAD_LOG = T.StructType([*record(run_no=INT, received_at=TIME, source_feed=TEXT), *LOAD_COUNTS])

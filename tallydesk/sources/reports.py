@@ -46,7 +46,7 @@ class Report:
         """Replace the report. Sorted rows stay sorted when its files are read in name order."""
         writer = rows.select(*self.schema.names).write.mode("overwrite").options(**WRITE_OPTIONS)
         if self.split_by:
-            writer = writer.partitionBy(self.split_by)
+            writer = writer.partitionBy(self.split_by).option("partitionOverwriteMode", "static")
         writer.csv(self.path(folder))
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
@@ -87,3 +87,6 @@ ALERTS = Report("alerts", schemas.ALERTS)
 OPENED_CASES = Report("opened_cases", schemas.OPENED_CASES)
 CASE_LOG = Report("case_log", schemas.CASE_LOG)
 CASE_FUNNEL = Report("case_funnel", schemas.CASE_FUNNEL)
+REFERRALS = Report("referrals", schemas.REFERRALS)
+STATEMENTS = Report("client_statements", schemas.CLIENT_STATEMENTS, split_by="trade_month")
+STATEMENT_MARKS = Report("statement_marks", schemas.MARKS)
