@@ -57,7 +57,12 @@ def client_profitability(trades: DataFrame) -> DataFrame:
 
 
 def month_end_positions(taxable: DataFrame) -> DataFrame:
-    """The quantity and cost that each position holds at every month end up to the last trade.
+    """The quantity and cost that each position holds at every month end up to the last trade."""
+    return month_end_holdings(taxable, lot_ledger(taxable))
+
+
+def month_end_holdings(taxable: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The :func:`month_end_positions` of trades whose lot ``ledger`` is at hand.
 
     A piece is held from the month of its buy until the month before its sale. Adding up what is
     held, rather than subtracting sales from buys, keeps a small remainder's cost accurate.
@@ -65,8 +70,7 @@ def month_end_positions(taxable: DataFrame) -> DataFrame:
     last_month = taxable.agg(month_start(F.max("event_time"))).scalar()
     held_until = F.coalesce(F.add_months(month_start("sell_date"), -1), last_month)
     return (
-        lot_ledger(taxable)
-        .withColumns({"since": month_start("buy_date"), "until": held_until})
+        ledger.withColumns({"since": month_start("buy_date"), "until": held_until})
         .where("since <= until")
         .groupBy(*POSITION, "since", "until")
         .agg(F.sum("units").alias("units"), F.sum(valuation()["cost_basis_usd"]).alias("cost"))

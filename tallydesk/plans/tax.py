@@ -57,7 +57,8 @@ CORRECTION = record(
 _AS_FIRST_STAGED, _CORRECTED = 0, 1
 
 
-def _report_exceptions(spark: SparkSession, trades: str, output: str) -> Figures:
+def report_exceptions(spark: SparkSession, trades: str, output: str) -> Figures:
+    """Save and count the positions that are too large to match."""
     reports.TAX_EXCEPTIONS.write(oversized_positions(read_trades(spark, trades)), output)
     return {"positions_set_aside": reports.TAX_EXCEPTIONS.read(spark, output).count()}
 
@@ -74,7 +75,7 @@ def stage_tax(
     summary, exceptions, *_ = in_parallel(
         spark,
         lambda: figures(tax.tax_summary(lots)),
-        lambda: _report_exceptions(spark, trades, output),
+        lambda: report_exceptions(spark, trades, output),
         lambda: reports.LOT_DETAIL.write(lots, output),
         lambda: reports.TAX_STAGING.write(tax.staging_totals(lots), output),
     )
@@ -92,7 +93,7 @@ def stage_tax_years(
     lots = tax.taxed_lots(taxable_trades(read_trades(spark, trades)), rules)
     reports.YEARLY_TAX_STAGING.write(tax.yearly_staging_totals(lots), output)
     years = sorted(map(int, reports.YEARLY_TAX_STAGING.splits(spark, output)))
-    return {"years": years, **_report_exceptions(spark, trades, output)}
+    return {"years": years, **report_exceptions(spark, trades, output)}
 
 
 class TaxBooks:
@@ -123,7 +124,7 @@ def close_tax_years(
     for year in years:
         with scratch_scope(spark):
             _close_year(spark, books, due.where(F.col("year") == year).drop("year"), year)
-    return {"years_closed": years, **_report_exceptions(spark, trades, output)}
+    return {"years_closed": years, **report_exceptions(spark, trades, output)}
 
 
 def _close_year(spark: SparkSession, books: TaxBooks, traded: DataFrame, year: int) -> None:
@@ -154,7 +155,7 @@ def stage_on_time_trades(
     on_time = taxable_trades(read_trades(spark, trades)).where(~missed_its_month())
     totals = tax.staging_totals(tax.taxed_lots(on_time, rules))
     staged = correctable_staging(spark, output).upsert(totals, _AS_FIRST_STAGED)
-    return {"rows_staged": staged.count(), **_report_exceptions(spark, trades, output)}
+    return {"rows_staged": staged.count(), **report_exceptions(spark, trades, output)}
 
 
 @batch_job
@@ -193,4 +194,4 @@ def correct_late_trades(
         lambda: staging.upsert(after, _CORRECTED, replacing=before),
         lambda: write_dataset(changes.to(CORRECTION), f"{output}/{CORRECTIONS}"),
     )
-    return {"positions_corrected": corrected, **_report_exceptions(spark, trades, output)}
+    return {"positions_corrected": corrected, **report_exceptions(spark, trades, output)}

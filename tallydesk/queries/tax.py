@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallydesk.operators import basis_chain, lots, positions, tax
 from tallydesk.plans import tax as jobs
+from tallydesk.plans.statements import issue_statements
 from tallydesk.schemas import REALIZED_LOTS
 from tallydesk.sources import reports
 from tallydesk.sources.scratch import new_folder
@@ -103,3 +104,10 @@ def client_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
 def month_end_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every client's holdings and their cost at each month end."""
     return positions.month_end_positions(_taxable(spark, data_dir))
+
+
+def client_statement_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly statements, at market value, that the statement job saves."""
+    output = new_folder(spark, "statements")
+    issue_statements(spark, table_path(data_dir, "booked_trades"), output)
+    return reports.STATEMENTS.read(spark, output)

@@ -234,3 +234,40 @@ SELECT strftime(start, '%Y-%m') AS trade_month, client_id, symbol,
 FROM months JOIN pieces
   ON buy_date < start + INTERVAL 1 MONTH AND sell_date >= start + INTERVAL 1 MONTH
 GROUP BY ALL"""
+
+CLIENT_STATEMENTS = f"""
+WITH {BOOKED_LOT_STEPS},
+holdings AS ({MONTH_END_POSITIONS}),
+marks AS (
+    SELECT symbol, event_time::DATE AS mark_date, sum(quantity * price_usd) / sum(quantity) AS mark
+    FROM trades GROUP BY ALL
+),
+worth AS (
+    SELECT client_id, trade_month, sum(open_quantity * mark) AS closing,
+           sum(open_quantity * mark - open_cost_basis_usd) AS unrealized
+    FROM holdings ASOF JOIN marks
+      ON holdings.symbol = marks.symbol AND last_day((trade_month || '-01')::DATE) >= mark_date
+    GROUP BY ALL
+),
+carried AS (
+    SELECT client_id, closing AS opening,
+           strftime((worth.trade_month || '-01')::DATE + INTERVAL 1 MONTH, '%Y-%m') AS trade_month
+    FROM worth
+),
+purchases AS (
+    SELECT client_id, strftime(event_time, '%Y-%m') AS trade_month,
+           sum(quantity * price_usd) FILTER (is_buy) AS paid
+    FROM taxable GROUP BY ALL
+),
+sales AS (
+    SELECT client_id, strftime(sell_date, '%Y-%m') AS trade_month, sum(proceeds_usd) AS earned,
+           sum(gain_loss_usd) AS realized
+    FROM lots GROUP BY ALL
+)
+SELECT client_id, trade_month, coalesce(opening, 0) AS opening_value_usd,
+       coalesce(paid, 0) AS bought_usd, coalesce(earned, 0) AS sold_usd,
+       coalesce(closing, 0) AS closing_value_usd, coalesce(realized, 0) AS realized_gain_usd,
+       coalesce(unrealized, 0) AS unrealized_gain_usd,
+       closing_value_usd - opening_value_usd + sold_usd - bought_usd AS profit_usd
+FROM purchases FULL JOIN worth USING (client_id, trade_month)
+LEFT JOIN sales USING (client_id, trade_month) LEFT JOIN carried USING (client_id, trade_month)"""
