@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallydesk.operators import case_reports, cases
 from tallydesk.plans import cases as jobs
+from tallydesk.plans.referrals import refer_cases
 from tallydesk.plans.surveillance import raise_alerts
 from tallydesk.queries.models import HOLDOUT_START
 from tallydesk.sources import reports
@@ -85,3 +86,10 @@ def escalation_model(spark: SparkSession, data_dir: str) -> DataFrame:
     output = new_folder(spark, "cases")
     jobs.model_escalation(spark, table_path(data_dir, "case_events"), output)
     return read_dataset(spark, f"{output}/{jobs.ESCALATION_SCORES}", jobs.ESCALATION_CHANCES)
+
+
+def compliance_referral_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved referral of every escalated case, with the figures of its evidence."""
+    output, trades = new_folder(spark, "referrals"), table_path(data_dir, "booked_trades")
+    refer_cases(spark, table_path(data_dir, "case_events"), trades, output)
+    return reports.REFERRALS.read(spark, output)

@@ -141,3 +141,36 @@ SELECT *, escalated / case_count AS confirmed_rate,
        sum(escalated) OVER (ORDER BY score_decile) / nullif(sum(escalated) OVER (), 0)
            AS cumulative_recall
 FROM deciles"""
+
+REFERRALS = f"""
+WITH {CASE_STEPS},
+ledger AS (
+    SELECT *, quantity * price_usd AS notional_usd
+    FROM booked_trades WHERE source_feed = 'blockchain_ledger'
+),
+referred AS (FROM cases LEFT JOIN ledger USING (event_id) WHERE final_state = 'ESCALATED'),
+evidence AS (
+    SELECT case_id, notional_usd, settlement_ref FROM referred WHERE event_time IS NOT NULL
+    UNION ALL
+    SELECT case_id, e.notional_usd, e.settlement_ref
+    FROM referred r JOIN ledger e USING (counterparty)
+    WHERE e.event_time > r.event_time - INTERVAL 168 HOUR
+      AND (e.event_time < r.event_time OR e.event_time = r.event_time AND e.event_id < r.event_id)
+),
+weeks AS (
+    SELECT case_id, count(*) AS evidence_trades, sum(notional_usd) AS evidence_gross_usd
+    FROM evidence GROUP BY ALL
+),
+links AS (
+    SELECT case_id, count(DISTINCT client_id) AS clients
+    FROM evidence JOIN booked_trades USING (settlement_ref)
+    WHERE source_feed = 'broker_statement' GROUP BY ALL
+)
+SELECT case_id, event_id, reviewer, updated_at AS escalated_at, event_time, symbol, counterparty,
+       notional_usd, evidence_trades, evidence_gross_usd,
+       IF(event_time IS NULL, NULL, coalesce(clients, 0)) AS linked_clients,
+       CASE WHEN counterparty IS NOT NULL
+            THEN rank() OVER (PARTITION BY counterparty ORDER BY updated_at) - 1
+            WHEN event_time IS NOT NULL THEN 0
+       END AS earlier_escalations
+FROM referred LEFT JOIN weeks USING (case_id) LEFT JOIN links USING (case_id)"""
