@@ -39,9 +39,9 @@ def broker_event_id(file_id: Column | str, line_no: Column | str) -> Column:
 
 
 def broker_position(event_id: Column | str) -> tuple[Column, Column]:
-    """The file id and line number behind a :func:`broker_event_id`."""
+    """The file id and line number behind a :func:`broker_event_id`; null for any other id."""
     file_id, line_no = (F.regexp_extract(event_id, r"^BRK(\d+)-(\d+)$", group) for group in (1, 2))
-    return file_id.cast("long"), line_no.cast("long")
+    return file_id.try_cast("long"), line_no.try_cast("long")
 
 
 def case_id(number: Column | str) -> Column:

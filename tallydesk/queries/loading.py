@@ -1,17 +1,26 @@
 """Queries on cleaning the staged trades and loading the transactions table."""
 
-from datetime import date
+from datetime import date, datetime, timedelta
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallydesk.functions.numbers import is_finite
 from tallydesk.operators import quality
-from tallydesk.plans import load
+from tallydesk.plans import delivery, load
 from tallydesk.schemas import TRANSACTIONS
+from tallydesk.session import in_parallel
+from tallydesk.sources import storage
+from tallydesk.sources.broker_text import write_broker_text
+from tallydesk.sources.ledger_csv import write_ledger_csv
 from tallydesk.sources.scratch import materialize, new_folder
 from tallydesk.sources.tables import read_table, table_path
 
+# The raw tables have no delivery times. A replay of them starts at this one.
+_FIRST_DELIVERY = datetime(2026, 4, 1)
+
 
 def unused_table_name() -> str:
     """A catalog name of its own for a trial run's transactions table."""
@@ -119,3 +128,37 @@ def month_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
         "gross_after_usd",
         F.col("trade_month").isin(rewritten).alias("rewritten"),
     )
+
+
+def _export_deliveries(spark: SparkSession, data_dir: str) -> list[tuple[str, str]]:
+    """Write the raw tables as three days' ledger and broker folders, whose file names recur.
+
+    Broker files take turns. The ledger sends 2024, then the rest, then every raised price.
+    """
+    events = read_table(spark, data_dir, "ledger_events")
+    lines = read_table(spark, data_dir, "broker_lines")
+    price = F.when(is_finite(F.col("price_usd")), F.col("price_usd"))
+    prices = events.groupBy("event_id").agg(F.min(price).alias("low"), F.max(price).alias("high"))
+    is_early = F.col("event_time").startswith("2024")
+    sent_on = F.when(price > F.col("low"), 2).when(is_early, 0).otherwise(1)
+    events = events.join(materialize(prices.where("low < high")), "event_id", "left")
+    events = materialize(events.withColumn("day", sent_on))
+
+    def export(day: int) -> tuple[str, str]:
+        folder = new_folder(spark, "delivery")
+        ledger, broker = f"{folder}/ledger", f"{folder}/broker"
+        write_ledger_csv(events.where(F.col("day") == day), ledger)
+        write_broker_text(lines.where(F.pmod("file_id", F.lit(3)) == day), broker)
+        storage.name_in_turn(spark, f"{ledger}/part-*", f"{ledger}/events", ".csv")
+        storage.name_in_turn(spark, f"{broker}/*/part-*", f"{broker}/confirmations", ".txt")
+        return ledger, broker
+
+    return in_parallel(spark, *(partial(export, day) for day in range(3)))
+
+
+def daily_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The load log after three daily deliveries of the raw feeds and a reload of the first."""
+    output, folders = new_folder(spark, "daily"), _export_deliveries(spark, data_dir)
+    for day in (0, 1, 2, 0):
+        delivery.load_delivery(spark, *folders[day], _FIRST_DELIVERY + timedelta(days=day), output)
+    return delivery.load_log(spark, output).read().drop("received_at")

@@ -123,3 +123,76 @@ SELECT trade_month,
        trade_month IN (SELECT trade_month FROM changed) AS rewritten
 FROM (SELECT *, false AS is_new FROM old UNION ALL SELECT *, true FROM new)
 GROUP BY trade_month"""
+
+
+_DELIVERY_STEPS = """
+sent_events AS (
+    SELECT *,
+           min(price_usd) FILTER (isfinite(price_usd)) OVER (PARTITION BY event_id) AS lowest,
+           CASE WHEN isfinite(price_usd) AND price_usd > lowest THEN 3
+                WHEN event_time LIKE '2024%' THEN 1
+                ELSE 2
+           END AS delivery
+    FROM ledger_events
+),
+sent_lines AS (SELECT *, 1 + file_id % 3 AS delivery FROM broker_lines)"""
+
+
+def _records_of_run(run: int, delivery: int) -> str:
+    """Every record of a delivery. One that was not loaded has its ``outcome``."""
+    return f"""(
+    WITH ledger_events AS (FROM sent_events WHERE delivery = {delivery}),
+    broker_lines AS (FROM sent_lines WHERE delivery = {delivery}), {FEED_TRADE_STEPS}
+    SELECT *, {run} AS run_no, {delivery} AS delivery FROM (
+        SELECT source_feed, event_id, IF(is_valid, NULL, 'rejected') AS outcome,
+               quantity * price_usd AS notional_usd
+        FROM ({_kept("delivered")})
+        UNION ALL
+        SELECT source_feed, event_id, 'duplicate', NULL FROM delivered
+        QUALIFY row_number() OVER (PARTITION BY source_feed, event_id) > 1
+        UNION ALL
+        SELECT 'blockchain_ledger', event_id, 'exception', NULL FROM memos WHERE reason IS NOT NULL
+        UNION ALL
+        SELECT 'broker_statement', event_id, 'exception', NULL FROM unmatched
+    ))"""
+
+
+_RUNS = " UNION ALL ".join(_records_of_run(*run) for run in enumerate((1, 2, 3, 1), start=1))
+
+LOAD_LOG = f"""
+WITH {_DELIVERY_STEPS},
+arrived AS MATERIALIZED ({_RUNS}),
+judged AS (
+    SELECT run_no, source_feed,
+           max(delivery) FILTER (outcome IS NULL) OVER (
+               PARTITION BY source_feed, event_id ORDER BY run_no
+               RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+           ) AS rival,
+           coalesce(
+               outcome, IF(rival IS NULL, 'inserted', IF(delivery > rival, 'updated', 'ignored'))
+           ) AS fate
+    FROM arrived
+),
+entries AS (
+    FROM (VALUES (1), (2), (3), (4)) AS runs(run_no),
+         (VALUES ('blockchain_ledger'), ('broker_statement')) AS feeds(source_feed)
+),
+standing AS (
+    SELECT entries.run_no, source_feed, event_id, arg_max(notional_usd, delivery) AS notional_usd
+    FROM entries JOIN arrived USING (source_feed)
+    WHERE arrived.run_no <= entries.run_no AND outcome IS NULL GROUP BY ALL
+),
+totals AS (
+    SELECT run_no, source_feed, count(*) AS n, sum(notional_usd) AS gross FROM standing GROUP BY ALL
+)
+SELECT run_no, source_feed, count(fate) AS records,
+       count(*) FILTER (fate = 'exception') AS exceptions,
+       count(*) FILTER (fate = 'duplicate') AS duplicates,
+       count(*) FILTER (fate = 'rejected') AS rejected,
+       count(*) FILTER (fate = 'inserted') AS inserted,
+       count(*) FILTER (fate = 'updated') AS updated,
+       count(*) FILTER (fate = 'ignored') AS ignored,
+       coalesce(max(n), 0) AS table_rows, coalesce(max(gross), 0) AS table_gross_usd
+FROM entries
+LEFT JOIN judged USING (run_no, source_feed) LEFT JOIN totals USING (run_no, source_feed)
+GROUP BY run_no, source_feed"""

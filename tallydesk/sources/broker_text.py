@@ -38,13 +38,15 @@ def number_lines(
     scanned: DataFrame,
     session: SparkSession | None = None,
     parse: Callable[[DataFrame], DataFrame] = lambda lines: lines,
+    file_id: Callable[[Column], Column] = _file_id,
 ) -> DataFrame:
     """The non-blank lines of a scan with their ``path``, ``file_id`` and zero-based ``line_no``.
 
     Large files are read in parallel splits. Each task counts its own lines, and only one row per
     split is shuffled to learn how many lines precede it. The counters are stored before they are
     used, because Spark may cut the same files differently in another scan. ``parse`` can add
-    costly columns before that, to have them stored along; it has to keep every line.
+    costly columns before that, to have them stored along; it has to keep every line. ``file_id``
+    turns a path into the file's number, which by default is the one in its name.
     """
     line_hash = F.when(~is_blank("line_text"), F.xxhash64("line_text"))
     counted = scanned.withColumns({"counter": F.monotonically_increasing_id(), "hash": line_hash})
@@ -52,7 +54,7 @@ def number_lines(
     splits = (
         lines.groupBy("path", "split_start")
         .agg(F.min("counter").alias("first_counter"), F.count("*").alias("lines"))
-        .withColumn("file_id", _file_id(F.col("path")))
+        .withColumn("file_id", file_id(F.col("path")))
     )
     same_id = Window.partitionBy("file_id")
     lines_before = F.sum("lines").over(same_id.orderBy("split_start")) - F.col("lines")

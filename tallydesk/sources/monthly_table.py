@@ -21,11 +21,18 @@ MONTH, SEGMENT = "trade_month", "segment"
 SEGMENT_ROWS_SETTING = "spark.tallydesk.segmentRows"
 _DEFAULT_SEGMENT_ROWS = 2**20
 
+_OUTCOMES = {
+    "inserted": "count_if(_rival_segment IS NULL)",
+    "updated": "count_if(_wins AND _rival_segment IS NOT NULL)",
+    "ignored": "count_if(NOT _wins)",
+}
+
 
 class Merge(NamedTuple):
     """A merge that is ready to apply: the folder of its ``rows``, and what they do to the table.
 
-    ``written`` and ``emptied`` are segments, each as its month and its name.
+    ``written`` and ``emptied`` are segments, each as its month and its name. ``counts_by`` has the
+    three counts for each value of a column, if the merge was asked for that.
     """
 
     merge_id: str
@@ -36,6 +43,7 @@ class Merge(NamedTuple):
     inserted: int
     updated: int
     ignored: int
+    counts_by: dict[str, dict[str, int]] | None = None
 
     @property
     def months(self) -> list[str]:
@@ -89,10 +97,13 @@ class MonthlyTable:
 
     def _read_segments(self, segments: Sequence[Sequence[str]]) -> DataFrame:
         """The rows of some segments. No other folder is even listed."""
-        if not segments:
+        return self._read_folders([self._folder(*segment) for segment in segments])
+
+    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
             return empty_table(self.spark, self._stored)
         reader = self.spark.read.schema(self._stored).option("basePath", self.path)
-        return reader.parquet(*(self._folder(*segment) for segment in segments))
+        return reader.parquet(*folders)
 
     def read(self) -> DataFrame:
         """The table's current rows; none if it was never written."""
@@ -100,6 +111,10 @@ class MonthlyTable:
             return empty_table(self.spark, self.schema)
         return read_dataset(self.spark, self.path, self.schema)
 
+    def read_months(self, months: Sequence[str]) -> DataFrame:
+        """The rows of some months that the table has, or had. No other folder is even listed."""
+        return self._read_folders([f"{self.path}/{MONTH}={month}" for month in months])
+
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table."""
         self._register()
@@ -141,10 +156,13 @@ class MonthlyTable:
         saved = storage.read_json(self.spark, f"{self._log}/{merge_id}.done")
         return saved and Merge(**saved)
 
-    def merge(self, merge_id: str, candidates: DataFrame, precedence: Column) -> Merge:
+    def merge(
+        self, merge_id: str, candidates: DataFrame, precedence: Column, count_by: str | None = None
+    ) -> Merge:
         """Upsert ``candidates``, one per key, unless a merge of that name was applied before.
 
-        A candidate replaces a stored row only if its ``precedence`` is strictly smaller.
+        A candidate replaces a stored row only if its ``precedence`` is strictly smaller. The
+        outcomes are also counted per value of ``count_by``, a text column with few values.
         """
         number = self._finish_interrupted() + 1
         if done := self.completed(merge_id):
@@ -152,11 +170,11 @@ class MonthlyTable:
         candidates = materialize(candidates.to(self.schema))
         judged = materialize(self._judged(candidates, precedence, number))
         losing, *counts = judged.selectExpr(
-            "collect_set(IF(_wins, _rival_segment, NULL))",
-            "count_if(_rival_segment IS NULL)",
-            "count_if(_wins AND _rival_segment IS NOT NULL)",
-            "count_if(NOT _wins)",
+            "collect_set(IF(_wins, _rival_segment, NULL))", *_OUTCOMES.values()
         ).first()
+        if count_by:
+            groups = judged.groupBy(count_by).agg(*map(F.expr, _OUTCOMES.values())).collect()
+            counts.append({value: dict(zip(_OUTCOMES, found)) for value, *found in groups})
         winners = judged.where("_wins")
         kept = self._keyed(self._read_segments(losing)).join(winners, "_key", "left_anti")
         name = f"rows-{uuid4().hex}"
