@@ -17,6 +17,19 @@ KPIS = (
     "workflow.escalated",
 )
 
+# The figures of the metrics document that are shown beside the charts, in their order.
+KPI_SERIES = (
+    "etl.rows_ingested",
+    "etl.pass_rate",
+    "fpna.total_gross_volume_usd",
+    "tax.total_tax_liability_usd",
+    "workflow.escalated",
+    "workflow.cleared",
+    "workflow.still_open",
+    "workflow.sla_breaches",
+    "workflow.avg_cycle_time_hours",
+)
+
 
 def _points(
     rows: DataFrame, series: str, label: str, amount: str, places: int = 0, by: Column | None = None
@@ -55,3 +68,17 @@ def chart_series(
 def kpis(metrics: DataFrame) -> DataFrame:
     """The headline figures of a metrics document as one flat row."""
     return metrics.select(*KPIS)
+
+
+def kpi_series(metrics: DataFrame) -> DataFrame:
+    """The load, money and case figures of a metrics document as the chart series ``kpi``."""
+    points = [
+        F.struct(
+            F.lit("kpi").alias("series"),
+            F.lit(figure.partition(".")[2]).alias("label"),
+            F.col(figure).cast("double").alias("amount"),
+            F.lit(position).alias("sort_order"),
+        )
+        for position, figure in enumerate(KPI_SERIES, start=1)
+    ]
+    return metrics.select(F.inline(F.array(*points)))

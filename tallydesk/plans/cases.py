@@ -14,6 +14,7 @@ from tallydesk.operators.cases import ESCALATED, STANDARD_SERVICE_LEVELS, Servic
 from tallydesk.operators.logistic import fit_maximum_likelihood
 from tallydesk.operators.ordered import with_rank
 from tallydesk.operators.rows import figures
+from tallydesk.plans.dashboard import SERIES
 from tallydesk.plans.job import Figures, batch_job
 from tallydesk.schemas import CASE_EVENTS, DOUBLE, INT, REVIEWERS, SCREENED_EVENTS, TEXT, record
 from tallydesk.session import in_parallel
@@ -120,9 +121,12 @@ def log_cases(
 
     Writes the ``case_log`` and the ``case_funnel``. The log alone could not give the funnel,
     because it does not show how far a reopened case had come. If a close has left its
-    ``metrics.json`` in the same folder, the outcomes become its workflow section.
+    ``metrics.json`` in the same folder, the outcomes become its workflow section. Chart series
+    that were made from the earlier log are withdrawn.
     """
     rolled_up = materialize(cases.roll_up(read_input(spark, events, CASE_EVENTS)))
+    for outdated in (SERIES, reports.CASE_LOG.name, reports.CASE_FUNNEL.name):
+        reports.withdraw(spark, f"{output}/{outdated}")
     log = cases.case_log(rolled_up, levels)
     summary, *_ = in_parallel(
         spark,

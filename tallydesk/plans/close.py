@@ -85,8 +85,8 @@ def close_desk(
     """Run the close from the raw feeds to the finance, tax, alert and case reports.
 
     Writes the output of every job it runs and, once all stages are complete, ``metrics.json``.
-    The case log is made from ``events``, the case system's history. Without one it shows the cases
-    just opened, all still open.
+    The case log is made from ``events``, the case system's history, and the dashboard's series
+    follow. Without a history the log shows the cases just opened, all still open.
 
     A plain rerun replaces everything. With ``resume`` it continues the folder's last run, however
     that stopped, and skips its complete stages. ``stages`` limits what is run now.
@@ -140,5 +140,22 @@ def close_desk(
     done = {stage: saved for stage in STAGES if (saved := progress.figures(stage)) is not None}
     # Resuming a finished close must not undo the case outcomes that were logged since.
     if len(done) == len(STAGES) and not storage.read_json(spark, f"{output}/{METRICS_FILE}"):
+        if events:
+            dashboard.build_chart_series(spark, output)
         write_metrics(spark, {section: done[section] for section in METRICS.names}, output)
     return done
+
+
+@batch_job
+def refresh_cases(
+    spark: SparkSession, events: str, output: str, levels: ServiceLevels = STANDARD_SERVICE_LEVELS
+) -> Figures:
+    """Bring a finished close up to date with a later case history.
+
+    Replaces the case log, the funnel, the chart series and the workflow section of the metrics
+    document. The figures are those of a close that had this history from the start.
+    """
+    if not storage.read_json(spark, f"{output}/{METRICS_FILE}"):
+        raise reports.ReportError(f"There is no finished close in {output}.")
+    workflow = cases.log_cases(spark, events, output, levels)
+    return {**workflow, **dashboard.build_chart_series(spark, output)}

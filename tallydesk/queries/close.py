@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallydesk.operators.alerts import flag_top_share
-from tallydesk.operators.dashboard import kpis
+from tallydesk.operators.dashboard import kpi_series, kpis
 from tallydesk.operators.rows import figures
 from tallydesk.plans import dashboard
 from tallydesk.plans.cases import log_cases, workflow_figures
@@ -25,8 +25,8 @@ from tallydesk.sources.scratch import new_folder
 from tallydesk.sources.tables import read_table, table_path
 
 
-def desk_close_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The metrics that a full close from the raw feeds saves, as one flat row."""
+def _closed(spark: SparkSession, data_dir: str, events: str | None = None) -> str:
+    """Run a full close from the raw feeds and return its folder."""
     output = new_folder(spark, "close")
     close_desk(
         spark,
@@ -34,14 +34,27 @@ def desk_close_job(spark: SparkSession, data_dir: str) -> DataFrame:
         output,
         asset_classes=table_path(data_dir, "asset_classes"),
         roster=table_path(data_dir, "reviewers"),
+        events=events,
         table_name=unused_table_name(),
     )
-    flat = read_metrics(spark, output).select(
+    return output
+
+
+def desk_close_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The metrics that a full close from the raw feeds saves, as one flat row."""
+    flat = read_metrics(spark, _closed(spark, data_dir)).select(
         "etl.*", "fpna.*", "tax.*", "aml.*", "workflow.total_cases_opened"
     )
     return flat.drop("true_positives")
 
 
+def close_to_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chart series and key figures that a close saves when it is given the case history."""
+    output = _closed(spark, data_dir, table_path(data_dir, "case_events"))
+    charts = dashboard.read_chart_series(spark, output)
+    return charts.unionByName(kpi_series(read_metrics(spark, output)))
+
+
 def desk_close_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging report of a close that was stopped after the load and then resumed."""
     ledger, broker = export_feeds(spark, data_dir)

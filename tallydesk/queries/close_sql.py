@@ -25,8 +25,7 @@ POSITIONAL JOIN ({TAX_FIGURES})"""
 STAGING_FROM_FEEDS = f"""
 WITH {FEED_TRADE_STEPS}, {LOT_STEPS} SELECT {STAGING_COLUMNS} FROM taxed GROUP BY ALL"""
 
-CHART_SERIES = f"""
-WITH {BOOKED_VARIANCE_STEPS}, {LOT_STEPS}, {CASE_STEPS},
+_CHARTS = f"""{LOT_STEPS}, {CASE_STEPS},
 points(series, label, figure, position) AS (
     SELECT 'gross', trade_month, sum(gross_volume_usd), 0 FROM variance GROUP BY trade_month
     UNION ALL
@@ -46,6 +45,27 @@ SELECT series, label, round_even(figure, IF(series = 'variance', 1, 0)) AS amoun
        (row_number() OVER (PARTITION BY series ORDER BY position, label))::INT AS sort_order
 FROM points"""
 
+CHART_SERIES = f"WITH {BOOKED_VARIANCE_STEPS}, {_CHARTS}"
+
+_KPI_LABELS = [
+    "rows_ingested",
+    "pass_rate",
+    "total_gross_volume_usd",
+    "total_tax_liability_usd",
+    "escalated",
+    "cleared",
+    "still_open",
+    "sla_breaches",
+    "avg_cycle_time_hours",
+]
+
+DASHBOARD_FROM_FEEDS = f"""
+(WITH {FEED_TRADE_STEPS}, {VARIANCE_STEPS}, {_CHARTS})
+UNION ALL
+SELECT 'kpi', unnest({_KPI_LABELS}), unnest([{", ".join(_KPI_LABELS)}]::DOUBLE[]),
+       unnest(generate_series(1, {len(_KPI_LABELS)}))::INT
+FROM ({FIGURES_WITHOUT_THE_MODEL}) POSITIONAL JOIN ({WORKFLOW_SUMMARY})"""
+
 KPIS = f"""
 SELECT rows_ingested, pass_rate,
        (SELECT total_gross_volume_usd FROM ({FINANCE_SUMMARY})) AS total_gross_volume_usd,
