@@ -11,7 +11,19 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from tallydesk.plans import cases, close, dashboard, extract, finance, load, surveillance, tax
+from tallydesk.plans import (
+    cases,
+    close,
+    dashboard,
+    delivery,
+    extract,
+    finance,
+    load,
+    referrals,
+    statements,
+    surveillance,
+    tax,
+)
 from tallydesk.session import session_builder
 from tallydesk.sources.reports import ReportError
 from tallydesk.streaming.cases import CaseSla
@@ -22,6 +34,8 @@ from tallydesk.streaming.surveillance import AlertScoring, RollingActivity
 
 BATCH_JOBS = {
     "close": close.close_desk,
+    "refresh-cases": close.refresh_cases,
+    "load-delivery": delivery.load_delivery,
     "extract": extract.extract_feeds,
     "replay-exceptions": extract.replay_exceptions,
     "load": load.clean_and_load,
@@ -33,6 +47,7 @@ BATCH_JOBS = {
     "stage-tax-years": tax.stage_tax_years,
     "close-tax-years": tax.close_tax_years,
     "correct-late-trades": tax.correct_late_trades,
+    "statements": statements.issue_statements,
     "detect": surveillance.detect_anomalies,
     "raise-alerts": surveillance.raise_alerts,
     "fit-forest": surveillance.fit_forest,
@@ -45,6 +60,7 @@ BATCH_JOBS = {
     "open-cases": cases.open_cases,
     "open-new-cases": cases.open_new_cases,
     "log-cases": cases.log_cases,
+    "refer-cases": referrals.refer_cases,
     "model-escalation": cases.model_escalation,
     "dashboard": dashboard.build_chart_series,
     "kpis": dashboard.report_kpis,

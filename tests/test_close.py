@@ -6,6 +6,7 @@ import pytest
 
 from tallydesk import cli
 from tallydesk.plans import close, extract, load
+from tallydesk.plans.dashboard import read_chart_series
 from tallydesk.queries import close_sql
 from tallydesk.queries.close import desk_close_job
 from tallydesk.queries.feeds import export_feeds
@@ -106,10 +107,18 @@ def test_a_close_on_the_command_line_leads_to_a_dashboard(spark, tables, tmp_pat
     assert run(*closing, "--resume") == closed
     assert run("kpis", "--folder", folder)["escalated"] == logged["escalated"] > 0
 
+    assert not list((tmp_path / "chart_series").glob("part-*"))
+    run("refresh-cases", *history, "--output", folder)
+    refreshed = read_chart_series(spark, folder).toArrow()
+    sections = {name: closed[name] for name in METRICS.names} | {"workflow": logged}
+    assert json.loads((tmp_path / "metrics.json").read_text()) == sections
+
     run(*closing, *history, "--stages", "extract")
+    assert cli.main(["refresh-cases", *history, "--output", folder]) == 1
     assert cli.main(["dashboard", "--folder", folder]) == 1
     assert not list((tmp_path / "chart_series").glob("part-*"))
     assert run(*closing, *history, "--resume")["workflow"] == logged
+    assert_same_table(read_chart_series(spark, folder), refreshed)
     assert run("dashboard", "--folder", folder)["points"] > 5
 
 

@@ -48,6 +48,7 @@ STATED_IN_SQL = {
     loading.feed_health_daily: loading_sql.FEED_HEALTH,
     loading.incremental_merge_load: loading_sql.MERGED_TRANSACTIONS,
     loading.month_backfill: loading_sql.BACKFILLED_MONTHS,
+    loading.daily_load_job: loading_sql.LOAD_LOG,
     finance.finance_flash_job: finance_sql.VARIANCE_REPORT,
     finance.missed_plan_from_feeds: finance_sql.MISSED_PLAN,
     finance.daily_flash: finance_sql.DAILY_FLASH,
@@ -56,6 +57,7 @@ STATED_IN_SQL = {
     finance.variance_drivers: finance_sql.VARIANCE_BY_SYMBOL,
     finance.flash_restatement: finance_sql.RESTATEMENT,
     finance.volume_forecast: finance_sql.VOLUME_FORECAST,
+    finance.network_fee_report: finance_sql.NETWORK_FEES,
     tax.tax_staging_job: tax_sql.STAGING_TOTALS,
     tax.fifo_lots: tax_sql.REALIZED_LOTS,
     tax.wash_sale_lots: tax_sql.TAXED_LOTS,
@@ -69,6 +71,7 @@ STATED_IN_SQL = {
     tax.late_trade_corrections: tax_sql.LATE_TRADE_CORRECTIONS,
     tax.client_profitability: tax_sql.CLIENT_PROFITABILITY,
     tax.month_end_positions: tax_sql.MONTH_END_POSITIONS,
+    tax.client_statement_job: tax_sql.CLIENT_STATEMENTS,
     surveillance.labelled_ledger: surveillance_sql.LABELLED_LEDGER,
     surveillance.symbol_zscores: surveillance_sql.SYMBOL_Z_SCORES,
     surveillance.rolling_activity: surveillance_sql.ROLLING_ACTIVITY,
@@ -92,8 +95,10 @@ STATED_IN_SQL = {
     cases.case_transition_audit: cases_sql.ILLEGAL_STEPS,
     cases.case_backlog_daily: cases_sql.DAILY_BACKLOG,
     cases.feedback_validation: cases_sql.FEEDBACK_BY_DECILE,
+    cases.compliance_referral_job: cases_sql.REFERRALS,
     close.desk_close_restart: close_sql.STAGING_FROM_FEEDS,
     close.dashboard_data_job: close_sql.CHART_SERIES,
+    close.close_to_dashboard_job: close_sql.DASHBOARD_FROM_FEEDS,
     close.kpi_row: close_sql.KPIS,
     streams.stream_ledger_ingest: streams_sql.LEDGER_TRANSACTIONS,
     streams.stream_broker_ingest: streams_sql.BROKER_TRADES,
