@@ -41,7 +41,7 @@ def _broker_records(table: MonthlyTable, broker: str, received_at: datetime) ->
     scanned = scan_broker_text(table.spark.read, broker)
     lines = number_lines(scanned, parse=extraction.parse_lines, file_id=F.xxhash64)
     register = FileRegister(table.spark, f"{table.path}/{FILE_LIST}")
-    numbers = register.enter(broker_files(lines), broker, received_at, table.read())
+    numbers = register.enter(broker_files(lines), broker, received_at, table.read)
     return extraction.confirmations_as_trades(lines.drop("file_id").join(numbers, "path"))
 
 

@@ -130,6 +130,22 @@ def month_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _export(events: DataFrame, lines: DataFrame) -> tuple[str, str]:
+    """Write one delivery's ledger and broker folder, with the files of each numbered from 0."""
+    spark = events.sparkSession
+    folder = new_folder(spark, "delivery")
+    ledger, broker = f"{folder}/ledger", f"{folder}/broker"
+    write_ledger_csv(events, ledger)
+    write_broker_text(lines, broker)
+    names = {"ledger/part-*": "ledger/events_{}.csv", "broker/*/part-*": "broker/trades_{}.txt"}
+    for written, name in names.items():
+        file_system, pattern = storage.locate(spark, f"{folder}/{written}")
+        for number, status in enumerate(file_system.globStatus(pattern)):
+            _, target = storage.locate(spark, f"{folder}/{name.format(number)}")
+            file_system.rename(status.getPath(), target)
+    return ledger, broker
+
+
 def _export_deliveries(spark: SparkSession, data_dir: str) -> list[tuple[str, str]]:
     """Write the raw tables as three days' ledger and broker folders, whose file names recur.
 
@@ -143,17 +159,9 @@ def _export_deliveries(spark: SparkSession, data_dir: str) -> list[tuple[str, st
     sent_on = F.when(price > F.col("low"), 2).when(is_early, 0).otherwise(1)
     events = events.join(materialize(prices.where("low < high")), "event_id", "left")
     events = materialize(events.withColumn("day", sent_on))
-
-    def export(day: int) -> tuple[str, str]:
-        folder = new_folder(spark, "delivery")
-        ledger, broker = f"{folder}/ledger", f"{folder}/broker"
-        write_ledger_csv(events.where(F.col("day") == day), ledger)
-        write_broker_text(lines.where(F.pmod("file_id", F.lit(3)) == day), broker)
-        storage.name_in_turn(spark, f"{ledger}/part-*", f"{ledger}/events", ".csv")
-        storage.name_in_turn(spark, f"{broker}/*/part-*", f"{broker}/confirmations", ".txt")
-        return ledger, broker
-
-    return in_parallel(spark, *(partial(export, day) for day in range(3)))
+    lines = lines.withColumn("day", F.pmod("file_id", F.lit(3)))
+    days = [F.col("day") == day for day in range(3)]
+    return in_parallel(spark, *(partial(_export, events.where(d), lines.where(d)) for d in days))
 
 
 def daily_load_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The register that gives every delivered broker file the number behind its trade ids."""
 
 import re
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -37,11 +38,11 @@ class FileRegister:
         return read_dataset(self.spark, self.path, DELIVERED_FILES)
 
     def enter(
-        self, files: DataFrame, folder: str, received_at: datetime, booked: DataFrame
+        self, files: DataFrame, folder: str, received_at: datetime, booked: Callable[[], DataFrame]
     ) -> DataFrame:
         """The ``path`` and ``file_id`` of the ``files`` that were delivered in ``folder``.
 
-        New files are numbered above all others, and above the ids of the ``booked`` trades. They
+        New files are numbered above all others, and above the trades that ``booked`` reads. They
         are on record before this returns, so a load that dies later gives them the same ids again.
         """
         stamp = instant(received_at).alias("received_at")
@@ -61,11 +62,11 @@ class FileRegister:
         first = F.least(F.lit(depth + 1), F.size(parts))
         return F.array_join(F.slice(parts, first, F.size(parts)), "/").alias("name")
 
-    def _highest_number(self, booked: DataFrame) -> int:
+    def _highest_number(self, booked: Callable[[], DataFrame]) -> int:
         """The greatest number in use. Only the first delivery has to search an adopted history."""
         highest, delivered = self.read().agg(F.max("file_id"), F.count("received_at")).first()
         if delivered:
             return highest
         file_id, _ = broker_position("event_id")
-        (adopted,) = booked.where(from_broker()).agg(F.max(file_id)).first()
+        (adopted,) = booked().where(from_broker()).agg(F.max(file_id)).first()
         return max(highest or 0, adopted or 0)

@@ -46,15 +46,6 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
 
 
-def name_in_turn(spark: SparkSession, pattern: str, stem: str, suffix: str) -> None:
-    """Give the just written files that match ``pattern`` the paths ``stem_0``, ``stem_1``, ..."""
-    file_system, hadoop_pattern = locate(spark, pattern)
-    path_type = spark._jvm.org.apache.hadoop.fs.Path
-    for number, status in enumerate(file_system.globStatus(hadoop_pattern)):
-        if not file_system.rename(status.getPath(), path_type(f"{stem}_{number}{suffix}")):
-            raise OSError(f"Cannot rename {status.getPath().toString()}.")
-
-
 def read_first_line(spark: SparkSession, path: str) -> str:
     """The first line of a UTF-8 text file."""
     file_system, hadoop_path = locate(spark, path)
