@@ -101,7 +101,7 @@ def load_delivery(
     that was cut off. A time without a zone is taken as UTC.
     """
     if received_at is None:
-        raise ValueError("A delivery needs a delivery time, which decides between versions of a trade.")
+        raise ValueError("A delivery needs a delivery time, to decide between a trade's versions.")
     if received_at.tzinfo:
         received_at = received_at.astimezone(UTC).replace(tzinfo=None)
     table, log = transactions(spark, output, table_name), load_log(spark, output)
