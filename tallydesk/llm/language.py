@@ -29,8 +29,11 @@ _LONGEST_TRAINING_PASSAGE = 32
 _CALIBRATION_PASSAGES = 2_000
 _LONGEST_CALIBRATION_PASSAGE = 256
 _ONE_IN_CALIBRATION = 5
-# The shares of mislabelled passages that calibration considers.
-_NOISE = np.geomspace(1e-4, 0.3, 12)
+# The share of a language's passages that calibration may take to be quotations.
+_LEAST_QUOTED, _FIRST_QUOTED, _MOST_QUOTED = 1e-4, 0.05, 0.5
+_QUOTATION_PASSES = 20
+# The share of random labels that the descent allows for. Allowing too many costs almost nothing.
+_TRAINING_NOISE = 0.35
 
 
 @dataclass(frozen=True)
@@ -183,7 +186,9 @@ def _descend(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Minimise the cross-entropy over random passages, at a rate that falls to zero.
 
-    Embeddings start at zero, so a subword that was never seen speaks for no language.
+    Embeddings start at zero, so a subword that was never seen speaks for no language. A passage
+    may quote another language than its text's, so it counts by the chance that its label is right.
+    Otherwise the model would learn to doubt every text in a much-quoted language.
     """
     width, letters = settings.dimensions, subwords.letters
     embeddings = np.zeros((subwords.void + 1, width), dtype=np.float32)
@@ -202,8 +207,11 @@ def _descend(
 
         hidden = averaging @ embeddings.take(buckets, axis=0).sum(axis=0)
         error = _softmax(hidden @ output)
-        error[np.arange(len(texts)), classes[texts]] -= 1
-        error *= settings.learning_rate * (1 - step / settings.steps)
+        labelled = np.arange(len(texts)), classes[texts]
+        as_own = (1 - _TRAINING_NOISE) * error[labelled]
+        trust = as_own / (as_own + _TRAINING_NOISE / output.shape[1])
+        error[labelled] -= 1
+        error *= trust[:, None] * settings.learning_rate * (1 - step / settings.steps)
         change = (averaging.T @ (error @ output.T)).ravel()
         output -= hidden.T @ error / len(texts) ** 2
         for line in buckets:
@@ -212,6 +220,23 @@ def _descend(
     return embeddings, output
 
 
+def _label_likelihood(chances: np.ndarray, labels: np.ndarray) -> float:
+    """The log-likelihood of some passages' ``labels``, if a quotation may carry any label.
+
+    Some languages are quoted far more than others, so the share of quotations is fitted for each
+    language, by expectation-maximisation.
+    """
+    languages, right = chances.shape[1], chances[np.arange(len(labels)), labels]
+    quoted = np.full(languages, _FIRST_QUOTED)
+    for _ in range(_QUOTATION_PASSES):
+        as_own = right * (1 - quoted[labels])
+        either_way = as_own + chances @ quoted / languages
+        quotations = (1 / either_way) @ chances * quoted / languages
+        passages = quotations + np.bincount(labels, as_own / either_way, languages)
+        quoted = np.clip(quotations / np.maximum(passages, 1), _LEAST_QUOTED, _MOST_QUOTED)
+    return float(np.log(either_way).sum())
+
+
 def _calibrated(
     model: LanguageModel, texts: pa.Array, classes: np.ndarray, random: np.random.Generator
 ) -> LanguageModel:
@@ -231,11 +256,8 @@ def _calibrated(
     def chances(scaling: tuple[float, float]) -> np.ndarray:
         return _softmax(logits * (scaling[0] * counts ** scaling[1])[:, None])
 
-    def likelihood(scaling: tuple[float, float]) -> float:
-        right = chances(scaling)[np.arange(len(truth)), truth]
-        return max(np.log((1 - share) * right + share / logits.shape[1]).sum() for share in _NOISE)
-
-    best = max(product(np.geomspace(1 / 16, 4, 25), np.linspace(0, 0.5, 6)), key=likelihood)
+    scalings = product(np.geomspace(1 / 16, 4, 25), np.linspace(0, 0.5, 6))
+    best = max(scalings, key=lambda scaling: _label_likelihood(chances(scaling), truth))
     # Long passages are nearly always right, and would hide the errors among the short ones.
     scores = np.sort(chances(best).max(axis=1)[lengths <= np.median(lengths)])[::-1]
     expected_precision = np.cumsum(scores) / np.arange(1, len(scores) + 1)

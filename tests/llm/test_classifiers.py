@@ -41,8 +41,9 @@ def test_scores_are_calibrated_and_rejection_catches_the_errors(model):
     assert right[~rejected].mean() > 0.93 and right[rejected].mean() < 0.8
 
 
-def test_quotations_in_the_training_texts_do_not_get_good_texts_rejected(spark):
-    rng = random.Random(3)
+@pytest.mark.parametrize("seed", [3, 7])
+def test_quotations_in_the_training_texts_do_not_get_good_texts_rejected(spark, seed):
+    rng = random.Random(seed)
     rows = [
         (n, f"{prose(rng, 50, letters)} {prose(rng, 25 * (n % 3 == 0), ALPHABETS['aa'])}", lang)
         for lang, letters in ALPHABETS.items()
