@@ -6,10 +6,10 @@ job that reads only the batches ``before`` its own gets the same input on every
 
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
-from itertools import islice
+from itertools import islice, takewhile
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,24 +20,40 @@ from tallydesk.sources.tables import empty_table, write_dataset
 _MAX_LOOKUP_VALUES = 200
 # Up to this length, Parquet is asked for each value of a list, and beyond it only for their range.
 _VALUES_PER_LIST = 10
+_MAX_LOOKUP_RANGES = 32
+_LONGEST_PREFIX = 24
 
 
 def among(column: str, wanted: DataFrame) -> Column:
     """A filter that passes at least the values which ``column`` has in ``wanted``.
 
     Unlike a join, it lets Parquet skip the pages of a sorted file. A few values are asked for one
-    by one, and of many only the smallest is used.
+    by one, and many by the ranges in which they cluster, such as each feed's newest ids.
     """
     smallest = wanted.select(column).distinct().orderBy(column).take(_MAX_LOOKUP_VALUES + 1)
     values, value = [found for (found,) in smallest if found is not None], F.col(column)
     if len(smallest) > _MAX_LOOKUP_VALUES:
-        tests = [value >= values[0]]
+        tests = [value.between(*bounds) for bounds in _covering_ranges(column, wanted)]
     else:
         starts = range(0, len(values), _VALUES_PER_LIST)
         tests = [value.isin(values[start : start + _VALUES_PER_LIST]) for start in starts]
     return reduce(or_, tests, value.isNull() if len(values) < len(smallest) else F.lit(False))
 
 
+def _covering_ranges(column: str, wanted: DataFrame) -> list[Row]:
+    """The least and greatest value for each prefix, at the greatest length that gives only few."""
+    present = wanted.select(F.col(column).alias("value")).dropna()
+    prefix = F.expr("left(STRING(value), length)")
+    prefixes = (
+        present.withColumn("length", F.expr(f"explode(sequence(1, {_LONGEST_PREFIX}))"))
+        .groupBy("length")
+        .agg(F.approx_count_distinct(prefix, rsd=0.1).alias("ranges"))
+    )
+    affordable = takewhile(lambda row: row.ranges <= _MAX_LOOKUP_RANGES, sorted(prefixes.collect()))
+    groups = present.withColumn("length", F.lit(len(list(affordable)))).groupBy(prefix.alias("by"))
+    return groups.agg(F.min("value"), F.max("value")).drop("by").collect()
+
+
 class AppendTable:
     """A table to which each batch adds rows."""
 

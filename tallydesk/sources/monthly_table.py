@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallydesk.schemas import TEXT, record
+from tallydesk.session import in_parallel
 from tallydesk.sources import storage
 from tallydesk.sources.batch_tables import UpsertTable, among
 from tallydesk.sources.scratch import materialize
@@ -197,18 +198,16 @@ class MonthlyTable:
 
     def _judged(self, candidates: DataFrame, precedence: Column, number: int) -> DataFrame:
         """The candidates, each with the segment of its stored rival and whether it ``_wins``."""
-        segment = F.array(MONTH, SEGMENT)
-        places = self._index.read_matching(candidates, before=number)
-        (segments,) = places.agg(F.collect_set(segment)).first()
-        nearby = self._read_segments(segments)
-        if segments:
-            nearby = nearby.where(among(self.keys[0], candidates))
+        segment, is_near = F.array(MONTH, SEGMENT), among(self.keys[0], candidates)
         candidates = self._keyed(candidates)
+
         # The semi-join comes first so that a small batch is broadcast and no segment is shuffled.
-        rivals = (
-            self._keyed(nearby)
-            .join(candidates, "_key", "left_semi")
-            .select("_key", precedence.alias("_rival"), segment.alias("_rival_segment"))
+        def contested(stored: DataFrame) -> DataFrame:
+            return self._keyed(stored.where(is_near)).join(candidates, "_key", "left_semi")
+
+        (segments,) = self._index.read(number, contested).agg(F.collect_set(segment)).first()
+        rivals = contested(self._read_segments(segments)).select(
+            "_key", precedence.alias("_rival"), segment.alias("_rival_segment")
         )
         wins = F.col("_rival_segment").isNull() | (precedence < F.col("_rival"))
         return candidates.join(rivals, "_key", "left").withColumn("_wins", wins).drop("_rival")
@@ -216,6 +215,15 @@ class MonthlyTable:
     def _apply(self, merge: Merge) -> None:
         """Write a merge's rows to their segments and record it as done. This can be repeated."""
         rows = read_dataset(self.spark, f"{self._log}/{merge.rows}", self._stored)
+        added = rows.where(F.col(SEGMENT).startswith(f"m{merge.number}_"))
+        in_parallel(
+            self.spark,
+            lambda: self._change_segments(merge, rows),
+            lambda: self._index.upsert(added, merge.number),
+        )
+        storage.write_json(self.spark, f"{self._log}/{merge.merge_id}.done", merge._asdict())
+
+    def _change_segments(self, merge: Merge, rows: DataFrame) -> None:
         if merge.written:
             self._write(rows, "dynamic")
         for segment in merge.emptied:
@@ -225,9 +233,7 @@ class MonthlyTable:
         # Without a segment's folder in it, a month is no partition of the table any more.
         for path in vacant:
             empty_dataset(self.spark, path)
-        self._index.upsert(rows.where(F.col(SEGMENT).startswith(f"m{merge.number}_")), merge.number)
         self._announce(merge, lost_a_month=bool(vacant))
-        storage.write_json(self.spark, f"{self._log}/{merge.merge_id}.done", merge._asdict())
 
     def _announce(self, merge: Merge, lost_a_month: bool) -> None:
         """Tell the catalog of a merge's segments, if possible without listing all the others."""

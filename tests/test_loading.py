@@ -282,6 +282,32 @@ def test_upsert_table_follows_a_dict_through_replays_removals_and_runs(spark, tm
     assert (tmp_path / "run=0-3").is_dir()
 
 
+def rows_scanned(collected) -> int:
+    scan = collected._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
+def test_a_large_batch_of_recent_ids_skips_the_history_of_both_feeds(spark, tmp_path):
+    def ids(start, stop):
+        feeds = spark.range(start, stop).selectExpr("id", "explode(array('BRK', 'EVT')) AS feed")
+        return feeds.selectExpr("feed || lpad(id, 8, '0') AS event_id")
+
+    ids(0, 200_000).coalesce(1).sortWithinPartitions("event_id").write.parquet(f"{tmp_path}/ids")
+    batch = ids(199_700, 200_400).union(ids(5, 6))
+    found = spark.read.parquet(f"{tmp_path}/ids").where(among("event_id", batch))
+    assert len(found.collect()) == 2 * 301
+    # Parquet is read in pages of 20,000 rows, and the batch touches four of the twenty.
+    assert rows_scanned(found) <= 4 * 20_000
+
+
+@pytest.mark.parametrize(
+    "key", ["id * id - 5000", "md5(STRING(id))", "repeat('é', 30) || id", "repeat(chr(id), id % 9)"]
+)
+def test_a_lookup_of_many_values_misses_none(spark, key):
+    wanted = spark.range(400).selectExpr(f"IF(id = 7, NULL, {key}) AS length")
+    assert wanted.where(among("length", wanted)).count() == 400
+
+
 def test_a_lookup_costs_about_as_much_after_many_batches_as_after_few(spark, tmp_path, monkeypatch):
     log, batch_rows = SortedLog(spark, str(tmp_path), record(id=LONG), ["id"], fan_in=4), 40_000
     for batch in range(17):
@@ -294,8 +320,7 @@ def test_a_lookup_costs_about_as_much_after_many_batches_as_after_few(spark, tmp
             patch.delattr(storage, "children")
             found = log.read(before).where(among("id", spark.range(17, 18)))
         assert found.collect() == [(17,)]
-        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
-        return len(asked), scan.metrics().apply("numOutputRows").value()
+        return len(asked), rows_scanned(found)
 
     few, many = cost(before=2), cost(before=17)
     assert many[0] == few[0] == 2 and many[1] <= few[1] < 2 * batch_rows
