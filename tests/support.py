@@ -100,11 +100,11 @@ def ledger_trade(event_id: str, moment: datetime, **more) -> dict:
     }
 
 
-def confirmation(quantity: int) -> str:
-    """A made-up broker's line about a buy at 5 dollars."""
+def confirmation(quantity: int, **changes) -> str:
+    """A made-up broker's line, by default about a buy at 5 dollars."""
     parties = {"broker": "B", "client": "CL-1", "symbol": "AAA", "ref": "R"}
     trade = {"side": "BUY", "qty": quantity, "price": 5, "date": "2025-01-05"}
-    return STANDARD_LAYOUTS[0].text.format(**parties, **trade)
+    return STANDARD_LAYOUTS[0].text.format(**(parties | trade | changes))
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:

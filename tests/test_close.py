@@ -10,13 +10,14 @@ from tallydesk.plans.dashboard import read_chart_series
 from tallydesk.queries import close_sql
 from tallydesk.queries.close import desk_close_job
 from tallydesk.queries.feeds import export_feeds
+from tallydesk.schemas import LEDGER_EVENTS
 from tallydesk.sources import reports
 from tallydesk.sources.metrics import METRICS
 from tallydesk.sources.reports import Report, ReportError
 from tallydesk.sources.tables import read_table, table_path
 from tallydesk.streaming.flash import FlashVariance
 from tests.awkward import awkward_tables
-from tests.support import assert_same_table, run_sql, values, write_tables
+from tests.support import assert_same_table, confirmation, run_sql, values, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -62,6 +63,20 @@ def test_a_close_that_dies_in_the_tax_stage_resumes_there(spark, tables, tmp_pat
     assert all(figures == pytest.approx(resumed[stage]) for stage, figures in rerun.items())
 
 
+def test_a_close_reports_a_garbled_quantity_and_taxes_the_other_clients(spark, tmp_path):
+    # Made-up lines: one client sells 4 of 10 units at a gain of 50 each, and another's is garbled.
+    sale = confirmation(4, side="SELL", price=55, date="2025-03-05")
+    lines = [confirmation(10), sale, confirmation(10**25, client="CL-2")]
+    (tmp_path / "broker.txt").write_text("\n".join(lines))
+    (tmp_path / "ledger.csv").write_text(",".join(LEDGER_EVENTS.names))
+    feeds, output = (f"{tmp_path}/ledger.csv", f"{tmp_path}/broker.txt"), f"{tmp_path}/close"
+    close.close_desk(spark, *feeds, output, table_name="garbled")
+    saved = json.loads((tmp_path / "close" / "metrics.json").read_text())["tax"]
+    assert (saved["positions_set_aside"], saved["total_tax_liability_usd"]) == (1, 64)
+    assert values(reports.TAX_EXCEPTIONS.read(spark, output), "client_id") == ["CL-2"]
+    assert values(reports.TAX_STAGING.read(spark, output), "client_id") == ["CL-1"]
+
+
 def test_a_close_refuses_to_mix_runs(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(extract, "extract_feeds", lambda *_: {})
     monkeypatch.setattr(load, "clean_and_load", lambda *_: pytest.fail("the load must not start"))
