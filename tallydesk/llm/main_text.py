@@ -2,8 +2,11 @@
 
 Each page becomes a stream of tags and words. The streams of a host are joined, and a suffix array
 finds the long substrings that distinct pages share. Blocks that those cover are boilerplate, and
-the runs of unique blocks are kept. A large host is dealt into shards of bounded size, each of which
-shows the site's template just as well.
+the runs of unique blocks are kept.
+
+A large host is dealt into shards of bounded size, each with its own suffix array, and their counts
+are added up over the whole host. Most substrings occur once, so the shards first compare short
+fingerprints, and send a count and a 64-bit hash only where a fingerprint has met another.
 
 Repetition alone misjudges two things, so two checks follow. An article may quote what another
 article has: within the element that holds a page's own text, only what nearly every page of the
@@ -13,26 +16,26 @@ markup declares to be furniture go as well.
 
 import json
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import compress, pairwise
+from dataclasses import dataclass, replace
+from itertools import compress, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallydesk.llm.batches import bounded_slices, chunked_udf, key_runs
+from tallydesk.llm.batches import chunked_udf, chunks
 from tallydesk.llm.documents import valid_text
 from tallydesk.llm.html_blocks import Block, Box, read_blocks
 from tallydesk.llm.ragged import Ragged, offsets_of, run_offsets
-from tallydesk.llm.suffix_array import repeat_support
+from tallydesk.llm.shard_totals import PARCELS, add_up, parcels_of, totals_of
+from tallydesk.llm.suffix_array import covering_support, repeat_support, starting_support
 from tallydesk.llm.words import Words, word_rule
 from tallydesk.sources.scratch import materialize
 
 _HOST = r"^\s*(?:[A-Za-z][\w+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 _TOKENS = word_rule(b" ", lower_case=False)
-_MAX_SHARD_PAGES = 4_096
 _LEAST_PAGE_BYTES = 2_048
 # Fewer articles than this may all hold some stock phrase by chance.
 _MIN_TEMPLATE_PAGES = 10
@@ -44,7 +47,8 @@ _MIN_STRAY_RUN_CHARS = 200
 class ExtractionSettings:
     """A repeat is at least ``min_repeat`` tags and words long, and a block is covered if repeats
     hold ``covered_share`` of its words. The template is what ``template_share`` of a host's pages
-    repeat. A host is dealt into shards of about ``shard_bytes`` of HTML."""
+    repeat. A host is dealt into shards of about ``shard_bytes`` of HTML, which shapes the plan and
+    not the result."""
 
     min_repeat: int = 6
     covered_share: float = 0.8
@@ -70,32 +74,54 @@ def extract_main_text(
     size = F.sum(F.greatest(F.octet_length("html"), F.lit(_LEAST_PAGE_BYTES)))
     hosts = rows.groupBy("host").agg(F.ceil(size / settings.shard_bytes).alias("shards"))
     # Pages are parsed ahead of any shuffle, which then carries neither scripts nor attributes.
-    parsed = rows.select(
-        "page",
-        "host",
-        F.xxhash64("page", "html").alias("draw"),
-        chunked_udf(_parse_pages, "binary")(valid_text("html")).alias("parsed"),
+    parse = chunked_udf(_parse_pages, "binary")
+    parsed = rows.select("page", "host", parse(valid_text("html")).alias("parsed"))
+    # Pages are dealt by their content, so that no two shards count copies of one page.
+    shard = F.expr(
+        "IF(host IS NULL, xxhash64(page, parsed), "
+        "xxhash64(host, pmod(xxhash64(parsed), nvl(shards, 1))))"
     )
-    shard = F.expr("IF(host IS NULL, draw, xxhash64(host, pmod(draw, nvl(shards, 1))))")
-    sharded = parsed.join(materialize(hosts.where("shards > 1")), "host", "left").select(
-        shard.alias("shard"), "draw", "page", "parsed"
+    in_shard = Window.partitionBy("shard").orderBy("parsed")
+    sharded = (
+        parsed.join(materialize(hosts.where("shards > 1")), "host", "left")
+        .select(shard.alias("shard"), F.xxhash64("host").alias("host"), "shards", "page", "parsed")
+        .repartition("shard")
+        .withColumn("place", F.row_number().over(in_shard))
+        .withColumn("is_copy", F.lag("parsed").over(in_shard).eqNullSafe(F.col("parsed")))
     )
 
+    def send_fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run, _ in _shard_runs(batches):
+            hashes, _, _ = _Shard(run, settings).substrings()
+            # There are several times as many fingerprints as the host has bytes.
+            bits = min((run["shards"][0].as_py() * settings.shard_bytes).bit_length() + 2, 64)
+            yield parcels_of(run, hashes, np.ones_like(hashes), bits)
+
+    def send_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run, _ in _shard_runs(batches):
+            hashes, counts = _Shard(run, settings).matched_counts()
+            if len(hashes):
+                yield parcels_of(run, hashes, counts, 64)
+
     def remove_boilerplate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run, _ in key_runs(batches, "shard", _MAX_SHARD_PAGES):
-            found = []
-            for start, stop in pairwise(run_offsets(run["shard"].to_numpy())):
-                packed = run["parsed"][start:stop].to_pylist()
-                sizes = np.array([zstandard.frame_content_size(page) for page in packed])
-                for part in bounded_slices(sizes, 4 * settings.shard_bytes):
-                    found += _extract_shard(packed[part], settings)
+        for run, are_copies in _shard_runs(batches):
+            if not are_copies:
+                texts = _Shard(run, settings).main_texts()
+            found = [texts[page] for page in run["parsed"].to_pylist()]
             columns = [run["page"].combine_chunks(), *map(pa.array, zip(*found, strict=True))]
             yield pa.record_batch(columns, names=["page", "text", "n_repeated", "n_marked"])
 
+    # All three passes read the one shuffle of the pages. A reply goes to its shard's first row.
+    order = "shard", "is_copy", "place"
+    for name, send in ("matches", send_fingerprints), ("totals", send_counts):
+        counted = sharded.where("shards > 1 AND NOT is_copy").sortWithinPartitions(*order)
+        replies = add_up(counted.mapInArrow(send, PARCELS), name).withColumnRenamed("shard", "to")
+        is_addressed = (F.col("shard") == F.col("to")) & (F.col("place") == 1)
+        sharded = sharded.join(replies.hint("merge"), is_addressed, "left").drop("to")
+
     schema = sharded.selectExpr("page", "'' AS text", "0L AS n_repeated", "0L AS n_marked").schema
     return (
-        sharded.repartition("shard")
-        .sortWithinPartitions("shard", "draw")
+        sharded.sortWithinPartitions(*order)
         .mapInArrow(remove_boilerplate, schema)
         .select("page.*", "text", "n_repeated", "n_marked")
     )
@@ -107,38 +133,94 @@ def _parse_pages(pages: pa.Array) -> pa.Array:
     return pa.array([packer.compress(page.encode()) for page in parsed], pa.binary())
 
 
-def _extract_shard(packed: list[bytes], settings: ExtractionSettings) -> list[tuple[str, int, int]]:
-    """The text and the two counts of left-out blocks for each page of one host's shard."""
-    opener, pages = zstandard.ZstdDecompressor(), {}
-    for page in dict.fromkeys(packed):
-        blocks, boxes = json.loads(opener.decompress(page))
-        pages[page] = list(map(Block._make, blocks)), list(map(Box._make, boxes))
-    repeated, template = _covered_blocks([blocks for blocks, _ in pages.values()], settings)
-    found, start = {}, 0
-    for page, (blocks, boxes) in pages.items():
-        own = slice(start, start := start + len(blocks))
-        kept = _kept_blocks(blocks, boxes, repeated[own], template[own])
-        text = "\n".join(block.text for block in compress(blocks, kept))
-        found[page] = text, int(sum(~kept & repeated[own])), int(sum(~kept & ~repeated[own]))
-    return [found[page] for page in packed]
-
-
-def _covered_blocks(
-    pages: list[list[Block]], settings: ExtractionSettings
-) -> tuple[np.ndarray, np.ndarray]:
-    """Whether each block is covered by what any other page repeats, and by the host's template."""
-    parts = [part for blocks in pages for block in blocks for part in (block.tags, block.text)]
-    if len(pages) < 2:
-        return (np.zeros(len(parts) // 2, dtype=bool),) * 2
-    words = Words.split(pa.array(parts, pa.string()), _TOKENS)
-    page_offsets = words.offsets[2 * offsets_of([len(blocks) for blocks in pages])]
-    support = repeat_support(Ragged(words.coded()[0], page_offsets), settings.min_repeat)
-
-    def covered(by_pages: float) -> np.ndarray:
-        counts = np.diff(offsets_of(support >= by_pages)[words.offsets])
-        return counts[1::2] >= settings.covered_share * words.counts[1::2]
-
-    return covered(2), covered(max(settings.template_share * len(pages), _MIN_TEMPLATE_PAGES))
+def _shard_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, bool]]:
+    """Each shard's distinct pages as one table, with False, and then its copies in portions."""
+
+    def pieces() -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, "parsed"):
+            edges = (run_offsets(chunk[name].to_numpy(False)) for name in ("shard", "is_copy"))
+            yield from (chunk[start:stop] for start, stop in pairwise(np.union1d(*edges)))
+
+    def kind(piece: pa.RecordBatch) -> tuple[int, bool]:
+        return piece["shard"][0].as_py(), piece["is_copy"][0].as_py()
+
+    for (_, are_copies), run in groupby(pieces(), kind):
+        portions = ([piece] for piece in run) if are_copies else [list(run)]
+        yield from ((pa.Table.from_batches(portion), are_copies) for portion in portions)
+
+
+class _Shard:
+    """The distinct pages of a host, or of one of its shards."""
+
+    def __init__(self, rows: pa.Table, settings: ExtractionSettings):
+        self.rows, self.settings, self.pages = rows, settings, {}
+        opener, parts, lengths = zstandard.ZstdDecompressor(), [], []
+        for page in rows["parsed"].to_pylist():
+            blocks, _ = self.pages[page] = json.loads(opener.decompress(page))
+            parts += [part for tags, text, *_ in blocks for part in (tags, text)]
+            lengths.append(2 * len(blocks))
+        self.words = Words.split(pa.array(parts, pa.string()), _TOKENS)
+        self.page_offsets = self.words.offsets[offsets_of(lengths)]
+
+    def streams(self) -> Ragged:
+        """The numbered tags and words of each page."""
+        return Ragged(self.words.coded()[0], self.page_offsets)
+
+    def substrings(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct hashes in order, and each substring's first token and place among them.
+
+        The first hash, zero, stands for the empty substring, which every page holds.
+        """
+        length = self.settings.min_repeat
+        starts = replace(self.words, offsets=self.page_offsets).window_starts(length)
+        hashes = np.insert(np.maximum(self.words.gram_hashes(length)[starts], 1), 0, 0)
+        distinct, places = np.unique(hashes, return_inverse=True)
+        return distinct, starts, places[1:]
+
+    def matched(self) -> np.ndarray:
+        """Which of the distinct hashes have a fingerprint that occurs again in the host."""
+        return totals_of(self.rows["matches"][0]) > 1
+
+    def matched_counts(self) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes that other shards may have too, and how many pages hold each of them here."""
+        hashes, starts, places = self.substrings()
+        counts, matched = np.full(len(hashes), len(self.pages)), self.matched()
+        counts[places] = starting_support(self.streams(), self.settings.min_repeat)[starts]
+        return hashes[matched], counts[matched]
+
+    def host_support(self) -> tuple[np.ndarray, int]:
+        """How many pages of the whole host share a substring over each token, and of how many."""
+        length = self.settings.min_repeat
+        if not self.rows["totals"][0].is_valid:
+            return repeat_support(self.streams(), length), len(self.pages)
+        hashes, starts, places = self.substrings()
+        totals = np.zeros(len(hashes), dtype=np.int64)
+        totals[self.matched()] = totals_of(self.rows["totals"][0])
+        starting = starting_support(self.streams(), length)
+        starting[starts] = np.maximum(starting[starts], totals[places])
+        return covering_support(starting, length), max(totals[0], len(self.pages))
+
+    def covered_blocks(self) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each block is covered by what any other page repeats, and by the template."""
+        (support, host_pages), words, settings = self.host_support(), self.words, self.settings
+
+        def covered(by_pages: float) -> np.ndarray:
+            counts = np.diff(offsets_of(support >= by_pages)[words.offsets])
+            return counts[1::2] >= settings.covered_share * words.counts[1::2]
+
+        return covered(2), covered(max(settings.template_share * host_pages, _MIN_TEMPLATE_PAGES))
+
+    def main_texts(self) -> dict[bytes, tuple[str, int, int]]:
+        """The text and the two counts of left-out blocks for each page."""
+        repeated, template = self.covered_blocks()
+        found, start = {}, 0
+        for page, (blocks, boxes) in self.pages.items():
+            blocks, boxes = list(map(Block._make, blocks)), list(map(Box._make, boxes))
+            own = slice(start, start := start + len(blocks))
+            kept = _kept_blocks(blocks, boxes, repeated[own], template[own])
+            text = "\n".join(block.text for block in compress(blocks, kept))
+            found[page] = text, int(sum(~kept & repeated[own])), int(sum(~kept & ~repeated[own]))
+        return found
 
 
 def _kept_blocks(

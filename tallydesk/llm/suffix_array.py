@@ -23,7 +23,12 @@ def sort_suffixes(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarra
 
 
 def repeat_support(streams: Ragged, length: int) -> np.ndarray:
-    """For each token, the most streams that share any one substring of ``length`` tokens over it.
+    """For each token, the most streams that share any one substring of ``length`` over it."""
+    return covering_support(starting_support(streams, length), length)
+
+
+def starting_support(streams: Ragged, length: int) -> np.ndarray:
+    """For each token, the number of streams that hold the ``length`` tokens from there on.
 
     The streams are joined, each followed by a token of its own, so no repeat spans two of them. A
     longer repeat is covered by its substrings of ``length``, which is why sorting stops there.
@@ -36,7 +41,12 @@ def repeat_support(streams: Ragged, length: int) -> np.ndarray:
     first_of_stream = run_offsets(ranks * len(streams) + stream)[:-1]
     starting = np.empty(len(suffixes), dtype=np.int32)
     starting[suffixes] = np.bincount(ranks[first_of_stream])[ranks]
+    return np.delete(starting, ends)
+
+
+def covering_support(starting: np.ndarray, length: int) -> np.ndarray:
+    """For each token, the greatest support of the substrings of ``length`` that lie over it."""
     covering = starting.copy()
     for distance in range(1, length):
         np.maximum(covering[distance:], starting[:-distance], out=covering[distance:])
-    return np.delete(covering, ends)
+    return covering

@@ -86,6 +86,40 @@ def test_repetition_alone_removes_the_template_of_unmarked_pages(spark, shard_by
     assert [(row.text, row.n_repeated, row.n_marked) for row in found] == expected
 
 
+@pytest.mark.parametrize("shard_bytes", [2**30, 20_000, 500])
+def test_a_block_on_a_few_pages_goes_however_the_host_is_split(spark, shard_bytes):
+    rng = random.Random(3)
+    advert, articles = prose(rng, 45), [prose(rng, 200) for _ in range(41)]
+    bodies = [f"<div><p>{article}</p></div>" for article in articles]
+    pages = [("http://a.example", f"{body}<div>{advert}</div>") for body in bodies[:3]]
+    pages += [("http://a.example", body) for body in bodies[3:30]]
+    pages += [("http://b.example", body) for body in bodies[30:40]]
+    # On the other host only copies of one page have the block, so there it does not repeat.
+    pages += [("http://b.example", f"{bodies[40]}<div id=n{n}>{advert}</div>") for n in range(12)]
+    pages += [("http://a.example", None), ("http://b.example", "short")]
+    found = extract(spark, pages, ExtractionSettings(shard_bytes=shard_bytes))
+    expected = articles[:40] + [f"{articles[40]}\n{advert}"] * 12 + ["", "short"]
+    assert [row.text for row in found] == expected
+
+
+@pytest.mark.parametrize("shard_bytes", [2**30, 2**21, 100_000])
+def test_heavy_pages_lose_their_template_however_the_host_is_split(spark, shard_bytes):
+    rng = random.Random(4)
+    notice, articles = prose(rng, 12), [prose(rng, 60) for _ in range(12)]
+    script = f"<script>{'x' * 500_000}</script>"
+    pages = [("http://a.example", f"{script}<article><p>{own}<p>{notice}") for own in articles]
+    found = extract(spark, pages, ExtractionSettings(shard_bytes=shard_bytes))
+    assert [(row.text, row.n_repeated) for row in found] == [(own, 1) for own in articles]
+
+
+def test_thousands_of_pages_in_one_shard_are_all_compared(spark):
+    rng = random.Random(5)
+    adverts, articles = [prose(rng, 6) for _ in range(2_200)], [prose(rng, 8) for _ in range(4_400)]
+    pages = [("//a.example", f"<p>{own}<p>{advert}") for own, advert in zip(articles, adverts * 2)]
+    found = extract(spark, pages, ExtractionSettings(shard_bytes=2**30))
+    assert [row.text for row in found] == articles
+
+
 def test_marked_pages_lose_comments_and_in_article_notices_but_not_shared_text(spark):
     rng = random.Random(1)
     notice, shared = prose(rng, 10), [prose(rng, 4), prose(rng, 50)]
