@@ -9,9 +9,9 @@ are added up over the whole host. Most substrings occur once, so the shards firs
 fingerprints, and send a count and a 64-bit hash only where a fingerprint has met another.
 
 Repetition alone misjudges two things, so two checks follow. An article may quote what another
-article has: within the element that holds a page's own text, only what nearly every page of the
-host repeats is removed. And reader comments or a lone page's menus repeat nowhere: blocks that the
-markup declares to be furniture go as well.
+article has: within the element that holds a page's own text, only the template is removed, and
+notices, which more pages share than would use one stock phrase by chance. And reader comments or a
+lone page's menus repeat nowhere: blocks that the markup declares to be furniture go as well.
 """
 
 import json
@@ -39,6 +39,8 @@ _TOKENS = word_rule(b" ", lower_case=False)
 _LEAST_PAGE_BYTES = 2_048
 # Fewer articles than this may all hold some stock phrase by chance.
 _MIN_TEMPLATE_PAGES = 10
+# A passage that only two or three articles share is a quotation.
+_MIN_NOTICE_PAGES = 4
 # Away from the main text, a shorter unique run is a date, a counter or a rotating advert.
 _MIN_STRAY_RUN_CHARS = 200
 
@@ -47,13 +49,14 @@ _MIN_STRAY_RUN_CHARS = 200
 class ExtractionSettings:
     """A repeat is at least ``min_repeat`` tags and words long, and a block is covered if repeats
     hold ``covered_share`` of its words. The template is what ``template_share`` of a host's pages
-    repeat. A host is dealt into shards of about ``shard_bytes`` of HTML, which shapes the plan and
-    not the result."""
+    repeat, while authors use a stock phrase in up to ``stock_share`` of their articles. A host is
+    dealt into shards of about ``shard_bytes`` of HTML, which shapes the plan and not the result."""
 
     min_repeat: int = 6
     covered_share: float = 0.8
     template_share: float = 0.9
     shard_bytes: int = 2 * 2**20
+    stock_share: float = 0.2
 
 
 def extract_main_text(
@@ -200,31 +203,41 @@ class _Shard:
         starting[starts] = np.maximum(starting[starts], totals[places])
         return covering_support(starting, length), max(totals[0], len(self.pages))
 
-    def covered_blocks(self) -> tuple[np.ndarray, np.ndarray]:
-        """Whether each block is covered by what any other page repeats, and by the template."""
+    def covered_blocks(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Whether each block is covered by any other page, by the template, and by a notice."""
         (support, host_pages), words, settings = self.host_support(), self.words, self.settings
 
         def covered(by_pages: float) -> np.ndarray:
             counts = np.diff(offsets_of(support >= by_pages)[words.offsets])
             return counts[1::2] >= settings.covered_share * words.counts[1::2]
 
-        return covered(2), covered(max(settings.template_share * host_pages, _MIN_TEMPLATE_PAGES))
+        template = covered(max(settings.template_share * host_pages, _MIN_TEMPLATE_PAGES))
+        # The number of articles with a stock phrase stays within three standard deviations.
+        stock_pages = settings.stock_share * host_pages
+        by_chance = stock_pages + 3 * np.sqrt(stock_pages * (1 - settings.stock_share))
+        # A subheading or table cell that repeats only together with its tags is no notice.
+        is_passage = words.counts[1::2] >= settings.min_repeat
+        return covered(2), template, covered(max(by_chance, _MIN_NOTICE_PAGES)) & is_passage
 
     def main_texts(self) -> dict[bytes, tuple[str, int, int]]:
         """The text and the two counts of left-out blocks for each page."""
-        repeated, template = self.covered_blocks()
+        repeated, template, notice = self.covered_blocks()
         found, start = {}, 0
         for page, (blocks, boxes) in self.pages.items():
             blocks, boxes = list(map(Block._make, blocks)), list(map(Box._make, boxes))
             own = slice(start, start := start + len(blocks))
-            kept = _kept_blocks(blocks, boxes, repeated[own], template[own])
+            kept = _kept_blocks(blocks, boxes, repeated[own], template[own], notice[own])
             text = "\n".join(block.text for block in compress(blocks, kept))
             found[page] = text, int(sum(~kept & repeated[own])), int(sum(~kept & ~repeated[own]))
         return found
 
 
 def _kept_blocks(
-    blocks: list[Block], boxes: list[Box], repeated: np.ndarray, template: np.ndarray
+    blocks: list[Block],
+    boxes: list[Box],
+    repeated: np.ndarray,
+    template: np.ndarray,
+    notice: np.ndarray,
 ) -> np.ndarray:
     """Which blocks of one page are its main text."""
     if not blocks:
@@ -246,6 +259,10 @@ def _kept_blocks(
     own_share = sizes[in_body & ~template].sum() / max(sizes[in_body].sum(), 1)
     if own_share > (0.5 if is_declared else 0):
         in_body &= ~template
+    # Pages that share their headline or most of their text are versions of one article.
+    shared = in_body & notice
+    if 2 * sizes[shared].sum() < sizes[in_body].sum() and not is_headline[shared].any():
+        in_body &= ~notice
     if is_declared:
         return in_body
     is_text = is_prose & (~is_links | is_headline)

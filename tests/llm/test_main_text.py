@@ -142,6 +142,27 @@ def test_marked_pages_lose_comments_and_in_article_notices_but_not_shared_text(s
     assert [row.text for row in extract(spark, pages)] == expected
 
 
+@pytest.mark.parametrize("shard_bytes", [2**21, 5_000], ids=["whole hosts", "split hosts"])
+def test_a_notice_in_many_different_articles_goes(spark, shard_bytes):
+    rng, pages, expected = random.Random(6), [], []
+
+    def add(host, parts, notice=None):
+        body = "".join(f"<p>{part}</p>" for part in parts[1:])
+        pages.append((f"http://{host}.example", f"<article><h1>{parts[0]}</h1>{body}</article>"))
+        expected.append("\n".join(part for part in parts if part != notice))
+
+    notice, quote, headline, story = (prose(rng, size) for size in (12, 12, 7, 80))
+    for count, every in (4, 1), (9, 1), (20, 2), (120, 3):
+        for n in range(count):
+            middle = [notice] * (n % every == 0) + [prose(rng, 30)] + [quote] * (n % 7 == 0)
+            add(f"of{count}", [prose(rng, 5), prose(rng, 40), *middle], notice)
+    for _ in range(6):
+        add("revised", [prose(rng, 5), story, prose(rng, 10)])
+        add("extended", [headline, story, prose(rng, 200)])
+    found = extract(spark, pages, ExtractionSettings(shard_bytes=shard_bytes))
+    assert [row.text for row in found] == expected
+
+
 def test_odd_pages_each_get_their_row(spark):
     long = prose(random.Random(2), 60_000)
     rows = [(1, "http://a.example", None), (2, "http://a.example", ""), (None, None, None)]
