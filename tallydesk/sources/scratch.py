@@ -9,6 +9,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,15 +58,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             file_system.delete(hadoop_path, True)
 
 
-def materialize(
-    rows: DataFrame, session: SparkSession | None = None, compression: str | None = None
-) -> DataFrame:
+def materialize(rows: DataFrame, session: SparkSession | None = None, **options: Any) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return a scan of it, in ``session`` if given.
 
     This cuts the lineage, and it shows the planner the result's true size: Spark broadcasts it in
-    a later join if it is under the broadcast threshold, and shuffles it otherwise.
+    a later join if it is under the broadcast threshold, and shuffles it otherwise. The ``options``
+    are those of Spark's Parquet writer.
     """
     spark = session or rows.sparkSession
     folder = new_folder(spark, "step")
-    rows.write.mode("append").parquet(folder, compression=compression)
+    rows.write.mode("append").options(**options).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
