@@ -7,21 +7,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallydesk.llm import (
+    alignment,
     decontamination,
     language,
+    lexical_search,
     main_text,
     packing,
     simhash,
     substrings,
+    suffix_dedup,
     token_files,
     token_totals,
     top_k,
     toxicity,
 )
 from tallydesk.llm.batches import prefer_small_batches
+from tallydesk.llm.spelled_tokens import ByteLevelEncoder, SentencePieceEncoder
 from tallydesk.llm.tokenizer import Encoder
 from tallydesk.session import session_builder
-from tallydesk.sources.scratch import scratch_scope
+from tallydesk.sources.scratch import materialize, scratch_scope
 
 
 def extract_text(pages: DataFrame, output: str) -> None:
@@ -86,6 +90,32 @@ def search(embeddings: DataFrame, queries: DataFrame, k: int, output: str) -> No
     top_k.top_k(*both, top_k.SearchSettings(k)).write.parquet(output)
 
 
+def rank(docs: DataFrame, benchmark: DataFrame, k: int, output: str) -> None:
+    """Find the k documents that match each benchmark item's words best."""
+    index, settings = lexical_search.build_index(docs), lexical_search.RankingSettings(k)
+    lexical_search.rank_documents(index, benchmark, settings).write.parquet(output)
+
+
+def cut_repeated_bytes(docs: DataFrame, output: str) -> None:
+    """Cut the long byte strings that occur more than once out of the documents' texts."""
+    suffix_dedup.cut_repeated_bytes(docs).select("row.*").write.parquet(output)
+
+
+def align_tokens(
+    docs: DataFrame, tokenizer: ByteLevelEncoder, model: SentencePieceEncoder, output: str
+) -> None:
+    """Line up each document's tokens under two tokenizers, and say how usual its links are."""
+    aligned = materialize(alignment.align(docs, tokenizer, model), compression="zstd")
+    alignment.with_support(aligned, alignment.count_pairs(aligned)).write.parquet(output)
+
+
+def map_vocabulary(
+    docs: DataFrame, tokenizer: ByteLevelEncoder, model: SentencePieceEncoder, output: str
+) -> None:
+    """Count in how many documents each id of one tokenizer overlaps each id of the other."""
+    alignment.count_pairs(alignment.align(docs, tokenizer, model)).write.parquet(output)
+
+
 COMMANDS = (
     extract_text,
     identify_languages,
@@ -98,9 +128,18 @@ COMMANDS = (
     write_tokens,
     pack,
     search,
+    rank,
+    cut_repeated_bytes,
+    align_tokens,
+    map_vocabulary,
 )
 
-_HELP = {DataFrame: "a Parquet table", Encoder: "a definition file of the tokenizers library"}
+_HELP = {
+    DataFrame: "a Parquet table",
+    Encoder: "a definition file of the tokenizers library",
+    ByteLevelEncoder: "a byte-level definition file of the tokenizers library",
+    SentencePieceEncoder: "a SentencePiece model file",
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:

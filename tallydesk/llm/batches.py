@@ -75,6 +75,19 @@ def chunks(
         yield from (batch[rows] for rows in byte_slices(batch[column], limit))
 
 
+def gathered(batches: Iterable[pa.RecordBatch], column: str, limit: int) -> Iterator[pa.Table]:
+    """Like :func:`chunks`, for portions that may be larger than the batches."""
+    pending, size = [], 0
+    for chunk in chunks(batches, column, min(limit, CHUNK_BYTES)):
+        if pending and size + chunk[column].nbytes > limit:
+            yield pa.Table.from_batches(pending)
+            pending, size = [], 0
+        pending.append(chunk)
+        size += chunk[column].nbytes
+    if pending:
+        yield pa.Table.from_batches(pending)
+
+
 def chunked_udf(
     compute: Callable[..., pa.Array], return_type: str, limit: int = CHUNK_BYTES
 ) -> Callable[..., Column]:

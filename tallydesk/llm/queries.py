@@ -8,22 +8,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydesk.llm import (
+    alignment,
     decontamination,
     language,
+    lexical_search,
     main_text,
     packing,
     simhash,
     substrings,
+    suffix_dedup,
     token_files,
     top_k,
     toxicity,
 )
 from tallydesk.llm.batches import prefer_small_batches
+from tallydesk.llm.spelled_tokens import ByteLevelEncoder, SentencePieceEncoder
 from tallydesk.llm.tokenizer import Encoder, tokenizer_file
-from tallydesk.sources.scratch import new_folder
+from tallydesk.sources.scratch import materialize, new_folder
 from tallydesk.sources.tables import spread, table_path
 
-BYTE_TOKENIZER, WORD_TOKENIZER = "byte_bpe_50k", "word_bpe_49k"
+BYTE_TOKENIZER, WORD_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k", "word_bpe_49k", "piece_bpe_32k"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -126,3 +130,32 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     texts = main_text.extract_main_text(spread(read_corpus_table(spark, data_dir, "pages")))
     n_chars = F.char_length("text").cast("long").alias("n_chars")
     return texts.select("page_id", "url", "text", n_chars, "n_repeated", "n_marked")
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item's words best."""
+    index = lexical_search.build_index(_documents(spark, data_dir))
+    return lexical_search.rank_documents(index, read_corpus_table(spark, data_dir, "benchmark"))
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to repeats of 200 bytes or more, and a checksum of the rest."""
+    return suffix_dedup.cut_repeated_bytes(_documents(spark, data_dir)).selectExpr(
+        "row.doc_id",
+        "n_bytes",
+        "n_removed",
+        "BIGINT(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's tokens under two tokenizers line up, and how usual its links are."""
+    a = ByteLevelEncoder(tokenizer_file(BYTE_TOKENIZER))
+    b = SentencePieceEncoder(tokenizer_file(PIECE_TOKENIZER, suffix="model"))
+    aligned = alignment.align(_documents(spark, data_dir), a, b).selectExpr(
+        "* EXCEPT (groups, links)", "IF(n_a = 0, '', sha2(groups, 256)) AS groups_sha256"
+    )
+    aligned = materialize(aligned, compression="zstd")
+    supported = alignment.with_support(aligned, alignment.count_pairs(aligned))
+    return supported.selectExpr("* EXCEPT (groups_sha256)", "groups_sha256")

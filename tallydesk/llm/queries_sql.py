@@ -73,3 +73,35 @@ SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, v
 FROM scores
 QUALIFY rank <= 10
 """
+
+RANKED_DOCUMENTS = r"""
+WITH texts AS (
+    SELECT doc_id, NULL AS item_id, text, false AS is_item FROM documents
+    UNION ALL SELECT NULL, item_id, text, true FROM benchmark
+), counted AS (
+    SELECT doc_id, item_id, is_item, term, count(*) AS tf
+    FROM (
+        SELECT *, unnest(regexp_extract_all(
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+        FROM texts)
+    GROUP BY ALL
+), postings AS (
+    SELECT doc_id, term, tf, count(*) OVER (PARTITION BY term) AS df,
+        sum(tf) OVER (PARTITION BY doc_id) AS n,
+        count(DISTINCT doc_id) OVER () AS all_docs, sum(tf) OVER () AS all_terms
+    FROM counted WHERE NOT is_item
+), scores AS (
+    SELECT i.item_id, p.doc_id, sum(
+        floor(1000 * ln((2 * all_docs + 2) / (2 * df + 1)))::BIGINT
+        * (1000000000 * p.tf // (1000 * p.tf + 8 * (10 + 90 * n * all_docs // all_terms)))
+    )::BIGINT AS score
+    FROM counted i JOIN postings p ON i.is_item AND i.term = p.term
+    GROUP BY ALL
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+    doc_id, score
+FROM scores
+WHERE score > 0
+QUALIFY rank <= 10
+"""

@@ -8,6 +8,7 @@ are exactly those of the whole text.
 import json
 import os
 import unicodedata
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
@@ -52,13 +53,13 @@ _CUTTABLE_SETUPS = [
 _AFTER_LETTER, _BEFORE_SPACE = 1, 2
 
 
-def tokenizer_file(name: str, folder: str | None = None) -> str:
+def tokenizer_file(name: str, folder: str | None = None, suffix: str = "json") -> str:
     """The definition of the tokenizer ``name`` in ``folder``, by default ``$TOKENIZER_DIR``."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], f"{name}.json")
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], f"{name}.{suffix}")
 
 
 @dataclass(frozen=True)
-class _CutRule:
+class CutRule:
     """A text may be cut where a flag of the two bytes before meets a flag of the byte after."""
 
     before: np.ndarray
@@ -74,7 +75,7 @@ class _CutRule:
         return Ragged(data, np.flatnonzero(is_cut))
 
 
-def _cut_rule(definition: dict) -> _CutRule:
+def _cut_rule(definition: dict) -> CutRule:
     """The safe cuts of a tokenizer; none if its set-up is not a known one."""
     before, after = np.zeros((256, 256), dtype=np.uint8), np.zeros(256, dtype=np.uint8)
     for character in map(chr, range(0x21, 0x800)):
@@ -93,35 +94,24 @@ def _cut_rule(definition: dict) -> _CutRule:
         spelling = b" " + token["content"].encode()
         for pair, byte in zip(pairwise(spelling), spelling[2:], strict=False):
             after[byte] &= ~before[pair]
-    return _CutRule(before.ravel(), after)
+    return CutRule(before.ravel(), after)
 
 
-class Encoder:
+class MemoEncoder(ABC):
     """A tokenizer that can be broadcast, so that only the application has to see its file.
 
     It adds no special tokens and never truncates or pads. A worker keeps a broadcast value from
     task to task, and with it the bounded memo of the pieces that it has encoded.
     """
 
-    def __init__(self, path: str) -> None:
-        self.name = Path(path).stem
-        self._definition = Path(path).read_text(encoding="utf-8")
-        self._rule = _cut_rule(json.loads(self._definition))
+    def __init__(self, name: str, rule: CutRule) -> None:
+        self.name = name
+        self._rule = rule
         self._memo = pa.schema({"piece": pa.binary(), "ids": pa.binary()}).empty_table()
 
-    @property
-    def id_count(self) -> int:
-        """One more than the largest id."""
-        return max(Tokenizer.from_str(self._definition).get_vocab().values()) + 1
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
+    @abstractmethod
+    def _encode_each(self, pieces: pa.Array) -> pa.Array:
+        """The library's ids for each piece."""
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text. A null text has none."""
@@ -149,6 +139,28 @@ class Encoder:
         ids = pa.concat_arrays([*known_ids.chunks, new_ids])
         return ids.take(np.argsort(np.append(known, missing))).cast(pa.large_binary())
 
+
+class Encoder(MemoEncoder):
+    """The tokenizer that a definition file of the ``tokenizers`` library describes."""
+
+    def __init__(self, path: str) -> None:
+        self._definition = Path(path).read_text(encoding="utf-8")
+        super().__init__(Path(path).stem, _cut_rule(json.loads(self._definition)))
+
+    @property
+    def id_count(self) -> int:
+        """One more than the largest id."""
+        return max(Tokenizer.from_str(self._definition).get_vocab().values()) + 1
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
     def _encode_each(self, pieces: pa.Array) -> pa.Array:
         words = pieces.cast(pa.string()).to_numpy(False).tolist()
         encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)

@@ -32,7 +32,8 @@ SCHEMAS = {
 CLASHING_NAMES = (
     "key row label toxic fingerprint leader node copy bucket first windows packed repeats cut "
     "n_words hash window found ids length lane turn serial text_hash n_tokens n_docs tokenizer "
-    "host shard draw page parsed content copies block score rank language"
+    "host shard draw page parsed content copies block score rank language anchor home lone data "
+    "start stop size spans kept query_no ahead groups links pairs support rare"
 ).split()
 
 ODD_DOCUMENTS = [

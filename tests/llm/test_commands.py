@@ -5,7 +5,7 @@ import inspect
 import pytest
 
 from tallydesk.llm.__main__ import COMMANDS, main
-from tallydesk.llm.queries import BYTE_TOKENIZER
+from tallydesk.llm.queries import BYTE_TOKENIZER, PIECE_TOKENIZER
 from tallydesk.llm.token_files import read_token_files
 from tallydesk.llm.token_totals import TokenTotals
 from tallydesk.llm.tokenizer import tokenizer_file
@@ -26,6 +26,10 @@ EXPECTED = {
     "write_tokens": ("documents", "start", [0, 3, 6]),
     "pack": ("documents", "sequence_id", [0, 1]),
     "search": ("embeddings", "score", [2**19] * 2),
+    "rank": ("documents", "doc_id", [3]),
+    "cut_repeated_bytes": ("documents", "text", ["a question", "one two", "one two"]),
+    "align_tokens": ("documents", "count_sum", [2, 4, 4]),
+    "map_vocabulary": ("documents", "documents", [1, 1, 2, 2]),
 }
 
 
@@ -42,6 +46,7 @@ def test_command(spark, tmp_path, job):
     tables = {"input": source, "labelled": source, "queries": source}
     options = {"tokenizer": tokenizer_file(BYTE_TOKENIZER), "output": output, "batch": "first"}
     options |= {"end_id": 0, "capacity": 6, "k": 1}
+    options["model"] = tokenizer_file(PIECE_TOKENIZER, suffix="model")
     arguments = []
     for name in ["input", *list(inspect.signature(job).parameters)[1:]]:
         value = options.get(name, table_path(folder, tables.get(name, name)))

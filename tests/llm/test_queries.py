@@ -7,13 +7,11 @@ import zlib
 from collections import Counter
 from itertools import accumulate
 
-import duckdb
 import pytest
 
 import corpus_pipeline
 from tallydesk.llm import queries, queries_sql
 from tallydesk.sources.scratch import materialize
-from tallydesk.sources.tables import table_path
 from tests.llm.support import (
     ODD_DOCUMENTS,
     SCHEMAS,
@@ -27,7 +25,7 @@ from tests.llm.support import (
     table,
     write_corpus,
 )
-from tests.support import assert_same_table, values
+from tests.support import assert_same_table, run_sql, values
 
 
 @pytest.fixture(scope="module")
@@ -45,17 +43,15 @@ def fold(doc_id: int, folds: int) -> int:
         (queries.benchmark_overlap, queries_sql.BENCHMARK_OVERLAP),
         (queries.repeated_passages, queries_sql.REPEATED_PASSAGES),
         (queries.nearest_vectors, queries_sql.NEAREST_VECTORS),
+        (queries.ranked_documents, queries_sql.RANKED_DOCUMENTS),
     ],
-    ids=["benchmark", "passages", "vectors"],
+    ids=["benchmark", "passages", "vectors", "ranking"],
 )
 def test_query_equals_its_sql(spark, data_dir, tmp_path, query, sql):
     tables = {name: sample_rows(data_dir, name) for name in SCHEMAS}
     tables["documents"] += [(-n, text) for n, text in ODD_DOCUMENTS[:7]]
     folder = write_corpus(tmp_path, **tables)
-    with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.read_parquet(table_path(folder, name)).create_view(name)
-        assert_same_table(query(spark, folder), connection.sql(sql).to_arrow_table())
+    assert_same_table(query(spark, folder), run_sql(sql, folder))
 
 
 def test_held_out_languages(spark, data_dir, documents):
@@ -113,6 +109,9 @@ def test_page_texts_are_the_articles(spark, data_dir):
         queries.packed_sequences,
         queries.nearest_vectors,
         queries.page_texts,
+        queries.ranked_documents,
+        queries.repeated_bytes,
+        queries.aligned_tokens,
         corpus_pipeline.run,
     ],
 )
