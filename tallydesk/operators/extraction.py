@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallydesk.functions.csv_records import ran_on
 from tallydesk.functions.memo import memo_object, memo_value, parse_memo
 from tallydesk.functions.numbers import nan_to_null
 from tallydesk.functions.text import broker_event_id, is_blank
@@ -44,6 +45,7 @@ def with_memo(events: DataFrame) -> DataFrame:
 def triage_ledger(events: DataFrame, **further: Column) -> DataFrame:
     """Flatten each ledger event's memo. The counterparty is the wallet on the far side.
 
+    A record of a file is also unusable if an open quote has drawn other lines into it.
     ``further`` columns are added to the result, and may use the parsed ``memo``.
     """
     memo = F.col("memo")
@@ -56,7 +58,10 @@ def triage_ledger(events: DataFrame, **further: Column) -> DataFrame:
     reason = F.when(memo.isNull(), "bad_memo")
     for key in memo_keys.values():
         reason = reason.when(~F.array_contains(F.map_keys(memo), key), "missing_key")
-    original = F.coalesce(*(name for name in (RAW_RECORD, "memo_json") if name in events.columns))
+    original = F.col("memo_json")
+    if RAW_RECORD in events.columns:
+        reason = reason.when(ran_on(RAW_RECORD), "open_quote")
+        original = F.coalesce(RAW_RECORD, original)
     columns = {
         **{name: F.nullif(name, F.lit("")) for name in ("event_time", "symbol")},
         **{name: nan_to_null(name) for name in ("quantity", "price_usd")},

@@ -3,6 +3,7 @@
 import csv
 import gzip
 import os
+import re
 
 import pytest
 
@@ -64,6 +65,35 @@ def test_cells_may_span_lines_in_a_file_that_is_larger_than_a_split(spark, tmp_p
     assert values(read_ledger_csv(spark, str(tmp_path))) == [short, *sorted(events)]
 
 
+# A made-up memo, quoted as a CSV cell.
+MEMO = '"{""wallet_from"": ""0xa"", ""chain"": ""c"", ""settlement_ref"": ""r""}"'
+
+
+def ledger_line(name: str, memo: str = MEMO, open_in: int | None = None) -> str:
+    """A made-up record. It is damaged on purpose if a quote is to open in one of its cells."""
+    cells = [name, "2025-01-01", "AAA", "share", "BUY", "1", "2", memo, "0", "x"]
+    if open_in is not None:
+        cells[open_in] = '"' + cells[open_in].removeprefix('"').removesuffix('"')
+    return ",".join(cells if open_in == 9 else cells[:9])
+
+
+def triaged_files(spark, folder, files: dict[str, list[str]], line_end: str) -> tuple[set, list]:
+    """The ids of the trades in some files, and the text of each exception."""
+    for name, lines in files.items():
+        content = line_end.join([",".join(LEDGER_EVENTS.names), *lines, ""])
+        (folder / f"{name}.csv").write_text(content, newline="")
+    records = triage_ledger(scan_ledger_csv(spark.read, str(folder))).collect()
+    trades = [record for record in records if not record.reason]
+    assert {(t.quantity, t.counterparty, t.settlement_ref) for t in trades} == {(1, "0xa", "r")}
+    assert len({trade.event_id for trade in trades}) == len(trades)
+    # A record that is sound as CSV is queued as its id and its memo, and any other as it stood.
+    queued = [
+        raw_text.strip("\r\n") if event_id[:2] in raw_text[:4] else f"{event_id},{raw_text}"
+        for event_id, raw_text in ((r.event_id, r.raw_text) for r in records if r.reason)
+    ]
+    return {trade.event_id for trade in trades}, queued
+
+
 # Lines that are damaged on purpose: how, which of them, and the line end of their file.
 DAMAGES = {
     "one stray quote": (lambda line: line.replace("AAA", 'AA"A'), [100], "\n"),
@@ -77,16 +107,36 @@ DAMAGES = {
 @pytest.mark.parametrize("name", DAMAGES)
 def test_every_record_of_a_damaged_file_is_a_trade_or_in_an_exception(spark, tmp_path, name):
     damage, numbers, line_end = DAMAGES[name]
-    memo = '"{""wallet_from"": ""0xa"", ""chain"": ""c"", ""settlement_ref"": ""r""}"'
-    lines = [f"E{n},2025-01-01,AAA,share,BUY,1,2,{memo},0" for n in range(1_000)]
+    lines = [ledger_line(f"E{n}") for n in range(1_000)]
     lines = [damage(line) if n in numbers else line for n, line in enumerate(lines)]
-    content = line_end.join([",".join(LEDGER_EVENTS.names), *lines, ""])
-    (tmp_path / "ledger.csv").write_text(content, newline="")
-    records = triage_ledger(scan_ledger_csv(spark.read, str(tmp_path))).collect()
-    trades = {record.event_id for record in records if not record.reason}
-    queued = [line for record in records if record.reason for line in record.raw_text.splitlines()]
+    trades, queued = triaged_files(spark, tmp_path, {"ledger": lines}, line_end)
     assert queued == [line for n, line in enumerate(lines) if f"E{n}" not in trades]
-    assert len(queued) <= 2 * len(numbers)
+    assert set(queued) <= {lines[n] for n in numbers}
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("memo", [MEMO, ""], ids=["with a memo", "without"])
+def test_a_quote_left_open_in_any_cell_costs_no_other_record(spark, tmp_path, memo, line_end):
+    files, damaged = {}, set()
+    for cell in range(10):
+        files[cell] = [ledger_line(f"E{cell}-{n}") for n in range(300)]
+        for n in (0, 100, 102, 200, 201, 299):
+            files[cell][n] = ledger_line(f"E{cell}-{n}", memo, open_in=cell)
+            damaged.add(f"E{cell}-{n}")
+    trades, queued = triaged_files(spark, tmp_path, files, line_end)
+    in_queue = re.findall(r"E\d-\d+", " ".join(queued))
+    assert sorted([*trades, *in_queue]) == sorted(f"E{c}-{n}" for c in files for n in range(300))
+    assert set(in_queue) <= damaged
+
+
+def test_lines_that_are_no_records_stay_with_the_record_that_ran_on_into_them(spark, tmp_path):
+    ran_on = [ledger_line("ran on", open_in=8), "-- page 2 --", "more noise"]
+    unreadable = ledger_line("spread", MEMO.replace(", ", ",\n")).replace(",2,", ",two,")
+    closed_later = [ledger_line("opens", "", open_in=2), ledger_line("closes").replace("AAA", '"A"')]
+    lines = [*ran_on, ledger_line("next"), unreadable, *closed_later, ledger_line("last")]
+    trades, (first, second) = triaged_files(spark, tmp_path, {"ledger": lines}, "\n")
+    assert trades == {"next", "spread", "last"} and first.splitlines() == ran_on
+    assert [line.split(",")[0] for line in second.splitlines()] == ["opens", "closes"]
 
 
 def test_line_numbers_do_not_depend_on_how_a_file_is_split(spark, tmp_path, small_splits):
