@@ -24,6 +24,10 @@ _PARTY_WEEK = ["party", "week"]
 _FIGURES = ("evidence_trades", "evidence_gross_usd", "linked_clients")
 # What can happen at one place of a party's timeline, in the order in which it takes effect.
 _LEAVES, _ARRIVES, _IS_READ = range(3)
+# A reference is crowded if more clients than this share it, and more weeks of parties too.
+_CROWD = 16
+# A client with more crowded references than this is in no class, which bounds a class's name.
+_MAX_CLASS_REFERENCES = 1_000
 
 
 def _on_timeline(trades: DataFrame) -> DataFrame:
@@ -83,23 +87,55 @@ def _stays(evidence: DataFrame, *columns: Column | str) -> DataFrame:
     )
 
 
-def _client_stays(evidence: DataFrame, linked: DataFrame) -> DataFrame:
-    """One stay per party, week and linked client, so that no client is counted twice.
+def _joint_stays(stays: DataFrame, *by: str) -> DataFrame:
+    """From the first arrival to the last leaving, per party, week and the columns ``by``."""
+    extent = F.min("arrives").alias("arrives"), F.max("leaves").alias("leaves")
+    return stays.groupBy(*_PARTY_WEEK, *by).agg(*extent)
+
 
-    Both sides are reduced before they meet, because many trades may share a reference.
+def weighted_stays(references: DataFrame, clients: DataFrame) -> DataFrame:
+    """Stays of so many ``linked_clients`` each, which count a client once per party and week.
+
+    ``references`` are the stays of the settlement references, and ``clients`` who uses which.
+    Clients that use the same crowded references form a class, which stays as one. A client only
+    gets a stay of their own, in place of their share in the class's, where another reference of
+    theirs is in the same week. So a crowded reference's parties never meet its single clients.
     """
-    extent = [F.min("arrives").alias("arrives"), F.max("leaves").alias("leaves")]
-    references = _stays(evidence, "settlement_ref").groupBy(*_PARTY_WEEK, "settlement_ref")
+
+    def busy(rows: DataFrame, key: str, limit: int) -> DataFrame:
+        return rows.groupBy(key).count().where(F.col("count") > limit).select(key)
+
+    reference, one = "settlement_ref", F.lit(1)
+    crowded = busy(references, reference, _CROWD).join(busy(clients, reference, _CROWD), reference)
+    shared = materialize(clients.join(crowded, reference))
+    if shared.isEmpty():
+        own = _joint_stays(references.join(clients, reference), "client_id")
+        return own.withColumn("linked_clients", one)
+    shared = shared.join(busy(shared, "client_id", _MAX_CLASS_REFERENCES), "client_id", "left_anti")
+    name = F.sort_array(F.collect_list(reference)).alias("class")
+    members = materialize(shared.groupBy("client_id").agg(name))
+    sizes = members.groupBy("class").agg(F.count("*").alias("linked_clients"))
+    used = sizes.withColumn(reference, F.explode("class"))
+    classes = materialize(_joint_stays(references.join(used, reference), "class", "linked_clients"))
+
+    others = clients.join(shared, clients.columns, "left_anti")
+    own = materialize(_joint_stays(references.join(others, reference), "client_id"))
+    in_class = own.select(*_PARTY_WEEK, "client_id").join(members, "client_id")
+    replaced = in_class.join(classes, [*_PARTY_WEEK, "class"]).select(own.columns)
+    joint = _joint_stays(stack(own, replaced), "client_id").withColumn("linked_clients", one)
+    return stack(classes, joint, replaced.withColumn("linked_clients", -one))
+
+
+def _client_stays(evidence: DataFrame, linked: DataFrame) -> DataFrame:
+    """How many clients arrive and leave at each place. Both sides are reduced before they meet."""
+    references = _joint_stays(_stays(evidence, "settlement_ref"), "settlement_ref")
     clients = linked.where("client_id IS NOT NULL").select("settlement_ref", "client_id").distinct()
     return (
-        references.agg(*extent)
-        .join(clients, "settlement_ref")
-        .groupBy(*_PARTY_WEEK, "client_id")
-        .agg(*extent)
+        weighted_stays(materialize(references), materialize(clients))
         # Last week's stay ends where this week's begins, if not before.
         .withColumn("leaves", F.when(F.isnotnull("leaves"), F.least("leaves", "arrives")))
         .groupBy(*_PARTY_WEEK, "arrives", "leaves")
-        .agg(F.count("*").alias("linked_clients"))
+        .agg(F.sum("linked_clients").alias("linked_clients"))
     )
 
 

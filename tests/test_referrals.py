@@ -2,6 +2,9 @@
 
 from random import Random
 
+import pytest
+
+from tallydesk.operators import referrals
 from tallydesk.plans.referrals import EVIDENCE, LINKED_TRADES, refer_cases
 from tallydesk.queries.cases import compliance_referral_job
 from tallydesk.queries.cases_sql import REFERRALS
@@ -66,7 +69,12 @@ def test_a_hand_worked_week(spark, tmp_path):
     assert values(linked, "event_id") == ["0", "1", "2", "3"]
 
 
-def test_a_hot_counterparty_with_shared_references_equals_plain_joins(spark, tmp_path, hot_keys):
+@pytest.mark.parametrize("crowd", [16, 1], ids=["single clients", "classes of clients"])
+def test_a_hot_counterparty_with_shared_references_equals_plain_joins(
+    spark, tmp_path, hot_keys, monkeypatch, crowd
+):
+    monkeypatch.setattr(referrals, "_CROWD", crowd)
+    monkeypatch.setattr(referrals, "_MAX_CLASS_REFERENCES", 2)
     random = Random(7)
     parties = ["custody"] * 8 + ["0xa", None]
     references = [None, *["shared"] * 5, *map(str, range(150))]
@@ -84,3 +92,24 @@ def test_a_hot_counterparty_with_shared_references_equals_plain_joins(spark, tmp
     history = [escalation(f"C{n}", f"E{random.randrange(210)}", n % 9) for n in range(90)]
     tables = write_tables(tmp_path, booked_trades=trades, case_events=history)
     assert_same_table(compliance_referral_job(spark, tables), run_sql(REFERRALS, tables))
+
+
+def test_a_thousand_parties_and_clients_share_a_reference_without_meeting(
+    spark, tmp_path, monkeypatch
+):
+    shared = {"settlement_ref": "all"}
+    trades = [ledger_trade(f"E{n}", day(1), counterparty=f"0x{n}", **shared) for n in range(1_000)]
+    trades += [leg(f"B{n}", "all", f"CL-{n}") for n in range(1_000)]
+    trades.append(ledger_trade("earlier", day(0), counterparty="0x0", settlement_ref="own"))
+    trades += [leg("known", "own", "CL-5"), leg("further", "own", "CL-1000")]
+    history = [escalation(f"C{n}", f"E{n}", 9) for n in range(1_000)]
+    sizes, weighted = [], referrals.weighted_stays
+
+    def counted(*sides):
+        sizes.append((stays := weighted(*sides)).count())
+        return stays
+
+    monkeypatch.setattr(referrals, "weighted_stays", counted)
+    tables = write_tables(tmp_path, booked_trades=trades, case_events=history)
+    found = values(compliance_referral_job(spark, tables), "linked_clients")
+    assert found == [1_000] * 999 + [1_001] and sizes == [2 * (1_000 + 3)]
