@@ -9,6 +9,8 @@ The rules, per client and symbol:
   a unit that finds none is recognized.
 * The losses that a buy receives are spread evenly over its units, and so come back in proportion as
   those are sold. Holding periods stay as they are.
+* The excess of a huge trade, which is a garbled number in practice, neither replaces nor is
+  replaced. It only takes its share of what its buy receives.
 
 Nothing gets lost: recognized gains equal the plain FIFO gains plus the losses that still rest in
 open lots.
@@ -27,11 +29,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallydesk.operators.lots import POSITION, lot_ledger, valuation
+from tallydesk.operators.huge_trades import excess_quantity
+from tallydesk.operators.lots import lot_ledger, valuation
 from tallydesk.operators.ordered import OrderedRows, Span, as_of_join, running_sum
 from tallydesk.operators.rows import stack
 from tallydesk.operators.tax import STANDARD_RULES, TaxRules
-from tallydesk.schemas import DOUBLE, UNITS, record
+from tallydesk.schemas import DOUBLE, POSITION, UNITS, record
 from tallydesk.sources.scratch import materialize
 
 SLICE_LOTS = 500_000
@@ -50,8 +53,12 @@ def wash_sale_basis_chain(
 
     ``washed_quantity`` is how much of it was replaced, starting at ``replacement_event_id``.
     """
-    ledger = OrderedRows.of(materialize(lot_ledger(taxable)), POSITION, ["axis_start"])
+    pieces, buy_key = materialize(lot_ledger(taxable)), [*POSITION, "buy_event_id"]
+    huge_buys = pieces.where("excess IS NOT NULL").groupBy(*buy_key)
+    excesses = materialize(huge_buys.agg(F.sum(excess_quantity()).alias("buy_excess")))
+    ledger = OrderedRows.of(pieces, POSITION, ["axis_start"])
     numbered = ledger.with_running(slice=running_sum(F.lit(1), Span.BEFORE)).rows
+    numbered = numbered.join(excesses, buy_key, "left").fillna({"buy_excess": 0})
     lots = materialize(numbered.withColumn("slice", F.expr(f"slice DIV {slice_lots}")))
     walked = _walk_until_settled(materialize(_with_replacement_range(lots, rules)))
     washing = walked.where("wash IS NOT NULL")
@@ -149,7 +156,7 @@ def _walk(rows: DataFrame) -> DataFrame:
 
 def _walker() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The task function of :func:`_walk`, as a closure so that it is shipped by value."""
-    needed = [*_SLICE, "wash", "buy_start", "buy_end", "units", "low", "high"]
+    needed = [*_SLICE, "wash", "buy_start", "buy_end", "buy_excess", "units", "low", "high"]
     prices = ["buy_price_usd", "sell_price_usd"]
 
     class Walk:
@@ -164,7 +171,7 @@ def _walker() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
             self.used_to = max(self.used_to, wash["end"])
             return wash
 
-        def enter_buy(self, start: Decimal, end: Decimal) -> None:
+        def enter_buy(self, start: Decimal, end: Decimal, excess: float) -> None:
             received = 0.0
             while self.waiting and (wash := self.waiting[0])["start"] < end:
                 overlap = min(wash["end"], end) - max(wash["start"], start)
@@ -172,13 +179,13 @@ def _walker() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
                 if wash["end"] > end:
                     break
                 self.waiting.popleft()
-            self.buy_start, self.carried = start, received / float(end - start)
+            self.buy_start, self.carried = start, received / (float(end - start) + excess)
 
         def step(self, lot: dict) -> dict | None:
             if lot["wash"]:
                 return self.add(lot["wash"])
             if lot["buy_start"] != self.buy_start:
-                self.enter_buy(lot["buy_start"], lot["buy_end"])
+                self.enter_buy(lot["buy_start"], lot["buy_end"], lot["buy_excess"])
             if lot["low"] is None:
                 return None
             loss = lot["buy_price_usd"] + self.carried - lot["sell_price_usd"]

@@ -6,28 +6,22 @@ the buys made before it: what it sells beyond the holdings is dropped for good.
 
 Running sums place the trades on the axis, and one sweep along it finds the overlaps. Both steps
 use :class:`OrderedRows`, so a single huge position is spread over the cluster as well.
+Quantities that are too large for the axis are shortened first, by :mod:`huge_trades`.
 """
 
-import logging
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallydesk.functions.times import whole_days_between
 from tallydesk.functions.trades import from_broker
+from tallydesk.operators.huge_trades import Shortened, excess_quantity, is_huge, shorten
 from tallydesk.operators.ordered import OrderedRows, Running, Span, running_max, running_sum
-from tallydesk.schemas import DOUBLE, FLAG, TEXT, TIME, UNITS, record
-from tallydesk.sources.scratch import materialize
+from tallydesk.schemas import DOUBLE, FLAG, POSITION, TEXT, TIME, UNITS, record
 
-POSITION = ("client_id", "symbol")
 LONG_TERM_AFTER_DAYS = 365
 
-# A position's quantities have to add up to less than this to be matched as exact decimals.
-MAX_POSITION_QUANTITY = 1e24
-# No number of trades below this quantity can come near that limit.
-_LARGE_QUANTITY = 1e12
-
-# What matching needs to know of a trade. ``units`` is its quantity as an exact decimal.
+# What matching needs to know of a trade. Its quantity is the exact decimal ``units``, plus the
+# numbers that a huge trade has in ``excess``.
 MOVEMENTS = record(
     client_id=TEXT,
     symbol=TEXT,
@@ -35,45 +29,24 @@ MOVEMENTS = record(
     event_time=TIME,
     is_buy=FLAG,
     units=UNITS,
+    excess=TEXT,
     price_usd=DOUBLE,
 )
 
-_log = logging.getLogger(__name__)
-
 
-def client_trades(trades: DataFrame) -> DataFrame:
-    """The clients' broker trades, with ``is_buy`` and ``units``. Custody moves are not taxable."""
+def taxable_trades(trades: DataFrame) -> DataFrame:
+    """The clients' broker trades, with the columns of ``MOVEMENTS``. Custody moves are no sales."""
     owned = from_broker() & F.expr("client_id IS NOT NULL AND symbol IS NOT NULL")
+    usual = F.when(~is_huge(), F.col("quantity"))
     return trades.where(owned).withColumns(
         {
             "is_buy": F.expr("side <=> 'BUY'"),
-            "units": F.greatest(F.col("quantity").try_cast(UNITS), F.lit(0)),
+            "units": F.greatest(usual.try_cast(UNITS), F.lit(0)),
+            "excess": F.when(is_huge(), F.col("quantity").cast(TEXT)),
         }
     )
 
 
-def oversized_positions(trades: DataFrame) -> DataFrame:
-    """The positions whose quantities are too large to match, each with its largest trade.
-
-    In practice that is a garbled number. Parquet's statistics rule one out without reading a row.
-    """
-    large = client_trades(trades).where(F.col("quantity") > _LARGE_QUANTITY)
-    sums = large.groupBy(*POSITION).agg(
-        F.sum("quantity").alias("sum"), F.max(F.struct("quantity", "event_id")).alias("largest")
-    )
-    return sums.where(F.col("sum") >= MAX_POSITION_QUANTITY).select(*POSITION, "largest.*")
-
-
-def taxable_trades(trades: DataFrame) -> DataFrame:
-    """The :func:`client_trades` of all but the :func:`oversized_positions`, which are logged."""
-    oversized = oversized_positions(trades)
-    if (example := oversized.first()) is None:
-        return client_trades(trades)
-    oversized = materialize(oversized)
-    _log.warning("%d positions are too large to match, such as %s.", oversized.count(), example)
-    return client_trades(trades).join(oversized, list(POSITION), "left_anti")
-
-
 def as_buys(pieces: DataFrame) -> DataFrame:
     """Turn pieces of the lot ledger back into buys, so that matching can resume from them."""
     buys = pieces.groupBy(
@@ -82,7 +55,11 @@ def as_buys(pieces: DataFrame) -> DataFrame:
         F.col("buy_date").alias("event_time"),
         F.col("buy_price_usd").alias("price_usd"),
     )
-    return buys.agg(F.sum("units").alias("units"), F.lit(True).alias("is_buy")).to(MOVEMENTS)
+    return buys.agg(
+        F.sum("units").alias("units"),
+        F.expr("nullif(concat_ws(' ', collect_list(excess)), '') AS excess"),
+        F.lit(True).alias("is_buy"),
+    ).to(MOVEMENTS)
 
 
 def _with_running_totals(taxable: DataFrame, **facts: Running) -> OrderedRows:
@@ -157,7 +134,7 @@ _PIECE_COLUMNS = (
 
 def valuation() -> dict[str, Column]:
     """The quantity and the money of a piece. One that is still held has only a cost."""
-    quantity = F.col("units").cast("double")
+    quantity = F.col("units").cast("double") + excess_quantity()
     proceeds, cost = quantity * F.col("sell_price_usd"), quantity * F.col("buy_price_usd")
     return {
         "quantity": quantity,
@@ -175,11 +152,13 @@ def realized_lots(
     ``sale_facts`` are further running aggregates over the position's trades in time order. They
     share the matching's shuffle, and each lot gets their values as of its sale.
     """
-    lots = _sweep(taxable, **sale_facts).where("overlap > 0")
+    shortened = shorten(taxable)
+    lots = _sweep(shortened.trades, **sale_facts).where("overlap > 0")
     lots = lots.selectExpr(*_PIECE_COLUMNS, "overlap AS units", *(f"sale.{n}" for n in sale_facts))
     days = whole_days_between(F.col("buy_date"), F.col("sell_date"))
     period = F.when(days > long_term_after_days, "long_term").otherwise("short_term")
-    return lots.withColumns({**valuation(), "holding_days": days, "holding_period": period})
+    holding = {"holding_days": days, "holding_period": period}
+    return shortened.with_excess(lots).withColumns({**valuation(), **holding})
 
 
 def lot_ledger(taxable: DataFrame) -> DataFrame:
@@ -195,38 +174,50 @@ def lot_ledger(taxable: DataFrame) -> DataFrame:
         ))
     """
     whole_buy = ["buy.axis_start AS buy_start", "buy.axis_end AS buy_end"]
-    return (
-        _sweep(taxable, "open_units")
+    shortened = shorten(taxable)
+    return shortened.with_excess(
+        _sweep(shortened.trades, "open_units")
         .selectExpr(*POSITION, "buy", pieces)
         .where("units > 0")
         .selectExpr(*_PIECE_COLUMNS, "units", "axis_start", *whole_buy)
     )
 
 
+def _placed_trades(shortened: Shortened, id_name: str) -> DataFrame:
+    """Each trade on the axis, with the excess that it leaves unmatched as a buy or as a sale."""
+    placed = _place(_with_running_totals(shortened.trades).rows)
+    return shortened.with_excess(placed.withColumnRenamed("event_id", id_name))
+
+
 def open_lots(taxable: DataFrame) -> DataFrame:
     """The buys that are still held, wholly or in part, with their remaining cost."""
-    placed = _place(_with_running_totals(taxable).rows)
-    return placed.where("open_units > 0").selectExpr(
-        "event_id AS buy_event_id",
+    held = _placed_trades(shorten(taxable), "buy_event_id").where("open_units > 0")
+    return held.withColumn("rest", F.expr("DOUBLE(open_units)") + excess_quantity()).selectExpr(
+        "buy_event_id",
         *POSITION,
         "event_time AS buy_date",
         "price_usd",
         "quantity AS bought_quantity",
-        "DOUBLE(open_units) AS open_quantity",
-        "DOUBLE(open_units) * price_usd AS open_cost_basis_usd",
+        "rest AS open_quantity",
+        "rest * price_usd AS open_cost_basis_usd",
     )
 
 
 def oversold_sales(taxable: DataFrame) -> DataFrame:
     """The sales that exceeded the holdings, and the proceeds that no lot accounts for."""
-    placed = _place(_with_running_totals(taxable).rows)
-    sales = placed.withColumn("matched", F.expr("axis_end - axis_start"))
-    return sales.where("NOT is_buy AND matched < units").selectExpr(
-        "event_id AS sell_event_id",
-        *POSITION,
-        "event_time AS sell_date",
-        "quantity AS sold_quantity",
-        "DOUBLE(matched) AS matched_quantity",
-        "DOUBLE(units - matched) AS uncovered_quantity",
-        "DOUBLE(units - matched) * price_usd AS uncovered_proceeds_usd",
+    shortened = shorten(taxable)
+    return (
+        shortened.with_matched_excess(_placed_trades(shortened, "sell_event_id"))
+        .withColumn("matched", F.expr("axis_end - axis_start"))
+        .where("NOT is_buy AND matched < units")
+        .withColumn("rest", F.expr("DOUBLE(units - matched)") + excess_quantity())
+        .selectExpr(
+            "sell_event_id",
+            *POSITION,
+            "event_time AS sell_date",
+            "quantity AS sold_quantity",
+            "DOUBLE(matched) + matched_excess AS matched_quantity",
+            "rest AS uncovered_quantity",
+            "rest * price_usd AS uncovered_proceeds_usd",
+        )
     )

@@ -6,10 +6,15 @@ from pyspark.sql import functions as F
 from tallydesk.functions.numbers import total
 from tallydesk.functions.times import month_key, month_start
 from tallydesk.functions.trades import from_ledger
-from tallydesk.operators.lots import POSITION, lot_ledger, taxable_trades, valuation
+from tallydesk.operators.huge_trades import excess_quantity
+from tallydesk.operators.lots import lot_ledger, taxable_trades, valuation
 from tallydesk.operators.rows import stack
+from tallydesk.schemas import POSITION
 from tallydesk.sources.scratch import materialize
 
+# The quantity that is held, from the sums of a position's :func:`lot_entries`.
+OPEN_QUANTITY = "DOUBLE(open_units) + open_excess"
+
 
 def lot_entries(ledger: DataFrame) -> DataFrame:
     """What each piece of the lot ledger contributes to its position's totals."""
@@ -18,7 +23,8 @@ def lot_entries(ledger: DataFrame) -> DataFrame:
         *POSITION,
         (~is_held).cast("long").alias("lot_count"),
         value["gain_loss_usd"].alias("realized_gain_usd"),
-        F.when(is_held, F.col("units")).alias("open_quantity"),
+        F.when(is_held, F.col("units")).alias("open_units"),
+        F.when(is_held, excess_quantity()).alias("open_excess"),
         F.when(is_held, value["cost_basis_usd"]).alias("open_cost_basis_usd"),
     )
 
@@ -45,11 +51,12 @@ def client_profitability(trades: DataFrame) -> DataFrame:
     """Each position's realized result, and its unrealized result at the last on-chain price."""
     taxable = taxable_trades(trades)
     totals = position_totals(trade_entries(taxable), lot_entries(lot_ledger(taxable)))
+    totals = totals.withColumn("open_quantity", F.expr(OPEN_QUANTITY))
     unrealized = "IF(open_quantity = 0, 0, open_quantity * mark_price_usd - open_cost_basis_usd)"
     return totals.join(materialize(latest_marks(trades)), "symbol", "left").selectExpr(
         *POSITION,
         "DOUBLE(realized_gain_usd) AS realized_gain_usd",
-        "DOUBLE(open_quantity) AS open_quantity",
+        "open_quantity",
         "open_cost_basis_usd",
         "mark_price_usd",
         f"{unrealized} AS unrealized_gain_usd",
@@ -73,11 +80,15 @@ def month_end_holdings(taxable: DataFrame, ledger: DataFrame) -> DataFrame:
         ledger.withColumns({"since": month_start("buy_date"), "until": held_until})
         .where("since <= until")
         .groupBy(*POSITION, "since", "until")
-        .agg(F.sum("units").alias("units"), F.sum(valuation()["cost_basis_usd"]).alias("cost"))
+        .agg(
+            F.sum("units").alias("units"),
+            F.sum(excess_quantity()).alias("excess"),
+            F.sum(valuation()["cost_basis_usd"]).alias("cost"),
+        )
         .selectExpr("*", "explode(sequence(0, INT(months_between(until, since)))) AS months_held")
         .groupBy(month_key(F.add_months("since", "months_held")).alias("trade_month"), *POSITION)
         .agg(
-            F.sum("units").cast("double").alias("open_quantity"),
+            F.expr("DOUBLE(sum(units)) + sum(excess) AS open_quantity"),
             F.sum("cost").alias("open_cost_basis_usd"),
         )
     )
@@ -89,12 +100,12 @@ def period_summary(opening: DataFrame, taxable: DataFrame, ledger: DataFrame) ->
     ``opening`` are the pieces held at its start, ``taxable`` its trades, and ``ledger`` the
     result of matching the two.
     """
-    carried = opening.selectExpr(*POSITION, "units AS opening_quantity")
+    carried = opening.select(*POSITION, "units", excess_quantity().alias("excess"))
     totals = position_totals(carried, trade_entries(taxable), lot_entries(ledger))
     return totals.where("trade_count > 0").selectExpr(
         *POSITION,
-        "DOUBLE(opening_quantity) AS opening_quantity",
-        "DOUBLE(open_quantity) AS closing_quantity",
+        "DOUBLE(units) + excess AS opening_quantity",
+        f"{OPEN_QUANTITY} AS closing_quantity",
         "open_cost_basis_usd AS closing_cost_basis_usd",
         "lot_count",
         "DOUBLE(realized_gain_usd) AS realized_gain_usd",

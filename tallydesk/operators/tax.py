@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallydesk.functions.numbers import total
-from tallydesk.operators.lots import LONG_TERM_AFTER_DAYS, POSITION, realized_lots
+from tallydesk.operators.lots import LONG_TERM_AFTER_DAYS, realized_lots
 from tallydesk.operators.ordered import OrderedRows, Span, running_max, running_min, running_sum
 from tallydesk.operators.rows import stack
+from tallydesk.schemas import POSITION
 from tallydesk.sources.scratch import materialize
 
 STAGING_KEY = (*POSITION, "holding_period")
@@ -47,20 +48,21 @@ def taxed_lots(taxable: DataFrame, rules: TaxRules = STANDARD_RULES) -> DataFram
         next_buy=running_min(buy_time, Span.AFTER),
     )
     nearest_buy = F.expr("least(sell_date - previous_buy, next_buy - sell_date)")
-    gain = F.col("gain_loss_usd")
-    is_wash = (gain < 0) & (nearest_buy <= F.lit(rules.wash_window))
+    is_wash = (F.col("gain_loss_usd") < 0) & (nearest_buy <= F.lit(rules.wash_window))
+    flagged = lots.withColumn("wash_sale_flag", is_wash).drop("previous_buy", "next_buy")
+    return with_tax(flagged, rules)
+
+
+def with_tax(flagged: DataFrame, rules: TaxRules = STANDARD_RULES) -> DataFrame:
+    """Add the disallowed loss, adjusted gain and tax to lots that have their wash-sale flag."""
     is_long = F.col("holding_period") == "long_term"
     tax_rate = F.when(is_long, rules.long_term_rate).otherwise(rules.short_term_rate)
-    return (
-        lots.withColumn("wash_sale_flag", is_wash)
-        .drop("previous_buy", "next_buy")
-        .withColumns(
-            {
-                "disallowed_loss_usd": F.expr("IF(wash_sale_flag, -gain_loss_usd, 0)"),
-                "adjusted_gain_usd": F.expr("IF(wash_sale_flag, 0, gain_loss_usd)"),
-                "est_tax_liability_usd": F.greatest(gain, F.lit(0.0)) * tax_rate,
-            }
-        )
+    return flagged.withColumns(
+        {
+            "disallowed_loss_usd": F.expr("IF(wash_sale_flag, -gain_loss_usd, 0)"),
+            "adjusted_gain_usd": F.expr("IF(wash_sale_flag, 0, gain_loss_usd)"),
+            "est_tax_liability_usd": F.greatest("gain_loss_usd", F.lit(0.0)) * tax_rate,
+        }
     )
 
 

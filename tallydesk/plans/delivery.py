@@ -60,20 +60,20 @@ def _set_aside(rows: DataFrame, schema: StructType, folder: str, run: int) -> No
     kept.write(rows, run)
 
 
-def _table_totals(table: MonthlyTable, merge: Merge) -> dict[str, Figures]:
+def _table_totals(table: MonthlyTable, merge_id: str, merge: Merge) -> dict[str, Figures]:
     """Each feed's stored rows and value after ``merge``.
 
     Only the months that it changed are read, if the totals after the merge before are on record.
     """
     folder = f"{table.path}/_totals"
-    earlier = storage.read_json(table.spark, f"{folder}/{merge.number - 1}.json")
-    changed = table.read() if earlier is None else table.read_months(merge.months)
+    earlier = merge.follows and storage.read_json(table.spark, f"{folder}/{merge.follows}.json")
+    changed = table.read(None if earlier is None else merge.months)
     recounted = changed.groupBy(MONTH, _FEED).agg(
         F.count("*").alias("table_rows"), F.sum("notional_usd").alias("table_gross_usd")
     )
     months = [month for month in earlier or [] if month[MONTH] not in merge.months]
     months += [row.asDict() for row in recounted.collect()]
-    storage.write_json(table.spark, f"{folder}/{merge.number}.json", months)
+    storage.write_json(table.spark, f"{folder}/{merge_id}.json", months)
     return {
         feed: {
             name: sum(month[name] for month in months if month[_FEED] == feed)
@@ -135,7 +135,7 @@ def load_delivery(
     merge = table.merge(merge_id, quality.accepted(events), quality.latest_first(), count_by=_FEED)
 
     counts = {feed: dict.fromkeys(LOAD_COUNTS.names, 0) for feed in _FEEDS}
-    for step in (extracted, cleaned, merge.counts_by, _table_totals(table, merge)):
+    for step in (extracted, cleaned, merge.counts_by, _table_totals(table, merge_id, merge)):
         for feed, found in step.items():
             counts[feed].update(found)
     entries = [{"run_no": run, "received_at": received_at, _FEED: f, **counts[f]} for f in _FEEDS]

@@ -19,7 +19,7 @@ def issue_statements(spark: SparkSession, trades: str, output: str) -> Figures:
     """Roll each client's market value forward through every month's purchases, sales and profit.
 
     Writes the ``client_statements`` with a folder per month, the ``statement_marks`` at which the
-    holdings were valued, and as ``tax_exceptions`` the positions that are too large to match.
+    holdings were valued, and as ``tax_exceptions`` the trades whose quantity looks garbled.
     """
     booked = read_trades(spark, trades)
     taxable = taxable_trades(booked)

@@ -1,34 +1,32 @@
 """Tax jobs: staging the whole history, closing year by year, and correcting for late trades.
 
-Each job also writes ``tax_exceptions``, the positions that it set aside as too large to match.
+Each job also writes ``tax_exceptions``, the trades whose quantity looks garbled. They are matched
+like all others, so somebody should check them before the forms go out.
 """
 
 from datetime import MAXYEAR
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydesk.functions.trades import missed_its_month
 from tallydesk.operators import positions, tax
-from tallydesk.operators.lots import (
-    MOVEMENTS,
-    POSITION,
-    as_buys,
-    lot_ledger,
-    oversized_positions,
-    taxable_trades,
-)
+from tallydesk.operators.huge_trades import is_huge
+from tallydesk.operators.lots import MOVEMENTS, as_buys, lot_ledger, taxable_trades
 from tallydesk.operators.rows import figures
 from tallydesk.operators.tax import STANDARD_RULES, TaxRules
 from tallydesk.plans.job import Figures, batch_job
-from tallydesk.schemas import DOUBLE, INT, LONG, LOT_LEDGER, TAX_STAGING, TEXT, record
+from tallydesk.schemas import DOUBLE, INT, LONG, LOT_LEDGER, POSITION, TAX_STAGING, TEXT, record
 from tallydesk.session import in_parallel
-from tallydesk.sources import reports
-from tallydesk.sources.batch_tables import AppendTable, UpsertTable
+from tallydesk.sources import reports, storage
+from tallydesk.sources.batch_tables import AppendTable
+from tallydesk.sources.bucketed_table import BucketedTable, Staging, Upsert
 from tallydesk.sources.scratch import materialize, scratch_scope
-from tallydesk.sources.tables import read_trades, write_dataset
+from tallydesk.sources.tables import read_dataset, read_trades, write_dataset
 
 CORRECTIONS = "tax_corrections"
+FIRST_STAGED = "first_staged_totals"
 
 YEAR_SUMMARY = record(
     tax_year=INT,
@@ -53,14 +51,12 @@ CORRECTION = record(
     tax_after_usd=DOUBLE,
 )
 
-# The two versions of the correctable staging table.
-_AS_FIRST_STAGED, _CORRECTED = 0, 1
-
 
 def report_exceptions(spark: SparkSession, trades: str, output: str) -> Figures:
-    """Save and count the positions that are too large to match."""
-    reports.TAX_EXCEPTIONS.write(oversized_positions(read_trades(spark, trades)), output)
-    return {"positions_set_aside": reports.TAX_EXCEPTIONS.read(spark, output).count()}
+    """Save and count the taxable trades with a huge quantity."""
+    taxable = taxable_trades(read_trades(spark, trades))
+    reports.TAX_EXCEPTIONS.write(taxable.where(is_huge()), output)
+    return {"huge_trades": reports.TAX_EXCEPTIONS.read(spark, output).count()}
 
 
 @batch_job
@@ -139,9 +135,9 @@ def _close_year(spark: SparkSession, books: TaxBooks, traded: DataFrame, year: i
     books.summaries.write(summary.withColumn("tax_year", F.lit(year)), year)
 
 
-def correctable_staging(spark: SparkSession, output: str) -> UpsertTable:
+def correctable_staging(spark: SparkSession, output: str) -> BucketedTable:
     """The staging table in ``output`` whose rows can be replaced position by position."""
-    return UpsertTable(spark, f"{output}/staged_totals", TAX_STAGING, tax.STAGING_KEY)
+    return BucketedTable(spark, f"{output}/staged_totals", TAX_STAGING, POSITION)
 
 
 @batch_job
@@ -150,11 +146,12 @@ def stage_on_time_trades(
 ) -> Figures:
     """Stage the tax totals without the trades that were received after their month had ended.
 
-    Writes the first version of ``staged_totals``.
+    Writes ``staged_totals``, and ``first_staged_totals`` as the copy that no correction touches.
     """
     on_time = taxable_trades(read_trades(spark, trades)).where(~missed_its_month())
-    totals = tax.staging_totals(tax.taxed_lots(on_time, rules))
-    staged = correctable_staging(spark, output).upsert(totals, _AS_FIRST_STAGED)
+    staged = materialize(tax.staging_totals(tax.taxed_lots(on_time, rules)))
+    correctable_staging(spark, output).replace(staged)
+    write_dataset(staged, f"{output}/{FIRST_STAGED}")
     return {"rows_staged": staged.count(), **report_exceptions(spark, trades, output)}
 
 
@@ -168,7 +165,7 @@ def correct_late_trades(
     and writes ``tax_corrections``, the figures before and after.
     """
     staging = correctable_staging(spark, output)
-    if _AS_FIRST_STAGED not in staging.batches():
+    if not storage.is_committed(spark, f"{output}/{FIRST_STAGED}"):
         stage_on_time_trades(spark, trades, output, rules)
     taxable = taxable_trades(read_trades(spark, trades))
     late = taxable.where(missed_its_month()).groupBy(*POSITION)
@@ -182,16 +179,19 @@ def correct_late_trades(
             f"est_tax_liability_usd AS tax_{when}_usd",
         )
 
-    before = staging.read_matching(affected, before=_CORRECTED)
+    first_staged = read_dataset(spark, f"{output}/{FIRST_STAGED}", TAX_STAGING)
+    before = first_staged.join(affected, list(POSITION), "left_semi")
     history = materialize(taxable.join(affected, list(POSITION), "left_semi").to(MOVEMENTS))
     after = materialize(tax.staging_totals(tax.taxed_lots(history, rules)))
     changes = positions.position_totals(
         affected, figures_of(before, "before"), figures_of(after, "after")
     )
+    corrections = Staging(spark, f"{staging.path}/_corrections", staging)
+    upsert = Upsert(staging, after, replacing=affected)
     corrected, *_ = in_parallel(
         spark,
         affected.count,
-        lambda: staging.upsert(after, _CORRECTED, replacing=before),
+        lambda: corrections.apply(uuid4().hex, lambda: ([upsert], {})),
         lambda: write_dataset(changes.to(CORRECTION), f"{output}/{CORRECTIONS}"),
     )
     return {"positions_corrected": corrected, **report_exceptions(spark, trades, output)}

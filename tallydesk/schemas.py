@@ -5,6 +5,9 @@ from pyspark.sql import types as T
 LEDGER_FEED = "blockchain_ledger"
 BROKER_FEED = "broker_statement"
 
+# The columns that name one client's holding of one instrument.
+POSITION = ("client_id", "symbol")
+
 TEXT = T.StringType()
 INT = T.IntegerType()
 LONG = T.LongType()
@@ -171,6 +174,7 @@ TAX_STAGING = record(
 TAX_EXCEPTIONS = record(client_id=TEXT, symbol=TEXT, event_id=TEXT, quantity=DOUBLE)
 
 # One row per piece of a buy. The three ``sell_`` columns are null while the piece is held.
+# Only a piece of a huge trade has an ``excess``: its quantity beyond ``units``, written out.
 LOT_LEDGER = record(
     client_id=TEXT,
     symbol=TEXT,
@@ -181,6 +185,7 @@ LOT_LEDGER = record(
     sell_date=TIME,
     sell_price_usd=DOUBLE,
     units=UNITS,
+    excess=TEXT,
 )
 
 FOREST_NODES = record(
@@ -248,6 +253,19 @@ REFERRALS = record(
     earlier_escalations=LONG,
 )
 
+BROKER_SCORECARD = record(
+    trade_month=TEXT,
+    broker=TEXT,
+    trade_count=LONG,
+    gross_volume_usd=DOUBLE,
+    marked_trades=LONG,
+    marked_value_usd=DOUBLE,
+    execution_cost_usd=DOUBLE,
+    late_trades=LONG,
+    linked_trades=LONG,
+    settlement_breaks=LONG,
+)
+
 MARKS = record(symbol=TEXT, trade_month=TEXT, mark_date=DATE, mark_price_usd=DOUBLE)
 
 CLIENT_STATEMENTS = record(

@@ -4,55 +4,15 @@ A batch counts once Spark has committed its folder. Writing it again replaces th
 job that reads only the batches ``before`` its own gets the same input on every attempt.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from functools import reduce
-from itertools import islice, takewhile
-from operator import or_
+from collections.abc import Iterator, Sequence
+from itertools import islice
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallydesk.schemas import FLAG, LONG, record
 from tallydesk.sources import storage
 from tallydesk.sources.tables import empty_table, write_dataset
 
-_MAX_LOOKUP_VALUES = 200
-# Up to this length, Parquet is asked for each value of a list, and beyond it only for their range.
-_VALUES_PER_LIST = 10
-_MAX_LOOKUP_RANGES = 32
-_LONGEST_PREFIX = 24
-
-
-def among(column: str, wanted: DataFrame) -> Column:
-    """A filter that passes at least the values which ``column`` has in ``wanted``.
-
-    Unlike a join, it lets Parquet skip the pages of a sorted file. A few values are asked for one
-    by one, and many by the ranges in which they cluster, such as each feed's newest ids.
-    """
-    smallest = wanted.select(column).distinct().orderBy(column).take(_MAX_LOOKUP_VALUES + 1)
-    values, value = [found for (found,) in smallest if found is not None], F.col(column)
-    if len(smallest) > _MAX_LOOKUP_VALUES:
-        tests = [value.between(*bounds) for bounds in _covering_ranges(column, wanted)]
-    else:
-        starts = range(0, len(values), _VALUES_PER_LIST)
-        tests = [value.isin(values[start : start + _VALUES_PER_LIST]) for start in starts]
-    return reduce(or_, tests, value.isNull() if len(values) < len(smallest) else F.lit(False))
-
-
-def _covering_ranges(column: str, wanted: DataFrame) -> list[Row]:
-    """The least and greatest value for each prefix, at the greatest length that gives only few."""
-    present = wanted.select(F.col(column).alias("value")).dropna()
-    prefix = F.expr("left(STRING(value), length)")
-    prefixes = (
-        present.withColumn("length", F.expr(f"explode(sequence(1, {_LONGEST_PREFIX}))"))
-        .groupBy("length")
-        .agg(F.approx_count_distinct(prefix, rsd=0.1).alias("ranges"))
-    )
-    affordable = takewhile(lambda row: row.ranges <= _MAX_LOOKUP_RANGES, sorted(prefixes.collect()))
-    groups = present.withColumn("length", F.lit(len(list(affordable)))).groupBy(prefix.alias("by"))
-    return groups.agg(F.min("value"), F.max("value")).drop("by").collect()
-
 
 class AppendTable:
     """A table to which each batch adds rows."""
@@ -99,154 +59,3 @@ class AppendTable:
     def read_latest(self, before: int | None = None) -> DataFrame:
         """The rows of the last committed batch alone, for state that each batch saves whole."""
         return self.read_batches(self.latest(before))
-
-
-class SortedLog:
-    """A table of consecutive batches that stays cheap to look into, however many there are.
-
-    Every ``fan_in`` batches are copied into one run, every ``fan_in`` runs into a longer one, and
-    so on. The batches before any given one then lie in a logarithmic number of folders, whose
-    names follow from its number. All files are sorted by ``sorted_by``, so that a filter on those
-    columns skips most of their pages. ``condense`` gets a run's rows and its first batch's number.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        sorted_by: Sequence[str],
-        fan_in: int = 8,
-        condense: Callable[[DataFrame, int], DataFrame] = lambda rows, _: rows,
-    ):
-        self.singles = AppendTable(spark, path, schema)
-        self._spark, self._path, self._schema = spark, path, schema
-        self._sorted_by, self._fan_in, self._condense = sorted_by, fan_in, condense
-
-    def _folder(self, first: int, size: int) -> str:
-        name = f"batch={first}" if size == 1 else f"run={first}-{first + size - 1}"
-        return f"{self._path}/{name}"
-
-    def _folders(self, first: int, size: int, before: int) -> Iterator[str]:
-        """The fewest committed folders that hold a run's batches, as far as they are ``before``."""
-        folder = self._folder(first, size)
-        if first + size <= before and storage.is_committed(self._spark, folder):
-            yield folder
-        elif size > 1:
-            yield from self._parts(first, size, before)
-
-    def _parts(self, first: int, size: int, before: int) -> Iterator[str]:
-        for start in range(first, min(first + size, before), size // self._fan_in):
-            yield from self._folders(start, size // self._fan_in, before)
-
-    def folders(self, before: int | None = None) -> list[str]:
-        """The folders that hold all committed batches, or those before a given one."""
-        if before is None:
-            before = max(self.singles.latest(), default=-1) + 1
-        size = 1
-        while size < before:
-            size *= self._fan_in
-        return list(self._folders(0, size, before))
-
-    def scan(self, folders: Sequence[str]) -> DataFrame:
-        """The rows in some of the table's folders."""
-        if not folders:
-            return empty_table(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(*folders)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """All committed rows, or those of the batches before a given one."""
-        return self.scan(self.folders(before))
-
-    def write(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Store the rows of one batch, and the runs that it completes; return a scan of them."""
-        own, size = self._folder(batch, 1), self._fan_in
-        write_dataset(rows.to(self._schema).sortWithinPartitions(*self._sorted_by), own)
-        while (batch + 1) % size == 0:
-            first = batch + 1 - size
-            run = self._condense(self.scan(list(self._parts(first, size, batch + 1))), first)
-            write_dataset(run.orderBy(*self._sorted_by), self._folder(first, size))
-            size *= self._fan_in
-        return self.scan([own])
-
-
-class UpsertTable:
-    """A keyed table to which each batch writes only the rows it changes.
-
-    The changes form a :class:`SortedLog`, by default in key order. Its runs, and its readers, take
-    the newest version of every key.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        keys: Sequence[str],
-        fan_in: int = 8,
-        sorted_by: Sequence[str] | None = None,
-    ):
-        self.schema = schema
-        self.keys = list(keys)
-        self._sorted_by = sorted_by or keys
-        stored = record(schema, _batch=LONG, _removed=FLAG)
-        self._changes = SortedLog(spark, path, stored, self._sorted_by, fan_in, self._condensed)
-
-    def _versioned(self, rows: DataFrame, batch: int, removed: bool = False) -> DataFrame:
-        version = {"_batch": F.lit(batch), "_removed": F.lit(removed)}
-        return rows.to(self.schema).withColumns(version)
-
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_batch")))
-        return versions.withColumn("_age", age).where("_age = 1").drop("_age")
-
-    def _condensed(self, versions: DataFrame, first_batch: int) -> DataFrame:
-        """A removal has to be remembered only while an earlier run may still hold its key."""
-        newest = self._newest(versions)
-        return newest if first_batch else newest.where("NOT _removed")
-
-    def batches(self) -> list[int]:
-        """The numbers of the committed batches, ascending."""
-        return self._changes.singles.batches()
-
-    def upsert(self, rows: DataFrame, batch: int, replacing: DataFrame | None = None) -> DataFrame:
-        """Insert or replace ``rows``, one per key, and return a scan of them.
-
-        Keys of ``replacing`` that are not among ``rows`` leave the table.
-        """
-        changes = self._versioned(rows, batch)
-        if replacing is not None:
-            gone = replacing.select(*self.keys).subtract(rows.select(*self.keys))
-            changes = changes.unionByName(self._versioned(gone, batch, removed=True))
-        return self._changes.write(changes, batch).where("NOT _removed").to(self.schema)
-
-    def read(
-        self,
-        before: int | None = None,
-        narrow: Callable[[DataFrame], DataFrame] | None = None,
-    ) -> DataFrame:
-        """The current rows, or the rows as they were before a given batch.
-
-        ``narrow`` filters the stored versions before they are shuffled. It must keep either all
-        versions of a key or none, so it may look only at the key columns.
-        """
-        folders = self._changes.folders(before)
-        versions = self._changes.scan(folders)
-        if folders and narrow is not None:
-            versions = narrow(versions)
-        if len(folders) > 1:
-            versions = self._newest(versions)
-        return versions.where("NOT _removed").to(self.schema)
-
-    def read_matching(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows that agree with a stored row of ``wanted`` in the key columns that it has.
-
-        Those have to include the column by which the table is sorted first. Null agrees with null.
-        """
-        key = F.struct(*(name for name in self.keys if name in wanted.columns))
-
-        def matching(versions: DataFrame) -> DataFrame:
-            nearby = versions.where(among(self._sorted_by[0], wanted))
-            return nearby.join(wanted.select(key.alias("_key")), key == F.col("_key"), "left_semi")
-
-        return self.read(before, matching)

@@ -1,67 +1,46 @@
-"""A Parquet table partitioned by ``trade_month`` whose merges cost as much as their batch."""
+"""A Parquet table partitioned by ``trade_month``, which takes merges and has a catalog name."""
 
 import json
 from collections.abc import Sequence
-from typing import NamedTuple
-from uuid import uuid4
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallydesk.schemas import TEXT, record
-from tallydesk.session import in_parallel
 from tallydesk.sources import storage
-from tallydesk.sources.batch_tables import UpsertTable, among
+from tallydesk.sources.bucketed_table import BucketedTable, Staging, Upsert
 from tallydesk.sources.scratch import materialize
-from tallydesk.sources.tables import empty_dataset, empty_table, read_dataset
 
-MONTH, SEGMENT = "trade_month", "segment"
-
-# A segment has at most this many rows, and at most what one task writes.
-SEGMENT_ROWS_SETTING = "spark.tallydesk.segmentRows"
-_DEFAULT_SEGMENT_ROWS = 2**20
+MONTH = "trade_month"
 
 _OUTCOMES = {
-    "inserted": "count_if(_rival_segment IS NULL)",
-    "updated": "count_if(_wins AND _rival_segment IS NOT NULL)",
+    "inserted": "count_if(_rival_month IS NULL)",
+    "updated": "count_if(_wins AND _rival_month IS NOT NULL)",
     "ignored": "count_if(NOT _wins)",
 }
 
 
 class Merge(NamedTuple):
-    """A merge that is ready to apply: the folder of its ``rows``, and what they do to the table.
+    """What a merge did: the ``months`` it changed, its three counts, and the merge it ``follows``.
 
-    ``written`` and ``emptied`` are segments, each as its month and its name. ``counts_by`` has the
-    three counts for each value of a column, if the merge was asked for that.
+    ``counts_by`` has those counts for each value of a column, if the merge was asked for that.
     """
 
-    merge_id: str
-    number: int
-    rows: str
-    written: list[list[str]]
-    emptied: list[list[str]]
+    follows: str | None
+    months: list[str]
     inserted: int
     updated: int
     ignored: int
-    counts_by: dict[str, dict[str, int]] | None = None
-
-    @property
-    def months(self) -> list[str]:
-        """All months that the merge changes."""
-        return sorted({month for month, _ in self.written + self.emptied})
-
+    counts_by: dict[str, dict[str, int]]
 
-class MonthlyTable:
-    """A table in the layout ``trade_month=.../segment=...``, with one writer at a time.
 
-    A narrow index, sorted by the first of the ``keys``, tells in which segment each key lies. A
-    merge reads only the segments that hold its keys, rewrites only those that lose a row, and puts
-    its own rows into new ones.
+class MonthlyTable(BucketedTable):
+    """One row per key, in the layout ``trade_month=.../bucket=...``.
 
-    Spark does not change several partitions atomically. A merge therefore first saves the rows it
-    will write, then notes that under ``_merges``, and only then touches the segments. A merge that
-    was cut off is finished by the next one. Readers ignore that folder.
+    A key may move to another month but stays in its bucket. So a merge finds the stored rows that
+    it competes with in a few columns of its own buckets, and rewrites only the partitions that
+    gain or lose a row. Readers ignore the folder ``_merges``.
     """
 
     def __init__(
@@ -72,59 +51,18 @@ class MonthlyTable:
         keys: Sequence[str],
         catalog_name: str | None = None,
     ):
-        self.spark = spark
-        self.path = path
-        self.schema = schema
-        self.keys = list(keys)
+        super().__init__(spark, path, schema, keys, period=MONTH)
         self.catalog_name = catalog_name
-        self._log = f"{path}/_merges"
-        self._stored = record(schema, **{SEGMENT: TEXT})
-        places = StructType([self._stored[name] for name in (*keys, MONTH, SEGMENT)])
-        self._index = UpsertTable(spark, f"{self._log}/index", places, keys)
-
-    def _in_segments(self, rows: DataFrame, merge_number: int) -> DataFrame:
-        """Deal rows into new segments: one for a small month, and many for a large one."""
-        size = int(self.spark.conf.get(SEGMENT_ROWS_SETTING, str(_DEFAULT_SEGMENT_ROWS)))
-        name = F.expr(f"concat('m{merge_number}_', monotonically_increasing_id() DIV {size})")
-        balanced = rows.to(self.schema).hint("rebalance", MONTH)
-        return balanced.sortWithinPartitions(MONTH, *self.keys).withColumn(SEGMENT, name)
-
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        writer = rows.write.partitionBy(MONTH, SEGMENT)
-        writer.option("partitionOverwriteMode", overwrite_mode).parquet(self.path, mode="overwrite")
-
-    def _folder(self, month: str, segment: str) -> str:
-        return f"{self.path}/{MONTH}={month}/{SEGMENT}={segment}"
-
-    def _read_segments(self, segments: Sequence[Sequence[str]]) -> DataFrame:
-        """The rows of some segments. No other folder is even listed."""
-        return self._read_folders([self._folder(*segment) for segment in segments])
-
-    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return empty_table(self.spark, self._stored)
-        reader = self.spark.read.schema(self._stored).option("basePath", self.path)
-        return reader.parquet(*folders)
-
-    def read(self) -> DataFrame:
-        """The table's current rows; none if it was never written."""
-        if not storage.exists(self.spark, self.path):
-            return empty_table(self.spark, self.schema)
-        return read_dataset(self.spark, self.path, self.schema)
-
-    def read_months(self, months: Sequence[str]) -> DataFrame:
-        """The rows of some months that the table has, or had. No other folder is even listed."""
-        return self._read_folders([f"{self.path}/{MONTH}={month}" for month in months])
+        self._merges = Staging(spark, f"{path}/_merges", self)
 
     def replace(self, rows: DataFrame) -> None:
-        """Replace the whole table."""
         self._register()
-        self._write(self._in_segments(rows, 0), "static")
-        self._index_loaded_rows()
+        super().replace(rows)
         self.publish()
 
-    def _index_loaded_rows(self) -> None:
-        self._index.upsert(read_dataset(self.spark, self.path, self._stored), 0)
+    def overwrite_from(self, folder: str, emptied: Sequence[str]) -> None:
+        super().overwrite_from(folder, emptied)
+        self.publish()
 
     def publish(self) -> None:
         """Make the catalog show the current files under the table's name, if it has one."""
@@ -142,8 +80,8 @@ class MonthlyTable:
         location = storage.qualified(self.spark, self.path)
         if not self.spark.catalog.tableExists(self.catalog_name):
             self._catalog_sql(
-                f"CREATE TABLE IDENTIFIER(:name) ({self._stored.toDDL()}) USING parquet "
-                f"PARTITIONED BY ({MONTH}, {SEGMENT}) LOCATION :location",
+                f"CREATE TABLE IDENTIFIER(:name) ({self.stored.toDDL()}) USING parquet "
+                f"PARTITIONED BY ({', '.join(self.partitioning)}) LOCATION :location",
                 location=location,
             )
             return
@@ -152,10 +90,9 @@ class MonthlyTable:
         if taken is None or storage.qualified(self.spark, taken) != location:
             raise ValueError(f"The table {self.catalog_name} already exists outside {location}.")
 
-    def completed(self, merge_id: str) -> Merge | None:
-        """The merge of that name, if it is complete."""
-        saved = storage.read_json(self.spark, f"{self._log}/{merge_id}.done")
-        return saved and Merge(**saved)
+    def has_merged(self, merge_id: str) -> bool:
+        """Whether the merge of that name is complete."""
+        return self._merges.outcome(merge_id) is not None
 
     def merge(
         self, merge_id: str, candidates: DataFrame, precedence: Column, count_by: str | None = None
@@ -165,101 +102,35 @@ class MonthlyTable:
         A candidate replaces a stored row only if its ``precedence`` is strictly smaller. The
         outcomes are also counted per value of ``count_by``, a text column with few values.
         """
-        number = self._finish_interrupted() + 1
-        if done := self.completed(merge_id):
-            return done
-        candidates = materialize(candidates.to(self.schema))
-        judged = materialize(self._judged(candidates, precedence, number))
-        losing, *counts = judged.selectExpr(
-            "collect_set(IF(_wins, _rival_segment, NULL))", *_OUTCOMES.values()
-        ).first()
-        if count_by:
-            groups = judged.groupBy(count_by).agg(*map(F.expr, _OUTCOMES.values())).collect()
-            counts.append({value: dict(zip(_OUTCOMES, found)) for value, *found in groups})
-        winners = judged.where("_wins")
-        kept = self._keyed(self._read_segments(losing)).join(winners, "_key", "left_anti")
-        name = f"rows-{uuid4().hex}"
-        staging = f"{self._log}/{name}"
-        kept.to(self._stored).unionByName(self._in_segments(winners, number)).write.parquet(staging)
-
-        staged = read_dataset(self.spark, staging, self._stored)
-        (written,) = staged.agg(F.collect_set(F.array(MONTH, SEGMENT))).first()
-        emptied = set(map(tuple, losing)) - set(map(tuple, written))
-        merge = Merge(merge_id, number, name, sorted(written), sorted(map(list, emptied)), *counts)
-        storage.write_json(self.spark, f"{self._log}/{number % 2}.plan", merge._asdict())
-        self._apply(merge)
-        file_system, own_staging = storage.locate(self.spark, staging)
-        file_system.delete(own_staging, True)
-        return merge
 
-    def _keyed(self, rows: DataFrame) -> DataFrame:
-        """Add the key as one value, under which a null part equals itself."""
-        return rows.withColumn("_key", F.struct(*self.keys))
+        def prepare() -> tuple[list[Upsert], dict[str, Any]]:
+            judged = materialize(self._judged(materialize(candidates.to(self.schema)), precedence))
+            figures, winners = _merge_figures(judged, count_by), judged.where("_wins")
+            losers = winners.selectExpr(*self.keys, f"_rival_month AS {MONTH}").dropna(subset=MONTH)
+            upsert = Upsert(self, winners.to(self.schema), losers if figures["updated"] else None)
+            return [upsert] if figures["months"] else [], figures
 
-    def _judged(self, candidates: DataFrame, precedence: Column, number: int) -> DataFrame:
-        """The candidates, each with the segment of its stored rival and whether it ``_wins``."""
-        segment, is_near = F.array(MONTH, SEGMENT), among(self.keys[0], candidates)
-        candidates = self._keyed(candidates)
+        return Merge(**self._merges.apply(merge_id, prepare))
 
-        # The semi-join comes first so that a small batch is broadcast and no segment is shuffled.
-        def contested(stored: DataFrame) -> DataFrame:
-            return self._keyed(stored.where(is_near)).join(candidates, "_key", "left_semi")
-
-        (segments,) = self._index.read(number, contested).agg(F.collect_set(segment)).first()
-        rivals = contested(self._read_segments(segments)).select(
-            "_key", precedence.alias("_rival"), segment.alias("_rival_segment")
-        )
-        wins = F.col("_rival_segment").isNull() | (precedence < F.col("_rival"))
-        return candidates.join(rivals, "_key", "left").withColumn("_wins", wins).drop("_rival")
-
-    def _apply(self, merge: Merge) -> None:
-        """Write a merge's rows to their segments and record it as done. This can be repeated."""
-        rows = read_dataset(self.spark, f"{self._log}/{merge.rows}", self._stored)
-        added = rows.where(F.col(SEGMENT).startswith(f"m{merge.number}_"))
-        in_parallel(
-            self.spark,
-            lambda: self._change_segments(merge, rows),
-            lambda: self._index.upsert(added, merge.number),
+    def _judged(self, candidates: DataFrame, precedence: Column) -> DataFrame:
+        """The candidates, each with the month of its stored rival and whether it ``_wins``."""
+        key = F.struct(*self.keys)
+        rivals = self.read_matching(candidates.select(*self.keys)).select(
+            key.alias("_key"), precedence.alias("_rival"), F.col(MONTH).alias("_rival_month")
         )
-        storage.write_json(self.spark, f"{self._log}/{merge.merge_id}.done", merge._asdict())
-
-    def _change_segments(self, merge: Merge, rows: DataFrame) -> None:
-        if merge.written:
-            self._write(rows, "dynamic")
-        for segment in merge.emptied:
-            empty_dataset(self.spark, self._folder(*segment))
-        shrunk = {f"{self.path}/{MONTH}={month}" for month, _ in merge.emptied}
-        vacant = [path for path in shrunk if read_dataset(self.spark, path, self.schema).isEmpty()]
-        # Without a segment's folder in it, a month is no partition of the table any more.
-        for path in vacant:
-            empty_dataset(self.spark, path)
-        self._announce(merge, lost_a_month=bool(vacant))
-
-    def _announce(self, merge: Merge, lost_a_month: bool) -> None:
-        """Tell the catalog of a merge's segments, if possible without listing all the others."""
-        if self.catalog_name is None:
-            return
-        if lost_a_month or not self.spark.catalog.tableExists(self.catalog_name):
-            self.publish()
-        elif merge.written:
-            self._register()
-            added = " ".join(
-                f"PARTITION ({MONTH} = '{month}', {SEGMENT} = '{segment}')"
-                for month, segment in merge.written
-            )
-            self._catalog_sql(f"ALTER TABLE IDENTIFIER(:name) ADD IF NOT EXISTS {added}")
-
-    def _finish_interrupted(self) -> int:
-        """Complete the last merge, or the load before the first, and return the merge's number.
-
-        Plans take turns in two files, so that one which is cut off leaves the one before it.
-        """
-        plans = (storage.read_json(self.spark, f"{self._log}/{turn}.plan") for turn in (0, 1))
-        last = max((Merge(**plan) for plan in plans if plan), key=lambda m: m.number, default=None)
-        if last is None:
-            if storage.is_committed(self.spark, self.path) and not self._index.batches():
-                self._index_loaded_rows()
-            return 0
-        if not self.completed(last.merge_id):
-            self._apply(last)
-        return last.number
+        wins = F.col("_rival_month").isNull() | (precedence < F.col("_rival"))
+        judged = candidates.join(rivals, key == F.col("_key"), "left").withColumn("_wins", wins)
+        return judged.drop("_key", "_rival")
+
+
+def _merge_figures(judged: DataFrame, count_by: str | None) -> dict[str, Any]:
+    reached = (f"collect_set(IF(_wins, {month}, NULL))" for month in (MONTH, "_rival_month"))
+    groups = judged.groupBy(count_by or F.lit("all")).agg(
+        F.expr(" || ".join(reached)), *map(F.expr, _OUTCOMES.values())
+    )
+    months, counts_by = set(), {}
+    for value, own_months, *counts in groups.collect():
+        months.update(own_months)
+        counts_by[value] = dict(zip(_OUTCOMES, counts, strict=True))
+    totals = {name: sum(counts[name] for counts in counts_by.values()) for name in _OUTCOMES}
+    return {"months": sorted(months), **totals, "counts_by": counts_by}

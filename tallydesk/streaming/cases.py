@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from tallydesk.functions.times import month_key
 from tallydesk.operators.cases import (
     CLOSED_STATES,
     STANDARD_SERVICE_LEVELS,
@@ -13,11 +14,11 @@ from tallydesk.operators.cases import (
 )
 from tallydesk.operators.rows import stack
 from tallydesk.schemas import CASE_EVENTS, INT, TEXT, TIME, record
-from tallydesk.session import in_parallel
-from tallydesk.sources.batch_tables import AppendTable, UpsertTable
+from tallydesk.sources.batch_tables import AppendTable
+from tallydesk.sources.bucketed_table import BucketedTable, Upsert
 from tallydesk.sources.scratch import materialize
 from tallydesk.sources.tables import stream_dataset
-from tallydesk.streaming.job import StreamJob
+from tallydesk.streaming.job import UpsertJob
 
 CASE_STATUS = record(
     case_id=TEXT,
@@ -28,10 +29,11 @@ CASE_STATUS = record(
     sla_status=TEXT,
 )
 
-_STORED = record(CASE_STATUS, assignment=record(state_time=TIME, stage_no=INT, reviewer=TEXT))
+_ASSIGNMENT = record(state_time=TIME, stage_no=INT, reviewer=TEXT)
+_STORED = record(CASE_STATUS, assignment=_ASSIGNMENT, opened_month=TEXT)
 
 
-class CaseSla(StreamJob):
+class CaseSla(UpsertJob):
     """Keeps every case's state, and whether it met, broke, is within or is past its SLA.
 
     A batch's steps are merged into the stored roll-ups of their cases. So steps may come in any
@@ -45,18 +47,19 @@ class CaseSla(StreamJob):
     ):
         super().__init__(spark, output)
         self._levels = levels
-        self.cases = UpsertTable(spark, f"{output}/case_status", _STORED, ["case_id"])
+        path = f"{output}/case_status"
+        self.cases = BucketedTable(spark, path, _STORED, ["case_id"], period="opened_month")
+        self.tables = [self.cases]
         self._watched = AppendTable(spark, f"{output}/watched_cases", _STORED)
 
     def stream(self, reader: DataStreamReader, inbox: str) -> DataFrame:
         return stream_dataset(reader, inbox, CASE_EVENTS)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(roll_up(batch), self.spark)
-        known = self.cases.read_matching(arrived, before=batch_id)
-        both = stack(arrived, known.withColumnRenamed("current_state", "final_state"))
+    def upserts(self, arrived: DataFrame, batch_id: int) -> list[Upsert]:
+        known = materialize(self.cases.read_matching(arrived))
+        both = stack(roll_up(arrived), known.withColumnRenamed("current_state", "final_state"))
         merged = roll_up(deciding_steps(both)).withColumnRenamed("final_state", "current_state")
-        changed = materialize(merged.to(_STORED))
+        changed = materialize(merged.withColumn("opened_month", month_key("opened_at")).to(_STORED))
         watched = self._watched.read_batches([batch_id - 1] if batch_id else [])
         (latest,) = changed.unionByName(watched).agg(F.max("updated_at").cast(TEXT)).first()
         now = F.lit(latest).cast(TIME)
@@ -72,11 +75,8 @@ class CaseSla(StreamJob):
         updates = cases.where(~status.eqNullSafe(F.col("sla_status")))
         # The case with the latest step stays on the list, to tell the next batch the time.
         to_watch = cases.where((status == "running") | (F.col("updated_at") == now))
-        in_parallel(
-            self.spark,
-            lambda: self.cases.upsert(updates.withColumn("sla_status", status), batch_id),
-            lambda: self._watched.write(to_watch.withColumn("sla_status", status), batch_id),
-        )
+        self._watched.write(to_watch.withColumn("sla_status", status), batch_id)
+        return [Upsert(self.cases, updates.withColumn("sla_status", status), replacing=known)]
 
     def table(self) -> DataFrame:
         return self.cases.read().to(CASE_STATUS)

@@ -11,9 +11,11 @@ from tallydesk.operators.finance import MONTH_AND_CLASS, STANDARD_BUDGET, Budget
 from tallydesk.operators.rows import stack
 from tallydesk.schemas import BOOKED_TRADES, DATE, DOUBLE, LONG, TEXT, TIME, VARIANCE_REPORT, record
 from tallydesk.session import in_parallel
-from tallydesk.sources.batch_tables import AppendTable, UpsertTable
+from tallydesk.sources.batch_tables import AppendTable
+from tallydesk.sources.bucketed_table import BucketedTable, Upsert
+from tallydesk.sources.scratch import materialize
 from tallydesk.sources.tables import read_asset_classes, stream_dataset
-from tallydesk.streaming.job import StreamJob
+from tallydesk.streaming.job import StreamJob, UpsertJob
 
 DAILY_FLASH = record(
     trade_date=DATE,
@@ -27,7 +29,7 @@ _OPEN_DAYS = record(DAILY_FLASH, clock=TIME)
 _DAY_AND_CLASS = ("trade_date", "asset_class")
 
 
-class FlashVariance(StreamJob):
+class FlashVariance(UpsertJob):
     """Keeps the monthly flash, its budgets and its variance flags current.
 
     Spark holds the monthly totals as aggregation state. There is no watermark, because a trade
@@ -47,17 +49,18 @@ class FlashVariance(StreamJob):
         self._asset_classes = asset_classes
         self._policy = policy
         path = f"{output}/live_variance"
-        self.report = UpsertTable(spark, path, VARIANCE_REPORT, MONTH_AND_CLASS)
+        self.report = BucketedTable(spark, path, VARIANCE_REPORT, MONTH_AND_CLASS)
+        self.tables = [self.report]
 
     def stream(self, reader: DataStreamReader, inbox: str) -> DataFrame:
         trades = stream_dataset(reader, inbox, BOOKED_TRADES)
         master = read_asset_classes(self.spark, self._asset_classes)
         return finance.monthly_flash(finance.classify(trades, master))
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        budgeted = finance.with_trailing_budget(batch, self._policy)
+    def upserts(self, arrived: DataFrame, batch_id: int) -> list[Upsert]:
+        budgeted = finance.with_trailing_budget(arrived, self._policy)
         current = finance.with_variance(budgeted, self._policy).to(VARIANCE_REPORT)
-        self.report.upsert(current.subtract(self.report.read(before=batch_id)), batch_id)
+        return [Upsert(self.report, materialize(current.subtract(self.report.read())))]
 
     def table(self) -> DataFrame:
         return self.report.read()

@@ -1,63 +1,59 @@
 """A live view of each client's holdings and realized gains."""
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tallydesk.functions.numbers import total
-from tallydesk.functions.times import instant
-from tallydesk.operators.lots import (
-    MAX_POSITION_QUANTITY,
-    MOVEMENTS,
-    POSITION,
-    as_buys,
-    client_trades,
-    lot_ledger,
-)
+from tallydesk.functions.times import month_key
+from tallydesk.operators.lots import MOVEMENTS, as_buys, lot_ledger, taxable_trades
 from tallydesk.operators.ordered import OrderedRows, Span, running_sum
-from tallydesk.operators.positions import lot_entries
+from tallydesk.operators.positions import OPEN_QUANTITY, lot_entries
 from tallydesk.operators.rows import stack
 from tallydesk.schemas import (
     BOOKED_TRADES,
-    DATE,
     DOUBLE,
     LONG,
     LOT_LEDGER,
     MONEY,
+    POSITION,
     TEXT,
     TIME,
     UNITS,
     record,
 )
 from tallydesk.session import in_parallel
-from tallydesk.sources.batch_tables import SortedLog, UpsertTable, among
+from tallydesk.sources.bucketed_table import BucketedTable, History, Upsert
 from tallydesk.sources.scratch import materialize
 from tallydesk.sources.tables import empty_table, stream_dataset
-from tallydesk.streaming.job import StreamJob
+from tallydesk.streaming.job import UpsertJob
 
-# The two date columns let Parquet skip the history that a batch does not reach back to.
-_TRADES = record(MOVEMENTS, quantity=DOUBLE, trade_date=DATE)
-_LOTS = record(LOT_LEDGER, held_until=DATE)
-_LOT_KEY = (*POSITION, "held_until", "buy_event_id", "sell_event_id")
+_TRADES = record(MOVEMENTS, trade_month=TEXT)
+# Lots are partitioned by the month of their sale, and the open ones lie after all months.
+_LOTS = record(LOT_LEDGER, sale_month=TEXT)
+_LOT_KEY = (*POSITION, "buy_event_id", "sell_event_id")
+_UNSOLD = "open"
 
 # Dollars are added and taken back many times, so they are kept as exact decimals. Amounts too
-# large for those are added up apart, as doubles.
+# large for those are doubles, which cannot be taken back: they are added up anew from the lots.
 _DOLLARS = ("realized_gain_usd", "open_cost_basis_usd")
 _LARGEST_EXACT_USD = 1e15
-_SUMS = record(
-    trade_count=LONG,
-    traded_quantity=DOUBLE,
-    lot_count=LONG,
-    open_quantity=UNITS,
+_EXACT = record(
+    **dict.fromkeys(("trade_count", "lot_count", "huge_lots"), LONG),
     **dict.fromkeys(_DOLLARS, MONEY),
-    **{f"huge_{name}": DOUBLE for name in _DOLLARS},
+    open_units=UNITS,
+)
+_HUGE = ("open_excess", *(f"huge_{name}" for name in _DOLLARS))
+_TOTALS = record(
+    _EXACT,
+    **dict.fromkeys(_HUGE, DOUBLE),
+    client_id=TEXT,
+    symbol=TEXT,
+    last=record(event_time=TIME, event_id=TEXT),
 )
-_TOTALS = record(_SUMS, client_id=TEXT, symbol=TEXT, last=record(event_time=TIME, event_id=TEXT))
 
 
-class ClientGains(StreamJob):
+class ClientGains(UpsertJob):
     """Keeps the FIFO lots and the totals of every position current as trades arrive.
 
     Trades that follow all earlier ones of their position only add lots, and touch the open lots
@@ -67,126 +63,118 @@ class ClientGains(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        by_day = [*POSITION, "trade_date"]
-        self.trades = SortedLog(spark, f"{output}/client_trades", _TRADES, sorted_by=by_day)
-        self.lots = UpsertTable(spark, f"{output}/client_lots", _LOTS, _LOT_KEY)
-        self.totals = UpsertTable(spark, f"{output}/client_gains", _TOTALS, POSITION)
+        self.trades = History(spark, f"{output}/client_trades", _TRADES, "client_id", "trade_month")
+        self.lots = BucketedTable(spark, f"{output}/client_lots", _LOTS, _LOT_KEY, "sale_month")
+        self.totals = BucketedTable(spark, f"{output}/client_gains", _TOTALS, POSITION)
+        self.tables = [self.lots, self.totals]
 
     def stream(self, reader: DataStreamReader, inbox: str) -> DataFrame:
-        trades = client_trades(stream_dataset(reader, inbox, BOOKED_TRADES))
-        return trades.withColumn("trade_date", F.to_date("event_time")).select(*_TRADES.names)
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self.trades.write(batch, batch_id)
-        touched = materialize(self._touched(arrived, batch_id))
-        matchable = touched.where("is_matchable")
-        late, selling = matchable.where("is_late"), matchable.where("draws_on_holdings")
-        earliest, sellers = matchable.selectExpr(
-            "min(IF(is_late, since, NULL))", "count_if(draws_on_holdings)"
+        trades = taxable_trades(stream_dataset(reader, inbox, BOOKED_TRADES))
+        return trades.withColumn("trade_month", month_key("event_time")).to(_TRADES)
+
+    def upserts(self, arrived: DataFrame, batch_id: int) -> list[Upsert]:
+        touched, _ = in_parallel(
+            self.spark,
+            lambda: materialize(self._touched(arrived)),
+            lambda: self.trades.add(arrived, batch_id),
+        )
+        earliest, sellers, huge = touched.agg(
+            month_key(F.expr("min(IF(is_late, since, NULL))")),
+            F.count_if("draws_on_holdings"),
+            F.count_if("was_huge"),
         ).first()
 
-        on_time = arrived.join(matchable.where("NOT is_late"), list(POSITION), "left_semi")
+        on_time = arrived.join(touched.where("NOT is_late"), list(POSITION), "left_semi")
         steps = [lambda: (empty_table(self.spark, _LOTS), on_time.to(MOVEMENTS))]
         if sellers:
-            steps.append(lambda: self._drawn_on(selling, batch_id))
+            steps.append(lambda: self._drawn_on(touched.where("draws_on_holdings")))
         if earliest:
-            steps.append(lambda: self._wound_back(late, earliest, batch_id))
+            steps.append(lambda: self._wound_back(touched.where("is_late"), earliest))
         undone, to_match = (stack(*tables) for tables in zip(*in_parallel(self.spark, *steps)))
-        held_until = F.coalesce(F.to_date("sell_date"), F.lit(date.max))
-        redone = lot_ledger(materialize(to_match)).withColumn("held_until", held_until)
+        sale_month = F.coalesce(month_key("sell_date"), F.lit(_UNSOLD))
+        redone = lot_ledger(materialize(to_match)).withColumn("sale_month", sale_month)
         redone = materialize(redone.to(_LOTS))
-        in_parallel(
-            self.spark,
-            lambda: self.lots.upsert(redone, batch_id, replacing=undone),
-            lambda: self.totals.upsert(_new_totals(touched, undone, redone), batch_id),
-        )
 
-    def _touched(self, arrived: DataFrame, batch_id: int) -> DataFrame:
-        """What the batch brings to each position, beside the totals that were ``known`` of it."""
+        entries = [
+            touched.where("known IS NOT NULL").select("known.*").drop(*_HUGE),
+            touched.select(*POSITION, "trade_count", "last"),
+            _entries(undone, sign=-1).drop(*_HUGE),
+            _entries(redone),
+        ]
+        if huge:
+            lasting = self._lots_of(touched.where("was_huge")).subtract(undone)
+            entries.append(_entries(lasting).select(*POSITION, *_HUGE))
+        sums = (total(name).alias(name) for name in (*_EXACT.names, *_HUGE))
+        totals = stack(*entries).groupBy(*POSITION).agg(*sums, F.max("last").alias("last"))
+        return [Upsert(self.lots, redone, undone), Upsert(self.totals, materialize(totals))]
+
+    def _touched(self, arrived: DataFrame) -> DataFrame:
+        """What the batch brings to each position, beside the totals that were ``known`` of it.
+
+        ``sold`` is null after a huge sale, which may reach any lot.
+        """
         trade = F.struct("event_time", "event_id")
         brought = arrived.groupBy(*POSITION).agg(
             F.count("*").alias("trade_count"),
-            total("quantity").alias("traded_quantity"),
-            F.try_sum(F.expr("IF(is_buy, 0, units)")).alias("sold"),
-            F.min("trade_date").alias("since"),
+            F.expr("IF(every(is_buy OR excess IS NULL), sum(IF(is_buy, 0, units)), NULL) AS sold"),
+            F.to_date(F.min("event_time")).alias("since"),
             F.min(trade).alias("first"),
             F.max(trade).alias("last"),
         )
-        known = self.totals.read_matching(arrived, before=batch_id)
         is_late = F.expr("nvl(first <= known.last, false)")
-        quantity = F.expr("traded_quantity + nvl(known.traded_quantity, 0)")
         flags = {
             "is_late": is_late,
-            "draws_on_holdings": ~is_late & F.expr("sold > 0 AND known.open_quantity > 0"),
-            "is_matchable": quantity < MAX_POSITION_QUANTITY,
+            "draws_on_holdings": ~is_late & F.expr("NOT sold <=> 0 AND known.open_units > 0"),
+            "was_huge": F.col("known.huge_lots") > 0,
         }
-        beside = known.select(*POSITION, F.struct("*").alias("known"))
-        return brought.join(beside, list(POSITION), "left").withColumns(flags)
-
-    def _drawn_on(self, selling: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        """The oldest open lots, as far as the batch's sales reach, and the same as buys."""
+        known = self.totals.read_matching(arrived).select(*POSITION, F.struct("*").alias("known"))
+        return brought.join(known, list(POSITION), "left").withColumns(flags)
 
-        def held(lots: DataFrame) -> DataFrame:
-            is_held = F.col("held_until") == F.lit(date.max)
-            nearby = lots.where(among("client_id", selling) & is_held)
-            return nearby.join(selling, list(POSITION), "left_semi")
+    def _lots_of(self, positions: DataFrame) -> DataFrame:
+        nearby = self.lots.read_around(positions)
+        return nearby.join(positions, list(POSITION), "left_semi").to(_LOTS)
 
-        holdings = materialize(self.lots.read(batch_id, narrow=held))
+    def _drawn_on(self, selling: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The oldest open lots, as far as the batch's sales reach, and the same as buys."""
+        holdings = materialize(self._lots_of(selling.withColumn("sale_month", F.lit(_UNSOLD))))
         queues = OrderedRows.of(holdings, POSITION, ["buy_date", "buy_event_id"])
         queued = queues.with_running(ahead=running_sum("units", Span.BEFORE)).rows
-        reached = queued.join(selling, list(POSITION)).where("ahead < sold")
+        reached = queued.join(selling, list(POSITION)).where("sold IS NULL OR ahead < sold")
         undone = materialize(reached.to(_LOTS))
         return undone, as_buys(undone)
 
-    def _wound_back(
-        self, late: DataFrame, earliest: date, batch_id: int
-    ) -> tuple[DataFrame, DataFrame]:
+    def _wound_back(self, late: DataFrame, earliest: str) -> tuple[DataFrame, DataFrame]:
         """The lots that late trades can change, and all trades to match in their place."""
-        of_clients = among("client_id", late)
 
-        def affected(rows: DataFrame, day: str) -> DataFrame:
-            recent = rows.where(of_clients & (F.col(day) >= instant(earliest).cast(DATE)))
-            return recent.join(late, list(POSITION)).where(F.col(day) >= F.col("since"))
+        def affected(table: BucketedTable, moment: str) -> DataFrame:
+            recent = table.read_around(late, since=earliest).join(late, list(POSITION))
+            return recent.where(f"{moment} IS NULL OR DATE({moment}) >= since")
 
-        undone = materialize(self.lots.read(batch_id, lambda lots: affected(lots, "held_until")))
+        undone = materialize(affected(self.lots, "sell_date").to(_LOTS))
         held_then = undone.join(late, list(POSITION)).where("DATE(buy_date) < since")
-        traded_since = affected(self.trades.read(before=batch_id + 1), "trade_date")
+        traded_since = affected(self.trades, "event_time")
         return undone, as_buys(held_then).unionByName(traded_since.to(MOVEMENTS))
 
     def table(self) -> DataFrame:
         dollars = {name: F.col(name).cast(DOUBLE) + F.col(f"huge_{name}") for name in _DOLLARS}
-        matched = self.totals.read().where(F.col("traded_quantity") < MAX_POSITION_QUANTITY)
-        return matched.withColumns(dollars).selectExpr(
+        totals = self.totals.read().withColumns(dollars)
+        return totals.selectExpr(
             *POSITION,
             "trade_count",
             "lot_count",
             "realized_gain_usd",
-            "DOUBLE(open_quantity) AS open_quantity",
+            f"{OPEN_QUANTITY} AS open_quantity",
             "open_cost_basis_usd",
         )
 
-    def set_aside(self) -> DataFrame:
-        """The positions that :meth:`table` leaves out, because their quantities are too large."""
-        oversized = self.totals.read().where(F.col("traded_quantity") >= MAX_POSITION_QUANTITY)
-        return oversized.select(*POSITION, "trade_count", "traded_quantity")
-
-
-def _new_totals(touched: DataFrame, undone: DataFrame, redone: DataFrame) -> DataFrame:
-    entries = stack(
-        touched.where("known IS NOT NULL").select("known.*"),
-        touched.select(*POSITION, "trade_count", "traded_quantity", "last"),
-        _signed_entries(undone, is_taken_back=True),
-        _signed_entries(redone, is_taken_back=False),
-    )
-    sums = (total(name).alias(name) for name in _SUMS.names)
-    return entries.groupBy(*POSITION).agg(*sums, F.max("last").alias("last"))
-
 
-def _signed_entries(lots: DataFrame, is_taken_back: bool) -> DataFrame:
-    amounts: dict[str, Column] = {name: F.col(name) for name in ("lot_count", "open_quantity")}
+def _entries(lots: DataFrame, sign: int = 1) -> DataFrame:
+    """What some lots add to the totals of their positions, or take from them."""
+    amounts: dict[str, Column] = {n: F.col(n) for n in ("lot_count", "open_units", "open_excess")}
     for name in _DOLLARS:
         fits = F.abs(name) < _LARGEST_EXACT_USD
         amounts[name] = F.when(fits, F.col(name)).cast(MONEY)
         amounts[f"huge_{name}"] = F.when(~fits, F.col(name))
-    signed = ((-value if is_taken_back else value).alias(name) for name, value in amounts.items())
+    amounts["huge_lots"] = F.greatest(*(amounts[name] != 0 for name in _HUGE)).cast(LONG)
+    signed = ((-value if sign < 0 else value).alias(name) for name, value in amounts.items())
     return lot_entries(lots).select(*POSITION, *signed)

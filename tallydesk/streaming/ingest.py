@@ -10,13 +10,14 @@ from tallydesk.operators import extraction, quality
 from tallydesk.operators.rows import missing_last
 from tallydesk.schemas import BROKER_FILES, EXCEPTIONS, REJECTS, TEXT, TRANSACTIONS, record
 from tallydesk.session import in_parallel
-from tallydesk.sources.batch_tables import AppendTable, SortedLog
+from tallydesk.sources.batch_tables import AppendTable
 from tallydesk.sources.broker_text import (
     broker_files,
     number_lines,
     refuse_taken_numbers,
     scan_broker_text,
 )
+from tallydesk.sources.bucketed_table import BucketedTable, Staging, Upsert
 from tallydesk.sources.ledger_csv import STANDARD_FORMAT, LedgerFormat, scan_ledger_csv
 from tallydesk.sources.monthly_table import MonthlyTable
 from tallydesk.sources.scratch import materialize
@@ -94,15 +95,21 @@ class BrokerIngest(_Ingest):
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output, "broker")
         self.trades = AppendTable(spark, f"{output}/broker_trades", TRANSACTIONS)
-        self._files = SortedLog(spark, f"{output}/broker_files", BROKER_FILES, ["file_id"])
+        self._files = BucketedTable(spark, f"{output}/broker_files", BROKER_FILES, ["file_id"])
+        self._claims = Staging(spark, f"{self._files.path}/_claims", self._files)
 
     def stream(self, reader: DataStreamReader, inbox: str) -> DataFrame:
         return scan_broker_text(reader, inbox)
 
     def _triage(self, batch: DataFrame, batch_id: int) -> DataFrame:
         lines = number_lines(batch, self.spark)
-        files = self._files.write(broker_files(lines), batch_id)
-        refuse_taken_numbers(files, self._files.read(before=batch_id), allow_copies=False)
+
+        def claim_numbers() -> tuple[list[Upsert], dict]:
+            files = materialize(broker_files(lines))
+            refuse_taken_numbers(files, self._files.read_around(files), allow_copies=False)
+            return [Upsert(self._files, files)], {}
+
+        self._claims.apply(f"batch-{batch_id}", claim_numbers)
         return extraction.triage_broker(lines)
 
     def _book(self, trades: DataFrame, batch_id: int) -> None:

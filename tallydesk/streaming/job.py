@@ -1,13 +1,15 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from threading import Lock
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from tallydesk.sources.scratch import scratch_scope
+from tallydesk.sources.bucketed_table import BucketedTable, Staging, Upsert
+from tallydesk.sources.scratch import materialize, scratch_scope
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _STARTING = Lock()
@@ -17,7 +19,7 @@ class StreamJob(ABC):
     """Keeps tables in an output folder current with the files that land in an inbox.
 
     After a failure Spark hands the last batch over again, under the same id. :meth:`process` must
-    therefore read only what earlier batches wrote, and replace what its own batch wrote.
+    therefore leave the same tables behind however often it is run.
 
     A batch takes the oldest files up to ``max_batch_bytes``, and at least one. The others wait for
     the next batch.
@@ -70,3 +72,18 @@ class StreamJob(ABC):
     def catch_up(self, inbox: str) -> None:
         """Process everything that has landed so far, then stop."""
         self.start(inbox, availableNow=True).awaitTermination()
+
+
+class UpsertJob(StreamJob):
+    """A job whose batches change keyed ``tables``. All upserts of a batch take effect once."""
+
+    tables: Sequence[BucketedTable]
+
+    @abstractmethod
+    def upserts(self, arrived: DataFrame, batch_id: int) -> Sequence[Upsert]:
+        """What a stored batch changes, given the tables as the batch before left them."""
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        arrived = materialize(batch, self.spark)
+        staging = Staging(self.spark, f"{self.output}/_staging/{type(self).__name__}", *self.tables)
+        staging.apply(f"batch-{batch_id}", lambda: (self.upserts(arrived, batch_id), {}))

@@ -4,16 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tallydesk.functions.times import epoch_micros
+from tallydesk.functions.times import epoch_micros, month_key
 from tallydesk.operators.features import ACTIVITY_WINDOW, ledger_trades, with_trailing_sums
 from tallydesk.operators.rows import stack
 from tallydesk.schemas import BOOKED_TRADES, DOUBLE, FLAG, INT, LONG, TEXT, TIME, record
 from tallydesk.session import in_parallel
-from tallydesk.sources.batch_tables import SortedLog, UpsertTable, among
+from tallydesk.sources.bucketed_table import BucketedTable, History, Upsert
 from tallydesk.sources.models import load_detector
 from tallydesk.sources.scratch import materialize
 from tallydesk.sources.tables import stream_dataset
-from tallydesk.streaming.job import StreamJob
+from tallydesk.streaming.job import UpsertJob
 
 _HISTORY = record(
     event_id=TEXT,
@@ -38,26 +38,28 @@ COUNTERPARTY_ACTIVITY = record(
 LIVE_SCORES = record(
     event_id=TEXT, event_time=TIME, trade_count_7d=LONG, raw_score=DOUBLE, flagged=FLAG
 )
+_STORED_SCORES = record(LIVE_SCORES, trade_month=TEXT)
 
 
 class ActivityHistory:
     """The ledger trades seen so far, from which a trade of any age can be counted in."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._trades = SortedLog(spark, path, _HISTORY, sorted_by=["week", "counterparty"])
+        self._trades = History(spark, path, _HISTORY, key="counterparty", period="week")
 
     def add(self, ledger: DataFrame, batch_id: int) -> DataFrame:
-        """Record a batch; return the trades whose ``trade_count_7d`` it sets, with ``is_new``.
+        """Record a stored batch; return the trades whose ``trade_count_7d`` it sets.
 
-        A new trade raises counts in its own week and the next, and those counts reach back one
-        more. Only these weeks of its counterparty are counted again.
+        They come with ``is_new``. A new trade raises counts in its own week and the next, and
+        those counts reach back one more. Only these weeks of its counterparty are counted again.
         """
         week = F.floor(F.unix_date(F.to_date("event_time")) / ACTIVITY_WINDOW.days)
-        arrived = self._trades.write(ledger.withColumn("week", week), batch_id)
+        arrived = ledger.withColumn("week", week).to(_HISTORY)
         trades = stack(
             arrived.withColumn("is_new", F.lit(True)),
             self._around(arrived, batch_id).withColumn("is_new", F.lit(False)),
         )
+        self._trades.add(arrived, batch_id)
         counted = with_trailing_sums(
             trades, trade_count_7d=F.lit(1), new_in_window=F.col("is_new").cast(INT)
         )
@@ -65,21 +67,13 @@ class ActivityHistory:
 
     def _around(self, arrived: DataFrame, batch_id: int) -> DataFrame:
         """The earlier trades of the same counterparties in the same and the adjoining weeks."""
-        earlier = self._trades.read(before=batch_id)
-        if batch_id == 0:
-            return earlier
         nearby = arrived.selectExpr("counterparty", "explode(sequence(week - 1, week + 1)) AS week")
-        cells, in_weeks, of_parties = in_parallel(
-            arrived.sparkSession,
-            lambda: materialize(nearby.distinct()),
-            lambda: among("week", nearby),
-            lambda: among("counterparty", arrived),
-        )
-        candidates = earlier.where(in_weeks & of_parties)
-        return materialize(candidates.join(cells, ["counterparty", "week"], "left_semi"))
+        cells = materialize(nearby.distinct())
+        earlier = self._trades.read_around(cells).where(F.col("batch") < batch_id)
+        return materialize(earlier.join(cells, ["counterparty", "week"], "left_semi").to(_HISTORY))
 
 
-class RollingActivity(StreamJob):
+class RollingActivity(UpsertJob):
     """Keeps each counterparty's latest seven-day trade count and its peak.
 
     Trades only ever raise counts. So the peak of the recounted trades can be merged with the
@@ -90,15 +84,16 @@ class RollingActivity(StreamJob):
         super().__init__(spark, output)
         self._history = ActivityHistory(spark, f"{output}/activity_history")
         path = f"{output}/counterparty_activity"
-        self.activity = UpsertTable(spark, path, COUNTERPARTY_ACTIVITY, ["counterparty"])
+        self.activity = BucketedTable(spark, path, COUNTERPARTY_ACTIVITY, ["counterparty"])
+        self.tables = [self.activity]
 
     def stream(self, reader: DataStreamReader, inbox: str) -> DataFrame:
         ledger = ledger_trades(stream_dataset(reader, inbox, BOOKED_TRADES))
         known = ledger.where("counterparty IS NOT NULL")
         return known.select("event_id", "event_time", "counterparty")
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        recounted = self._history.add(batch, batch_id).selectExpr(
+    def upserts(self, arrived: DataFrame, batch_id: int) -> list[Upsert]:
+        recounted = self._history.add(arrived, batch_id).selectExpr(
             "counterparty",
             "BIGINT(is_new) AS trade_count",
             "trade_count_7d AS peak_count_7d",
@@ -107,8 +102,8 @@ class RollingActivity(StreamJob):
             "trade_count_7d AS last_count_7d",
         )
         touched = materialize(self._merged(recounted))
-        known = self.activity.read_matching(touched, before=batch_id)
-        self.activity.upsert(self._merged(stack(known, touched)), batch_id)
+        both = stack(self.activity.read_matching(touched), touched)
+        return [Upsert(self.activity, materialize(self._merged(both)))]
 
     @staticmethod
     def _merged(activity: DataFrame) -> DataFrame:
@@ -126,7 +121,7 @@ class RollingActivity(StreamJob):
         return self.activity.read()
 
 
-class AlertScoring(StreamJob):
+class AlertScoring(UpsertJob):
     """Scores arriving ledger trades with a saved detector, and keeps the alerts among them.
 
     A late trade changes the activity of its neighbours. They are scored again, which can raise
@@ -137,17 +132,20 @@ class AlertScoring(StreamJob):
         super().__init__(spark, output)
         self._detector = load_detector(spark, model)
         self._history = ActivityHistory(spark, f"{output}/scoring_history")
-        self.scores = UpsertTable(spark, f"{output}/live_scores", LIVE_SCORES, ["event_id"])
-        self.alerts = UpsertTable(spark, f"{output}/live_alerts", LIVE_SCORES, ["event_id"])
+        self.tables = self.scores, self.alerts = [
+            BucketedTable(spark, f"{output}/{name}", _STORED_SCORES, ["event_id"], "trade_month")
+            for name in ("live_scores", "live_alerts")
+        ]
 
     def stream(self, reader: DataStreamReader, inbox: str) -> DataFrame:
         return ledger_trades(stream_dataset(reader, inbox, BOOKED_TRADES))
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        recounted = self._history.add(batch, batch_id)
-        scored = self.scores.upsert(self._detector.score(recounted), batch_id)
-        rescored = self.alerts.read_matching(scored, before=batch_id)
-        self.alerts.upsert(scored.where("flagged"), batch_id, replacing=rescored)
+    def upserts(self, arrived: DataFrame, batch_id: int) -> list[Upsert]:
+        recounted = self._history.add(arrived, batch_id)
+        scored = self._detector.score(recounted).withColumn("trade_month", month_key("event_time"))
+        scored = materialize(scored.to(_STORED_SCORES))
+        alerts = Upsert(self.alerts, scored.where("flagged"), replacing=scored)
+        return [Upsert(self.scores, scored), alerts]
 
     def table(self) -> DataFrame:
-        return self.scores.read()
+        return self.scores.read().to(LIVE_SCORES)

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from tallydesk.operators.layouts import STANDARD_LAYOUTS
 from tallydesk.operators.ordered import HOT_KEY_ROWS_SETTING
 from tallydesk.schemas import BROKER_FEED, LEDGER_FEED
+from tallydesk.sources.bucketed_table import BUCKETS_SETTING
 from tallydesk.sources.tables import TABLE_SCHEMAS, table_path
 
 Record = Mapping[str, Any]
@@ -34,6 +35,16 @@ def tiny_hot_keys(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(HOT_KEY_ROWS_SETTING)
 
 
+@contextmanager
+def key_buckets(spark: SparkSession, buckets: int) -> Iterator[None]:
+    """Give the tables that are begun inside the block this many buckets."""
+    spark.conf.set(BUCKETS_SETTING, buckets)
+    try:
+        yield
+    finally:
+        spark.conf.unset(BUCKETS_SETTING)
+
+
 def day(days: float = 0, **more: float) -> datetime:
     """A moment, counted from the start of 2025."""
     return START + timedelta(days=days, **more)

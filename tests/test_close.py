@@ -72,7 +72,7 @@ def test_a_close_reports_a_garbled_quantity_and_taxes_the_other_clients(spark, t
     feeds, output = (f"{tmp_path}/ledger.csv", f"{tmp_path}/broker.txt"), f"{tmp_path}/close"
     close.close_desk(spark, *feeds, output, table_name="garbled")
     saved = json.loads((tmp_path / "close" / "metrics.json").read_text())["tax"]
-    assert (saved["positions_set_aside"], saved["total_tax_liability_usd"]) == (1, 64)
+    assert (saved["huge_trades"], saved["total_tax_liability_usd"]) == (1, 64)
     assert values(reports.TAX_EXCEPTIONS.read(spark, output), "client_id") == ["CL-2"]
     assert values(reports.TAX_STAGING.read(spark, output), "client_id") == ["CL-1"]
 

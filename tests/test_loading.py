@@ -1,4 +1,4 @@
-"""The quality gate, and the tables that take merges and upserts."""
+"""The quality gate, and the table that takes merges."""
 
 import csv
 import json
@@ -9,20 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallydesk.plans import extract, load
-from tallydesk.schemas import (
-    BROKER_FEED,
-    LEDGER_EVENTS,
-    LEDGER_FEED,
-    LONG,
-    STAGED_TRADES,
-    TEXT,
-    record,
-)
-from tallydesk.sources import storage
-from tallydesk.sources.batch_tables import SortedLog, UpsertTable, among
-from tallydesk.sources.monthly_table import SEGMENT_ROWS_SETTING, MonthlyTable
+from tallydesk.schemas import BROKER_FEED, LEDGER_EVENTS, LEDGER_FEED, STAGED_TRADES
+from tallydesk.sources.monthly_table import MonthlyTable
 from tallydesk.sources.tables import read_trades
-from tests.support import confirmation, day, frame, values
+from tests.support import confirmation, day, frame, key_buckets, values
 
 
 def delivery(event_id, event_time="2025-01-10", received=0, **more):
@@ -156,21 +146,20 @@ def test_an_emptied_month_leaves_the_catalog_and_stays_out(spark, tmp_path, corr
     assert published == [("back", "2025-02"), *CORRECTED]
 
 
-def test_one_correction_reads_and_rewrites_one_segment(spark, tmp_path):
+def test_one_correction_reads_one_bucket_and_rewrites_one_of_its_months(spark, tmp_path):
     history = [delivery(f"E{n:03}", f"2025-0{n % 3 + 1}-10") for n in range(120)]
-    spark.conf.set(SEGMENT_ROWS_SETTING, "10")
-    try:
+    with key_buckets(spark, 4):
         load.clean_and_load(spark, stage(spark, tmp_path, history), str(tmp_path), None)
-    finally:
-        spark.conf.unset(SEGMENT_ROWS_SETTING)
-    others = {f: f.read_bytes() for f in files_of(tmp_path) if "E050" not in event_ids(f)}
-    assert len(others) == 11
-    # The other segments are made unreadable, so that a merge which looks into one fails.
+    loaded = files_of(tmp_path)
+    (own,) = (file for file in loaded if "E050" in event_ids(file))
+    others = {file: file.read_bytes() for file in loaded if file.parent.name != own.parent.name}
+    assert (len(loaded), len(others)) == (12, 9)
+    # The other buckets are made unreadable, so that a merge which looks into one fails.
     for file in others:
         file.write_bytes(b"not Parquet")
     staged = stage(spark, tmp_path, [delivery("E050", "2025-03-10", received=1, price_usd=9.0)])
     assert load.merge_deliveries(spark, staged, str(tmp_path), batch=1)["updated"] == 1
-    assert sorted(len(event_ids(file)) for file in files_of(tmp_path) - others.keys()) == [1, 9]
+    assert loaded - files_of(tmp_path) == {own} and len(files_of(tmp_path)) == 12
     for file, content in others.items():
         assert file.read_bytes() == b"not Parquet"
         file.write_bytes(content)
@@ -230,27 +219,29 @@ def test_a_merge_that_dies_while_overwriting_loses_nothing(
         raise ConnectionError
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(MonthlyTable, "_apply", die_halfway)
+        patch.setattr(MonthlyTable, "overwrite_from", die_halfway)
         load.merge_deliveries(spark, corrections, str(tmp_path), batch=1)
     assert ("neighbour", "2025-03") not in stored(spark, tmp_path)
     load.merge_deliveries(spark, corrections, str(tmp_path), batch=1)
     assert stored(spark, tmp_path) == CORRECTED
 
 
-def test_new_rows_are_appended_once_even_if_the_merge_is_retried(spark, tmp_path, monkeypatch):
-    staged = stage(spark, tmp_path, [delivery("old"), delivery("new", received=5)])
+def test_new_rows_are_added_once_even_if_the_merge_is_retried(spark, tmp_path, monkeypatch):
+    deliveries = [delivery("old"), delivery("other", "2025-02-10"), delivery("new", received=5)]
+    staged = stage(spark, tmp_path, deliveries)
     load.clean_and_load(spark, staged, str(tmp_path), None, received_before=day(5))
-    untouched = files_of(tmp_path)
+    untouched = files_of(tmp_path, "2025-02")
 
-    def die_after_appending(*_, **__):
+    def die_after_writing(*_, **__):
         raise ConnectionError
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(MonthlyTable, "_announce", die_after_appending)
+        patch.setattr(MonthlyTable, "publish", die_after_writing)
         load.merge_deliveries(spark, staged, str(tmp_path), batch=1)
     summary = load.merge_deliveries(spark, staged, str(tmp_path), batch=1)
-    assert summary["months_changed"] == ["2025-01"] and untouched < files_of(tmp_path)
-    assert stored(spark, tmp_path) == [("new", "2025-01"), ("old", "2025-01")]
+    assert (summary["months_changed"], summary["inserted"]) == (["2025-01"], 1)
+    assert untouched == files_of(tmp_path, "2025-02")
+    assert stored(spark, tmp_path) == [("new", "2025-01"), ("old", "2025-01"), ("other", "2025-02")]
 
 
 def test_an_input_of_another_layout_is_refused_and_an_empty_one_is_not(spark, tmp_path):
@@ -259,69 +250,3 @@ def test_an_input_of_another_layout_is_refused_and_an_empty_one_is_not(spark, tm
         load.clean_and_load(spark, f"{tmp_path}/other", str(tmp_path), None)
     load.clean_and_load(spark, stage(spark, tmp_path, []), str(tmp_path), None)
     assert read_trades(spark, f"{tmp_path}/transactions").isEmpty()
-
-
-def test_upsert_table_follows_a_dict_through_replays_removals_and_runs(spark, tmp_path):
-    schema = record(key=TEXT, value=LONG)
-    table = UpsertTable(spark, str(tmp_path), schema, ["key"], fan_in=2)
-    batches = [
-        ({"a": 1, "b": 1, None: 1}, []),
-        ({"a": 2}, ["a", "b"]),
-        ({"c": 3, None: 3}, []),
-        ({"b": 4}, ["a"]),
-        ({}, [None]),
-    ]
-    expected = {}
-    for number, (rows, replaced) in enumerate(batches):
-        for _ in range(2):
-            assert dict(table.read(before=number).collect()) == expected
-            replacing = frame(spark, [(key, None) for key in replaced], schema)
-            table.upsert(frame(spark, rows.items(), schema), number, replacing)
-        expected = {key: value for key, value in expected.items() if key not in replaced} | rows
-        assert values(table.read()) == values(frame(spark, expected.items(), schema))
-    assert (tmp_path / "run=0-3").is_dir()
-
-
-def rows_scanned(collected) -> int:
-    scan = collected._jdf.queryExecution().executedPlan().collectLeaves().head()
-    return scan.metrics().apply("numOutputRows").value()
-
-
-def test_a_large_batch_of_recent_ids_skips_the_history_of_both_feeds(spark, tmp_path):
-    def ids(start, stop):
-        feeds = spark.range(start, stop).selectExpr("id", "explode(array('BRK', 'EVT')) AS feed")
-        return feeds.selectExpr("feed || lpad(id, 8, '0') AS event_id")
-
-    ids(0, 200_000).coalesce(1).sortWithinPartitions("event_id").write.parquet(f"{tmp_path}/ids")
-    batch = ids(199_700, 200_400).union(ids(5, 6))
-    found = spark.read.parquet(f"{tmp_path}/ids").where(among("event_id", batch))
-    assert len(found.collect()) == 2 * 301
-    # Parquet is read in pages of 20,000 rows, and the batch touches four of the twenty.
-    assert rows_scanned(found) <= 4 * 20_000
-
-
-@pytest.mark.parametrize(
-    "key", ["id * id - 5000", "md5(STRING(id))", "repeat('é', 30) || id", "repeat(chr(id), id % 9)"]
-)
-def test_a_lookup_of_many_values_misses_none(spark, key):
-    wanted = spark.range(400).selectExpr(f"IF(id = 7, NULL, {key}) AS length")
-    assert wanted.where(among("length", wanted)).count() == 400
-
-
-def test_a_lookup_costs_about_as_much_after_many_batches_as_after_few(spark, tmp_path, monkeypatch):
-    log, batch_rows = SortedLog(spark, str(tmp_path), record(id=LONG), ["id"], fan_in=4), 40_000
-    for batch in range(17):
-        log.write(spark.range(batch, 17 * batch_rows, 17, numPartitions=1), batch)
-
-    def cost(before):
-        asked, exists = [], storage.exists
-        with monkeypatch.context() as patch:
-            patch.setattr(storage, "exists", lambda *call: asked.append(call) or exists(*call))
-            patch.delattr(storage, "children")
-            found = log.read(before).where(among("id", spark.range(17, 18)))
-        assert found.collect() == [(17,)]
-        return len(asked), rows_scanned(found)
-
-    few, many = cost(before=2), cost(before=17)
-    assert many[0] == few[0] == 2 and many[1] <= few[1] < 2 * batch_rows
-    assert log.read().count() == 17 * batch_rows

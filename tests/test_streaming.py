@@ -31,6 +31,7 @@ from tests.support import (
     confirmation,
     day,
     frame,
+    key_buckets,
     ledger_trade,
     run_sql,
     values,
@@ -140,41 +141,65 @@ def test_a_day_is_reported_when_its_grace_ends_and_never_again(spark, tmp_path):
     assert job.late_trades.read().count() == 3
 
 
-def test_a_batch_writes_only_the_positions_and_lots_it_reaches(spark, tmp_path):
+def partitions_rewritten(job, folder, trades) -> set[str]:
+    """Deliver some trades; name the partitions of the lots and totals that get or lose a file."""
+
+    def files():
+        return {file for name in ("lots", "gains") for file in folder.glob(f"*_{name}/**/part-*")}
+
+    before = files()
+    with key_buckets(job.spark, 16):
+        deliver(job, folder, trades, BOOKED_TRADES)
+    return {str(file.parent.relative_to(folder)) for file in files() ^ before}
+
+
+def test_a_late_trade_leaves_other_buckets_and_earlier_months_alone(spark, tmp_path):
     job = ClientGains(spark, str(tmp_path))
     history = [
         broker_trade("old buy", "BUY", 1, 10, 0),
         broker_trade("old sale", "SELL", 1, 11, 1),
-        broker_trade("buy", "BUY", 1, 20, 10),
-        broker_trade("sale", "SELL", 1, 30, 20),
-        broker_trade("other", "BUY", 1, 10, 0, client_id="CL-2"),
+        broker_trade("buy", "BUY", 1, 20, 40),
+        broker_trade("sale", "SELL", 1, 30, 50),
+        broker_trade("other", "BUY", 1, 10, 0, client_id="CL-3"),
     ]
-    deliver(job, tmp_path, history, BOOKED_TRADES)
-    deliver(job, tmp_path, [broker_trade("late buy", "BUY", 1, 5, 5)], BOOKED_TRADES)
+    assert len(partitions_rewritten(job, tmp_path, history)) == 5
+    rewritten = partitions_rewritten(job, tmp_path, [broker_trade("late buy", "BUY", 1, 5, 35)])
     assert values(job.table()) == [
         ("CL-1", "AAA", 5, 2, 26, 1, 20),
         ("CL-2", "AAA", 1, 0, 0, 1, 10),
     ]
-    assert values(spark.read.parquet(f"{tmp_path}/client_gains/batch=1"), "client_id") == ["CL-1"]
-    rewritten = spark.read.parquet(f"{tmp_path}/client_lots/batch=1")
-    assert "old buy" not in values(rewritten, "buy_event_id")
+    folders, buckets = zip(*(name.rsplit("/", 1) for name in sorted(rewritten)))
+    assert folders == ("client_gains", "client_lots/sale_month=2025-02", "client_lots/sale_month=open")
+    assert len(set(buckets)) == 1
 
 
-def test_on_time_trades_write_only_their_own_lots_and_those_they_sell(spark, tmp_path):
-    job = ClientGains(spark, str(tmp_path))
+def test_on_time_trades_match_only_their_own_lots_and_those_they_sell(spark, tmp_path):
+    job, matched = ClientGains(spark, str(tmp_path)), []
+    upserts = job.upserts
+
+    def recorded(arrived, batch_id):
+        lots, totals = upserts(arrived, batch_id)
+        matched.append(set(values(lots.rows, "buy_event_id")))
+        return lots, totals
 
-    def lots_written(batch, *trades):
+    job.upserts = recorded
+    buys = [broker_trade(f"B{n:03}", "BUY", 1, 10, 0) for n in range(201)]
+    for trades in (buys[:200], buys[200:], [broker_trade("S", "SELL", 1.5, 12, 1)]):
         deliver(job, tmp_path, trades, BOOKED_TRADES)
-        written = spark.read.parquet(f"{tmp_path}/client_lots/batch={batch}")
-        return values(written, "buy_event_id")
-
-    lots_written(0, *(broker_trade(f"B{n:03}", "BUY", 1, 10, 0) for n in range(200)))
-    assert lots_written(1, broker_trade("B200", "BUY", 1, 10, 0)) == ["B200"]
-    garbled = broker_trade("X", "BUY", 1e26, 1, 1, client_id="CL-2")
-    sold = lots_written(2, broker_trade("S", "SELL", 1.5, 12, 1), garbled)
-    assert set(sold) == {"B000", "B001"}
+    assert matched[1:] == [{"B200"}, {"B000", "B001"}]
     assert values(job.table()) == [("CL-1", "AAA", 202, 2, 3, 199.5, 1_995)]
-    assert values(job.set_aside()) == [("CL-2", "AAA", 1, 1e26)]
+
+
+def test_a_huge_holding_comes_and_goes_without_a_trace(spark, tmp_path):
+    job = ClientGains(spark, str(tmp_path))
+
+    def after(*trades):
+        deliver(job, tmp_path, [broker_trade(*trade) for trade in trades], BOOKED_TRADES)
+        return values(job.table())[0][3:]
+
+    assert after(("a", "BUY", 1e26, 1, 0), ("b", "BUY", 5, 2, 1)) == (0, 0, 1e26, 1e26)
+    assert after(("c", "SELL", 3, 4, 2)) == (1, 9, 1e26, 1e26)
+    assert after(("d", "SELL", 1e26, 1, 3)) == (3, 6, 2, 4)
 
 
 def test_a_backlog_comes_in_bounded_batches_and_a_reused_file_number_is_refused(spark, tmp_path):
@@ -215,11 +240,17 @@ def test_live_scores_and_alerts_equal_batch_scoring(spark, tables, tmp_path):
     active = features.with_activity(features.ledger_trades(trades))
     expected = load_detector(spark, model).score(active).to(LIVE_SCORES)
 
-    job = AlertScoring(spark, str(tmp_path), model)
+    job, ever_raised = AlertScoring(spark, str(tmp_path), model), set()
+    upserts = job.upserts
+
+    def noting_the_alerts(arrived, batch_id):
+        ever_raised.update(values(job.alerts.read(), "event_id"))
+        return upserts(arrived, batch_id)
+
+    job.upserts = noting_the_alerts
     assert_same_table(replay_with_a_failure(job, trades), expected)
-    assert_same_table(job.alerts.read(), expected.where("flagged"))
-    withdrawn = set(values(job.alerts.read(before=1), "event_id"))
-    assert withdrawn - set(values(job.alerts.read(), "event_id"))
+    assert_same_table(job.alerts.read().to(LIVE_SCORES), expected.where("flagged"))
+    assert ever_raised - set(values(job.alerts.read(), "event_id"))
 
 
 def test_live_scoring_flags_the_contamination_share_of_the_training_rows(spark, data_dir):

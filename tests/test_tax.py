@@ -3,7 +3,7 @@
 import random
 from collections import defaultdict, deque
 from datetime import timedelta
-from decimal import Decimal
+from decimal import Decimal, localcontext
 
 import pytest
 
@@ -15,7 +15,16 @@ from tallydesk.schemas import BOOKED_TRADES
 from tallydesk.sources import reports
 from tallydesk.sources.tables import table_path
 from tests.awkward import client_trades
-from tests.support import assert_same_table, broker_trade, day, frame, run_sql, values, write_tables
+from tests.support import (
+    assert_same_table,
+    broker_trade,
+    day,
+    frame,
+    key_buckets,
+    run_sql,
+    values,
+    write_tables,
+)
 
 
 def story(text: str, **more) -> list[dict]:
@@ -116,17 +125,21 @@ def test_the_ninth_decimal_survives_beside_huge_totals(spark, hot_keys):
     assert values(lots.realized_lots(taxable(spark, trades)), "quantity") == [1e-9] + [1e20] * 4
 
 
-@pytest.mark.parametrize("seed", range(3))
-def test_lot_ledger_equals_a_queue(spark, hot_keys, seed):
-    trades = client_trades(random.Random(seed), 500)
+def pieces_by_a_queue(trades) -> list[tuple]:
     expected = []
     for position in by_position(trades):
         for sale, taken in match_with_a_queue(position):
             expected += [(buy["event_id"], sale["event_id"], quantity) for buy, quantity in taken]
         held = [trade for trade in position if trade["side"] == "BUY" and trade["left"]]
         expected += [(buy["event_id"], "held", float(buy["left"])) for buy in held]
+    return sorted(expected)
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_lot_ledger_equals_a_queue(spark, hot_keys, seed):
+    trades = client_trades(random.Random(seed), 500)
     ledger = lots.lot_ledger(taxable(spark, trades)).withColumns(lots.valuation()).fillna("held")
-    assert values(ledger, "buy_event_id", "sell_event_id", "quantity") == sorted(expected)
+    assert values(ledger, "buy_event_id", "sell_event_id", "quantity") == pieces_by_a_queue(trades)
 
 
 def chain_one_sale_at_a_time(trades) -> dict[tuple, tuple]:
@@ -180,6 +193,10 @@ CHAINS = {
         "B 10@100 d0; S 10@50 d40; B 20@50 d50; S 4@80 d200; S 16@80 d200",
         [(10, 1_000, 500, 0), (4, 300, 0, 20), (16, 1_200, 0, 80)],
     ),
+    "a huge replacement keeps the loss": (
+        "B 10@100 d0; S 10@50 d40; B 1e30@1 d50; S 4@2 d200",
+        [(10, 1_000, 500, 0), (4, 4, 0, 4), (1e30, 1e30, 0, None)],
+    ),
 }
 
 
@@ -237,19 +254,70 @@ def test_a_carried_loss_keeps_its_term(spark):
     ]
 
 
-def test_a_position_too_large_to_match_is_reported_and_the_others_are_unchanged(spark, tmp_path):
-    usual = story("B 10@100 d0; S 4@150 d31")
-    garbled = story("B 5@1 d0; B 1e26@1 d1; S 2@3 d2", client_id="CL-2")
-    piled_up = story(";".join(["B 9e23@1 d0"] * 12), client_id="CL-3")
-    tables = write_tables(tmp_path / "tables", booked_trades=usual + garbled + piled_up)
-    summary = jobs.stage_tax(spark, table_path(tables, "booked_trades"), str(tmp_path))
-    assert (summary["positions_set_aside"], summary["total_tax_liability_usd"]) == (2, 64)
-    assert values(reports.TAX_EXCEPTIONS.read(spark, str(tmp_path))) == [
-        ("CL-2", "AAA", "T0001", 1e26),
-        ("CL-3", "AAA", "T0011", 9e23),
+# The trades, then the quantities of their lots, of what is still held and of what was oversold.
+HUGE = {
+    "huge sale": ("B 10@1 d0; S 4@2 d1; S 1e25@2 d2", [4, 6], [], [1e25]),
+    "and on": ("B 10@1 d0; S 1e300@2 d1; B 3@1 d400; S 1@2 d401", [10, 1], [2], [1e300]),
+    "huge buy": ("B 5@1 d0; B 1e26@1 d1; S 7@2 d2; B 1@1 d3; S 1@2 d400", [5, 2, 1], [1e26, 1], []),
+    "both": ("B 5@1 d0; B 1e40@1 d1; S 7@2 d2; S 1e40@2 d400", [5, 2, 1e40], [], [2]),
+    "a speck stays": ("B 1e-9@1 d0; B 1e99@1 d1; S 1e99@2 d2", [1e-9, 1e99], [1e-9], []),
+    "piled up": ("B 9e23@1 d0;" * 12 + "S 1e25@2 d400", [9e23] * 11 + [1e23], [8e23], []),
+}
+HUGE_TRADES = [trade for name, (text, *_) in HUGE.items() for trade in story(text, client_id=name)]
+
+
+@pytest.mark.parametrize(
+    ("operator", "order", "column", "place"),
+    [
+        (lots.realized_lots, ["sell_event_id", "buy_event_id"], "quantity", 1),
+        (lots.open_lots, ["buy_event_id"], "open_quantity", 2),
+        (lots.oversold_sales, ["sell_event_id"], "uncovered_quantity", 3),
+    ],
+)
+def test_huge_quantities_are_matched_like_any_other(spark, operator, order, column, place):
+    found = {name: [] for name in HUGE}
+    for row in operator(taxable(spark, HUGE_TRADES)).orderBy(*order).collect():
+        found[row.client_id].append(row[column])
+    assert found == {name: pytest.approx(case[place], rel=1e-15) for name, case in HUGE.items()}
+
+
+def test_an_oversold_sale_tells_how_much_of_it_was_matched(spark):
+    trades = story("B 10@1 d0; S 4@2 d1; S 1e25@2 d2; B 1e30@1 d3; S 3e30@2 d4")
+    found = lots.oversold_sales(taxable(spark, trades))
+    assert values(found, "matched_quantity", "uncovered_proceeds_usd") == [(6, 2e25), (1e30, 4e30)]
+
+
+def test_quantities_of_all_sizes_equal_a_queue_with_unlimited_digits(spark, hot_keys):
+    rng = random.Random(11)
+    trades = client_trades(rng, 500)
+    for trade in rng.sample(trades, 150):
+        trade["quantity"] = rng.choice([1e15, 2e15, 3e15, 1e24, 1e24, 3e24, 1e60, 1e300])
+    with localcontext(prec=400):
+        expected = pieces_by_a_queue(trades)
+    ledger = lots.lot_ledger(taxable(spark, trades)).withColumns(lots.valuation()).fillna("held")
+    found = values(ledger, "buy_event_id", "sell_event_id", "quantity")
+    assert found == [(*pair, pytest.approx(size, rel=1e-15)) for *pair, size in expected]
+
+
+def test_huge_trades_are_taxed_carried_forward_exactly_and_listed_for_review(spark, tmp_path):
+    tables, output = write_tables(tmp_path / "tables", booked_trades=HUGE_TRADES), str(tmp_path)
+    summary = jobs.stage_tax(spark, table_path(tables, "booked_trades"), output)
+    assert (summary["huge_trades"], summary["realized_lots"]) == (20, 24)
+    assert ("huge sale", "AAA", "T0002", 1e25) in values(reports.TAX_EXCEPTIONS.read(spark, output))
+    staged = reports.TAX_STAGING.read(spark, output).where("client_id = 'huge sale'")
+    assert values(staged, "net_gain_loss_usd", "lot_count") == [(10, 2)]
+
+    jobs.close_tax_years(spark, table_path(tables, "booked_trades"), output)
+    years = jobs.TaxBooks(spark, output).summaries.read().where("tax_year = 2026")
+    assert values(years, "client_id", "opening_quantity", "closing_quantity", "lot_count") == [
+        ("and on", 0, 2, 1),
+        ("both", 1e40, 0, 1),
+        ("huge buy", 1e26, 1e26, 1),
+        ("piled up", pytest.approx(1.08e25), 8e23, 12),
     ]
-    windfall = frame(spark, story("B 1@1 d0; S 1@2e22 d1") + garbled, BOOKED_TRADES)
-    assert values(positions.client_profitability(windfall), "realized_gain_usd") == [2e22]
+    windfall = story("B 1@1 d0; S 1@2e22 d1") + story(HUGE["huge buy"][0], client_id="CL-2")
+    results = positions.client_profitability(frame(spark, windfall, BOOKED_TRADES))
+    assert values(results, "realized_gain_usd", "open_quantity") == [(8, 1e26), (2e22, 0)]
 
 
 @pytest.fixture
@@ -259,7 +327,7 @@ def tables(tmp_path):
 
 def test_staging_job_saves_unadjusted_lots_and_balanced_totals(spark, tmp_path, tables):
     summary = jobs.stage_tax(spark, table_path(tables, "booked_trades"), str(tmp_path))
-    assert summary.pop("positions_set_aside") == 0
+    assert summary.pop("huge_trades") == 0
     assert summary == pytest.approx(run_sql(tax_sql.TAX_SUMMARY, tables).to_pylist()[0])
     detail = reports.LOT_DETAIL.read(spark, str(tmp_path))
     assert_same_table(detail.drop("wash_sale_flag"), run_sql(tax_sql.REALIZED_LOTS, tables))
@@ -290,17 +358,21 @@ def test_corrections_replace_only_the_affected_rows_and_drop_vanished_ones(spark
     affected = story("B 1@10 d0; S 1@20 d10; S 1@30 d400")
     affected[1]["received_at"] = day(500)
     untouched = [
-        broker_trade("U1", "BUY", 1, 10, 0, client_id="CL-2"),
-        broker_trade("U2", "SELL", 1, 20, 5, client_id="CL-2"),
+        broker_trade("U1", "BUY", 1, 10, 0, client_id="CL-3"),
+        broker_trade("U2", "SELL", 1, 20, 5, client_id="CL-3"),
     ]
     tables = write_tables(tmp_path / "tables", booked_trades=affected + untouched)
+    booked = table_path(tables, "booked_trades")
+    with key_buckets(spark, 16):
+        jobs.stage_on_time_trades(spark, booked, str(tmp_path))
+    first_files = set(tmp_path.glob("staged_totals/*/part-*"))
     for _ in range(2):
-        booked = table_path(tables, "booked_trades")
         summary = jobs.correct_late_trades(spark, booked, str(tmp_path))
-        assert summary == {"positions_corrected": 1, "positions_set_aside": 0}
+        assert summary == {"positions_corrected": 1, "huge_trades": 0}
 
+    first_staged = spark.read.parquet(f"{tmp_path}/{jobs.FIRST_STAGED}")
+    assert ("CL-1", "long_term") in values(first_staged, "client_id", "holding_period")
     staging = jobs.correctable_staging(spark, str(tmp_path))
-    assert ("CL-1", "long_term") in values(staging.read(before=1), "client_id", "holding_period")
     assert_same_table(staging.read(), run_sql(tax_sql.STAGING_TOTALS, tables))
-    rewritten = spark.read.parquet(f"{tmp_path}/staged_totals/batch=1")
-    assert set(values(rewritten, "client_id")) == {"CL-1"}
+    (rewritten,) = set(tmp_path.glob("staged_totals/*/part-*")) - first_files
+    assert set(values(spark.read.parquet(str(rewritten)), "client_id")) == {"CL-1"}
