@@ -12,6 +12,7 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from tallydesk.plans import (
+    brokers,
     cases,
     close,
     dashboard,
@@ -19,6 +20,7 @@ from tallydesk.plans import (
     extract,
     finance,
     load,
+    recovery,
     referrals,
     statements,
     surveillance,
@@ -35,6 +37,7 @@ from tallydesk.streaming.surveillance import AlertScoring, RollingActivity
 BATCH_JOBS = {
     "close": close.close_desk,
     "refresh-cases": close.refresh_cases,
+    "recover-exceptions": recovery.recover_exceptions,
     "load-delivery": delivery.load_delivery,
     "extract": extract.extract_feeds,
     "replay-exceptions": extract.replay_exceptions,
@@ -48,6 +51,7 @@ BATCH_JOBS = {
     "close-tax-years": tax.close_tax_years,
     "correct-late-trades": tax.correct_late_trades,
     "statements": statements.issue_statements,
+    "score-brokers": brokers.score_brokers,
     "detect": surveillance.detect_anomalies,
     "raise-alerts": surveillance.raise_alerts,
     "fit-forest": surveillance.fit_forest,

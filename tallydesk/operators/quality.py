@@ -136,16 +136,21 @@ def event_outcomes(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def quality_report(events: DataFrame) -> DataFrame:
-    """Account for every delivery of deduplicated ``events`` as duplicate, rejected or loaded."""
-    ingested, loaded = total("delivery_count"), F.count_if("is_valid")
-    return events.agg(
+def load_figures(ingested: Column, rejected: Column, loaded: Column) -> list[Column]:
+    """The columns of the quality report. What is neither rejected nor loaded was a duplicate."""
+    return [
         ingested.alias("rows_ingested"),
-        (ingested - F.count("*")).alias("duplicate_rows_dropped"),
-        (F.count("*") - loaded).alias("rows_rejected"),
+        (ingested - rejected - loaded).alias("duplicate_rows_dropped"),
+        rejected.alias("rows_rejected"),
         loaded.alias("rows_loaded"),
         rate(loaded, ingested).alias("pass_rate"),
-    )
+    ]
+
+
+def quality_report(events: DataFrame) -> DataFrame:
+    """Account for every delivery of deduplicated ``events`` as duplicate, rejected or loaded."""
+    loaded = F.count_if("is_valid")
+    return events.agg(*load_figures(total("delivery_count"), F.count("*") - loaded, loaded))
 
 
 def feed_health(deliveries: DataFrame, late_after_hours: float = 24) -> DataFrame:

@@ -78,18 +78,23 @@ def structured_trades(ledger: DataFrame, threshold_usd: float = 10_000) -> DataF
     )
 
 
-def off_market_trades(trades: DataFrame, max_deviation: float = 0.1) -> DataFrame:
-    """Broker trades priced more than ``max_deviation`` from the symbol's last on-chain price."""
-    named = trades.where("symbol IS NOT NULL")
-    trade = ["event_id", "client_id", "symbol", "event_time", "price_usd"]
-    marked = as_of_join(
-        named.where(from_broker()).select(*trade),
-        named.where(from_ledger()),
+def with_mark(confirmations: DataFrame, trades: DataFrame) -> DataFrame:
+    """Those ``confirmations`` that name a symbol, each with that symbol's last on-chain trade up to
+    its own time as ``mark``. Ties go to the greatest id, and without such a trade it is null."""
+    return as_of_join(
+        confirmations.where("symbol IS NOT NULL"),
+        trades.where(from_ledger() & F.isnotnull("symbol")),
         keys=["symbol"],
         at=F.col("event_time"),
         match=["event_time", "event_id", "price_usd"],
         name="mark",
     )
+
+
+def off_market_trades(trades: DataFrame, max_deviation: float = 0.1) -> DataFrame:
+    """Broker trades priced more than ``max_deviation`` from the symbol's last on-chain price."""
+    trade = ["event_id", "client_id", "symbol", "event_time", "price_usd"]
+    marked = with_mark(trades.where(from_broker()).select(*trade), trades)
     return marked.selectExpr(
         *trade,
         "mark.event_id AS mark_event_id",

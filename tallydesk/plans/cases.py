@@ -20,7 +20,7 @@ from tallydesk.schemas import CASE_EVENTS, DOUBLE, INT, REVIEWERS, SCREENED_EVEN
 from tallydesk.session import in_parallel
 from tallydesk.sources import models, reports
 from tallydesk.sources.batch_tables import AppendTable
-from tallydesk.sources.metrics import refresh_section
+from tallydesk.sources.metrics import refresh_sections
 from tallydesk.sources.scratch import materialize
 from tallydesk.sources.tables import empty_table, read_input, write_dataset
 
@@ -134,7 +134,7 @@ def log_cases(
         lambda: reports.CASE_LOG.write(log, output),
         lambda: reports.CASE_FUNNEL.write(case_reports.case_funnel(rolled_up), output),
     )
-    refresh_section(spark, "workflow", summary, output)
+    refresh_sections(spark, {"workflow": summary}, output)
     return summary
 
 

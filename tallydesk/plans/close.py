@@ -1,7 +1,7 @@
 """The desk close: from the two raw feeds to every report and the metrics document."""
 
 from collections.abc import Callable, Collection
-from typing import Any
+from typing import Any, Self
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -46,12 +46,20 @@ class Progress:
             storage.write_json(spark, f"{self._folder}/run.json", run)
         elif run["inputs"] != inputs:
             raise ValueError(f"The close in {output} was started with {run['inputs']}.")
-        self._run_id = run["id"]
+        self.run_id, self.inputs = run["id"], inputs
+
+    @classmethod
+    def of_finished_close(cls, spark: SparkSession, output: str) -> Self:
+        """The record of the close in ``output``, which has to be finished."""
+        run = storage.read_json(spark, f"{output}/_progress/run.json")
+        if not run or not storage.read_json(spark, f"{output}/{METRICS_FILE}"):
+            raise reports.ReportError(f"There is no finished close in {output}.")
+        return cls(spark, output, run["inputs"], resume=True)
 
     def figures(self, stage: str) -> Figures | None:
         """The figures of a stage that this run has completed, else None."""
         saved = storage.read_json(self._spark, f"{self._folder}/{stage}.json")
-        return saved["figures"] if saved and saved["run"] == self._run_id else None
+        return saved["figures"] if saved and saved["run"] == self.run_id else None
 
     def complete(self, stage: str, job: Callable[[], Figures]) -> None:
         """Run a stage's job and record it, unless this run has already done so."""
@@ -59,7 +67,11 @@ class Progress:
             return
         if STAGES[stage] and self.figures(STAGES[stage]) is None:
             raise ValueError(f"Stage {stage} needs stage {STAGES[stage]} to be complete.")
-        saved = {"run": self._run_id, "figures": job()}
+        self.record(stage, job())
+
+    def record(self, stage: str, summary: Figures) -> None:
+        """Note a stage as complete with these figures."""
+        saved = {"run": self.run_id, "figures": summary}
         storage.write_json(self._spark, f"{self._folder}/{stage}.json", saved)
 
 
@@ -99,6 +111,7 @@ def close_desk(
         "asset_classes": asset_classes,
         "roster": roster,
         "events": events,
+        "table_name": table_name,
         "parameters": repr((policy, rules, contamination, settings, levels)),
     }
     progress = Progress(spark, output, inputs, resume)

@@ -1,7 +1,9 @@
 """Extraction: from the raw feed files to normalized trades and an exception queue."""
 
 import logging
+from dataclasses import dataclass
 from datetime import datetime
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,6 +83,45 @@ def _stamped(triaged: DataFrame, received_at: datetime | None) -> DataFrame:
     return trades.withColumn("received_at", instant(received_at)) if received_at else trades
 
 
+@dataclass(frozen=True)
+class Retry:
+    """The broker ``lines`` of an exception ``queue``, after added layouts were tried on them."""
+
+    queue: DataFrame
+    lines: DataFrame
+    skipped_layouts: list[int]
+
+    @classmethod
+    def of(cls, queue: DataFrame, layouts: str) -> Self:
+        """Try the table of ``layouts``. Those that lack or repeat a placeholder are skipped."""
+        usable, unusable = load_layouts(read_input(queue.sparkSession, layouts, BROKER_LAYOUTS))
+        for layout in unusable:
+            _log.warning("Layout %d is skipped: it lacks or repeats a placeholder.", layout.number)
+        file_id, line_no = broker_position("event_id")
+        lines = queue.where(from_broker()).select(
+            file_id.alias("file_id"), line_no.alias("line_no"), F.col("raw_text").alias("line_text")
+        )
+        skipped = [layout.number for layout in unusable]
+        return cls(queue, materialize(extract_confirmations(lines, usable)), skipped)
+
+    @property
+    def triaged(self) -> DataFrame:
+        """The lines as trades, under the ids that extraction would have given them."""
+        return extraction.confirmations_as_trades(self.lines)
+
+    @property
+    def remaining(self) -> DataFrame:
+        """The queue without the lines that have found a layout."""
+        return extraction.exceptions(self.triaged).unionByName(self.queue.where(~from_broker()))
+
+    def figures(self) -> Figures:
+        """How many lines were recovered and how many were not, and the skipped layouts."""
+        counts = self.lines.selectExpr(
+            "count(layout_no) AS recovered_lines", "count_if(layout_no IS NULL) AS unmatched_lines"
+        )
+        return {**figures(counts), "skipped_layouts": self.skipped_layouts}
+
+
 @batch_job
 def replay_exceptions(
     spark: SparkSession,
@@ -97,27 +138,13 @@ def replay_exceptions(
     remaining_queue = f"{output}/{EXCEPTION_QUEUE}"
     if storage.qualified(spark, exceptions) == storage.qualified(spark, remaining_queue):
         raise ValueError("Replay into a new folder: a rerun in place would lose recovered trades.")
-    usable, unusable = load_layouts(read_input(spark, layouts, BROKER_LAYOUTS))
-    for layout in unusable:
-        _log.warning("Layout %d is skipped: it lacks or repeats a placeholder.", layout.number)
-
-    queue = read_input(spark, exceptions, EXCEPTIONS)
-    file_id, line_no = broker_position("event_id")
-    lines = queue.where(from_broker()).select(
-        file_id.alias("file_id"), line_no.alias("line_no"), F.col("raw_text").alias("line_text")
-    )
-    retried = materialize(extract_confirmations(lines, usable))
-    triaged = extraction.confirmations_as_trades(retried)
-    remaining = extraction.exceptions(triaged).unionByName(queue.where(~from_broker()))
-    recovered = retried.where("layout_no IS NOT NULL").to(CONFIRMATIONS)
-    counts = retried.selectExpr(
-        "count(layout_no) AS recovered_lines", "count_if(layout_no IS NULL) AS unmatched_lines"
-    )
+    retry = Retry.of(read_input(spark, exceptions, EXCEPTIONS), layouts)
+    recovered = retry.lines.where("layout_no IS NOT NULL").to(CONFIRMATIONS)
     summary, *_ = in_parallel(
         spark,
-        lambda: figures(counts),
+        retry.figures,
         lambda: write_dataset(recovered, f"{output}/{RECOVERED}"),
-        lambda: write_dataset(_stamped(triaged, received_at), f"{output}/{NORMALIZED}"),
-        lambda: write_dataset(remaining, remaining_queue),
+        lambda: write_dataset(_stamped(retry.triaged, received_at), f"{output}/{NORMALIZED}"),
+        lambda: write_dataset(retry.remaining, remaining_queue),
     )
-    return {**summary, "skipped_layouts": [layout.number for layout in unusable]}
+    return summary

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallydesk.operators.alerts import flag_top_share
 from tallydesk.operators.dashboard import kpi_series, kpis
+from tallydesk.operators.restatement import compare
 from tallydesk.operators.rows import figures
 from tallydesk.plans import dashboard
 from tallydesk.plans.cases import log_cases, workflow_figures
 from tallydesk.plans.close import close_desk
 from tallydesk.plans.finance import report_flash
+from tallydesk.plans.recovery import recover_exceptions, saved_monthly_figures
 from tallydesk.plans.surveillance import evaluate
 from tallydesk.plans.tax import stage_tax
 from tallydesk.queries.cases import case_log
@@ -21,7 +23,7 @@ from tallydesk.queries.tax import tax_summary
 from tallydesk.session import in_parallel
 from tallydesk.sources import reports
 from tallydesk.sources.metrics import read_metrics, write_metrics
-from tallydesk.sources.scratch import new_folder
+from tallydesk.sources.scratch import materialize, new_folder
 from tallydesk.sources.tables import read_table, table_path
 
 
@@ -55,6 +57,14 @@ def close_to_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.unionByName(kpi_series(read_metrics(spark, output)))
 
 
+def exception_recovery_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month of a close before and after added layouts have recovered its exceptions."""
+    output = _closed(spark, data_dir)
+    before = materialize(saved_monthly_figures(spark, output))
+    recover_exceptions(spark, table_path(data_dir, "broker_layouts"), output)
+    return compare(before, saved_monthly_figures(spark, output))
+
+
 def desk_close_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging report of a close that was stopped after the load and then resumed."""
     ledger, broker = export_feeds(spark, data_dir)

@@ -7,7 +7,12 @@ from tallydesk.queries.finance_sql import (
     VARIANCE_FIGURES,
     VARIANCE_STEPS,
 )
-from tallydesk.queries.loading_sql import FEED_TRADE_STEPS, QUALITY_REPORT, load_figures
+from tallydesk.queries.loading_sql import (
+    FEED_TRADE_STEPS,
+    QUALITY_REPORT,
+    RECOVERED_TRADE_STEPS,
+    load_figures,
+)
 from tallydesk.queries.models_sql import ALERT_METRICS, ROC_AUC
 from tallydesk.queries.tax_sql import LOT_STEPS, STAGING_COLUMNS, TAX_FIGURES, TAX_SUMMARY
 
@@ -74,3 +79,23 @@ SELECT rows_ingested, pass_rate,
        (SELECT roc_auc FROM ({ROC_AUC})) AS roc_auc,
        (SELECT escalated FROM ({WORKFLOW_SUMMARY})) AS escalated
 FROM ({QUALITY_REPORT})"""
+
+_MONTHS = f"""{VARIANCE_STEPS}, {LOT_STEPS}
+SELECT trade_month, sum(trade_count)::BIGINT AS trade_count, sum(gross_volume_usd) AS gross,
+       count(*) FILTER (variance_flag) AS flags, count(sell_date) AS lots,
+       coalesce(sum(disallowed_loss_usd), 0) AS disallowed,
+       coalesce(sum(est_tax_liability_usd), 0) AS tax
+FROM (
+    FROM variance UNION ALL BY NAME SELECT *, strftime(sell_date, '%Y-%m') AS trade_month FROM taxed
+)
+GROUP BY trade_month"""
+
+RESTATED_MONTHS = f"""
+SELECT trade_month, a.trade_count - coalesce(b.trade_count, 0) AS recovered_trades,
+       coalesce(b.gross, 0) AS gross_before_usd, a.gross AS gross_after_usd,
+       coalesce(b.flags, 0) AS flags_before, a.flags AS flags_after,
+       coalesce(b.lots, 0) AS lots_before, a.lots AS lots_after,
+       coalesce(b.disallowed, 0) AS disallowed_before_usd, a.disallowed AS disallowed_after_usd,
+       coalesce(b.tax, 0) AS tax_before_usd, a.tax AS tax_after_usd
+FROM (WITH {RECOVERED_TRADE_STEPS}, {_MONTHS}) a
+LEFT JOIN (WITH {FEED_TRADE_STEPS}, {_MONTHS}) b USING (trade_month)"""

@@ -54,6 +54,10 @@ _STANDARD_HITS = " UNION ALL ".join(
     _hits("lines", str(layout.number), f"'{layout.text}'", "0.97") for layout in STANDARD_LAYOUTS
 )
 _ADDED_HITS = _hits("unmatched, broker_layouts", "layout_no", "layout_text", "confidence")
+_TRADE_COLUMNS = """
+    printf('BRK%08d-%08d', file_id, line_no) AS event_id, 'broker_statement' AS source_feed,
+    settle_date AS event_time, symbol, side, quantity, price_usd, client_id,
+    broker AS chain_or_broker, settlement_ref, extraction_confidence"""
 
 MEMO_STEPS = """
 memos AS (
@@ -87,12 +91,7 @@ lines AS (
 ),
 matched AS ({_first_hits(_STANDARD_HITS)}),
 unmatched AS (FROM lines ANTI JOIN matched USING (file_id, line_no)),
-broker_rows AS (
-    SELECT printf('BRK%08d-%08d', file_id, line_no) AS event_id, 'broker_statement' AS source_feed,
-           settle_date AS event_time, symbol, side, quantity, price_usd, client_id,
-           broker AS chain_or_broker, settlement_ref, extraction_confidence
-    FROM matched
-)"""
+broker_rows AS (SELECT {_TRADE_COLUMNS} FROM matched)"""
 
 NORMALIZATION_STEPS = f"""{MEMO_STEPS}, {CONFIRMATION_STEPS},
 normalized AS (FROM ledger_rows UNION ALL BY NAME FROM broker_rows)"""
@@ -153,6 +152,8 @@ FROM unmatched GROUP BY shape"""
 
 RECOVERED_CONFIRMATIONS = f"WITH {CONFIRMATION_STEPS} {_first_hits(_ADDED_HITS)}"
 
+RECOVERED_TRADES = f"SELECT {_TRADE_COLUMNS} FROM ({RECOVERED_CONFIRMATIONS})"
+
 REPEATED_CONFIRMATIONS = f"""
 WITH {CONFIRMATION_STEPS}
 SELECT file_id, line_no, first(file_id) OVER copies AS first_file_id,

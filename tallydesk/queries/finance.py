@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallydesk.operators import extraction, fees, finance, quality, sketches
+from tallydesk.plans.brokers import score_brokers
 from tallydesk.plans.finance import report_flash
 from tallydesk.queries.feeds import read_for_parsing, triaged_feeds
 from tallydesk.sources import reports
@@ -73,3 +74,10 @@ def active_parties_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def network_fee_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The on-chain gas fees per month and chain, against the volume they moved."""
     return fees.network_fees(read_for_parsing(spark, data_dir, "ledger_events"))
+
+
+def broker_scorecard_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly comparison of the brokers that the scorecard job saves."""
+    output = new_folder(spark, "brokers")
+    score_brokers(spark, table_path(data_dir, "booked_trades"), output)
+    return reports.BROKER_SCORECARD.read(spark, output)

@@ -1,6 +1,6 @@
 """DuckDB SQL for the results of the finance queries."""
 
-from tallydesk.queries.feeds_sql import MEMO_STEPS
+from tallydesk.queries.feeds_sql import MEMO_STEPS, SETTLEMENT_RECONCILIATION
 from tallydesk.queries.loading_sql import BOOKED_TRADE_STEPS, FEED_TRADE_STEPS, checked
 
 _VARIANCE_COLUMNS = """
@@ -151,3 +151,21 @@ SELECT strftime(parsed_time, '%Y-%m') AS trade_month, coalesce(memo ->> 'chain',
        count(*) - count(fee) AS events_without_fee, coalesce(sum(fee), 0) AS total_fee_usd,
        sum(fee) / sum(quantity * price_usd) FILTER (fee IS NOT NULL) AS fee_share
 FROM kept GROUP BY ALL"""
+
+BROKER_SCORECARD = f"""
+WITH marks AS (
+    SELECT symbol, event_time, arg_max(price_usd, event_id) AS mark
+    FROM booked_trades WHERE source_feed = 'blockchain_ledger' GROUP BY ALL
+)
+SELECT strftime(t.event_time, '%Y-%m') AS trade_month, coalesce(chain_or_broker, '(none)') AS broker,
+       count(*) AS trade_count, sum(quantity * price_usd) AS gross_volume_usd,
+       count(mark) AS marked_trades, coalesce(sum(quantity * mark), 0) AS marked_value_usd,
+       coalesce(sum(IF(side = 'BUY', 1, -1) * quantity * (price_usd - mark)), 0)
+           AS execution_cost_usd,
+       count(*) FILTER (date_diff('month', t.event_time, received_at) > 0) AS late_trades,
+       count(status) AS linked_trades, count(*) FILTER (status != 'matched') AS settlement_breaks
+FROM booked_trades t
+ASOF LEFT JOIN marks m ON t.symbol = m.symbol AND t.event_time >= m.event_time
+LEFT JOIN ({SETTLEMENT_RECONCILIATION}) USING (settlement_ref)
+WHERE source_feed = 'broker_statement'
+GROUP BY ALL"""

@@ -1,6 +1,6 @@
 """DuckDB SQL for the results of the cleaning and loading queries."""
 
-from tallydesk.queries.feeds_sql import NORMALIZATION_STEPS
+from tallydesk.queries.feeds_sql import NORMALIZATION_STEPS, RECOVERED_TRADES
 
 
 def checked(deliveries: str) -> str:
@@ -51,10 +51,15 @@ def load_figures(deliveries: str) -> str:
     )"""
 
 
-# Both define ``trades``: as loaded from the raw feeds, and as booked.
+# Each defines ``trades``: as loaded from the raw feeds, the same with added layouts, and as booked.
 FEED_TRADE_STEPS = f"""{NORMALIZATION_STEPS},
 delivered AS (SELECT *, NULL::TIMESTAMP AS received_at FROM normalized),
 trades AS ({_loaded("delivered")})"""
+RECOVERED_TRADE_STEPS = f"""{NORMALIZATION_STEPS},
+delivered AS (
+    SELECT *, NULL::TIMESTAMP AS received_at FROM normalized UNION ALL BY NAME {RECOVERED_TRADES}
+),
+trades AS ({_loaded("delivered")})"""
 BOOKED_TRADE_STEPS = "trades AS (FROM booked_trades)"
 
 TRANSACTIONS = _loaded("staged_trades")

@@ -68,10 +68,10 @@ def write_metrics(spark: SparkSession, sections: Mapping[str, Any], folder: str)
     storage.write_json(spark, f"{folder}/{METRICS_FILE}", sections)
 
 
-def refresh_section(spark: SparkSession, name: str, section: Mapping, folder: str) -> None:
-    """Replace one section of the metrics document in ``folder``, if a finished one is there."""
+def refresh_sections(spark: SparkSession, sections: Mapping[str, Any], folder: str) -> None:
+    """Replace some sections of the metrics document in ``folder``, if a finished one is there."""
     if document := storage.read_json(spark, f"{folder}/{METRICS_FILE}"):
-        write_metrics(spark, {**document, name: section}, folder)
+        write_metrics(spark, {**document, **sections}, folder)
 
 
 def withdraw_metrics(spark: SparkSession, folder: str) -> None:

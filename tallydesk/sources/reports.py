@@ -27,6 +27,11 @@ def withdraw(spark: SparkSession, path: str) -> None:
         storage.write_json(spark, f"{path}/{_WITHDRAWN}", "Its inputs have been replaced.")
 
 
+def is_current(spark: SparkSession, path: str) -> bool:
+    """Whether the report at ``path`` was written to its end and has not been withdrawn."""
+    return storage.is_committed(spark, path) and not storage.exists(spark, f"{path}/{_WITHDRAWN}")
+
+
 @dataclass(frozen=True)
 class Report:
     """A kind of report: its folder name inside an output folder, and its columns.
@@ -52,7 +57,7 @@ class Report:
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """Read the report back, or raise :class:`ReportError` at once if it is unfit for use."""
         path = self.path(folder)
-        if not storage.is_committed(spark, path) or storage.exists(spark, f"{path}/{_WITHDRAWN}"):
+        if not is_current(spark, path):
             raise ReportError(f"Report {self.name} is missing or unfinished in {folder}.")
         self._check_header(spark, path)
         reader = spark.read.schema(self.schema).options(**READ_OPTIONS)
@@ -90,3 +95,4 @@ CASE_FUNNEL = Report("case_funnel", schemas.CASE_FUNNEL)
 REFERRALS = Report("referrals", schemas.REFERRALS)
 STATEMENTS = Report("client_statements", schemas.CLIENT_STATEMENTS, split_by="trade_month")
 STATEMENT_MARKS = Report("statement_marks", schemas.MARKS)
+BROKER_SCORECARD = Report("broker_scorecard", schemas.BROKER_SCORECARD)

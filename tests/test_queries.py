@@ -58,6 +58,7 @@ STATED_IN_SQL = {
     finance.flash_restatement: finance_sql.RESTATEMENT,
     finance.volume_forecast: finance_sql.VOLUME_FORECAST,
     finance.network_fee_report: finance_sql.NETWORK_FEES,
+    finance.broker_scorecard_job: finance_sql.BROKER_SCORECARD,
     tax.tax_staging_job: tax_sql.STAGING_TOTALS,
     tax.fifo_lots: tax_sql.REALIZED_LOTS,
     tax.wash_sale_lots: tax_sql.TAXED_LOTS,
@@ -99,6 +100,7 @@ STATED_IN_SQL = {
     close.desk_close_restart: close_sql.STAGING_FROM_FEEDS,
     close.dashboard_data_job: close_sql.CHART_SERIES,
     close.close_to_dashboard_job: close_sql.DASHBOARD_FROM_FEEDS,
+    close.exception_recovery_job: close_sql.RESTATED_MONTHS,
     close.kpi_row: close_sql.KPIS,
     streams.stream_ledger_ingest: streams_sql.LEDGER_TRANSACTIONS,
     streams.stream_broker_ingest: streams_sql.BROKER_TRADES,
