@@ -2,10 +2,15 @@
 
 import re
 from collections import Counter
+from functools import lru_cache
 from html.parser import HTMLParser
+from itertools import accumulate
 from typing import NamedTuple
 
 PLAIN, MAIN, ARTICLE = range(3)
+# What the markup says of an element. A suspect's name only has a word of furniture in it. A form,
+# or what is named as furniture, may yet turn out to wrap the page. The rest is furniture for sure.
+UNMARKED, SUSPECT, _UNLESS_WRAPPING, FURNITURE = range(4)
 
 # Elements by what they mean for the text: without content, with content that is not shown as
 # prose, grouping blocks, starting a block, and holding the site's furniture.
@@ -18,33 +23,37 @@ _BREAKS = _BOXES | set(
     "address aside blockquote br caption dd details dialog dl dt fieldset figcaption figure footer "
     "form h1 h2 h3 h4 h5 h6 header hr html li menu nav ol p pre summary table th tr ul".split()
 )
-_FURNITURE = set("aside dialog footer form header menu nav".split())
+_SUBHEADINGS = ("h2", "h3", "h4", "h5", "h6")
+_FURNITURE = set("aside dialog footer header menu nav".split())
 _FURNITURE_ROLES = set(
     "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
 )
-# Words by which class names and ids commonly mark furniture.
-_FURNITURE_NAMES = set(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent "
-    "cookie cookies footer masthead menu nav navbar navigation newsletter notice pagination popup "
-    "promo related share sidebar social sponsor sponsored subscribe".split()
+# Words by which class names and ids commonly mark adverts, reader comments and other furniture.
+_ADVERT_NAMES = set("ad ads advert adverts advertisement promo sponsor sponsored".split())
+_COMMENT_NAMES = {"comment", "comments"}
+_FURNITURE_NAMES = _ADVERT_NAMES | _COMMENT_NAMES | set(
+    "banner breadcrumb breadcrumbs consent cookie cookies footer masthead menu nav navbar "
+    "navigation newsletter notice pagination popup related share sidebar social subscribe".split()
+)
+# Words that say only where such furniture is, whose it is or which part of it is meant.
+_LAYOUT_NAMES = set(
+    "area articles bar block body bottom box buttons container form global inline inner item items "
+    "left links list main page post posts primary reader right secondary section site slot stories "
+    "text thread top unit user widget wrap wrapper".split()
 )
-# A class such as "has-sidebar" or "tag-social" describes the content and does not name furniture.
-_DESCRIBING_NAME = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 
 
 class Block(NamedTuple):
-    """A block of ``text``, the ``tags`` since the block before, and what the markup says of it.
-
-    ``furniture`` counts the elements around it that are marked as furniture.
-    """
+    """A block of ``text``, the ``tags`` since the block before, and what the markup says of it."""
 
     tags: str
     text: str
-    furniture: int
+    mark: int
     is_headline: bool
+    is_subheading: bool
     is_links: bool
 
 
@@ -60,8 +69,11 @@ class _Element(NamedTuple):
     tag: str
     first_block: int
     kind: int = PLAIN
-    furniture: int = 0
+    mark: int = UNMARKED
     is_unseen: bool = False
+    is_in_body: bool = False
+    mains_before: int = 0
+    stories_before: int = 0
 
 
 def read_blocks(html: str) -> tuple[list[Block], list[Box]]:
@@ -72,7 +84,26 @@ def read_blocks(html: str) -> tuple[list[Block], list[Box]]:
     reader.feed(_LONG_NUMBER.sub(r"&#\1", html.replace("<![", "<! [")))
     reader.close()
     reader.close_through("")
-    return reader.blocks, [*reader.boxes, Box(0, len(reader.blocks), PLAIN)]
+    return reader.marked_blocks(), [*reader.boxes, Box(0, len(reader.blocks), PLAIN)]
+
+
+@lru_cache(maxsize=4_096)
+def _mark_by_name(names: str, is_inline: bool) -> int:
+    """What an element's class names and id say of it.
+
+    A name has to mean furniture as a whole, like "site-footer". In "share-price" or "related-work"
+    the word proves nothing, and within a line only an advert counts.
+    """
+    mark = UNMARKED
+    for name in names.split():
+        words = set(map(str.lower, _NAME_WORD.findall(name)))
+        if words.isdisjoint(_ADVERT_NAMES if is_inline else _FURNITURE_NAMES):
+            continue
+        if words - _FURNITURE_NAMES - _LAYOUT_NAMES:
+            mark = max(mark, UNMARKED if is_inline else SUSPECT)
+        else:
+            mark = max(mark, FURNITURE if words & _COMMENT_NAMES else _UNLESS_WRAPPING)
+    return mark
 
 
 class _Reader(HTMLParser):
@@ -83,7 +114,21 @@ class _Reader(HTMLParser):
         self._stack, self._open = [_Element("", 0)], Counter([""])
         self._tags: list[str] = []
         self._text: list[str] = []
-        self._linked = 0
+        self._marked: list[tuple[int, int, int]] = []
+        self._linked = self._mains = self._stories = 0
+
+    def marked_blocks(self) -> list[Block]:
+        """The blocks, each with the strongest mark of the elements around it."""
+        before = list(accumulate((len(block.text) for block in self.blocks), initial=0))
+        steps = {mark: [0] * len(before) for mark in (SUSPECT, FURNITURE)}
+        for first, stop, mark in self._marked:
+            if mark != _UNLESS_WRAPPING or 2 * (before[stop] - before[first]) <= before[-1]:
+                own = steps[SUSPECT if mark == SUSPECT else FURNITURE]
+                own[first], own[stop] = own[first] + 1, own[stop] - 1
+        return [
+            block._replace(mark=FURNITURE if sure else SUSPECT) if sure or suspect else block
+            for block, suspect, sure in zip(self.blocks, *map(accumulate, steps.values()))
+        ]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BREAKS and not self._stack[-1].is_unseen:
@@ -112,29 +157,44 @@ class _Reader(HTMLParser):
         while 0 <= remaining < self._open[tag]:
             element = self._stack.pop()
             if (element.tag in _BREAKS or not self._stack) and not element.is_unseen:
-                self._end_block(element)
+                self._end_block()
             self._open[element.tag] -= 1
-            if element.tag in _BOXES and element.first_block < len(self.blocks):
-                self.boxes.append(Box(element.first_block, len(self.blocks), element.kind))
-
-    def _end_block(self, inside: _Element | None = None) -> None:
-        if text := " ".join("".join(self._text).split()):
-            furniture = (inside or self._stack[-1]).furniture
-            is_links = 2 * self._linked > len(text)
+            if element.first_block < len(self.blocks):
+                self._note_extent(element)
+
+    def _note_extent(self, element: _Element) -> None:
+        """Nothing around a main element is furniture, and a story clears a mere suspect too."""
+        extent, mark = (element.first_block, len(self.blocks)), element.mark
+        if element.tag in _BOXES:
+            self.boxes.append(Box(*extent, element.kind))
+        holds_story = self._stories > element.stories_before
+        if mark and self._mains == element.mains_before and not (mark == SUSPECT and holds_story):
+            cannot_wrap = mark == _UNLESS_WRAPPING and not holds_story
+            self._marked.append((*extent, FURNITURE if cannot_wrap else mark))
+
+    def _end_block(self) -> None:
+        if self._text and (text := " ".join("".join(self._text).split())):
+            is_subheading = any(map(self._open.get, _SUBHEADINGS))
+            traits = self._open["h1"] > 0, is_subheading, 2 * self._linked > len(text)
             tags, self._tags = " ".join(self._tags), []
-            self.blocks.append(Block(tags, text, furniture, self._open["h1"] > 0, is_links))
+            self.blocks.append(Block(tags, text, UNMARKED, *traits))
         self._text, self._linked = [], 0
 
     def _element(self, tag: str, attributes: dict[str, str]) -> _Element:
         parent, role = self._stack[-1], attributes.get("role", "")
         kind = ARTICLE if "article" in (tag, role) else MAIN if "main" in (tag, role) else PLAIN
-        # An article's own header holds its headline.
-        is_furniture = tag in _FURNITURE and not (tag == "header" and self._open["article"])
+        mark = _UNLESS_WRAPPING if tag == "form" else UNMARKED
+        # The header of an article or main element holds its headline.
+        if tag in _FURNITURE and not (tag == "header" and parent.is_in_body):
+            mark = FURNITURE
         is_unseen = parent.is_unseen or tag in _UNSEEN
         if attributes and tag not in ("html", "body", "main"):
             names = f"{attributes.get('class', '')} {attributes.get('id', '')}"
-            words = map(str.lower, _NAME_WORD.findall(_DESCRIBING_NAME.sub("", names)))
-            is_furniture |= role in _FURNITURE_ROLES or not _FURNITURE_NAMES.isdisjoint(words)
-            is_unseen |= "hidden" in attributes or (is_furniture and tag not in _BREAKS)
+            by_role = FURNITURE if role in _FURNITURE_ROLES else UNMARKED
+            mark = max(mark, by_role, _mark_by_name(names, tag not in _BREAKS))
+            is_unseen |= "hidden" in attributes or (mark > SUSPECT and tag not in _BREAKS)
             is_unseen |= bool(_NOT_DISPLAYED.search(attributes.get("style", "")))
-        return _Element(tag, len(self.blocks), kind, parent.furniture + is_furniture, is_unseen)
+        is_in_body, so_far = parent.is_in_body or kind != PLAIN, (self._mains, self._stories)
+        self._mains += kind == MAIN
+        self._stories += kind == ARTICLE or tag == "h1"
+        return _Element(tag, len(self.blocks), kind, mark, is_unseen, is_in_body, *so_far)

@@ -8,41 +8,46 @@ A large host is dealt into shards of bounded size, each with its own suffix arra
 are added up over the whole host. Most substrings occur once, so the shards first compare short
 fingerprints, and send a count and a 64-bit hash only where a fingerprint has met another.
 
-Repetition alone misjudges two things, so two checks follow. An article may quote what another
-article has: within the element that holds a page's own text, only the template is removed, and
-notices, which more pages share than would use one stock phrase by chance. And reader comments or a
-lone page's menus repeat nowhere: blocks that the markup declares to be furniture go as well.
+A page enters its shard once. Its copies lie apart, in small lots, and are only told which of its
+blocks :mod:`page_body` has kept.
 """
 
 import json
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import compress, groupby, pairwise
+from itertools import compress, groupby, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
+from xxhash import xxh3_128_digest
 
-from tallydesk.llm.batches import chunked_udf, chunks
+from tallydesk.llm.batches import chunks
 from tallydesk.llm.documents import valid_text
 from tallydesk.llm.html_blocks import Block, Box, read_blocks
+from tallydesk.llm.page_body import Repeats, kept_blocks
 from tallydesk.llm.ragged import Ragged, offsets_of, run_offsets
 from tallydesk.llm.shard_totals import PARCELS, add_up, parcels_of, totals_of
 from tallydesk.llm.suffix_array import covering_support, repeat_support, starting_support
 from tallydesk.llm.words import Words, word_rule
+from tallydesk.schemas import LONG, record
 from tallydesk.sources.scratch import materialize
 
 _HOST = r"^\s*(?:[A-Za-z][\w+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 _TOKENS = word_rule(b" ", lower_case=False)
+_TO_JSON = json.JSONEncoder(ensure_ascii=False, separators=(",", ":")).encode
+_BYTES = BinaryType()
+_VERDICTS = record(content=_BYTES, kept=_BYTES, n_repeated=LONG, n_marked=LONG)
 _LEAST_PAGE_BYTES = 2_048
 # Fewer articles than this may all hold some stock phrase by chance.
 _MIN_TEMPLATE_PAGES = 10
 # A passage that only two or three articles share is a quotation.
 _MIN_NOTICE_PAGES = 4
-# Away from the main text, a shorter unique run is a date, a counter or a rotating advert.
-_MIN_STRAY_RUN_CHARS = 200
+# A task knows this many contents again, and puts the copies that it finds into lots of this size.
+_KNOWN_CONTENTS, _LOT_PAGES = 2**18, 1_024
 
 
 @dataclass(frozen=True)
@@ -70,99 +75,148 @@ def extract_main_text(
 
     A null or empty page gives an empty text, and a page without a host is judged on its own.
     Copies of a page count as one page and each get their row, so they never erase each other.
-    Other columns are ignored.
+    Equal articles on one page are all kept. Other columns are ignored, and no rows give no rows. A
+    task needs about twenty times the larger of ``shard_bytes`` and its longest page in memory.
+    """
+    sharded = _sharded(pages, settings)
+
+    def judge_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_Shard(run, settings).verdicts() for run in _shards(batches))
+
+    def list_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # For a projection of its own, Spark would parse and shuffle the pages again.
+        return (batch.select(["shard", "content"]) for batch in batches)
+
+    def apply_verdicts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        opener = zstandard.ZstdDecompressor()
+        for piece in _pieces(batches):
+            if sent := piece["verdicts"][0].as_py():
+                verdicts = {verdict.pop("content"): tuple(verdict.values()) for verdict in sent}
+            kept, *counts = zip(*map(verdicts.get, piece["content"].to_pylist()), strict=True)
+            blocks = (json.loads(opener.decompress(own))[0] for own in piece["parsed"].to_pylist())
+            texts = ["\n".join(b[1] for b in compress(*both)) for both in zip(blocks, kept)]
+            yield pa.record_batch([piece["page"], texts, *map(list, counts)], names=schema.names)
+
+    counted = _distinct_pages(_with_host_totals(sharded, settings))
+    judged = counted.mapInArrow(judge_pages, _VERDICTS)
+    askers = sharded.where("NOT is_copy").mapInArrow(list_contents, "shard long, content binary")
+    answers = askers.join(judged.hint("merge"), "content").groupBy("shard")
+    verdicts = answers.agg(F.collect_list(F.struct(*judged.columns)).alias("verdicts"))
+    schema = sharded.selectExpr("page", "'' AS text", "0L AS n_repeated", "0L AS n_marked").schema
+    return (
+        _with_replies(sharded, verdicts)
+        .sortWithinPartitions("shard", "place")
+        .mapInArrow(apply_verdicts, schema)
+        .select("page.*", "text", "n_repeated", "n_marked")
+    )
+
+
+def _sharded(pages: DataFrame, settings: ExtractionSettings) -> DataFrame:
+    """The parsed pages by ``shard``, each with its ``place`` there. A lot is a shard of its own.
+
+    All later passes read this one shuffle, which carries neither scripts nor attributes.
     """
     host = F.nullif(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit(""))
     rows = pages.select(F.struct("page_id", "url").alias("page"), host.alias("host"), "html")
     size = F.sum(F.greatest(F.octet_length("html"), F.lit(_LEAST_PAGE_BYTES)))
     hosts = rows.groupBy("host").agg(F.ceil(size / settings.shard_bytes).alias("shards"))
-    # Pages are parsed ahead of any shuffle, which then carries neither scripts nor attributes.
-    parse = chunked_udf(_parse_pages, "binary")
-    parsed = rows.select("page", "host", parse(valid_text("html")).alias("parsed"))
+    rows = rows.withColumns({"html": valid_text("html"), "lot": F.xxhash64("page", "html")})
+    schema = record(rows.select("page", "host").schema, lot=LONG, parsed=_BYTES, content=_BYTES)
     # Pages are dealt by their content, so that no two shards count copies of one page.
-    shard = F.expr(
-        "IF(host IS NULL, xxhash64(page, parsed), "
-        "xxhash64(host, pmod(xxhash64(parsed), nvl(shards, 1))))"
-    )
-    in_shard = Window.partitionBy("shard").orderBy("parsed")
-    sharded = (
-        parsed.join(materialize(hosts.where("shards > 1")), "host", "left")
-        .select(shard.alias("shard"), F.xxhash64("host").alias("host"), "shards", "page", "parsed")
+    own_shard = "xxhash64(host, pmod(xxhash64(content), nvl(shards, 1)))"
+    in_shard = Window.partitionBy("shard").orderBy("content")
+    return (
+        rows.mapInArrow(_parse_pages, schema)
+        .join(materialize(hosts.where("shards > 1")), "host", "left")
+        .selectExpr(
+            f"coalesce(lot, IF(host IS NULL, xxhash64(content), {own_shard})) AS shard",
+            "xxhash64(host) AS host",
+            "* EXCEPT (host)",
+        )
         .repartition("shard")
         .withColumn("place", F.row_number().over(in_shard))
-        .withColumn("is_copy", F.lag("parsed").over(in_shard).eqNullSafe(F.col("parsed")))
+        .withColumn("is_copy", F.lag("content").over(in_shard).eqNullSafe(F.col("content")))
     )
 
+
+def _distinct_pages(sharded: DataFrame) -> DataFrame:
+    return sharded.where("NOT is_copy AND lot IS NULL").sortWithinPartitions("shard", "place")
+
+
+def _with_replies(sharded: DataFrame, replies: DataFrame) -> DataFrame:
+    """Hand each shard's reply to its first row."""
+    is_addressed = (F.col("shard") == F.col("to")) & (F.col("place") == 1)
+    addressed = replies.withColumnRenamed("shard", "to").hint("merge")
+    return sharded.join(addressed, is_addressed, "left").drop("to")
+
+
+def _with_host_totals(sharded: DataFrame, settings: ExtractionSettings) -> DataFrame:
+    """Tell the shards of split hosts which substrings are ``matches``, and their ``totals``."""
+
     def send_fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run, _ in _shard_runs(batches):
+        for run in _shards(batches):
             hashes, _, _ = _Shard(run, settings).substrings()
             # There are several times as many fingerprints as the host has bytes.
             bits = min((run["shards"][0].as_py() * settings.shard_bytes).bit_length() + 2, 64)
             yield parcels_of(run, hashes, np.ones_like(hashes), bits)
 
     def send_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run, _ in _shard_runs(batches):
+        for run in _shards(batches):
             hashes, counts = _Shard(run, settings).matched_counts()
             if len(hashes):
                 yield parcels_of(run, hashes, counts, 64)
 
-    def remove_boilerplate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run, are_copies in _shard_runs(batches):
-            if not are_copies:
-                texts = _Shard(run, settings).main_texts()
-            found = [texts[page] for page in run["parsed"].to_pylist()]
-            columns = [run["page"].combine_chunks(), *map(pa.array, zip(*found, strict=True))]
-            yield pa.record_batch(columns, names=["page", "text", "n_repeated", "n_marked"])
-
-    # All three passes read the one shuffle of the pages. A reply goes to its shard's first row.
-    order = "shard", "is_copy", "place"
     for name, send in ("matches", send_fingerprints), ("totals", send_counts):
-        counted = sharded.where("shards > 1 AND NOT is_copy").sortWithinPartitions(*order)
-        replies = add_up(counted.mapInArrow(send, PARCELS), name).withColumnRenamed("shard", "to")
-        is_addressed = (F.col("shard") == F.col("to")) & (F.col("place") == 1)
-        sharded = sharded.join(replies.hint("merge"), is_addressed, "left").drop("to")
+        parcels = _distinct_pages(sharded.where("shards > 1")).mapInArrow(send, PARCELS)
+        sharded = _with_replies(sharded, add_up(parcels, name))
+    return sharded
 
-    schema = sharded.selectExpr("page", "'' AS text", "0L AS n_repeated", "0L AS n_marked").schema
-    return (
-        sharded.sortWithinPartitions(*order)
-        .mapInArrow(remove_boilerplate, schema)
-        .select("page.*", "text", "n_repeated", "n_marked")
-    )
 
+def _parse_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each page's HTML by its ``parsed`` form and a digest of that and its host.
 
-def _parse_pages(pages: pa.Array) -> pa.Array:
-    packer = zstandard.ZstdCompressor(level=1)
-    parsed = (json.dumps(read_blocks(html), ensure_ascii=False) for html in pages.to_pylist())
-    return pa.array([packer.compress(page.encode()) for page in parsed], pa.binary())
-
-
-def _shard_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, bool]]:
-    """Each shard's distinct pages as one table, with False, and then its copies in portions."""
-
-    def pieces() -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, "parsed"):
-            edges = (run_offsets(chunk[name].to_numpy(False)) for name in ("shard", "is_copy"))
-            yield from (chunk[start:stop] for start, stop in pairwise(np.union1d(*edges)))
-
-    def kind(piece: pa.RecordBatch) -> tuple[int, bool]:
-        return piece["shard"][0].as_py(), piece["is_copy"][0].as_py()
-
-    for (_, are_copies), run in groupby(pieces(), kind):
-        portions = ([piece] for piece in run) if are_copies else [list(run)]
-        yield from ((pa.Table.from_batches(portion), are_copies) for portion in portions)
+    Only a page whose ``content`` the task has met before gets a ``lot``, named by its first page.
+    """
+    packer, known, copies, lot = zstandard.ZstdCompressor(level=3), set(), 0, None
+    for chunk in chunks(batches, "html"):
+        found = []
+        for host, html, name in zip(*(chunk[n].to_pylist() for n in ("host", "html", "lot"))):
+            parsed = packer.compress(_TO_JSON(read_blocks(html)).encode())
+            content = xxh3_128_digest(repr(host).encode() + parsed)
+            if is_copy := content in known:
+                lot = lot if copies % _LOT_PAGES else name
+                copies += 1
+            elif len(known) == _KNOWN_CONTENTS:
+                known.clear()
+            known.add(content)
+            found.append((lot if is_copy else None, parsed, content))
+        lots, *cells = zip(*found, strict=True)
+        columns = [chunk["page"], chunk["host"], pa.array(lots, pa.int64()), *map(pa.array, cells)]
+        yield pa.record_batch(columns, names=["page", "host", "lot", "parsed", "content"])
+
+
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's rows in portions that each lie within one shard."""
+    for chunk in chunks(batches, "parsed"):
+        edges = run_offsets(chunk["shard"].to_numpy())
+        yield from (chunk[start:stop] for start, stop in pairwise(edges))
+
+
+def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    runs = groupby(_pieces(batches), lambda piece: piece["shard"][0].as_py())
+    return (pa.Table.from_batches(run) for _, run in runs)
 
 
 class _Shard:
     """The distinct pages of a host, or of one of its shards."""
 
     def __init__(self, rows: pa.Table, settings: ExtractionSettings):
-        self.rows, self.settings, self.pages = rows, settings, {}
-        opener, parts, lengths = zstandard.ZstdDecompressor(), [], []
-        for page in rows["parsed"].to_pylist():
-            blocks, _ = self.pages[page] = json.loads(opener.decompress(page))
-            parts += [part for tags, text, *_ in blocks for part in (tags, text)]
-            lengths.append(2 * len(blocks))
+        opener = zstandard.ZstdDecompressor()
+        self.rows, self.settings = rows, settings
+        self.pages = [json.loads(opener.decompress(page)) for page in rows["parsed"].to_pylist()]
+        parts = [part for blocks, _ in self.pages for block in blocks for part in block[:2]]
         self.words = Words.split(pa.array(parts, pa.string()), _TOKENS)
+        lengths = [2 * len(blocks) for blocks, _ in self.pages]
         self.page_offsets = self.words.offsets[offsets_of(lengths)]
 
     def streams(self) -> Ragged:
@@ -219,76 +273,14 @@ class _Shard:
         is_passage = words.counts[1::2] >= settings.min_repeat
         return covered(2), template, covered(max(by_chance, _MIN_NOTICE_PAGES)) & is_passage
 
-    def main_texts(self) -> dict[bytes, tuple[str, int, int]]:
-        """The text and the two counts of left-out blocks for each page."""
-        repeated, template, notice = self.covered_blocks()
-        found, start = {}, 0
-        for page, (blocks, boxes) in self.pages.items():
-            blocks, boxes = list(map(Block._make, blocks)), list(map(Box._make, boxes))
-            own = slice(start, start := start + len(blocks))
-            kept = _kept_blocks(blocks, boxes, repeated[own], template[own], notice[own])
-            text = "\n".join(block.text for block in compress(blocks, kept))
-            found[page] = text, int(sum(~kept & repeated[own])), int(sum(~kept & ~repeated[own]))
-        return found
-
-
-def _kept_blocks(
-    blocks: list[Block],
-    boxes: list[Box],
-    repeated: np.ndarray,
-    template: np.ndarray,
-    notice: np.ndarray,
-) -> np.ndarray:
-    """Which blocks of one page are its main text."""
-    if not blocks:
-        return repeated
-    _, texts, *traits = zip(*blocks, strict=True)
-    furniture, is_headline, is_links = map(np.array, traits)
-    # Some sites wrap the whole page in what looks like furniture, such as one large form.
-    wrapping = min(furniture[is_headline], default=0) if furniture.all() else 0
-    is_prose = furniture <= wrapping
-    sizes = np.fromiter(map(len, texts), int) * is_prose
-
-    body = _declared_body(boxes, sizes * ~template, is_headline & is_prose)
-    is_declared = body is not None
-    body = body or _densest_box(boxes, [sizes * ~repeated * ~is_links, sizes * ~template, sizes])
-    in_body = np.zeros(len(blocks), dtype=bool)
-    in_body[body.first : body.stop] = is_prose[body.first : body.stop]
-
-    # Where a host is mostly versions of one article, that article looks like its template.
-    own_share = sizes[in_body & ~template].sum() / max(sizes[in_body].sum(), 1)
-    if own_share > (0.5 if is_declared else 0):
-        in_body &= ~template
-    # Pages that share their headline or most of their text are versions of one article.
-    shared = in_body & notice
-    if 2 * sizes[shared].sum() < sizes[in_body].sum() and not is_headline[shared].any():
-        in_body &= ~notice
-    if is_declared:
-        return in_body
-    is_text = is_prose & (~is_links | is_headline)
-    unique = is_text & ~repeated
-    if unique.any() and body.stop - body.first == len(blocks):
-        # No element sets the text apart, so it reaches from the first unique block to the last.
-        in_body &= np.logical_or.accumulate(unique) & np.logical_or.accumulate(unique[::-1])[::-1]
-    runs = Ragged(sizes, run_offsets(unique * (1 + in_body)))
-    is_long = np.repeat(runs.sums() >= _MIN_STRAY_RUN_CHARS, runs.lengths)
-    return in_body & is_text | unique & (is_long | is_headline)
-
-
-def _declared_body(boxes: list[Box], sizes: np.ndarray, is_headline: np.ndarray) -> Box | None:
-    """The article or main element with the headline or a fair share of the text, if any."""
-    size_before, headlines_before = offsets_of(sizes), offsets_of(is_headline)
-    ranked = []
-    for box in (box for box in boxes if box.kind):
-        size = size_before[box.stop] - size_before[box.first]
-        has_headline = headlines_before[box.stop] > headlines_before[box.first]
-        if has_headline or 3 * size > size_before[-1]:
-            ranked.append((box.kind, has_headline, size, box))
-    return max(ranked)[-1] if ranked else None
-
-
-def _densest_box(boxes: list[Box], measures: list[np.ndarray]) -> Box:
-    """The smallest box with most of the text, by the first of the ``measures`` that finds any."""
-    before = offsets_of(next((sizes for sizes in measures if sizes.any()), measures[-1]))
-    holding = (box for box in boxes if 3 * (before[box.stop] - before[box.first]) >= 2 * before[-1])
-    return min(holding, key=lambda box: box.stop - box.first)
+    def verdicts(self) -> pa.RecordBatch:
+        """For each page a byte per block that says if it is kept, and the counts of the others."""
+        covered = map(Repeats, *(flags.tolist() for flags in self.covered_blocks()))
+        found = []
+        for blocks, boxes in self.pages:
+            repeats = list(islice(covered, len(blocks)))
+            kept = kept_blocks(list(map(Block._make, blocks)), list(map(Box._make, boxes)), repeats)
+            gone = [repeat.anywhere for repeat, is_kept in zip(repeats, kept) if not is_kept]
+            found.append((bytes(kept), sum(gone), len(gone) - sum(gone)))
+        columns = [self.rows["content"].combine_chunks(), *map(pa.array, zip(*found, strict=True))]
+        return pa.record_batch(columns, names=_VERDICTS.names)

@@ -4,10 +4,12 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallydesk.llm import main_text
 from tallydesk.llm.html_blocks import read_blocks
 from tallydesk.llm.main_text import ExtractionSettings, extract_main_text
 from tallydesk.llm.ragged import Ragged, offsets_of
@@ -172,3 +174,84 @@ def test_odd_pages_each_get_their_row(spark):
     texts = ["", "", "", "plain text", "plain text", "", long, "\N{REPLACEMENT CHARACTER}"]
     found = extract_main_text(table(spark, "pages", rows))
     assert bag(found, "page_id", "url", "text") == Counter((*r[:2], t) for r, t in zip(rows, texts))
+
+
+# Made-up pages, and the blocks of their main text. {h}, {a} and {b} differ from page to page.
+LAYOUTS = {
+    "wrapper named after its sidebar": (
+        "<a href='#c'>Skip to content</a><div class='content-sidebar-wrap'><main><article>"
+        "<h1>{h}</h1><p>{a}</article></main><div class=sidebar>{b}</div></div>",
+        ["{h}", "{a}"],
+    ),
+    "wrapper named as furniture": (
+        "<div class=sidebar-right><div><h1>{h}</h1><p>{a}</div><nav>{h}</nav></div>"
+        "<div id=comments><h1>Comments</h1><article>{b}</article></div>",
+        ["{h}", "{a}"],
+    ),
+    "article open for comments": (
+        "<div>My site</div><article class='post comments-open'><h1>{h}</h1><p>{a}</article>",
+        ["{h}", "{a}"],
+    ),
+    "named spans": (
+        "<article><p>{a} closed at <span class=share-price>42 dollars</span> today"
+        "<pre>{h} <span class=comment># note</span></pre></article>",
+        ["{a} closed at 42 dollars today", "{h} # note"],
+    ),
+    "related work": (
+        "<article><h1>{h}</h1><p>{a}</p><section id=related-work><h2>Related work</h2><p>{b}</p>"
+        "</section><div class=share-this-story><a href=/s>Tell your friends</a></div></article>",
+        ["{h}", "{a}", "Related work", "{b}"],
+    ),
+    "teaser after the story": (
+        "<main><h1>{h}</h1><p>{b}</main><article><h1>Next</h1><p>{a}</article>",
+        ["{h}", "{b}"],
+    ),
+    "entries under one headline": (
+        "<main><h1>{h}</h1><article><p>{a}</article><article><p>{b}</article></main>",
+        ["{h}", "{a}", "{b}"],
+    ),
+    "equal articles": (
+        "<h1>{h}</h1><article><p>{a} one</article><article><p>two {a}</article>",
+        ["{h}", "{a} one", "two {a}"],
+    ),
+    "header in main": ("<main><header><h1>{h}</h1></header><p>{a}</main>", ["{h}", "{a}"]),
+    "short paragraph outside the box": ("<div><p>{a}<p>{b}</div><p>{h}</p>", ["{a}", "{b}", "{h}"]),
+}
+
+
+@pytest.mark.parametrize("count", [1, 30], ids=["lone pages", "whole hosts"])
+def test_ordinary_markup_costs_no_part_of_the_article(spark, count):
+    rng, pages, expected = random.Random(7), [], []
+    for host, (html, blocks) in enumerate([*LAYOUTS.values()] * count):
+        parts = {"h": prose(rng, 4), "a": prose(rng, 60), "b": prose(rng, 40)}
+        pages.append((f"http://{host % len(LAYOUTS)}.example", html.format(**parts)))
+        expected.append("\n".join(blocks).format(**parts))
+    assert [row.text for row in extract(spark, pages)] == expected
+
+
+def test_support_over_the_shards_of_a_host_equals_a_plain_count(spark):
+    rng, options = random.Random(8), ExtractionSettings(min_repeat=4, shard_bytes=9_000)
+    texts = [tuple(rng.choices("abcde", k=rng.randint(4, 30))) for _ in range(60)]
+    pages = [(f"//{n % 2}.example", text) for n, text in enumerate(texts + texts[:20])]
+    rows = table(spark, "pages", [(n, url, " ".join(text)) for n, (url, text) in enumerate(pages)])
+    counted = main_text._with_host_totals(main_text._sharded(rows, options), options)
+    distinct, found = main_text._distinct_pages(counted).toArrow(), {}
+    for name in pc.unique(distinct["shard"]):
+        shard = main_text._Shard(distinct.filter(pc.equal(distinct["shard"], name)), options)
+        support, host_pages = shard.host_support()
+        for page, own in zip(shard.rows["page"], np.split(support, shard.page_offsets[1:-1])):
+            found[pages[page["page_id"].as_py()]] = own.tolist(), host_pages
+
+    grams = {page: [page[1][n : n + 4] for n in range(len(page[1]) - 3)] for page in pages}
+    holders = Counter((url, gram) for (url, _), own in grams.items() for gram in set(own))
+    assert len(pc.unique(distinct["shard"])) > 10 and len(distinct) == len(grams)
+    for (url, text), own in grams.items():
+        over = (own[max(n - 3, 0) : n + 1] for n in range(len(text)))
+        assert found[url, text] == ([max(holders[url, gram] for gram in some) for some in over], 30)
+
+
+def test_the_copies_of_a_page_do_not_meet_in_one_task(spark):
+    copies = table(spark, "pages", [(n, "//a.example", f"<p id=p{n}>Same") for n in range(9_000)])
+    sizes = main_text._sharded(copies, ExtractionSettings()).groupBy("shard").count()
+    assert max(size for _, size in sizes.collect()) <= 1_024
+    assert bag(extract_main_text(copies), "text") == {("Same",): 9_000}
