@@ -15,7 +15,7 @@ _FIGURES = ("gross{}_usd", "flags{}", "lots{}", "disallowed{}_usd", "tax{}_usd")
 def monthly_figures(
     transactions: DataFrame, variance: DataFrame, lots: DataFrame, rules: TaxRules = STANDARD_RULES
 ) -> DataFrame:
-    """Each month's trades and their value, its flagged classes, and the lots sold with their tax."""
+    """Each month's trades and their value, its flagged classes, and its lots with their tax."""
     sold = with_tax(lots, rules).withColumn("trade_month", month_key("sell_date"))
     entries = stack(
         transactions.selectExpr("trade_month", "1 AS trades", "notional_usd AS gross_usd"),

@@ -76,7 +76,7 @@ def saved_monthly_figures(
     spark: SparkSession, output: str, rules: TaxRules = STANDARD_RULES
 ) -> DataFrame:
     """What the table and the reports of the close in ``output`` now say of each month."""
-    variance, lots = (report.read(spark, output) for report in (reports.VARIANCE, reports.LOT_DETAIL))
+    variance, lots = reports.VARIANCE.read(spark, output), reports.LOT_DETAIL.read(spark, output)
     return monthly_figures(load.transactions(spark, output).read(), variance, lots, rules)
 
 

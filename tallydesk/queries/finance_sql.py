@@ -157,7 +157,8 @@ WITH marks AS (
     SELECT symbol, event_time, arg_max(price_usd, event_id) AS mark
     FROM booked_trades WHERE source_feed = 'blockchain_ledger' GROUP BY ALL
 )
-SELECT strftime(t.event_time, '%Y-%m') AS trade_month, coalesce(chain_or_broker, '(none)') AS broker,
+SELECT strftime(t.event_time, '%Y-%m') AS trade_month,
+       coalesce(chain_or_broker, '(none)') AS broker,
        count(*) AS trade_count, sum(quantity * price_usd) AS gross_volume_usd,
        count(mark) AS marked_trades, coalesce(sum(quantity * mark), 0) AS marked_value_usd,
        coalesce(sum(IF(side = 'BUY', 1, -1) * quantity * (price_usd - mark)), 0)

@@ -21,9 +21,9 @@ from tallydesk.sources.tables import empty_dataset, empty_table, read_dataset
 
 BUCKET = "bucket"
 
-# The number of buckets that a new table gets. By default there is one for every four cores.
+# The number of buckets that a new table gets. By default there is one for every eight cores.
 BUCKETS_SETTING = "spark.tallydesk.keyBuckets"
-_CORES_PER_BUCKET = 4
+_CORES_PER_BUCKET = 8
 
 
 class BucketedTable:
@@ -100,7 +100,8 @@ class BucketedTable:
 
     def _join_by_key(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
         same = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in self.keys]
-        return rows.join(others.selectExpr(*(f"{name} AS _{name}" for name in self.keys)), same, how)
+        other_keys = others.selectExpr(*(f"{name} AS _{name}" for name in self.keys))
+        return rows.join(other_keys, same, how)
 
     def _partitions_of(self, bucketed: DataFrame) -> set[str]:
         return set(bucketed.selectExpr(f"collect_set({self._folder})").first()[0])

@@ -13,7 +13,6 @@ from tallydesk.schemas import BOOKED_TRADES, DATE, DOUBLE, LONG, TEXT, TIME, VAR
 from tallydesk.session import in_parallel
 from tallydesk.sources.batch_tables import AppendTable
 from tallydesk.sources.bucketed_table import BucketedTable, Upsert
-from tallydesk.sources.scratch import materialize
 from tallydesk.sources.tables import read_asset_classes, stream_dataset
 from tallydesk.streaming.job import StreamJob, UpsertJob
 
@@ -57,10 +56,13 @@ class FlashVariance(UpsertJob):
         master = read_asset_classes(self.spark, self._asset_classes)
         return finance.monthly_flash(finance.classify(trades, master))
 
-    def upserts(self, arrived: DataFrame, batch_id: int) -> list[Upsert]:
-        budgeted = finance.with_trailing_budget(arrived, self._policy)
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        budgeted = finance.with_trailing_budget(batch, self._policy)
         current = finance.with_variance(budgeted, self._policy).to(VARIANCE_REPORT)
-        return [Upsert(self.report, materialize(current.subtract(self.report.read())))]
+        super().process(current.subtract(self.report.read()), batch_id)
+
+    def upserts(self, arrived: DataFrame, batch_id: int) -> list[Upsert]:
+        return [Upsert(self.report, arrived)]
 
     def table(self) -> DataFrame:
         return self.report.read()

@@ -8,7 +8,6 @@ from tallydesk.functions.times import epoch_micros, month_key
 from tallydesk.operators.features import ACTIVITY_WINDOW, ledger_trades, with_trailing_sums
 from tallydesk.operators.rows import stack
 from tallydesk.schemas import BOOKED_TRADES, DOUBLE, FLAG, INT, LONG, TEXT, TIME, record
-from tallydesk.session import in_parallel
 from tallydesk.sources.bucketed_table import BucketedTable, History, Upsert
 from tallydesk.sources.models import load_detector
 from tallydesk.sources.scratch import materialize

@@ -132,8 +132,8 @@ def test_a_quote_left_open_in_any_cell_costs_no_other_record(spark, tmp_path, me
 def test_lines_that_are_no_records_stay_with_the_record_that_ran_on_into_them(spark, tmp_path):
     ran_on = [ledger_line("ran on", open_in=8), "-- page 2 --", "more noise"]
     unreadable = ledger_line("spread", MEMO.replace(", ", ",\n")).replace(",2,", ",two,")
-    closed_later = [ledger_line("opens", "", open_in=2), ledger_line("closes").replace("AAA", '"A"')]
-    lines = [*ran_on, ledger_line("next"), unreadable, *closed_later, ledger_line("last")]
+    two_quotes = [ledger_line("opens", "", open_in=2), ledger_line("closes").replace("AAA", '"A"')]
+    lines = [*ran_on, ledger_line("next"), unreadable, *two_quotes, ledger_line("last")]
     trades, (first, second) = triaged_files(spark, tmp_path, {"ledger": lines}, "\n")
     assert trades == {"next", "spread", "last"} and first.splitlines() == ran_on
     assert [line.split(",")[0] for line in second.splitlines()] == ["opens", "closes"]

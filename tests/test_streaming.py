@@ -62,7 +62,8 @@ def replay_with_a_failure(job, rows, arrival=None, write=write_dataset):
             catch_up(inbox)
 
     job.process, job.catch_up = process_then_die, catch_up_with_restart
-    table = replay(job, rows, F.hash(*rows.columns) if arrival is None else arrival, write)
+    with key_buckets(job.spark, 2):
+        table = replay(job, rows, F.hash(*rows.columns) if arrival is None else arrival, write)
     assert seen == [0, 1, 1, 2]
     return table
 
@@ -169,8 +170,8 @@ def test_a_late_trade_leaves_other_buckets_and_earlier_months_alone(spark, tmp_p
         ("CL-2", "AAA", 1, 0, 0, 1, 10),
     ]
     folders, buckets = zip(*(name.rsplit("/", 1) for name in sorted(rewritten)))
-    assert folders == ("client_gains", "client_lots/sale_month=2025-02", "client_lots/sale_month=open")
-    assert len(set(buckets)) == 1
+    lots = (f"client_lots/sale_month={month}" for month in ("2025-02", "open"))
+    assert folders == ("client_gains", *lots) and len(set(buckets)) == 1
 
 
 def test_on_time_trades_match_only_their_own_lots_and_those_they_sell(spark, tmp_path):
