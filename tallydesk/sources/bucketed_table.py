@@ -126,7 +126,7 @@ class BucketedTable:
     def stage(self, rows: DataFrame, replacing: DataFrame | None, folder: str) -> list[str]:
         """Save all that the partitions which an :class:`Upsert` reaches will hold after it.
 
-        Returns those of them that will hold nothing.
+        Returns those of them that lose their last row.
         """
         changed = self.bucketed(rows if replacing is None else stack(rows, replacing))
         reached = self._partitions_of(changed)
@@ -134,7 +134,12 @@ class BucketedTable:
         kept.unionByName(self.bucketed(rows).to(self.stored)).write.parquet(folder)
         if replacing is None:
             return []
-        return sorted(reached - self._partitions_of(read_dataset(self.spark, folder, self.stored)))
+        filled = self._partitions_of(read_dataset(self.spark, folder, self.stored))
+        return sorted(filter(self._has_files, reached - filled))
+
+    def _has_files(self, partition: str) -> bool:
+        names = storage.children(self.spark, f"{self.path}/{partition}")
+        return any(name.startswith("part-") for name in names)
 
     def overwrite_from(self, folder: str, emptied: Sequence[str]) -> None:
         """Put what :meth:`stage` saved in place of those partitions. This can be repeated."""
