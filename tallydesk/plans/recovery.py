@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from tallydesk.operators import extraction, quality
 from tallydesk.operators.finance import STANDARD_BUDGET, BudgetPolicy
 from tallydesk.operators.restatement import monthly_figures
-from tallydesk.operators.rows import figures, stack
+from tallydesk.operators.rows import figures
 from tallydesk.operators.tax import STANDARD_RULES, TaxRules
 from tallydesk.plans import dashboard, extract, finance, load, tax
 from tallydesk.plans.close import Progress
@@ -58,7 +58,7 @@ def recover_exceptions(
     counts = _book(extraction.normalized(retry.triaged), table, output)
     master = progress.inputs["asset_classes"]
     restated = {
-        "etl": lambda: _load_figures(table, output),
+        "etl": lambda: _load_figures(spark, output, progress.figures("etl")),
         "fpna": lambda: finance.report_flash(spark, table.path, output, master, policy),
         "tax": lambda: tax.stage_tax(spark, table.path, output, rules),
     }
@@ -101,15 +101,15 @@ def _add_missing(events: DataFrame, path: str, schema: StructType) -> None:
     events.join(known, key, "left_anti").to(schema).write.parquet(path, mode="append")
 
 
-def _load_figures(table: MonthlyTable, output: str) -> Figures:
-    """The quality report, counted from what is saved, so that a repeat cannot add to it."""
-    saved = {
-        "ingested": read_dataset(table.spark, f"{output}/{extract.NORMALIZED}", NORMALIZED_TRADES),
-        "rejected": read_dataset(table.spark, f"{output}/{load.QUARANTINE}", REJECTS),
-        "loaded": table.read(),
-    }
-    rows = stack(*(events.select(F.lit(1).alias(name)) for name, events in saved.items()))
-    return figures(rows.agg(*quality.load_figures(*map(F.count, saved))))
+def _load_figures(spark: SparkSession, output: str, closed: Figures) -> Figures:
+    """The quality report, counted from what is saved, so that a repeat cannot add to it.
+
+    Every recovered line has an id of its own, so the duplicates are those of the close.
+    """
+    normalized = read_dataset(spark, f"{output}/{extract.NORMALIZED}", NORMALIZED_TRADES)
+    rejected = F.lit(read_dataset(spark, f"{output}/{load.QUARANTINE}", REJECTS).count())
+    loaded = F.count("*") - closed["duplicate_rows_dropped"] - rejected
+    return figures(normalized.agg(*quality.load_figures(F.count("*"), rejected, loaded)))
 
 
 def _replace_queue(remaining: DataFrame, output: str, run_id: str) -> None:
