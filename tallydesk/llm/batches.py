@@ -62,7 +62,10 @@ def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 
 def byte_slices(cells: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
-    """Slices of strings or binaries that hold at most ``limit`` bytes, or one longer cell."""
+    """Slices of strings, binaries or lists with at most ``limit`` bytes, or one longer cell."""
+    if pa.types.is_list(cells.type):
+        values = limit // cells.type.value_type.byte_width
+        return bounded_slices(cells.value_lengths().fill_null(0).to_numpy(), values)
     return bounded_slices(pc.binary_length(cells).fill_null(0).to_numpy(), limit)
 
 

@@ -1,14 +1,17 @@
 """Exact top-k inner-product search, score at a time over impact-ordered postings.
 
-Vectors are dealt to shards and queries to blocks, both of bounded size, and each task takes one
-block to one shard. A shard's index has a posting list per dimension and sign, cut into segments of
-equal quantised impact (Anh and Moffat, 2006). A query works through the segments that contribute
-most, stops once the rest provably cannot lift more than a few vectors into its top k, and scores
-those few exactly.
+Each shard's index is built once, where its vectors are read, and is never shuffled. It has a
+posting list per dimension and sign, cut into segments of equal quantised impact (Anh and Moffat,
+2006). A query works through the segments that contribute most, stops once the rest provably cannot
+lift more than a few vectors into its top k, and scores those few exactly.
+
+Queries come past the stored shards in bounded blocks. A task carries each query's best scores from
+one shard to the next, where they are the bound that the proof starts from.
 """
 
-import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -16,11 +19,20 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallydesk.functions.numbers import is_finite
+from tallydesk.llm.batches import broadcast, gathered
+from tallydesk.llm.query_blocks import SHARD_FILES, gather, in_blocks
 from tallydesk.llm.ragged import offsets_of
+from tallydesk.schemas import LONG, record
 from tallydesk.sources.scratch import materialize
 
-# Below this squared length, every score and every bound on one fits into 64 bits.
-_MAX_SQUARED_LENGTH = 2.0**60
+# A shard of outsized vectors has only the first two columns.
+SHARDS = "ids binary, vectors binary, step long, sizes binary, postings binary"
+_HITS = record(query_no=LONG, query_id=LONG, vec_id=LONG, overflow=LONG, score=LONG)
+
+# Up to this length of both vectors, every score and every bound on one fits into 64 bits.
+_MAX_INDEXED_LENGTH = 2.0**30
+_SCORE_LIMIT = 2**61
 # After which shares of its postings a query tries to prove that it may stop.
 _PROOF_POINTS = np.array([0.3, 0.5, 0.65, 0.8, 1.0])
 
@@ -29,24 +41,24 @@ _PROOF_POINTS = np.array([0.3, 0.5, 0.65, 0.8, 1.0])
 class SearchSettings:
     """Each query gets its ``k`` best rows. The rest shapes the plan and never the result.
 
-    Shards hold about ``shard_rows`` vectors and blocks ``block_rows`` queries. Magnitudes are
-    quantised to ``impact_levels``, and a query stops when no more than ``rescore_share`` of a shard
-    can still be among its best.
+    Shards hold about ``shard_bytes`` of vectors and blocks ``block_bytes`` of queries, at eight
+    bytes a component. Magnitudes are quantised to ``impact_levels``, and a query stops when no more
+    than ``rescore_share`` of a shard can still be among its best.
     """
 
     k: int = 10
-    shard_rows: int = 8_192
-    block_rows: int = 512
+    shard_bytes: int = 8 * 2**20
+    block_bytes: int = 16 * 2**20
     impact_levels: int = 64
     rescore_share: float = 0.05
 
 
 def quantised(vector: Column | str, scale: int = 1_024) -> Column:
-    """``floor(scale * x)`` of each component; null if it is null, not finite or too large."""
+    """``floor(scale * x)`` of each component, as a double, which holds it exactly at any size."""
 
     def component(x: Column) -> Column:
         scaled = x.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**62, F.floor(scaled))
+        return F.when(F.abs(scaled) < 2.0**52, F.floor(scaled).cast("double")).otherwise(scaled)
 
     return F.transform(vector, component)
 
@@ -56,82 +68,94 @@ def top_k(
 ) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of each query's best rows.
 
-    Both inputs have a ``vec_id`` and an integer array ``vector``; other columns are ignored. The
+    Both inputs have a ``vec_id`` and a :func:`quantised` ``vector``; other columns are ignored. The
     score is the inner product, ties go to the smaller id, and rows with the query's own id are
     skipped. A shorter vector is filled up with zeros.
 
-    A row takes no part if its id, its vector or a component is null, or if it is longer than 2**30,
-    where scores could overflow. A repeated row can take several ranks. A repeated query is
-    answered once, and different vectors under one query id are each answered.
+    A row takes no part if its id or vector is null, or a component null or not finite. Vectors too
+    long for 64-bit bounds are scored with unlimited digits, and only a score that has to be
+    returned and fits no long is an error. A repeated row can take several ranks. A repeated query
+    is answered once, and different vectors under one query id are each answered. Without vectors
+    or without queries there are no rows.
     """
-    vectors, queries = _distinct_vectors(vectors), _distinct_vectors(queries)
-    shards = max(math.ceil(vectors.count() / settings.shard_rows), 1)
-    blocks = max(math.ceil(queries.count() / settings.block_rows), 1)
+    return search(build_index(vectors, settings), queries, settings)
+
+
+def build_index(vectors: DataFrame, settings: SearchSettings = SearchSettings()) -> DataFrame:
+    """The stored :data:`SHARDS` of some vectors. The union of two indexes is an index."""
 
-    def in_cells(rows: DataFrame, own: str, owns: int, other: str, others: int) -> DataFrame:
-        every = F.explode(F.sequence(F.lit(0), F.lit(others - 1)))
-        placed = rows.withColumn(own, F.pmod("content", owns).cast("int")).withColumn(other, every)
-        return placed.repartition(min(4 * shards * blocks, 2**16), "shard", "block")
+    def index_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in gathered(batches, "vector", settings.shard_bytes):
+            # Only vectors of about one width share a matrix, which at most doubles their size.
+            widths = np.frexp(pc.list_value_length(rows["vector"]).to_numpy())[1]
+            for width in np.unique(widths):
+                yield from _index_rows(rows.filter(widths == width), settings.impact_levels)
 
-    def search_shard(shard: pa.Table, block: pa.Table) -> pa.Table:
-        return _search(shard, block, settings)
+    return materialize(_usable(vectors).mapInArrow(index_shards, SHARDS), **SHARD_FILES)
 
-    best_of_shards = (
-        in_cells(vectors, "shard", shards, "block", blocks)
-        .groupBy("shard", "block")
-        .cogroup(in_cells(queries, "block", blocks, "shard", shards).groupBy("shard", "block"))
-        .applyInArrow(search_shard, "query_id long, content long, vec_id long, score long")
-    )
-    by_score = Window.partitionBy("query_id", "content").orderBy(F.desc("score"), "vec_id")
-    ranked = best_of_shards.withColumn("rank", F.row_number().over(by_score))
-    return ranked.where(F.col("rank") <= settings.k).select("query_id", "rank", "vec_id", "score")
+
+def search(
+    index: DataFrame, queries: DataFrame, settings: SearchSettings = SearchSettings()
+) -> DataFrame:
+    """The :func:`top_k` over an index that is already built."""
+    size = 8 * (F.size("vector") + 2 * settings.k)
+    blocks = in_blocks(_usable(queries).distinct(), size, settings.block_bytes)
+    answers = (_search_block(index, block, settings) for block in blocks)
+    return gather(index.sparkSession, answers, "query_id long, rank int, vec_id long, score long")
 
 
+@dataclass(frozen=True)
 class ImpactIndex:
     """The postings of one shard's ``vectors``, a matrix with a row per vector.
 
     List ``d`` has the rows that are positive in dimension ``d``, and list ``dimensions + d`` those
-    that are negative. Within a list, segment ``s`` has the magnitudes from ``most[s]`` down to
-    ``least[s]``.
+    that are negative. A list's segments each span ``step`` magnitudes, the greatest first, and
+    ``sizes`` has a row with their numbers of postings.
     """
 
-    def __init__(self, vectors: np.ndarray, levels: int) -> None:
-        self.vectors = vectors
+    vectors: np.ndarray
+    step: int
+    sizes: np.ndarray
+    postings: np.ndarray
+
+    @classmethod
+    def of(cls, vectors: np.ndarray, levels: int) -> Self:
+        """Index a matrix of integers, with ``levels`` segments to a list."""
         rows, dimensions = vectors.nonzero()
         values = vectors[rows, dimensions]
         step = max(-(-int(np.abs(values).max(initial=0)) // levels), 1)
-        self.most = step * np.arange(levels, 0, -1)
-        self.least = self.most - step + 1
         lists = dimensions + vectors.shape[1] * (values < 0)
         segments = (lists + 1) * levels - 1 - (np.abs(values) - 1) // step
         sizes = np.bincount(segments, minlength=2 * vectors.shape[1] * levels)
         narrow = segments.astype(np.min_scalar_type(len(sizes)))
-        self.postings = rows[np.argsort(narrow, stable=True)]
-        self.sizes, self.starts = sizes.reshape(-1, levels), offsets_of(sizes)
+        return cls(vectors, step, sizes.reshape(-1, levels), rows[np.argsort(narrow, stable=True)])
 
-    def possible_members(self, query: np.ndarray, k: int, enough: int) -> tuple[np.ndarray, int]:
+    def possible_members(
+        self, query: np.ndarray, k: int, enough: int, rivals: Sequence[int] = ()
+    ) -> tuple[np.ndarray, int]:
         """Rows that include all with one of the ``k`` best scores, and the postings read for that.
 
         A posting adds the most that its segment can contribute, so a row's accumulator plus what
         the unread segments could add is an upper bound. The exact scores of the ``k`` leading rows
-        give a lower bound on the k-th best score. Reading stops when that leaves ``enough`` rows.
+        and those of ``rivals`` from elsewhere give a lower bound on the k-th best score. Reading
+        stops when that leaves ``enough`` rows.
         """
         lists, levels = self.sizes.shape
         if len(self.vectors) <= k:
             return np.arange(len(self.vectors)), 0
-        weights = np.concatenate([query, -query])[:, None]
-        gains = weights * np.where(weights > 0, self.most, self.least)
+        weights, most = np.append(query, -query)[:, None], self.step * np.arange(levels, 0, -1)
+        gains = weights * np.where(weights > 0, most, most - self.step + 1)
         impacts = np.abs(gains)
         by_impact = np.argsort(-impacts, axis=None)
         reach = np.cumsum((self.sizes * (impacts > 0)).ravel()[by_impact])
         floors = impacts.ravel()[by_impact[np.searchsorted(reach, reach[-1] * _PROOF_POINTS)]]
 
-        accumulators = np.zeros(len(self.vectors), dtype=np.int64)
-        is_read, cursors = np.zeros_like(impacts, dtype=bool), self.starts[:-1:levels]
+        accumulators, starts = np.zeros(len(self.vectors), np.int64), offsets_of(self.sizes.ravel())
+        is_read, cursors = np.zeros_like(impacts, dtype=bool), starts[:-1:levels]
         for floor in np.maximum(floors, 1):
             is_due = (impacts >= floor) & ~is_read
             is_read |= is_due
-            stops = self.starts[levels * np.arange(lists) + is_read.sum(axis=1)]
+            stops = starts[levels * np.arange(lists) + is_read.sum(axis=1)]
             stretches = zip(cursors.tolist(), stops.tolist(), strict=True)
             rows = np.concatenate([self.postings[start:stop] for start, stop in stretches])
             np.add.at(accumulators, rows, np.repeat(gains[is_due], self.sizes[is_due]))
@@ -139,46 +163,101 @@ class ImpactIndex:
 
             unread = np.where(is_read | (self.sizes == 0), 0, gains).max(axis=1, initial=0).sum()
             leaders = np.argpartition(accumulators, -k)[-k:]
-            members = np.flatnonzero(accumulators >= (self.vectors[leaders] @ query).min() - unread)
+            kth = sorted([*(self.vectors[leaders] @ query).tolist(), *rivals])[-k]
+            members = np.flatnonzero(accumulators >= min(kth, _SCORE_LIMIT) - unread)
             if len(members) <= enough:
                 break
         return members, int(self.sizes[is_read].sum())
 
 
-def _distinct_vectors(rows: DataFrame) -> DataFrame:
-    """The usable rows, each once with its number of ``copies`` and a hash of its ``content``."""
-    typed = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
-    usable = typed.where(F.col("vec_id").isNotNull() & (squared_length <= _MAX_SQUARED_LENGTH))
-    distinct = usable.groupBy("vec_id", "vector").agg(F.count("*").alias("copies"))
-    return materialize(distinct.withColumn("content", F.xxhash64("vec_id", "vector")))
-
-
-def _matrices(*columns: pa.ChunkedArray) -> list[np.ndarray]:
-    """The vectors of each column as rows, all filled up with zeros to one length."""
-    lengths = [pc.list_value_length(column).to_numpy() for column in columns]
-    places = np.arange(max(own.max(initial=1) for own in lengths))
-    matrices = [np.zeros((len(column), len(places)), dtype=np.int64) for column in columns]
-    for matrix, column, own in zip(matrices, columns, lengths, strict=True):
-        matrix[places < own[:, None]] = pc.list_flatten(column).to_numpy()
-    return matrices
-
-
-def _search(shard: pa.Table, block: pa.Table, settings: SearchSettings) -> pa.Table:
-    """The best rows of one shard for each query of one block."""
-    vectors, queries = _matrices(shard["vector"], block["vector"])
-    index = ImpactIndex(vectors, settings.impact_levels)
-    ids, copies = shard["vec_id"].to_numpy(), np.minimum(shard["copies"].to_numpy(), settings.k)
-    enough = max(2 * settings.k, int(settings.rescore_share * len(ids)))
-    found = [np.zeros((3, 0), dtype=np.int64)]
-    for place, query_id in enumerate(block["vec_id"].to_numpy()):
-        is_own = ids == query_id
-        members, _ = index.possible_members(queries[place], settings.k + is_own.sum(), enough)
-        members = members[~is_own[members]]
-        scores = vectors[members] @ queries[place]
-        best = np.lexsort((ids[members], -scores))[: settings.k]
-        best = np.repeat(best, copies[members[best]])[: settings.k]
-        found.append(np.stack([np.full(len(best), place), ids[members[best]], scores[best]]))
-    place, vec_id, score = np.hstack(found)
-    query = {"query_id": block["vec_id"].take(place), "content": block["content"].take(place)}
-    return pa.table({**query, "vec_id": vec_id, "score": score})
+def _usable(rows: DataFrame) -> DataFrame:
+    typed = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<double>"))
+    return typed.where(F.isnotnull("vec_id") & F.forall("vector", is_finite))
+
+
+def _is_outsized(vectors: np.ndarray) -> np.ndarray:
+    limited = np.minimum(np.abs(vectors), 2 * _MAX_INDEXED_LENGTH)
+    return np.linalg.norm(limited, axis=-1) > _MAX_INDEXED_LENGTH
+
+
+def _index_rows(rows: pa.Table, levels: int) -> Iterator[pa.RecordBatch]:
+    """The indexed shard of some vectors, and the plain one of those that are outsized."""
+    widths = pc.list_value_length(rows["vector"]).to_numpy()
+    matrix = np.zeros((len(rows), widths.max(initial=1)))
+    matrix[np.arange(matrix.shape[1]) < widths[:, None]] = pc.list_flatten(rows["vector"])
+    ids, outsized = rows["vec_id"].to_numpy(), _is_outsized(matrix)
+    for is_plain in np.unique(outsized):
+        own = outsized == is_plain
+        index = None if is_plain else ImpactIndex.of(matrix[own].astype(np.int64), levels)
+        postings = index and index.postings.astype("<i4").tobytes()
+        yield pa.record_batch(
+            {
+                "ids": [ids[own].astype("<i8").tobytes()],
+                "vectors": [matrix[own].astype("<f8").tobytes()],
+                "step": pa.array([index and index.step], pa.int64()),
+                "sizes": pa.array([index and index.sizes.astype("<i8").tobytes()], pa.binary()),
+                "postings": pa.array([postings], pa.binary()),
+            }
+        )
+
+
+class _Shard:
+    """One row of :data:`SHARDS`."""
+
+    def __init__(self, row: dict, settings: SearchSettings):
+        self._settings, self._ids, self._index = settings, np.frombuffer(row["ids"], "<i8"), None
+        self._vectors = np.frombuffer(row["vectors"], "<f8").reshape(len(self._ids), -1)
+        if row["step"]:
+            sizes = np.frombuffer(row["sizes"], "<i8").reshape(2 * self._vectors.shape[1], -1)
+            postings = np.frombuffer(row["postings"], "<i4").astype(np.intp)
+            self._index = ImpactIndex(self._vectors.astype(np.int64), row["step"], sizes, postings)
+
+    def improve(self, best: list[tuple[int, int]], query_id: int, query: np.ndarray) -> None:
+        """Bring this shard's rows into a query's ``best``, its sorted negated scores and ids."""
+        k, width, is_own = self._settings.k, self._vectors.shape[1], self._ids == query_id
+        query = np.append(query, np.zeros(width))[:width]
+        if self._index and not _is_outsized(query):
+            query, rivals = query.astype(np.int64), [-negated for negated, _ in best]
+            enough = max(2 * k, int(self._settings.rescore_share * len(self._ids)))
+            members, _ = self._index.possible_members(query, k + is_own.sum(), enough, rivals)
+            members = members[~is_own[members]]
+            scores = self._index.vectors[members] @ query
+        else:
+            members, unlimited = np.flatnonzero(~is_own), np.frompyfunc(int, 1, 1)
+            scores = unlimited(self._vectors[members]) @ unlimited(query)
+        leading = np.lexsort((self._ids[members], -scores))[:k]
+        found = zip((-scores[leading]).tolist(), self._ids[members[leading]].tolist(), strict=True)
+        best[:] = sorted([*best, *found])[:k]
+
+
+def _search_block(index: DataFrame, block: pa.Table, settings: SearchSettings) -> DataFrame:
+    """The best rows for each query of one block."""
+    shared = broadcast(index.sparkSession, block)
+
+    def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers, ids = (shared.value[name].to_pylist() for name in ("query_no", "vec_id"))
+        queries = [vector.values.to_numpy() for vector in shared.value["vector"]]
+        best = [[] for _ in queries]
+        for shard in (_Shard(row, settings) for batch in batches for row in batch.to_pylist()):
+            for query in zip(best, ids, queries, strict=True):
+                shard.improve(*query)
+        hits = [
+            (number, query_id, vec_id, *_as_long(-negated))
+            for number, query_id, own in zip(numbers, ids, best, strict=True)
+            for negated, vec_id in own
+        ]
+        if hits:
+            columns = [pa.array(column, pa.int64()) for column in zip(*hits, strict=True)]
+            yield pa.record_batch(columns, names=_HITS.names)
+
+    by_score = Window.partitionBy("query_no").orderBy(F.desc("overflow"), F.desc("score"), "vec_id")
+    hits = index.mapInArrow(search_shards, _HITS).withColumn("rank", F.row_number().over(by_score))
+    refusal = F.format_string("The score of %d for query %d fits no long.", "vec_id", "query_id")
+    score = F.coalesce("score", F.raise_error(refusal)).alias("score")
+    return hits.where(F.col("rank") <= settings.k).select("query_id", "rank", "vec_id", score)
+
+
+def _as_long(score: int) -> tuple[int, int | None]:
+    """On which side a score leaves the range of a long, and the score itself if on neither."""
+    overflow = (score >= 2**63) - (score < -(2**63))
+    return overflow, None if overflow else score

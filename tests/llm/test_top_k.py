@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
-from tallydesk.llm.top_k import ImpactIndex, SearchSettings, quantised, top_k
+from tallydesk.llm.top_k import ImpactIndex, SearchSettings, build_index, quantised, search, top_k
 from tests.llm.support import bag, table
 
 COMPONENTS = st.integers(-3, 3) | st.integers(-(10**6), 10**6)
@@ -20,7 +20,7 @@ COMPONENTS = st.integers(-3, 3) | st.integers(-(10**6), 10**6)
 @given(arrays(np.int64, (25, 4), elements=COMPONENTS), st.integers(1, 5), st.integers(1, 25))
 def test_no_possible_member_is_ruled_out_wherever_the_search_stops(rows, k, enough):
     query, vectors = rows[0], rows[1:]
-    members, _ = ImpactIndex(vectors, levels=8).possible_members(query, k, enough)
+    members, _ = ImpactIndex.of(vectors, levels=8).possible_members(query, k, enough)
     scores = vectors @ query
     assert set(np.flatnonzero(scores >= np.sort(scores)[-k])) <= set(members)
 
@@ -29,14 +29,22 @@ def test_a_query_with_close_neighbours_stops_early():
     rng = np.random.default_rng(0)
     vectors = rng.normal(0, 128, (4_000, 64)).astype(np.int64)
     vectors[:20] = vectors[0] + rng.integers(-9, 9, (20, 64))
-    members, postings_read = ImpactIndex(vectors, 64).possible_members(vectors[0], 10, enough=100)
+    members, postings_read = ImpactIndex.of(vectors, 64).possible_members(vectors[0], 10, 100)
     assert len(members) <= 100 and postings_read < 0.6 * vectors.size
 
 
+def test_the_scores_from_earlier_shards_let_a_query_stop_sooner():
+    vectors = np.random.default_rng(0).normal(0, 128, (4_000, 64)).astype(np.int64)
+    index, query = ImpactIndex.of(vectors[1:], 64), vectors[0]
+    _, alone = index.possible_members(query, 10, enough=100)
+    _, with_rivals = index.possible_members(query, 10, 100, [int(query @ query)] * 10)
+    assert with_rivals < 0.7 * alone
+
+
 @pytest.mark.parametrize(
     "options",
-    [SearchSettings(), SearchSettings(k=3, shard_rows=50, block_rows=8), SearchSettings(k=500)],
-    ids=["standard", "many cells", "fewer rows than k"],
+    [SearchSettings(), SearchSettings(3, shard_bytes=1_500, block_bytes=999), SearchSettings(500)],
+    ids=["standard", "many shards and blocks", "fewer rows than k"],
 )
 def test_search_equals_scoring_every_pair(spark, options):
     rng = random.Random(1)
@@ -44,8 +52,9 @@ def test_search_equals_scoring_every_pair(spark, options):
     usable += [(n, usable[20][1]) for n in range(300, 360)] + [usable[20]] * 3
     usable += [(0, [1.0] * 6), (400, [0.0] * 6), (410, [])]
     usable += [(420, [-(2.0**-20), 3.0]), (421, [5.0] * 9)]
+    usable += [(550, [1e9]), (551, [0.0, -(2.0**40)]), (552, [0.0] * 9 + [2.0**100])]
     unusable = [(500, None), (510, [1.0, None]), (520, [math.nan]), (530, [math.inf])]
-    unusable += [(540, [1e30]), (550, [1e9]), (None, [1.0] * 6)]
+    unusable += [(540, [-math.inf]), (None, [1.0] * 6)]
 
     whole = [(n, tuple(math.floor(1024 * x) for x in vector)) for n, vector in usable]
     expected = Counter()
@@ -57,3 +66,17 @@ def test_search_equals_scoring_every_pair(spark, options):
     rows = table(spark, "embeddings", usable + unusable)
     rows = rows.withColumn("vector", quantised("embedding"))
     assert bag(top_k(rows, rows.where("vec_id % 10 = 0"), options)) == expected
+
+
+def test_long_vectors_take_part_and_only_a_returned_score_has_to_fit(spark):
+    rows = [(0, [1.0, 0.0]), (1, [0.5, 1.0]), (2, [-(2.0**90), 0.0]), (100, [2e6, 1.0])]
+    vectors = table(spark, "embeddings", rows).withColumn("vector", quantised("embedding"))
+    index, queries = build_index(vectors), vectors.where("vec_id % 100 = 0")
+    assert sorted(bag(search(index, queries, SearchSettings(k=2)))) == [
+        (0, 1, 100, 2_097_152_000_000),
+        (0, 2, 1, 524_288),
+        (100, 1, 0, 2_097_152_000_000),
+        (100, 2, 1, 1_048_577_048_576),
+    ]
+    with pytest.raises(Exception, match="score of 2 for query .* fits no long"):
+        search(index, queries, SearchSettings(k=3))
