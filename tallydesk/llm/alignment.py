@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallydesk.llm.batches import broadcast, chunked_udf, chunks, struct_of
+from tallydesk.llm.batches import CHUNK_BYTES, broadcast, chunked_udf, chunks, struct_of
 from tallydesk.llm.documents import valid_text
 from tallydesk.llm.merge_path import Links, overlaps
 from tallydesk.llm.ragged import Ragged, offsets_of, run_offsets
@@ -38,6 +38,8 @@ _SUPPORT = "struct<n_best: long, count_sum: long, rare: array<struct<pair: long,
 _MARKS = (",", "|", ";", "")
 _IN_SIDE, _AFTER_A, _AFTER_GROUP, _AT_END = range(len(_MARKS))
 
+_Columns = dict[str, pa.Array | np.ndarray]
+
 
 def align(docs: DataFrame, a: SpellingEncoder, b: SpellingEncoder) -> DataFrame:
     """Align the tokens that ``a`` and ``b`` make of a space and each text; one row per row.
@@ -48,7 +50,8 @@ def align(docs: DataFrame, a: SpellingEncoder, b: SpellingEncoder) -> DataFrame:
 
     Only ``doc_id`` and ``text`` are read, and ids may be null or repeat. A text has no tokens, and
     so zeros and empty cells, if it is null or empty or if either side's tokens spell something
-    else. A task needs about fifty times its longest text in memory. No rows give no rows.
+    else. A long text is aligned in slices, and needs about twenty times its size in memory for its
+    cells. No rows give no rows.
     """
     if max(len(a.spellings), len(b.spellings)) > 2**ID_BITS:
         raise ValueError(f"A vocabulary may have at most {2**ID_BITS} ids.")
@@ -103,12 +106,11 @@ def with_support(aligned: DataFrame, counts: DataFrame, broadcast_pairs: int = 2
         found = np.searchsorted(known[:-1], own.values)
         is_common = known[found] == own.values
         rare = np.flatnonzero(~is_common & has_rare)
+        left_over = struct_of(pair=own.values[rare], links=links[rare])
         return struct_of(
             n_best=Ragged(links * is_common * is_best[found], own.offsets).sums(),
             count_sum=Ragged(links * is_common * documents[found], own.offsets).sums(),
-            rare=pa.ListArray.from_arrays(
-                np.searchsorted(rare, own.offsets), struct_of(pair=own.values[rare], links=links[rare])
-            ),
+            rare=pa.ListArray.from_arrays(np.searchsorted(rare, own.offsets), left_over),
         )
 
     row = F.struct(*aligned.drop("pairs", "pair_links").columns).alias("row")
@@ -121,7 +123,8 @@ def _add_rare(rows: DataFrame, counts: DataFrame) -> DataFrame:
     rows = materialize(rows.withColumn("serial", F.monotonically_increasing_id()))
     joined = rows.select("serial", F.inline("rare")).join(counts, "pair")
     sums = joined.groupBy("serial").agg(
-        F.expr("sum(IF(is_best, links, 0)) AS rare_best"), F.expr("sum(links * documents) AS rare_sum")
+        F.expr("sum(IF(is_best, links, 0)) AS rare_best"),
+        F.expr("sum(links * documents) AS rare_sum"),
     )
     return rows.join(sums, "serial", "left").selectExpr(
         "row", "n_best + nvl(rare_best, 0) AS n_best", "count_sum + nvl(rare_sum, 0) AS count_sum"
@@ -133,9 +136,27 @@ class _Aligner:
     a: SpellingEncoder
     b: SpellingEncoder
 
-    def align(self, texts: pa.Array) -> dict[str, pa.Array | np.ndarray]:
-        """The columns of :data:`ALIGNED`. Both sides end a token with each text, so one merge
-        serves all texts of a batch."""
+    def align(self, texts: pa.Array) -> _Columns:
+        """The columns of :data:`ALIGNED` for a chunk of texts."""
+        if len(texts) > 1 or texts.nbytes <= CHUNK_BYTES:
+            return self._align_together(texts)
+        slices = self._slices(Ragged.from_binary(texts).values)
+        parts = [self._align_together(slices[n : n + 1]) for n in range(len(slices))]
+        if all(part["n_a"][0] for part in parts):
+            return _stitched(parts)
+        return self._align_together(pa.nulls(1, texts.type))
+
+    def _slices(self, data: np.ndarray) -> pa.Array:
+        """One text in slices of about a chunk, cut where both sides are certain to end a token."""
+        edges = [0]
+        for start in range(0, len(data) - CHUNK_BYTES, CHUNK_BYTES):
+            stretch = data[start : start + CHUNK_BYTES]
+            shared = np.intersect1d(self.a.safe_cuts(stretch), self.b.safe_cuts(stretch), True)
+            edges += (start + shared[-1:]).tolist()
+        return Ragged(data, np.array([*edges, len(data)])).to_binary()
+
+    def _align_together(self, texts: pa.Array) -> _Columns:
+        """Both sides end a token with each text, so one merge serves them all."""
         (a, a_ends), (b, b_ends) = self._tokens(texts)
         links = overlaps(a_ends, b_ends)
         own_links = np.searchsorted(links.a, a.offsets)
@@ -189,6 +210,27 @@ class _Aligner:
         return Ragged(written.values, written.offsets[text_edges]).to_binary().cast(pa.string())
 
 
+def _stitched(parts: list[_Columns]) -> _Columns:
+    """The alignment of one text, from those of its slices."""
+
+    def joined(name: str, dtype: str) -> np.ndarray:
+        return np.concatenate([Ragged.from_binary(part.pop(name), dtype).values for part in parts])
+
+    def as_cell(values: np.ndarray) -> pa.Array:
+        return Ragged(values.ravel(), np.array([0, values.size])).to_binary().cast(pa.binary())
+
+    names = "n_a", "n_b", "n_groups", "n_links"
+    before = [offsets_of([part[name][0] for part in parts]) for name in names]
+    groups = pc.binary_join_element_wise(*(part.pop("groups") for part in parts), ";")
+    links = joined("links", ID_TYPE).reshape(-1, 2)
+    for own, *tokens_before in zip(np.split(links, before[-1][1:-1]), *before[:2]):
+        own += np.array(tokens_before, dtype=ID_TYPE)
+    pairs, place = np.unique(joined("pairs", PAIR_TYPE), return_inverse=True)
+    pair_links = np.bincount(place, joined("pair_links", ID_TYPE)).astype(ID_TYPE)
+    cells = {"links": as_cell(links), "pairs": as_cell(pairs), "pair_links": as_cell(pair_links)}
+    return {**{name: sums[-1:] for name, sums in zip(names, before)}, "groups": groups, **cells}
+
+
 def _distinct_pairs(a_ids: np.ndarray, b_ids: np.ndarray, n_links: np.ndarray) -> list[Ragged]:
     """Each text's distinct id pairs, and how many of its links each has."""
     text_keys = np.arange(len(n_links) + 1) << 2 * ID_BITS

@@ -49,7 +49,9 @@ def overlaps(a_ends: np.ndarray, b_ends: np.ndarray, piece_steps: int = 32) -> L
     return Links(*map(np.concatenate, zip(*pieces, strict=True)))
 
 
-def _walk(a_edges: np.ndarray, b_edges: np.ndarray, a: np.ndarray, b: np.ndarray, steps: int) -> Links:
+def _walk(
+    a_edges: np.ndarray, b_edges: np.ndarray, a: np.ndarray, b: np.ndarray, steps: int
+) -> Links:
     """The links on the pieces of the path that start at the tokens ``a`` and ``b``."""
     path_a, path_b = np.empty((2, steps, len(a)), dtype=np.int32)
     is_link, closes = np.empty((2, steps, len(a)), dtype=bool)

@@ -113,6 +113,10 @@ class MemoEncoder(ABC):
     def _encode_each(self, pieces: pa.Array) -> pa.Array:
         """The library's ids for each piece."""
 
+    def safe_cuts(self, data: np.ndarray) -> np.ndarray:
+        """The places inside some bytes of a text where cutting it changes no id."""
+        return self._rule.pieces(Ragged(data, np.array([0, len(data)]))).offsets[1:-1]
+
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text. A null text has none."""
         raw = Ragged.from_binary(texts)

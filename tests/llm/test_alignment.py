@@ -21,7 +21,8 @@ from tallydesk.llm.tokenizer import tokenizer_file
 from tallydesk.sources.scratch import materialize
 from tests.llm.support import ODD_DOCUMENTS, bag, id_bytes, sample_rows, table
 
-FRAGMENTS = [*" \n\t.,!?:;'\"-0é岚▁\x00", "  ", "the", "'s", "...", "<s>", "<|endoftext|>", "<0x41>"]
+FRAGMENTS = [*" \n\t.,!?:;'\"-0é岚▁\x00", "  ", "the", "'s", "..."]
+FRAGMENTS += ["<s>", "<|endoftext|>", "<0x41>"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=25).map("".join)
 CUTS = st.sets(st.integers(1, 59))
 
@@ -63,7 +64,8 @@ def plain_alignment(text: str | None) -> tuple[list[int], list[int], list[str],
     b_ends = list(accumulate(len(piece.encode()) for piece in pieces))
     shared, sides = set(a_ends) & set(b_ends), []
     for ids, ends in ((a.ids, a_ends), (b, b_ends)):
-        sides.append("".join(f"{n}{' ' if e in shared else ','}" for n, e in zip(ids, ends)).split())
+        marked = (f"{n}{' ' if end in shared else ','}" for n, end in zip(ids, ends))
+        sides.append("".join(marked).split())
     return a.ids, b, list(map("|".join, zip(*sides, strict=True))), plain_links(a_ends, b_ends)
 
 
@@ -118,7 +120,8 @@ def test_odd_documents_whatever_part_of_the_counts_is_broadcast(spark, broadcast
 
 
 def test_a_corpus_without_any_token(spark):
-    aligned = align(table(spark, "documents", [(1, None), (2, ""), (3, "▁")]), *encoders())
+    rows = [(1, None), (2, ""), (3, "a long text " * 100_000 + "▁")]
+    aligned = align(table(spark, "documents", rows), *encoders())
     found = with_support(aligned, count_pairs(aligned))
     assert bag(found, "n_a", "n_links", "n_best", "count_sum", "groups") == {(0, 0, 0, 0, ""): 3}
 
