@@ -1,7 +1,8 @@
 """Preparing a text corpus for language-model training.
 
-Cleaning: ``main_text``, ``language``, ``toxicity``, ``simhash``, ``substrings`` and
-``decontamination``. Tokens: ``token_totals``, ``token_files`` and ``packing``. Search: ``top_k``.
+Cleaning: ``main_text``, ``language``, ``toxicity``, ``simhash``, ``substrings``, ``suffix_dedup``
+and ``decontamination``. Tokens: ``token_totals``, ``token_files``, ``packing`` and ``alignment``.
+Search: ``top_k`` and ``lexical_search``.
 
 Documents are rows with a long ``doc_id`` and a string ``text``. Either may be null and neither has
 to be unique; each operator states what it makes of such rows. The code travels with the tasks that

@@ -150,7 +150,8 @@ def with_language(docs: DataFrame, model: LanguageModel, name: str = "language")
     ``score`` is the calibrated chance that ``lang`` is right, and a tie goes to the more frequent
     language. A text is ``rejected`` if that chance is too low, or if too few of its subwords are
     familiar, as in an unknown script. A null text or one without a letter is undetermined, scores
-    0 and is rejected. Every row is judged on its own, and the other columns pass through.
+    0 and is rejected. Every row is judged on its own, and the other columns pass through. A task
+    needs about twenty times its longest text in memory.
     """
     shared = broadcast(docs.sparkSession, model)
 

@@ -26,8 +26,8 @@ from tallydesk.sources.scratch import materialize
 _TERMS = word_rule((byte for byte in range(128) if not chr(byte).isalnum()), lower_case=True)
 _COUNT = "<u4"
 
-# ``doc_ids`` ascend, and ``lengths`` has their numbers of terms. Each of the ``terms``, which are
-# followed by spaces, has one of the ``list_sizes``, and so many of the ``docs`` and ``frequencies``.
+# ``doc_ids`` ascend, and ``lengths`` has their numbers of terms. Each of the ``terms`` ends in a
+# space. It has one of the ``list_sizes``, and so many of the ``docs`` and ``frequencies``.
 SHARDS = """
     doc_count long, term_count long, doc_ids array<long>, lengths binary,
     terms binary, list_sizes binary, docs binary, frequencies binary"""
@@ -54,7 +54,7 @@ def build_index(docs: DataFrame, settings: RankingSettings = RankingSettings())
     Terms are the runs of ASCII letters, ASCII digits and other characters than ASCII, with A-Z in
     lower case. Only ``doc_id`` and ``text`` are read. Every row is a document, repeated ones and
     those without an id too, unless its text is null or has no term. A text is never split, and a
-    task needs about fifteen times the larger of it and ``shard_bytes`` in memory.
+    task needs about twelve times the larger of it and ``shard_bytes`` in memory.
     """
 
     def index_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,7 +85,8 @@ def rank_documents(
     blocks = in_blocks(queries, size, settings.block_bytes)
     id_type = queries.schema["item_id"].dataType.simpleString()
     answers = (_rank_block(index, block, id_type, *corpus, settings) for block in blocks)
-    return gather(index.sparkSession, answers, f"item_id {id_type}, rank int, doc_id long, score long")
+    schema = f"item_id {id_type}, rank int, doc_id long, score long"
+    return gather(index.sparkSession, answers, schema)
 
 
 def _postings(words: Words) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:

@@ -76,6 +76,7 @@ def cut_into_pieces(
     All pieces but a document's first fill a sequence. ``start`` counts the document's ids before
     the piece, and ``ids`` holds little-endian unsigned 32-bit integers. A null text is empty, so it
     gives one piece with the end id. Repeated rows and rows without an id all get their pieces.
+    No rows give no pieces. A task needs about twelve times its longest text in memory.
     """
     shared, capacity = broadcast(docs.sparkSession, encoder), settings.capacity
 

@@ -68,7 +68,8 @@ def cut_repeated_passages(
 
     For each row of ``docs`` the result has that ``row`` as a struct with the remaining ``text``,
     and ``n_words`` and ``n_removed``. A word goes with the white space after it, and all else stays
-    as it was. A null text stays null, and a text shorter than a window is never touched.
+    as it was. A null text stays null, and a text shorter than a window is never touched. No rows
+    give no rows. A task needs about twenty times its longest text in memory.
     """
 
     def pack_texts(texts: pa.Array) -> pa.Array:

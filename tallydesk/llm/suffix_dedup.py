@@ -15,6 +15,7 @@ searched in parts, whose distinct segments go round again with every window as i
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,14 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallydesk.llm.batches import bounded_slices, broadcast, chunked_udf, chunks, key_runs, struct_of
+from tallydesk.llm.batches import (
+    bounded_slices,
+    broadcast,
+    chunked_udf,
+    chunks,
+    key_runs,
+    struct_of,
+)
 from tallydesk.llm.documents import bounded_sample, document_key, keyed
 from tallydesk.llm.induced_sorting import permuted_common_prefixes, suffix_array
 from tallydesk.llm.ragged import Ragged, offsets_of, ranges, run_offsets
@@ -69,7 +77,7 @@ def cut_repeated_bytes(docs: DataFrame, settings: SuffixSettings = SuffixSetting
     the ``kept`` bytes. The row itself is the struct ``row``, so no column of it can clash. Its
     ``text`` is what was kept, with U+FFFD where a cut went through a character. A null text stays
     null and has no bytes, and a text shorter than a window is never touched. A task needs about
-    ten times its longest text in memory. No rows give no rows.
+    twelve times its longest text in memory. No rows give no rows.
     """
 
     def cut_spans(packed: pa.Array, spans: pa.Array) -> pa.Array:
@@ -112,7 +120,7 @@ class _Anchors:
     common: np.ndarray
 
     @classmethod
-    def fit(cls, docs: DataFrame, settings: SuffixSettings) -> "_Anchors":
+    def fit(cls, docs: DataFrame, settings: SuffixSettings) -> Self:
         """Learn what is common from a bounded sample. Any sample gives the same repeats."""
         sample = bounded_sample(docs, F.lit(0), _SAMPLE_ROWS, _SAMPLE_BYTES).texts
         hashes = _gram_hashes(Ragged.from_binary(sample).values, settings.anchor)

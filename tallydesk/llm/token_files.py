@@ -60,7 +60,9 @@ def write_token_files(
 
     A null text is empty. Every row is written: those without an id come last, and rows with the
     same id follow the hash of their text. Shards close at about ``shard_bytes``, between documents.
-    The folder has to be one that both Spark and PyArrow can reach from every executor.
+    The folder has to be one that both Spark and PyArrow can reach from every executor. Other
+    columns are not read, and no rows give a dataset without shards. A task needs about twelve
+    times its longest text in memory to tokenize it.
     """
     spark, id_count = docs.sparkSession, max(encoder.id_count, end_id + 1)
     if storage.read_json(spark, f"{folder}/format.json") is not None:

@@ -29,7 +29,9 @@ def count_tokens(docs: DataFrame, encoder: Encoder, version: str | None = None)
     """``doc_id``, ``source``, ``lang``, ``tokenizer``, ``n_tokens`` and ``n_bytes`` of each row.
 
     ``tokenizer`` is ``version``, by default the name of the encoder's file. A null text counts as
-    a document without tokens, and a repeated row counts each time.
+    a document without tokens, and a repeated row counts each time. Other columns are not read, so
+    none can clash, and no rows give no rows. A task needs about twelve times its longest text in
+    memory.
     """
     shared = broadcast(docs.sparkSession, encoder)
 

@@ -101,7 +101,8 @@ def test_ranking_equals_scoring_every_document(spark, options):
 
 
 def test_a_term_that_every_document_holds_scores_nothing(spark):
-    docs, items = [(n, "the end" if n == 5 else "the") for n in range(600)], [(1, "The"), (2, "end")]
+    docs = [(n, "the " * 400_000 + "end" if n == 5 else "the") for n in range(600)]
+    items = [(1, "The"), (2, "end")]
     halves = [build_index(table(spark, "documents", half)) for half in (docs[:9], docs[9:])]
     found = rank_documents(halves[0].union(halves[1]), table(spark, "benchmark", items))
     assert bag(found) == plain_ranking(docs, items, 10)

@@ -81,6 +81,13 @@ def test_cuts_equal_counting_every_window(spark, options):
     assert found == expected
 
 
+def test_a_repeat_is_found_at_the_far_end_of_a_text_of_megabytes(spark):
+    long = random.Random(5).randbytes(3_000_000).hex()
+    cut = cut_repeated_bytes(table(spark, "documents", [(1, long), (2, f"<{long[-200:]}>")]))
+    found = {row.row.doc_id: row.spans for row in cut.drop("kept").collect()}
+    assert found == {1: [(5_999_800, 6_000_000)], 2: [(1, 201)]}
+
+
 def test_only_text_that_may_repeat_travels_to_the_shards(spark, monkeypatch):
     rng, travelled, search = random.Random(3), [], suffix_dedup._search_shards
     line, copied = prose(rng, 20), prose(rng, 100)
