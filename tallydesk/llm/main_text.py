@@ -78,7 +78,7 @@ def extract_main_text(
     Equal articles on one page are all kept. Other columns are ignored, and no rows give no rows. A
     task needs about twenty times the larger of ``shard_bytes`` and its longest page in memory.
     """
-    sharded = _sharded(pages, settings)
+    sharded, most_shards = _sharded(pages, settings)
 
     def judge_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_Shard(run, settings).verdicts() for run in _shards(batches))
@@ -97,7 +97,7 @@ def extract_main_text(
             texts = ["\n".join(b[1] for b in compress(*both)) for both in zip(blocks, kept)]
             yield pa.record_batch([piece["page"], texts, *map(list, counts)], names=schema.names)
 
-    counted = _distinct_pages(_with_host_totals(sharded, settings))
+    counted = _distinct_pages(_with_host_totals(sharded, most_shards, settings))
     judged = counted.mapInArrow(judge_pages, _VERDICTS)
     askers = sharded.where("NOT is_copy").mapInArrow(list_contents, "shard long, content binary")
     answers = askers.join(judged.hint("merge"), "content").groupBy("shard")
@@ -111,23 +111,25 @@ def extract_main_text(
     )
 
 
-def _sharded(pages: DataFrame, settings: ExtractionSettings) -> DataFrame:
-    """The parsed pages by ``shard``, each with its ``place`` there. A lot is a shard of its own.
+def _sharded(pages: DataFrame, settings: ExtractionSettings) -> tuple[DataFrame, int]:
+    """The parsed pages by ``shard``, each with its ``place`` there, and the most shards of a host.
 
-    All later passes read this one shuffle, which carries neither scripts nor attributes.
+    A lot is a shard of its own. All later passes read this one shuffle, which carries neither
+    scripts nor attributes.
     """
     host = F.nullif(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit(""))
     rows = pages.select(F.struct("page_id", "url").alias("page"), host.alias("host"), "html")
     size = F.sum(F.greatest(F.octet_length("html"), F.lit(_LEAST_PAGE_BYTES)))
     hosts = rows.groupBy("host").agg(F.ceil(size / settings.shard_bytes).alias("shards"))
+    hosts = materialize(hosts.where("shards > 1 AND host IS NOT NULL"))
     rows = rows.withColumns({"html": valid_text("html"), "lot": F.xxhash64("page", "html")})
     schema = record(rows.select("page", "host").schema, lot=LONG, parsed=_BYTES, content=_BYTES)
     # Pages are dealt by their content, so that no two shards count copies of one page.
     own_shard = "xxhash64(host, pmod(xxhash64(content), nvl(shards, 1)))"
     in_shard = Window.partitionBy("shard").orderBy("content")
-    return (
+    sharded = (
         rows.mapInArrow(_parse_pages, schema)
-        .join(materialize(hosts.where("shards > 1")), "host", "left")
+        .join(hosts, "host", "left")
         .selectExpr(
             f"coalesce(lot, IF(host IS NULL, xxhash64(content), {own_shard})) AS shard",
             "xxhash64(host) AS host",
@@ -137,6 +139,7 @@ def _sharded(pages: DataFrame, settings: ExtractionSettings) -> DataFrame:
         .withColumn("place", F.row_number().over(in_shard))
         .withColumn("is_copy", F.lag("content").over(in_shard).eqNullSafe(F.col("content")))
     )
+    return sharded, hosts.agg(F.max("shards")).first()[0] or 1
 
 
 def _distinct_pages(sharded: DataFrame) -> DataFrame:
@@ -150,7 +153,9 @@ def _with_replies(sharded: DataFrame, replies: DataFrame) -> DataFrame:
     return sharded.join(addressed, is_addressed, "left").drop("to")
 
 
-def _with_host_totals(sharded: DataFrame, settings: ExtractionSettings) -> DataFrame:
+def _with_host_totals(
+    sharded: DataFrame, most_shards: int, settings: ExtractionSettings
+) -> DataFrame:
     """Tell the shards of split hosts which substrings are ``matches``, and their ``totals``."""
 
     def send_fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,7 +173,7 @@ def _with_host_totals(sharded: DataFrame, settings: ExtractionSettings) -> DataF
 
     for name, send in ("matches", send_fingerprints), ("totals", send_counts):
         parcels = _distinct_pages(sharded.where("shards > 1")).mapInArrow(send, PARCELS)
-        sharded = _with_replies(sharded, add_up(parcels, name))
+        sharded = _with_replies(sharded, add_up(parcels, name, most_shards))
     return sharded
 
 

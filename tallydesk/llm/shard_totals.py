@@ -2,6 +2,10 @@
 
 A shard cuts its sorted hashes into ranges and sends each range, as one packed parcel, to the bucket
 that adds that range up. The totals come back in the order they were asked for, without the hashes.
+
+A host has a bucket for every few shards. If every shard wrote to each of them, parcels would grow
+with the square of the host. So the buckets of a very large host are reached in several hops, as in
+a butterfly network: a relay adds up a wide range for some of the shards and cuts it further.
 """
 
 from itertools import pairwise
@@ -11,51 +15,90 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import BinaryType
 
 from tallydesk.llm.ragged import offsets_of, run_offsets
+from tallydesk.schemas import LONG, record
 
-PARCELS = "host long, bucket long, shard long, steps binary, counts binary"
+# The keys of a parcel share the ``prefix`` above their lowest ``bits``. So many of those are still
+# ``to_route`` by, and the relays of one prefix are told apart by a ``lane`` of as many bits.
+PARCELS = record(
+    **dict.fromkeys(("host", "shard", "lane", "bits", "to_route", "prefix"), LONG),
+    **dict.fromkeys(("steps", "counts"), BinaryType()),
+)
 
 _SHARDS_PER_BUCKET = 4
+_BITS_PER_HOP = 10
+
+
+def _routing_bits(shards: int) -> int:
+    return ((shards - 1) // _SHARDS_PER_BUCKET).bit_length()
 
 
 def parcels_of(
     shard: pa.Table, hashes: np.ndarray, counts: np.ndarray, bits: int
 ) -> pa.RecordBatch:
     """The ``counts`` of a shard's ascending ``hashes``, to be added up by their first ``bits``."""
-    n_buckets = -(-shard["shards"][0].as_py() // _SHARDS_PER_BUCKET)
-    buckets = ((hashes >> 32) * n_buckets >> 32).view(np.int64)
-    offsets, keys, packer = run_offsets(buckets), hashes >> 64 - bits, zstandard.ZstdCompressor(1)
+    host, name, shards = (shard[column][0].as_py() for column in ("host", "shard", "shards"))
+    return _parcels(hashes >> 64 - bits, counts, host, name, name, bits, _routing_bits(shards))
+
+
+def _parcels(keys: np.ndarray, counts: np.ndarray, *origin: int) -> pa.RecordBatch:
+    host, sender, lane, bits, to_route = origin
+    hop, packer = min(to_route, _BITS_PER_HOP), zstandard.ZstdCompressor(1)
+    prefixes = (keys >> bits - hop).view(np.int64)
+    offsets = run_offsets(prefixes)
     parts = [slice(start, stop) for start, stop in pairwise(offsets)]
-    return pa.record_batch(
-        {
-            "host": pa.repeat(shard["host"][0], len(parts)),
-            "bucket": buckets[offsets[:-1]],
-            "shard": pa.repeat(shard["shard"][0], len(parts)),
-            "steps": [_pack(np.diff(keys[part], prepend=np.uint64(0)), packer) for part in parts],
-            "counts": [_pack(counts[part], packer) for part in parts],
-        }
-    )
-
-
-def add_up(parcels: DataFrame, name: str) -> DataFrame:
-    """One row for each ``shard`` that sent parcels, with its reply in the column ``name``."""
-
-    def add_bucket(bucket: pa.Table) -> pa.Table:
-        opener, packer = zstandard.ZstdDecompressor(), zstandard.ZstdCompressor(1)
-        keys = [_unpack(steps, opener).cumsum() for steps in bucket["steps"].to_pylist()]
-        counts = np.concatenate([_unpack(own, opener) for own in bucket["counts"].to_pylist()])
-        places = np.unique(np.concatenate(keys), return_inverse=True)[1]
-        totals = np.bincount(places, counts)[places]
-        bounds = pairwise(offsets_of(list(map(len, keys))))
-        packed = pa.array([_pack(totals[start:stop], packer) for start, stop in bounds])
-        return bucket.select(["shard", "bucket"]).append_column("totals", packed)
-
-    added = parcels.groupBy("host", "bucket").applyInArrow(
-        add_bucket, "shard long, bucket long, totals binary"
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("bucket", "totals")))
-    return added.groupBy("shard").agg(in_order["totals"].alias(name))
+    address = host, sender, lane % 2 ** (to_route - hop), bits - hop, to_route - hop
+    columns = [
+        *(np.full(len(parts), value) for value in address),
+        prefixes[offsets[:-1]],
+        [_pack(np.diff(keys[part], prepend=np.uint64(0)), packer) for part in parts],
+        [_pack(counts[part], packer) for part in parts],
+    ]
+    return pa.record_batch(columns, schema=to_arrow_schema(PARCELS))
+
+
+def add_up(parcels: DataFrame, name: str, most_shards: int) -> DataFrame:
+    """One row for each ``shard`` that sent parcels, with its reply in the column ``name``.
+
+    ``most_shards`` is the number of shards of the largest host.
+    """
+
+    def pass_on(bucket: pa.Table) -> pa.Table:
+        address = [bucket[n][0].as_py() for n in ("host", "bucket", "lane", "bits", "to_route")]
+        onward = [_parcels(*_added(bucket)[:2], *address)] if address[-1] else []
+        return pa.Table.from_batches(onward, to_arrow_schema(PARCELS))
+
+    def answer(bucket: pa.Table, replies: pa.Table | None) -> pa.Table:
+        _, totals, places = _added(bucket)
+        totals = totals_of(replies[name][0]) if replies else totals
+        packer = zstandard.ZstdCompressor(1)
+        packed = pa.array([_pack(totals[own], packer) for own in places])
+        return bucket.select(["shard", "prefix"]).append_column("totals", packed)
+
+    addressed = parcels.withColumn("bucket", F.xxhash64("host", "prefix", "lane"))
+    buckets = addressed.repartition("bucket").groupBy("bucket")
+    schema = "shard long, prefix long, totals binary"
+    if _routing_bits(most_shards) > _BITS_PER_HOP:
+        relays = -(-most_shards // 2**_BITS_PER_HOP)
+        replies = add_up(buckets.applyInArrow(pass_on, PARCELS), name, relays)
+        answers = buckets.cogroup(replies.groupBy("shard")).applyInArrow(answer, schema)
+    else:
+        answers = buckets.applyInArrow(lambda bucket: answer(bucket, None), schema)
+    in_order = F.sort_array(F.collect_list(F.struct("prefix", "totals")))
+    return answers.groupBy("shard").agg(in_order["totals"].alias(name))
+
+
+def _added(bucket: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The distinct keys of some parcels, their totals, and each parcel's places among them."""
+    opener = zstandard.ZstdDecompressor()
+    keys = [_unpack(steps, opener).cumsum() for steps in bucket["steps"].to_pylist()]
+    counts = np.concatenate([_unpack(own, opener) for own in bucket["counts"].to_pylist()])
+    distinct, places = np.unique(np.concatenate(keys), return_inverse=True)
+    ends = offsets_of(list(map(len, keys)))[1:-1]
+    return distinct, np.bincount(places, counts), np.split(places, ends)
 
 
 def totals_of(reply: pa.ListScalar) -> np.ndarray:

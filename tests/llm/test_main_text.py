@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallydesk.llm import main_text
+from tallydesk.llm import main_text, shard_totals
 from tallydesk.llm.html_blocks import read_blocks
 from tallydesk.llm.main_text import ExtractionSettings, extract_main_text
 from tallydesk.llm.ragged import Ragged, offsets_of
@@ -229,12 +229,14 @@ def test_ordinary_markup_costs_no_part_of_the_article(spark, count):
     assert [row.text for row in extract(spark, pages)] == expected
 
 
-def test_support_over_the_shards_of_a_host_equals_a_plain_count(spark):
+@pytest.mark.parametrize("bits_per_hop", [10, 1], ids=["direct", "through relays"])
+def test_support_over_the_shards_of_a_host_equals_a_plain_count(spark, monkeypatch, bits_per_hop):
+    monkeypatch.setattr(shard_totals, "_BITS_PER_HOP", bits_per_hop)
     rng, options = random.Random(8), ExtractionSettings(min_repeat=4, shard_bytes=9_000)
     texts = [tuple(rng.choices("abcde", k=rng.randint(4, 30))) for _ in range(60)]
     pages = [(f"//{n % 2}.example", text) for n, text in enumerate(texts + texts[:20])]
     rows = table(spark, "pages", [(n, url, " ".join(text)) for n, (url, text) in enumerate(pages)])
-    counted = main_text._with_host_totals(main_text._sharded(rows, options), options)
+    counted = main_text._with_host_totals(*main_text._sharded(rows, options), options)
     distinct, found = main_text._distinct_pages(counted).toArrow(), {}
     for name in pc.unique(distinct["shard"]):
         shard = main_text._Shard(distinct.filter(pc.equal(distinct["shard"], name)), options)
@@ -252,6 +254,6 @@ def test_support_over_the_shards_of_a_host_equals_a_plain_count(spark):
 
 def test_the_copies_of_a_page_do_not_meet_in_one_task(spark):
     copies = table(spark, "pages", [(n, "//a.example", f"<p id=p{n}>Same") for n in range(9_000)])
-    sizes = main_text._sharded(copies, ExtractionSettings()).groupBy("shard").count()
+    sizes = main_text._sharded(copies, ExtractionSettings())[0].groupBy("shard").count()
     assert max(size for _, size in sizes.collect()) <= 1_024
     assert bag(extract_main_text(copies), "text") == {("Same",): 9_000}
