@@ -23,6 +23,7 @@ from tallydesk.llm import (
 )
 from tallydesk.llm.batches import prefer_small_batches
 from tallydesk.llm.spelled_tokens import ByteLevelEncoder, SentencePieceEncoder
+from tallydesk.llm.token_totals import TokenTotals, count_tokens, deleted, inserted, revised
 from tallydesk.llm.tokenizer import Encoder, tokenizer_file
 from tallydesk.sources.scratch import materialize, new_folder
 from tallydesk.sources.tables import spread, table_path
@@ -45,6 +46,31 @@ def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
 
+def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals by source, language and tokenizer, as kept through the corpus's batches.
+
+    The documents come in two deliveries. The first is counted with the wrong tokenizer and revised,
+    the second is withdrawn and loaded again, and a second tokenizer follows, in a replayed batch.
+    """
+    docs, is_first = _documents(spark, data_dir), _fold(2).eqNullSafe(0)
+    by_bytes, by_words = (
+        materialize(count_tokens(docs, Encoder(tokenizer_file(name))))
+        for name in (BYTE_TOKENIZER, WORD_TOKENIZER)
+    )
+    totals = TokenTotals(spark, new_folder(spark, "token-totals"))
+    for batch_id, changes in [
+        ("first delivery", inserted(by_words.where(is_first))),
+        ("first delivery revised", revised(by_words.where(is_first), by_bytes.where(is_first))),
+        ("second delivery", inserted(by_bytes.where(~is_first))),
+        ("second delivery withdrawn", deleted(by_bytes.where(~is_first))),
+        ("second delivery again", inserted(by_bytes.where(~is_first))),
+        ("second tokenizer", inserted(by_words)),
+        ("second tokenizer", inserted(by_words)),
+    ]:
+        totals.commit(changes, batch_id)
+    return totals.totals()
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model that has not seen the held-out quarter of them."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -107,10 +133,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def token_pieces(docs: DataFrame) -> DataFrame:
+    """The token ids of ``docs``, in pieces of at most 2,048."""
+    return packing.cut_into_pieces(docs, Encoder(tokenizer_file(BYTE_TOKENIZER)), end_id=0)
+
+
 def packed_pieces(docs: DataFrame) -> DataFrame:
     """Where each piece of ``docs`` lies in sequences of 2,048 tokens."""
-    pieces = packing.cut_into_pieces(docs, Encoder(tokenizer_file(BYTE_TOKENIZER)), end_id=0)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return packing.pack(token_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ import random
 import re
 import zlib
 from collections import Counter
-from itertools import accumulate
+from itertools import accumulate, groupby
+from operator import itemgetter
 
 import pytest
 
@@ -25,6 +26,7 @@ from tests.llm.support import (
     table,
     write_corpus,
 )
+from tests.llm.test_tokens import recount
 from tests.support import assert_same_table, run_sql, values
 
 
@@ -54,6 +56,13 @@ def test_query_equals_its_sql(spark, data_dir, tmp_path, query, sql):
     assert_same_table(query(spark, folder), run_sql(sql, folder))
 
 
+def test_token_totals_after_their_batches_equal_a_recount(spark, documents, tmp_path):
+    rows = [(doc["doc_id"], doc["text"], doc["lang"], doc["source"]) for doc in documents]
+    rows += [(*row, None, None) for row in ODD_DOCUMENTS]
+    expected = recount(rows, queries.BYTE_TOKENIZER) + recount(rows, queries.WORD_TOKENIZER)
+    assert bag(queries.token_totals(spark, write_corpus(tmp_path, documents=rows))) == expected
+
+
 def test_held_out_languages(spark, data_dir, documents):
     found = values(queries.document_languages(spark, data_dir), "doc_id", "held_out", "lang_pred")
     assert [row[1] for row in found] == [fold(doc["doc_id"], 4) == 2 for doc in documents]
@@ -100,6 +109,7 @@ def test_page_texts_are_the_articles(spark, data_dir):
 @pytest.mark.parametrize(
     "query",
     [
+        queries.token_totals,
         queries.document_languages,
         queries.benchmark_overlap,
         queries.stored_token_ids,
@@ -141,3 +151,27 @@ def test_each_stage_of_the_pipeline_takes_out_its_own_cases_and_nothing_else(spa
     for piece in corpus_pipeline.run(spark, folder).collect():
         tokens[piece.doc_id] += piece.length
     assert tokens == {n: len(plain_ids(queries.BYTE_TOKENIZER, text)) + 1 for n, text, _ in kept}
+
+
+def test_each_later_stage_alone_on_null_empty_and_repeated_rows(spark, tmp_path):
+    folder, passage = write_corpus(tmp_path, benchmark=[(1, "a question")]), "word " * 40
+    rows = [(1, None), (2, ""), *[(3, "A question?"), (4, passage), (None, "no id")] * 2]
+    docs, stages = table(spark, "documents", rows), corpus_pipeline.STAGES[1:]
+    assert {name: values(stage(spark, docs, folder), "doc_id") for name, stage in stages} == {
+        "simhash_near_dedup": [1, 3, 4, None],
+        "substring_dedup": [1, 2, 3, 3, None, None],
+        "benchmark_decontamination": [1, 2, 4, 4, None, None],
+        "best_fit_packing": [1, 2, 3, 3, 4, 4, None, None],
+    }
+
+
+def test_the_training_set_holds_the_token_ids_of_the_kept_texts(spark, data_dir, tmp_path):
+    corpus_pipeline.write_training_set(spark, data_dir, str(tmp_path))
+    kept, parts = spark.read.parquet(f"{tmp_path}/documents").collect(), []
+    for sequence in spark.read.parquet(f"{tmp_path}/sequences").collect():
+        assert len(sequence.ids) == 4 * sum(piece.length for piece in sequence.pieces) <= 4 * 2_048
+        for offset, length, doc_id, piece in sequence.pieces:
+            parts.append((doc_id, piece, sequence.ids[4 * offset : 4 * (offset + length)]))
+    found = {n: b"".join(p[2] for p in own) for n, own in groupby(sorted(parts), itemgetter(0))}
+    expected = {doc.doc_id: [*plain_ids(queries.BYTE_TOKENIZER, doc.text), 0] for doc in kept}
+    assert len(kept) > 500 and found == {n: id_bytes(ids) for n, ids in expected.items()}
