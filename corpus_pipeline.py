@@ -1,16 +1,21 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of
-tables. All but the last return rows with the columns they were given, whatever those are.
+tables. All but the last return rows with the columns they were given, whatever those are. No
+rows give no rows.
 """
 
+import argparse
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallydesk.llm import decontamination, language, simhash, substrings
+from tallydesk.llm import decontamination, language, packing, simhash, substrings
 from tallydesk.llm.batches import prefer_small_batches
-from tallydesk.llm.queries import packed_pieces, read_corpus_table
-from tallydesk.sources.scratch import materialize
+from tallydesk.llm.queries import packed_pieces, read_corpus_table, token_pieces
+from tallydesk.session import session_builder
+from tallydesk.sources.scratch import materialize, scratch_scope
 from tallydesk.sources.tables import spread
 
 
@@ -30,7 +35,10 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of copies and near copies."""
+    """Keep the document with the smallest id of each group of copies and near copies.
+
+    Null and blank texts are one group. Of a repeated row one stays, and a null id comes last.
+    """
     return simhash.drop_near_duplicates(_prepared(docs))
 
 
@@ -38,6 +46,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut the passages that occur more than once, and drop documents that consist of them.
 
     A shortened document gets its new ``n_chars``. The others, null and empty ones too, stay as is.
+    A repeated row repeats all its passages, so it goes unless it is shorter than one.
     """
     cut, row = substrings.cut_repeated_passages(_prepared(docs)), F.col("row")
     if "n_chars" in docs.columns:
@@ -48,13 +57,19 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every document that holds a passage of the benchmark. Texts without words stay."""
+    """Drop every document that holds a passage of the benchmark.
+
+    Null and empty texts stay, and the copies of a repeated row all stay or all go.
+    """
     benchmark = read_corpus_table(spark, sf_dir, "benchmark")
     return decontamination.drop_contaminated(_prepared(docs), benchmark)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and place their pieces in sequences; one row per piece."""
+    """Tokenize the documents and place their pieces in sequences; one row per piece.
+
+    A null or empty text is one piece with the end id, and a repeated row is packed each time.
+    """
     return packed_pieces(_prepared(docs))
 
 
@@ -67,9 +82,33 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written as Parquet and read again."""
+def _apply(spark: SparkSession, sf_dir: str, stages: list[tuple[str, Callable]]) -> DataFrame:
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for _, stage in stages:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to ``documents``. Each result is written as Parquet and read again."""
+    return _apply(spark, sf_dir, STAGES)
+
+
+def write_training_set(spark: SparkSession, sf_dir: str, output: str) -> None:
+    """Write what :func:`run` reports by checksum, ready to train on, into a new folder.
+
+    ``documents`` has the rows that were kept, and ``sequences`` their packed token ids.
+    """
+    with scratch_scope(spark):
+        kept = _apply(spark, sf_dir, STAGES[:-1])
+        kept.write.parquet(f"{output}/documents")
+        placed = packing.pack(token_pieces(_prepared(kept)))
+        packing.assemble(placed).write.parquet(f"{output}/sequences")
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("--tables", required=True, help="the folder with documents and benchmark")
+    parser.add_argument("--output", required=True, help="a new folder for the training set")
+    options = parser.parse_args()
+    write_training_set(session_builder("corpus").getOrCreate(), options.tables, options.output)
