@@ -1,7 +1,8 @@
 """Reading one web page into its blocks of text and the elements that group them."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
 from itertools import accumulate
@@ -29,9 +30,10 @@ _FURNITURE_ROLES = set(
     "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
 )
 # Words by which class names and ids commonly mark adverts, reader comments and other furniture.
-_ADVERT_NAMES = set("ad ads advert adverts advertisement promo sponsor sponsored".split())
-_COMMENT_NAMES = {"comment", "comments"}
-_FURNITURE_NAMES = _ADVERT_NAMES | _COMMENT_NAMES | set(
+_ADVERT_NAMES = frozenset("ad ads advert adverts advertisement promo sponsor sponsored".split())
+_COMMENT_NAMES = {"comment", "commentlist", "comments"}
+_UNREPEATED_NAMES = _ADVERT_NAMES | _COMMENT_NAMES
+_FURNITURE_NAMES = _UNREPEATED_NAMES | set(
     "banner breadcrumb breadcrumbs consent cookie cookies footer masthead menu nav navbar "
     "navigation newsletter notice pagination popup related share sidebar social subscribe".split()
 )
@@ -88,21 +90,19 @@ def read_blocks(html: str) -> tuple[list[Block], list[Box]]:
 
 
 @lru_cache(maxsize=4_096)
-def _mark_by_name(names: str, is_inline: bool) -> int:
-    """What an element's class names and id say of it.
+def _mark_by_name(names: str, telling: frozenset[str]) -> int:
+    """What an element's class names, or its id, say of it.
 
-    A name has to mean furniture as a whole, like "site-footer". In "share-price" or "related-work"
-    the word proves nothing, and within a line only an advert counts.
+    A name has to mean furniture as a whole, like "site-footer", and by one of the ``telling``
+    words. In "share-price" or "related-work" the word proves nothing.
     """
     mark = UNMARKED
     for name in names.split():
         words = set(map(str.lower, _NAME_WORD.findall(name)))
-        if words.isdisjoint(_ADVERT_NAMES if is_inline else _FURNITURE_NAMES):
-            continue
-        if words - _FURNITURE_NAMES - _LAYOUT_NAMES:
-            mark = max(mark, UNMARKED if is_inline else SUSPECT)
-        else:
+        if words & telling and not words - _FURNITURE_NAMES - _LAYOUT_NAMES:
             mark = max(mark, FURNITURE if words & _COMMENT_NAMES else _UNLESS_WRAPPING)
+        elif words & _FURNITURE_NAMES:
+            mark = max(mark, SUSPECT)
     return mark
 
 
@@ -114,22 +114,32 @@ class _Reader(HTMLParser):
         self._stack, self._open = [_Element("", 0)], Counter([""])
         self._tags: list[str] = []
         self._text: list[str] = []
-        self._marked: list[tuple[int, int, int]] = []
+        self._marked: dict[int, list[tuple[int, int]]] = defaultdict(list)
         self._linked = self._mains = self._stories = 0
 
     def marked_blocks(self) -> list[Block]:
-        """The blocks, each with the strongest mark of the elements around it."""
-        before = list(accumulate((len(block.text) for block in self.blocks), initial=0))
-        steps = {mark: [0] * len(before) for mark in (SUSPECT, FURNITURE)}
-        for first, stop, mark in self._marked:
-            if mark != _UNLESS_WRAPPING or 2 * (before[stop] - before[first]) <= before[-1]:
-                own = steps[SUSPECT if mark == SUSPECT else FURNITURE]
-                own[first], own[stop] = own[first] + 1, own[stop] - 1
+        """The blocks, each with the strongest mark of the elements around it.
+
+        A possible wrapper is one if it holds most of the text that is not furniture anyway.
+        """
+        sizes = zip(self.blocks, self._within(self._marked[FURNITURE]))
+        before = list(accumulate((len(b.text) * (not marked) for b, marked in sizes), initial=0))
+        for first, stop in self._marked[_UNLESS_WRAPPING]:
+            if 2 * (before[stop] - before[first]) <= before[-1]:
+                self._marked[FURNITURE].append((first, stop))
+        depths = (self._within(self._marked[mark]) for mark in (SUSPECT, FURNITURE))
         return [
             block._replace(mark=FURNITURE if sure else SUSPECT) if sure or suspect else block
-            for block, suspect, sure in zip(self.blocks, *map(accumulate, steps.values()))
+            for block, suspect, sure in zip(self.blocks, *depths)
         ]
 
+    def _within(self, extents: list[tuple[int, int]]) -> Iterator[int]:
+        """For each block, how many of some ranges of blocks hold it."""
+        steps = [0] * (len(self.blocks) + 1)
+        for first, stop in extents:
+            steps[first], steps[stop] = steps[first] + 1, steps[stop] - 1
+        return accumulate(steps)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BREAKS and not self._stack[-1].is_unseen:
             self._end_block()
@@ -169,8 +179,11 @@ class _Reader(HTMLParser):
             self.boxes.append(Box(*extent, element.kind))
         holds_story = self._stories > element.stories_before
         if mark and self._mains == element.mains_before and not (mark == SUSPECT and holds_story):
-            cannot_wrap = mark == _UNLESS_WRAPPING and not holds_story
-            self._marked.append((*extent, FURNITURE if cannot_wrap else mark))
+            # Some sites put the whole page, with its menus, into one form.
+            holds_furniture = any(first >= extent[0] for first, _ in self._marked[FURNITURE][-1:])
+            may_wrap = holds_story or element.tag == "form" and holds_furniture
+            is_settled = mark == _UNLESS_WRAPPING and not may_wrap
+            self._marked[FURNITURE if is_settled else mark].append(extent)
 
     def _end_block(self) -> None:
         if self._text and (text := " ".join("".join(self._text).split())):
@@ -189,9 +202,14 @@ class _Reader(HTMLParser):
             mark = FURNITURE
         is_unseen = parent.is_unseen or tag in _UNSEEN
         if attributes and tag not in ("html", "body", "main"):
-            names = f"{attributes.get('class', '')} {attributes.get('id', '')}"
-            by_role = FURNITURE if role in _FURNITURE_ROLES else UNMARKED
-            mark = max(mark, by_role, _mark_by_name(names, tag not in _BREAKS))
+            # Within a line only an advert counts. In the body, an id is often made from a heading.
+            by_class = _FURNITURE_NAMES if tag in _BREAKS else _ADVERT_NAMES
+            by_id = by_class & _UNREPEATED_NAMES if parent.is_in_body else by_class
+            mark = max(
+                FURNITURE if role in _FURNITURE_ROLES else mark,
+                _mark_by_name(attributes.get("class", ""), by_class),
+                _mark_by_name(attributes.get("id", ""), by_id),
+            )
             is_unseen |= "hidden" in attributes or (mark > SUSPECT and tag not in _BREAKS)
             is_unseen |= bool(_NOT_DISPLAYED.search(attributes.get("style", "")))
         is_in_body, so_far = parent.is_in_body or kind != PLAIN, (self._mains, self._stories)

@@ -214,6 +214,15 @@ LAYOUTS = {
         "<h1>{h}</h1><article><p>{a} one</article><article><p>two {a}</article>",
         ["{h}", "{a} one", "two {a}"],
     ),
+    "section named after its heading": (
+        "<article><h1>{h}</h1><section id=cookies><h2>Cookies</h2><p>{a}</section></article>",
+        ["{h}", "Cookies", "{a}"],
+    ),
+    "sponsored story with long comments": (
+        "<article class='post sponsored'><h1>{h}</h1><p>{b}</article><ol class=commentlist>{a}",
+        ["{h}", "{b}"],
+    ),
+    "page in a form": ("<form><nav>Home</nav><h2>{h}</h2><p>{a}</p></form>", ["{h}", "{a}"]),
     "header in main": ("<main><header><h1>{h}</h1></header><p>{a}</main>", ["{h}", "{a}"]),
     "short paragraph outside the box": ("<div><p>{a}<p>{b}</div><p>{h}</p>", ["{a}", "{b}", "{h}"]),
 }
