@@ -1,6 +1,8 @@
 """Hashed character n-grams, the features of the text classifiers."""
 
+import codecs
 from collections.abc import Callable, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -49,3 +51,25 @@ def ngram_buckets(characters: Ragged, sizes: Sequence[int], bits: int) -> np.nda
             too_late = np.minimum(characters.lengths, size - 1)
             line[ranges(characters.offsets[1:] - too_late, too_late)] = 2**bits
     return buckets
+
+
+def count_in_slices(
+    text: pa.Array, is_kept: Callable[[str], bool], sizes: Sequence[int], bits: int, step: int
+) -> tuple[np.ndarray, int]:
+    """The n-grams per bucket and the folded length of one long text, ``step`` bytes at a time.
+
+    A slice begins with the last folded characters of the one before, so that the n-grams across a
+    cut are counted, and counted once.
+    """
+    data, counts = Ragged.from_binary(text).values, np.zeros(2**bits + 1, dtype=np.int64)
+    slices = (data[start : start + step].tobytes() for start in range(0, len(data), step))
+    carried, length = np.array([SPACE], dtype=np.uint32), 0
+    for part in chain(codecs.iterdecode(slices, "utf-8"), [None]):
+        # Between two letters, the ends of a slice are folded as they are in the whole text.
+        points = folded_characters(pa.array([f"a{part or ' '}a"]), is_kept).values[2:-2]
+        points = np.append(carried, points[int(carried[-1] == points[0] == SPACE) :])
+        settled = len(points) if part is None else max(len(points) - max(sizes), 0)
+        buckets = ngram_buckets(Ragged(points, np.array([0, len(points)])), sizes, bits)
+        np.add.at(counts, buckets[:, :settled].ravel(), 1)
+        carried, length = points[settled:], length + settled
+    return counts[:-1], length

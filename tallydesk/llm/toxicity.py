@@ -8,16 +8,19 @@ then fitted on a bounded sample. Scoring is one pass over the corpus, without a
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydesk.llm.batches import broadcast, byte_slices, chunked_udf
 from tallydesk.llm.bitmap import Bitmap
 from tallydesk.llm.documents import bounded_sample, valid_text
-from tallydesk.llm.ngrams import folded_characters, ngram_buckets
+from tallydesk.llm.ngrams import count_in_slices, folded_characters, ngram_buckets
 from tallydesk.llm.ragged import Ragged, run_offsets
 from tallydesk.sources.scratch import materialize
 
@@ -29,7 +32,8 @@ _UNIT_LENGTH = 1_000
 _COUNT_STEP = 2.0**-8
 # Among millions of buckets, chance alone gives a G statistic of up to about this.
 _CHANCE_EVIDENCE = 30
-_ROWS_PER_COUNTING_TASK = 200_000
+# A task sends its sums on in this many packed ranges of buckets.
+_SUM_RANGES = 64
 
 
 @dataclass(frozen=True)
@@ -151,7 +155,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "toxicity")
     """Set the column ``name`` to the chance, from 0 to 1, that each row's whole ``text`` is toxic.
 
     A null or empty text scores by the bias alone. Every row is judged on its own, and the other
-    columns pass through.
+    columns pass through. A long text is counted in slices, so it costs little more than its size.
     """
     shared = broadcast(docs.sparkSession, model)
 
@@ -173,48 +177,71 @@ def _count_ngrams(
     texts: pa.Array, settings: ToxicitySettings, is_used: np.ndarray | None = None
 ) -> _Counts:
     """The damped counts of each text's n-grams by bucket, or those of the buckets in use."""
-    bits = settings.hash_bits
-    characters = folded_characters(texts, str.isalnum)
-    buckets = ngram_buckets(characters, settings.ngram_sizes, bits)
-    wanted = buckets < 2**bits if is_used is None else is_used.take(buckets)
-    firsts = np.arange(len(texts) + 1, dtype=np.min_scalar_type(len(texts) << bits)) << bits
-    cells = np.sort((buckets | np.repeat(firsts[:-1], characters.lengths))[wanted])
-    runs = run_offsets(cells)
-    cells = cells[runs[:-1]]
-    columns = Ragged((cells & 2**bits - 1).astype(np.intp), np.searchsorted(cells, firsts))
-    scale = np.repeat(_UNIT_LENGTH / (characters.lengths + _UNIT_LENGTH / 2), columns.lengths)
-    return _Counts(columns, np.rint(np.log(1 + np.diff(runs) * scale) / _COUNT_STEP) * _COUNT_STEP)
-
-
-def _log_count_ratios(
-    rows: DataFrame, clean_rows: float, toxic_rows: float, settings: ToxicitySettings
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The buckets that tell the labels apart, ascending, with their ratios and G statistics."""
+    bits, sizes = settings.hash_bits, settings.ngram_sizes
+    if len(texts) == 1 and texts.nbytes > _CHUNK_BYTES:
+        every, length = count_in_slices(texts, str.isalnum, sizes, bits, _CHUNK_BYTES)
+        met = np.flatnonzero(every if is_used is None else every * is_used[:-1])
+        columns, counts, lengths = Ragged(met, np.array([0, len(met)])), every[met], length
+    else:
+        characters = folded_characters(texts, str.isalnum)
+        buckets, lengths = ngram_buckets(characters, sizes, bits), characters.lengths
+        wanted = buckets < 2**bits if is_used is None else is_used.take(buckets)
+        firsts = np.arange(len(texts) + 1, dtype=np.min_scalar_type(len(texts) << bits)) << bits
+        cells = np.sort((buckets | np.repeat(firsts[:-1], lengths))[wanted])
+        runs = run_offsets(cells)
+        cells, counts = cells[runs[:-1]], np.diff(runs)
+        columns = Ragged((cells & 2**bits - 1).astype(np.intp), np.searchsorted(cells, firsts))
+    scale = np.repeat(_UNIT_LENGTH / (lengths + _UNIT_LENGTH / 2), columns.lengths)
+    return _Counts(columns, np.rint(np.log(1 + counts * scale) / _COUNT_STEP) * _COUNT_STEP)
+
+
+def _summed_counts(rows: DataFrame, settings: ToxicitySettings) -> DataFrame:
+    """For each ``bucket`` that occurs, the counts of all ``clean`` and all ``toxic`` texts.
+
+    A task counts one split of the files, so its work is bounded by bytes.
+    """
+    parts = min(_SUM_RANGES, 2**settings.hash_bits)
 
-    def add_up_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((2, 2**settings.hash_bits))
+    def count_split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums, pack = np.zeros((2, 2**settings.hash_bits)), zstandard.ZstdCompressor(1).compress
         for batch in batches:
             for label, own in enumerate(sums):
                 texts = batch["text"].filter(batch["toxic"].to_numpy() == label)
                 for part in _slices(texts):
                     counts = _count_ngrams(texts[part], settings)
                     np.add.at(own, counts.columns.values, counts.amounts)
-        met = np.flatnonzero(sums.any(axis=0))
-        yield pa.record_batch({"bucket": met, "clean": sums[0, met], "toxic": sums[1, met]})
+        for part, own in enumerate(np.hsplit(sums, parts)):
+            # All lowest bytes come first, and so on, so that the unused upper ones take no room.
+            planes = (own / _COUNT_STEP).astype("<i8").view(np.uint8).reshape(-1, 8).T
+            yield pa.record_batch({"part": [part], "steps": [pack(planes.tobytes())]})
+
+    def add_up_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parcels = (parcel for batch in batches for parcel in batch.to_pylist())
+        for part, own in groupby(parcels, itemgetter("part")):
+            planes = (np.frombuffer(zstandard.decompress(p["steps"]), np.uint8) for p in own)
+            steps = sum(plane.reshape(8, -1).T.copy().view("<i8") for plane in planes)
+            clean, toxic = steps.reshape(2, -1) * _COUNT_STEP
+            met = np.flatnonzero(clean + toxic)
+            bucket = part * len(clean) + met
+            yield pa.record_batch({"bucket": bucket, "clean": clean[met], "toxic": toxic[met]})
+
+    parcels = rows.mapInArrow(count_split, "part long, steps binary")
+    in_order = parcels.repartition("part").sortWithinPartitions("part")
+    return in_order.mapInArrow(add_up_splits, "bucket long, clean double, toxic double")
+
 
+def _log_count_ratios(
+    rows: DataFrame, clean_rows: float, toxic_rows: float, settings: ToxicitySettings
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The buckets that tell the labels apart, ascending, with their ratios and G statistics."""
     all_rows = clean_rows + toxic_rows
     mean = (F.col("clean") + F.col("toxic")) / all_rows
     evidence = 2 * sum(
         F.when(F.col(label) > 0, F.col(label) * F.log(F.col(label) / (own * mean))).otherwise(0)
         for label, own in {"clean": clean_rows, "toxic": toxic_rows}.items()
     )
-    # Every task ends with a row per bucket, so it is given enough texts to be worth that.
-    cores = rows.sparkSession.sparkContext.defaultParallelism
     strongest = (
-        rows.coalesce(max(cores, int(all_rows) // _ROWS_PER_COUNTING_TASK))
-        .mapInArrow(add_up_counts, "bucket long, clean double, toxic double")
-        .groupBy("bucket")
-        .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+        _summed_counts(rows, settings)
         .withColumn("evidence", evidence)
         .where(F.col("evidence") > settings.min_evidence)
         .orderBy(F.desc("evidence"), "bucket")

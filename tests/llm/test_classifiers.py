@@ -1,12 +1,20 @@
-"""Language identification and toxicity, by their accuracy on texts that they have not seen."""
+"""Language identification and toxicity, by held-out accuracy and against plain arithmetic."""
 
+import math
 import random
+import re
+import tracemalloc
+from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tallydesk.llm import language, toxicity
+from tallydesk.llm.ngrams import count_in_slices
 from tests.llm.support import ODD_DOCUMENTS, bag, prose, table
 
 # Made-up languages that share most of their letters, and made-up insults.
@@ -108,3 +116,83 @@ def test_without_both_labels_every_text_gets_the_prior(spark, labels, score):
     labelled = toxicity.labelled_texts(docs, table(spark, "labels", labels))
     fitted = toxicity.fit_toxicity_model(labelled)
     assert fitted.score(pa.array(["", "One", None])) == pytest.approx([score] * 3)
+
+
+def plain_folding(text: str, is_kept) -> str:
+    return re.sub(" +", " ", f" {''.join(c.lower()[0] if is_kept(c) else ' ' for c in text)} ")
+
+
+def plain_buckets(folded: str, sizes, bits: int) -> Counter:
+    """How many n-grams of a folded text fall into each bucket."""
+    buckets = Counter()
+    for gram in (folded[n : n + size] for size in sizes for n in range(len(folded) - size + 1)):
+        value = 1
+        for character in gram:
+            value = (value ^ ord(character)) * 0x9E3779B1 % 2**32
+        buckets[value >> 32 - bits] += 1
+    return buckets
+
+
+def test_logits_are_the_mean_subword_embedding_times_the_output_weights(model):
+    texts, options = ["Abc déf, hüü! ghi 42 abc", "k", "cab cab égé"], model.settings
+    for text, logits in zip(texts, model.evidence(pa.array(texts))[0]):
+        words = (plain_folding(word, str.isalpha) for word in re.findall(r"[^\W\d]+", text))
+        own = (plain_buckets(word, options.subword_sizes, options.hash_bits) for word in words)
+        vectors = [model.embeddings[:, bucket] for bucket in sum(own, Counter()).elements()]
+        assert logits == pytest.approx(sum(vectors) / len(vectors) @ model.output, abs=1e-4)
+
+
+def test_a_tie_goes_to_the_first_language_and_is_rejected(model):
+    undecided = replace(model, output=np.zeros_like(model.output))
+    (found,) = undecided.predict(pa.array(["abc"])).to_pylist()
+    assert found == {"lang": "aa", "score": pytest.approx(1 / 3), "rejected": True}
+
+
+def test_log_count_ratios_and_scores_equal_plain_arithmetic(spark):
+    rng, options = random.Random(3), toxicity.ToxicitySettings()
+    rows = [(f"{prose(rng, 9)}, {INSULTS[n % 2] * y}", y) for n, y in enumerate([1, 0, 0] * 30)]
+
+    def damped(text):
+        folded = plain_folding(text, str.isalnum)
+        counts = plain_buckets(folded, options.ngram_sizes, options.hash_bits).items()
+        scale = 1_000 / (len(folded) + 500)
+        return Counter({b: round(256 * math.log(1 + n * scale)) / 256 for b, n in counts})
+
+    clean, toxic = (sum((damped(t) for t, y in rows if y == label), Counter()) for label in (0, 1))
+    expected = {}
+    for bucket, both in (clean + toxic).items():
+        sides = (clean[bucket], 60), (toxic[bucket], 30)
+        if 2 * sum(n * math.log(n / size / (both / 90)) for n, size in sides if n) > 10.83:
+            expected[bucket] = math.log((3 * toxic[bucket] + 1) / (1.5 * clean[bucket] + 1))
+    labelled = spark.createDataFrame(rows, "text string, toxic int")
+    buckets, ratios, _ = toxicity._log_count_ratios(labelled, 60, 30, options)
+    assert len(expected) > 30 and dict(zip(buckets.tolist(), ratios)) == pytest.approx(expected)
+
+    fitted, texts = toxicity.fit_toxicity_model(labelled), ["You ZORBLAT!", "abc def", ""]
+    weights = list(zip(fitted.buckets.tolist(), fitted.weights))
+    logits = [fitted.bias + sum(w * damped(text)[b] for b, w in weights) for text in texts]
+    assert fitted.score(pa.array(texts)) == pytest.approx([1 / (1 + math.exp(-x)) for x in logits])
+
+
+@settings(deadline=None, database=None)
+@given(st.text("ab É岚.\n", max_size=30), st.integers(1, 9))
+def test_counting_in_slices_misses_no_ngram_across_a_cut(text, step):
+    folded = plain_folding(text, str.isalnum)
+    counts, length = count_in_slices(pa.array([text]), str.isalnum, (2, 5), 8, step)
+    assert +Counter(dict(enumerate(counts))) == plain_buckets(folded, (2, 5), 8)
+    assert length == len(folded)
+
+
+def test_a_text_of_twenty_megabytes_is_scored_whole_in_little_memory():
+    rng, buckets = np.random.default_rng(0), np.arange(0, 2**21, 50)
+    weights = rng.normal(0, 0.1, len(buckets))
+    fitted = toxicity.ToxicityModel(toxicity.ToxicitySettings(), buckets, weights, 0.0)
+    part = prose(random.Random(4), 80_000, "abcdé")
+    assert fitted.score(pa.array([part])) == fitted.score(pa.array([part, "beside another"]))[0]
+    long = pa.array([part * 35])
+    tracemalloc.start()
+    try:
+        assert fitted.score(long) == pytest.approx(fitted.score(pa.array([part])), abs=0.01)
+        assert long.nbytes > 20e6 and tracemalloc.get_traced_memory()[1] < 100e6
+    finally:
+        tracemalloc.stop()
