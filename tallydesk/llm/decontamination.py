@@ -2,16 +2,18 @@
 
 Every window of words is fingerprinted by its k-gram with the least hash. Equal windows choose the
 same k-gram, so joining the fingerprints of both sides misses no shared window. A fingerprint takes
-the few words around it along, and each hit is extended over them word by word. That makes the
-result exact without shuffling a single document.
+the few words around it along, and each hit is extended over them to the windows that hold
+its k-gram. That makes the result exact without shuffling a single document.
+
+No document ever meets the items one by one, however many share a phrase with it. The windows that
+the same items have form a class, and item ids are looked up once per distinct set of classes.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydesk.llm.batches import broadcast, chunked_udf, struct_of
@@ -24,10 +26,11 @@ from tallydesk.sources.scratch import materialize
 WINDOW_WORDS = 10
 
 _WORDS = word_rule((byte for byte in range(128) if not chr(byte).isalnum()), lower_case=True)
-# The k-gram starts at word ``position`` of its text, and at word ``lead`` of ``context``.
-_MARK = "struct<window: long, hash: long, position: long, lead: long, context: binary>"
+# The ``context`` is the windows that chose the k-gram, from word ``first`` of their text on.
+_MARK = "struct<window: long, hash: long, first: long, context: binary>"
 _WINNOWED = f"struct<n_words: long, marks: array<{_MARK}>>"
 _FILTER_BITS_PER_MARK = 2**12
+_FINGERPRINT, _WINDOW = ["window", "hash"], ["window", "hash", "phrase"]
 
 
 def find_contamination(
@@ -41,13 +44,25 @@ def find_contamination(
     ``spans`` (those words as ranges ``start`` up to ``stop``, from 0) and the sorted ``item_ids``.
 
     A null or empty text has no words and matches nothing. Repeated documents each get their own
-    row, and a repeated item id is listed once. An item without an id hits but is not listed.
+    row, and a repeated item id is listed once. An item without an id hits but is not listed. Other
+    columns are not read, so none can clash, and no rows give no rows. A task needs about thirteen
+    times its longest text in memory.
     """
-    winnowed, hits = _winnow_and_join(docs, benchmark, window)
-    per_document = hits.groupBy("key").agg(
-        F.collect_set(F.struct("start", "stop")).alias("ranges"),
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+    winnowed, theirs, ours = _winnow_and_join(docs, benchmark, window)
+    listed = F.sort_array(F.collect_set("item_id")).alias("item_ids")
+    named = F.unhex(F.sha2(F.to_json("item_ids"), 256))
+    classes = materialize(theirs.groupBy(*_WINDOW).agg(listed).withColumn("class", named))
+    hits = ours.join(classes.drop("item_ids"), _WINDOW).groupBy("key")
+    per_document = materialize(
+        hits.agg(
+            F.collect_set(F.expr("struct(start, start + window AS stop)")).alias("ranges"),
+            F.sort_array(F.collect_set("class")).alias("classes"),
+        )
     )
+    sets = per_document.select("classes").distinct().withColumn("class", F.explode("classes"))
+    members = classes.dropDuplicates(["class"]).selectExpr("class", "explode(item_ids) AS item_id")
+    items = materialize(sets.join(members, "class").groupBy("classes").agg(listed))
+    per_document = per_document.join(items, "classes", "left")
     covered = F.flatten(F.transform("ranges", lambda hit: F.sequence(hit.start, hit.stop - 1)))
     spans = F.expr(
         """
@@ -72,15 +87,17 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, in which :func:`find_contamination` finds nothing."""
-    _, hits = _winnow_and_join(docs, benchmark, window)
+    _, theirs, ours = _winnow_and_join(docs, benchmark, window)
+    hits = ours.join(theirs.select(*_WINDOW).distinct(), _WINDOW)
     contaminated = materialize(hits.select("key").distinct())
     return keyed(docs).join(contaminated, "key", "left_anti").select("row.*")
 
 
 def _winnow_and_join(
     docs: DataFrame, benchmark: DataFrame, window: int
-) -> tuple[DataFrame, DataFrame]:
-    """Each document's ``key`` and ``n_words``, and each hit's ``key``, range and ``item_id``."""
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each document's ``key`` and ``n_words``, all windows of the items, and those windows of the
+    documents whose fingerprint an item has too."""
     if window < 1:
         raise ValueError("A window needs at least one word.")
 
@@ -97,33 +114,19 @@ def _winnow_and_join(
 
     found = chunked_udf(winnow_documents, _WINNOWED)("text").alias("found")
     winnowed = materialize(docs.select(document_key(), found).select("key", "found.*"))
-    context = F.struct("lead", F.split(F.col("context").cast("string"), " ").alias("words"))
     marks = winnowed.select("key", F.inline("marks"))
-    pairs = marks.select("key", "window", "hash", "position", context.alias("ours")).join(
-        items.select("item_id", "window", "hash", context.alias("theirs")).distinct(),
-        ["window", "hash"],
-    )
-    hits = pairs.select(
-        "key",
-        "item_id",
-        "window",
-        (F.col("position") - _agreement(range(-1, -window, -1))).alias("start"),
-        (F.col("position") + _agreement(range(window))).alias("stop"),
-    )
-    return winnowed.drop("marks"), hits.where("stop - start >= window")
+    hits = marks.join(items.select(*_FINGERPRINT).distinct(), _FINGERPRINT)
+    return winnowed.drop("marks"), _extended(items, "item_id"), _extended(hits, "key")
 
 
-def _agreement(steps: range) -> Column:
-    """For how many of the ``steps`` away from the k-gram's start both contexts keep agreeing."""
-
-    def differ_at(so_far: Column, place: int) -> Column:
-        ours, theirs = (
-            F.get(f"{side}.words", F.col(f"{side}.lead").cast("int") + steps[place])
-            for side in ("ours", "theirs")
-        )
-        return so_far.when(F.coalesce(ours != theirs, F.lit(True)), place)
-
-    return reduce(differ_at, range(len(steps)), F.when(F.lit(False), 0)).otherwise(len(steps))
+def _extended(marks: DataFrame, owner: str) -> DataFrame:
+    """Each window that chose one of the ``marks``, with its ``start`` and its ``phrase``."""
+    return (
+        marks.withColumn("words", F.split(F.col("context").cast("string"), " "))
+        .withColumn("shift", F.expr("explode(sequence(0, size(words) - INT(window)))"))
+        .withColumn("phrase", F.expr("array_join(slice(words, shift + 1, INT(window)), ' ')"))
+        .selectExpr(owner, *_WINDOW, "first + shift AS start")
+    )
 
 
 def _winnow(texts: pa.Array, windows: Sequence[int], wanted: Bitmap | None = None) -> pa.Array:
@@ -134,23 +137,21 @@ def _winnow(texts: pa.Array, windows: Sequence[int], wanted: Bitmap | None = Non
     owners, marks = [], []
     for window in windows:
         gram = window // 2 + 1
-        hashes = words.gram_hashes(gram)
-        chosen = sliding_argmin(hashes, window - gram + 1)[words.window_starts(window)]
-        chosen, hashes = chosen[run_offsets(chosen)[:-1]], hashes.view(np.int64)
+        hashes, starts = words.gram_hashes(gram), words.window_starts(window)
+        chosen = sliding_argmin(hashes, window - gram + 1)[starts]
+        runs = run_offsets(chosen)
+        hashes = hashes[chosen[runs[:-1]]].view(np.int64)
         if wanted is None:
-            chosen = chosen[own_windows[words.text_of(chosen)] == window]
+            kept = np.flatnonzero(own_windows[words.text_of(starts[runs[:-1]])] == window)
         else:
-            chosen = chosen[wanted.may_hold(hashes[chosen])]
-        owner = words.text_of(chosen)
-        first = np.maximum(chosen + gram - window, words.offsets[owner])
-        stop = np.minimum(chosen + window, words.offsets[owner + 1])
-        owners.append(owner)
+            kept = np.flatnonzero(wanted.may_hold(hashes))
+        first, stop = starts[runs[kept]], starts[runs[kept + 1] - 1] + window
+        owners.append(words.text_of(first))
         marks.append(
             struct_of(
-                window=np.full(len(chosen), window),
-                hash=hashes[chosen],
-                position=chosen - words.offsets[owner],
-                lead=chosen - first,
+                window=np.full(len(kept), window),
+                hash=hashes[kept],
+                first=first - words.offsets[owners[-1]],
                 context=pa.array(words.phrases(first, stop), pa.binary()),
             )
         )
