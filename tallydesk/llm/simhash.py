@@ -2,11 +2,11 @@
 
 Equal fingerprints are merged first, so a group of copies of any size is one point. Each distinct
 fingerprint goes to a few shards, chosen so that two fingerprints within the radius always share
-one (Manku, Jain and Das Sarma, 2007). A shard becomes one BK-tree, or several if it is large, and
-the trees are sent to the fingerprints that probe them.
+one (Manku, Jain and Das Sarma, 2007). A crowded shard is split in the same way on the bits that
+vary in it, until all are small. Shards become BK-trees, which are sent to the fingerprints that
+probe them.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from itertools import combinations, repeat
@@ -20,10 +20,11 @@ from xxhash import xxh64_intdigest
 from tallydesk.llm import bk_tree
 from tallydesk.llm.batches import chunked_udf, chunks, key_runs
 from tallydesk.llm.documents import document_key, keyed
-from tallydesk.llm.ragged import Ragged, ranges, run_offsets
+from tallydesk.llm.ragged import Ragged, offsets_of, ranges, run_offsets
 from tallydesk.llm.words import WHITE_SPACE, Words, word_rule
 from tallydesk.operators.components import component_leaders
 from tallydesk.operators.kernels import component_roots
+from tallydesk.operators.rows import stack
 from tallydesk.sources.scratch import materialize
 
 HASH_SEED = 42
@@ -38,9 +39,9 @@ _MAX_MATCHING_BLOCKS = 4
 class SimHashSettings:
     """Fingerprints of ``shingle_words``-word shingles link at up to ``radius`` differing bits.
 
-    The rest shapes the plan and never the result. Shards hold about ``shard_size`` fingerprints
-    and trees at most ``max_tree_size``. The trees are broadcast if they take no more than
-    ``max_broadcast_bytes`` in all, and shuffled to their probes otherwise.
+    The rest shapes the plan and never the result. Trees hold about ``shard_size`` fingerprints,
+    and a shard of more than ``max_tree_size`` is split. The trees are broadcast if they take no
+    more than ``max_broadcast_bytes`` in all, and searched where they are stored otherwise.
     """
 
     shingle_words: int = 3
@@ -83,6 +84,8 @@ def near_duplicate_groups(
     ``component_id`` is the smallest id that a chain of links reaches, the row's own included.
     Texts without words have the fingerprint zero and link like any other. Repeated rows each get
     a row. A row without an id links too, and a group of only such rows has a null component.
+    Other columns are not read, and no rows give no rows. A task needs about thirty times its
+    longest text in memory.
     """
     members = _members(docs, settings)
     smallest = members.groupBy("leader").agg(F.min("key.doc_id").alias("component_id"))
@@ -97,14 +100,25 @@ def drop_near_duplicates(
     """Exactly one row, unchanged, of each of the :func:`near_duplicate_groups`.
 
     It is the one with the smallest id. Rows without an id come last, and a hash of their content
-    decides between rows with the same id.
+    decides between rows with the same id. All columns pass through, whatever their names.
+
+    The verdicts are reached on keys alone. Texts are shuffled only if the keys that go are too many
+    to broadcast, or else only those of a row that stays and is given more than once.
     """
-    first = F.min(F.struct(F.col("key.doc_id").isNull(), "key"))["key"].alias("key")
-    keepers = materialize(_members(docs, settings).groupBy("leader").agg(first).select("key"))
-    other_columns = F.xxhash64(F.col("row").dropFields("text").cast("string"))
-    copy = F.row_number().over(Window.partitionBy("key").orderBy(other_columns))
-    distinct = keyed(docs).withColumn("copy", copy).where("copy = 1")
-    return distinct.join(keepers, "key").select("row.*")
+    members = _members(docs, settings)
+    first = F.min(F.struct(F.col("key.doc_id").isNull(), "key"))["key"].alias("keeper")
+    groups = members.groupBy("leader").agg(first, F.count("*").alias("size"))
+    contested = members.join(materialize(groups.where("size > 1")), "leader")
+    counted = contested.groupBy("key", F.expr("key = keeper AS stays")).count()
+    doubtful = materialize(counted.where("NOT stays OR count > 1").select("key.*", "stays"))
+    rows, same_key = keyed(docs), F.expr("key.doc_id <=> doc_id AND key.text_hash = text_hash")
+    kept, repeated = rows.join(doubtful, same_key, "left_anti"), doubtful.where("stays")
+    if not repeated.isEmpty():
+        other_columns = F.xxhash64(F.col("row").dropFields("text").cast("string"))
+        copy = F.row_number().over(Window.partitionBy("key").orderBy(other_columns))
+        copies = rows.join(materialize(repeated), same_key, "left_semi").withColumn("copy", copy)
+        kept = stack(kept, copies.where("copy = 1"))
+    return kept.select("row.*")
 
 
 def fingerprint_links(
@@ -118,20 +132,55 @@ def fingerprint_links(
     if not 0 <= settings.radius < 32:
         raise ValueError("The radius has to be at least 0 and less than half of the 64 bits.")
     distinct = materialize(fingerprints.select("fingerprint").distinct())
-    count = distinct.count()
-    masks = _shard_masks(count, settings)
-    trees = materialize(_shard_trees(distinct, masks, count, settings))
-    nodes = trees.select("tree", "nodes", "parents")
-    if count * len(masks) * _NODE_BYTES <= settings.max_broadcast_bytes:
-        nodes = F.broadcast(nodes)
-    probes = trees.selectExpr("tree AS prober", "nodes AS probes")
-    visits = _visits(trees, settings.radius).join(probes, "prober").join(nodes, "tree")
+    placed, cliques = place_in_shards(distinct, settings)
+    trees = materialize(_shard_trees(placed, settings))
+    (size,) = trees.agg(F.sum("size")).first()
+    visits = trees.withColumn("probes", F.col("nodes"))
+    if (size or 0) * _NODE_BYTES <= settings.max_broadcast_bytes:
+        visits = visits.select("tree", "probes").join(F.broadcast(trees), "tree")
 
     def search_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "probes", 8 * settings.max_tree_size):
             yield _spanning_links(chunk, settings.radius)
 
-    return visits.mapInArrow(search_trees, "one long, other long")
+    return stack(visits.mapInArrow(search_trees, "one long, other long"), *cliques)
+
+
+def place_in_shards(
+    distinct: DataFrame, settings: SimHashSettings
+) -> tuple[DataFrame, list[DataFrame]]:
+    """Each stored ``fingerprint`` with each ``shard`` that it goes to, and some ready links.
+
+    Those are of crowded shards with so few varying bits that all their fingerprints link.
+    """
+    masks = F.lit(_shard_masks(distinct.count(), settings)).cast("array<long>")
+    pending = distinct.withColumns({"shard": F.lit(0), "masks": masks})
+    parts, placed, cliques = settings.radius + 1, [], []
+    while True:
+        homes = pending.select("shard", "fingerprint", F.explode("masks").alias("mask"))
+        homes = homes.selectExpr("xxhash64(shard, mask, fingerprint & mask) shard", "fingerprint")
+        shards = homes.groupBy("shard").agg(
+            F.count("*").alias("size"),
+            F.min("fingerprint").alias("other"),
+            F.expr("bit_or(fingerprint) ^ bit_and(fingerprint) AS varying"),
+        )
+        crowded = materialize(shards.where(F.col("size") > settings.max_tree_size))
+        if crowded.isEmpty():
+            return stack(*placed, homes), cliques
+        placed.append(homes.join(crowded, "shard", "left_anti"))
+        members = materialize(homes.join(crowded, "shard", "left_semi"))
+        linked = members.join(crowded.where(F.bit_count("varying") < parts), "shard")
+        cliques.append(linked.selectExpr("fingerprint AS one", "other").where("one != other"))
+        split = crowded.where(F.bit_count("varying") >= parts).select("shard", _blocks(parts))
+        pending = members.join(split, "shard")
+
+
+def _blocks(parts: int) -> Column:
+    """The ``masks`` to which the ``varying`` bits are dealt in turn."""
+    bits = "filter(sequence(0, 63), bit -> getbit(varying, bit) = 1)"
+    own = f"filter({bits}, (bit, turn) -> turn % {parts} = part)"
+    mask = f"aggregate({own}, 0L, (mask, bit) -> mask | shiftleft(1L, bit))"
+    return F.expr(f"transform(sequence(0, {parts - 1}), part -> {mask}) AS masks")
 
 
 def _members(docs: DataFrame, settings: SimHashSettings) -> DataFrame:
@@ -158,59 +207,27 @@ def _shard_masks(count: int, settings: SimHashSettings) -> list[int]:
     return np.array(masks, dtype=np.uint64).view(np.int64).tolist()
 
 
-def _shard_trees(
-    distinct: DataFrame, masks: list[int], count: int, settings: SimHashSettings
-) -> DataFrame:
-    """One row per tree, with the bits that are ``ones`` and ``zeros`` in all of its nodes.
-
-    Shards are dealt out by range, so a crowded one spreads over as many tasks as it needs, and
-    each of its trees holds fingerprints that begin alike.
-    """
-    shards = max(math.ceil(count / settings.shard_size), 1)
-    homes = [
-        number * shards + F.pmod(F.xxhash64(F.col("fingerprint").bitwiseAND(mask)), shards)
-        for number, mask in enumerate(masks)
-    ]
+def _shard_trees(placed: DataFrame, settings: SimHashSettings) -> DataFrame:
+    """One row per tree. Small shards share a tree, and a shard of one fingerprint needs none."""
 
     def build_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, _ in key_runs(batches, "shard", 64 * settings.max_tree_size):
-            shard, values = rows["shard"].to_numpy(), rows["fingerprint"].to_numpy()
-            place = ranges(0, np.diff(run_offsets(shard)))
-            roots = np.flatnonzero(place % settings.max_tree_size == 0)
-            trees = Ragged(values.view("<u8"), np.append(roots, len(values)))
+            sizes = np.diff(run_offsets(rows["shard"].to_numpy()))
+            rows, edges = rows.filter(np.repeat(sizes > 1, sizes)), offsets_of(sizes[sizes > 1])
+            edges = edges[run_offsets(edges[:-1] // settings.shard_size)]
+            trees = Ragged(rows["fingerprint"].to_numpy().view("<u8"), edges)
             parents = replace(trees, values=bk_tree.build(trees).astype("<i4"))
             yield pa.record_batch(
                 {
-                    "shard": shard[roots],
-                    "root": values[roots],
-                    "ones": np.bitwise_and.reduceat(values, roots),
-                    "zeros": np.bitwise_and.reduceat(~values, roots),
+                    "tree": rows["shard"].to_numpy()[edges[:-1]],
+                    "size": trees.lengths,
                     "nodes": trees.to_binary().cast(pa.binary()),
                     "parents": parents.to_binary().cast(pa.binary()),
                 }
             )
 
-    return (
-        distinct.select(F.explode(F.array(*homes)).alias("shard"), "fingerprint")
-        .repartitionByRange("shard", "fingerprint")
-        .sortWithinPartitions("shard", "fingerprint")
-        .mapInArrow(
-            build_trees,
-            "shard long, root long, ones long, zeros long, nodes binary, parents binary",
-        )
-        .withColumn("tree", F.struct("shard", "root"))
-    )
-
-
-def _visits(trees: DataFrame, radius: int) -> DataFrame:
-    """Which ``tree`` the nodes of each ``prober`` have to search.
-
-    That is their own, and any later tree of a crowded shard that the fixed bits do not rule out.
-    """
-    a, b = (trees.drop("nodes", "parents").alias(side) for side in "ab")
-    in_reach = F.expr("bit_count((a.ones & b.zeros) | (a.zeros & b.ones))") <= radius
-    pairs = a.join(b, F.expr("a.shard = b.shard AND a.root <= b.root") & in_reach)
-    return pairs.selectExpr("a.tree AS prober", "b.tree")
+    in_order = placed.repartition("shard").sortWithinPartitions("shard", "fingerprint")
+    return in_order.mapInArrow(build_trees, "tree long, size long, nodes binary, parents binary")
 
 
 def _spanning_links(visits: pa.RecordBatch, radius: int) -> pa.RecordBatch:

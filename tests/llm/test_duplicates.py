@@ -7,13 +7,14 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tallydesk.llm import bk_tree, simhash
+from tallydesk.llm import bk_tree, decontamination, simhash
 from tallydesk.llm.decontamination import drop_contaminated, find_contamination
 from tallydesk.llm.ragged import Ragged
 from tallydesk.llm.simhash import SimHashSettings
 from tallydesk.llm.substrings import SubstringSettings, cut_repeated_passages
 from tallydesk.operators.kernels import component_roots
 from tallydesk.schemas import LONG, record
+from tallydesk.sources.scratch import materialize
 from tests.llm.support import (
     ODD_DOCUMENTS,
     ascii_lower,
@@ -69,6 +70,24 @@ def test_links_connect_what_all_pairs_connect_when_shards_are_split(spark, limit
     assert dict(zip(points.tolist(), roots.tolist())) == plain_groups(points.tolist())
 
 
+def test_a_crowded_shard_whose_fingerprints_all_link_needs_no_tree(spark):
+    options = SimHashSettings(shard_size=2, max_tree_size=2)
+    links = simhash.fingerprint_links(spark.range(8).toDF("fingerprint"), options).collect()
+    assert not component_roots(*np.array(links).T, 8).any()
+
+
+def test_twice_as_many_alike_fingerprints_take_twice_as_many_places_in_small_shards(spark):
+    # Only 24 bits vary, and none of them under the first mask, so one shard starts with them all.
+    varying, places = 0x0000_0000_EEEE_EEEE, []
+    for count in (10_000, 20_000):
+        alike = spark.range(count).selectExpr(f"xxhash64(id) & {varying} AS fingerprint")
+        placed, _ = simhash.place_in_shards(alike, SimHashSettings())
+        sizes = placed.groupBy("shard").count().selectExpr("sum(count)", "max(count)").first()
+        assert sizes[1] <= SimHashSettings().max_tree_size
+        places.append(sizes[0])
+    assert places == [70_000, 140_000]
+
+
 @pytest.fixture(scope="module")
 def near_copies():
     rng = random.Random(2)
@@ -101,6 +120,18 @@ def test_exactly_one_row_of_each_group_stays(spark, near_copies):
     assert Counter(found) == Counter(first.items()) and kept.columns == docs.columns
 
 
+@pytest.mark.parametrize(("threshold", "shuffles"), [("10MB", 0), ("-1", 1)])
+def test_dropping_copies_shuffles_the_text_at_most_once(spark, capsys, threshold, shuffles):
+    docs = materialize(table(spark, "documents", [(1, "a b c"), (2, "a b c"), (3, "d e f")]))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    try:
+        simhash.drop_near_duplicates(docs).explain("formatted")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert sum(bool(re.search(r"\b(row|text)#", columns)) for columns in shuffled) == shuffles
+
+
 @pytest.mark.parametrize(
     "options",
     [SubstringSettings(), SubstringSettings(window=12, minimiser=2, max_parcels=16)],
@@ -172,3 +203,24 @@ def test_winnowing_finds_every_occurrence_of_every_window(spark):
     kept = drop_contaminated(docs, benchmark)
     assert bag(kept, "doc_id", "text") == clean and kept.columns == docs.columns
     assert 30 < clean.total() < len(rows) - 30
+
+
+def test_an_instruction_that_all_items_and_documents_share_pairs_none_of_them(spark, monkeypatch):
+    rng, stored = random.Random(5), []
+    instruction = prose(rng, 14)
+
+    def counted(rows):
+        stored[-1] += (saved := materialize(rows)).count()
+        return saved
+
+    monkeypatch.setattr(decontamination, "materialize", counted)
+    for count in (300, 600):
+        stored.append(0)
+        docs, benchmark = (
+            table(spark, name, [(n, f"{instruction} {prose(rng, 12, own)}") for n in range(count)])
+            for name, own in {"documents": "abcde", "benchmark": "vwxyz"}.items()
+        )
+        found = find_contamination(docs, benchmark).selectExpr("n_hit", "size(item_ids) AS items")
+        assert bag(found) == {(14, count): count}
+        stored[-1] += decontamination._winnow_and_join(docs, benchmark, 10)[2].count()
+    assert stored[1] < 2.1 * stored[0] < 40_000
