@@ -167,7 +167,7 @@ def test_a_late_trade_leaves_other_buckets_and_earlier_months_alone(spark, tmp_p
     rewritten = partitions_rewritten(job, tmp_path, [broker_trade("late buy", "BUY", 1, 5, 35)])
     assert values(job.table()) == [
         ("CL-1", "AAA", 5, 2, 26, 1, 20),
-        ("CL-2", "AAA", 1, 0, 0, 1, 10),
+        ("CL-3", "AAA", 1, 0, 0, 1, 10),
     ]
     folders, buckets = zip(*(name.rsplit("/", 1) for name in sorted(rewritten)))
     lots = (f"client_lots/sale_month={month}" for month in ("2025-02", "open"))
