@@ -20,8 +20,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydesk.llm.batches import (
@@ -34,6 +33,7 @@ from tallydesk.llm.batches import (
 )
 from tallydesk.llm.documents import bounded_sample, document_key, keyed
 from tallydesk.llm.induced_sorting import permuted_common_prefixes, suffix_array
+from tallydesk.llm.packed_texts import pack_texts, unpack
 from tallydesk.llm.ragged import Ragged, offsets_of, ranges, run_offsets
 from tallydesk.llm.words import sliding_argmin
 from tallydesk.operators.rows import stack, with_costly_column
@@ -81,12 +81,12 @@ def cut_repeated_bytes(docs: DataFrame, settings: SuffixSettings = SuffixSetting
     """
 
     def cut_spans(packed: pa.Array, spans: pa.Array) -> pa.Array:
-        return _cut(Ragged.from_binary(_unpack(packed)), spans)
+        return _cut(Ragged.from_binary(unpack(packed)), spans)
 
     found = repeated_spans(docs, settings).groupBy("key")
     spans = found.agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
     row = F.col("row")
-    packed = keyed(docs).withColumn("row", row.withField("text", _packed(row["text"])))
+    packed = keyed(docs).withColumn("row", row.withField("text", pack_texts(row["text"])))
     met = packed.join(spans.hint("merge"), "key", "left").select("row", "spans")
     cut = with_costly_column(met, "cut", chunked_udf(cut_spans, _CUT)("row.text", "spans"))
     text = F.when(F.isnotnull("row.text"), F.make_valid_utf8(F.col("cut.kept").cast("string")))
@@ -193,13 +193,13 @@ def _contested_segments(pieces: DataFrame, anchors: _Anchors) -> DataFrame:
         .groupBy("home")
         .agg(F.collect_list("anchor").alias("lone"))
     )
-    packed = pieces.withColumn("data", _packed(F.col("data")))
+    packed = pieces.withColumn("data", pack_texts(F.col("data")))
     return packed.join(lone.hint("merge"), "home", "left").mapInArrow(cut_segments, _SEGMENTS)
 
 
 def _segments(pieces: pa.RecordBatch, anchors: _Anchors) -> Iterator[pa.RecordBatch]:
     """The distinct segments without a ``lone`` anchor, and the spans of those that have copies."""
-    texts = Ragged.from_binary(_unpack(pieces["data"]))
+    texts = Ragged.from_binary(unpack(pieces["data"]))
     runs, data = np.stack(anchors.runs(texts)[:3]), texts.values.tobytes()
     runs = runs[:, ~np.isin(runs[0], pc.list_flatten(pieces["lone"]).to_numpy())]
     for part in bounded_slices(runs[2] + anchors.window, 4 * _PORTION_BYTES):
@@ -288,21 +288,6 @@ def _with_data(spans: pa.RecordBatch, anchor: np.ndarray, data: pa.Array) -> pa.
     return pa.record_batch([anchor, *spans.columns[1:-1], data], names=spans.column_names)
 
 
-def _packed(texts: Column) -> Column:
-    """Texts go into a join packed, at little over half the size that the shuffle's codec gives."""
-
-    def pack_texts(cells: pa.Array) -> pa.Array:
-        pack = zstandard.ZstdCompressor().compress
-        return pa.array([cell and pack(cell) for cell in cells.to_numpy(False)], pa.binary())
-
-    return chunked_udf(pack_texts, "binary")(texts.cast("binary"))
-
-
-def _unpack(packed: pa.Array) -> pa.Array:
-    unpack = zstandard.ZstdDecompressor().decompress
-    return pa.array([cell and unpack(cell) for cell in packed.to_numpy(False)], pa.large_binary())
-
-
 def _cut(texts: Ragged, spans: pa.ListArray) -> pa.StructArray:
     """What is left of each text without its ``spans``, and these as maximal runs."""
     listed = (field.to_numpy() for field in pc.list_flatten(spans).flatten())

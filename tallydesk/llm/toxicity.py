@@ -21,6 +21,7 @@ from tallydesk.llm.batches import broadcast, byte_slices, chunked_udf
 from tallydesk.llm.bitmap import Bitmap
 from tallydesk.llm.documents import bounded_sample, valid_text
 from tallydesk.llm.ngrams import count_in_slices, folded_characters, ngram_buckets
+from tallydesk.llm.packed_texts import pack_texts, unpack_texts
 from tallydesk.llm.ragged import Ragged, run_offsets
 from tallydesk.sources.scratch import materialize
 
@@ -103,7 +104,9 @@ def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     # Most documents have no label. A bitmap of the labelled ids keeps them out of the shuffle.
     id_hash = F.xxhash64(F.col("doc_id").cast("long"))
     likely = Bitmap.of(verdicts, id_hash, _BITS_PER_LABEL).test(docs.sparkSession, id_hash)
-    return docs.where(likely).select("doc_id", "text").join(verdicts, "doc_id").drop("doc_id")
+    packed = docs.where(likely).select("doc_id", pack_texts(F.col("text")).alias("text"))
+    labelled = packed.join(verdicts.hint("merge"), "doc_id")
+    return labelled.select(unpack_texts(F.col("text")).alias("text"), "toxic")
 
 
 def fit_toxicity_model(
