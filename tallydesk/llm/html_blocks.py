@@ -1,10 +1,10 @@
 """Reading one web page into its blocks of text and the elements that group them."""
 
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from html.parser import HTMLParser
+from html import unescape
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -43,6 +43,19 @@ _LAYOUT_NAMES = set(
     "left links list main page post posts primary reader right secondary section site slot stories "
     "text thread top unit user widget wrap wrapper".split()
 )
+# A tag, with its slash, name and attributes; a comment; or a declaration. Each may be cut off.
+_MARKUP = re.compile(
+    r"""<(?:
+        (/?) ([A-Za-z][^\s/>]*+) ((?: [^>=]++ | =\s*+ (?: "[^"]*+" | '[^']*+' )?+ )*+) >?
+        | !-- (?: -?> | .*? (?: --!?> | \Z ) )
+        | [!?/] [^>]*+ >? )""",
+    re.VERBOSE | re.DOTALL | re.ASCII,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+_TELLING_ATTRIBUTE = re.compile("class|hidden|id|role|style", re.IGNORECASE)
+_SELF_CLOSING = re.compile(r"""(?<![^\s"'])/\Z""")
+# The elements whose content is no markup, and what ends each.
+_RAW_TEXT_END = {tag: re.compile(rf"(?i)</{tag}[\s/>]") for tag in ("script", "style", "textarea")}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
@@ -81,10 +94,7 @@ class _Element(NamedTuple):
 def read_blocks(html: str) -> tuple[list[Block], list[Box]]:
     """The blocks of a page in order, and its boxes. Broken markup is read as far as it goes."""
     reader = _Reader()
-    # The standard parser gives up on an unknown marked section, which browsers read as a comment,
-    # and on a character number of thousands of digits.
-    reader.feed(_LONG_NUMBER.sub(r"&#\1", html.replace("<![", "<! [")))
-    reader.close()
+    reader.read(html)
     reader.close_through("")
     return reader.marked_blocks(), [*reader.boxes, Box(0, len(reader.blocks), PLAIN)]
 
@@ -106,12 +116,11 @@ def _mark_by_name(names: str, telling: frozenset[str]) -> int:
     return mark
 
 
-class _Reader(HTMLParser):
+class _Reader:
     def __init__(self) -> None:
-        super().__init__()
         self.blocks: list[Block] = []
         self.boxes: list[Box] = []
-        self._stack, self._open = [_Element("", 0)], Counter([""])
+        self._stack, self._open = [_Element("", 0)], defaultdict(int, {"": 1})
         self._tags: list[str] = []
         self._text: list[str] = []
         self._marked: dict[int, list[tuple[int, int]]] = defaultdict(list)
@@ -140,26 +149,45 @@ class _Reader(HTMLParser):
             steps[first], steps[stop] = steps[first] + 1, steps[stop] - 1
         return accumulate(steps)
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def read(self, html: str) -> None:
+        """Go through a page's tags and the text between them."""
+        position = 0
+        while markup := _MARKUP.search(html, position):
+            if position < markup.start():
+                self._add_text(html[position : markup.start()])
+            position, (closes, tag, attributes) = markup.end(), markup.groups()
+            if not tag:
+                continue
+            tag = tag.lower()
+            if not closes:
+                self._start(tag, attributes)
+            if closes or attributes.endswith("/") and _SELF_CLOSING.search(attributes):
+                self.close_through(tag)
+                self._tags.append(f"</{tag}>")
+            elif tag in _RAW_TEXT_END:
+                end = _RAW_TEXT_END[tag].search(html, position)
+                position = end.start() if end else len(html)
+        self._add_text(html[position:])
+
+    def _start(self, tag: str, attributes: str) -> None:
         if tag in _BREAKS and not self._stack[-1].is_unseen:
             self._end_block()
-        if tag in _BREAKS and tag != "br":
+        if tag in _BREAKS and tag != "br" and self._open["p"]:
             self.close_through("p")
         if tag == self._stack[-1].tag and tag in ("li", "dd", "dt", "td", "th"):
             self.close_through(tag)
         self._tags.append(f"<{tag}>")
         if tag not in _VOID:
-            self._stack.append(self._element(tag, {name: value or "" for name, value in attrs}))
+            found = _ATTRIBUTE.findall(attributes) if _TELLING_ATTRIBUTE.search(attributes) else ()
+            self._stack.append(self._element(tag, {n.lower(): "".join(v) for n, *v in found}))
             self._open[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
-        self.close_through(tag)
-        self._tags.append(f"</{tag}>")
-
-    def handle_data(self, data: str) -> None:
+    def _add_text(self, text: str) -> None:
         if not self._stack[-1].is_unseen:
-            self._text.append(data)
-            self._linked += len(data.strip()) if self._open["a"] else 0
+            # Python refuses to read a character number of thousands of digits.
+            text = unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
+            self._text.append(text)
+            self._linked += len(text.strip()) if self._open["a"] else 0
 
     def close_through(self, tag: str) -> None:
         """Close the innermost open ``tag``, if there is one, and all that is open inside it."""

@@ -128,7 +128,9 @@ def _sharded(pages: DataFrame, settings: ExtractionSettings) -> tuple[DataFrame,
     own_shard = "xxhash64(host, pmod(xxhash64(content), nvl(shards, 1)))"
     in_shard = Window.partitionBy("shard").orderBy("content")
     sharded = (
-        rows.mapInArrow(_parse_pages, schema)
+        # In a fixed order, a task that is run again takes the same pages for copies.
+        rows.sortWithinPartitions("lot")
+        .mapInArrow(_parse_pages, schema)
         .join(hosts, "host", "left")
         .selectExpr(
             f"coalesce(lot, IF(host IS NULL, xxhash64(content), {own_shard})) AS shard",
@@ -182,7 +184,7 @@ def _parse_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     Only a page whose ``content`` the task has met before gets a ``lot``, named by its first page.
     """
-    packer, known, copies, lot = zstandard.ZstdCompressor(level=3), set(), 0, None
+    packer, known, copies, lot = zstandard.ZstdCompressor(level=1), set(), 0, None
     for chunk in chunks(batches, "html"):
         found = []
         for host, html, name in zip(*(chunk[n].to_pylist() for n in ("host", "html", "lot"))):

@@ -51,6 +51,8 @@ def test_support_counts_the_streams_that_share_a_substring(streams, length):
         ("<p><b>a<br><p>b</p>c<ul><li>d<li>e</ul>", list("abcde")),
         ('<p>a<span hidden>b</span><i class="ad">c</i><button>d</button>e</p>', ["ae"]),
         ("a<div hidden>b</div>c</div></body>d<![odd]>e", ["a", "cde"]),
+        ("<P title='a>b' x=\"<p>\">1 < 2<svg/> <3<I HIDDEN>x</I><!-->!<!-- open", ["1 < 2 <3!"]),
+        ("<a href=/x/ hidden>a</a>b<textarea><p>c</textarea><br/>d<img src='cut off", ["b", "d"]),
     ],
 )
 def test_blocks(html, texts):
