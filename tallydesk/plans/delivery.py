@@ -19,7 +19,7 @@ from tallydesk.sources import storage
 from tallydesk.sources.batch_tables import AppendTable
 from tallydesk.sources.broker_text import broker_files, number_lines, scan_broker_text
 from tallydesk.sources.file_register import FileRegister
-from tallydesk.sources.ledger_csv import STANDARD_FORMAT, LedgerFormat, scan_ledger_csv
+from tallydesk.sources.ledger_csv import STANDARD_FORMAT, LedgerFormat, scan_ledger_export
 from tallydesk.sources.monthly_table import MONTH, Merge, MonthlyTable
 from tallydesk.sources.scratch import materialize
 from tallydesk.sources.tables import spread
@@ -107,7 +107,7 @@ def load_delivery(
     table, log = transactions(spark, output, table_name), load_log(spark, output)
     run, stamp = max(log.latest(), default=0) + 1, f"{received_at:%Y%m%dT%H%M%S%f}"
 
-    raw_events = spread(scan_ledger_csv(spark.read, ledger, ledger_format))
+    raw_events = spread(scan_ledger_export(spark, ledger, ledger_format))
     ledger_records, broker_records = in_parallel(
         spark,
         lambda: materialize(extraction.triage_ledger(raw_events)),

@@ -19,7 +19,7 @@ from tallydesk.schemas import ANOMALY_LABELS, BROKER_LAYOUTS, CONFIRMATIONS, EXC
 from tallydesk.session import in_parallel
 from tallydesk.sources import storage
 from tallydesk.sources.broker_text import broker_files, number_lines, scan_broker_text
-from tallydesk.sources.ledger_csv import STANDARD_FORMAT, LedgerFormat, scan_ledger_csv
+from tallydesk.sources.ledger_csv import STANDARD_FORMAT, LedgerFormat, scan_ledger_export
 from tallydesk.sources.scratch import materialize
 from tallydesk.sources.tables import read_input, spread, write_dataset
 
@@ -48,7 +48,7 @@ def extract_feeds(
     kept apart so that a label survives even if its row does not. Trades that are to be merged into
     an existing table need the time at which the feeds were ``received_at``.
     """
-    events = spread(scan_ledger_csv(spark.read, ledger, ledger_format))
+    events = spread(scan_ledger_export(spark, ledger, ledger_format))
     ledger_records, lines = in_parallel(
         spark,
         lambda: materialize(extraction.triage_ledger(events)),

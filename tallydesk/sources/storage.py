@@ -58,6 +58,16 @@ def read_first_line(spark: SparkSession, path: str) -> str:
         reader.close()
 
 
+def read_opening(spark: SparkSession, path: str, size: int) -> bytes:
+    """The first ``size`` bytes of a file as they are stored, or all of a shorter one."""
+    file_system, hadoop_path = locate(spark, path)
+    stream = file_system.open(hadoop_path)
+    try:
+        return bytes(stream.readNBytes(size))
+    finally:
+        stream.close()
+
+
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Save a small document as one JSON file, replacing an earlier one."""
     file_system, hadoop_path = locate(spark, path)
