@@ -47,6 +47,7 @@ BATCH_JOBS = {
     "backfill": load.backfill_day,
     "flash": finance.report_flash,
     "stage-tax": tax.stage_tax,
+    "reconcile-lots": tax.reconcile_lots,
     "stage-tax-years": tax.stage_tax_years,
     "close-tax-years": tax.close_tax_years,
     "correct-late-trades": tax.correct_late_trades,
@@ -96,7 +97,7 @@ def names(text: str) -> list[str]:
 OPTIONS: dict[str, tuple[Callable[[str], Any], str]] = {
     "ledger": (str, "the ledger's CSV file, or a folder of them"),
     "header": (names, "what the ledger's files call their nine columns"),
-    "single_line": (bool, "no ledger cell holds a line break, so large files can be split"),
+    "single_line": (bool, "no ledger cell holds a line break, so large files split without a copy"),
     "broker": (str, "a broker's text file, or a folder of them"),
     "exceptions": (str, "an exception queue"),
     "layouts": (str, "the table of added confirmation layouts"),

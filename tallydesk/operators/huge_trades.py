@@ -17,7 +17,7 @@ from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -61,14 +61,22 @@ class Shortened:
         excesses = self.pieces.select(F.array(*_PIECE_KEY).alias("_piece"), "excess")
         return matched.join(excesses, key == F.col("_piece"), "left").drop("_piece")
 
-    def with_matched_excess(self, sales: DataFrame) -> DataFrame:
-        """Give each of ``sales`` the summed excess of its lots, as a double."""
+    def with_trade_excess(self, trades: DataFrame) -> DataFrame:
+        """Give each of ``trades`` the excess of its lots and of its unmatched rest, as doubles."""
+        is_lot = F.expr("buy_event_id IS NOT NULL AND sell_event_id IS NOT NULL")
+        kinds = {"matched_excess": is_lot, "unmatched_excess": ~is_lot}
         if self.pieces is None:
-            return sales.withColumn("matched_excess", F.lit(0.0))
-        sale = [*POSITION, "sell_event_id"]
-        lots = self.pieces.where("buy_event_id IS NOT NULL").groupBy(*sale)
-        sums = lots.agg(F.sum(excess_quantity()).alias("matched_excess"))
-        return sales.join(sums, sale, "left").fillna({"matched_excess": 0})
+            return trades.withColumns(dict.fromkeys(kinds, F.lit(0.0)))
+        sums = _by_trade(self.pieces).agg(
+            *(F.sum(F.when(kind, excess_quantity())).alias(name) for name, kind in kinds.items())
+        )
+        return trades.join(sums, [*POSITION, "event_id"], "left").fillna(0, list(kinds))
+
+
+def _by_trade(pieces: DataFrame) -> GroupedData:
+    """Each piece in the group of its buy and in that of its sale."""
+    sides = pieces.withColumn("event_id", F.explode(F.array("buy_event_id", "sell_event_id")))
+    return sides.groupBy(*POSITION, "event_id")
 
 
 def shorten(movements: DataFrame) -> Shortened:
@@ -87,8 +95,7 @@ def shorten(movements: DataFrame) -> Shortened:
     queued = huge.join(margins, list(POSITION)).repartition(*POSITION)
     in_order = queued.sortWithinPartitions(*POSITION, "event_time", "event_id")
     pieces = materialize(in_order.drop("event_time").mapInArrow(_matcher(), _PIECES))
-    sides = pieces.withColumn("event_id", F.explode(F.array("buy_event_id", "sell_event_id")))
-    kept = sides.groupBy(*POSITION, "event_id").agg(F.sum("units").cast(UNITS).alias("units"))
+    kept = _by_trade(pieces).agg(F.sum("units").cast(UNITS).alias("units"))
     shortened = materialize(huge.drop("units").join(kept, [*POSITION, "event_id"]))
     trades = movements.where("excess IS NULL").unionByName(shortened)
     return Shortened(trades.drop("excess"), pieces)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallydesk.functions.times import whole_days_between
 from tallydesk.functions.trades import from_broker
-from tallydesk.operators.huge_trades import Shortened, excess_quantity, is_huge, shorten
+from tallydesk.operators.huge_trades import excess_quantity, is_huge, shorten
 from tallydesk.operators.ordered import OrderedRows, Running, Span, running_max, running_sum
 from tallydesk.schemas import DOUBLE, FLAG, POSITION, TEXT, TIME, UNITS, record
 
@@ -183,41 +183,44 @@ def lot_ledger(taxable: DataFrame) -> DataFrame:
     )
 
 
-def _placed_trades(shortened: Shortened, id_name: str) -> DataFrame:
-    """Each trade on the axis, with the excess that it leaves unmatched as a buy or as a sale."""
-    placed = _place(_with_running_totals(shortened.trades).rows)
-    return shortened.with_excess(placed.withColumnRenamed("event_id", id_name))
+def trade_outcomes(taxable: DataFrame) -> DataFrame:
+    """Each trade with the ``matched_quantity`` that is in lots, and the ``unmatched_quantity``.
+
+    What a buy leaves unmatched is still held, and what a sale leaves was never covered.
+    """
+    shortened = shorten(taxable)
+    placed = shortened.with_trade_excess(_place(_with_running_totals(shortened.trades).rows))
+    matched = "IF(is_buy, units - nvl(open_units, 0), axis_end - axis_start)"
+    return placed.selectExpr(
+        "*",
+        f"DOUBLE({matched}) + matched_excess AS matched_quantity",
+        f"DOUBLE(units - {matched}) + unmatched_excess AS unmatched_quantity",
+    )
 
 
 def open_lots(taxable: DataFrame) -> DataFrame:
     """The buys that are still held, wholly or in part, with their remaining cost."""
-    held = _placed_trades(shorten(taxable), "buy_event_id").where("open_units > 0")
-    return held.withColumn("rest", F.expr("DOUBLE(open_units)") + excess_quantity()).selectExpr(
-        "buy_event_id",
+    held = trade_outcomes(taxable).where("is_buy AND unmatched_quantity > 0")
+    return held.selectExpr(
+        "event_id AS buy_event_id",
         *POSITION,
         "event_time AS buy_date",
         "price_usd",
         "quantity AS bought_quantity",
-        "rest AS open_quantity",
-        "rest * price_usd AS open_cost_basis_usd",
+        "unmatched_quantity AS open_quantity",
+        "unmatched_quantity * price_usd AS open_cost_basis_usd",
     )
 
 
 def oversold_sales(taxable: DataFrame) -> DataFrame:
     """The sales that exceeded the holdings, and the proceeds that no lot accounts for."""
-    shortened = shorten(taxable)
-    return (
-        shortened.with_matched_excess(_placed_trades(shortened, "sell_event_id"))
-        .withColumn("matched", F.expr("axis_end - axis_start"))
-        .where("NOT is_buy AND matched < units")
-        .withColumn("rest", F.expr("DOUBLE(units - matched)") + excess_quantity())
-        .selectExpr(
-            "sell_event_id",
-            *POSITION,
-            "event_time AS sell_date",
-            "quantity AS sold_quantity",
-            "DOUBLE(matched) + matched_excess AS matched_quantity",
-            "rest AS uncovered_quantity",
-            "rest * price_usd AS uncovered_proceeds_usd",
-        )
+    oversold = trade_outcomes(taxable).where("NOT is_buy AND unmatched_quantity > 0")
+    return oversold.selectExpr(
+        "event_id AS sell_event_id",
+        *POSITION,
+        "event_time AS sell_date",
+        "quantity AS sold_quantity",
+        "matched_quantity",
+        "unmatched_quantity AS uncovered_quantity",
+        "unmatched_quantity * price_usd AS uncovered_proceeds_usd",
     )

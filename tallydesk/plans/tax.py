@@ -1,7 +1,7 @@
 """Tax jobs: staging the whole history, closing year by year, and correcting for late trades.
 
-Each job also writes ``tax_exceptions``, the trades whose quantity looks garbled. They are matched
-like all others, so somebody should check them before the forms go out.
+Each of those also writes ``tax_exceptions``, the trades whose quantity looks garbled. They are
+matched like all others, so somebody should check them, and reconcile the lots, before forms go out.
 """
 
 from datetime import MAXYEAR
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydesk.functions.trades import missed_its_month
-from tallydesk.operators import positions, tax
+from tallydesk.operators import positions, tax, tie_out
 from tallydesk.operators.huge_trades import is_huge
 from tallydesk.operators.lots import MOVEMENTS, as_buys, lot_ledger, taxable_trades
 from tallydesk.operators.rows import figures
@@ -78,6 +78,18 @@ def stage_tax(
     return summary | exceptions
 
 
+@batch_job
+def reconcile_lots(spark: SparkSession, trades: str, output: str) -> Figures:
+    """Tie the saved ``realized_lots`` out to the trades as they now stand.
+
+    Writes ``lot_reconciliation``, with one row per position. A break calls for staging again.
+    """
+    lots = reports.LOT_DETAIL.read(spark, output)
+    taxable = taxable_trades(read_trades(spark, trades))
+    reports.LOT_RECONCILIATION.write(tie_out.reconcile_lots(taxable, lots), output)
+    return figures(tie_out.reconciliation_summary(reports.LOT_RECONCILIATION.read(spark, output)))
+
+
 @batch_job
 def stage_tax_years(
     spark: SparkSession, trades: str, output: str, rules: TaxRules = STANDARD_RULES

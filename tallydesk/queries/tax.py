@@ -69,6 +69,14 @@ def oversold_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return lots.oversold_sales(_taxable(spark, data_dir))
 
 
+def lot_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each position's purchases and sales, tied out to the lots that the tax job has saved."""
+    output, trades = new_folder(spark, "tax"), table_path(data_dir, "booked_trades")
+    jobs.stage_tax(spark, trades, output)
+    jobs.reconcile_lots(spark, trades, output)
+    return reports.LOT_RECONCILIATION.read(spark, output)
+
+
 def wash_sale_replacements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repurchase behind each wash-sale flag."""
     return tax.wash_sale_replacements(_taxable(spark, data_dir))

@@ -155,6 +155,34 @@ FROM taxable LEFT JOIN (
 ) USING (event_id)
 WHERE NOT is_buy AND uncovered_quantity > 0"""
 
+RECONCILED_POSITIONS = f"""
+WITH {BOOKED_LOT_STEPS},
+entries(client_id, symbol, kind, quantity, amount) AS (
+    SELECT client_id, symbol, IF(is_buy, 'bought', 'sold'), units::DOUBLE, units::DOUBLE * price_usd
+    FROM taxable
+    UNION ALL SELECT client_id, symbol, 'cost', quantity, cost_basis_usd FROM lots
+    UNION ALL SELECT client_id, symbol, 'proceeds', quantity, proceeds_usd FROM lots
+    UNION ALL
+    SELECT client_id, symbol, 'open', remaining::DOUBLE, remaining::DOUBLE * price_usd FROM held
+    UNION ALL
+    SELECT client_id, symbol, 'uncovered', (units - high + low)::DOUBLE AS rest, rest * price_usd
+    FROM spans WHERE NOT is_buy
+)
+SELECT client_id, symbol,
+       sum(IF(kind = 'bought', quantity, 0)) AS bought_quantity,
+       sum(IF(kind = 'sold', quantity, 0)) AS sold_quantity,
+       sum(IF(kind = 'cost', quantity, 0)) AS staged_quantity,
+       sum(IF(kind = 'open', quantity, 0)) AS open_quantity,
+       sum(IF(kind = 'uncovered', quantity, 0)) AS uncovered_quantity,
+       sum(IF(kind = 'bought', amount, 0)) AS purchases_usd,
+       sum(IF(kind = 'cost', amount, 0)) AS staged_cost_basis_usd,
+       sum(IF(kind = 'open', amount, 0)) AS open_cost_basis_usd,
+       sum(IF(kind = 'sold', amount, 0)) AS sales_usd,
+       sum(IF(kind = 'proceeds', amount, 0)) AS staged_proceeds_usd,
+       sum(IF(kind = 'uncovered', amount, 0)) AS uncovered_proceeds_usd,
+       IF(uncovered_quantity > 0, 'oversold', 'tied_out') AS status
+FROM entries GROUP BY client_id, symbol"""
+
 REPLACEMENT_BUYS = f"""
 WITH {BOOKED_LOT_STEPS}
 SELECT * EXCLUDE (nearest), nearest.id AS replacement_event_id, nearest.time AS replacement_time

@@ -253,6 +253,23 @@ REFERRALS = record(
     earlier_escalations=LONG,
 )
 
+LOT_RECONCILIATION = record(
+    client_id=TEXT,
+    symbol=TEXT,
+    bought_quantity=DOUBLE,
+    sold_quantity=DOUBLE,
+    staged_quantity=DOUBLE,
+    open_quantity=DOUBLE,
+    uncovered_quantity=DOUBLE,
+    purchases_usd=DOUBLE,
+    staged_cost_basis_usd=DOUBLE,
+    open_cost_basis_usd=DOUBLE,
+    sales_usd=DOUBLE,
+    staged_proceeds_usd=DOUBLE,
+    uncovered_proceeds_usd=DOUBLE,
+    status=TEXT,
+)
+
 BROKER_SCORECARD = record(
     trade_month=TEXT,
     broker=TEXT,

@@ -81,6 +81,7 @@ class Report:
 
 VARIANCE = Report("flash_variance", schemas.VARIANCE_REPORT)
 LOT_DETAIL = Report("realized_lots", schemas.LOT_DETAIL)
+LOT_RECONCILIATION = Report("lot_reconciliation", schemas.LOT_RECONCILIATION)
 TAX_STAGING = Report("tax_staging", schemas.TAX_STAGING)
 TAX_EXCEPTIONS = Report("tax_exceptions", schemas.TAX_EXCEPTIONS)
 YEARLY_TAX_STAGING = Report(

@@ -67,6 +67,7 @@ STATED_IN_SQL = {
     tax.netted_tax_years: tax_sql.NETTED_TAX_YEARS,
     tax.open_lots: tax_sql.OPEN_LOTS,
     tax.oversold_sales: tax_sql.OVERSOLD_SALES,
+    tax.lot_reconciliation_job: tax_sql.RECONCILED_POSITIONS,
     tax.wash_sale_replacements: tax_sql.REPLACEMENT_BUYS,
     tax.lot_carry_forward: tax_sql.YEAR_SUMMARIES,
     tax.late_trade_corrections: tax_sql.LATE_TRADE_CORRECTIONS,
