@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tallydesk.llm.ragged import Ragged, ranges
+from tallydesk.llm.ragged import Ragged, offsets_of, ranges
 
 
 class Hits(NamedTuple):
@@ -31,33 +31,35 @@ class ImpactLists:
     def __init__(self, docs: Ragged, impacts: np.ndarray, doc_count: int):
         lists = np.repeat(np.arange(len(docs)), docs.lengths)
         by_impact = np.lexsort((-impacts, lists))
-        self._doc_count, self._offsets = doc_count, docs.offsets
+        self._offsets = docs.offsets
         self._docs, self._impacts = docs.values[by_impact], impacts[by_impact]
-        self._keys = lists * doc_count + docs.values
-        self._positions = np.empty_like(by_impact)
-        self._positions[by_impact] = np.arange(len(by_impact))
+        by_doc = np.argsort(self._docs.astype(np.min_scalar_type(doc_count)), kind="stable")
+        self._positions = Ragged(by_doc, offsets_of(np.bincount(self._docs, minlength=doc_count)))
+        self._position_lists = lists[by_doc]
 
     def best(self, lists: np.ndarray, k: int, rivals: np.ndarray) -> Hits:
         """The ``k`` documents with the highest positive sums over ``lists``, ties to the first.
 
         ``rivals`` are scores from elsewhere. A document that ``k`` others beat, here or among
         them, is left out. The search stops only when the threshold is strictly below the k-th
-        score, so it has seen every document that ties with it.
+        score, so it has seen every document that ties with it. However many lists a query has, its
+        work and memory stay in proportion to the postings.
         """
         flags = bytearray(len(self._docs) + 1)
-        is_seen, lists = np.frombuffer(flags, dtype=bool), np.sort(lists)
+        is_seen, is_wanted = np.frombuffer(flags, dtype=bool), np.zeros(len(self._offsets), bool)
+        is_wanted[lists] = True
         unseen, ends = self._offsets[lists], self._offsets[lists + 1]
         leading = np.sort(np.append(np.ones(k, dtype=np.int64), rivals))[-k:]
         docs = scores = np.zeros(0, dtype=np.int64)
         stride = 1
         while self._impacts[unseen[unseen < ends]].sum() >= leading[0]:
             # A list that was seen to its end holds no document that is still unseen.
-            lists, unseen, ends = (values[unseen < ends] for values in (lists, unseen, ends))
+            unseen, ends = unseen[unseen < ends], ends[unseen < ends]
             reached = ranges(unseen, np.minimum(ends - unseen, stride))
             fresh = np.unique(self._docs[reached[~is_seen[reached]]])
-            positions, is_held = self._look_up(lists, fresh)
-            is_seen[positions[is_held]] = True
-            sums = (self._impacts[positions] * is_held).sum(axis=0)
+            positions = self._look_up(fresh, is_wanted)
+            is_seen[positions.values] = True
+            sums = Ragged(self._impacts[positions.values], positions.offsets).sums()
             docs, scores = np.append(docs, fresh), np.append(scores, sums)
             leading = np.sort(np.append(leading, sums))[-k:]
             unseen = np.array([flags.index(0, position) for position in unseen.tolist()])
@@ -66,8 +68,10 @@ class ImpactLists:
         best = best[np.lexsort((docs[best], -scores[best]))[:k]]
         return Hits(docs[best], scores[best], len(docs))
 
-    def _look_up(self, lists: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each list and document, its position there and whether the list holds it at all."""
-        wanted = lists[:, None] * self._doc_count + docs
-        found = np.searchsorted(self._keys[:-1], wanted)
-        return self._positions[found], self._keys[found] == wanted
+    def _look_up(self, docs: np.ndarray, is_wanted: np.ndarray) -> Ragged:
+        """Each document's positions in those of the wanted lists that hold it."""
+        starts = self._positions.offsets[docs]
+        sizes = self._positions.offsets[docs + 1] - starts
+        entries = ranges(starts, sizes)
+        kept = np.flatnonzero(is_wanted[self._position_lists[entries]])
+        return Ragged(self._positions.values[entries[kept]], kept.searchsorted(offsets_of(sizes)))

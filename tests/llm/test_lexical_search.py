@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -55,6 +56,21 @@ def test_scores_from_earlier_shards_shorten_the_search():
     assert lists.best(np.arange(3), 10, np.full(10, 2_900)).visited < alone.visited / 4
 
 
+def test_a_query_of_very_many_terms_needs_memory_only_for_the_postings():
+    terms, doc_count, rng = 8_000, 4_000, np.random.default_rng(1)
+    docs = np.concatenate([np.sort(rng.choice(doc_count, 5, replace=False)) for _ in range(terms)])
+    impacts = rng.integers(1, 1_000, len(docs))
+    lists = ImpactLists(Ragged(docs, 5 * np.arange(terms + 1)), impacts, doc_count)
+    tracemalloc.start()
+    try:
+        hits = lists.best(np.arange(terms), 10, NO_RIVALS)
+        assert tracemalloc.get_traced_memory()[1] < 100 * len(docs)
+    finally:
+        tracemalloc.stop()
+    scores = np.bincount(docs, impacts)
+    assert hits.docs.tolist() == np.argsort(-scores, kind="stable")[:10].tolist()
+
+
 def plain_ranking(docs: list[tuple], items: list[tuple], k: int) -> Counter:
     def terms(text):
         return re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", ascii_lower(text))
