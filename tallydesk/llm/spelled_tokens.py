@@ -6,7 +6,7 @@ in it are plain text.
 
 import json
 from functools import cached_property
-from itertools import chain, count, pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -16,7 +16,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tallydesk.llm.ragged import Ragged, offsets_of
-from tallydesk.llm.tokenizer import ID_TYPE, CutRule, Encoder, MemoEncoder
+from tallydesk.llm.tokenizer import BYTE_ALPHABET, ID_TYPE, CutRule, Encoder, MemoEncoder
 
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 # The characters before which a SentencePiece text is cut, unless a piece spans that place.
@@ -40,10 +40,7 @@ class ByteLevelEncoder(Encoder, SpellingEncoder):
 
     def __init__(self, path: str) -> None:
         super().__init__(path)
-        # A vocabulary shows a visible byte as itself, and the others as the characters from 256 on.
-        stand_ins = count(256)
-        is_visible = [chr(byte).isprintable() and byte != ord(" ") for byte in range(256)]
-        byte_of = {chr(n if is_visible[n] else next(stand_ins)): n for n in range(256)}
+        byte_of = {shown: byte for byte, shown in enumerate(BYTE_ALPHABET.to_pylist())}
         spellings = [b""] * self.id_count
         for entry, token_id in json.loads(self._definition)["model"]["vocab"].items():
             if not byte_of.keys() >= set(entry):

@@ -1,17 +1,19 @@
 """Token ids of whole texts, from a ``tokenizers`` definition file.
 
 Most of a corpus is the same words over and over. Texts are therefore cut where the tokenizer is
-certain to cut them anyway, and the library encodes each distinct piece once per worker. The ids
-are exactly those of the whole text.
+certain to cut them anyway, and the library encodes each distinct piece once per worker. A piece
+that is one plain word goes straight to its model. The ids are exactly those of the whole text.
 """
 
 import json
 import os
+import re
 import unicodedata
 from abc import ABC, abstractmethod
+from array import array
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import pairwise
+from itertools import count, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -27,7 +29,7 @@ from tallydesk.llm.words import WHITE_SPACE
 ID_TYPE = "<u4"
 
 _MEMO_BYTES = 16 * 2**20
-_LIBRARY_CALL_BYTES = 2**12
+_PORTION_BYTES, _LIBRARY_CALL_BYTES = 2**18, 2**11
 
 # The two set-ups that are known to start a new token after a letter and before white space:
 # byte-level BPE, and lower-cased BPE with word ends.
@@ -43,14 +45,21 @@ _WORD_NORMALIZERS = [
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "Lowercase"},
 ]
-_CUTTABLE_SETUPS = [
-    (None, _BYTE_LEVEL | {"use_regex": True}),
-    (
-        {"type": "Sequence", "normalizers": _WORD_NORMALIZERS},
-        {"type": "Sequence", "pretokenizers": [_WORD_SPLIT, _BYTE_LEVEL | {"use_regex": False}]},
-    ),
-]
+_BYTE_SETUP = None, _BYTE_LEVEL | {"use_regex": True}
+_WORD_SETUP = (
+    {"type": "Sequence", "normalizers": _WORD_NORMALIZERS},
+    {"type": "Sequence", "pretokenizers": [_WORD_SPLIT, _BYTE_LEVEL | {"use_regex": False}]},
+)
 _AFTER_LETTER, _BEFORE_SPACE = 1, 2
+# Latin, Greek and Cyrillic letters that NFC leaves alone and whose lower case is one letter.
+_PLAIN_LETTER = "[A-Za-zÀ-ÖØ-öø-įı-žΑ-ΡΣ-ώЀ-џ]"
+
+# A byte-level vocabulary shows a visible byte as itself, and the others as characters from 256 on.
+_STAND_INS = count(256)
+BYTE_ALPHABET = pa.array(
+    chr(byte if chr(byte).isprintable() and byte != ord(" ") else next(_STAND_INS))
+    for byte in range(256)
+)
 
 
 def tokenizer_file(name: str, folder: str | None = None, suffix: str = "json") -> str:
@@ -75,6 +84,14 @@ class CutRule:
         return Ragged(data, np.flatnonzero(is_cut))
 
 
+def _known_setup(definition: dict) -> tuple | None:
+    """Which of the two set-ups a tokenizer has, if its added tokens match just as they stand."""
+    options = ("single_word", "lstrip", "rstrip", "normalized")
+    is_plain = not any(token[option] for token in definition["added_tokens"] for option in options)
+    setup = definition["normalizer"], definition["pre_tokenizer"]
+    return setup if is_plain and setup in (_BYTE_SETUP, _WORD_SETUP) else None
+
+
 def _cut_rule(definition: dict) -> CutRule:
     """The safe cuts of a tokenizer; none if its set-up is not a known one."""
     before, after = np.zeros((256, 256), dtype=np.uint8), np.zeros(256, dtype=np.uint8)
@@ -84,13 +101,10 @@ def _cut_rule(definition: dict) -> CutRule:
         flags |= _AFTER_LETTER * (character + folded).isalpha()
         *lead, last = character.encode()
         before[lead or slice(None), last] = flags
-    added = definition["added_tokens"]
-    options = ("single_word", "lstrip", "rstrip", "normalized")
-    is_plain = not any(token[option] for token in added for option in options)
-    if is_plain and (definition["normalizer"], definition["pre_tokenizer"]) in _CUTTABLE_SETUPS:
+    if _known_setup(definition):
         after[[byte for byte in range(128) if not chr(byte).isalpha()]] = _AFTER_LETTER
         after[list(WHITE_SPACE)] |= _BEFORE_SPACE
-    for token in added:
+    for token in definition["added_tokens"]:
         spelling = b" " + token["content"].encode()
         for pair, byte in zip(pairwise(spelling), spelling[2:], strict=False):
             after[byte] &= ~before[pair]
@@ -136,7 +150,7 @@ class MemoEncoder(ABC):
         known_ids = self._memo["ids"].filter(places.is_valid())
         missing = np.delete(np.arange(len(pieces)), known)
         new = pieces.take(missing)
-        parts = [self._encode_each(new[part]) for part in byte_slices(new, _LIBRARY_CALL_BYTES)]
+        parts = [self._encode_each(new[part]) for part in byte_slices(new, _PORTION_BYTES)]
         new_ids = pa.chunked_array(parts, pa.binary()).combine_chunks()
         if len(new):
             self._memo = pa.concat_tables([self._memo, pa.table({"piece": new, "ids": new_ids})])
@@ -149,7 +163,11 @@ class Encoder(MemoEncoder):
 
     def __init__(self, path: str) -> None:
         self._definition = Path(path).read_text(encoding="utf-8")
-        super().__init__(Path(path).stem, _cut_rule(json.loads(self._definition)))
+        definition = json.loads(self._definition)
+        added = (token["content"] for token in definition["added_tokens"])
+        may_be_in_a_word = any(re.fullmatch(rf"\s*{_PLAIN_LETTER}*", token) for token in added)
+        self._setup = None if may_be_in_a_word else _known_setup(definition)
+        super().__init__(Path(path).stem, _cut_rule(definition))
 
     @property
     def id_count(self) -> int:
@@ -165,9 +183,34 @@ class Encoder(MemoEncoder):
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _model_alone(self) -> Tokenizer:
+        return Tokenizer(self._tokenizer.model)
+
     def _encode_each(self, pieces: pa.Array) -> pa.Array:
-        words = pieces.cast(pa.string()).to_numpy(False).tolist()
-        encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        lengths = np.bincount(np.array(encoded.word_ids, dtype=np.int64), minlength=len(pieces))
-        ids = Ragged(np.array(encoded.ids, dtype=ID_TYPE), offsets_of(lengths))
-        return ids.to_binary().cast(pa.binary())
+        pieces = pieces.cast(pa.string())
+        if self._setup is None:
+            return _library_ids(self._tokenizer, pieces)
+        lead = r"\s*" if self._setup == _WORD_SETUP else " ?"
+        is_word = pc.match_substring_regex(pieces, f"^{lead}{_PLAIN_LETTER}+$").to_numpy(False)
+        other_ids = _library_ids(self._tokenizer, pieces.filter(~is_word))
+        word_ids = _library_ids(self._model_alone, self._as_entries(pieces.filter(is_word)))
+        return pa.concat_arrays([other_ids, word_ids]).take(is_word.argsort(stable=True).argsort())
+
+    def _as_entries(self, words: pa.Array) -> pa.Array:
+        """Plain words as the library's normalizer and pre-tokenizer would hand them on."""
+        if self._setup == _WORD_SETUP:
+            words = pc.utf8_lower(pc.ascii_ltrim_whitespace(words))
+        raw = Ragged.from_binary(words)
+        shown = Ragged.from_binary(BYTE_ALPHABET.take(raw.values))
+        return Ragged(shown.values, shown.offsets[raw.offsets]).to_binary().cast(pa.string())
+
+
+def _library_ids(tokenizer: Tokenizer, pieces: pa.Array) -> pa.Array:
+    """The ids of each of some strings. The library is fastest on a few hundred at a time."""
+    words, ids, lengths = pieces.to_numpy(False).tolist(), array("I"), np.zeros(len(pieces), int)
+    for part in byte_slices(pieces, _LIBRARY_CALL_BYTES):
+        encoded = tokenizer.encode(words[part], is_pretokenized=True, add_special_tokens=False)
+        ids.fromlist(encoded.ids)
+        lengths[part] = np.bincount(array("i", encoded.word_ids), minlength=part.stop - part.start)
+    return Ragged(np.array(ids, dtype=ID_TYPE), offsets_of(lengths)).to_binary().cast(pa.binary())

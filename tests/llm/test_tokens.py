@@ -53,6 +53,21 @@ def test_every_cut_after_a_short_character_is_safe(name):
     assert rows_of(encoder(name).encode(pa.array(texts))) == [plain_ids(name, t) for t in texts]
 
 
+@pytest.mark.parametrize("name", [BYTE_TOKENIZER, WORD_TOKENIZER])
+def test_a_word_of_any_short_letters_has_the_ids_that_the_library_gives_it(name):
+    forms = ("{0}", " A{0}", "\n\t{0}{0}", "  {0}e", "\x0c{0}\n", " ΑΣ{0}Σ")
+    texts = [form.format(chr(point)) for point in range(0x900) for form in forms]
+    assert rows_of(encoder(name).encode(pa.array(texts))) == [plain_ids(name, t) for t in texts]
+
+
+def test_an_added_token_is_found_inside_a_word(tmp_path):
+    extended = Tokenizer.from_file(tokenizer_file(BYTE_TOKENIZER))
+    extended.add_special_tokens(["qzq"])
+    extended.save(str(tmp_path / "extended.json"))
+    found = Encoder(str(tmp_path / "extended.json")).encode(pa.array(["one aqzqb two"]))
+    assert rows_of(found) == [extended.encode("one aqzqb two").ids]
+
+
 def test_a_full_memo_changes_no_ids(monkeypatch):
     monkeypatch.setattr(tokenizer, "_MEMO_BYTES", 5_000)
     rng, forgetful = random.Random(0), Encoder(tokenizer_file(BYTE_TOKENIZER))
