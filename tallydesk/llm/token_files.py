@@ -29,14 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydesk.llm import stream_vbyte
-from tallydesk.llm.batches import (
-    bounded_slices,
-    broadcast,
-    byte_slices,
-    chunked_udf,
-    chunks,
-    struct_of,
-)
+from tallydesk.llm.batches import bounded_slices, broadcast, byte_slices, chunked_udf, chunks
 from tallydesk.llm.documents import valid_text
 from tallydesk.llm.ragged import Ragged, offsets_of
 from tallydesk.llm.tokenizer import ID_TYPE, Encoder
@@ -73,25 +66,26 @@ def write_token_files(
     ranks = np.argsort(ids_by_rank).astype(ID_TYPE)
     shards = _shard_folder(spark, folder)
 
-    def encode_ranks(cells: pa.Array) -> pa.Array:
-        ids = Ragged.from_binary(cells, id_type)
+    def encode_ranks(docs: pa.RecordBatch) -> pa.RecordBatch:
+        ids = Ragged.from_binary(docs["ids"], id_type)
         control, data = stream_vbyte.encode(replace(ids, values=ranks.take(ids.values)))
-        return struct_of(n_tokens=ids.lengths, control=control.to_binary(), data=data.to_binary())
+        coded = {"control": control.to_binary(), "data": data.to_binary()}
+        return pa.record_batch({"doc_id": docs["doc_id"], "n_tokens": ids.lengths, **coded})
 
     def write_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, rows in enumerate(_shard_rows(batches, shard_bytes)):
+        coded = map(encode_ranks, chunks(batches, "ids"))
+        for number, rows in enumerate(_shard_rows(coded, shard_bytes)):
             name = f"{TaskContext.get().partitionId():010}-{number:06}-{uuid4().hex}.svb"
             _write_shard(f"{shards}/{name}", rows)
             n_tokens = rows["n_tokens"].to_numpy().sum()
             yield pa.record_batch({"file": [name], "n_docs": [len(rows)], "n_tokens": [n_tokens]})
 
-    coded = chunked_udf(encode_ranks, "struct<n_tokens: long, control: binary, data: binary>")
+    # Sampling for the ranges runs all that lies before the shuffle twice, so coding comes after it.
     order = [F.asc_nulls_last("doc_id"), "text_hash", "serial"]
     written = materialize(
-        tokenized.select("doc_id", "text_hash", "serial", coded("ids").alias("coded"))
-        .repartitionByRange(*order)
+        tokenized.repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .select("doc_id", "coded.*")
+        .select("doc_id", "ids")
         .mapInArrow(write_shards, "file string, n_docs long, n_tokens long")
     )
     in_order = OrderedRows.of(written, [], ["file"])
