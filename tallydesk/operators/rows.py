@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tallydesk.functions.numbers import nan_to_null
 from tallydesk.schemas import DOUBLE
 
+_FILTER_WORDS = 2**20
+
 
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is evaluated exactly once per row.
@@ -25,6 +27,21 @@ def stack(*tables: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
 
 
+def with_may_match(rows: DataFrame, name: str, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the flag ``name``, which is false only if none of ``others`` has the row's key.
+
+    Such rows can skip an exact join and its shuffle. What is broadcast is a Bloom filter of bounded
+    size: more keys only leave more rows to that join. The keys need equal types on both sides.
+    """
+    hashed = f"xxhash64({', '.join(keys)})"
+    word = F.expr(f"shiftrightunsigned({hashed}, 32) % {_FILTER_WORDS}")
+    bits = F.expr(" | ".join(f"shiftleft(1L, INT({hashed} >> {at} & 63))" for at in (12, 18, 24)))
+    words = others.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    is_set = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return probed.withColumn(name, is_set).drop("_word", "_bits")
+
+
 def figures(summary: DataFrame) -> dict[str, Any]:
     """The values of a one-row summary."""
     (row,) = summary.collect()

@@ -1,11 +1,13 @@
 """Helpers that the tests share: building small tables and comparing results."""
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 from typing import Any
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -45,6 +47,35 @@ def key_buckets(spark: SparkSession, buckets: int) -> Iterator[None]:
         spark.conf.unset(BUCKETS_SETTING)
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, Any]) -> Iterator[None]:
+    """Give settings that are otherwise unset these values inside the block."""
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
+@contextmanager
+def rows_moved(spark: SparkSession) -> Iterator[Counter]:
+    """Count the rows that the block's jobs have ``shuffled`` and ``written``, once it ends."""
+    context, tag, moved = spark.sparkContext._jsc.sc(), uuid4().hex, Counter()
+    context.addJobTag(tag)
+    try:
+        yield moved
+    finally:
+        context.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = (tracker.getJobInfo(job).get() for job in tracker.getJobIdsForTag(tag))
+    for number in {stage for job in jobs for stage in job.stageIds()}:
+        stage = context.statusStore().lastStageAttempt(number)
+        moved.update(shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
+
+
 def day(days: float = 0, **more: float) -> datetime:
     """A moment, counted from the start of 2025."""
     return START + timedelta(days=days, **more)

@@ -12,7 +12,7 @@ from tallydesk.plans import extract, load
 from tallydesk.schemas import BROKER_FEED, LEDGER_EVENTS, LEDGER_FEED, STAGED_TRADES
 from tallydesk.sources.monthly_table import MonthlyTable
 from tallydesk.sources.tables import read_trades
-from tests.support import confirmation, day, frame, key_buckets, values
+from tests.support import configured, confirmation, day, frame, key_buckets, rows_moved, values
 
 
 def delivery(event_id, event_time="2025-01-10", received=0, **more):
@@ -250,3 +250,20 @@ def test_an_input_of_another_layout_is_refused_and_an_empty_one_is_not(spark, tm
         load.clean_and_load(spark, f"{tmp_path}/other", str(tmp_path), None)
     load.clean_and_load(spark, stage(spark, tmp_path, []), str(tmp_path), None)
     assert read_trades(spark, f"{tmp_path}/transactions").isEmpty()
+
+
+def test_a_merge_does_not_shuffle_the_rows_that_stay(spark, tmp_path):
+    history = [delivery(f"E{n}", f"2025-0{n % 2 + 1}-10") for n in range(5_000)]
+    history += [delivery(None), delivery("alone", "2025-03-10")]
+    load.clean_and_load(spark, stage(spark, tmp_path, history), str(tmp_path), None)
+    changes = [delivery(key, received=1, price_usd=9.0) for key in ("E1", None, "alone", "new")]
+    staged = stage(spark, tmp_path, [*changes, delivery("E2", price_usd=7.0)])
+    large = {"spark.tallydesk.smallFileBytes": 0, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with configured(spark, large), rows_moved(spark) as moved:
+        summary = load.merge_deliveries(spark, staged, str(tmp_path), batch=1)
+    assert [summary[name] for name in ("inserted", "updated", "ignored")] == [1, 3, 1]
+    latest = {d["event_id"]: (d["event_time"][:7], d["price_usd"]) for d in history + changes}
+    table = load.transactions(spark, str(tmp_path)).read()
+    found = values(table, "event_id", "trade_month", "price_usd")
+    assert len(found) == len(latest) and {key: tuple(row) for key, *row in found} == latest
+    assert 0 < moved["shuffled"] < 500
