@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallydesk.functions.numbers import is_positive, nan_to_null, rate, total
 from tallydesk.functions.times import epoch_micros, hours_between, month_key, parse_event_time
 from tallydesk.functions.trades import notional
-from tallydesk.operators.rows import missing_last
+from tallydesk.operators.rows import missing_last, with_may_match
 from tallydesk.schemas import DOUBLE, NORMALIZED_TRADES, REJECTS, STAGED_TRADES, TRANSACTIONS
 
 EVENT_KEY = ("source_feed", "event_id")
@@ -73,13 +73,23 @@ def _keep_preferred(deliveries: DataFrame, *counts: Column) -> DataFrame:
     )
 
 
-def deduplicate(deliveries: DataFrame) -> DataFrame:
+def deduplicate(deliveries: DataFrame, stored: bool = False) -> DataFrame:
     """One row per feed and event, with ``is_valid`` and its ``delivery_count``.
 
     A valid delivery beats an invalid one, so a broken retry cannot undo a good row. Then the
     latest wins, and then the smallest values, which makes the choice independent of row order.
+
+    ``stored`` deliveries are cheap to read again. Their keys are counted first, so that an event
+    which came only once is neither sorted nor shuffled.
     """
-    return _keep_preferred(deliveries, F.count("*").alias("delivery_count"))
+    count = F.count("*").alias("delivery_count")
+    if not stored:
+        return _keep_preferred(deliveries, count)
+    repeated = deliveries.groupBy(*EVENT_KEY).agg(count).where("delivery_count > 1")
+    marked = with_may_match(deliveries, "_may_repeat", repeated, EVENT_KEY)
+    chosen = _keep_preferred(marked.where("_may_repeat"), count)
+    alone = {"delivery_count": F.lit(1), "is_valid": is_valid()}
+    return marked.where("NOT _may_repeat").withColumns(alone).select(chosen.columns).union(chosen)
 
 
 def delivery_history(deliveries: DataFrame) -> DataFrame:
@@ -124,9 +134,9 @@ def rejected(trades: DataFrame) -> DataFrame:
     return trades.where(~is_valid()).withColumns(explained).to(REJECTS)
 
 
-def clean(deliveries: DataFrame) -> DataFrame:
+def clean(deliveries: DataFrame, stored: bool = False) -> DataFrame:
     """Deduplicate, validate and enrich. Trades without ``received_at`` count as one delivery."""
-    return accepted(deduplicate(deliveries.to(STAGED_TRADES)))
+    return accepted(deduplicate(deliveries.to(STAGED_TRADES), stored))
 
 
 def event_outcomes(deliveries: DataFrame) -> DataFrame:

@@ -118,7 +118,7 @@ def load_delivery(
     queue, rejects = (f"{output}/{name}/delivery={stamp}" for name in (EXCEPTION_QUEUE, QUARANTINE))
     events, extracted, _ = in_parallel(
         spark,
-        lambda: materialize(quality.deduplicate(trades)),
+        lambda: materialize(quality.deduplicate(trades, stored=True)),
         lambda: _per_feed(records, records="count(*)", exceptions="count(reason)"),
         lambda: _set_aside(extraction.exceptions(records), EXCEPTIONS, queue, run),
     )
@@ -128,11 +128,11 @@ def load_delivery(
         lambda: _per_feed(
             events, duplicates="sum(delivery_count - 1)", rejected="count_if(NOT is_valid)"
         ),
-        lambda: _set_aside(quality.rejected(events), REJECTS, rejects, run),
+        lambda: _set_aside(quality.rejected(events.where("NOT is_valid")), REJECTS, rejects, run),
     )
     # A run that died after its merge finds it again by this name, and no other delivery does.
-    merge_id = f"run-{run}-{stamp}-{digest}"
-    merge = table.merge(merge_id, quality.accepted(events), quality.latest_first(), count_by=_FEED)
+    merge_id, valid = f"run-{run}-{stamp}-{digest}", quality.accepted(events)
+    merge = table.merge(merge_id, valid, quality.latest_first(), count_by=_FEED, stored=True)
 
     counts = {feed: dict.fromkeys(LOAD_COUNTS.names, 0) for feed in _FEEDS}
     for step in (extracted, cleaned, merge.counts_by, _table_totals(table, merge_id, merge)):

@@ -99,7 +99,7 @@ def clean_and_load(
     Writes ``transactions``, which the catalog then knows as ``table_name``, and the ``rejects``.
     """
     deliveries = read_deliveries(spark, staged, before=received_before)
-    events = materialize(quality.deduplicate(deliveries))
+    events = materialize(quality.deduplicate(deliveries, stored=True))
     table = transactions(spark, output, table_name)
     report, *_ = in_parallel(
         spark,
@@ -144,7 +144,7 @@ def merge_deliveries(
     deliveries = read_deliveries(spark, staged, received_since, received_before)
     rejects = AppendTable(spark, f"{output}/{MERGE_QUARANTINE}", REJECTS)
     rejected = rejects.write(quality.rejected(deliveries), batch).count()
-    merge = table.merge(merge_id, quality.clean(deliveries), quality.latest_first())
+    merge = table.merge(merge_id, quality.clean(deliveries, stored=True), quality.latest_first())
     return {"skipped": False, "months_changed": merge.months, **_outcomes(merge, rejected)}
 
 
@@ -162,5 +162,5 @@ def backfill_day(
     _admit(staged, table)
     rejects = AppendTable(spark, f"{output}/{BACKFILL_QUARANTINE}", REJECTS, unit="day")
     rejected = rejects.write(quality.rejected(deliveries), int(f"{day:%Y%m%d}")).count()
-    merge = table.merge(merge_id, quality.clean(deliveries), quality.latest_first())
+    merge = table.merge(merge_id, quality.clean(deliveries, stored=True), quality.latest_first())
     return {"months_rewritten": merge.months, **_outcomes(merge, rejected)}

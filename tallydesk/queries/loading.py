@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallydesk.functions.numbers import is_finite
 from tallydesk.operators import quality
+from tallydesk.operators.rows import stack, with_may_match
 from tallydesk.plans import delivery, load
 from tallydesk.schemas import TRANSACTIONS
 from tallydesk.session import in_parallel
@@ -20,6 +21,8 @@ from tallydesk.sources.tables import read_table, table_path
 
 # The raw tables have no delivery times. A replay of them starts at this one.
 _FIRST_DELIVERY = datetime(2026, 4, 1)
+# One task reads a whole ledger file, so a delivery needs many of them to keep all cores busy.
+_ROWS_PER_LEDGER_FILE = 50_000
 
 
 def unused_table_name() -> str:
@@ -135,7 +138,7 @@ def _export(events: DataFrame, lines: DataFrame) -> tuple[str, str]:
     spark = events.sparkSession
     folder = new_folder(spark, "delivery")
     ledger, broker = f"{folder}/ledger", f"{folder}/broker"
-    write_ledger_csv(events, ledger)
+    write_ledger_csv(events, ledger, _ROWS_PER_LEDGER_FILE)
     write_broker_text(lines, broker)
     names = {"ledger/part-*": "ledger/events_{}.csv", "broker/*/part-*": "broker/trades_{}.txt"}
     for written, name in names.items():
@@ -155,10 +158,12 @@ def _export_deliveries(spark: SparkSession, data_dir: str) -> list[tuple[str, st
     lines = read_table(spark, data_dir, "broker_lines")
     price = F.when(is_finite(F.col("price_usd")), F.col("price_usd"))
     prices = events.groupBy("event_id").agg(F.min(price).alias("low"), F.max(price).alias("high"))
-    is_early = F.col("event_time").startswith("2024")
-    sent_on = F.when(price > F.col("low"), 2).when(is_early, 0).otherwise(1)
-    events = events.join(materialize(prices.where("low < high")), "event_id", "left")
-    events = materialize(events.withColumn("day", sent_on))
+    repriced = materialize(prices.where("low < high"))
+    by_year = F.when(F.col("event_time").startswith("2024"), 0).otherwise(1)
+    events = with_may_match(events.withColumn("day", by_year), "may_rise", repriced, ["event_id"])
+    sent_on = F.when(price > F.col("low"), 2).otherwise(F.col("day"))
+    compared = events.where("may_rise").join(repriced, "event_id", "left")
+    events = stack(events.where("NOT may_rise"), materialize(compared.withColumn("day", sent_on)))
     lines = lines.withColumn("day", F.pmod("file_id", F.lit(3)))
     days = [F.col("day") == day for day in range(3)]
     return in_parallel(spark, *(partial(_export, events.where(d), lines.where(d)) for d in days))

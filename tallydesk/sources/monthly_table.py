@@ -96,16 +96,23 @@ class MonthlyTable(BucketedTable):
         return self._merges.outcome(merge_id) is not None
 
     def merge(
-        self, merge_id: str, candidates: DataFrame, precedence: Column, count_by: str | None = None
+        self,
+        merge_id: str,
+        candidates: DataFrame,
+        precedence: Column,
+        count_by: str | None = None,
+        stored: bool = False,
     ) -> Merge:
         """Upsert ``candidates``, one per key, unless a merge of that name was applied before.
 
         A candidate replaces a stored row only if its ``precedence`` is strictly smaller. The
         outcomes are also counted per value of ``count_by``, a text column with few values.
+        The candidates are read several times, and so copied first unless they are ``stored``.
         """
 
         def prepare() -> tuple[list[Upsert], dict[str, Any]]:
-            rows = materialize(candidates.to(self.schema), compression="zstd")
+            rows = candidates.to(self.schema)
+            rows = rows if stored else materialize(rows, compression="zstd")
             needed = dict.fromkeys([*self.keys, MONTH, count_by or MONTH, "_rival_month", "_wins"])
             verdicts = materialize(self._judged(rows, precedence).select(*needed))
             figures = _merge_figures(verdicts, count_by)

@@ -7,7 +7,7 @@ import pytest
 from tallydesk.plans import delivery, load
 from tallydesk.schemas import BROKER_FEED, LEDGER_EVENTS, LEDGER_FEED
 from tallydesk.sources.tables import table_path
-from tests.support import broker_trade, confirmation, day, values, write_tables
+from tests.support import broker_trade, confirmation, day, rows_moved, values, write_tables
 
 # A made-up memo, quoted as a CSV cell.
 MEMO = '"{""wallet_from"": ""0xa"", ""chain"": ""c"", ""settlement_ref"": ""R""}"'
@@ -95,3 +95,15 @@ def test_a_delivery_without_a_time_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="delivery time"):
         delivery.load_delivery(spark, *deliver(tmp_path), None, f"{tmp_path}/out")
     assert not (tmp_path / "out").exists()
+
+
+def test_a_delivery_is_not_copied_again_for_its_merge(spark, tmp_path):
+    events = [(f"E{n}", "2024-05-01", 2) for n in range(2_000)]
+    folders = deliver(tmp_path / "day", [*events, ("E0", "2024-05-01", 1)], north=["noise"])
+    with rows_moved(spark) as moved:
+        loaded = delivery.load_delivery(spark, *folders, day(0), f"{tmp_path}/out")
+    assert counts(loaded, LEDGER_FEED) == dict(
+        records=2_001, duplicates=1, inserted=2_000, table_rows=2_000, table_gross_usd=3_999
+    )
+    # Each is written as a record, an event and a verdict, and then staged and put in place.
+    assert 0 < moved["written"] < 5.1 * len(events)
