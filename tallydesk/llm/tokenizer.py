@@ -169,6 +169,10 @@ class Encoder(MemoEncoder):
         self._setup = None if may_be_in_a_word else _known_setup(definition)
         super().__init__(Path(path).stem, _cut_rule(definition))
 
+    def __getstate__(self) -> dict:
+        # A pickled tokenizer forgets ``encode_special_tokens``, so each process builds its own.
+        return {name: kept for name, kept in vars(self).items() if not isinstance(kept, Tokenizer)}
+
     @property
     def id_count(self) -> int:
         """One more than the largest id."""
